@@ -1,0 +1 @@
+SELECT id, 2 * id - 1 AS lft, 2 * id AS rgt FROM job

@@ -1,0 +1,85 @@
+"""Tables that a stream keeps up to date without rewriting them for every batch."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from deskferry.operators.aggregates import pick_per_key
+from deskferry.operators.merge import replace_rows
+from deskferry.sources.store import NumberedParts, TableStore
+
+
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys occur in the batch.
+
+    Cutting the large side down first lets Spark broadcast the keys of a small batch, so that
+    stored rows are scanned but not shuffled.
+    """
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of the batch whose keys are not stored yet."""
+    return batch.distinct().join(matching(stored.select(*keys), batch, keys), list(keys), "left_anti")
+
+
+class KeyedTable:
+    """A table with one row per key.
+
+    A batch stores just the rows that it changes, and these replace earlier rows when the table is
+    read. Every ``fold_every`` batches, all changes are folded into a new full copy, which bounds
+    the number of parts that a read has to combine.
+    """
+
+    def __init__(self, store: TableStore, name: str, schema: StructType, keys: Sequence[str], fold_every: int = 24):
+        stamped = StructType([*schema, StructField("_batch", LongType())])
+        self._changes = NumberedParts(store, f"{name}/changes", "batch", stamped)
+        self._copies = NumberedParts(store, f"{name}/copies", "batch", stamped)
+        self._columns = schema.names
+        self._keys = list(keys)
+        self._fold_every = fold_every
+
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The newest full copy, if any, and the changes stored after it."""
+        copy = self._copies.numbers(before)[-1:]
+        return copy, [number for number in self._changes.numbers(before) if not copy or number > copy[0]]
+
+    def _current(self, before: int | None) -> DataFrame:
+        copy, later = self._parts(before)
+        changed = self._changes.read(later)
+        latest = pick_per_key(changed, self._keys, ["_batch"]) if len(later) > 1 else changed
+        return replace_rows(self._copies.read(copy), changed, latest, self._keys) if copy else latest
+
+    def _versions(self, batch_id: int, batch: DataFrame) -> DataFrame:
+        """What earlier batches stored under the keys of this one, replaced rows included."""
+        copy, later = self._parts(batch_id)
+        stored = self._changes.read(later)
+        return matching(stored.union(self._copies.read(copy)) if copy else stored, batch, self._keys)
+
+    def read(self) -> DataFrame:
+        return self._current(None).selectExpr(*self._columns)
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Insert the rows, one per key, or replace those that have their keys."""
+        self._changes.put(batch_id, rows.selectExpr("*", f"{batch_id}L AS _batch"))
+        if (batch_id + 1) % self._fold_every == 0:
+            self._copies.put(batch_id, self._current(batch_id + 1))
+
+    def keep_winners(self, batch_id: int, rows: DataFrame, order_by: Sequence[str], last: bool = True) -> None:
+        """Upsert each key's last (or first) row in the given order, unless a stored row beats it."""
+        rank = f"struct({', '.join(order_by)})"
+        stored = self._versions(batch_id, rows).selectExpr(*(f"{key} AS _{key}" for key in self._keys), f"{rank} AS _rank")
+        beaten = [*(f"{key} = _{key}" for key in self._keys), f"_rank {'>=' if last else '<='} {rank}"]
+        candidates = pick_per_key(rows, self._keys, order_by, last)
+        self.upsert(batch_id, candidates.join(stored, F.expr(" AND ".join(beaten)), "left_anti"))
+
+    def add(self, batch_id: int, increments: DataFrame) -> None:
+        """Add the rows to the stored ones, column by column; all but the keys are numbers."""
+        sums = [F.expr(f"sum({name}) AS {name}") for name in self._columns if name not in self._keys]
+        increments = increments.groupBy(*self._keys).agg(*sums)
+        stored = pick_per_key(self._versions(batch_id, increments), self._keys, ["_batch"]).drop("_batch")
+        self.upsert(batch_id, stored.unionByName(increments).groupBy(*self._keys).agg(*sums))
