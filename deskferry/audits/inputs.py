@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from deskferry.functions.digests import row_identity
 from deskferry.functions.text import has_text
+from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.cleaning import normalize_timestamps
-from deskferry.operators.joins import join_summary
 from deskferry.operators.rows import filter_any_of, filter_exclude, union_all
 from deskferry.plans.issues import is_closed
 from deskferry.scratch import materialize
@@ -87,8 +87,9 @@ def _foreign_key_values(table: str, rows: DataFrame) -> DataFrame:
 def _entities(source: TableSet, tables: Iterable[str]) -> DataFrame:
     """``source_table``, ``id`` and ``name`` of all rows of the given tables."""
     names = {"tg_user": "display_name", "tg_group": "group_name"}
+    columns = ("source_table", "id", "name")
     return union_all(
-        source[table].selectExpr(f"'{table}' AS source_table", f"{key_of(table)} AS id", f"{names.get(table, 'name')} AS name")
+        source[table].selectExpr(f"'{table}'", key_of(table), names.get(table, "name")).toDF(*columns)
         for table in dict.fromkeys(tables)
     )
 
@@ -138,5 +139,6 @@ def repeated_jobs(spark: SparkSession, where: Where) -> DataFrame:
     """
     jobs = Workspace(spark, where).source["job"]
     contents = materialize(jobs.select("id", row_identity(JOB_FIELDS)).toDF("job_id", "content"))
-    sets = contents.groupBy("content").agg(F.expr("min(job_id) AS kept_id"), F.expr("count(1) AS copies"))
-    return join_summary(contents, sets.where("copies > 1"), "content").where("job_id != kept_id").drop("content")
+    totals = ["min(job_id) AS kept_id", "count(1) AS copies"]
+    repeated = with_group_totals(contents, "job_id", ["content"], totals, having="copies > 1")
+    return repeated.where("job_id != kept_id").drop("content")

@@ -27,11 +27,11 @@ def _outcomes(migration: Migration, **carried: Column) -> DataFrame:
     return job_matches(with_updated_text(jobs, migration.rules), summaries, *named)
 
 
-def _with_open_count(outcomes: DataFrame, migration: Migration) -> DataFrame:
-    """Add ``open_count``, the number of each job's issues that have an open status."""
-    open_matches = migration.open_status_crosswalk.summary().selectExpr("old_id AS status_id", "matches AS open_matches")
+def _with_open_count(outcomes: DataFrame, open_status_summary: DataFrame) -> DataFrame:
+    """Add ``open_count``, the part of ``issue_count`` that has an open status."""
+    open_matches = open_status_summary.selectExpr("old_id AS status_id", "matches AS open_matches")
     open_count = "IF(issue_count = 0, 0, issue_count DIV status_id_matches * open_matches) AS open_count"
-    return outcomes.join(materialize(open_matches), "status_id", "left").selectExpr("*", open_count)
+    return outcomes.join(open_matches, "status_id", "left").selectExpr("*", open_count)
 
 
 def dropped_jobs(spark: SparkSession, where: Where) -> DataFrame:
@@ -42,10 +42,10 @@ def dropped_jobs(spark: SparkSession, where: Where) -> DataFrame:
         f" WHEN {key}_matches = 0 THEN 'unmapped' END"
         for key in NEW_KEYS
     )
-    dropped = _outcomes(migration).where("issue_count = 0").selectExpr("job_id", f"concat_ws(',', {failures}) AS reasons")
-    explained = dropped.selectExpr("job_id AS id", "reasons", "bigint(size(split(reasons, ','))) AS reason_count")
+    dropped = _outcomes(migration).where("issue_count = 0")
+    explained = dropped.selectExpr("job_id AS id", f"concat_ws(',', {failures}) AS reasons")
     quarantine = migration.output.write("dropped_jobs", migration.jobs.join(explained, "id"))
-    return quarantine.selectExpr("id AS job_id", "reasons", "reason_count")
+    return quarantine.selectExpr("id AS job_id", "reasons", "bigint(size(split(reasons, ','))) AS reason_count")
 
 
 def multiplied_jobs(spark: SparkSession, where: Where) -> DataFrame:
@@ -86,6 +86,7 @@ def reconcile_by_survey(spark: SparkSession, where: Where) -> DataFrame:
 def reconcile_statuses(spark: SparkSession, where: Where) -> DataFrame:
     """Show per source status how many issues arrive open or closed, and how many closing dates are lost."""
     migration = Migration(spark, where)
+    open_statuses, _ = migration.together("open_status_summary", "key_summaries")
     outcomes = _outcomes(migration, closed_on=parse_time("closed"), updated_on=parse_time("updated_text"))
     per_status = outcomes.groupBy("status_id", "status_id_matches").agg(
         F.expr("count(1) AS source_jobs"),
@@ -94,7 +95,7 @@ def reconcile_statuses(spark: SparkSession, where: Where) -> DataFrame:
         F.expr("sum(issue_count) AS issue_count"),
     )
     names = migration.source["job_status"].toDF("status_id", "status_name")
-    return _with_open_count(per_status, migration).join(names, "status_id", "left").selectExpr(
+    return _with_open_count(per_status, open_statuses).join(names, "status_id", "left").selectExpr(
         *names.columns,
         "source_jobs",
         "migrated_jobs",
@@ -107,8 +108,13 @@ def reconcile_statuses(spark: SparkSession, where: Where) -> DataFrame:
 def project_issue_rollup(spark: SparkSession, where: Where) -> DataFrame:
     """Total the issues of every project and of everything below it, as the target's overview will."""
     migration = Migration(spark, where)
-    outcomes = _with_open_count(_outcomes(migration, updated_on=parse_time("updated_text")), migration)
-    totals = [F.expr(f"{total}({name}) AS {name}") for total, name in (("sum", "issue_count"), ("sum", "open_count"), ("max", "updated_on"))]
+    open_statuses, _ = migration.together("open_status_summary", "key_summaries")
+    outcomes = _with_open_count(_outcomes(migration, updated_on=parse_time("updated_text")), open_statuses)
+    totals = [
+        F.expr("sum(issue_count) AS issue_count"),
+        F.expr("sum(open_count) AS open_count"),
+        F.expr("max(updated_on) AS updated_on"),
+    ]
     # Every project that has the sweep's name gets an equal share of a job's issues.
     shares = outcomes.where("issue_count > 0").selectExpr(
         "sweep_id",
@@ -118,7 +124,8 @@ def project_issue_rollup(spark: SparkSession, where: Where) -> DataFrame:
     )
     sweeps = migration.source["sweep"].selectExpr("id AS sweep_id", "name AS source_name")
     per_name = shares.groupBy("sweep_id").agg(*totals).join(sweeps, "sweep_id").groupBy("source_name").agg(*totals)
-    projects = join_summary(migration.arranged_projects.selectExpr("*", "id AS own_id"), per_name, "source_name", "left")
+    projects = migration.arranged_projects.selectExpr("*", "id AS own_id")
+    projects = join_summary(projects, per_name, "source_name", "left")
     rolled_up = [
         "max(IF(id = own_id, name, NULL)) AS name",
         "coalesce(sum(IF(id = own_id, issue_count, 0)), 0) AS own_issues",
@@ -136,8 +143,8 @@ def assignees_without_access(spark: SparkSession, where: Where) -> DataFrame:
     decides, and the members table isn't needed.
     """
     migration = Migration(spark, where)
-    principals, _ = migration.together("principals", "key_summaries")
-    outcomes = _with_open_count(_outcomes(migration, created_on=parse_time("created")), migration)
+    principals, open_statuses, _ = migration.together("principals", "open_status_summary", "key_summaries")
+    outcomes = _with_open_count(_outcomes(migration, created_on=parse_time("created")), open_statuses)
     totals = [F.expr("sum(open_issues) AS open_issues"), F.expr("min(oldest_created_on) AS oldest_created_on")]
     # Every user that the assignee matches gets an equal share of a job's issues.
     shares = outcomes.where("open_count > 0").selectExpr(
@@ -147,7 +154,8 @@ def assignees_without_access(spark: SparkSession, where: Where) -> DataFrame:
         "open_count DIV assignee_id_matches AS open_issues",
         "created_on AS oldest_created_on",
     )
-    outsiders = migration.people_crosswalk.pairs().toDF("assignee_id", "user_id").join(principals.rows, "user_id", "left_anti")
+    assigned_users = migration.people_crosswalk.pairs().toDF("assignee_id", "user_id")
+    outsiders = assigned_users.join(principals.rows, "user_id", "left_anti")
     # Two sweeps match either the same projects or none in common, so the lowest one names the set.
     project_set = ["sweep_id_lowest", "sweep_id_matches"]
     stranded = shares.groupBy("assignee_id", *project_set).agg(*totals).join(outsiders, "assignee_id")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskferry.functions.text import match_key
+from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.ancestry import trace
 from deskferry.operators.cleaning import split_names
-from deskferry.operators.joins import join_summary
-from deskferry.plans.people import group_name, real_accounts
+from deskferry.operators.joins import lookup_join
 from deskferry.plans.migration import Migration
+from deskferry.plans.people import group_name, real_accounts
 from deskferry.scratch import materialize
 from deskferry.workspace import Where, Workspace
 
@@ -22,14 +23,20 @@ def shared_mails(spark: SparkSession, where: Where) -> DataFrame:
     accounts = source_accounts.selectExpr("user_id", "email_address AS spelling")
     accounts = accounts.union(workspace.preset("users").selectExpr("NULL", "mail"))
     accounts = accounts.withColumn("address", match_key("spelling")).where("address IS NOT NULL")
-    counts = ["count(user_id) AS source_accounts", "count_if(user_id IS NULL) AS target_accounts", "count(DISTINCT spelling) AS spellings"]
-    shared = accounts.groupBy("address").agg(*map(F.expr, counts)).where("source_accounts + target_accounts > 1")
-    holders = materialize(join_summary(accounts.where("user_id IS NOT NULL"), shared, "address").select("user_id", "address"))
-    for person in ("logger", "assignee"):
-        jobs = jobs.join(holders.toDF(f"{person}_id", f"{person}_address"), f"{person}_id", "left")
-    uses = jobs.selectExpr("explode(array(logger_address, nullif(assignee_address, logger_address))) AS address")
+    sharing = with_group_totals(accounts, "user_id", ["address"], ["count(1) AS holders"], having="holders > 1")
+    sharing = materialize(sharing)
+    holders = sharing.where("user_id IS NOT NULL").select("user_id", "address")
+    lookups = {f"{person}_id": holders.toDF(f"{person}_id", f"{person}_address") for person in ("logger", "assignee")}
+    uses = lookup_join(jobs, "id", lookups, "left").selectExpr(
+        "explode(array(logger_address, nullif(assignee_address, logger_address))) AS address"
+    )
     job_counts = uses.where("address IS NOT NULL").groupBy("address").agg(F.expr("count(1) AS job_count"))
-    return shared.join(job_counts, "address", "left").fillna({"job_count": 0})
+    account_counts = sharing.groupBy("address").agg(
+        F.expr("count(user_id) AS source_accounts"),
+        F.expr("count_if(user_id IS NULL) AS target_accounts"),
+        F.expr("count(DISTINCT spelling) AS spellings"),
+    )
+    return account_counts.join(job_counts, "address", "left").fillna({"job_count": 0})
 
 
 def names_for_review(spark: SparkSession, where: Where) -> DataFrame:
@@ -69,16 +76,17 @@ def access_changes(spark: SparkSession, where: Where) -> DataFrame:
     rules = migration.rules
     # A role's place in this list is its rank.
     roles = ["none", rules.fixer_role, rules.manager_role]
-    links, label = migration.groups_users, F.col("group_name")
-    rank_of_label = F.when(label.isin(rules.admin_label, rules.logger_label), 2).when(label == rules.assignee_label, 1)
-    rank_of_group = " ".join(
-        f"WHEN {migration.group_ids[group]} THEN {roles.index(role)}" for group, role in rules.group_roles.items()
-    )
-    old_ranks = migration.account_labels.groupBy("user_id").agg(F.max(rank_of_label)).toDF("old_id", "old_rank")
-    new_ranks = links.groupBy("user_id").agg(F.expr(f"max(CASE group_id {rank_of_group} END)")).toDF("new_id", "new_rank")
+    label = F.col("group_name")
+    old_rank = F.when(label.isin(rules.admin_label, rules.logger_label), 2).when(label == rules.assignee_label, 1)
+    links = migration.groups_users
+    cases = [f"WHEN {migration.group_ids[group]} THEN {roles.index(role)}" for group, role in rules.group_roles.items()]
+    new_rank = F.expr(f"CASE group_id {' '.join(cases)} END")
     people = migration.new_people.selectExpr("old_id", "id AS new_id")
-    ranked = people.join(old_ranks, "old_id", "left").join(new_ranks, "new_id", "left").fillna(0, ["old_rank", "new_rank"])
-    return ranked.where("old_rank != new_rank").withColumn("roles", F.lit(roles)).selectExpr(
+    for side, held, rank in (("old", migration.account_labels, old_rank), ("new", links, new_rank)):
+        highest = held.where(rank > 0).groupBy("user_id").agg(F.max(rank)).toDF(f"{side}_id", f"{side}_rank")
+        people = people.join(highest, f"{side}_id", "left").fillna({f"{side}_rank": 0})
+    changed = people.where("old_rank != new_rank").withColumn("roles", F.lit(roles))
+    return changed.selectExpr(
         "old_id",
         "new_id",
         "roles[old_rank] AS old_role",
@@ -91,7 +99,7 @@ def trace_grants(grants: DataFrame) -> DataFrame:
     """Follow ``inherited_from`` from every grant to the direct grant at the end of its chain."""
     chains = trace(grants.selectExpr("id", "inherited_from AS parent_id", "user_id", "project_id", "role_id")).rooted()
     direct = grants.where("inherited_from IS NULL").selectExpr("id AS top", "user_id AS group_id")
-    return chains.join(direct, "top").selectExpr(
+    return lookup_join(chains, "id", {"top": materialize(direct)}).selectExpr(
         "id AS grant_id", "user_id", "project_id", "role_id", "top AS direct_grant_id", "group_id", "depth AS hops"
     )
 

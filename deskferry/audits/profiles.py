@@ -49,7 +49,8 @@ def with_seconds_to_close(jobs: DataFrame, rules: Rules) -> DataFrame:
     """Add ``seconds_to_close``; null unless the job is closed and its two dates are readable and in order."""
     dated = normalize_timestamps(jobs, {"created": "_created_on", "closed": "_closed_on"})
     timed = dated.withColumn("_seconds", seconds_between("_created_on", "_closed_on"))
-    return timed.selectExpr(*jobs.columns, f"IF({is_closed(rules)} AND _seconds >= 0, _seconds, NULL) AS seconds_to_close")
+    counts = f"{is_closed(rules)} AND _seconds >= 0"
+    return timed.selectExpr(*jobs.columns, f"IF({counts}, _seconds, NULL) AS seconds_to_close")
 
 
 def close_time_quantiles(spark: SparkSession, where: Where) -> DataFrame:

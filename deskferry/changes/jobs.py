@@ -53,8 +53,11 @@ def apply_job_changes(spark: SparkSession, where: Where) -> DataFrame:
     def snapshot() -> DataFrame:
         return workspace.source["job"].selectExpr("*", "bigint(NULL) AS last_change_id")
 
-    (number, stored), winners = in_parallel(spark, lambda: _newest(versions, snapshot), lambda: _stored_winners(workspace))
-    return versions.put(number + 1, replace_rows(stored, winners.selectExpr("job_id AS id"), surviving_jobs(winners), ["id"]))
+    (number, stored), winners = in_parallel(
+        spark, lambda: _newest(versions, snapshot), lambda: _stored_winners(workspace)
+    )
+    merged = replace_rows(stored, winners.selectExpr("job_id AS id"), surviving_jobs(winners), ["id"])
+    return versions.put(number + 1, merged)
 
 
 def job_snapshot_diff(spark: SparkSession, where: Where) -> DataFrame:
@@ -83,7 +86,8 @@ def merge_issues(
     values = f"struct({', '.join(issues.ISSUE_FIELDS)}, needs_review)"
     earlier = stored.selectExpr("job_id", "id", f"{values} AS before").join(winners, "job_id", "left_semi")
     outcome = f"CASE WHEN id IS NULL THEN 'inserted' WHEN before <=> {values} THEN 'unchanged' ELSE 'updated' END"
-    compared = materialize(mapped.join(earlier, "job_id", "left").selectExpr("* EXCEPT (before)", f"{outcome} AS outcome"))
+    paired = mapped.join(earlier, "job_id", "left")
+    compared = materialize(paired.selectExpr("* EXCEPT (before)", f"{outcome} AS outcome"))
     inserted = assign_keys(compared.where("id IS NULL").drop("id"), ever_stored, ["job_id"])
     changed = compared.where("id IS NOT NULL").unionByName(inserted)
     return replace_rows(stored.withColumn("outcome", F.lit("unchanged")), winners, changed, ["job_id"])
@@ -111,17 +115,16 @@ def status_periods(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     as_deleted = "struct(true AS deleted, bigint(NULL) AS status_id, bigint(NULL) AS assignee_id)"
     later = changes.selectExpr("job_id", *CHANGE_ORDER, "op", "status_id", "assignee_id").distinct()
     later = later.selectExpr("job_id", *CHANGE_ORDER, f"IF({IS_DELETE}, {as_deleted}, {as_stored}) AS state")
-    first = jobs.selectExpr(
-        "id AS job_id", "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id", f"{as_stored} AS state"
-    )
+    no_time = "CAST(NULL AS timestamp_ntz)"
+    first = jobs.selectExpr("id", no_time, "bigint(NULL)", as_stored).toDF(*later.columns)
     changed_jobs = changes.select("job_id").distinct()
     states = OrderedGroups.of(first.join(changed_jobs, "job_id", "left_semi").union(later), ["job_id"], CHANGE_ORDER)
     starts = states.with_columns(state_before=previous("state")).where("NOT state <=> state_before")
     periods = starts.with_columns(periods_before=sum_before("1"), valid_to=following("changed_at")).rows()
     # Most jobs never change. They have one open period and stay out of the sort.
-    steady = first.join(changed_jobs, "job_id", "left_anti").selectExpr("*", "0L AS periods_before", "changed_at AS valid_to")
+    steady = first.join(changed_jobs, "job_id", "left_anti").selectExpr("job_id", "1L", "state.*", no_time, no_time)
     columns = ["job_id", "periods_before + 1 AS period_number", "state.*", "changed_at AS valid_from", "valid_to"]
-    return periods.selectExpr(*columns).union(steady.selectExpr(*columns))
+    return periods.selectExpr(*columns).union(steady)
 
 
 def job_status_history(spark: SparkSession, where: Where) -> DataFrame:

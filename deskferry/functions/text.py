@@ -1,38 +1,39 @@
-"""Comparing and combining text. Case is ignored for ASCII letters only."""
+"""Comparing text. Case is ignored for ASCII letters only."""
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # lower() is several times faster, and does the same where every character is a single byte.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def match_key(text: Column | str) -> Column:
     """The text without outer spaces and ASCII case; null if nothing is left, so it matches nothing."""
-    return F.nullif(ascii_lower(F.trim(text)), F.lit(""))
+    return F.nullif(F.trim(ascii_lower(text)), F.lit(""))
 
 
 def like(text: Column | str, pattern: str) -> Column:
     """SQL ``LIKE`` in any ASCII case. Spark's ``ilike`` would also fold other alphabets."""
-    return ascii_lower(text).like(pattern.translate(_TO_LOWER))
+    return F.like(ascii_lower(text), ascii_lower(F.lit(pattern)))
 
 
 def contains(text: Column | str, part: str) -> Column:
-    """Whether the text holds ``part`` in any ASCII case."""
-    return ascii_lower(text).contains(part.translate(_TO_LOWER))
+    """Whether the text holds ``part`` in any ASCII case, which is all that Java's ``(?i)`` ignores."""
+    return F.regexp_like(text, F.lit(f"(?i){re.escape(part)}"))
 
 
 def starts_with(text: Column | str, prefix: str) -> Column:
     """Whether the text begins with ``prefix`` in any ASCII case."""
-    return ascii_lower(text).startswith(prefix.translate(_TO_LOWER))
+    return F.regexp_like(text, F.lit(rf"(?i)\A{re.escape(prefix)}"))
 
 
 def has_text(column: str) -> Column:

@@ -18,8 +18,8 @@ def parse_time(column: str) -> Column:
     Fractions are cut off and offsets are converted to UTC. The session's time zone plays no part.
     """
     text = f"`{column}`"
-    # The cast rejects days that don't exist and ignores the zone, which is then applied by hand.
-    wall_clock = f"try_cast(substring_index({text}, '.', 1) AS timestamp_ntz)"
+    # The cast gets the text up to its minutes or whole seconds, and rejects days that don't exist.
+    wall_clock = f"try_cast(left({text}, IF(substr({text}, 17, 1) = ':', 19, 16)) AS timestamp_ntz)"
     offset_minutes = f"(int(substr({text}, -5, 2)) * 60 + int(right({text}, 2)))"
     sign = f"IF(substr({text}, -3, 1) = ':', substr({text}, -6, 1), '')"
     offset = f"CASE {sign} WHEN '+' THEN {offset_minutes} WHEN '-' THEN -{offset_minutes} ELSE 0 END"

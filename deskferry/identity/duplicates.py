@@ -10,7 +10,7 @@ from deskferry.operators.components import connected_components, star_edges, wit
 from deskferry.operators.joins import fan_out_join
 from deskferry.operators.rows import filter_exclude
 from deskferry.operators.similarity import one_edit_pairs
-from deskferry.scratch import checkpoint, materialize
+from deskferry.scratch import materialize
 from deskferry.workspace import Where, Workspace
 
 # Shorter names are too often one edit apart by chance.
@@ -22,12 +22,35 @@ def identity_clusters(spark: SparkSession, where: Where) -> DataFrame:
     accounts = Workspace(spark, where).source["tg_user"]
     keys = accounts.select("user_id", match_key("email_address"), match_key("user_name")).toDF("id", "mail", "login")
     keyed = keys.unpivot("id", ["mail", "login"], "kind", "key").where("key IS NOT NULL")
-    linked = with_component_totals(checkpoint(connected_components(star_edges(keyed, ["kind", "key"]))))
+    linked = with_component_totals(connected_components(star_edges(keyed, ["kind", "key"])))
     return accounts.join(linked, F.expr("user_id = id"), "left").selectExpr(
         "user_id", "coalesce(lowest, user_id) AS person_id", "coalesce(size, 1) AS account_count"
     )
 
 
+def _similar_names(accounts: DataFrame) -> DataFrame:
+    """``name``, ``other_name`` and ``distance``: names one edit apart, and repeated names with themselves."""
+    facts = F.expr("min(user_id) AS id"), F.expr("count(1) AS accounts")
+    names = materialize(accounts.groupBy(F.expr("name AS text")).agg(*facts))
+    near = one_edit_pairs(names).selectExpr("text AS name", "other_text AS other_name", "1L AS distance")
+    return materialize(near.union(names.where("accounts > 1").selectExpr("text", "text", "0L")))
+
+
+def _account_pairs(name_pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts of each pair of names, but for those that share a mailbox."""
+    mailboxes = accounts.selectExpr("name", "mailbox").distinct()
+    other_mailboxes = mailboxes.toDF("other_name", "other_mailbox")
+    met = fan_out_join(name_pairs.join(mailboxes, "name"), other_mailboxes, "other_name", "other_mailbox")
+    apart = met.where("IF(distance = 0, mailbox < other_mailbox, mailbox != other_mailbox)")
+    halves = apart.join(accounts, ["name", "mailbox"]).selectExpr(
+        "user_id", "distance", "struct(other_name AS name, other_mailbox AS mailbox) AS other"
+    )
+    others = accounts.selectExpr("struct(name, mailbox) AS other", "user_id AS other_id")
+    return fan_out_join(halves, others, "other", "other_id").selectExpr(
+        "least(user_id, other_id) AS user_id", "greatest(user_id, other_id) AS other_user_id", "distance"
+    )
+
+
 def similar_people(spark: SparkSession, where: Where) -> DataFrame:
     """List all pairs of accounts whose names are at most one edit apart and whose mail doesn't link them.
 
@@ -36,20 +59,10 @@ def similar_people(spark: SparkSession, where: Where) -> DataFrame:
     """
     workspace = Workspace(spark, where)
     named = workspace.source["tg_user"].withColumn("name", match_key("display_name"))
-    named = filter_exclude(named, "name", workspace.rules.dummy_display_names).where(f"length(name) >= {SHORTEST_COMPARED_NAME}")
+    named = filter_exclude(named, "name", workspace.rules.dummy_display_names)
     # An account without an address shares its mailbox with no other.
-    accounts = named.selectExpr("user_id", "name", "coalesce('@' || email_address, string(user_id)) AS mailbox")
-    facts = F.expr("min(user_id) AS id"), F.expr("count(1) AS accounts")
-    names = materialize(accounts.groupBy(F.expr("name AS text")).agg(*facts))
-    near = one_edit_pairs(names).selectExpr("text AS name", "other_text AS other_name", "1L AS distance")
-    name_pairs = materialize(near.union(names.where("accounts > 1").selectExpr("text", "text", "0L")))
+    mailbox = "coalesce('@' || email_address, string(user_id)) AS mailbox"
+    accounts = named.where(f"length(name) >= {SHORTEST_COMPARED_NAME}").selectExpr("user_id", "name", mailbox)
+    name_pairs = _similar_names(accounts)
     involved = name_pairs.selectExpr("explode(array(name, other_name)) AS name")
-    accounts = materialize(accounts.join(involved, "name", "left_semi"))
-    mailboxes = accounts.selectExpr("name", "mailbox").distinct()
-    met = fan_out_join(name_pairs.join(mailboxes, "name"), mailboxes.toDF("other_name", "other_mailbox"), "other_name")
-    apart = met.where("IF(distance = 0, mailbox < other_mailbox, mailbox != other_mailbox)")
-    halves = apart.join(accounts, ["name", "mailbox"]).selectExpr(
-        "user_id", "distance", "struct(other_name AS name, other_mailbox AS mailbox) AS other"
-    )
-    pairs = fan_out_join(halves, accounts.selectExpr("struct(name, mailbox) AS other", "user_id AS other_id"), "other")
-    return pairs.selectExpr("least(user_id, other_id) AS user_id", "greatest(user_id, other_id) AS other_user_id", "distance")
+    return _account_pairs(name_pairs, materialize(accounts.join(involved, "name", "left_semi")))

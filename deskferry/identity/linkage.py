@@ -15,11 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskferry.concurrency import in_parallel
 from deskferry.functions.text import match_key
 from deskferry.identity.duplicates import SHORTEST_COMPARED_NAME
 from deskferry.identity.names import tidy_names
+from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.components import connected_components, star_edges
-from deskferry.operators.joins import join_summary
 from deskferry.operators.ordering import Numbered, number_rows
 from deskferry.operators.similarity import one_edit_pairs
 from deskferry.rules import Rules
@@ -52,27 +53,35 @@ class LinkModel:
         return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
-def describe_accounts(accounts: DataFrame, preset_users: DataFrame, jobs: DataFrame, rules: Rules) -> Numbered:
-    """The accounts of both sides under one ``id``, with the values in which they are compared."""
+def _usual_sweeps(jobs: DataFrame) -> DataFrame:
+    """Per ``user_id``, the ``sweep`` in which the account entered or took on the most jobs."""
     work = jobs.selectExpr("explode(array(logger_id, assignee_id)) AS user_id", "sweep_id").dropna()
     usual = F.expr("string(max_by(sweep_id, struct(count, sweep_id))) AS sweep")
-    usual_sweeps = work.groupBy("user_id", "sweep_id").count().groupBy("user_id").agg(usual)
+    return work.groupBy("user_id", "sweep_id").count().groupBy("user_id").agg(usual)
+
+
+def describe_accounts(accounts: DataFrame, preset_users: DataFrame, jobs: DataFrame, rules: Rules) -> Numbered:
+    """The accounts of both sides under one ``id``, with the values in which they are compared."""
     existing = preset_users.where("type = 'User'").selectExpr(
-        "id AS target_user_id", "login AS user_name", "mail AS email_address", "concat_ws(' ', firstname, lastname) AS display_name"
+        "id AS target_user_id",
+        "login AS user_name",
+        "mail AS email_address",
+        "concat_ws(' ', firstname, lastname) AS display_name",
     )
-    both_sides = accounts.join(usual_sweeps, "user_id", "left").unionByName(existing, allowMissingColumns=True)
+    both_sides = accounts.unionByName(existing, allowMissingColumns=True)
     numbered = number_rows(both_sides, ["user_id", "target_user_id"], "id")
-    keyed = tidy_names(numbered.rows, rules).withColumns({"mail": match_key("email_address"), "login": match_key("user_name")})
-    described = keyed.selectExpr(
+    identifiers = {"mail": match_key("email_address"), "login": match_key("user_name")}
+    described = tidy_names(numbered.rows, rules).withColumns(identifiers).selectExpr(
         "id",
         "user_id",
         "target_user_id",
-        "mail",
-        "login",
-        "sweep",
+        *identifiers,
         "lower(array_join(words, ' ')) AS name",
-        "lower(words[0]) AS given",
-        "IF(size(words) = 1, '', lower(element_at(words, -1))) AS family",
+    )
+    described = described.join(_usual_sweeps(jobs), "user_id", "left").selectExpr(
+        "*",
+        "substring_index(name, ' ', 1) AS given",
+        "IF(NOT contains(name, ' '), '', substring_index(name, ' ', -1)) AS family",
     )
     return numbered._replace(rows=materialize(described))
 
@@ -82,38 +91,58 @@ def candidate_pairs(accounts: DataFrame) -> DataFrame:
 
     Accounts that share a value are each paired with the lowest of them. That is enough to connect
     them, and keeps the pairs linear in the accounts however common the value is. Combinations of
-    values form blocks of their own, so that namesakes at the head of a block don't hide a person.
+    values form blocks of their own, so that a stranger at the head of a block doesn't hide a person.
     """
-    blocks = ["mail", "login", "name", *(f"name || ' ' || {other}" for other in ("mail", "login", "sweep"))]
-    keyed = accounts.selectExpr("id", f"posexplode(array({', '.join(blocks)})) AS (block, key)").where("key IS NOT NULL")
-    names = accounts.where(f"length(name) >= {SHORTEST_COMPARED_NAME}").groupBy(F.expr("name AS text"))
-    near = one_edit_pairs(names.agg(F.expr("min(id) AS id"))).selectExpr("greatest(id, other_id)", "least(id, other_id)")
+    combined = [f"name || ' ' || {other}" for other in ("mail", "login", "sweep")]
+    blocks = ", ".join(["mail", "login", "name", *combined])
+    keyed = accounts.selectExpr("id", f"posexplode(array({blocks})) AS (block, key)").where("key IS NOT NULL")
+    long_names = accounts.where(f"length(name) >= {SHORTEST_COMPARED_NAME}")
+    near = one_edit_pairs(long_names.groupBy("name").agg(F.min("id")).toDF("text", "id"))
+    near = near.selectExpr("greatest(id, other_id)", "least(id, other_id)")
     return star_edges(keyed, ["block", "key"]).toDF("id", "other_id").union(near).distinct()
 
 
+def _holders(accounts: DataFrame) -> DataFrame:
+    """Per ``id`` that shares any value, how many accounts have each of its values (null for just itself)."""
+    fields = ["mail", "login", "sweep", "given", "family"]
+    values = accounts.unpivot("id", fields, "field", "value").where("value IS NOT NULL")
+    shared = with_group_totals(values, "id", ["field", "value"], ["count(1) AS holders"], having="holders > 1")
+    counts = ", ".join(f"max(IF(field = '{field}', holders, NULL)) AS {field}" for field in fields)
+    return shared.groupBy("id").agg(F.expr(f"struct({counts}) AS holders"))
+
+
 def compare(pairs: DataFrame, accounts: Numbered) -> DataFrame:
     """Per pair, how each field compares (null if a value is missing) and the ``log_coincidence``.
 
     That is the logarithm of the chance that two strangers would share the values that they share.
     """
-    counted = ["mail", "login", "sweep", "given", "family"]
-    values = accounts.rows.unpivot("id", counted, "field", "value").where("value IS NOT NULL")
-    held = join_summary(values.join(pairs, "id", "left_semi"), values.groupBy("field", "value").count(), ["field", "value"])
-    holders = held.groupBy("id").agg(*(F.expr(f"max(IF(field = '{name}', count, NULL)) AS {name}_holders") for name in counted))
-    sides = pairs.join(holders, "id").join(accounts.rows.selectExpr("id", "struct(*) AS one"), "id")
-    sides = sides.join(accounts.rows.selectExpr("id AS other_id", "struct(*) AS other"), "other_id")
-    outcomes = {field: f"CASE one.{field} = other.{field} WHEN true THEN 'same' WHEN false THEN 'different' END" for field in STARTING_SHARES}
+    sides = pairs.join(accounts.rows.selectExpr("id AS other_id", "struct(*) AS other"), "other_id")
+    sides = sides.join(accounts.rows.selectExpr("id", "struct(*) AS one"), "id")
+    outcomes = {
+        field: f"CASE one.{field} = other.{field} WHEN true THEN 'same' WHEN false THEN 'different' END"
+        for field in STARTING_SHARES
+    }
     outcomes["name"] = f"IF(levenshtein(one.name, other.name, 2) > 0, 'near', {outcomes['name']})"
     compared = sides.withColumns({field: F.expr(outcome) for field, outcome in outcomes.items()})
-    total = f"{accounts.total}D"
-    namesake = f"given_holders / {total} * family_holders / {total}"
+
+    def share(field: str, less: float = 0) -> str:
+        return f"(coalesce(holders.{field}, 1) - {less}D) / {max(accounts.total, 1)}"
+
+    namesake = f"{share('given')} * {share('family')}"
     chances = [
-        *(f"IF({field} = 'same', ({field}_holders - 2 + {STRANGERS_PER_IDENTIFIER}D) / {total}, 1)" for field in ("mail", "login")),
-        f"IF(sweep = 'same', sweep_holders / {total}, 1)",
-        # A name has about as many plausible near misses as it has letters.
-        f"CASE name WHEN 'same' THEN {namesake} WHEN 'near' THEN least({namesake} * length(one.name), 1) ELSE 1 END",
+        f"IF(mail = 'same', {share('mail', less=2 - STRANGERS_PER_IDENTIFIER)}, 1)",
+        f"IF(login = 'same', {share('login', less=2 - STRANGERS_PER_IDENTIFIER)}, 1)",
+        f"IF(sweep = 'same', {share('sweep')}, 1)",
+        f"IF(name IN ('same', 'near'), {namesake}, 1)",
     ]
-    return compared.selectExpr("id", "other_id", *STARTING_SHARES, f"ln({' * '.join(chances)}) AS log_coincidence")
+    counted = compared.join(_holders(accounts.rows), "id", "left")
+    return counted.selectExpr("id", "other_id", *STARTING_SHARES, f"ln({' * '.join(chances)}) AS log_coincidence")
+
+
+def _learned_shares(outcomes: pd.Series, matches: np.ndarray, guesses: dict[str, float]) -> dict[str, float]:
+    """Each outcome's share of the expected matches. The guess counts as one more, so none becomes impossible."""
+    total = matches[outcomes.notna()].sum() + 1
+    return {outcome: float((matches[outcomes == outcome].sum() + guess) / total) for outcome, guess in guesses.items()}
 
 
 def fit_link_model(compared: DataFrame, account_count: int) -> LinkModel:
@@ -122,22 +151,15 @@ def fit_link_model(compared: DataFrame, account_count: int) -> LinkModel:
     patterns = pd.DataFrame(counted.collect(), columns=counted.columns).sort_values(counted.columns)
     pairs = patterns["count"].to_numpy(float)
     all_pairs = max(account_count * (account_count - 1) / 2, 1)
-    matches, shares = pairs.sum() / 2, STARTING_SHARES
+    model = LinkModel(float(np.log((pairs.sum() / 2 + 1) / all_pairs)), STARTING_SHARES)
     for _ in range(EM_STEPS):
-        log_odds = np.log((matches + 1) / all_pairs) - patterns["log_coincidence"].to_numpy(float)
-        for field, by_outcome in shares.items():
-            log_odds += np.log([by_outcome.get(outcome, 1.0) for outcome in patterns[field]])
-        expected = pairs / (1 + np.exp(-log_odds))
-        matches = expected.sum()
-        # The starting guess counts as one more pair, so that no outcome ever becomes impossible.
-        shares = {
-            field: {
-                outcome: float((expected[patterns[field] == outcome].sum() + guess) / (expected[patterns[field].notna()].sum() + 1))
-                for outcome, guess in guesses.items()
-            }
-            for field, guesses in STARTING_SHARES.items()
-        }
-    return LinkModel(float(np.log((matches + 1) / all_pairs)), shares)
+        log_odds = model.log_prior_odds - patterns["log_coincidence"].to_numpy(float)
+        for field, shares in model.shares.items():
+            log_odds += np.log([shares.get(outcome, 1.0) for outcome in patterns[field]])
+        matches = pairs / (1 + np.exp(-log_odds))
+        learned = {field: _learned_shares(patterns[field], matches, guess) for field, guess in STARTING_SHARES.items()}
+        model = LinkModel(float(np.log((matches.sum() + 1) / all_pairs)), learned)
+    return model
 
 
 def link_people_learned(spark: SparkSession, where: Where, threshold: float = 0.5) -> DataFrame:
@@ -150,22 +172,25 @@ def link_people_learned(spark: SparkSession, where: Where, threshold: float = 0.
     workspace = Workspace(spark, where)
     source_accounts, jobs = workspace.source.open("tg_user", "job")
     accounts = describe_accounts(source_accounts, workspace.preset("users"), jobs, workspace.rules)
-    compared = materialize(compare(materialize(candidate_pairs(accounts.rows)), accounts))
+    compared = materialize(compare(candidate_pairs(accounts.rows), accounts))
     model = fit_link_model(compared, accounts.total)
     links = compared.withColumn("probability", model.probability()).where(F.col("probability") >= threshold)
     ids = accounts.rows.selectExpr("id", "user_id", "target_user_id")
     explained = links.join(ids, "id").join(ids.toDF(*(f"other_{name}" for name in ids.columns)), "other_id")
-    workspace.output.write("account_links", explained.drop("id", "other_id"))
-
-    members = checkpoint(connected_components(links.select("id", "other_id")).join(ids, "id"))
-    facts = ["min(user_id) AS person_id", "count(user_id) AS account_count", "min(target_user_id) AS target_user_id"]
-    people = join_summary(members.select("id", "component"), members.groupBy("component").agg(*map(F.expr, facts)), "component")
+    components, _ = in_parallel(
+        spark,
+        lambda: connected_components(links.select("id", "other_id")),
+        lambda: workspace.output.write("account_links", explained.drop("id", "other_id")),
+    )
     ends = links.selectExpr("explode(array(id, other_id)) AS id", "probability")
-    linked = people.join(ends.groupBy("id").agg(F.expr("max(probability) AS probability")), "id")
-    return ids.where("user_id IS NOT NULL").drop("target_user_id").join(linked, "id", "left").selectExpr(
+    strongest = ends.groupBy("id").agg(F.expr("max(probability) AS probability"))
+    members = checkpoint(components.join(ids, "id").join(strongest, "id"))
+    facts = ["min(user_id) AS person_id", "count(user_id) AS account_count", "min(target_user_id) AS existing_id"]
+    people = with_group_totals(members, "id", ["component"], facts)
+    return source_accounts.join(people, "user_id", "left").selectExpr(
         "user_id",
         "coalesce(person_id, user_id) AS person_id",
         "coalesce(account_count, 1) AS account_count",
-        "target_user_id",
+        "existing_id AS target_user_id",
         "probability",
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskferry.operators.cleaning import Rewrite, rewrite_labels
+from deskferry.operators.joins import lookup_join
 from deskferry.rules import Rules
 from deskferry.scratch import materialize
 from deskferry.workspace import Where, Workspace
@@ -26,7 +27,7 @@ def _replacing(name: str, pattern: str, replacement: str) -> Rewrite:
     return Rewrite(name, lambda text: text.rlike(pattern), lambda text: F.regexp_replace(text, pattern, replacement))
 
 
-def _capitalized(text):
+def _capitalized(text: Column) -> Column:
     """Upper case at the start of each word, and after each hyphen, dot and apostrophe in it."""
     pieces = F.split(text, r"(?<=[ .'’-])")
     return F.array_join(F.transform(pieces, lambda piece: F.initcap(piece)), "")
@@ -72,23 +73,24 @@ def tidy_names(accounts: DataFrame, rules: Rules) -> DataFrame:
     )
     spelled = rewrite_labels(flagged, "_name", _spelling_rules(), fired="_fired")
     from_particle = f"size(split(regexp_extract(_name, r' ((?i:{PARTICLES}) .+)', 1), ' '))"
-    counted = spelled.selectExpr("*", "split(_name, ' ') AS _words", f"coalesce(_family_words, {from_particle}) AS _family")
-    words = "concat(slice(_words, 1, greatest(size(_words) - _family, 0)), array(substring_index(_name, ' ', -_family)))"
-    repairs = "concat_ws(',', IF(_spaced != display_name, 'white_space', NULL), IF(_remark != '', 'remark', NULL), _fired)"
+    counted = spelled.selectExpr("*", f"coalesce(_family_words, {from_particle}) AS _family")
+    given_words = "filter(split(_name, ' '), (word, place) -> place < size(split(_name, ' ')) - _family)"
+    repairs = "IF(_spaced != display_name, 'white_space', NULL), IF(_remark != '', 'remark', NULL), _fired"
     return counted.selectExpr(
         *accounts.columns,
-        f"IF(_is_name, {words}, NULL) AS words",
+        f"IF(_is_name, concat({given_words}, array(substring_index(_name, ' ', -_family))), NULL) AS words",
         "nullif(btrim(_remark, ' ,()[]-–—'), '') AS remark",
-        f"IF(_is_name, {repairs}, 'placeholder') AS repairs",
+        f"IF(_is_name, concat_ws(',', {repairs}), 'placeholder') AS repairs",
     )
 
 
 def learn_word_uses(tidied: DataFrame) -> DataFrame:
     """Per ``word`` that the table clearly uses one way, that ``use``: 'given' or 'family'."""
-    ends = tidied.where("size(words) > 1").selectExpr("stack(2, words[0], true, element_at(words, -1), false) AS (word, first)")
-    given, family = "count_if(first)", "count_if(NOT first)"
-    use = f"CASE WHEN {given} > {CLEAR_MAJORITY} * {family} THEN 'given' WHEN {family} > {CLEAR_MAJORITY} * {given} THEN 'family' END"
-    return ends.groupBy("word").agg(F.expr(f"{use} AS use")).where("use IS NOT NULL")
+    outer_words = "stack(2, words[0], true, element_at(words, -1), false) AS (word, first)"
+    ends = tidied.where("size(words) > 1").selectExpr(outer_words)
+    counted = ends.groupBy("word").agg(F.expr("count_if(first) AS given"), F.expr("count_if(NOT first) AS family"))
+    clear = counted.where(f"greatest(given, family) > {CLEAR_MAJORITY} * least(given, family)")
+    return clear.selectExpr("word", "IF(given > family, 'given', 'family') AS use")
 
 
 def repair_names(spark: SparkSession, where: Where) -> DataFrame:
@@ -102,10 +104,9 @@ def repair_names(spark: SparkSession, where: Where) -> DataFrame:
     names = materialize(tidy_names(workspace.source["tg_user"].select("user_id", "display_name"), workspace.rules))
     uses = materialize(learn_word_uses(names))
     # Two words decide: the first, and the second of two or else the last but one.
-    deciding = {"first": "words[0]", "next": "get(words, greatest(size(words) - 2, 1))"}
-    for place, word in deciding.items():
-        names = names.join(uses.toDF(f"{place}_word", f"{place}_use"), F.expr(f"{word} = {place}_word"), "left")
-    judged = names.selectExpr(
+    deciding = names.selectExpr("*", "words[0] AS first_word", "get(words, greatest(size(words) - 2, 1)) AS next_word")
+    lookups = {f"{place}_word": uses.toDF(f"{place}_word", f"{place}_use") for place in ("first", "next")}
+    judged = lookup_join(deciding, "user_id", lookups, "left").selectExpr(
         "*",
         """CASE
             WHEN contains(repairs, 'comma_order') THEN NULL

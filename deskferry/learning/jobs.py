@@ -10,39 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskferry.audits.profiles import with_seconds_to_close
 from deskferry.learning.models import Shortlists, TermClassifier, TermRegression
-from deskferry.operators.joins import spread
+from deskferry.operators.joins import lookup_join, spread
 from deskferry.operators.rows import filter_any_of
 from deskferry.scratch import materialize
 from deskferry.workspace import Where, Workspace
 
 SUBSET = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END AS subset"
+WORD = r"(?<![\p{L}\p{M}0-9])[\p{L}\p{M}]++(?![0-9])"
 
 
 def _labelled(jobs: DataFrame, column: str, valid_ids: DataFrame) -> DataFrame:
     """Add ``label``: the column's value if it is one of the valid ids, else null."""
-    return jobs.join(valid_ids.toDF(column).selectExpr(column, f"{column} AS label"), column, "left")
+    return lookup_join(jobs, "id", {column: valid_ids.toDF(column).selectExpr(column, f"{column} AS label")}, "left")
 
 
 def _train(examples: DataFrame) -> DataFrame:
     return examples.where("subset = 'train'")
 
 
-def _classify_by_wording(jobs: DataFrame, calibrate: bool) -> DataFrame:
-    """Predict ``label`` from the distinct words of topic and description; codes with digits are no words."""
+def _classify_by_wording(jobs: DataFrame, column: str, valid_ids: DataFrame, calibrate: bool) -> DataFrame:
+    """Predict a column from the distinct words of topic and description; codes with digits are no words."""
     words = (
-        rf"array_distinct(regexp_extract_all(lower(coalesce({text}, '')), r'(?U)\b[\p{{L}}\p{{M}}]++\b', 0))"
+        rf"array_distinct(regexp_extract_all(lower(coalesce({text}, '')), r'{WORD}', 0))"
         for text in ("topic", "description")
     )
     # The empty term is in every job, so that even a job without words can be scored.
     terms = f"concat(array(''), {', '.join(words)}) AS terms"
-    examples = materialize(spread(jobs).selectExpr("id AS job_id", SUBSET, "label", terms))
+    labelled = _labelled(spread(jobs), column, valid_ids)
+    examples = materialize(labelled.selectExpr("id AS job_id", SUBSET, "label", terms))
     return TermClassifier.fit(_train(examples), calibrate).predict(examples).drop("label", "terms")
 
 
 def predict_query_type(spark: SparkSession, where: Where) -> DataFrame:
     """Propose a query type from each job's wording, for jobs that would be dropped without a tracker."""
     jobs, query_types = Workspace(spark, where).source.open("job", "query_type")
-    return _classify_by_wording(_labelled(jobs, "query_type_id", query_types.select("id")), calibrate=False).drop("confidence")
+    return _classify_by_wording(jobs, "query_type_id", query_types.select("id"), calibrate=False).drop("confidence")
 
 
 def predict_severity(spark: SparkSession, where: Where) -> DataFrame:
@@ -50,7 +52,7 @@ def predict_severity(spark: SparkSession, where: Where) -> DataFrame:
     workspace = Workspace(spark, where)
     jobs, severities = workspace.source.open("job", "severity")
     mapped = filter_any_of(severities, "name", workspace.rules.priority_labels).select("id")
-    return _classify_by_wording(_labelled(jobs, "severity_id", mapped), calibrate=True)
+    return _classify_by_wording(jobs, "severity_id", mapped, calibrate=True)
 
 
 def suggest_assignee(spark: SparkSession, where: Where) -> DataFrame:
@@ -59,8 +61,9 @@ def suggest_assignee(spark: SparkSession, where: Where) -> DataFrame:
     labelled = _labelled(jobs, "assignee_id", accounts.select("user_id"))
     examples = materialize(labelled.selectExpr("id AS job_id", SUBSET, "label", "sweep_id AS context"))
     places = ("first", "second", "third")
-    suggested = Shortlists.fit(_train(examples), len(places)).predict(examples)
-    return suggested.selectExpr("job_id", "subset", *(f"get(shortlist, {n}) AS {place}_id" for n, place in enumerate(places)))
+    suggested = Shortlists.fit(_train(examples), len(places)).predict(examples, "job_id")
+    ranked = [f"get(shortlist, {index}) AS {place}_id" for index, place in enumerate(places)]
+    return suggested.selectExpr("job_id", "subset", *ranked)
 
 
 def estimate_close_time(spark: SparkSession, where: Where) -> DataFrame:

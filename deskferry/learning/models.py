@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel
-from deskferry.operators.joins import join_summary
+from deskferry.operators.joins import join_summary, lookup_join
 from deskferry.scratch import materialize, measured
 
 # A fitted model is sent to every task, so its size is bounded.
@@ -82,7 +82,8 @@ class TermClassifier:
         if self.model is None:
             return rows.selectExpr("*", "bigint(NULL) AS predicted_id", "double(NULL) AS confidence")
         predicted = F.get(_longs(self.labels), F.expr("int(prediction)"))
-        confidence = F.get(F.expr(f"array({', '.join(f'{rate}D' for rate in self.hit_rates)})"), _sureness()).cast("double")
+        hit_rates = F.expr(f"array({', '.join(f'{rate}D' for rate in self.hit_rates)})")
+        confidence = F.get(hit_rates, _sureness()).cast("double")
         scored = self.model.transform(rows).select(*rows.columns, predicted, confidence)
         return scored.toDF(*rows.columns, "predicted_id", "confidence")
 
@@ -130,13 +131,14 @@ class Shortlists:
         candidates = known.union(unseen).groupBy("context", "label").agg(F.expr("sum(count) AS count"))
         score = f"count + {prior_rows} * total / {seen['rows'] or 1}"
         place = f"row_number() OVER (PARTITION BY context ORDER BY {score} DESC, label) AS place"
-        best = join_summary(candidates, totals, "label").selectExpr("context", "label", place).where(f"place <= {length:d}")
-        listed = best.groupBy("context").agg(F.expr("sort_array(collect_list(struct(place, label))).label AS shortlist"))
-        return cls(materialize(listed), overall)
+        ranked = join_summary(candidates, totals, "label").selectExpr("context", "label", place)
+        shortlist = F.expr("sort_array(collect_list(struct(place, label))).label AS shortlist")
+        return cls(materialize(ranked.where(f"place <= {length:d}").groupBy("context").agg(shortlist)), overall)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add ``shortlist``, likeliest label first."""
-        return rows.join(self.by_context, "context", "left").withColumn("shortlist", F.coalesce("shortlist", _longs(self.overall)))
+        listed = lookup_join(rows, row_id, {"context": self.by_context}, "left")
+        return listed.withColumn("shortlist", F.coalesce("shortlist", _longs(self.overall)))
 
 
 def _longs(values: list[int]) -> Column:

@@ -13,6 +13,21 @@ def with_total_count(rows: DataFrame, alias: str, counted: DataFrame | None = No
     return rows.withColumn(alias, (rows if counted is None else counted).selectExpr("count(1)").scalar())
 
 
+def with_group_totals(
+    rows: DataFrame, row_id: str, keys: Sequence[str], totals: Sequence[str], having: str = "true", how: str = "inner"
+) -> DataFrame:
+    """Add named SQL aggregates over its group to each row, without bringing a group to one task.
+
+    Rows are salted by ``row_id`` in 64 ways. The aggregation notes in a bit mask which salts a
+    group has, and its totals are joined back once per salt. Groups that fail ``having``, or have
+    a null key, lose their rows, or get nulls if ``how`` is 'left'.
+    """
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64(`{row_id}`), 64)) AS _salt")
+    groups = salted.groupBy(*keys).agg(*map(F.expr, totals), F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
+    copies = groups.where(having).selectExpr("*", "explode(sequence(0, 63)) AS _salt")
+    return salted.join(copies.where("bit_get(_salts, _salt) = 1"), [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
 def group_concat_having(
     rows: DataFrame, keys: Sequence[str], column: str, having: Column | str, weight: str = "1"
 ) -> DataFrame:

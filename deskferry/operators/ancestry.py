@@ -122,7 +122,7 @@ def _went_around(walks: DataFrame) -> bool:
     walk from a landing place and the walk that continues it have met the same lowest id.
     """
     places = _landing_places(walks.where("ends = 'open'"))
-    ends = places.selectExpr("inline(array(struct(id AS node, lowest, 1 AS flow), struct(top AS node, lowest, -1 AS flow)))")
+    ends = places.selectExpr("stack(2, id, 1, top, -1) AS (node, flow)", "lowest")
     return ends.groupBy("node", "lowest").agg(F.expr("sum(flow) AS flow")).where("flow != 0").isEmpty()
 
 

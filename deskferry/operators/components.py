@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.ancestry import trace
-from deskferry.operators.joins import join_summary
-from deskferry.scratch import materialize, measured
+from deskferry.scratch import checkpoint, materialize, measured
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -42,11 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def with_component_totals(members: DataFrame) -> DataFrame:
     """Add the ``lowest`` id and the ``size`` of its ``component`` to each member ``id``."""
-    totals = members.groupBy("component").agg(F.expr("min(id) AS lowest"), F.expr("count(1) AS size"))
-    return join_summary(members, totals, "component")
+    return with_group_totals(checkpoint(members), "id", ["component"], ["min(id) AS lowest", "count(1) AS size"])
 
 
-def star_edges(keyed: DataFrame, key: list[str]) -> DataFrame:
-    """Link each ``id`` to the lowest other id with the same key (``hub``), instead of to all of them."""
-    hubs = keyed.groupBy(*key).agg(F.expr("min(id) AS hub"), F.expr("max(id) AS _last")).where("hub != _last")
-    return join_summary(keyed, hubs, key).where("id != hub").selectExpr("id", "hub")
+def star_edges(keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Link each ``id`` to the lowest id with the same keys (``hub``), instead of to all of them."""
+    shared = with_group_totals(keyed, "id", keys, ["min(id) AS hub", "count(1) AS size"], having="size > 1")
+    return shared.where("id != hub").selectExpr("id", "hub")

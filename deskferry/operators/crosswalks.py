@@ -9,8 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.operators.joins import fan_out_join, join_summary
-from deskferry.operators.rows import union_all
+from deskferry.operators.joins import fan_out_join, join_summary, lookup_join
 
 # A source expression and a target expression. Two rows match if these are equal and not null.
 MatchRule = tuple[Column | str, Column | str]
@@ -29,21 +28,32 @@ class Crosswalk:
     keys: Sequence[str]
     salted: bool = True
 
+    def _probes(self, rule_sets: Sequence[Sequence[str]]) -> str:
+        """SQL for one text per set of keys, equal on two rows just if they meet all of these rules."""
+        texts = []
+        for place, keys in enumerate(rule_sets):
+            values = ", ".join(f"':', octet_length(string({key})), ':', {key}" for key in keys)
+            texts.append(f"concat('{place}', {values})")
+        return f"array({', '.join(texts)})"
+
     def pairs(self) -> DataFrame:
         """``old_id`` and ``new_id`` of every pair that meets a rule, once each.
 
-        Each rule is an equi-join of its own, since one join on their disjunction would compare
-        every source row with every target row. A pair belongs to the first rule that it meets.
+        A join on the disjunction of the rules would compare every source row with every target
+        row. Instead each row enters one equi-join once per rule, and a pair is kept under the
+        first rule that it meets.
         """
-        parts = []
-        for place, key in enumerate(self.keys):
-            earlier = self.keys[:place]
-            target = self.target.selectExpr("new_id", key, *(f"{other} AS target_{other}" for other in earlier))
-            matched = fan_out_join(self.source, target, key) if self.salted else self.source.join(target, key)
-            for other in earlier:
-                matched = matched.where(f"({other} = target_{other}) IS NOT TRUE")
-            parts.append(matched.selectExpr("old_id", "new_id"))
-        return union_all(parts)
+        probes = self._probes([[key] for key in self.keys])
+        source, target = (
+            rows.selectExpr(row_id, f"{probes} AS probes")
+            .selectExpr("*", "posexplode(probes) AS (rule, probe)")
+            .where("probe IS NOT NULL")
+            .selectExpr(row_id, "probe", f"slice(probes, 1, rule) AS earlier_of_{row_id}")
+            for rows, row_id in ((self.source, "old_id"), (self.target, "new_id"))
+        )
+        matched = fan_out_join(source, target, "probe", "new_id") if self.salted else source.join(target, "probe")
+        first_met = matched.where("arrays_overlap(earlier_of_old_id, earlier_of_new_id) IS NOT TRUE")
+        return first_met.selectExpr("old_id", "new_id")
 
     def summary(self) -> DataFrame:
         """One row per source row: ``old_id``, its number of ``matches`` and the lowest ``new_id``.
@@ -51,19 +61,16 @@ class Crosswalk:
         Targets are counted per key, and per combination of keys. Adding the counts for one rule,
         subtracting those for two and so on counts a target that meets several rules once.
         """
-        probes = []
-        for size in range(1, len(self.keys) + 1):
-            for met in combinations(self.keys, size):
-                fields = ", ".join(f"IF({key in met}, {key}, NULL) AS {key}" for key in self.keys)
-                usable = " AND ".join(f"{key} IS NOT NULL" for key in met)
-                probes.append(f"IF({usable}, struct({1 if size % 2 else -1} AS sign, {fields}), NULL)")
-        probe = f"explode_outer(array_compact(array({', '.join(probes)}))) AS probe"
-        targets = self.target.selectExpr("new_id", probe).groupBy("probe")
+        rule_sets = [met for size in range(1, len(self.keys) + 1) for met in combinations(self.keys, size)]
+        probes = f"posexplode({self._probes(rule_sets)}) AS (rule_set, probe)"
+        targets = self.target.selectExpr("new_id", probes).where("probe IS NOT NULL").groupBy("probe")
         targets = targets.agg(F.expr("count(1) AS targets"), F.expr("min(new_id) AS lowest"))
-        found = join_summary(self.source.selectExpr("old_id", probe), targets, "probe", "left")
-        if len(probes) == 1:
+        sources = self.source.selectExpr("old_id", probes).where("probe IS NOT NULL OR rule_set = 0")
+        found = join_summary(sources, targets, "probe", "left")
+        if len(rule_sets) == 1:
             return found.selectExpr("old_id", "coalesce(targets, 0) AS matches", "lowest AS new_id")
-        matches = F.expr("coalesce(sum(probe.sign * targets), 0) AS matches")
+        signs = ", ".join("1" if len(met) % 2 else "-1" for met in rule_sets)
+        matches = F.expr(f"coalesce(sum(array({signs})[rule_set] * targets), 0) AS matches")
         return found.groupBy("old_id").agg(matches, F.expr("min(lowest) AS new_id"))
 
 
@@ -94,24 +101,22 @@ def crosswalk_by_labels(source: DataFrame, target: DataFrame, labels: Mapping[st
     return crosswalk_by_rules(source, target, [(name, "name")], salted=False)
 
 
-def remap_foreign_keys(facts: DataFrame, pairs: Mapping[str, DataFrame]) -> DataFrame:
-    """Replace each named column by the ``new_id`` of its crosswalk pairs.
+def remap_foreign_keys(facts: DataFrame, fact_id: str, pairs: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace each named column by the ``new_id`` of its stored crosswalk pairs.
 
     A fact with a null or unmatched key is dropped, and a fact whose key has several matches is
     repeated for each. Use ``resolve_foreign_keys`` to keep every fact exactly once.
     """
-    for column, crosswalk in pairs.items():
-        facts = facts.join(crosswalk.selectExpr(f"old_id AS `{column}`", f"new_id AS `_new_{column}`"), column)
-    return facts.drop(*pairs).withColumnsRenamed({f"_new_{column}": column for column in pairs})
+    lookups = {key: found.selectExpr(f"old_id AS `{key}`", f"new_id AS `_new_{key}`") for key, found in pairs.items()}
+    remapped = lookup_join(facts, fact_id, lookups).drop(*pairs)
+    return remapped.withColumnsRenamed({f"_new_{key}": key for key in pairs})
 
 
-def resolve_foreign_keys(facts: DataFrame, summaries: Mapping[str, DataFrame]) -> DataFrame:
-    """Keep every fact once, and add ``COLUMN_matches`` and ``COLUMN_lowest`` per named column.
+def resolve_foreign_keys(facts: DataFrame, fact_id: str, summaries: Mapping[str, DataFrame]) -> DataFrame:
+    """Keep every fact once, and add ``COLUMN_matches`` and ``COLUMN_lowest`` from each stored summary.
 
     The number of matches is null if the key is null or unknown to the source, and 0 if it is
     known but matches no target.
     """
-    for column, summary in summaries.items():
-        found = [f"old_id AS `{column}`", f"matches AS `{column}_matches`", f"new_id AS `{column}_lowest`"]
-        facts = facts.join(summary.selectExpr(*found), column, "left")
-    return facts
+    lookups = {key: summary.toDF(key, f"{key}_matches", f"{key}_lowest") for key, summary in summaries.items()}
+    return lookup_join(facts, fact_id, lookups, "left")

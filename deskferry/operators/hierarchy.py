@@ -29,7 +29,7 @@ def build_hierarchy(root_name: str, top: DataFrame, *lower: DataFrame) -> Number
     root = literal_rows(top.sparkSession, [{"name": root_name}]).selectExpr("name", "array(0L, 0L) AS lineage")
     nodes = root.union(top.selectExpr("name", "array(1L, source_id, 0L, 0L)"))
     for level, rows in enumerate(lower, 2):
-        placed = fan_out_join(rows, nodes.toDF("parent_name", "lineage"), "parent_name")
+        placed = fan_out_join(rows, nodes.toDF("parent_name", "lineage"), "parent_name", "lineage")
         nodes = nodes.union(placed.selectExpr("name", f"concat(array({level}L, source_id), lineage)"))
     return number_rows(nodes, ["lineage"], "id")
 
@@ -71,8 +71,8 @@ def nested_set(ancestry: Ancestry) -> DataFrame:
     nodes = ancestry.rooted().selectExpr("id", "parent_id", "depth")
     sizes = ancestry.sum_up(nodes.selectExpr("id", "1L AS value")).toDF("id", "size")
     nodes = sum_over_earlier_siblings(nodes.join(sizes, "id"), skipped="size")
-    entered = ancestry.fold_down(nodes.selectExpr("id", "1 + 2 * skipped AS value"), "sum(value)")
-    return nodes.join(entered, "id").selectExpr("id", "parent_id", "depth", "value AS lft", "value + 2 * size - 1 AS rgt")
+    entered = ancestry.fold_down(nodes.selectExpr("id", "1 + 2 * skipped AS value"), "sum(value)").toDF("id", "lft")
+    return nodes.join(entered, "id").selectExpr("id", "parent_id", "depth", "lft", "lft + 2 * size - 1 AS rgt")
 
 
 def roll_up(nodes: DataFrame, aggregates: Sequence[str]) -> DataFrame:

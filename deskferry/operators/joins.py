@@ -2,59 +2,111 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskferry.concurrency import in_parallel
 from deskferry.operators.ordering import number_rows
 
-# fan_out_join cuts a key with more rows than this into tiles of about this size.
-TILE_ROWS = 256
-# It salts the heaviest keys only. Each of the others then holds under a thousandth of the rows.
+# Only the heaviest keys are salted. Each of the others holds under a thousandth of the rows and is joined as it is.
 SALTED_KEYS = 1000
-# assign_all hands a list of up to this many options to every task.
+# Hot keys are looked for in a sample of this many rows per task.
+SAMPLE_ROWS_PER_TASK = 200
+# A key that fans out is cut into tiles of about this many rows.
+TILE_ROWS = 256
+# A list of up to this many options is handed to every task.
 SHORT_LIST_ROWS = 10_000
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session is set up to share a stage between."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a table of few files among all cores, ahead of work that is heavy per row."""
+    """Share a small table among all cores, ahead of work that is heavy per row. A large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate that has one row per key, so that a hot key can be split.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within ``spark.sql.autoBroadcastJoinThreshold``, by the size of its files."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
-    An aggregate is already partitioned by its key and would get none. A ``coalesce`` that merges
-    nothing makes the planner forget that partitioning.
+
+def _heavy_keys(rows: DataFrame, key: str, rows_per_tile: int) -> dict[int, int]:
+    """For the hash of each key that has more rows than a tile holds, the number of tiles that it needs."""
+    counts = rows.groupBy(F.xxhash64(key)).count().where(f"count > {rows_per_tile}")
+    most_tiles = 8 * task_count(rows.sparkSession)
+    heaviest = counts.orderBy(F.desc("count")).take(SALTED_KEYS)
+    return {hashed: min(ceil(size / rows_per_tile), most_tiles) for hashed, size in heaviest}
+
+
+def _tiled(dealt: DataFrame, row_id: str, copied: DataFrame, key: str, tiles: dict[int, int]) -> list[DataFrame]:
+    """Both sides with a ``_tile``: a heavy key's rows are dealt out to its tiles, their partners copied to all."""
+    entries = ", ".join(f"{hashed}L, {count}" for hashed, count in tiles.items())
+    tile_count = f"coalesce(try_element_at(map({entries}), xxhash64(`{key}`)), 1)"
+    return [
+        dealt.selectExpr("*", f"int(pmod(xxhash64(`{row_id}`), {tile_count})) AS _tile"),
+        copied.selectExpr("*", f"explode(sequence(0, {tile_count} - 1)) AS _tile"),
+    ]
+
+
+def lookup_join(rows: DataFrame, row_id: str, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Join rows to stored lookup tables, each on the column under which it is listed.
+
+    A lookup that is small enough is broadcast. For a larger one, a sample of the rows shows which
+    keys (null included) would fill much of a task, and their rows are salted by ``row_id``.
     """
-    return rows.join(summary.coalesce(2**31 - 1), on, how)
+    large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
+    hot = _hot_keys(rows, large) if large else {}
+    for key, lookup in lookups.items():
+        if hot.get(key):
+            rows, lookup = _tiled(rows, row_id, lookup, key, hot[key])
+            rows = rows.join(lookup, [key, "_tile"], how).drop("_tile")
+        else:
+            rows = rows.join(lookup if key in large else F.broadcast(lookup), key, how)
+    return rows
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[str, dict[int, int]]:
+    """Per column, the tiles that bring each value down to a quarter of a task's share, judged by a sample."""
+    spark = rows.sparkSession
+    fraction = min(SAMPLE_ROWS_PER_TASK * task_count(spark) / max(rows.count(), 1), 1.0)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    searches = [partial(_heavy_keys, sample, key, SAMPLE_ROWS_PER_TASK // 4) for key in keys]
+    return dict(zip(keys, in_parallel(spark, *searches)))
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join for keys that may repeat on both sides. Rows of ``right`` should be distinct.
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> DataFrame:
+    """An inner join for keys that may repeat on both sides. ``right_id`` tells the right rows apart.
 
     Such a join can be small going in and huge coming out, which adaptive execution doesn't see.
     So the right rows of each heavy key are salted into tiles, and its left rows go to every tile.
     """
-    counts = right.where(F.isnotnull(key)).groupBy(F.xxhash64(key)).count()
-    heavy = counts.where(f"count > {TILE_ROWS}").orderBy(F.desc("count")).take(SALTED_KEYS)
-    if not heavy:
-        return left.join(right, key)
+    tiles = _heavy_keys(right.where(F.isnotnull(key)), key, TILE_ROWS)
+    if not tiles:
+        return right.join(left, key)
+    # A fixed number of partitions and a merge join keep the tiles apart, however small they look.
     tasks = task_count(left.sparkSession)
-    entries = ", ".join(f"{hashed}L, {min(ceil(size / TILE_ROWS), 8 * tasks)}" for hashed, size in heavy)
-    tiles = f"coalesce(try_element_at(map({entries}), xxhash64(`{key}`)), 1)"
-    left = left.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS _tile")
-    right = right.selectExpr("*", f"int(pmod(xxhash64(*), {tiles})) AS _tile")
-    left, right = (side.repartition(tasks, key, "_tile") for side in (left, right))
-    return left.join(right.hint("merge"), [key, "_tile"]).drop("_tile")
+    right, left = (side.repartition(tasks, key, "_tile") for side in _tiled(right, right_id, left, key, tiles))
+    return right.join(left.hint("merge"), [key, "_tile"]).drop("_tile")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate that has one row per key, so that a hot key can be split.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
+    An aggregate is already partitioned by its key and would get none. A ``coalesce`` that merges
+    nothing makes the planner forget that partitioning.
+    """
+    return rows.join(summary.coalesce(2**31 - 1), on, how)
 
 
 def join_bridge(left: DataFrame, bridge: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:

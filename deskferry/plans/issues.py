@@ -15,7 +15,7 @@ from deskferry.functions.times import parse_time
 from deskferry.operators.cleaning import fill_defaults
 from deskferry.operators.crosswalks import remap_foreign_keys, resolve_foreign_keys
 from deskferry.operators.hierarchy import flat_nested_set
-from deskferry.operators.lineage import embed_lineage, join_on_lineage
+from deskferry.operators.lineage import embed_lineage, extract_lineage, join_on_lineage
 from deskferry.operators.ordering import number_rows
 from deskferry.operators.rows import filter_missing, first_branch, project_rows
 from deskferry.rules import Rules
@@ -87,23 +87,34 @@ def issue_content(jobs: DataFrame, rules: Rules) -> DataFrame:
 
 def issue_keys(jobs: DataFrame, pairs: Mapping[str, DataFrame], *carried: str) -> DataFrame:
     """``job_id`` and the six new keys, once per combination of matches, with any ``carried`` columns."""
-    remapped = remap_foreign_keys(jobs.selectExpr("id AS job_id", *NEW_KEYS, *carried), pairs)
+    remapped = remap_foreign_keys(jobs.selectExpr("id AS job_id", *NEW_KEYS, *carried), "job_id", pairs)
     return remapped.selectExpr("job_id", *(f"{old} AS {new}" for old, new in NEW_KEYS.items()), *carried)
 
 
-def build_issues(jobs: DataFrame, pairs: Mapping[str, DataFrame], rules: Rules, after: int = 0) -> DataFrame:
-    """The issues of the jobs with their ``job_id``, numbered on from ``after``.
+def number_issues(jobs: DataFrame, pairs: Mapping[str, DataFrame], rules: Rules, after: int = 0) -> DataFrame:
+    """``id``, ``job_id`` and the six keys of every issue, numbered on from ``after``.
 
     A job with an unmatched key gets no issue, and one with an ambiguous key gets several.
     """
     keys = issue_keys(with_branch(jobs, rules), pairs, "branch")
-    numbered = number_rows(keys, ["branch", "job_id", *NEW_KEYS.values()], "id", after).rows
+    return number_rows(keys, ["branch", "job_id", *NEW_KEYS.values()], "id", after).rows
+
+
+def build_issues(numbered: DataFrame, jobs: DataFrame, rules: Rules) -> DataFrame:
+    """The numbered issues with their text, times and bounds, and still with their ``job_id``."""
     return flat_nested_set(numbered.join(issue_content(jobs, rules), "job_id")).selectExpr(*TRACED_ISSUE_COLUMNS)
 
 
+def trace_issues(stored: DataFrame, numbered: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``job_id`` to stored issues without shuffling their text: only those that lack a marker are joined."""
+    marked = extract_lineage(stored.where("description IS NOT NULL"), "description", "job_id", rules.lineage_label)
+    unmarked = stored.where("description IS NULL").join(numbered.selectExpr("id", "job_id"), "id")
+    return marked.unionByName(unmarked).selectExpr(*TRACED_ISSUE_COLUMNS)
+
+
 def job_matches(jobs: DataFrame, summaries: Mapping[str, DataFrame], *carried: Column | str) -> DataFrame:
     """Per ``job_id``: its old keys, how they resolve, and the ``issue_count`` that this leads to."""
-    resolved = resolve_foreign_keys(jobs.select(F.expr("id AS job_id"), *NEW_KEYS, *carried), summaries)
+    resolved = resolve_foreign_keys(jobs.select(F.expr("id AS job_id"), *NEW_KEYS, *carried), "job_id", summaries)
     product = " * ".join(f"{old}_matches" for old in NEW_KEYS)
     return resolved.selectExpr("*", f"coalesce({product}, 0) AS issue_count")
 

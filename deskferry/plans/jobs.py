@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskferry.concurrency import in_parallel
 from deskferry.operators.rows import union_all
-from deskferry.plans.issues import build_lossless_issues
+from deskferry.plans.issues import build_lossless_issues, trace_issues
 from deskferry.plans.migration import Migration
 from deskferry.workspace import Where
 
@@ -26,7 +26,7 @@ def migrate_config(spark: SparkSession, where: Where) -> DataFrame:
     tables = ("settings", "trackers", "roles", "issue_statuses")
     written = _write_together(Migration(spark, where), *tables)
     listed = union_all(rows.selectExpr(f"'{table}' AS target_table", "*") for table, rows in zip(tables, written))
-    return listed.selectExpr("target_table", "id", "name", "value", "position", "permissions", "assignable", "is_closed")
+    return listed.select("target_table", "id", "name", "value", "position", "permissions", "assignable", "is_closed")
 
 
 def migrate_workflows(spark: SparkSession, where: Where) -> DataFrame:
@@ -74,8 +74,7 @@ def migrate_access(spark: SparkSession, where: Where) -> DataFrame:
 def migrate_issues(spark: SparkSession, where: Where) -> DataFrame:
     """Write the jobs as issues with new ids and keys; list them with the job that each comes from."""
     migration = Migration(spark, where)
-    _write(migration, "issues")
-    return migration.traced_issues
+    return trace_issues(_write(migration, "issues"), migration.numbered_issues, migration.rules)
 
 
 def migrate_journals(spark: SparkSession, where: Where) -> DataFrame:

@@ -14,7 +14,8 @@ from deskferry.operators.joins import assign_all
 from deskferry.operators.ordering import Numbered, highest_key
 from deskferry.plans import access, config, issues, people, projects
 from deskferry.scratch import materialize
-from deskferry.sources.schemas import TARGET
+from deskferry.sources.schemas import LONG, TARGET, table
+from deskferry.sources.store import TableStore
 from deskferry.workspace import Where, Workspace
 
 # The crosswalk for each foreign key of a job. Code lists come first, as joining them needs no shuffle.
@@ -26,6 +27,7 @@ _CROSSWALKS = {
     "logger_id": "people_crosswalk",
     "assignee_id": "people_crosswalk",
 }
+_PAIRS = table(old_id=LONG, new_id=LONG)
 
 
 def _target_table(build: Callable[[Migration], DataFrame]) -> property:
@@ -33,12 +35,12 @@ def _target_table(build: Callable[[Migration], DataFrame]) -> property:
     name = build.__name__
 
     @wraps(build)
-    def table(self: Migration) -> DataFrame:
+    def read_or_build(self: Migration) -> DataFrame:
         if name in self.finished:
             return self.output.read(name, TARGET[name])
         return build(self).selectExpr(*TARGET[name].names)
 
-    return shared(table)
+    return shared(read_or_build)
 
 
 class Migration(Workspace):
@@ -48,9 +50,9 @@ class Migration(Workspace):
     ``finished`` names the tables that an earlier run has already left there.
     """
 
-    def __init__(self, spark: SparkSession, where: Where, finished: Collection[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, where: Where) -> None:
         super().__init__(spark, where)
-        self.finished = finished
+        self.finished: Collection[str] = ()
 
     def together(self, *properties: str) -> list:
         """The values of several properties, computed side by side."""
@@ -178,9 +180,11 @@ class Migration(Workspace):
         return crosswalk_by_labels(self.source["job_status"], self.issue_statuses, self.rules.status_labels)
 
     @shared
-    def open_status_crosswalk(self) -> Crosswalk:
+    def open_status_summary(self) -> DataFrame:
+        """How many open statuses each source status matches."""
         open_statuses = config.open_statuses(self.issue_statuses)
-        return crosswalk_by_labels(self.source["job_status"], open_statuses, self.rules.status_labels)
+        crosswalk = crosswalk_by_labels(self.source["job_status"], open_statuses, self.rules.status_labels)
+        return materialize(crosswalk.summary())
 
     @shared
     def priority_crosswalk(self) -> Crosswalk:
@@ -198,25 +202,29 @@ class Migration(Workspace):
         users = self.users
         return people.match_people(self.source["tg_user"], users, self.rules)
 
-    def _per_foreign_key(self, view: Callable[[Crosswalk], DataFrame]) -> dict[str, DataFrame]:
-        """A view of each crosswalk, stored so that joins with the jobs are planned on its true size."""
+    def _per_foreign_key(self, table_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        """One table per crosswalk, made side by side and listed under each foreign key that uses it."""
         names = list(dict.fromkeys(_CROSSWALKS.values()))
-
-        def store(name: str) -> DataFrame:
-            return materialize(view(getattr(self, name)))
-
-        stored = dict(zip(names, in_parallel(self.spark, *(partial(store, name) for name in names))))
-        return {column: stored[name] for column, name in _CROSSWALKS.items()}
+        tables = dict(zip(names, in_parallel(self.spark, *(partial(table_of, name) for name in names))))
+        return {column: tables[name] for column, name in _CROSSWALKS.items()}
 
     @shared
     def key_pairs(self) -> dict[str, DataFrame]:
-        """Per foreign key of a job, every pair of old and new id."""
-        return self._per_foreign_key(Crosswalk.pairs)
+        """Per foreign key of a job, every pair of old and new id, stored so that joins know its size."""
+        return self._per_foreign_key(lambda name: materialize(getattr(self, name).pairs()))
 
     @shared
     def key_summaries(self) -> dict[str, DataFrame]:
         """Per foreign key of a job, the number of matches and the lowest match of every old id."""
-        return self._per_foreign_key(Crosswalk.summary)
+        return self._per_foreign_key(lambda name: materialize(getattr(self, name).summary()))
+
+    def key_pairs_kept_in(self, store: TableStore) -> dict[str, DataFrame]:
+        """As ``key_pairs``, but built only once for all runs that use the same store."""
+
+        def kept(name: str) -> DataFrame:
+            return store.read(name, _PAIRS) if store.has(name) else store.write(name, getattr(self, name).pairs())
+
+        return self._per_foreign_key(kept)
 
     # Issues
 
@@ -225,13 +233,12 @@ class Migration(Workspace):
         return self.source["job"]
 
     @shared
-    def traced_issues(self) -> DataFrame:
-        """The rows of ``issues``, with the ``job_id`` that each one comes from."""
-        return issues.build_issues(*self.together("jobs", "key_pairs"), self.rules)
+    def numbered_issues(self) -> DataFrame:
+        return issues.number_issues(*self.together("jobs", "key_pairs"), self.rules)
 
     @_target_table
     def issues(self) -> DataFrame:
-        return self.traced_issues
+        return issues.build_issues(self.numbered_issues, self.jobs, self.rules)
 
     @_target_table
     def journals(self) -> DataFrame:

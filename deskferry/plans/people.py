@@ -30,7 +30,13 @@ def number_people(accounts: DataFrame, after: int, rules: Rules) -> DataFrame:
     """One user per real account, numbered on from ``after``, with the account's id as ``old_id``."""
     numbered = number_rows(real_accounts(accounts, rules), ["user_id"], "id", after).rows
     return split_names(with_required_fields(numbered), "display_name").selectExpr(
-        "id", "user_name AS login", "firstname", "lastname", "email_address AS mail", "'User' AS type", "user_id AS old_id"
+        "id",
+        "user_name AS login",
+        "firstname",
+        "lastname",
+        "email_address AS mail",
+        "'User' AS type",
+        "user_id AS old_id",
     )
 
 
@@ -68,8 +74,9 @@ def classify_members(
     in_house = contains("mail", rules.in_house_mail)
     outsiders = users.where(~in_house).where(f"type = 'User' AND id != {rules.administrator_id:d}")
     earned = _groups_by_mail(labelled, group_ids, rules)
-    insiders = join_summary(users.where(in_house), earned, "mail").selectExpr("id AS user_id", "explode(links_by_group)")
-    linked = insiders.where("value > 0").selectExpr("explode(array_repeat(key, int(value))) AS group_id", "user_id")
+    insiders = join_summary(users.where(in_house), earned, "mail")
+    counted = insiders.selectExpr("id AS user_id", "explode(links_by_group) AS (earned_id, links)")
+    linked = counted.selectExpr("explode(array_repeat(earned_id, int(links))) AS group_id", "user_id")
     linked = linked.union(outsiders.selectExpr(f"{group_ids[rules.external_clients_group]}L", "id"))
     if exclusive:
         # Groups get their ids from the least to the most powerful.

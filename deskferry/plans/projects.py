@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskferry.functions.text import starts_with
 from deskferry.operators.cleaning import Rewrite, rewrite_labels
 from deskferry.operators.hierarchy import ROOT_ID, build_hierarchy, link_parents, nested_set_from_paths
+from deskferry.operators.joins import lookup_join
 from deskferry.operators.ordering import Numbered
 from deskferry.operators.rows import filter_exclude
 from deskferry.rules import Rules
@@ -34,7 +35,7 @@ def number_projects(surveys: DataFrame, sweeps: DataFrame, rules: Rules) -> Numb
     A sweep finds its parent by its survey's name. Catch-all sweeps get no project of their own.
     """
     named = filter_exclude(sweeps, "name", [rules.catch_all_name])
-    placed = named.join(surveys.toDF("survey_id", "parent_name"), "survey_id")
+    placed = lookup_join(named, "id", {"survey_id": surveys.toDF("survey_id", "parent_name")})
     return build_hierarchy(
         rules.root_project,
         surveys.selectExpr("id AS source_id", "name"),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +15,37 @@ from deskferry.concurrency import Memo, in_parallel
 from deskferry.operators.rows import union_all
 from deskferry.plans.issues import build_journals
 from deskferry.plans.migration import Migration
-from deskferry.sources.schemas import TARGET
+from deskferry.sources.schemas import SOURCE, TARGET, TARGET_BASE
 from deskferry.workspace import Where
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table."""
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", "count(1) AS row_count") for name, rows in tables.items())
+    counts = (rows.selectExpr(f"'{name}' AS table_name", "count(1) AS row_count") for name, rows in tables.items())
+    return union_all(counts)
 
 
-def run_migration(spark: SparkSession, where: Where, tables: Iterable[str] = TARGET) -> DataFrame:
-    """Write the target tables that the output still lacks; by default all of them.
+class ChangedInputsError(RuntimeError):
+    """The output holds tables that were made from other inputs or under other rules."""
 
-    Tables that an earlier run completed are kept, and later stages read them back. All ids follow
-    from the inputs alone, so a run that was stopped ends with the same target as an unbroken one.
-    Returns each table's name, the rows read back from it, and whether it was ``reused``.
+
+def _claim_output(migration: Migration) -> None:
+    """Mark the output with the rules and the sizes of the inputs, or check the mark that it has.
+
+    Ids from different inputs don't fit together, so such tables must not be mixed.
     """
-    migration = Migration(spark, where)
+    sizes = migration.source.sizes(SOURCE) | migration.target.sizes(TARGET_BASE)
+    mark = hashlib.sha256(json.dumps([sizes, asdict(migration.rules)], sort_keys=True).encode()).hexdigest()
+    folder = migration.output.folder
+    if folder.children("_inputs") not in ([], [mark]):
+        raise ChangedInputsError(f"{folder.location} was begun with other inputs or rules; choose another output")
+    folder.create(f"_inputs/{mark}")
+
+
+def complete_target(migration: Migration, tables: Iterable[str] = TARGET) -> dict[str, DataFrame]:
+    """Write those of the tables that the output still lacks, side by side, and return all as read back."""
     migration.check_inputs()
+    _claim_output(migration)
     migration.finished = [name for name in TARGET if migration.output.has(name)]
     stored = Memo()
 
@@ -45,8 +61,19 @@ def run_migration(spark: SparkSession, where: Where, tables: Iterable[str] = TAR
         return stored.get(name, partial(store, name))
 
     names = list(tables)
-    written = dict(zip(names, in_parallel(spark, *(partial(table, name) for name in names))))
-    return count_rows(written).withColumn("reused", F.col("table_name").isin(migration.finished))
+    return dict(zip(names, in_parallel(migration.spark, *(partial(table, name) for name in names))))
+
+
+def run_migration(spark: SparkSession, where: Where, tables: Iterable[str] = TARGET) -> DataFrame:
+    """Start or resume the migration, by default for all target tables.
+
+    Tables that an earlier run completed are kept, and later stages read them back. All ids follow
+    from the inputs alone, so a run that was stopped ends with the same target as an unbroken one.
+    Returns each table's name, the rows read back from it, and whether it was ``reused``.
+    """
+    migration = Migration(spark, where)
+    counts = count_rows(complete_target(migration, tables))
+    return counts.withColumn("reused", F.col("table_name").isin(migration.finished))
 
 
 def migrate_all(spark: SparkSession, where: Where) -> DataFrame:

@@ -115,7 +115,8 @@ def all_people(spark: SparkSession, where: Where) -> DataFrame:
 
 def account_labels(spark: SparkSession, where: Where) -> DataFrame:
     """List each account's labels, with the number of link rows behind each."""
-    return Migration(spark, where).account_labels.selectExpr("user_id", "email_address", "group_id", "group_name", "links")
+    labelled = Migration(spark, where).account_labels
+    return labelled.selectExpr("user_id", "email_address", "group_id", "group_name", "links")
 
 
 def _label_lists(spark: SparkSession, where: Where, plain_clients: bool) -> DataFrame:
@@ -262,7 +263,8 @@ def job_times(spark: SparkSession, where: Where) -> DataFrame:
     jobs = Workspace(spark, where).source["job"]
     times = {"created": "created_on", "closed": "closed_on"}
     unreadable = " + ".join(f"bigint({text} IS NOT NULL AND {time} IS NULL)" for text, time in times.items())
-    return cleaning.normalize_timestamps(jobs, times).selectExpr("id AS job_id", *times.values(), f"{unreadable} AS unreadable")
+    dated = cleaning.normalize_timestamps(jobs, times)
+    return dated.selectExpr("id AS job_id", *times.values(), f"{unreadable} AS unreadable")
 
 
 def issue_texts(spark: SparkSession, where: Where) -> DataFrame:
@@ -271,9 +273,9 @@ def issue_texts(spark: SparkSession, where: Where) -> DataFrame:
     return issues.issue_content(workspace.source["job"], workspace.rules)
 
 
-def job_intervals(spark: SparkSession, where: Where) -> DataFrame:
-    """List the nested-set bounds that the jobs would have as issues if they kept their ids."""
-    return flat_nested_set(Workspace(spark, where).source["job"].select("id"))
+def issue_intervals(spark: SparkSession, where: Where) -> DataFrame:
+    """List the id and the nested-set bounds of every issue with its job, without touching any text."""
+    return flat_nested_set(Migration(spark, where).numbered_issues.select("id", "job_id"))
 
 
 def _marked_jobs(workspace: Workspace) -> DataFrame:
@@ -299,4 +301,5 @@ def citations(spark: SparkSession, where: Where) -> DataFrame:
     citing = jobs.selectExpr("id AS job_id", "description")
     citing = citing.withColumn("full_marker", has_label_before_id("description", workspace.rules.lineage_label))
     cited = jobs.selectExpr("id AS cited_id", "topic AS cited_topic", "resolution AS cited_resolution")
-    return lineage.join_on_lineage(citing, cited, "description", "cited_id").selectExpr("job_id", *cited.columns, "full_marker")
+    linked = lineage.join_on_lineage(citing, cited, "description", "cited_id")
+    return linked.selectExpr("job_id", *cited.columns, "full_marker")

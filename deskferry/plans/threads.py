@@ -1,30 +1,67 @@
-"""Jobs that cite one another, and should therefore be migrated together."""
+"""Jobs that cite one another: keeping them together, and keeping their links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskferry.operators.aggregates import with_total_count
 from deskferry.operators.ancestry import trace
 from deskferry.operators.components import with_component_totals
+from deskferry.operators.joins import join_summary, lookup_join
 from deskferry.operators.lineage import join_on_lineage
-from deskferry.scratch import checkpoint, materialize
+from deskferry.operators.ordering import OrderedGroups, sum_before
+from deskferry.plans.migration import Migration
+from deskferry.scratch import materialize
 from deskferry.workspace import Where, Workspace
 
 
+def _citations(jobs: DataFrame) -> DataFrame:
+    """``id`` and ``cited_id`` of each job whose description ends in the id of another."""
+    citing, existing = jobs.select("id", "description"), jobs.selectExpr("id AS cited_id")
+    return join_on_lineage(citing, existing, "description", "cited_id").where("id != cited_id")
+
+
 def find_threads(jobs: DataFrame) -> DataFrame:
     """``job_id``, ``thread_id`` and ``job_count`` of every job that cites another or is cited.
 
     A job cites at most one other, so its citation is a parent link, and a thread is all the jobs
     whose links end at the same job or run into the same cycle.
     """
-    cited = join_on_lineage(jobs.select("id", "description"), jobs.selectExpr("id AS parent_id"), "description", "parent_id")
-    ends = cited.where("id != parent_id").selectExpr("stack(2, id, parent_id, parent_id, NULL) AS (id, parent_id)")
+    ends = _citations(jobs).selectExpr("stack(2, id, cited_id, cited_id, NULL) AS (id, parent_id)")
     ancestry = trace(materialize(ends.groupBy("id").agg(F.expr("max(parent_id) AS parent_id"))), around_cycles=True)
     members = ancestry.rooted().selectExpr("id", "top AS component").union(ancestry.cycles().select("id", "cycle_id"))
-    return with_component_totals(checkpoint(members)).selectExpr("id AS job_id", "lowest AS thread_id", "size AS job_count")
+    return with_component_totals(members).selectExpr("id AS job_id", "lowest AS thread_id", "size AS job_count")
 
 
 def lineage_threads(spark: SparkSession, where: Where) -> DataFrame:
     """Group the jobs that chains of citations connect, each thread under its lowest job id."""
     return find_threads(Workspace(spark, where).source["job"])
+
+
+def migration_waves(spark: SparkSession, where: Where, waves: int = 10) -> DataFrame:
+    """Divide the jobs into waves of about equal size, oldest ids first, without parting any thread."""
+    jobs = Workspace(spark, where).source["job"]
+    threads = materialize(find_threads(jobs))
+    # A thread takes its place in the queue through its first job, with the weight of all its jobs.
+    firsts = jobs.selectExpr("id AS job_id").join(threads, "job_id", "left").where("coalesce(thread_id = job_id, true)")
+    units = firsts.selectExpr("job_id AS thread_id", "coalesce(job_count, 1) AS size")
+    queued = OrderedGroups.of(units, [], ["thread_id"]).with_columns(jobs_before=sum_before("size")).rows()
+    wave = f"jobs_before * {waves:d} DIV total + 1 AS wave"
+    placed = materialize(with_total_count(queued, "total", counted=jobs).selectExpr("thread_id", "size", wave))
+    threaded = lookup_join(threads, "job_id", {"thread_id": placed.where("size > 1")})
+    alone = placed.where("size = 1").selectExpr("thread_id AS job_id", "thread_id", "wave")
+    return alone.union(threaded.select(*alone.columns))
+
+
+def issue_relations(spark: SparkSession, where: Where) -> DataFrame:
+    """Write citations as links between issues, since the old job numbers in the texts lead nowhere.
+
+    Every issue of a citing job is linked to the first issue of the job that it cites.
+    """
+    migration = Migration(spark, where)
+    issues = migration.numbered_issues.selectExpr("job_id", "id AS issue_id")
+    citing = issues.join(_citations(migration.jobs).withColumnRenamed("id", "job_id"), "job_id")
+    first_issues = issues.groupBy("job_id").agg(F.min("issue_id")).toDF("cited_id", "cited_issue_id")
+    related = join_summary(citing, first_issues, "cited_id")
+    return migration.output.write("issue_relations", related.select("issue_id", "cited_issue_id", "job_id", "cited_id"))

@@ -1,8 +1,4 @@
-"""A Spark session with the settings that suit these jobs.
-
-The library works in any session that has adaptive execution on, as Spark has by default. The
-settings here only make it faster, and whatever the cluster or ``spark-submit`` sets wins.
-"""
+"""A Spark session with the settings that suit these jobs. They give the same results in any other."""
 
 from __future__ import annotations
 
@@ -14,7 +10,11 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Above 2,000 partitions Spark reports average block sizes, which would hide skew from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column costs more time than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The passes of a loop and the batches of a stream generate the same classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -40,10 +40,9 @@ def load_dump(path: str, schema: StructType, store: TableStore, name: str) -> Lo
     lines = store.spark.read.text(path).selectExpr("value", "_metadata.file_path AS file")
     parsed = lines.withColumn("row", F.from_json("value", with_unparsed, {"columnNameOfCorruptRecord": _UNPARSED}))
     reason = f"CASE WHEN row.{_UNPARSED} IS NOT NULL THEN 'malformed' WHEN row.`{key}` IS NULL THEN 'no_key' END"
+    broken = f"IF({reason} IS NULL, NULL, struct(value AS record, file, {reason} AS reason)) AS broken"
     # Parsing text costs more than copying columns, so it is done once for both outputs.
-    judged = materialize(
-        parsed.selectExpr("row", f"IF({reason} IS NULL, NULL, struct(value AS record, file, {reason} AS reason)) AS broken")
-    )
+    judged = materialize(parsed.selectExpr("row", broken))
     tables = {
         name: judged.where("broken IS NULL").selectExpr("row.*").drop(_UNPARSED),
         f"{name}_quarantine": judged.where("broken IS NOT NULL").selectExpr("broken.*"),

@@ -99,6 +99,31 @@ TARGET = {
     "journals": table(journalized_id=LONG, journalized_type=TEXT, user_id=LONG, notes=TEXT, created_on=TIME),
 }
 
+# The foreign keys of each target table, and the table that each one points to.
+TARGET_FOREIGN_KEYS = {
+    "workflows": {
+        "tracker_id": "trackers",
+        "old_status_id": "issue_statuses",
+        "new_status_id": "issue_statuses",
+        "role_id": "roles",
+    },
+    "projects": {"parent_id": "projects"},
+    "enabled_modules": {"project_id": "projects"},
+    "projects_trackers": {"project_id": "projects", "tracker_id": "trackers"},
+    "groups_users": {"group_id": "users", "user_id": "users"},
+    "members": {"user_id": "users", "project_id": "projects"},
+    "member_roles": {"member_id": "members", "role_id": "roles", "inherited_from": "member_roles"},
+    "issues": {
+        "tracker_id": "trackers",
+        "project_id": "projects",
+        "status_id": "issue_statuses",
+        "assigned_to_id": "users",
+        "priority_id": "enumerations",
+        "author_id": "users",
+    },
+    "journals": {"journalized_id": "issues", "user_id": "users"},
+}
+
 # The target tables that hold rows before the migration, and the one table in which they arrive.
 PRESET = {
     "trackers": TARGET["trackers"],

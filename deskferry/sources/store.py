@@ -88,3 +88,7 @@ class NumberedParts:
         numbers = self.numbers() if numbers is None else numbers
         paths = [self._store.folder.path(self._part(number)) for number in numbers]
         return self._store.spark.read.schema(self.schema).parquet(*paths)
+
+    def read_before(self, number: int) -> DataFrame:
+        """The rows of all earlier parts, which a repeated batch finds just as its first attempt did."""
+        return self.read(self.numbers(before=number))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deskferry.concurrency import Memo, in_parallel
+from deskferry.sources.folder import Folder
 
 
 class SchemaError(ValueError):
@@ -42,13 +43,18 @@ class TableSet(Mapping[str, DataFrame]):
         """Several tables, opened side by side."""
         return in_parallel(self.spark, *(partial(self.__getitem__, name) for name in names))
 
+    def sizes(self, names: Iterable[str]) -> dict[str, int]:
+        """The bytes that each table takes up."""
+        folder = Folder(self.spark, self.location)
+        return {name: folder.size(f"{name}.parquet") for name in names}
+
     def _open(self, name: str) -> DataFrame:
         declared = self._schemas[name]
+        path = f"{self.location}/{name}.parquet"
         try:
-            stored = self.spark.read.parquet(f"{self.location}/{name}.parquet")
+            found = dict(self.spark.read.parquet(path).dtypes)
         except AnalysisException as error:
             raise SchemaError(f"table {name} is missing from {self.location} or unreadable") from error
-        found = dict(stored.dtypes)
         problems = []
         for column in declared:
             wanted = column.dataType.simpleString()
@@ -58,7 +64,7 @@ class TableSet(Mapping[str, DataFrame]):
                 problems.append(f"column {name}.{column.name} is {found[column.name]}, not {wanted}")
         if problems:
             raise SchemaError("; ".join(problems))
-        return stored if list(found) == declared.names else stored.select(*declared.names)
+        return self.spark.read.schema(declared).parquet(path)
 
 
 def require_tables(*needed: tuple[TableSet, Iterable[str]]) -> None:

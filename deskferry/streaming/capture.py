@@ -8,6 +8,7 @@ from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 from deskferry.changes.feed import CHANGE_ORDER, IS_DELETE
 from deskferry.concurrency import in_parallel
 from deskferry.functions.digests import row_identity
+from deskferry.operators.joins import lookup_join
 from deskferry.plans.issues import answered_jobs
 from deskferry.scratch import checkpoint
 from deskferry.sources.schemas import FOREIGN_KEYS, JOB_FIELDS, LONG, SIDE_INPUTS, TEXT, TIME, key_of, table
@@ -17,7 +18,10 @@ from deskferry.workspace import Where
 
 
 class JobMirror(StreamJob):
-    """Keep the latest state of every changed job. A deleted job stays as an empty row, so no older change revives it."""
+    """Keep the latest state of every changed job.
+
+    A deleted job stays as an empty row, so that no older change can revive it.
+    """
 
     name = "job_mirror"
 
@@ -69,21 +73,25 @@ class ChangeValidation(StreamJob):
         self.passed = self._log("passed_changes", changes)
         self.quarantine = self._log("quarantined_changes", StructType([*changes, StructField("reasons", TEXT)]))
 
-    def _failures(self, batch: DataFrame) -> DataFrame:
+    def _failures(self, changes: DataFrame) -> DataFrame:
         """``change_id`` and ``reasons`` of the changes that fail. Only their keys go through the joins."""
         keys = FOREIGN_KEYS["job"]
-        checked = batch.where(f"NOT {IS_DELETE}").selectExpr("change_id", *keys).distinct()
-        for (column, parent), known in zip(keys.items(), self.workspace.source.open(*keys.values())):
-            checked = checked.join(known.selectExpr(f"{key_of(parent)} AS {column}", f"true AS {column}_known"), column, "left")
+        lookups = {
+            column: known.selectExpr(f"{key_of(parent)} AS {column}", f"true AS {column}_known")
+            for (column, parent), known in zip(keys.items(), self.workspace.source.open(*keys.values()))
+        }
+        held = changes.where(f"NOT {IS_DELETE}").selectExpr("change_id", *keys).distinct()
         failures = ", ".join(
             f"'{column}:' || CASE WHEN {column} IS NULL THEN 'null' WHEN {column}_known IS NULL THEN 'unknown' END"
             for column in keys
         )
+        checked = lookup_join(held, "change_id", lookups, "left")
         return checked.selectExpr("change_id", f"concat_ws(',', {failures}) AS reasons").where("reasons != ''")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        passed, failed = (log.read(log.numbers(before=batch_id)).select("change_id") for log in (self.passed, self.quarantine))
-        judged = checkpoint(unseen(batch, passed.union(failed), ["change_id"]).join(self._failures(batch), "change_id", "left"))
+        passed, failed = (log.read_before(batch_id).select("change_id") for log in (self.passed, self.quarantine))
+        new = unseen(batch, passed.union(failed), ["change_id"])
+        judged = checkpoint(new.join(self._failures(batch), "change_id", "left"))
         in_parallel(
             self.spark,
             lambda: self.passed.put(batch_id, judged.where("reasons IS NULL")),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskferry.operators.ordering import highest_key
-from deskferry.plans.issues import build_issues, build_journals
+from deskferry.plans.issues import build_issues, build_journals, number_issues
 from deskferry.sources.schemas import LONG, TARGET, table
 from deskferry.streaming.base import StreamJob
 from deskferry.workspace import Where
@@ -24,6 +26,11 @@ class IssueMigration(StreamJob):
         self.issues = self._log("issues", TRACED_ISSUES)
         self.journals = self._log("journals", TARGET["journals"])
 
+    @cached_property
+    def _key_pairs(self) -> dict[str, DataFrame]:
+        """The crosswalks are kept with the output, so that every batch uses the same ones."""
+        return self.workspace.key_pairs_kept_in(self.workspace.output)
+
     def _last_id_before(self, batch_id: int) -> int:
         """Ids rise from batch to batch, so the highest is in the latest batch that had any issue."""
         for number in reversed(self.issues.numbers(before=batch_id)):
@@ -34,7 +41,8 @@ class IssueMigration(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rules = self.workspace.rules
         if not self.issues.has(batch_id):
-            self.issues.put(batch_id, build_issues(batch, self.workspace.key_pairs, rules, self._last_id_before(batch_id)))
+            numbered = number_issues(batch, self._key_pairs, rules, after=self._last_id_before(batch_id))
+            self.issues.put(batch_id, build_issues(numbered, batch, rules))
         self.journals.put(batch_id, build_journals(self.issues.read([batch_id]), batch, rules))
 
     def result(self) -> DataFrame:

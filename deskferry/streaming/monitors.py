@@ -17,8 +17,7 @@ from deskferry.workspace import Where
 
 def _note_unseen(log: NumberedParts, batch: DataFrame, batch_id: int, *keys: str) -> DataFrame:
     """Log the rows of the batch whose keys no earlier batch had, and return them."""
-    earlier = log.read(log.numbers(before=batch_id))
-    return log.put(batch_id, unseen(batch.selectExpr(*log.schema.names), earlier, keys))
+    return log.put(batch_id, unseen(batch.selectExpr(*log.schema.names), log.read_before(batch_id), keys))
 
 
 class ChangeRates(StreamJob):
@@ -69,9 +68,10 @@ class StatusTransitions(StreamJob):
         self.counts = self._keyed("status_transitions", counts, "old_status_id", "new_status_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = _note_unseen(self._statuses, batch.where(f"NOT {IS_DELETE} AND status_id IS NOT NULL"), batch_id, "change_id")
+        with_status = batch.where(f"NOT {IS_DELETE} AND status_id IS NOT NULL")
+        new = _note_unseen(self._statuses, with_status, batch_id, "change_id")
         first = self.workspace.jobs.where("status_id IS NOT NULL").selectExpr("id", "NULL", "NULL", "status_id")
-        known = matching(self._statuses.read(self._statuses.numbers(before=batch_id)).union(first), new, ["job_id"])
+        known = matching(self._statuses.read_before(batch_id).union(first), new, ["job_id"])
         history = known.selectExpr("*", "status_id AS known_status_id").union(new.selectExpr("*", "NULL"))
         steps = OrderedGroups.of(history, ["job_id"], CHANGE_ORDER).with_columns(
             status_before=previous("status_id"), known_status_before=previous("known_status_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from deskferry.operators.aggregates import pick_per_key
+from deskferry.operators.joins import join_summary
 from deskferry.operators.merge import replace_rows
 from deskferry.sources.store import NumberedParts, TableStore
 
@@ -19,7 +20,7 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     Cutting the large side down first lets Spark broadcast the keys of a small batch, so that
     stored rows are scanned but not shuffled.
     """
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return join_summary(stored, batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,7 +73,8 @@ class KeyedTable:
     def keep_winners(self, batch_id: int, rows: DataFrame, order_by: Sequence[str], last: bool = True) -> None:
         """Upsert each key's last (or first) row in the given order, unless a stored row beats it."""
         rank = f"struct({', '.join(order_by)})"
-        stored = self._versions(batch_id, rows).selectExpr(*(f"{key} AS _{key}" for key in self._keys), f"{rank} AS _rank")
+        stored_keys = [f"{key} AS _{key}" for key in self._keys]
+        stored = self._versions(batch_id, rows).selectExpr(*stored_keys, f"{rank} AS _rank")
         beaten = [*(f"{key} = _{key}" for key in self._keys), f"_rank {'>=' if last else '<='} {rank}"]
         candidates = pick_per_key(rows, self._keys, order_by, last)
         self.upsert(batch_id, candidates.join(stored, F.expr(" AND ".join(beaten)), "left_anti"))

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel
 from deskferry.operators import hierarchy
-from deskferry.operators.aggregates import with_total_count
+from deskferry.operators.aggregates import with_group_totals, with_total_count
 from deskferry.operators.ancestry import trace
-from deskferry.operators.joins import join_summary
 from deskferry.scratch import materialize
 from deskferry.workspace import Where, Workspace
 
@@ -49,8 +48,8 @@ def sibling_offsets(spark: SparkSession, where: Where) -> DataFrame:
 def child_ranges(spark: SparkSession, where: Where) -> DataFrame:
     """For every project with children, the places that these take among all children of its siblings."""
     offsets = hierarchy.count_preceding_children(_links(_projects(spark, where)))
-    ranges = offsets.selectExpr("id", "parent_id", "children_before + 1 AS first_place", "children_through AS last_place")
-    return ranges.where("first_place <= last_place")
+    parents = offsets.where("children_through > children_before")
+    return parents.selectExpr("id", "parent_id", "children_before + 1 AS first_place", "children_through AS last_place")
 
 
 def nested_set(spark: SparkSession, where: Where) -> DataFrame:
@@ -73,8 +72,8 @@ def project_paths(spark: SparkSession, where: Where) -> DataFrame:
     labels = projects.join(sound, "id", "left_semi").selectExpr("id", "replace(coalesce(name, ''), '/', '-') AS value")
     joined = "array_join(sort_array(collect_list(struct(-_links, value))).value, '/')"
     paths = materialize(sound.join(ancestry.fold_down(labels, joined).toDF("id", "full_path"), "id"))
-    repeated = paths.groupBy("full_path").count().where("count > 1")
-    return join_summary(paths, repeated, "full_path", "left").selectExpr(*paths.columns, "count IS NOT NULL AS ambiguous")
+    counted = with_group_totals(paths, "id", ["full_path"], ["count(1) AS uses"], having="uses > 1", how="left")
+    return counted.selectExpr(*paths.columns, "uses IS NOT NULL AS ambiguous")
 
 
 def project_closure(spark: SparkSession, where: Where) -> DataFrame:
@@ -97,8 +96,8 @@ def inherited_grants(spark: SparkSession, where: Where) -> DataFrame:
     # A project that doesn't inherit is cut loose from its parent, so that grants stop above it.
     inheriting_links = projects.selectExpr("id", "IF(inherit_members = 't', parent_id, NULL) AS parent_id")
     whole, inheriting = in_parallel(spark, lambda: trace(_links(projects)), lambda: trace(inheriting_links))
-    direct = projects.selectExpr("id", "inline(direct_grants)").dropna().distinct().join(whole.rooted(), "id", "left_semi")
-    held = inheriting.hand_down(direct.selectExpr("*", "id AS origin_id"))
+    direct = projects.selectExpr("id", "inline(direct_grants)", "id AS origin_id").dropna().distinct()
+    held = inheriting.hand_down(direct.join(whole.rooted(), "id", "left_semi"))
     return held.join(inheriting_links, "id").selectExpr(
         "id AS project_id",
         "user_id",
