@@ -73,14 +73,17 @@ def job_snapshot_diff(spark: SparkSession, where: Where) -> DataFrame:
     return differing.select("job_id", F.expr(difference), columns).toDF("job_id", "difference", "changed_columns")
 
 
+def _with_ids(inserted: DataFrame, ever_stored: DataFrame) -> DataFrame:
+    """Give a revived job the id that it once had, and a new job one that no issue has ever had."""
+    once_had = ever_stored.select("job_id", "id").join(inserted, "job_id", "left_semi").distinct()
+    new = assign_keys(inserted.join(once_had, "job_id", "left_anti"), ever_stored, ["job_id"])
+    return inserted.join(once_had, "job_id").unionByName(new)
+
+
 def merge_issues(
     stored: DataFrame, ever_stored: DataFrame, winners: DataFrame, summaries: Mapping[str, DataFrame], rules: Rules
 ) -> DataFrame:
-    """The stored issues after the winning changes, each with its ``outcome``.
-
-    Only changed jobs are mapped again. New issues are numbered on from ``ever_stored``, so the id
-    of a removed issue is never given out a second time.
-    """
+    """The stored issues after the winning changes, each with its ``outcome``. Only changed jobs are mapped again."""
     jobs = surviving_jobs(winners)
     mapped = issues.lossless_keys(jobs, summaries).join(issues.lossless_content(jobs, rules), "job_id")
     values = f"struct({', '.join(issues.ISSUE_FIELDS)}, needs_review)"
@@ -88,7 +91,7 @@ def merge_issues(
     outcome = f"CASE WHEN id IS NULL THEN 'inserted' WHEN before <=> {values} THEN 'unchanged' ELSE 'updated' END"
     paired = mapped.join(earlier, "job_id", "left")
     compared = materialize(paired.selectExpr("* EXCEPT (before)", f"{outcome} AS outcome"))
-    inserted = assign_keys(compared.where("id IS NULL").drop("id"), ever_stored, ["job_id"])
+    inserted = _with_ids(compared.where("id IS NULL").drop("id"), ever_stored)
     changed = compared.where("id IS NOT NULL").unionByName(inserted)
     return replace_rows(stored.withColumn("outcome", F.lit("unchanged")), winners, changed, ["job_id"])
 

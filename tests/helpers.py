@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from deskferry.sources.schemas import SIDE_INPUTS, SOURCE, TARGET_BASE
 
@@ -30,6 +31,13 @@ def sample_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def frame(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
+    """A DataFrame of the given rows. Going through Arrow spares the start of Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def write_rows(path: Path, table: str, rows: Sequence[tuple | dict]) -> None:
     """Write one Parquet file. A row is a tuple in column order, or a dict that may leave columns null."""
     schema = to_arrow_schema(INPUTS[table])
@@ -49,7 +57,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUTS:
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{folder}/{table}.parquet')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -64,12 +72,30 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Sequence[tuple]) -> None
     assert same, f"unexpected: {list(found - wanted)[:5]}; missing: {list(wanted - found)[:5]}"
 
 
-def assert_equals_sql(actual: DataFrame, folder: str, sql: str) -> None:
-    """The same column names, column types and rows as DuckDB finds."""
+def assert_equals_sql(actual: DataFrame, folder: str, sql: str) -> int:
+    """The same column names, column types and rows as DuckDB finds. Returns the number of rows."""
     found, wanted = actual.toArrow(), run_sql(folder, sql)
     found_columns, wanted_columns = ([(field.name, field.type) for field in table.schema] for table in (found, wanted))
     assert found_columns == wanted_columns, f"{found_columns} != {wanted_columns}"
     assert_rows(found, tuples(wanted))
+    return found.num_rows
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    sizes = Counter(rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def files_below(folder: Path | str) -> dict[Path, int]:
+    """Every file with its time of change, to show that nothing was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
 @contextmanager
