@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,11 @@ from deskferry.functions.digests import row_identity
 from deskferry.functions.text import has_text
 from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.cleaning import normalize_timestamps
+from deskferry.operators.integrity import key_uses, unmatched_keys
 from deskferry.operators.rows import filter_any_of, filter_exclude, union_all
 from deskferry.plans.issues import is_closed
 from deskferry.scratch import materialize
 from deskferry.sources.schemas import FOREIGN_KEYS, JOB_FIELDS, SOURCE, key_of
-from deskferry.sources.tables import TableSet
 from deskferry.workspace import Where, Workspace
 
 
@@ -77,42 +75,25 @@ def preflight_checks(spark: SparkSession, where: Where) -> DataFrame:
     return counted.selectExpr("*", "violations = 0 AS passed")
 
 
-def _foreign_key_values(table: str, rows: DataFrame) -> DataFrame:
-    """One row per row and foreign key: ``reference``, the ``source_table`` it points to, and ``id``."""
-    keys = FOREIGN_KEYS[table]
-    values = ", ".join(f"'{table}.{column}', '{parent}', {column}" for column, parent in keys.items())
-    return rows.selectExpr(f"stack({len(keys)}, {values}) AS (reference, source_table, id)")
-
-
-def _entities(source: TableSet, tables: Iterable[str]) -> DataFrame:
-    """``source_table``, ``id`` and ``name`` of all rows of the given tables."""
-    names = {"tg_user": "display_name", "tg_group": "group_name"}
-    columns = ("source_table", "id", "name")
-    return union_all(
-        source[table].selectExpr(f"'{table}'", key_of(table), names.get(table, "name")).toDF(*columns)
-        for table in dict.fromkeys(tables)
-    )
-
-
 def orphan_references(spark: SparkSession, where: Where) -> DataFrame:
     """Find every null or dangling foreign key value in the source, and the rows that hold it."""
-    source = Workspace(spark, where).source
-    source.open(*SOURCE)
-    values = union_all(_foreign_key_values(table, source[table]) for table in FOREIGN_KEYS)
-    counted = values.groupBy("reference", "source_table", "id").count()
-    known = _entities(source, (parent for keys in FOREIGN_KEYS.values() for parent in keys.values()))
-    orphans = counted.join(known, ["source_table", "id"], "left_anti")
-    return orphans.selectExpr("reference", "id AS missing_id", "count AS row_count")
+    tables = Workspace(spark, where).source.open(*SOURCE)
+    return unmatched_keys(dict(zip(SOURCE, tables)), FOREIGN_KEYS)
 
 
 def unused_entities(spark: SparkSession, where: Where) -> DataFrame:
     """List the codes, surveys, sweeps and accounts that no job uses, and that could stay behind."""
     source = Workspace(spark, where).source
-    tables = [*FOREIGN_KEYS["job"].values(), "survey"]
-    jobs, sweeps, *_ = source.open("job", "sweep", *tables)
-    used_sweeps = sweeps.join(jobs.selectExpr("sweep_id AS id").distinct(), "id", "left_semi")
-    used = _foreign_key_values("job", jobs).drop("reference").union(used_sweeps.selectExpr("'survey'", "survey_id"))
-    return _entities(source, tables).join(used.distinct(), ["source_table", "id"], "left_anti")
+    name_columns = dict.fromkeys([*FOREIGN_KEYS["job"].values(), "survey"], "name") | {"tg_user": "display_name"}
+    jobs, *tables = source.open("job", *name_columns)
+    entities = union_all(
+        rows.selectExpr(f"'{table}' AS source_table", f"{key_of(table)} AS id", f"{name} AS name")
+        for (table, name), rows in zip(name_columns.items(), tables)
+    )
+    used_sweeps = source["sweep"].join(jobs.selectExpr("sweep_id AS id").distinct(), "id", "left_semi")
+    used = key_uses(jobs, FOREIGN_KEYS["job"]).selectExpr("parent AS source_table", "value AS id")
+    used = used.union(used_sweeps.selectExpr("'survey'", "survey_id").distinct())
+    return entities.join(used, ["source_table", "id"], "left_anti")
 
 
 def job_state_conflicts(spark: SparkSession, where: Where) -> DataFrame:

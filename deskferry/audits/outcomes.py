@@ -16,7 +16,6 @@ from deskferry.operators.hierarchy import roll_up
 from deskferry.operators.joins import join_summary
 from deskferry.plans.issues import NEW_KEYS, answered_jobs, job_matches, with_updated_text
 from deskferry.plans.migration import Migration
-from deskferry.scratch import materialize
 from deskferry.workspace import Where
 
 

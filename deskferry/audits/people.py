@@ -56,9 +56,9 @@ def names_for_review(spark: SparkSession, where: Where) -> DataFrame:
 def group_assignment_audit(spark: SparkSession, where: Where) -> DataFrame:
     """Find people who don't end up with exactly one link to a group."""
     migration = Migration(spark, where)
-    links = migration.groups_users.withColumn("name", group_name("group_id", migration.group_ids))
+    links = migration.group_links.withColumn("name", group_name("group_id", migration.group_ids))
     people = migration.users.where(f"type = 'User' AND id != {migration.rules.administrator_id:d}")
-    held = links.groupBy("user_id").agg(F.expr("count(1) AS links"), F.expr("sort_array(collect_set(name)) AS names"))
+    held = links.groupBy("user_id").agg(F.expr("sum(links) AS links"), F.expr("sort_array(collect_set(name)) AS names"))
     audited = people.selectExpr("id AS user_id", "mail").join(held, "user_id", "left").where("NOT links <=> 1")
     return audited.selectExpr(
         "user_id",
@@ -78,7 +78,7 @@ def access_changes(spark: SparkSession, where: Where) -> DataFrame:
     roles = ["none", rules.fixer_role, rules.manager_role]
     label = F.col("group_name")
     old_rank = F.when(label.isin(rules.admin_label, rules.logger_label), 2).when(label == rules.assignee_label, 1)
-    links = migration.groups_users
+    links = migration.group_links
     cases = [f"WHEN {migration.group_ids[group]} THEN {roles.index(role)}" for group, role in rules.group_roles.items()]
     new_rank = F.expr(f"CASE group_id {' '.join(cases)} END")
     people = migration.new_people.selectExpr("old_id", "id AS new_id")

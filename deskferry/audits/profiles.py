@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskferry.functions.digests import row_checksum
 from deskferry.functions.times import seconds_between
-from deskferry.operators.aggregates import with_total_count
+from deskferry.operators.aggregates import count_values, with_total_count
 from deskferry.operators.cleaning import normalize_timestamps
 from deskferry.plans.issues import is_closed
 from deskferry.rules import Rules
@@ -17,9 +17,14 @@ from deskferry.workspace import Where, Workspace
 SKETCH_BITS = 14
 
 
+def _jobs_to_sketch(workspace: Workspace) -> DataFrame:
+    """The jobs in a few partitions per core, as each partition's sketch goes to the one task that merges them."""
+    return workspace.source["job"].coalesce(4 * workspace.spark.sparkContext.defaultParallelism)
+
+
 def key_cardinalities(spark: SparkSession, where: Where) -> DataFrame:
     """Estimate the distinct values of every job column in one pass, to size crosswalks and find keys."""
-    jobs = Workspace(spark, where).source["job"]
+    jobs = _jobs_to_sketch(Workspace(spark, where))
 
     def facts(column: str) -> str:
         # The sketch would skip '', so it is given hashes.
@@ -27,9 +32,7 @@ def key_cardinalities(spark: SparkSession, where: Where) -> DataFrame:
         estimate = f"least(hll_sketch_estimate({sketch}), count({column}))"
         return f"struct('{column}' AS column_name, count({column}) AS filled, {estimate} AS distinct_estimate)"
 
-    # One task merges the sketches of all others, so these are kept to a few per core.
-    readers = jobs.coalesce(4 * spark.sparkContext.defaultParallelism)
-    return readers.selectExpr(f"array({', '.join(map(facts, jobs.columns))}) AS facts").selectExpr("inline(facts)")
+    return jobs.selectExpr(f"array({', '.join(map(facts, jobs.columns))}) AS facts").selectExpr("inline(facts)")
 
 
 def people_per_survey(spark: SparkSession, where: Where) -> DataFrame:
@@ -54,10 +57,10 @@ def with_seconds_to_close(jobs: DataFrame, rules: Rules) -> DataFrame:
 
 
 def close_time_quantiles(spark: SparkSession, where: Where) -> DataFrame:
-    """Estimate the median and the tail of the time to close per severity, to 0.01% of rank."""
+    """Estimate the median and the tail of the time to close per severity, to 0.05% of rank."""
     workspace = Workspace(spark, where)
-    closed = workspace.source["job"].where(is_closed(workspace.rules))
-    quantiles = F.expr("percentile_approx(seconds_to_close, array(0.5, 0.9, 0.99), 10000) AS quantiles")
+    closed = _jobs_to_sketch(workspace).where(is_closed(workspace.rules))
+    quantiles = F.expr("percentile_approx(seconds_to_close, array(0.5, 0.9, 0.99), 2000) AS quantiles")
     timed = with_seconds_to_close(closed, workspace.rules).groupBy("severity_id")
     summary = timed.agg(F.expr("count(seconds_to_close) AS job_count"), quantiles).where("job_count > 0")
     named = [f"quantiles[{place}] AS p{percent}_seconds" for place, percent in enumerate((50, 90, 99))]
@@ -67,10 +70,9 @@ def close_time_quantiles(spark: SparkSession, where: Where) -> DataFrame:
 def hot_foreign_keys(spark: SparkSession, where: Where, percent: int = 1) -> DataFrame:
     """Find the sweeps and people on a large share of all jobs, where a wrong match does most harm."""
     jobs = Workspace(spark, where).source["job"]
-    values = jobs.unpivot([], ["sweep_id", "logger_id", "assignee_id"], "column_name", "key_value")
-    counted = values.where("key_value IS NOT NULL").groupBy("column_name", "key_value").count()
+    counted = count_values(jobs, ["sweep_id", "logger_id", "assignee_id"]).where("value IS NOT NULL")
     hot = with_total_count(counted, "jobs", counted=jobs).where(f"100 * count >= {percent:d} * jobs")
-    return hot.selectExpr("column_name", "key_value", "count AS count_estimate")
+    return hot.selectExpr("column_name", "value AS key_value", "count AS count_estimate")
 
 
 def review_sample(spark: SparkSession, where: Where, size: int = 20, seed: int = 0) -> DataFrame:

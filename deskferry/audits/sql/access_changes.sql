@@ -10,4 +10,5 @@ compared AS (
                 ELSE 'none' END AS new_role
     FROM new_people
 )
-SELECT *, if(old_role = 'none' OR new_role = 'Manager', 'gained', 'lost') AS direction FROM compared WHERE old_role <> new_role
+SELECT *, if(old_role = 'none' OR new_role = 'Manager', 'gained', 'lost') AS direction
+FROM compared WHERE old_role <> new_role

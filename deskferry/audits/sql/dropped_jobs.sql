@@ -9,7 +9,8 @@ WITH held (job_id, place, column_name, kind, old_id) AS (
 ),
 failed AS (
     SELECT job_id, place, column_name,
-           CASE WHEN old_id IS NULL THEN 'null' WHEN missing_id IS NOT NULL THEN 'unknown' ELSE 'unmapped' END AS failure
+           CASE WHEN old_id IS NULL THEN 'null' WHEN missing_id IS NOT NULL THEN 'unknown'
+                ELSE 'unmapped' END AS failure
     FROM (FROM held ANTI JOIN key_matches USING (kind, old_id))
     LEFT JOIN orphan_references ON reference = 'job.' || column_name AND missing_id = old_id
 )

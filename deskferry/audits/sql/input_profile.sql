@@ -16,7 +16,8 @@ cells AS (
     WHERE table_name IN ('job', 'query_type', 'job_status', 'severity', 'survey', 'sweep', 'tg_user', 'tg_group',
                          'user_group', 'target_base')
 )
-SELECT table_name, column_name, count(*) FILTER (is_row) AS row_count, count(*) FILTER (is_row AND cell IS NULL) AS null_count,
+SELECT table_name, column_name, count(*) FILTER (is_row) AS row_count,
+       count(*) FILTER (is_row AND cell IS NULL) AS null_count,
        count(*) FILTER (cell = '') AS empty_count, max(length(cell)) FILTER (data_type = 'VARCHAR') AS max_length
 FROM cells
 GROUP BY ALL

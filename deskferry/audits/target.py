@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskferry.operators.integrity import unmatched_keys
 from deskferry.operators.joins import lookup_join
 from deskferry.operators.rows import literal_rows, union_all
 from deskferry.plans.migration import Migration
@@ -15,15 +16,6 @@ from deskferry.sources.schemas import TARGET_FOREIGN_KEYS
 from deskferry.workspace import Where
 
 
-def _dangling(table: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per foreign key of a table, the rows whose value is not null and points at nothing."""
-    keys = TARGET_FOREIGN_KEYS[table]
-    values = ", ".join(f"'{table}.{column} exists', '{parent}', {column}" for column, parent in keys.items())
-    held = tables[table].selectExpr(f"stack({len(keys)}, {values}) AS (check_name, parent, id)").where("id IS NOT NULL")
-    known = union_all(tables[parent].selectExpr(f"'{parent}' AS parent", "id") for parent in sorted(set(keys.values())))
-    return held.groupBy(*held.columns).count().join(known, ["parent", "id"], "left_anti").select("check_name", "count")
-
-
 def _with_parent(rows: DataFrame, link: str) -> DataFrame:
     """The rows that point at another row of their table, with that row as the struct ``parent``."""
     return lookup_join(rows, "id", {link: rows.selectExpr(f"id AS {link}", "struct(*) AS parent")})
@@ -47,7 +39,8 @@ def check_target(tables: Mapping[str, DataFrame]) -> DataFrame:
         "inherited grants keep their role": _with_parent(grants, "inherited_from").where("role_id != parent.role_id"),
     }
     found = [rows.selectExpr(f"'{check}' AS check_name", "1L AS count") for check, rows in offenders.items()]
-    found += [_dangling(table, tables) for table in TARGET_FOREIGN_KEYS]
+    dangling = unmatched_keys(tables, TARGET_FOREIGN_KEYS).where("missing_id IS NOT NULL")
+    found.append(dangling.selectExpr("reference || ' exists' AS check_name", "row_count AS count"))
     existence = [f"{table}.{column} exists" for table, keys in TARGET_FOREIGN_KEYS.items() for column in keys]
     # A check that finds nothing still gets its row.
     checks = [{"check_name": name, "count": 0} for name in [*offenders, *existence]]

@@ -1,8 +1,10 @@
 WITH states AS (
-    SELECT id AS job_id, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS change_id, false AS deleted, status_id, assignee_id
+    SELECT id AS job_id, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS change_id, false AS deleted, status_id,
+           assignee_id
     FROM job
     UNION
-    SELECT job_id, changed_at, change_id, op = 'delete', if(op = 'delete', NULL, status_id), if(op = 'delete', NULL, assignee_id)
+    SELECT job_id, changed_at, change_id, op = 'delete', if(op = 'delete', NULL, status_id),
+           if(op = 'delete', NULL, assignee_id)
     FROM job_change
 ),
 starts AS (

@@ -20,10 +20,13 @@ def parse_time(column: str) -> Column:
     text = f"`{column}`"
     # The cast gets the text up to its minutes or whole seconds, and rejects days that don't exist.
     wall_clock = f"try_cast(left({text}, IF(substr({text}, 17, 1) = ':', 19, 16)) AS timestamp_ntz)"
-    offset_minutes = f"(int(substr({text}, -5, 2)) * 60 + int(right({text}, 2)))"
-    sign = f"IF(substr({text}, -3, 1) = ':', substr({text}, -6, 1), '')"
-    offset = f"CASE {sign} WHEN '+' THEN {offset_minutes} WHEN '-' THEN -{offset_minutes} ELSE 0 END"
-    return F.expr(f"IF({text} RLIKE r'{READABLE_TIME}', {wall_clock} - ({offset}) * INTERVAL '1' MINUTE, NULL)")
+    return F.expr(f"""
+        CASE
+            WHEN {text} NOT RLIKE r'{READABLE_TIME}' THEN NULL
+            WHEN octet_length({text}) IN (10, 16, 19) THEN try_cast({text} AS timestamp_ntz)
+            WHEN substr({text}, -6, 1) NOT IN ('+', '-') THEN {wall_clock}
+            ELSE {wall_clock} - CAST(right({text}, 6) AS INTERVAL HOUR TO MINUTE)
+        END""")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -1,5 +1,6 @@
 WITH RECURSIVE keyed AS (
-    SELECT user_id, kind, nullif(translate(trim(text, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS folded
+    SELECT user_id, kind,
+           nullif(translate(trim(text, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS folded
     FROM (UNPIVOT tg_user ON email_address, user_name INTO NAME kind VALUE text)
 ),
 links AS (SELECT one.user_id AS one_id, other.user_id AS other_id FROM keyed one JOIN keyed other USING (kind, folded)),

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskferry.audits.profiles import with_seconds_to_close
-from deskferry.learning.models import Shortlists, TermClassifier, TermRegression
+from deskferry.learning.models import Shortlists, WordClassifier, regress_on_codes, with_confidence
 from deskferry.operators.joins import lookup_join, spread
 from deskferry.operators.rows import filter_any_of
 from deskferry.scratch import materialize
 from deskferry.workspace import Where, Workspace
 
 SUBSET = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END AS subset"
-WORD = r"(?<![\p{L}\p{M}0-9])[\p{L}\p{M}]++(?![0-9])"
+IS_TRAIN = "subset = 'train'"
+BETWEEN_WORDS = r"[^a-z0-9\p{L}\p{M}]+"
 
 
 def _labelled(jobs: DataFrame, column: str, valid_ids: DataFrame) -> DataFrame:
@@ -25,26 +26,24 @@ def _labelled(jobs: DataFrame, column: str, valid_ids: DataFrame) -> DataFrame:
 
 
 def _train(examples: DataFrame) -> DataFrame:
-    return examples.where("subset = 'train'")
+    return examples.where(IS_TRAIN)
 
 
-def _classify_by_wording(jobs: DataFrame, column: str, valid_ids: DataFrame, calibrate: bool) -> DataFrame:
-    """Predict a column from the distinct words of topic and description; codes with digits are no words."""
-    words = (
-        rf"array_distinct(regexp_extract_all(lower(coalesce({text}, '')), r'{WORD}', 0))"
-        for text in ("topic", "description")
+def _classify_by_wording(jobs: DataFrame, column: str, valid_ids: DataFrame) -> DataFrame:
+    """Predict a column from the distinct words of the whole topic and of the whole description."""
+    topic, description = (
+        f"array_distinct(split(lower(coalesce({text}, '')), r'{BETWEEN_WORDS}'))" for text in ("topic", "description")
     )
-    # The empty term is in every job, so that even a job without words can be scored.
-    terms = f"concat(array(''), {', '.join(words)}) AS terms"
     labelled = _labelled(spread(jobs), column, valid_ids)
-    examples = materialize(labelled.selectExpr("id AS job_id", SUBSET, "label", terms))
-    return TermClassifier.fit(_train(examples), calibrate).predict(examples).drop("label", "terms")
+    examples = labelled.selectExpr("id AS job_id", SUBSET, "label", f"concat({topic}, {description}) AS words")
+    return WordClassifier.fit(_train(examples)).predict(examples)
 
 
 def predict_query_type(spark: SparkSession, where: Where) -> DataFrame:
     """Propose a query type from each job's wording, for jobs that would be dropped without a tracker."""
     jobs, query_types = Workspace(spark, where).source.open("job", "query_type")
-    return _classify_by_wording(jobs, "query_type_id", query_types.select("id"), calibrate=False).drop("confidence")
+    predicted = _classify_by_wording(jobs, "query_type_id", query_types.select("id"))
+    return predicted.selectExpr("job_id", "subset", "predicted_id")
 
 
 def predict_severity(spark: SparkSession, where: Where) -> DataFrame:
@@ -52,7 +51,8 @@ def predict_severity(spark: SparkSession, where: Where) -> DataFrame:
     workspace = Workspace(spark, where)
     jobs, severities = workspace.source.open("job", "severity")
     mapped = filter_any_of(severities, "name", workspace.rules.priority_labels).select("id")
-    return _classify_by_wording(jobs, "severity_id", mapped, calibrate=True)
+    predicted = materialize(_classify_by_wording(jobs, "severity_id", mapped))
+    return with_confidence(predicted, _train(predicted)).drop("label")
 
 
 def suggest_assignee(spark: SparkSession, where: Where) -> DataFrame:
@@ -73,7 +73,7 @@ def estimate_close_time(spark: SparkSession, where: Where) -> DataFrame:
     kind, urgency = (f"'{code}=' || coalesce(string({code}), '')" for code in ("query_type_id", "severity_id"))
     # Durations span orders of magnitude, so their logarithm is what adds up.
     labelled = timed.selectExpr("*", "log1p(seconds_to_close / 3600) AS label")
-    terms = f"array({kind}, {urgency}, {kind} || {urgency}) AS terms"
-    examples = materialize(labelled.selectExpr("id AS job_id", SUBSET, "label", terms))
-    estimated = TermRegression.fit(_train(examples)).predict(examples)
+    examples = materialize(labelled.selectExpr("id AS job_id", SUBSET, "label", "query_type_id", "severity_id"))
+    coded = examples.selectExpr("*", f"array({kind}, {urgency}, {kind} || {urgency}) AS codes")
+    estimated = regress_on_codes(coded, "job_id", IS_TRAIN)
     return estimated.selectExpr("job_id", "subset", "IF(prediction < 0, 0, expm1(prediction)) AS predicted_hours")

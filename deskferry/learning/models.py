@@ -4,109 +4,118 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.concurrency import in_parallel
 from deskferry.operators.joins import join_summary, lookup_join
 from deskferry.scratch import materialize, measured
 
 # A fitted model is sent to every task, so its size is bounded.
 MAX_LABELS = 256
-CLASSIFIER_TERMS = 32_768
+CLASSIFIER_WEIGHTS = 1_000_000
 REGRESSION_TERMS = 2_048
 
+# Log-probabilities are added up as whole multiples of this unit, so the order of adding doesn't matter.
+_UNIT = 2.0**-20
+# Certainty is told apart in this many steps, each of which leaves about a third less doubt.
+_SURENESS_STEPS = 40
 
-def _vectorizer(train: DataFrame, size: int) -> CountVectorizerModel | None:
-    """Turn ``terms`` into ``features``, one for each of the commonest terms; None without rows."""
-    counts = train.selectExpr("explode(terms) AS term").groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features") if vocabulary else None
 
-
-def _one_partition_per_core(train: DataFrame) -> DataFrame:
-    """Each task hands in sums as large as the model, so there should not be many more than cores."""
-    return train.coalesce(train.sparkSession.sparkContext.defaultParallelism)
+def _longs(values: list[int]) -> Column:
+    return F.lit(values).cast("array<long>")
 
 
-def _sureness() -> Column:
-    """A classifier's certainty in 40 steps, each of which leaves about a third less doubt."""
-    doubt = F.greatest(1 - F.array_max(vector_to_array("probability")), F.lit(2.0**-20))
-    return F.floor(F.log2(doubt) * -2).cast("int")
+def _words(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per entry of ``words``, and one with the empty word, which stands for the row as such."""
+    return rows.selectExpr(*kept, "explode(concat(array(''), array_remove(words, ''))) AS word")
 
 
 @dataclass(frozen=True)
-class TermClassifier:
-    """Naive Bayes over a column of ``terms``. It is fitted from integer counts, so runs agree exactly.
+class WordClassifier:
+    """Naive Bayes over a column of ``words``: one aggregation to fit, one join and sum to predict.
 
-    Naive Bayes is far too sure of itself. The confidence given for a prediction is therefore the
-    share of training rows that it got right when it was about as sure.
+    ``weights`` has a ``word`` column and one column per label. Its empty word holds the priors.
     """
 
     labels: list[int]
-    model: PipelineModel | None
-    hit_rates: list[float]
+    weights: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, calibrate: bool = True) -> TermClassifier:
-        """Learn the integer ``label`` of each row. Every row needs at least one term."""
-        found, vectorizer = in_parallel(
-            train.sparkSession,
-            lambda: train.select("label").distinct().orderBy("label").take(MAX_LABELS + 1),
-            lambda: _vectorizer(train, CLASSIFIER_TERMS),
-        )
-        labels = [row.label for row in found]
+    def fit(cls, train: DataFrame) -> WordClassifier:
+        """Learn the integer ``label``. Words with digits are codes that say nothing in general, and are ignored."""
+        counts = materialize(_words(train, "label").groupBy("word", "label").count())
+        labels = [row.label for row in counts.where("word = ''").orderBy("label").take(MAX_LABELS + 1)]
         if len(labels) > MAX_LABELS:
-            raise ValueError(f"A term classifier takes a code list of at most {MAX_LABELS} labels.")
-        if not labels:
-            return cls(labels, None, [])
-        indexed = train.withColumn("label", F.array_position(_longs(labels), F.col("label")) - 1.0)
-        model = PipelineModel([vectorizer, NaiveBayes().fit(vectorizer.transform(_one_partition_per_core(indexed)))])
-        return cls(labels, model, cls._hit_rates(model.transform(indexed)) if calibrate else [])
-
-    @staticmethod
-    def _hit_rates(scored: DataFrame) -> list[float]:
-        """The share of right answers per step of sureness, drawn towards the overall share where rows are few."""
-        counted = scored.groupBy(_sureness()).agg(F.expr("count_if(prediction = label)"), F.expr("count(1)")).collect()
-        by_step = {step: (hits, rows) for step, hits, rows in counted}
-        overall = sum(hits for hits, _ in by_step.values()) / sum(rows for _, rows in by_step.values())
-        return [(hits + 2 * overall) / (rows + 2) for hits, rows in (by_step.get(step, (0, 0)) for step in range(41))]
+            raise ValueError(f"A word classifier takes a code list of at most {MAX_LABELS} labels.")
+        places = range(len(labels))
+        per_label = [F.expr(f"sum(IF(label = {labels[n]}L, count, 0)) AS count{n}") for n in places]
+        words = counts.where("word NOT RLIKE '[0-9]'").groupBy("word").agg(F.expr("sum(count) AS uses"), *per_label)
+        commonest = words.orderBy(F.expr("word != ''"), F.desc("uses"), "word")
+        sizes = {f"size{n}": f"sum(IF(word = '', 0, count{n} + 1))" for n in places}
+        vocabulary, seen = measured(
+            materialize, commonest.limit(CLASSIFIER_WEIGHTS // (len(labels) + 8)), words="count(1)", **sizes
+        )
+        chances = [f"IF(word = '', count{n}, (count{n} + 1) / {seen[f'size{n}'] or 1})" for n in places]
+        weights = [f"bigint(ln({chance}) / {_UNIT}) AS weight{n}" for n, chance in enumerate(chances)]
+        return cls(labels, vocabulary.selectExpr("word", *weights))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_id`` and, if calibrated, its ``confidence``; both null if nothing was learned."""
-        if self.model is None:
-            return rows.selectExpr("*", "bigint(NULL) AS predicted_id", "double(NULL) AS confidence")
-        predicted = F.get(_longs(self.labels), F.expr("int(prediction)"))
-        hit_rates = F.expr(f"array({', '.join(f'{rate}D' for rate in self.hit_rates)})")
-        confidence = F.get(hit_rates, _sureness()).cast("double")
-        scored = self.model.transform(rows).select(*rows.columns, predicted, confidence)
-        return scored.toDF(*rows.columns, "predicted_id", "confidence")
+        """Replace ``words`` by ``predicted_id`` and its ``sureness``; both are null if nothing was learned.
+
+        The other columns must tell the rows apart.
+        """
+        kept = [name for name in rows.columns if name != "words"]
+        if not self.labels:
+            return rows.selectExpr(*kept, "bigint(NULL) AS predicted_id", "int(NULL) AS sureness")
+        scores = [f"score{n}" for n in range(len(self.labels))]
+        sums = [F.expr(f"sum(weight{n}) AS {score}") for n, score in enumerate(scores)]
+        scored = _words(rows, *kept).join(F.broadcast(self.weights), "word").groupBy(*kept).agg(*sums)
+        winner = " ".join(f"WHEN {score} THEN {label}L" for score, label in zip(scores, self.labels))
+        doubt = f"1 - 1 / ({' + '.join(f'exp(({score} - best) * {_UNIT})' for score in scores)})"
+        return scored.selectExpr("*", f"array_max(array({', '.join(scores)})) AS best").selectExpr(
+            *kept,
+            f"CASE best {winner} END AS predicted_id",
+            f"int(least(-2 * log2({doubt}), {_SURENESS_STEPS})) AS sureness",
+        )
 
 
-@dataclass(frozen=True)
-class TermRegression:
-    """Ridge regression of a ``label`` on a column of ``terms``, solved from one pass of sums."""
+def with_confidence(predicted: DataFrame, train: DataFrame) -> DataFrame:
+    """Replace ``sureness`` by ``confidence``: the share of the training rows predicted as surely that were right.
+
+    Naive Bayes is far too sure of itself for its own probabilities to be of use. Where such
+    training rows are few, their share is drawn towards that of all.
+    """
+    counted = train.groupBy("sureness").agg(F.expr("count_if(predicted_id = label)"), F.expr("count(1)")).collect()
+    hits, rows = ([0] * (_SURENESS_STEPS + 1) for _ in range(2))
+    for step, right, count in counted:
+        hits[step], rows[step] = right, count
+    overall = sum(hits) / max(sum(rows), 1)
+    shares = ", ".join(f"{(right + 2 * overall) / (count + 2)}D" for right, count in zip(hits, rows))
+    return predicted.selectExpr("* EXCEPT (sureness)", f"get(array({shares}), sureness) AS confidence")
 
-    model: PipelineModel | None
 
-    @classmethod
-    def fit(cls, train: DataFrame) -> TermRegression:
-        vectorizer = _vectorizer(train, REGRESSION_TERMS)
-        if vectorizer is None:
-            return cls(None)
-        ridge = LinearRegression(solver="normal", regParam=0.05)
-        return cls(PipelineModel([vectorizer, ridge.fit(vectorizer.transform(_one_partition_per_core(train)))]))
+def regress_on_codes(rows: DataFrame, row_id: str, is_train: str) -> DataFrame:
+    """Add a ``prediction`` of ``label`` from the array ``codes``, by ridge regression on the training rows.
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``; null if nothing was learned."""
-        if self.model is None:
-            return rows.selectExpr("*", "double(NULL) AS prediction")
-        return self.model.transform(rows).drop("features")
+    Rows with equal codes are one weighted example, so the model only ever sees the distinct
+    combinations. The prediction is null if there is nothing to learn from.
+    """
+    known = f"IF({is_train}, CAST(label AS decimal(18, 9)), NULL)"
+    cells = rows.groupBy("codes").agg(F.expr(f"count({known}) AS weight"), F.expr(f"double(avg({known})) AS label"))
+    cells, seen = measured(materialize, cells, examples="sum(weight)")
+    if not seen["examples"]:
+        return rows.selectExpr("*", "double(NULL) AS prediction")
+    stages = [
+        CountVectorizer(inputCol="codes", outputCol="features", vocabSize=REGRESSION_TERMS),
+        LinearRegression(solver="normal", regParam=0.05, weightCol="weight"),
+    ]
+    model = Pipeline(stages=stages).fit(cells.where("weight > 0"))
+    # The last digits depend on the order in which tasks finish.
+    predictions = materialize(model.transform(cells).selectExpr("codes", "bround(prediction, 6) AS prediction"))
+    return lookup_join(rows, row_id, {"codes": predictions})
 
 
 @dataclass(frozen=True)
@@ -139,7 +148,3 @@ class Shortlists:
         """Add ``shortlist``, likeliest label first."""
         listed = lookup_join(rows, row_id, {"context": self.by_context}, "left")
         return listed.withColumn("shortlist", F.coalesce("shortlist", _longs(self.overall)))
-
-
-def _longs(values: list[int]) -> Column:
-    return F.lit(values).cast("array<long>")

@@ -13,6 +13,12 @@ def with_total_count(rows: DataFrame, alias: str, counted: DataFrame | None = No
     return rows.withColumn(alias, (rows if counted is None else counted).selectExpr("count(1)").scalar())
 
 
+def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name``, ``value`` and ``count`` for several columns of one type, from a single scan."""
+    counted = rows.select(F.posexplode(F.array(*columns))).groupBy("pos", "col").count()
+    return counted.select(F.get(F.lit(list(columns)), "pos"), "col", "count").toDF("column_name", "value", "count")
+
+
 def with_group_totals(
     rows: DataFrame, row_id: str, keys: Sequence[str], totals: Sequence[str], having: str = "true", how: str = "inner"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ most one jump per rung, so values can then travel up or down the tree with one j
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,18 +40,14 @@ class Ancestry:
         return self.walks.where("ends = 'root'")
 
     def _jumps(self) -> list[DataFrame]:
-        """Per rung, longest jumps first: ``_below``, ``_above`` and the ``_links`` between them."""
-        stops = (rung.selectExpr("id", "posexplode(stops) AS (place, stop)") for rung in self.rungs)
-        jumps = [
-            rung.selectExpr("id AS _below", "stop AS _above", f"place * {GROWTH**k}L AS _links")
-            for k, rung in enumerate(stops)
-        ]
-        return jumps[::-1]
+        """Per rung, shortest jumps first: each node's row once per stop, as ``_above`` and ``_links`` away."""
+        stops = (rung.selectExpr("*", "posexplode(stops) AS (place, _above)") for rung in self.rungs)
+        return [rung.selectExpr("*", f"place * {GROWTH**k}L AS _links") for k, rung in enumerate(stops)]
 
     def sum_up(self, values: DataFrame) -> DataFrame:
         """Per ``id``, the sum of ``value`` over the node and everything below it."""
         for rung in self.rungs:
-            handed_up = values.join(rung, "id").selectExpr("explode(stops) AS id", "value")
+            handed_up = values.join(rung.select("id", "stops"), "id").selectExpr("explode(stops) AS id", "value")
             values = handed_up.groupBy("id").agg(F.expr("sum(value) AS value"))
         return values
 
@@ -61,18 +57,22 @@ class Ancestry:
         ``aggregate`` is an associative SQL aggregate of ``value``. It sees at most four pieces of
         a path at a time, and can order them by ``_links``, their distance from the node.
         """
-        for jumps in self._jumps()[::-1]:
-            pieces = join_summary(jumps, values.selectExpr("id AS _above", "value"), "_above")
-            values = pieces.groupBy("_below").agg(F.expr(aggregate)).toDF("id", "value")
+        for jumps in self._jumps():
+            pieces = join_summary(jumps.select("id", "_above", "_links"), values.toDF("_above", "value"), "_above")
+            values = pieces.groupBy("id").agg(F.expr(f"{aggregate} AS value"))
         return values
 
-    def hand_down(self, items: DataFrame) -> DataFrame:
-        """Copy rows from their node ``id`` to that node and all below it, adding the ``distance``."""
+    def hand_down(self, items: DataFrame, within: str = "depth") -> DataFrame:
+        """Copy rows from their node ``id`` to it and those below it, with ``parent_id`` and ``distance``.
+
+        A node takes rows from as many links above it as its walk's column ``within`` says.
+        """
         payload = [name for name in items.columns if name != "id"]
         items = items.selectExpr("*", "0L AS distance")
-        for jumps in self._jumps():
-            moved = items.join(jumps, F.expr("id = _above"))
-            items = moved.selectExpr("_below AS id", *payload, "distance + _links AS distance")
+        for jumps in reversed(self._jumps()):
+            allowed = jumps.where(f"_links <= {within}").select("id", "parent_id", "_above", "_links")
+            moved = allowed.join(items.selectExpr("id AS _above", *payload, "distance"), "_above")
+            items = moved.selectExpr("id", "parent_id", *payload, "distance + _links AS distance")
         return items
 
     def closure(self) -> DataFrame:
@@ -126,48 +126,51 @@ def _went_around(walks: DataFrame) -> bool:
     return ends.groupBy("node", "lowest").agg(F.expr("sum(flow) AS flow")).where("flow != 0").isEmpty()
 
 
-def _extend(walks: DataFrame, kept: Sequence[str]) -> DataFrame:
+def _extend(walks: DataFrame, gathered: Mapping[str, str]) -> DataFrame:
     """One pass: lengthen the open walks, and note their ``stops``."""
-    ahead = walks.selectExpr(*(f"{name} AS next_{name}" for name in ("id", "top", "depth", "ends", "lowest")))
-    walks = walks.selectExpr(*kept, "top", "depth", "ends", "lowest", "array(id) AS stops")
-    moving = walks.where("ends = 'open'")
+    merged = {"top": "next_top", "depth": "depth + next_depth", **gathered}
+    ahead = walks.selectExpr(*(f"{name} AS next_{name}" for name in ("id", "ends", *merged)))
+    step = {name: f"IF(next_id IS NULL, {name}, {value})" for name, value in merged.items()} | {
+        "ends": "IF(ends = 'open', coalesce(next_ends, 'missing'), ends)",
+        "stops": "IF(next_id IS NULL, stops, concat(stops, array(next_id)))",
+    }
+    walks = walks.withColumn("stops", F.array("id"))
+    columns = [f"{step.get(name, name)} AS {name}" for name in walks.columns]
     # A walk that has just ended is shuffled by its own id, so that walks don't pile up on a root.
     lands_on = F.expr("ends = 'open' AND IF(ends = 'open', top, id) = next_id")
+    moving = walks.where("ends = 'open'")
     for _ in range(GROWTH - 1):
-        moving = moving.join(ahead, lands_on, "left").selectExpr(
-            *kept,
-            "coalesce(next_top, top) AS top",
-            "depth + coalesce(next_depth, 0) AS depth",
-            "IF(ends = 'open', coalesce(next_ends, 'missing'), ends) AS ends",
-            "least(lowest, next_lowest) AS lowest",
-            "IF(next_id IS NULL, stops, concat(stops, array(next_id))) AS stops",
-        )
+        moving = moving.join(ahead, lands_on, "left").selectExpr(*columns)
     return moving.union(walks.where("ends != 'open'"))
 
 
-def trace(nodes: DataFrame, around_cycles: bool = False) -> Ancestry:
-    """Follow ``parent_id`` from every node; ``id`` must be unique. Other columns are carried along.
+def trace(nodes: DataFrame, around_cycles: bool = False, **gathered: str) -> Ancestry:
+    """Follow ``parent_id`` from every node; ``id`` must be unique. Other columns stay with their node.
 
     It stops as soon as every walk that can end has ended. With ``around_cycles`` it goes on
     until the others have been all the way around their cycles.
+
+    A ``gathered`` column sums up a whole walk. Its SQL says how to merge the value ``NAME`` of one
+    walk with the value ``next_NAME`` of the walk that continues it.
     """
-    kept = nodes.columns
     walks = nodes.selectExpr(
         "*",
         "coalesce(parent_id, id) AS top",
         "IF(parent_id IS NULL, 0L, 1L) AS depth",
         "IF(parent_id IS NULL, 'root', 'open') AS ends",
-        "id AS lowest",
     )
+    if around_cycles:
+        walks = walks.selectExpr("*", "id AS lowest")
+        gathered["lowest"] = "least(lowest, next_lowest)"
     rungs = []
     while True:
         walks, seen = measured(
             materialize,
-            _extend(walks, kept),
+            _extend(walks, gathered),
             still_open="count_if(ends = 'open')",
             longest_ended="max(IF(ends = 'open', NULL, depth))",
         )
-        rungs.append(walks.selectExpr("id", "stops"))
+        rungs.append(walks)
         # Depths have no gaps. If no walk ended at the very limit of this pass, no other walk will.
         more_will_end = seen["longest_ended"] == GROWTH ** len(rungs) - 1
         if not seen["still_open"] or (not more_will_end and (not around_cycles or _went_around(walks))):

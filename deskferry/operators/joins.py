@@ -18,7 +18,7 @@ SALTED_KEYS = 1000
 SAMPLE_ROWS_PER_TASK = 200
 # A key that fans out is cut into tiles of about this many rows.
 TILE_ROWS = 256
-# A list of up to this many options is handed to every task.
+# No array that rows are expanded by is longer than this.
 SHORT_LIST_ROWS = 10_000
 
 
@@ -118,6 +118,15 @@ def join_bridge(left: DataFrame, bridge: DataFrame, right: DataFrame, left_on: s
     return links.join(right, right_on).join(left, left_on)
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column. Many copies come from many tasks."""
+    starts = f"explode(sequence(0L, `{times}` - 1, {SHORT_LIST_ROWS})) AS _start"
+    runs = rows.where(f"`{times}` > 0").selectExpr("*", starts)
+    runs = runs.repartition(task_count(rows.sparkSession), *runs.columns)
+    copies = runs.selectExpr("*", f"explode(sequence(1, least(`{times}` - _start, {SHORT_LIST_ROWS}))) AS _copy")
+    return copies.drop(times, "_start", "_copy")
+
+
 def assign_all(entities: DataFrame, options: DataFrame, option_count: int | None = None) -> DataFrame:
     """Give every entity every option: the columns of both, one row per combination.
 

@@ -19,8 +19,9 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     gaps = texts.selectExpr("id", "text", "explode(sequence(0, length(text))) AS gap")
     variants = gaps.selectExpr("xxhash64(IF(gap = 0, text, overlay(text, '', gap, 1))) AS variant", "id", "gap")
     # The planner doesn't see how much the explode adds, and might otherwise broadcast it.
-    met = variants.join(variants.toDF("variant", "other_id", "other_gap").hint("merge"), "variant")
-    proposed = met.where("(gap = other_gap AND id < other_id) OR (gap = 0 AND other_gap > 0)").select("id", "other_id")
+    met = variants.alias("one").join(variants.alias("other").hint("merge"), "variant")
+    proposed = met.where("(one.gap = other.gap AND one.id < other.id) OR (one.gap = 0 AND other.gap > 0)")
+    proposed = proposed.selectExpr("one.id", "other.id AS other_id")
     named = proposed.distinct().join(texts.select("id", "text"), "id")
     named = named.join(texts.selectExpr("id AS other_id", "text AS other_text"), "other_id")
     return named.where(F.levenshtein("text", "other_text", 1) == 1)

@@ -20,18 +20,15 @@ from deskferry.operators.rows import filter_any_of, literal_rows
 from deskferry.rules import Rules
 
 
-def staff_links(groups_users: DataFrame, group_ids: Mapping[str, int], rules: Rules) -> DataFrame:
+def staff_links(links: DataFrame, group_ids: Mapping[str, int], rules: Rules) -> DataFrame:
     """The links to the groups that give access to projects."""
-    return filter_any_of(groups_users, "group_id", [group_ids[group] for group in rules.group_roles])
+    return filter_any_of(links, "group_id", [group_ids[group] for group in rules.group_roles])
 
 
-def number_principals(
-    users: DataFrame, groups_users: DataFrame, group_ids: Mapping[str, int], rules: Rules
-) -> Numbered:
+def number_principals(users: DataFrame, links: DataFrame, group_ids: Mapping[str, int], rules: Rules) -> Numbered:
     """The privileged groups and then their people: ``user_id``, ``user_type``, ``group_ids``, ``place``."""
     people = users.where("type = 'User'").selectExpr("id AS user_id")
-    links = staff_links(groups_users, group_ids, rules)
-    staff = links.groupBy("user_id").agg(F.expr("collect_set(group_id) AS group_ids"))
+    staff = staff_links(links, group_ids, rules).groupBy("user_id").agg(F.expr("collect_set(group_id) AS group_ids"))
     staff = staff.join(people, "user_id").selectExpr("user_id", "'User' AS user_type", "group_ids")
     groups = literal_rows(users.sparkSession, [{"id": group_ids[group]} for group in rules.group_roles])
     return number_rows(staff.union(groups.selectExpr("id", "'Group'", "NULL")), ["user_type", "user_id"], "place")

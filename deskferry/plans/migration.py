@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel, shared
 from deskferry.operators.crosswalks import Crosswalk, crosswalk_by_key, crosswalk_by_labels
-from deskferry.operators.joins import assign_all
+from deskferry.operators.joins import assign_all, repeat_rows
 from deskferry.operators.ordering import Numbered, highest_key
 from deskferry.plans import access, config, issues, people, projects
 from deskferry.scratch import materialize
@@ -129,15 +129,22 @@ class Migration(Workspace):
         new_people = self.new_people
         return people.add_people(people.add_groups(self.preset("users"), self.group_ids), new_people)
 
+    @shared
+    def group_links(self) -> DataFrame:
+        """The distinct rows of ``groups_users``, each with its number of ``links``."""
+        if "groups_users" in self.finished:
+            return self.groups_users.groupBy("user_id", "group_id").agg(F.expr("count(1) AS links"))
+        return people.classify_members(*self.together("users", "account_labels"), self.group_ids, self.rules)
+
     @_target_table
     def groups_users(self) -> DataFrame:
-        return people.classify_members(*self.together("users", "account_labels"), self.group_ids, self.rules)
+        return repeat_rows(self.group_links, "links")
 
     # Access
 
     @shared
     def principals(self) -> Numbered:
-        return access.number_principals(*self.together("users", "groups_users"), self.group_ids, self.rules)
+        return access.number_principals(*self.together("users", "group_links"), self.group_ids, self.rules)
 
     @shared
     def root_members(self) -> DataFrame:

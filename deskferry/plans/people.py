@@ -65,22 +65,20 @@ def account_labels(accounts: DataFrame, links: DataFrame, labels: DataFrame) ->
 def classify_members(
     users: DataFrame, labelled: DataFrame, group_ids: Mapping[str, int], rules: Rules, exclusive: bool = False
 ) -> DataFrame:
-    """Link users (``user_id``) to the access groups (``group_id``) whose rules they meet.
+    """``user_id``, ``group_id`` and number of ``links`` for each access group whose rule a user meets.
 
     An in-house user earns groups by the labels of all source accounts with the same mail address.
-    The rules can overlap, and the admin link repeats for each admin label. With ``exclusive``,
+    The rules can overlap, and there is an admin link for each admin label. With ``exclusive``,
     every user keeps one link, to the most powerful of these groups.
     """
     in_house = contains("mail", rules.in_house_mail)
     outsiders = users.where(~in_house).where(f"type = 'User' AND id != {rules.administrator_id:d}")
-    earned = _groups_by_mail(labelled, group_ids, rules)
-    insiders = join_summary(users.where(in_house), earned, "mail")
-    counted = insiders.selectExpr("id AS user_id", "explode(links_by_group) AS (earned_id, links)")
-    linked = counted.selectExpr("explode(array_repeat(earned_id, int(links))) AS group_id", "user_id")
-    linked = linked.union(outsiders.selectExpr(f"{group_ids[rules.external_clients_group]}L", "id"))
+    insiders = join_summary(users.where(in_house), _groups_by_mail(labelled, group_ids, rules), "mail")
+    earned = insiders.selectExpr("id AS user_id", "explode(links_by_group) AS (group_id, links)").where("links > 0")
+    linked = earned.union(outsiders.selectExpr("id", f"{group_ids[rules.external_clients_group]}L", "1L"))
     if exclusive:
         # Groups get their ids from the least to the most powerful.
-        return linked.groupBy("user_id").agg(F.expr("max(group_id) AS group_id"))
+        return linked.groupBy("user_id").agg(F.expr("max(group_id) AS group_id"), F.expr("1L AS links"))
     return linked
 
 

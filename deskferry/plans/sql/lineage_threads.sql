@@ -1,6 +1,7 @@
 -- uses: citations
 WITH RECURSIVE links AS (
-    SELECT unnest([job_id, cited_id]) AS one, unnest([cited_id, job_id]) AS other FROM citations WHERE job_id <> cited_id
+    SELECT unnest([job_id, cited_id]) AS one, unnest([cited_id, job_id]) AS other
+    FROM citations WHERE job_id <> cited_id
 ),
 reached AS (
     SELECT one AS job_id, one AS found FROM links

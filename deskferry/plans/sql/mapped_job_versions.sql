@@ -7,9 +7,11 @@ WITH versions AS (
 )
 SELECT change_id, job_id, tracker.lowest AS tracker_id, project.lowest AS project_id, topic AS subject,
        format('{} (Tickets id : {})', coalesce(description, ''), job_id) AS description,
-       status.lowest AS status_id, assignee.lowest AS assigned_to_id, priority.lowest AS priority_id, author.lowest AS author_id,
+       status.lowest AS status_id, assignee.lowest AS assigned_to_id, priority.lowest AS priority_id,
+       author.lowest AS author_id,
        opening.moment AS created_on,
-       if(closed IS NOT NULL AND (versions.status_id > 4 OR resolution <> ''), closing.moment, opening.moment) AS updated_on,
+       if(closed IS NOT NULL AND (versions.status_id > 4 OR resolution <> ''), closing.moment,
+           opening.moment) AS updated_on,
        created AS start_date,
        tracker.matches * project.matches * status.matches * priority.matches * author.matches * assignee.matches
            IS DISTINCT FROM 1 AS needs_review

@@ -1,4 +1,6 @@
-WITH texts AS (SELECT unnest([created, closed]) AS text FROM job UNION SELECT unnest([created, closed]) FROM job_change),
+WITH texts AS (
+    SELECT unnest([created, closed]) AS text FROM job UNION SELECT unnest([created, closed]) FROM job_change
+),
 fields AS (
     SELECT text, unnest(regexp_extract(
         text, '^(\d{4}-\d\d-\d\d)(?:[ T](\d\d):(\d\d)(?::(\d\d)(?:\.\d+)?)?(?:Z|([+-])(\d\d):(\d\d))?)?$',
@@ -12,4 +14,5 @@ SELECT text,
            3600 * n_hours + 60 * n_minutes + n_seconds - if(sign = '-', -60, 60) * (60 * n_zone_hours + n_zone_minutes)
        ) AS moment
 FROM numbers
-WHERE date_text >= '0001' AND n_hours < 24 AND n_minutes < 60 AND n_seconds < 60 AND n_zone_hours < 15 AND n_zone_minutes < 60
+WHERE date_text >= '0001' AND n_hours < 24 AND n_minutes < 60 AND n_seconds < 60 AND n_zone_hours < 15
+    AND n_zone_minutes < 60

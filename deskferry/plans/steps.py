@@ -141,7 +141,7 @@ def exclusive_groups(spark: SparkSession, where: Where) -> DataFrame:
     migration = Migration(spark, where)
     users, labelled = migration.together("users", "account_labels")
     linked = people.classify_members(users, labelled, migration.group_ids, migration.rules, exclusive=True)
-    return linked.withColumn("group_name", people.group_name("group_id", migration.group_ids))
+    return linked.drop("links").withColumn("group_name", people.group_name("group_id", migration.group_ids))
 
 
 # Access

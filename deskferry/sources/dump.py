@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from deskferry.scratch import materialize
 from deskferry.sources.store import TableStore, write_tables
 
 _UNPARSED = "_unparsed"
@@ -37,14 +36,12 @@ def load_dump(path: str, schema: StructType, store: TableStore, name: str) -> Lo
     """
     key = schema.names[0]
     with_unparsed = StructType([*schema, StructField(_UNPARSED, StringType())])
-    lines = store.spark.read.text(path).selectExpr("value", "_metadata.file_path AS file")
-    parsed = lines.withColumn("row", F.from_json("value", with_unparsed, {"columnNameOfCorruptRecord": _UNPARSED}))
-    reason = f"CASE WHEN row.{_UNPARSED} IS NOT NULL THEN 'malformed' WHEN row.`{key}` IS NULL THEN 'no_key' END"
-    broken = f"IF({reason} IS NULL, NULL, struct(value AS record, file, {reason} AS reason)) AS broken"
-    # Parsing text costs more than copying columns, so it is done once for both outputs.
-    judged = materialize(parsed.selectExpr("row", broken))
-    tables = {
-        name: judged.where("broken IS NULL").selectExpr("row.*").drop(_UNPARSED),
-        f"{name}_quarantine": judged.where("broken IS NOT NULL").selectExpr("broken.*"),
-    }
+    lines = store.spark.read.text(path).selectExpr("value AS _record", "_metadata.file_path AS _file")
+    row = F.from_json("_record", with_unparsed, {"columnNameOfCorruptRecord": _UNPARSED})
+    # Behind a generator, a line is parsed once and not again for each filter and column.
+    parsed = lines.select("*", F.inline(F.array(row)))
+    reason = f"CASE WHEN {_UNPARSED} IS NOT NULL THEN 'malformed' WHEN `{key}` IS NULL THEN 'no_key' END"
+    accepted = parsed.where(f"{reason} IS NULL").select(*schema.names)
+    broken = parsed.where(f"{reason} IS NOT NULL").selectExpr("_record", "_file", reason)
+    tables = {name: accepted, f"{name}_quarantine": broken.toDF("record", "file", "reason")}
     return LoadedDump(*write_tables(store, tables).values())

@@ -93,12 +93,12 @@ def tree_defects(spark: SparkSession, where: Where) -> DataFrame:
 def inherited_grants(spark: SparkSession, where: Where) -> DataFrame:
     """Hand each direct grant down to the sound projects that inherit it, noting where it came from."""
     projects = _projects(spark, where)
-    # A project that doesn't inherit is cut loose from its parent, so that grants stop above it.
-    inheriting_links = projects.selectExpr("id", "IF(inherit_members = 't', parent_id, NULL) AS parent_id")
-    whole, inheriting = in_parallel(spark, lambda: trace(_links(projects)), lambda: trace(inheriting_links))
+    # Each walk counts the links that it follows before the first project that doesn't inherit.
+    inheriting = "IF(inherit_members = 't' AND parent_id IS NOT NULL, 1L, 0L) AS inheriting"
+    unbroken = "IF(inheriting = depth, inheriting + next_inheriting, inheriting)"
+    ancestry = trace(projects.selectExpr("id", "parent_id", inheriting), inheriting=unbroken)
     direct = projects.selectExpr("id", "inline(direct_grants)", "id AS origin_id").dropna().distinct()
-    held = inheriting.hand_down(direct.join(whole.rooted(), "id", "left_semi"))
-    return held.join(inheriting_links, "id").selectExpr(
+    return ancestry.hand_down(direct.join(ancestry.rooted(), "id", "left_semi"), within="inheriting").selectExpr(
         "id AS project_id",
         "user_id",
         "role_id",

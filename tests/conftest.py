@@ -17,6 +17,7 @@ def spark():
             # The tests are many short queries, which the JVM's optimising compiler only slows down.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             # A zone with daylight saving and a half-hour offset shows any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -89,7 +89,8 @@ def small_desk() -> dict[str, list]:
 
 def _awkward_accounts(chance: random.Random) -> list[tuple]:
     names = [
-        *("Ann Leeward", "ann leeward ", "Anne Leeward", "Ann Leewart", "An Leewardd", "Kit", " Kit Oak", "J.-P. van Dam"),
+        *("Ann Leeward", "ann leeward ", "Anne Leeward", "Ann Leewart", "An Leewardd"),
+        *("Kit", " Kit Oak", "J.-P. van Dam"),
         *("José Ruizman", "JOSÉ RUIZMAN", "Jose Ruizman", "Jose\u0301 Ruizman", "D'Orv Ulm", "N’Bex\u00a0Orv\u2003"),
         *("Tab\tName\t", "Оля Ветрова", "Оля Ветров", "Ann 😀 Leeward", "Ann 😁 Leeward", "Lee, Ann", "Name withheld"),
         *("", " ", "demo", "Demo", "xxxxxxxx", "XXXXXXXX ", "xxxxxxxxx", "Line\nbreak\n", "Names Ake", None),
@@ -184,6 +185,8 @@ def awkward_desk(seed: int = 1) -> dict[str, list]:
     jobs = [(job_id, *fields()) for job_id in (*range(-25, 400), -1000, -1001, 2**53 + 1, 2**63 - 2000)]
     jobs += [(2000 + n, *jobs[n % 4][1:]) for n in range(7)]
     chance.shuffle(jobs)
+    label_ids = [1, 1, 2, 2, *range(1, 12), None]
+    links = [(chance.choice([*user_ids, None, 999]), chance.choice(label_ids)) for _ in range(95)]
     desk = small_desk()
     return desk | {
         "query_type": _numbered("Data", "Bug", "Advice", "Access", "Data", None, "Unused"),
@@ -192,11 +195,8 @@ def awkward_desk(seed: int = 1) -> dict[str, list]:
         "survey": surveys,
         "sweep": sweeps,
         "tg_user": accounts,
-        "tg_group": [*desk["tg_group"], (5, "SysAdmin"), (6, "Client"), (7, "blogger"), (8, None), (9, "admın"), (10, "")],
-        "user_group": [
-            *((chance.choice([*user_ids, None, 999]), chance.choice([1, 1, 2, 2, *range(1, 12), None])) for _ in range(95)),
-            *[(2**40, 4), (2**40, 4), (2**40, 2)],
-        ],
+        "tg_group": [*desk["tg_group"], *enumerate(["SysAdmin", "Client", "blogger", None, "admın", ""], 5)],
+        "user_group": [*links, (2**40, 4), (2**40, 4), (2**40, 2)],
         "job": jobs,
         "job_change": _awkward_changes(chance, jobs, fields),
         "project_tree": awkward_tree(chance),

@@ -37,6 +37,7 @@ def test_a_stream_drains_its_feed(spark, small, tmp_path, capsys):
 
 def test_a_dump_becomes_a_source_table(spark, tmp_path, capsys):
     # The second record is broken on purpose, and made up for the test.
-    (tmp_path / "surveys.jsonl").write_text('{"id": 1, "name": "Alpha"}\n{"id": "two"}\n')
-    assert main(["load-dump", "survey", "--dump", str(tmp_path / "surveys.jsonl"), "--output", str(tmp_path)], spark) == 0
+    dump = tmp_path / "surveys.jsonl"
+    dump.write_text('{"id": 1, "name": "Alpha"}\n{"id": "two"}\n')
+    assert main(["load-dump", "survey", "--dump", str(dump), "--output", str(tmp_path)], spark) == 0
     assert "1 records accepted, 1 quarantined" in capsys.readouterr().out

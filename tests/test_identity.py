@@ -44,7 +44,8 @@ REPAIRS = {
 
 def test_names_are_repaired(spark, tmp_path):
     accounts = [{"user_id": n, "display_name": name} for n, name in enumerate(REPAIRS)]
-    repaired = {row.display_name: row for row in repair_names(spark, write_inputs(tmp_path, tg_user=accounts)).collect()}
+    source = write_inputs(tmp_path, tg_user=accounts)
+    repaired = {row.display_name: row for row in repair_names(spark, source).collect()}
     assert {name: (row.firstname, row.lastname, row.remark) for name, row in repaired.items()} == REPAIRS
     assert repaired["Ann Lee"].repairs == ""
     assert repaired["Lee Ann"].repairs == "word_order"

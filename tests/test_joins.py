@@ -80,6 +80,13 @@ def test_every_entity_gets_every_option_without_a_cross_join(spark, option_count
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(executed_plan(assigned).split())
 
 
+def test_the_copies_of_one_row_come_from_many_tasks(spark):
+    times = {"none": 0, "one": 1, "many": 30 * joins.SHORT_LIST_ROWS + 1}
+    repeated = joins.repeat_rows(frame(spark, "name string, times long", list(times.items())), "times")
+    assert_rows(repeated, [(name,) for name, count in times.items() for _ in range(count)])
+    assert largest_partition_share(repeated) < 0.4
+
+
 def test_transitions_join_different_states_both_ways(spark):
     moves = joins.transition_pairs(spark.range(4), frame(spark, "scope string", [("x",), ("y",)]), "old", "new")
     assert_rows(moves, [(scope, *move) for scope in "xy" for move in itertools.permutations(range(4), 2)])
@@ -97,7 +104,8 @@ def test_labels_keep_repeats_and_skip_nulls(spark):
 
 
 def test_the_picked_row_keeps_its_nulls(spark):
-    versions = frame(spark, "id long, day long, n long, text string", [(1, 1, 9, "old"), (1, 2, 1, "x"), (1, 2, 2, None)])
+    rows = [(1, 1, 9, "old"), (1, 2, 1, "x"), (1, 2, 2, None)]
+    versions = frame(spark, "id long, day long, n long, text string", rows)
     assert_rows(pick_per_key(versions, ["id"], ["day", "n"]), [(1, 2, 2, None)])
     assert_rows(pick_per_key(versions, ["id"], ["day", "n"], last=False), [(1, 1, 9, "old")])
 

@@ -57,7 +57,12 @@ def labelled_job(job_id: int, label: int, topic: str | None) -> dict:
 
 @pytest.mark.parametrize(
     ("job", "proposal"),
-    [(predict_query_type, [1]), (predict_severity, [1, 1.0]), (suggest_assignee, [1, None, None]), (estimate_close_time, [24])],
+    [
+        (predict_query_type, [1]),
+        (predict_severity, [1, 1.0]),
+        (suggest_assignee, [1, None, None]),
+        (estimate_close_time, [24]),
+    ],
 )
 def test_only_train_jobs_shape_a_model(spark, tmp_path, job, proposal):
     others = [labelled_job(5, 2, "held out"), labelled_job(-10, 2, "held out"), {"id": 2}]

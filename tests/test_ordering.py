@@ -14,7 +14,8 @@ from tests.helpers import assert_rows, frame, largest_partition_share, settings,
 def test_numbers_follow_the_order_however_the_input_is_split(spark, either_plan, partitions):
     chance = random.Random(partitions)
     rows = [(chance.choice([None, "", "a", "a", "a", "\uffff", "😀"]), n) for n in chance.sample(range(-300, 300), 400)]
-    numbered = number_rows(frame(spark, "text string, n long", rows).repartition(partitions), ["text", "n"], "id", 2**40)
+    split = frame(spark, "text string, n long", rows).repartition(partitions)
+    numbered = number_rows(split, ["text", "n"], "id", after=2**40)
     in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0] or "", row[1]))
     assert numbered.total == 400
     assert_rows(numbered.rows, [(*row, place) for place, row in enumerate(in_order, 2**40 + 1)])

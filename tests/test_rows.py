@@ -71,4 +71,5 @@ def test_clones_need_a_template(listed):
 
 def test_a_row_takes_every_branch_that_it_meets(listed):
     branches = [(F.expr("position <= 2"), {"side": "low"}), (F.expr("position >= 2"), {"side": F.col("name")})]
-    assert_rows(rows.route_and_union(listed, branches).select("id", "side"), [(1, "low"), (2, "low"), (2, " "), (3, "")])
+    routed = rows.route_and_union(listed, branches)
+    assert_rows(routed.select("id", "side"), [(1, "low"), (2, "low"), (2, " "), (3, "")])

@@ -64,7 +64,8 @@ def test_a_dump_comes_back_unchanged_and_broken_records_are_set_aside(spark, awk
     long_text = "\ufeff\0\x85\u2028 long " * 20_000
     jobs = jobs.unionByName(frame(spark, "id long, topic string", [(9000, long_text)]), allowMissingColumns=True)
     # These records are broken on purpose, and made up for the test.
-    broken = {'{"id":"x7"}': "malformed", '{"id":7.5}': "malformed", '{"id":7,"to': "malformed", "{}": "no_key"}
+    malformed = ['{"id":"x7"}', '{"id":7.5}', '{"id":7,"to', '{"id":7,"sweep_id":"x"}']
+    broken = dict.fromkeys(malformed, "malformed") | dict.fromkeys(["{}", ""], "no_key")
     dump = str(tmp_path / "dump")
     write_dump(dump_records(jobs).union(frame(spark, "record string", [(line,) for line in broken])), dump)
     loaded = load_dump(dump, SOURCE["job"], store, "job")

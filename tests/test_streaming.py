@@ -102,8 +102,12 @@ def test_a_late_change_replaces_the_transition_that_it_splits(deliver):
     # In the snapshot, job 5 has status 1.
     first = [change(1, 5, at(5), status_id=3), change(2, 99, at(1), status_id=2), change(3, 99, at(2), status_id=3)]
     late = [
-        *(first[0], change(4, 5, at(4), status_id=2), change(5, 5, at(6), "delete"), change(6, 5, at(7), status_id=None)),
-        *(change(7, 99, at(3), status_id=2), change(8, 99, at(3), status_id=3)),
+        first[0],
+        change(4, 5, at(4), status_id=2),
+        change(5, 5, at(6), "delete"),
+        change(6, 5, at(7), status_id=None),
+        change(7, 99, at(3), status_id=2),
+        change(8, 99, at(3), status_id=3),
     ]
     assert_rows(deliver(StatusTransitions, first, late).result(), [(1, 2, 1, 1), (2, 3, 3, 2), (3, 2, 1, 1)])
 
