@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deskferry.functions.text import has_text
 from deskferry.functions.times import parse_time
 from deskferry.operators.hierarchy import roll_up
-from deskferry.operators.joins import join_summary
+from deskferry.operators.joins import join_summary, lookup_join
 from deskferry.plans.issues import NEW_KEYS, answered_jobs, job_matches, with_updated_text
 from deskferry.plans.migration import Migration
 from deskferry.workspace import Where
@@ -77,7 +77,8 @@ def reconcile_by_survey(spark: SparkSession, where: Where) -> DataFrame:
     }
     per_sweep = outcomes.groupBy("sweep_id").agg(*map(F.expr, counts.values())).toDF("sweep_id", *counts)
     surveys = migration.source["survey"].toDF("survey_id", "survey_name")
-    homes = migration.source["sweep"].selectExpr("id AS sweep_id", "survey_id").join(surveys, "survey_id")
+    sweeps = migration.source["sweep"].selectExpr("id AS sweep_id", "survey_id")
+    homes = lookup_join(sweeps, "sweep_id", {"survey_id": surveys})
     listed = per_sweep.join(homes, "sweep_id", "left").unionByName(surveys, allowMissingColumns=True)
     return listed.groupBy(*surveys.columns).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
 

@@ -96,12 +96,19 @@ def access_changes(spark: SparkSession, where: Where) -> DataFrame:
 
 
 def trace_grants(grants: DataFrame) -> DataFrame:
-    """Follow ``inherited_from`` from every grant to the direct grant at the end of its chain."""
-    chains = trace(grants.selectExpr("id", "inherited_from AS parent_id", "user_id", "project_id", "role_id")).rooted()
-    direct = grants.where("inherited_from IS NULL").selectExpr("id AS top", "user_id AS group_id")
-    return lookup_join(chains, "id", {"top": materialize(direct)}).selectExpr(
-        "id AS grant_id", "user_id", "project_id", "role_id", "top AS direct_grant_id", "group_id", "depth AS hops"
-    )
+    """Follow ``inherited_from`` from every stored grant to the direct grant at the end of its chain.
+
+    Most grants have no heir. Only the others are traced, and each heir looks up the one above it.
+    """
+    links = grants.selectExpr("id", "inherited_from AS parent_id")
+    with_heirs = materialize(links.join(links.selectExpr("parent_id AS id").distinct(), "id", "left_semi"))
+    direct = grants.where("inherited_from IS NULL")
+    above = trace(with_heirs).rooted().selectExpr("id AS inherited_from", "top AS direct_grant_id", "depth + 1 AS hops")
+    groups = direct.selectExpr("id AS direct_grant_id", "user_id AS group_id")
+    above = materialize(above.join(groups, "direct_grant_id"))
+    own = ["id AS grant_id", "user_id", "project_id", "role_id"]
+    heirs = lookup_join(grants, "id", {"inherited_from": above}).selectExpr(*own, "direct_grant_id", "group_id", "hops")
+    return heirs.union(direct.selectExpr(*own, "id", "user_id", "0L"))
 
 
 def grant_provenance(spark: SparkSession, where: Where) -> DataFrame:

@@ -14,24 +14,19 @@ from pyspark.sql.types import BooleanType
 
 from deskferry.changes.feed import CHANGE_ORDER, IS_DELETE, surviving_jobs, winning_changes
 from deskferry.concurrency import in_parallel
+from deskferry.operators.joins import transition_pairs
 from deskferry.operators.merge import differing_columns, replace_rows
 from deskferry.operators.ordering import OrderedGroups, assign_keys, following, previous, sum_before
 from deskferry.plans import issues
 from deskferry.plans.migration import Migration
 from deskferry.rules import Rules
 from deskferry.scratch import materialize
-from deskferry.sources.schemas import JOB_FIELDS, LONG, TARGET, TEXT, table
+from deskferry.sources.schemas import ISSUE_FIELDS, JOB_FIELDS, LONG, TEXT, table
 from deskferry.sources.store import NumberedParts
 from deskferry.workspace import Where, Workspace
 
 CURRENT_JOBS = table(id=LONG, **JOB_FIELDS, last_change_id=LONG)
-CURRENT_ISSUES = table(
-    id=LONG,
-    job_id=LONG,
-    **{name: TARGET["issues"][name].dataType for name in issues.ISSUE_FIELDS},
-    needs_review=BooleanType(),
-    outcome=TEXT,
-)
+CURRENT_ISSUES = table(id=LONG, job_id=LONG, **ISSUE_FIELDS, needs_review=BooleanType(), outcome=TEXT)
 
 
 def _newest(versions: NumberedParts, start: Callable[[], DataFrame]) -> tuple[int, DataFrame]:
@@ -86,7 +81,7 @@ def merge_issues(
     """The stored issues after the winning changes, each with its ``outcome``. Only changed jobs are mapped again."""
     jobs = surviving_jobs(winners)
     mapped = issues.lossless_keys(jobs, summaries).join(issues.lossless_content(jobs, rules), "job_id")
-    values = f"struct({', '.join(issues.ISSUE_FIELDS)}, needs_review)"
+    values = f"struct({', '.join(ISSUE_FIELDS)}, needs_review)"
     earlier = stored.selectExpr("job_id", "id", f"{values} AS before").join(winners, "job_id", "left_semi")
     outcome = f"CASE WHEN id IS NULL THEN 'inserted' WHEN before <=> {values} THEN 'unchanged' ELSE 'updated' END"
     paired = mapped.join(earlier, "job_id", "left")
@@ -133,3 +128,15 @@ def status_periods(jobs: DataFrame, changes: DataFrame) -> DataFrame:
 def job_status_history(spark: SparkSession, where: Where) -> DataFrame:
     """Rebuild who held each job in which status and when, so that this history survives the cut-over."""
     return status_periods(*Workspace(spark, where).source.open("job", "job_change"))
+
+
+def transition_usage(spark: SparkSession, where: Where) -> DataFrame:
+    """List every possible change of status with how often it was made, to see which a workflow could forbid."""
+    jobs, changes, statuses = Workspace(spark, where).source.open("job", "job_change", "job_status")
+    later = changes.where(f"NOT {IS_DELETE}").selectExpr("job_id", *CHANGE_ORDER, "status_id").distinct()
+    first = jobs.selectExpr("id AS job_id", "NULL", "NULL", "status_id")
+    history = later.union(first.join(changes.select("job_id").distinct(), "job_id", "left_semi"))
+    steps = OrderedGroups.of(history, ["job_id"], CHANGE_ORDER).with_columns(status_before=previous("status_id"))
+    move = ["old_status_id", "new_status_id"]
+    made = steps.rows().groupBy("status_before", "status_id").count().toDF(*move, "transitions")
+    return transition_pairs(statuses, *move).join(made, move, "left").fillna({"transitions": 0})

@@ -19,7 +19,7 @@ from deskferry.plans import jobs as stage_jobs
 from deskferry.plans import steps, threads
 from deskferry.plans.run import ChangedInputsError, run_migration
 from deskferry.rules import Rules
-from deskferry.scratch import discard_scratch
+from deskferry.scratch import discard_scratch, materialize
 from deskferry.session import get_session
 from deskferry.sources.dump import load_dump
 from deskferry.sources.schemas import SOURCE
@@ -65,8 +65,11 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     result = batch_jobs()[options.job](spark, _setup(options))
-    if options.output:
-        result = TableStore(spark, options.output).write(f"reports/{options.job}", result)
+    if options.report:
+        result.write.parquet(options.report)
+        result = spark.read.parquet(options.report)
+    elif "passed" in result.columns:
+        result = materialize(result)
     result.show(options.rows, truncate=60)
     return 1 if "passed" in result.columns and not result.where("NOT passed").isEmpty() else 0
 
@@ -100,8 +103,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name all jobs and streams")
     command("migrate", _migrate, "write the 14 target tables, or those that a stopped run left out")
 
-    run = command("run", _run, "run one job; its result is also stored under OUTPUT/reports", needs_output=False)
+    run = command("run", _run, "run one job and print the start of its result", needs_output=False)
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
+    run.add_argument("--report", help="new folder in which to store the whole result")
     run.add_argument("--rows", type=int, default=40, help="how many rows of the result to print")
 
     stream = command("stream", _stream, "follow arriving export files")

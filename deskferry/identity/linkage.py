@@ -21,6 +21,7 @@ from deskferry.identity.duplicates import SHORTEST_COMPARED_NAME
 from deskferry.identity.names import tidy_names
 from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.components import connected_components, star_edges
+from deskferry.operators.joins import lookup_join
 from deskferry.operators.ordering import Numbered, number_rows
 from deskferry.operators.similarity import one_edit_pairs
 from deskferry.rules import Rules
@@ -116,8 +117,9 @@ def compare(pairs: DataFrame, accounts: Numbered) -> DataFrame:
 
     That is the logarithm of the chance that two strangers would share the values that they share.
     """
-    sides = pairs.join(accounts.rows.selectExpr("id AS other_id", "struct(*) AS other"), "other_id")
-    sides = sides.join(accounts.rows.selectExpr("id", "struct(*) AS one"), "id")
+    described = materialize(accounts.rows.join(_holders(accounts.rows), "id", "left")).selectExpr("id", "struct(*)")
+    sides = lookup_join(pairs, "id", {"other_id": described.toDF("other_id", "other")})
+    sides = sides.join(described.toDF("id", "one"), "id")
     outcomes = {
         field: f"CASE one.{field} = other.{field} WHEN true THEN 'same' WHEN false THEN 'different' END"
         for field in STARTING_SHARES
@@ -126,7 +128,7 @@ def compare(pairs: DataFrame, accounts: Numbered) -> DataFrame:
     compared = sides.withColumns({field: F.expr(outcome) for field, outcome in outcomes.items()})
 
     def share(field: str, less: float = 0) -> str:
-        return f"(coalesce(holders.{field}, 1) - {less}D) / {max(accounts.total, 1)}"
+        return f"(greatest(one.holders.{field}, other.holders.{field}, 1) - {less}D) / {max(accounts.total, 1)}"
 
     namesake = f"{share('given')} * {share('family')}"
     chances = [
@@ -135,8 +137,7 @@ def compare(pairs: DataFrame, accounts: Numbered) -> DataFrame:
         f"IF(sweep = 'same', {share('sweep')}, 1)",
         f"IF(name IN ('same', 'near'), {namesake}, 1)",
     ]
-    counted = compared.join(_holders(accounts.rows), "id", "left")
-    return counted.selectExpr("id", "other_id", *STARTING_SHARES, f"ln({' * '.join(chances)}) AS log_coincidence")
+    return compared.selectExpr("id", "other_id", *STARTING_SHARES, f"ln({' * '.join(chances)}) AS log_coincidence")
 
 
 def _learned_shares(outcomes: pd.Series, matches: np.ndarray, guesses: dict[str, float]) -> dict[str, float]:
@@ -172,7 +173,7 @@ def link_people_learned(spark: SparkSession, where: Where, threshold: float = 0.
     workspace = Workspace(spark, where)
     source_accounts, jobs = workspace.source.open("tg_user", "job")
     accounts = describe_accounts(source_accounts, workspace.preset("users"), jobs, workspace.rules)
-    compared = materialize(compare(candidate_pairs(accounts.rows), accounts))
+    compared = materialize(compare(materialize(candidate_pairs(accounts.rows)), accounts))
     model = fit_link_model(compared, accounts.total)
     links = compared.withColumn("probability", model.probability()).where(F.col("probability") >= threshold)
     ids = accounts.rows.selectExpr("id", "user_id", "target_user_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.ancestry import trace
+from deskferry.operators.joins import lookup_join
 from deskferry.scratch import checkpoint, materialize, measured
 
 
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         forest = materialize(ends.groupBy("id").agg(F.expr("min(lower) AS parent_id")))
         roots = trace(forest).walks.selectExpr("id", "top AS component")
         contractions.append(roots)
-        moved = edges.join(roots.toDF("high", "a"), "high").join(roots.toDF("low", "b"), "low")
+        moved = lookup_join(edges, "high", {"low": roots.toDF("low", "b")}).join(roots.toDF("high", "a"), "high")
         edges, remaining = _store_edges(moved.selectExpr("a", "b"))
     components = contractions.pop() if contractions else edges.toDF("id", "component")
     for roots in reversed(contractions):

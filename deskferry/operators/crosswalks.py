@@ -9,7 +9,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.operators.joins import fan_out_join, join_summary, lookup_join
+from deskferry.operators.aggregates import with_group_totals
+from deskferry.operators.joins import fan_out_join, lookup_join
+from deskferry.operators.rows import union_all
 
 # A source expression and a target expression. Two rows match if these are equal and not null.
 MatchRule = tuple[Column | str, Column | str]
@@ -63,10 +65,12 @@ class Crosswalk:
         """
         rule_sets = [met for size in range(1, len(self.keys) + 1) for met in combinations(self.keys, size)]
         probes = f"posexplode({self._probes(rule_sets)}) AS (rule_set, probe)"
-        targets = self.target.selectExpr("new_id", probes).where("probe IS NOT NULL").groupBy("probe")
-        targets = targets.agg(F.expr("count(1) AS targets"), F.expr("min(new_id) AS lowest"))
+        # A source row without any key keeps one null probe, so that it still gets its row.
         sources = self.source.selectExpr("old_id", probes).where("probe IS NOT NULL OR rule_set = 0")
-        found = join_summary(sources, targets, "probe", "left")
+        both = union_all([sources, self.target.selectExpr("new_id", probes).where("probe IS NOT NULL")])
+        totals = ["count(new_id) AS targets", "min(new_id) AS lowest"]
+        counted = with_group_totals(both, "old_id", ["probe"], totals, having="targets > 0", how="left")
+        found = counted.where("old_id IS NOT NULL")
         if len(rule_sets) == 1:
             return found.selectExpr("old_id", "coalesce(targets, 0) AS matches", "lowest AS new_id")
         signs = ", ".join("1" if len(met) % 2 else "-1" for met in rule_sets)

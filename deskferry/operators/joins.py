@@ -20,6 +20,8 @@ SAMPLE_ROWS_PER_TASK = 200
 TILE_ROWS = 256
 # No array that rows are expanded by is longer than this.
 SHORT_LIST_ROWS = 10_000
+# Rows that are about to be multiplied by more than this are first shared among all tasks.
+LOCAL_GROWTH = 16
 
 
 def task_count(spark: SparkSession) -> int:
@@ -131,17 +133,18 @@ def assign_all(entities: DataFrame, options: DataFrame, option_count: int | None
     """Give every entity every option: the columns of both, one row per combination.
 
     The options are counted first, unless the caller knows their number. A short list becomes one
-    array that each entity row is expanded by, without a shuffle. A longer one is cut into such
-    arrays, and every entity is joined to each of them by its number.
+    array that each entity row is expanded by. A longer one is cut into such arrays, and every
+    entity is joined to each of them by its number. Either way the combinations are never shuffled.
     """
     option_count = options.count() if option_count is None else option_count
     packed = options.selectExpr("struct(*) AS _option")
     listed = F.expr("collect_list(_option) AS _options")
+    tasks = task_count(entities.sparkSession)
     if option_count <= SHORT_LIST_ROWS:
+        entities = entities.repartition(tasks) if option_count > LOCAL_GROWTH else entities
         return entities.select("*", F.inline(packed.agg(listed).scalar()))
     list_count = ceil(option_count / SHORT_LIST_ROWS)
     # Every list is offered in several copies, so that a few lists still keep all tasks busy.
-    tasks = task_count(entities.sparkSession)
     copies = ceil(8 * tasks / list_count)
     numbered = number_rows(packed, ["_option"], "_place").rows
     lists = numbered.groupBy(F.expr(f"int(_place % {list_count}) AS _list")).agg(listed)
@@ -158,8 +161,10 @@ def attach_lookup(rows: DataFrame, lookup: DataFrame, where: Column, alias: str,
     return assign_all(rows, lookup.where(where).selectExpr(f"`{key}` AS `{alias}`"))
 
 
-def transition_pairs(states: DataFrame, scopes: DataFrame, old: str, new: str) -> DataFrame:
-    """For each scope, every move from one state ``id`` to another, as the columns ``old`` and ``new``."""
+def transition_pairs(states: DataFrame, old: str, new: str, scopes: DataFrame | None = None) -> DataFrame:
+    """Every move from one state ``id`` to another, as the columns ``old`` and ``new``; once per scope, if given."""
     state_count = states.count()
-    starts = assign_all(scopes, states.selectExpr(f"id AS `{old}`"), state_count)
+    starts = states.selectExpr(f"id AS `{old}`")
+    if scopes is not None:
+        starts = assign_all(scopes, starts, state_count)
     return assign_all(starts, states.selectExpr(f"id AS `{new}`"), state_count).where(f"`{old}` != `{new}`")

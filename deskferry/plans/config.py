@@ -15,11 +15,13 @@ from deskferry.operators.rows import (
     update_where,
 )
 from deskferry.rules import Rules
+from deskferry.sources.schemas import TARGET
+from deskferry.sources.tables import empty_table
 
 
 def build_settings(spark: SparkSession, rules: Rules) -> DataFrame:
     """The target starts without settings and gets those of the rules."""
-    empty = spark.range(0).selectExpr("string(NULL) AS name", "string(NULL) AS value")
+    empty = empty_table(spark, TARGET["settings"])
     return append_literals(empty, [{"name": name, "value": value} for name, value in rules.settings.items()])
 
 
@@ -65,5 +67,5 @@ def open_statuses(statuses: DataFrame) -> DataFrame:
 def build_workflows(trackers: DataFrame, statuses: DataFrame, roles: DataFrame, rules: Rules) -> DataFrame:
     """Allow managers every change of status on every added tracker."""
     scopes = attach_lookup(added_trackers(trackers, rules), roles, F.col("name") == rules.manager_role, "role_id")
-    transitions = transition_pairs(statuses, scopes, "old_status_id", "new_status_id")
+    transitions = transition_pairs(statuses, "old_status_id", "new_status_id", scopes)
     return transitions.withColumn("type", F.lit(rules.workflow_type))

@@ -19,7 +19,7 @@ from deskferry.operators.lineage import embed_lineage, extract_lineage, join_on_
 from deskferry.operators.ordering import number_rows
 from deskferry.operators.rows import filter_missing, first_branch, project_rows
 from deskferry.rules import Rules
-from deskferry.sources.schemas import TARGET
+from deskferry.sources.schemas import ISSUE_FIELDS
 
 # Each foreign key of a job and the one that it becomes, in the order that breaks ties between ids.
 NEW_KEYS = {
@@ -31,8 +31,6 @@ NEW_KEYS = {
     "assignee_id": "assigned_to_id",
 }
 
-# The columns that an issue takes from its job.
-ISSUE_FIELDS = [name for name in TARGET["issues"].names if name not in ("id", "lft", "rgt")]
 TRACED_ISSUE_COLUMNS = ["id", "job_id", *ISSUE_FIELDS, "lft", "rgt"]
 LOSSLESS_ISSUE_COLUMNS = ["id", "job_id", *ISSUE_FIELDS, "needs_review"]
 

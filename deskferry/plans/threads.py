@@ -45,8 +45,8 @@ def migration_waves(spark: SparkSession, where: Where, waves: int = 10) -> DataF
     threads = materialize(find_threads(jobs))
     # A thread takes its place in the queue through its first job, with the weight of all its jobs.
     firsts = jobs.selectExpr("id AS job_id").join(threads, "job_id", "left").where("coalesce(thread_id = job_id, true)")
-    units = firsts.selectExpr("job_id AS thread_id", "coalesce(job_count, 1) AS size")
-    queued = OrderedGroups.of(units, [], ["thread_id"]).with_columns(jobs_before=sum_before("size")).rows()
+    units = firsts.selectExpr("job_id AS thread_id", "coalesce(job_count, 1) AS size", "1 AS queue")
+    queued = OrderedGroups.of(units, ["queue"], ["thread_id"]).with_columns(jobs_before=sum_before("size")).rows()
     wave = f"jobs_before * {waves:d} DIV total + 1 AS wave"
     placed = materialize(with_total_count(queued, "total", counted=jobs).selectExpr("thread_id", "size", wave))
     threaded = lookup_join(threads, "job_id", {"thread_id": placed.where("size > 1")})

@@ -66,6 +66,21 @@ SIDE_INPUTS = {
     ),
 }
 
+# Everything that an issue takes from its job.
+ISSUE_FIELDS = {
+    "tracker_id": LONG,
+    "project_id": LONG,
+    "subject": TEXT,
+    "description": TEXT,
+    "status_id": LONG,
+    "assigned_to_id": LONG,
+    "priority_id": LONG,
+    "author_id": LONG,
+    "created_on": TIME,
+    "updated_on": TIME,
+    "start_date": TEXT,
+}
+
 # The issue tracker's tables that the migration writes.
 TARGET = {
     "settings": table(name=TEXT, value=TEXT),
@@ -80,22 +95,7 @@ TARGET = {
     "groups_users": table(group_id=LONG, user_id=LONG),
     "members": table(id=LONG, user_id=LONG, project_id=LONG),
     "member_roles": table(id=LONG, member_id=LONG, role_id=LONG, inherited_from=LONG),
-    "issues": table(
-        id=LONG,
-        tracker_id=LONG,
-        project_id=LONG,
-        subject=TEXT,
-        description=TEXT,
-        status_id=LONG,
-        assigned_to_id=LONG,
-        priority_id=LONG,
-        author_id=LONG,
-        created_on=TIME,
-        updated_on=TIME,
-        start_date=TEXT,
-        lft=LONG,
-        rgt=LONG,
-    ),
+    "issues": table(id=LONG, **ISSUE_FIELDS, lft=LONG, rgt=LONG),
     "journals": table(journalized_id=LONG, journalized_type=TEXT, user_id=LONG, notes=TEXT, created_on=TIME),
 }
 

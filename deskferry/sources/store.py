@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from deskferry.concurrency import in_parallel
 from deskferry.sources.folder import Folder
+from deskferry.sources.tables import empty_table
 
 
 class TableStore:
@@ -87,7 +88,8 @@ class NumberedParts:
         """The rows of the given parts, or of all."""
         numbers = self.numbers() if numbers is None else numbers
         paths = [self._store.folder.path(self._part(number)) for number in numbers]
-        return self._store.spark.read.schema(self.schema).parquet(*paths)
+        spark = self._store.spark
+        return spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(spark, self.schema)
 
     def read_before(self, number: int) -> DataFrame:
         """The rows of all earlier parts, which a repeated batch finds just as its first attempt did."""

@@ -67,6 +67,12 @@ class TableSet(Mapping[str, DataFrame]):
         return self.spark.read.schema(declared).parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the planner knows to have no rows."""
+    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
+    return spark.range(0).limit(0).selectExpr(*nulls)
+
+
 def require_tables(*needed: tuple[TableSet, Iterable[str]]) -> None:
     """Open the named tables of each set, and raise one error that lists every problem."""
 

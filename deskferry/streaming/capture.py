@@ -55,7 +55,7 @@ class NewNotes(StreamJob):
         snapshot = self.workspace.jobs.selectExpr("id AS job_id", "resolution")
         new = answered.join(matching(snapshot, answered, ["job_id"]), snapshot.columns, "left_anti")
         notes = new.selectExpr("change_id", "job_id", "logger_id", "resolution AS notes", "changed_at AS noted_at")
-        notes = notes.withColumn("digest", row_identity(["notes"]))
+        notes = checkpoint(notes.withColumn("digest", row_identity(["notes"])))
         self.notes.keep_winners(batch_id, notes, ["noted_at", "change_id"], last=False)
 
     def result(self) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskferry.operators.ordering import highest_key
 from deskferry.plans.issues import build_issues, build_journals, number_issues
-from deskferry.sources.schemas import LONG, TARGET, table
+from deskferry.sources.schemas import ISSUE_FIELDS, LONG, TARGET, table
 from deskferry.streaming.base import StreamJob
 from deskferry.workspace import Where
 
-TRACED_ISSUES = table(**{"id": LONG, "job_id": LONG} | {field.name: field.dataType for field in TARGET["issues"]})
+TRACED_ISSUES = table(id=LONG, job_id=LONG, **ISSUE_FIELDS, lft=LONG, rgt=LONG)
 
 
 class IssueMigration(StreamJob):

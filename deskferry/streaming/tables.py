@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from deskferry.operators.aggregates import pick_per_key
 from deskferry.operators.joins import join_summary
 from deskferry.operators.merge import replace_rows
+from deskferry.scratch import checkpoint
 from deskferry.sources.store import NumberedParts, TableStore
 
 
@@ -82,6 +83,6 @@ class KeyedTable:
     def add(self, batch_id: int, increments: DataFrame) -> None:
         """Add the rows to the stored ones, column by column; all but the keys are numbers."""
         sums = [F.expr(f"sum({name}) AS {name}") for name in self._columns if name not in self._keys]
-        increments = increments.groupBy(*self._keys).agg(*sums)
+        increments = checkpoint(increments.groupBy(*self._keys).agg(*sums))
         stored = pick_per_key(self._versions(batch_id, increments), self._keys, ["_batch"]).drop("_batch")
         self.upsert(batch_id, stored.unionByName(increments).groupBy(*self._keys).agg(*sums))

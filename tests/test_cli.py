@@ -16,10 +16,14 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_runs_under_given_rules_and_stores_its_report(spark, small, tmp_path):
     (tmp_path / "rules.json").write_text('{"in_house_mail": "@example.org"}')
-    command = ["run", "in_house_accounts", "--source", small, "--output", str(tmp_path)]
+    command = ["run", "in_house_accounts", "--source", small, "--report", str(tmp_path / "report")]
     assert main([*command, "--rules", str(tmp_path / "rules.json")], spark) == 0
-    assert_rows(spark.read.parquet(str(tmp_path / "reports/in_house_accounts.parquet")).select("user_id"), [(5,)])
-    assert main(command, spark) == 2
+    assert_rows(spark.read.parquet(str(tmp_path / "report")).select("user_id"), [(5,)])
+
+
+def test_a_written_table_is_not_replaced(spark, small, tmp_path):
+    command = ["run", "migrate_people", "--source", small, "--output", str(tmp_path)]
+    assert [main(command, spark), main(command, spark)] == [0, 2]
 
 
 def test_the_exit_status_tells_failed_checks_from_unfit_inputs(spark, small, awkward, tmp_path, capsys):

@@ -80,6 +80,11 @@ def test_every_entity_gets_every_option_without_a_cross_join(spark, option_count
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(executed_plan(assigned).split())
 
 
+def test_a_few_entities_with_many_options_are_shared_between_tasks(spark):
+    options = spark.range(500).toDF("option")
+    assert largest_partition_share(joins.assign_all(spark.range(0, 80, 1, 1), options)) < 0.2
+
+
 def test_the_copies_of_one_row_come_from_many_tasks(spark):
     times = {"none": 0, "one": 1, "many": 30 * joins.SHORT_LIST_ROWS + 1}
     repeated = joins.repeat_rows(frame(spark, "name string, times long", list(times.items())), "times")
@@ -88,7 +93,7 @@ def test_the_copies_of_one_row_come_from_many_tasks(spark):
 
 
 def test_transitions_join_different_states_both_ways(spark):
-    moves = joins.transition_pairs(spark.range(4), frame(spark, "scope string", [("x",), ("y",)]), "old", "new")
+    moves = joins.transition_pairs(spark.range(4), "old", "new", frame(spark, "scope string", [("x",), ("y",)]))
     assert_rows(moves, [(scope, *move) for scope in "xy" for move in itertools.permutations(range(4), 2)])
 
 

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from deskferry.operators.ordering import OrderedGroups, assign_keys, following, number_rows, previous, sum_before
-from tests.helpers import assert_rows, frame, largest_partition_share, settings, tuples
+from tests.helpers import assert_rows, executed_plan, frame, largest_partition_share, settings, tuples
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -26,6 +26,16 @@ def test_equal_rows_get_different_numbers(spark, as_if_large):
     assert_rows(numbered.rows, [(1 + place // 20, place + 1) for place in range(40)])
 
 
+def test_numbers_are_stored_and_never_computed_again(spark, as_if_large):
+    # Every evaluation of this column gives other values, and so would give another order.
+    unstable = spark.range(200).selectExpr("id AS n", "reflect('java.util.UUID', 'randomUUID') AS token")
+    numbered = number_rows(unstable, ["token"], "id").rows
+    assert "Exchange" not in executed_plan(numbered)
+    assert "ReliableCheckpointRDD" in numbered.rdd.toDebugString().decode()
+    assert_rows(numbered.select("id"), [(n,) for n in range(1, 201)])
+    assert_rows(numbered.select("n", "id"), tuples(numbered.select("n", "id")))
+
+
 def test_keys_follow_the_highest_existing_one(spark):
     new = frame(spark, "name string", [("b",), ("a",)])
     assert_rows(assign_keys(new, frame(spark, "id long", [(-9,), (-5,)]), ["name"]), [("a", -4), ("b", -3)])
