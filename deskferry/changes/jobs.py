@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType
 
 from deskferry.changes.feed import CHANGE_ORDER, IS_DELETE, surviving_jobs, winning_changes
 from deskferry.concurrency import in_parallel
-from deskferry.operators.joins import transition_pairs
+from deskferry.operators.expansion import transition_pairs
 from deskferry.operators.merge import differing_columns, replace_rows
 from deskferry.operators.ordering import OrderedGroups, assign_keys, following, previous, sum_before
 from deskferry.plans import issues

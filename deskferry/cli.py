@@ -53,9 +53,15 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _read_rules(path: str) -> Rules:
+    try:
+        return Rules(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, ValueError, TypeError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error
+
+
 def _setup(options: argparse.Namespace) -> Setup:
-    overrides = json.loads(options.rules.read_text(encoding="utf-8")) if options.rules else {}
-    return Setup(options.source, options.target, options.output, Rules(**overrides))
+    return Setup(options.source, options.target, options.output, options.rules)
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -68,10 +74,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.report:
         result.write.parquet(options.report)
         result = spark.read.parquet(options.report)
-    elif "passed" in result.columns:
-        result = materialize(result)
-    result.show(options.rows, truncate=60)
-    return 1 if "passed" in result.columns and not result.where("NOT passed").isEmpty() else 0
+    if "passed" not in result.columns:
+        result.show(options.rows, truncate=60)
+        return 0
+    checks = materialize(result)
+    checks.orderBy("passed", "check_name").show(options.rows, truncate=False)
+    return 0 if checks.where("NOT passed").isEmpty() else 1
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -96,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--source", required=True, help="folder with the help desk's tables")
         added.add_argument("--target", help="folder with target_base (default: the source folder)")
         added.add_argument("--output", required=needs_output, help="folder for the written tables")
-        added.add_argument("--rules", type=Path, help="JSON file with the rules that differ from the defaults")
+        added.add_argument("--rules", type=_read_rules, default=Rules(), help="JSON file with rules to override")
         added.set_defaults(action=action)
         return added
 

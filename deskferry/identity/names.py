@@ -36,7 +36,7 @@ def _capitalized(text: Column) -> Column:
 def _spelling_rules() -> list[Rewrite]:
     """Repairs that need nothing but the name itself, in order."""
     return [
-        _replacing("title", rf"\A(?:(?:{TITLES})\.? )+", ""),
+        _replacing("title", rf"\A(?:(?:{TITLES})\.? ){{1,4}}", ""),
         _replacing("digits", r"(?<=\p{L})[0-9]+(?= |\z)", ""),
         _replacing("comma_order", r"\A([^,]+?) ?, ?([^,]+)\z", "$2 $1"),
         _replacing("glued_words", r"\A([^ ]*\p{Ll}{3})(\p{Lu}\p{Ll}+)\z", "$1 $2"),
@@ -74,7 +74,7 @@ def tidy_names(accounts: DataFrame, rules: Rules) -> DataFrame:
     spelled = rewrite_labels(flagged, "_name", _spelling_rules(), fired="_fired")
     from_particle = f"size(split(regexp_extract(_name, r' ((?i:{PARTICLES}) .+)', 1), ' '))"
     counted = spelled.selectExpr("*", f"coalesce(_family_words, {from_particle}) AS _family")
-    given_words = "filter(split(_name, ' '), (word, place) -> place < size(split(_name, ' ')) - _family)"
+    given_words = "slice(split(_name, ' '), 1, greatest(size(split(_name, ' ')) - _family, 0))"
     repairs = "IF(_spaced != display_name, 'white_space', NULL), IF(_remark != '', 'remark', NULL), _fired"
     return counted.selectExpr(
         *accounts.columns,

@@ -4,6 +4,9 @@ Every node walks upwards. In each pass it appends the walks of the next three no
 on, so its reach grows fourfold (pointer jumping). Two passes cover 15 levels and ten a million.
 The landing places of each pass are kept as the rungs of a ladder. Any distance is a sum of at
 most one jump per rung, so values can then travel up or down the tree with one join per rung.
+
+No step gathers the children of a node. Sums are combined on the map side, and where many nodes
+look up the same ancestor, both sides of the join are shuffled so that adaptive execution splits it.
 """
 
 from __future__ import annotations

@@ -17,11 +17,9 @@ def extract_lineage(rows: DataFrame, text: str, alias: str, label: str | None =
     return rows.withColumn(alias, trailing_id(text) if label is None else marked_id(text, label))
 
 
-def join_on_lineage(
-    rows: DataFrame, source: DataFrame, text: str, source_id: str, label: str | None = None
-) -> DataFrame:
+def join_on_lineage(rows: DataFrame, source: DataFrame, text: str, source_id: str) -> DataFrame:
     """Join rows to the source row whose id their text ends in.
 
     The id is read before the join and the text is dropped, so that it is never shuffled.
     """
-    return extract_lineage(rows, text, source_id, label).drop(text).join(source, source_id)
+    return extract_lineage(rows, text, source_id).drop(text).join(source, source_id)

@@ -13,8 +13,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskferry.operators.expansion import assign_all
 from deskferry.operators.hierarchy import ROOT_ID
-from deskferry.operators.joins import assign_all
 from deskferry.operators.ordering import Numbered, number_rows
 from deskferry.operators.rows import filter_any_of, literal_rows
 from deskferry.rules import Rules

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskferry.operators.joins import attach_lookup, transition_pairs
+from deskferry.operators.expansion import attach_lookup, transition_pairs
 from deskferry.operators.ordering import assign_keys, highest_key
 from deskferry.operators.rows import (
     append_literals,

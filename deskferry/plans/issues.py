@@ -15,7 +15,7 @@ from deskferry.functions.times import parse_time
 from deskferry.operators.cleaning import fill_defaults
 from deskferry.operators.crosswalks import remap_foreign_keys, resolve_foreign_keys
 from deskferry.operators.hierarchy import flat_nested_set
-from deskferry.operators.lineage import embed_lineage, extract_lineage, join_on_lineage
+from deskferry.operators.lineage import embed_lineage, extract_lineage
 from deskferry.operators.ordering import number_rows
 from deskferry.operators.rows import filter_missing, first_branch, project_rows
 from deskferry.rules import Rules
@@ -140,11 +140,17 @@ def answered_jobs(jobs: DataFrame) -> DataFrame:
     return filter_missing(jobs, "resolution", empty_is_missing=True, negate=True)
 
 
-def build_journals(issues: DataFrame, jobs: DataFrame, rules: Rules) -> DataFrame:
+def read_markers(issues: DataFrame, rules: Rules) -> DataFrame:
+    """Replace each description by the ``marked_job_id`` that it ends in."""
+    return extract_lineage(issues, "description", "marked_job_id", rules.lineage_label).drop("description")
+
+
+def build_journals(marked_issues: DataFrame, jobs: DataFrame) -> DataFrame:
     """A note by its author on every issue whose marker names a job with a resolution."""
     notes = answered_jobs(jobs).selectExpr("id AS marked_job_id", "resolution")
-    marked = issues.selectExpr("id", "author_id", "updated_on", "description")
-    return join_on_lineage(marked, notes, "description", "marked_job_id", rules.lineage_label).selectExpr(
+    # Behind a generator, the join's null check doesn't make Spark read every marker a second time.
+    marked = marked_issues.withColumn("marked_job_id", F.expr("explode(array(marked_job_id))"))
+    return marked.join(notes, "marked_job_id").selectExpr(
         "id AS journalized_id",
         "'Issue' AS journalized_type",
         "author_id AS user_id",

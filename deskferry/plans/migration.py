@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel, shared
 from deskferry.operators.crosswalks import Crosswalk, crosswalk_by_key, crosswalk_by_labels
-from deskferry.operators.joins import assign_all, repeat_rows
+from deskferry.operators.expansion import assign_all, repeat_rows
 from deskferry.operators.ordering import Numbered, highest_key
 from deskferry.plans import access, config, issues, people, projects
-from deskferry.scratch import materialize
+from deskferry.scratch import TRUE_TO_SIZE, materialize
 from deskferry.sources.schemas import LONG, TARGET, table
 from deskferry.sources.store import TableStore
 from deskferry.workspace import Where, Workspace
@@ -229,7 +229,9 @@ class Migration(Workspace):
         """As ``key_pairs``, but built only once for all runs that use the same store."""
 
         def kept(name: str) -> DataFrame:
-            return store.read(name, _PAIRS) if store.has(name) else store.write(name, getattr(self, name).pairs())
+            if not store.has(name):
+                store.write(name, getattr(self, name).pairs(), TRUE_TO_SIZE)
+            return store.read(name, _PAIRS)
 
         return self._per_foreign_key(kept)
 
@@ -249,4 +251,6 @@ class Migration(Workspace):
 
     @_target_table
     def journals(self) -> DataFrame:
-        return issues.build_journals(self.issues, self.jobs, self.rules)
+        # The markers are read before the descriptions would meet their issues, which spares a shuffle of the text.
+        marked = issues.read_markers(issues.issue_content(self.jobs, self.rules), self.rules)
+        return issues.build_journals(self.numbered_issues.join(marked, "job_id"), self.jobs)

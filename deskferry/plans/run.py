@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskferry.concurrency import Memo, in_parallel
 from deskferry.operators.rows import union_all
-from deskferry.plans.issues import build_journals
+from deskferry.plans.issues import build_journals, read_markers
 from deskferry.plans.migration import Migration
 from deskferry.sources.schemas import SOURCE, TARGET, TARGET_BASE
 from deskferry.workspace import Where
@@ -54,7 +54,8 @@ def complete_target(migration: Migration, tables: Iterable[str] = TARGET) -> dic
             return getattr(migration, name)
         if name == "journals":
             # Reading the markers from the written issues saves deriving the issues a second time.
-            return migration.output.write(name, build_journals(table("issues"), migration.jobs, migration.rules))
+            marked = read_markers(table("issues"), migration.rules)
+            return migration.output.write(name, build_journals(marked, migration.jobs))
         return migration.output.write(name, getattr(migration, name))
 
     def table(name: str) -> DataFrame:

@@ -9,8 +9,8 @@ from deskferry.functions.lineage import has_label_before_id
 from deskferry.functions.names import UNICODE_NAME_CHARACTERS, after_first_name, first_name, strip_white_space
 from deskferry.operators import cleaning, lineage, rows
 from deskferry.operators.aggregates import group_concat_having
+from deskferry.operators.expansion import assign_all, attach_lookup
 from deskferry.operators.hierarchy import flat_nested_set
-from deskferry.operators.joins import assign_all, attach_lookup
 from deskferry.operators.ordering import assign_keys
 from deskferry.plans import access, issues, people, projects
 from deskferry.plans.migration import Migration

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from deskferry.sources.folder import Folder
 
+# Parquet options for tables that may be broadcast on the strength of their file size. Snappy alone shrinks
+# data at most about twentyfold, whereas with dictionaries a billion repetitive rows can look like megabytes.
+TRUE_TO_SIZE = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+
 _THIS_RUN = f"scratch-{uuid.uuid4().hex}"
 _CHOOSING_FOLDER = threading.Lock()
 
@@ -54,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**TRUE_TO_SIZE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -36,17 +36,18 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Store a new table and return it as read back."""
         if self.folder.exists(f"{name}.parquet"):
             raise FileExistsError(f"{self.path(name)} exists already; choose another output location")
-        self.folder.rename(self.stage(name, rows), f"{name}.parquet")
+        self.folder.rename(self.stage(name, rows, options), f"{name}.parquet")
         return self.read(name, rows.schema)
 
-    def stage(self, name: str, rows: DataFrame) -> str:
+    def stage(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> str:
         """Write rows where no reader looks, and return the name of that subfolder."""
         staged = f"_unfinished/{name}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.folder.path(staged))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.options(**options or {}).parquet(self.folder.path(staged))
         return staged
 
 

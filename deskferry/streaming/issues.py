@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from deskferry.operators.ordering import highest_key
-from deskferry.plans.issues import build_issues, build_journals, number_issues
+from deskferry.plans.issues import build_issues, build_journals, number_issues, read_markers
 from deskferry.sources.schemas import ISSUE_FIELDS, LONG, TARGET, table
 from deskferry.streaming.base import StreamJob
 from deskferry.workspace import Where
@@ -43,7 +43,7 @@ class IssueMigration(StreamJob):
         if not self.issues.has(batch_id):
             numbered = number_issues(batch, self._key_pairs, rules, after=self._last_id_before(batch_id))
             self.issues.put(batch_id, build_issues(numbered, batch, rules))
-        self.journals.put(batch_id, build_journals(self.issues.read([batch_id]), batch, rules))
+        self.journals.put(batch_id, build_journals(read_markers(self.issues.read([batch_id]), rules), batch))
 
     def result(self) -> DataFrame:
         return self.issues.read()

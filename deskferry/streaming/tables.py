@@ -25,8 +25,13 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows of the batch whose keys are not stored yet."""
-    return batch.distinct().join(matching(stored.select(*keys), batch, keys), list(keys), "left_anti")
+    """The distinct rows of the batch whose keys are not stored yet.
+
+    The first key should rise with time. Parquet's statistics then let the scan skip every stored
+    file that is older than anything in the batch.
+    """
+    recent = stored.select(*keys).where(F.col(keys[0]) >= batch.select(F.min(keys[0])).scalar())
+    return batch.distinct().join(matching(recent, batch, keys), list(keys), "left_anti")
 
 
 class KeyedTable:

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from deskferry.operators import joins
+from deskferry.operators import expansion, joins
 from deskferry.operators.aggregates import group_concat_having, pick_per_key, with_group_totals
 from deskferry.operators.crosswalks import crosswalk_by_rules
 from deskferry.scratch import materialize
@@ -36,6 +36,12 @@ def test_a_small_lookup_is_broadcast(facts, lookup):
     assert "BroadcastHashJoin" in executed_plan(joins.lookup_join(facts, "id", {"key": lookup}))
 
 
+def test_a_repetitive_lookup_does_not_pass_for_small(spark):
+    repetitive = materialize(spark.range(3_000_000).selectExpr("id DIV 100000 AS key", "id % 2 AS value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert not joins.fits_broadcast(repetitive)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_salted(facts, lookup, many_tasks, how):
     joined = joins.lookup_join(facts, "id", {"key": lookup}, how)
@@ -72,35 +78,35 @@ def test_a_key_that_fans_out_is_tiled(spark):
     assert largest_partition_share(joined) < 0.4
 
 
-@pytest.mark.parametrize("option_count", [0, 3, 2 * joins.SHORT_LIST_ROWS + 1])
+@pytest.mark.parametrize("option_count", [0, 3, 2 * expansion.SHORT_LIST_ROWS + 1])
 def test_every_entity_gets_every_option_without_a_cross_join(spark, option_count):
     entities = frame(spark, "entity string", [("a",), ("a",), (None,)])
-    assigned = joins.assign_all(entities, spark.range(option_count).selectExpr("id DIV 2 AS option"))
+    assigned = expansion.assign_all(entities, spark.range(option_count).selectExpr("id DIV 2 AS option"))
     assert_rows(assigned, [(entity, n // 2) for entity in ("a", "a", None) for n in range(option_count)])
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(executed_plan(assigned).split())
 
 
 def test_a_few_entities_with_many_options_are_shared_between_tasks(spark):
     options = spark.range(500).toDF("option")
-    assert largest_partition_share(joins.assign_all(spark.range(0, 80, 1, 1), options)) < 0.2
+    assert largest_partition_share(expansion.assign_all(spark.range(0, 80, 1, 1), options)) < 0.2
 
 
 def test_the_copies_of_one_row_come_from_many_tasks(spark):
-    times = {"none": 0, "one": 1, "many": 30 * joins.SHORT_LIST_ROWS + 1}
-    repeated = joins.repeat_rows(frame(spark, "name string, times long", list(times.items())), "times")
+    times = {"none": 0, "one": 1, "many": 30 * expansion.SHORT_LIST_ROWS + 1}
+    repeated = expansion.repeat_rows(frame(spark, "name string, times long", list(times.items())), "times")
     assert_rows(repeated, [(name,) for name, count in times.items() for _ in range(count)])
     assert largest_partition_share(repeated) < 0.4
 
 
 def test_transitions_join_different_states_both_ways(spark):
-    moves = joins.transition_pairs(spark.range(4), "old", "new", frame(spark, "scope string", [("x",), ("y",)]))
+    moves = expansion.transition_pairs(spark.range(4), "old", "new", frame(spark, "scope string", [("x",), ("y",)]))
     assert_rows(moves, [(scope, *move) for scope in "xy" for move in itertools.permutations(range(4), 2)])
 
 
 def test_a_lookup_without_a_match_leaves_no_rows(spark):
     named = frame(spark, "id long, name string", [(1, "a"), (2, "a")])
-    assert_rows(joins.attach_lookup(spark.range(1), named, F.col("name") == "a", "found"), [(0, 1), (0, 2)])
-    assert_rows(joins.attach_lookup(spark.range(1), named, F.col("name") == "b", "found"), [])
+    assert_rows(expansion.attach_lookup(spark.range(1), named, F.col("name") == "a", "found"), [(0, 1), (0, 2)])
+    assert_rows(expansion.attach_lookup(spark.range(1), named, F.col("name") == "b", "found"), [])
 
 
 def test_labels_keep_repeats_and_skip_nulls(spark):
