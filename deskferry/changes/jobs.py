@@ -2,6 +2,7 @@
 
 A merged table is kept as numbered versions, ``NAME/version=N``. Version 0 is its starting state,
 and every run merges into the newest version and adds the next, so no reader sees half a merge.
+The changes that won are kept beside it, so ``job_change`` may hold all changes or only new ones.
 """
 
 from __future__ import annotations
@@ -36,8 +37,12 @@ def _newest(versions: NumberedParts, start: Callable[[], DataFrame]) -> tuple[in
     return 0, versions.put(0, start())
 
 
-def _stored_winners(workspace: Workspace) -> DataFrame:
-    return materialize(winning_changes(workspace.source["job_change"]))
+def _stored_winners(workspace: Workspace, merged_table: str) -> DataFrame:
+    """The last change of each job, among those at hand and those that earlier runs have merged."""
+    changes = workspace.source["job_change"]
+    versions = NumberedParts(workspace.output, f"{merged_table}_changes", "version", changes.schema)
+    numbers = versions.numbers()
+    return versions.put(max(numbers, default=0) + 1, winning_changes(changes.union(versions.read(numbers[-1:]))))
 
 
 def apply_job_changes(spark: SparkSession, where: Where) -> DataFrame:
@@ -49,7 +54,7 @@ def apply_job_changes(spark: SparkSession, where: Where) -> DataFrame:
         return workspace.source["job"].selectExpr("*", "bigint(NULL) AS last_change_id")
 
     (number, stored), winners = in_parallel(
-        spark, lambda: _newest(versions, snapshot), lambda: _stored_winners(workspace)
+        spark, lambda: _newest(versions, snapshot), lambda: _stored_winners(workspace, "current_jobs")
     )
     merged = replace_rows(stored, winners.selectExpr("job_id AS id"), surviving_jobs(winners), ["id"])
     return versions.put(number + 1, merged)
@@ -57,8 +62,8 @@ def apply_job_changes(spark: SparkSession, where: Where) -> DataFrame:
 
 def job_snapshot_diff(spark: SparkSession, where: Where) -> DataFrame:
     """Compare the snapshot with the current jobs column by column, to see what a trial run has missed."""
-    workspace = Workspace(spark, where)
-    jobs, winners = in_parallel(spark, lambda: workspace.source["job"], lambda: _stored_winners(workspace))
+    jobs, changes = Workspace(spark, where).source.open("job", "job_change")
+    winners = materialize(winning_changes(changes))
     fields = f"struct({', '.join(JOB_FIELDS)})"
     after = winners.selectExpr("job_id", f"IF({IS_DELETE}, NULL, {fields}) AS after")
     before = jobs.selectExpr("id AS job_id", f"{fields} AS before").join(winners, "job_id", "left_semi")
@@ -101,7 +106,7 @@ def upsert_issues(spark: SparkSession, where: Where) -> DataFrame:
         return migrated.selectExpr("*", "'inserted' AS outcome")
 
     (number, stored), winners = in_parallel(
-        spark, lambda: _newest(versions, first_migration), lambda: _stored_winners(migration)
+        spark, lambda: _newest(versions, first_migration), lambda: _stored_winners(migration, "current_issues")
     )
     merged = merge_issues(stored, versions.read(), winners, migration.key_summaries, migration.rules)
     return versions.put(number + 1, merged)

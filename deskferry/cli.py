@@ -61,7 +61,7 @@ def _read_rules(path: str) -> Rules:
 
 
 def _setup(options: argparse.Namespace) -> Setup:
-    return Setup(options.source, options.target, options.output, options.rules)
+    return Setup(options.source, options.target, options.output, options.rules, dict(options.table))
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -105,6 +105,9 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--target", help="folder with target_base (default: the source folder)")
         added.add_argument("--output", required=needs_output, help="folder for the written tables")
         added.add_argument("--rules", type=_read_rules, default=Rules(), help="JSON file with rules to override")
+        added.add_argument(
+            "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="read a table from PATH"
+        )
         added.set_defaults(action=action)
         return added
 

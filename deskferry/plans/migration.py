@@ -46,7 +46,7 @@ def _target_table(build: Callable[[Migration], DataFrame]) -> property:
 class Migration(Workspace):
     """Every target table and intermediate result as a property, computed on first use.
 
-    A job takes what it needs and pays for nothing else. Nothing here writes to the output.
+    A job takes what it needs and pays for nothing else. No property writes to the output.
     ``finished`` names the tables that an earlier run has already left there.
     """
 
@@ -117,8 +117,7 @@ class Migration(Workspace):
 
     @shared
     def new_people(self) -> DataFrame:
-        accounts, group_ids = in_parallel(self.spark, lambda: self.source["tg_user"], lambda: self.group_ids)
-        return people.number_people(accounts, max(group_ids.values()), self.rules)
+        return people.number_people(self.source["tg_user"], max(self.group_ids.values()), self.rules)
 
     @shared
     def account_labels(self) -> DataFrame:
@@ -126,8 +125,8 @@ class Migration(Workspace):
 
     @_target_table
     def users(self) -> DataFrame:
-        new_people = self.new_people
-        return people.add_people(people.add_groups(self.preset("users"), self.group_ids), new_people)
+        new_people, group_ids = self.together("new_people", "group_ids")
+        return people.add_people(people.add_groups(self.preset("users"), group_ids), new_people)
 
     @shared
     def group_links(self) -> DataFrame:
@@ -201,13 +200,12 @@ class Migration(Workspace):
     @shared
     def project_crosswalk(self) -> Crosswalk:
         """Sweeps match projects by the names from before the rewrites, so catch-alls find theirs."""
-        numbered = self.numbered_projects.rows
-        return crosswalk_by_key(self.source["sweep"], numbered, "name", "name")
+        under_source_names = self.numbered_projects.rows
+        return crosswalk_by_key(self.source["sweep"], under_source_names, "name", "name")
 
     @shared
     def people_crosswalk(self) -> Crosswalk:
-        users = self.users
-        return people.match_people(self.source["tg_user"], users, self.rules)
+        return people.match_people(self.users, self.source["tg_user"], self.rules)
 
     def _per_foreign_key(self, table_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         """One table per crosswalk, made side by side and listed under each foreign key that uses it."""

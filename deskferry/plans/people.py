@@ -104,7 +104,7 @@ def _groups_by_mail(labelled: DataFrame, group_ids: Mapping[str, int], rules: Ru
     return flagged.groupBy("email_address").agg(F.expr(f"map({entries})")).toDF("mail", "links_by_group")
 
 
-def match_people(accounts: DataFrame, users: DataFrame, rules: Rules) -> Crosswalk:
+def match_people(users: DataFrame, accounts: DataFrame, rules: Rules) -> Crosswalk:
     """Accounts match users by mail address. The unnamed caller has none, and matches by its name."""
     unnamed_account = F.when(starts_with("user_name", rules.unnamed_login_prefix), True)
     unnamed_user = F.when(F.col("firstname") == rules.unnamed_firstname, True)

@@ -109,8 +109,7 @@ def added_users(spark: SparkSession, where: Where) -> DataFrame:
 def all_people(spark: SparkSession, where: Where) -> DataFrame:
     """List the target's own users followed by the migrated people, without the new groups."""
     migration = Migration(spark, where)
-    new_people = migration.new_people
-    return people.add_people(migration.preset("users"), new_people)
+    return people.add_people(migration.preset("users"), migration.new_people)
 
 
 def account_labels(spark: SparkSession, where: Where) -> DataFrame:

@@ -28,9 +28,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._at(name))]
 
-    def size(self, name: str) -> int:
-        """The bytes of a file, or of all files below a subfolder."""
-        return self._files.getContentSummary(self._at(name)).getLength()
+    def size(self) -> int:
+        """The bytes of everything at this location."""
+        return self._files.getContentSummary(self._hadoop_path(self.location)).getLength()
 
     def create(self, name: str) -> None:
         """Make a subfolder, with any parents that it lacks."""

@@ -18,15 +18,23 @@ class SchemaError(ValueError):
 
 
 class TableSet(Mapping[str, DataFrame]):
-    """The tables ``NAME.parquet`` of one location, each a file or a folder.
+    """The tables ``NAME.parquet`` of one location, each a file or a folder, unless ``paths`` says otherwise.
 
     Spark would read a missing column as nulls, so every table is compared with its declaration
     when it is first used. Columns that are not declared are left out.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schemas: Mapping[str, StructType]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schemas: Mapping[str, StructType],
+        paths: Mapping[str, str] | None = None,
+    ) -> None:
+        if unknown := set(paths or {}) - set(schemas):
+            raise SchemaError(f"there is no input table named {', '.join(sorted(unknown))}")
         self.spark = spark
-        self.location = location.rstrip("/")
+        self._paths = {name: f"{location.rstrip('/')}/{name}.parquet" for name in schemas} | dict(paths or {})
         self._schemas = schemas
         self._opened = Memo()
 
@@ -45,16 +53,14 @@ class TableSet(Mapping[str, DataFrame]):
 
     def sizes(self, names: Iterable[str]) -> dict[str, int]:
         """The bytes that each table takes up."""
-        folder = Folder(self.spark, self.location)
-        return {name: folder.size(f"{name}.parquet") for name in names}
+        return {name: Folder(self.spark, self._paths[name]).size() for name in names}
 
     def _open(self, name: str) -> DataFrame:
-        declared = self._schemas[name]
-        path = f"{self.location}/{name}.parquet"
+        declared, path = self._schemas[name], self._paths[name]
         try:
             found = dict(self.spark.read.parquet(path).dtypes)
         except AnalysisException as error:
-            raise SchemaError(f"table {name} is missing from {self.location} or unreadable") from error
+            raise SchemaError(f"table {name} is missing or unreadable at {path}") from error
         problems = []
         for column in declared:
             wanted = column.dataType.simpleString()

@@ -29,6 +29,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, where: Where) -> None:
         self.spark = spark
         self.workspace = Migration(spark, where)
+        self._table_names: list[str] = []
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,12 +46,17 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop; or, with an interval such as '5 minutes', keep watching."""
-        progress = self.workspace.output.folder.path(f"_progress/{self.name}")
-        writer = feed.writeStream.foreachBatch(self.process).option("checkpointLocation", progress)
+        folder, progress = self.workspace.output.folder, f"_progress/{self.name}"
+        # Batches would be numbered from 0 again, and be skipped as if they were stored already.
+        if not folder.exists(progress) and any(map(folder.exists, self._table_names)):
+            raise FileExistsError(f"{folder.location} holds tables of {self.name} but not its progress")
+        writer = feed.writeStream.foreachBatch(self.process).option("checkpointLocation", folder.path(progress))
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def _log(self, name: str, schema: StructType) -> NumberedParts:
+        self._table_names.append(name)
         return NumberedParts(self.workspace.output, name, "batch", schema)
 
     def _keyed(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
+        self._table_names.append(name)
         return KeyedTable(self.workspace.output, name, schema, keys)

@@ -16,7 +16,10 @@ TRACED_ISSUES = table(id=LONG, job_id=LONG, **ISSUE_FIELDS, lft=LONG, rgt=LONG)
 
 
 class IssueMigration(StreamJob):
-    """Turn arriving jobs into issues and journals, with ids that run on from batch to batch."""
+    """Turn arriving jobs into issues and journals, with ids that run on from batch to batch.
+
+    The feed is an export of the jobs table in pieces, so it holds each job once.
+    """
 
     name = "issue_migration"
     feed_table = "job"

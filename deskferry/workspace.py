@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from os import PathLike, fspath
 
@@ -20,13 +21,15 @@ class Setup:
     """The locations and rules of a run.
 
     ``target`` holds ``target_base`` and defaults to ``source``. Without ``output``, tables are
-    written to a new folder on the shared scratch storage.
+    written to a new folder on the shared scratch storage. ``paths`` names source tables that lie
+    elsewhere, such as the jobs after the changes have been merged into them.
     """
 
     source: str
     target: str | None = None
     output: str | None = None
     rules: Rules = field(default_factory=Rules)
+    paths: Mapping[str, str] = field(default_factory=dict)
 
 
 # Every job takes a ``Setup``, or simply the one folder that holds all of its inputs.
@@ -40,7 +43,7 @@ class Workspace:
         self.spark = spark
         self.setup = where if isinstance(where, Setup) else Setup(fspath(where))
         self.rules = self.setup.rules
-        self.source = TableSet(spark, self.setup.source, schemas.SOURCE | schemas.SIDE_INPUTS)
+        self.source = TableSet(spark, self.setup.source, schemas.SOURCE | schemas.SIDE_INPUTS, self.setup.paths)
         self.target = TableSet(spark, self.setup.target or self.setup.source, schemas.TARGET_BASE)
 
     @shared

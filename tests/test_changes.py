@@ -6,8 +6,9 @@ from datetime import datetime
 
 from deskferry import Setup
 from deskferry.changes.jobs import apply_job_changes, upsert_issues
+from deskferry.plans.jobs import migrate_issues
 from tests.desks import small_desk
-from tests.helpers import assert_rows, tuples, write_inputs
+from tests.helpers import assert_rows, tuples, write_inputs, write_rows
 
 
 def change(change_id: int, job_id: int, op: str) -> dict:
@@ -20,6 +21,15 @@ def test_applying_the_changes_again_alters_nothing(spark, awkward, tmp_path):
     assert_rows(apply_job_changes(spark, setup), first)
 
 
+def test_a_late_change_in_a_later_run_does_not_undo_a_newer_one(spark, small, tmp_path):
+    for run, changes in enumerate([[change(5, 1, "delete")], [change(2, 1, "update"), change(3, 2, "delete")]]):
+        path = tmp_path / f"changes{run}.parquet"
+        write_rows(path, "job_change", changes)
+        apply_job_changes(spark, Setup(small, output=str(tmp_path), paths={"job_change": str(path)}))
+    current = Setup(small, paths={"job": str(tmp_path / "current_jobs/version=2")})
+    assert_rows(migrate_issues(spark, current).select("job_id"), [(3,), (4,), (5,), (6,)])
+
+
 def test_issues_keep_their_ids_and_removed_ids_are_not_reused(spark, tmp_path):
     def upsert(run: int, changes: list[dict]):
         source = write_inputs(tmp_path / f"source{run}", **small_desk(), job_change=changes)

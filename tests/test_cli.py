@@ -32,6 +32,14 @@ def test_the_exit_status_tells_failed_checks_from_unfit_inputs(spark, small, awk
     assert "is missing" in capsys.readouterr().err
 
 
+def test_a_table_can_be_read_from_elsewhere(spark, small, tmp_path, capsys):
+    write_rows(tmp_path / "other.parquet", "job", [{"id": 1, "resolution": "From elsewhere"}])
+    command = ["run", "resolutions", "--source", small, "--table"]
+    assert main([*command, "job", str(tmp_path / "other.parquet")], spark) == 0
+    assert "From elsewhere" in capsys.readouterr().out
+    assert main([*command, "jobs", str(tmp_path / "other.parquet")], spark) == 2
+
+
 def test_a_stream_drains_its_feed(spark, small, tmp_path, capsys):
     write_rows(tmp_path / "feed/1.parquet", "job_change", [(1, 1, datetime(2025, 1, 1), "update", "Changed topic")])
     locations = ["--source", small, "--feed", str(tmp_path / "feed"), "--output", str(tmp_path / "output")]

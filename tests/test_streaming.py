@@ -117,6 +117,13 @@ def test_a_job_without_a_batch_has_an_empty_result(spark, small):
         assert job_type(spark, small).result().isEmpty()
 
 
+def test_tables_without_their_progress_are_refused(spark, small, tmp_path):
+    (tmp_path / "job_mirror").mkdir()
+    job = JobMirror(spark, Setup(small, output=str(tmp_path)))
+    with pytest.raises(FileExistsError, match="progress"):
+        job.start(job.read_feed(small))
+
+
 def test_folding_changes_into_a_copy_keeps_the_table(spark, tmp_path):
     counts = KeyedTable(TableStore(spark, str(tmp_path)), "counts", table(key=LONG, n=LONG), ["key"], fold_every=2)
     for batch_id in (0, 1, 1, 2, 3, 4):
