@@ -22,6 +22,7 @@ from deskferry.rules import Rules
 from deskferry.scratch import discard_scratch, materialize
 from deskferry.session import get_session
 from deskferry.sources.dump import load_dump
+from deskferry.sources.folder import Folder
 from deskferry.sources.schemas import SOURCE
 from deskferry.sources.store import TableStore
 from deskferry.sources.tables import SchemaError
@@ -70,6 +71,8 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+    if options.report and Folder(spark, options.report).exists("."):
+        raise FileExistsError(f"{options.report} exists already; choose another folder for the report")
     result = batch_jobs()[options.job](spark, _setup(options))
     if options.report:
         result.write.parquet(options.report)

@@ -5,6 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Texts are worked on in pieces of this many code points, so a long one isn't copied once per code point.
+PIECE = 64
+
+
+def _variants(texts: DataFrame) -> DataFrame:
+    """Per ``id`` and piece, a hash of the whole text (``gap`` 0) and of the text without each place in the piece."""
+    starts = texts.selectExpr("id", "text", f"explode(sequence(0, length(text), {PIECE})) AS start")
+    # A piece has one code point to spare, which moves up when another is left out.
+    pieces = starts.selectExpr(
+        "id",
+        "xxhash64(left(text, start)) AS before",
+        f"substr(text, start + 1, {PIECE + 1}) AS piece",
+        f"xxhash64(substr(text, start + {PIECE + 1})) AS after_whole",
+        f"xxhash64(substr(text, start + {PIECE + 2})) AS after_gap",
+    )
+    gaps = pieces.selectExpr("*", f"explode(sequence(0, least(length(piece), {PIECE}))) AS gap")
+    whole = f"xxhash64(before, left(piece, {PIECE}), after_whole)"
+    shortened = "xxhash64(before, overlay(piece, '', gap, 1), after_gap)"
+    return gaps.selectExpr(f"IF(gap = 0, {whole}, {shortened}) AS variant", "id", "gap")
+
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """Every pair of texts that differ by inserting, deleting or replacing one code point, once.
@@ -16,8 +36,7 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     just if they agree with the same place left out, or one agrees whole with a shortened other.
     So the join misses nothing and, but for hash collisions, proposes only true pairs.
     """
-    gaps = texts.selectExpr("id", "text", "explode(sequence(0, length(text))) AS gap")
-    variants = gaps.selectExpr("xxhash64(IF(gap = 0, text, overlay(text, '', gap, 1))) AS variant", "id", "gap")
+    variants = _variants(texts)
     # The planner doesn't see how much the explode adds, and might otherwise broadcast it.
     met = variants.alias("one").join(variants.alias("other").hint("merge"), "variant")
     proposed = met.where("(one.gap = other.gap AND one.id < other.id) OR (one.gap = 0 AND other.gap > 0)")

@@ -10,7 +10,7 @@ import pytest
 from deskferry.operators.ancestry import trace
 from deskferry.operators.components import connected_components
 from deskferry.operators.hierarchy import build_hierarchy, link_parents, nested_set
-from deskferry.operators.similarity import one_edit_pairs
+from deskferry.operators.similarity import PIECE, one_edit_pairs
 from tests.helpers import assert_rows, frame
 
 
@@ -110,9 +110,11 @@ def one_edit_apart(a: str, b: str) -> bool:
     return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
 
 
-def test_near_matches_equal_comparing_every_pair(spark):
+@pytest.mark.parametrize(("before", "after"), [(0, 0), (PIECE - 3, 0), (2 * PIECE - 3, PIECE)])
+def test_near_matches_equal_comparing_every_pair(spark, before, after):
     chance = random.Random(4)
-    texts = sorted({"".join(chance.choices("aé語😀", k=chance.randint(0, 6))) for _ in range(400)})
+    middles = {"".join(chance.choices("aé語😀", k=chance.randint(0, 6))) for _ in range(400)}
+    texts = sorted("x" * before + middle + "y" * after for middle in middles)
     found = one_edit_pairs(frame(spark, "id long, text string", list(enumerate(texts))))
     expected = [pair for pair in itertools.combinations(texts, 2) if one_edit_apart(*pair)]
     assert_rows(found.selectExpr("least(text, other_text)", "greatest(text, other_text)"), expected)
