@@ -32,17 +32,17 @@ CURRENT_ISSUES = table(id=LONG, job_id=LONG, **ISSUE_FIELDS, needs_review=Boolea
 
 def _newest(versions: NumberedParts, start: Callable[[], DataFrame]) -> tuple[int, DataFrame]:
     """The number and rows of the newest version; version 0 is stored first if there is none."""
-    if numbers := versions.numbers():
-        return numbers[-1], versions.read(numbers[-1:])
-    return 0, versions.put(0, start())
+    number = versions.newest()
+    return (0, versions.put(0, start())) if number is None else (number, versions.read([number]))
 
 
 def _stored_winners(workspace: Workspace, merged_table: str) -> DataFrame:
     """The last change of each job, among those at hand and those that earlier runs have merged."""
     changes = workspace.source["job_change"]
     versions = NumberedParts(workspace.output, f"{merged_table}_changes", "version", changes.schema)
-    numbers = versions.numbers()
-    return versions.put(max(numbers, default=0) + 1, winning_changes(changes.union(versions.read(numbers[-1:]))))
+    if (number := versions.newest()) is None:
+        return versions.put(1, winning_changes(changes))
+    return versions.put(number + 1, winning_changes(changes.union(versions.read([number]))))
 
 
 def apply_job_changes(spark: SparkSession, where: Where) -> DataFrame:

@@ -71,7 +71,7 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    if options.report and Folder(spark, options.report).exists("."):
+    if options.report and Folder(spark, options.report).exists():
         raise FileExistsError(f"{options.report} exists already; choose another folder for the report")
     result = batch_jobs()[options.job](spark, _setup(options))
     if options.report:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from deskferry.functions.lineage import marked_id, trailing_id, with_marker
+from deskferry.operators.joins import lookup_join
+from deskferry.scratch import materialize
 
 
 def embed_lineage(rows: DataFrame, text: str, source_id: str, label: str) -> DataFrame:
@@ -17,9 +19,10 @@ def extract_lineage(rows: DataFrame, text: str, alias: str, label: str | None =
     return rows.withColumn(alias, trailing_id(text) if label is None else marked_id(text, label))
 
 
-def join_on_lineage(rows: DataFrame, source: DataFrame, text: str, source_id: str) -> DataFrame:
-    """Join rows to the source row whose id their text ends in.
+def join_on_lineage(rows: DataFrame, row_id: str, source: DataFrame, text: str, source_id: str) -> DataFrame:
+    """Join rows to the source row whose id their text ends in. Any number of them may name the same one.
 
-    The id is read before the join and the text is dropped, so that it is never shuffled.
+    The ids are read and stored before the join, so the text is read once and never shuffled.
     """
-    return extract_lineage(rows, text, source_id).drop(text).join(source, source_id)
+    citing = extract_lineage(rows, text, source_id).drop(text).dropna(subset=[source_id])
+    return lookup_join(materialize(citing), row_id, {source_id: source})

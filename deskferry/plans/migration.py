@@ -123,6 +123,10 @@ class Migration(Workspace):
     def account_labels(self) -> DataFrame:
         return people.account_labels(*self.source.open("tg_user", "user_group", "tg_group"))
 
+    @shared
+    def groups_by_mail(self) -> DataFrame:
+        return people.groups_by_mail(*self.together("account_labels", "group_ids"), self.rules)
+
     @_target_table
     def users(self) -> DataFrame:
         new_people, group_ids = self.together("new_people", "group_ids")
@@ -133,7 +137,7 @@ class Migration(Workspace):
         """The distinct rows of ``groups_users``, each with its number of ``links``."""
         if "groups_users" in self.finished:
             return self.groups_users.groupBy("user_id", "group_id").agg(F.expr("count(1) AS links"))
-        return people.classify_members(*self.together("users", "account_labels"), self.group_ids, self.rules)
+        return people.classify_members(*self.together("users", "groups_by_mail"), self.group_ids, self.rules)
 
     @_target_table
     def groups_users(self) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from deskferry.functions.text import contains, starts_with
 from deskferry.operators.cleaning import fill_defaults, split_names
 from deskferry.operators.crosswalks import Crosswalk, crosswalk_by_rules
-from deskferry.operators.joins import join_bridge, join_summary
+from deskferry.operators.joins import join_bridge, lookup_join
 from deskferry.operators.ordering import number_rows
 from deskferry.operators.rows import append_literals, append_rows, filter_exclude
 from deskferry.rules import Rules
+from deskferry.scratch import materialize
 
 
 def real_accounts(accounts: DataFrame, rules: Rules) -> DataFrame:
@@ -62,28 +63,8 @@ def account_labels(accounts: DataFrame, links: DataFrame, labels: DataFrame) ->
     return join_bridge(accounts, links, labels.where("group_name IS NOT NULL"), "user_id", "group_id")
 
 
-def classify_members(
-    users: DataFrame, labelled: DataFrame, group_ids: Mapping[str, int], rules: Rules, exclusive: bool = False
-) -> DataFrame:
-    """``user_id``, ``group_id`` and number of ``links`` for each access group whose rule a user meets.
-
-    An in-house user earns groups by the labels of all source accounts with the same mail address.
-    The rules can overlap, and there is an admin link for each admin label. With ``exclusive``,
-    every user keeps one link, to the most powerful of these groups.
-    """
-    in_house = contains("mail", rules.in_house_mail)
-    outsiders = users.where(~in_house).where(f"type = 'User' AND id != {rules.administrator_id:d}")
-    insiders = join_summary(users.where(in_house), _groups_by_mail(labelled, group_ids, rules), "mail")
-    earned = insiders.selectExpr("id AS user_id", "explode(links_by_group) AS (group_id, links)").where("links > 0")
-    linked = earned.union(outsiders.selectExpr("id", f"{group_ids[rules.external_clients_group]}L", "1L"))
-    if exclusive:
-        # Groups get their ids from the least to the most powerful.
-        return linked.groupBy("user_id").agg(F.expr("max(group_id) AS group_id"), F.expr("1L AS links"))
-    return linked
-
-
-def _groups_by_mail(labelled: DataFrame, group_ids: Mapping[str, int], rules: Rules) -> DataFrame:
-    """Per in-house ``mail`` with labels, a map from group id to the number of links that it earns."""
+def groups_by_mail(labelled: DataFrame, group_ids: Mapping[str, int], rules: Rules) -> DataFrame:
+    """Per in-house ``mail``, the number of links to each group that the labels of all its accounts earn."""
     label = F.col("group_name")
     flagged = labelled.where(contains("email_address", rules.in_house_mail)).withColumns(
         {
@@ -101,7 +82,27 @@ def _groups_by_mail(labelled: DataFrame, group_ids: Mapping[str, int], rules: Ru
         rules.admin_group: "sum(IF(is_admin, links, 0))",
     }
     entries = ", ".join(f"{group_ids[group]}L, bigint({earned})" for group, earned in links.items())
-    return flagged.groupBy("email_address").agg(F.expr(f"map({entries})")).toDF("mail", "links_by_group")
+    return materialize(flagged.groupBy("email_address").agg(F.expr(f"map({entries})")).toDF("mail", "links_by_group"))
+
+
+def classify_members(
+    users: DataFrame, earned: DataFrame, group_ids: Mapping[str, int], rules: Rules, exclusive: bool = False
+) -> DataFrame:
+    """``user_id``, ``group_id`` and number of ``links`` for each access group whose rule a user meets.
+
+    An in-house user gets what ``groups_by_mail`` found the address to have ``earned``.
+    The rules can overlap, and there is an admin link for each admin label. With ``exclusive``,
+    every user keeps one link, to the most powerful of these groups.
+    """
+    in_house = contains("mail", rules.in_house_mail)
+    outsiders = users.where(~in_house).where(f"type = 'User' AND id != {rules.administrator_id:d}")
+    insiders = lookup_join(users.where(in_house), "id", {"mail": earned})
+    linked = insiders.selectExpr("id AS user_id", "explode(links_by_group) AS (group_id, links)").where("links > 0")
+    linked = linked.union(outsiders.selectExpr("id", f"{group_ids[rules.external_clients_group]}L", "1L"))
+    if exclusive:
+        # Groups get their ids from the least to the most powerful.
+        return linked.groupBy("user_id").agg(F.expr("max(group_id) AS group_id"), F.expr("1L AS links"))
+    return linked
 
 
 def match_people(users: DataFrame, accounts: DataFrame, rules: Rules) -> Crosswalk:

@@ -39,7 +39,7 @@ def _claim_output(migration: Migration) -> None:
     folder = migration.output.folder
     if folder.children("_inputs") not in ([], [mark]):
         raise ChangedInputsError(f"{folder.location} was begun with other inputs or rules; choose another output")
-    folder.create(f"_inputs/{mark}")
+    folder.touch(f"_inputs/{mark}")
 
 
 def complete_target(migration: Migration, tables: Iterable[str] = TARGET) -> dict[str, DataFrame]:

@@ -138,8 +138,8 @@ def person_labels(spark: SparkSession, where: Where) -> DataFrame:
 def exclusive_groups(spark: SparkSession, where: Where) -> DataFrame:
     """Put each user into one group only: the most powerful of those that the rules give."""
     migration = Migration(spark, where)
-    users, labelled = migration.together("users", "account_labels")
-    linked = people.classify_members(users, labelled, migration.group_ids, migration.rules, exclusive=True)
+    users, earned = migration.together("users", "groups_by_mail")
+    linked = people.classify_members(users, earned, migration.group_ids, migration.rules, exclusive=True)
     return linked.drop("links").withColumn("group_name", people.group_name("group_id", migration.group_ids))
 
 
@@ -300,5 +300,5 @@ def citations(spark: SparkSession, where: Where) -> DataFrame:
     citing = jobs.selectExpr("id AS job_id", "description")
     citing = citing.withColumn("full_marker", has_label_before_id("description", workspace.rules.lineage_label))
     cited = jobs.selectExpr("id AS cited_id", "topic AS cited_topic", "resolution AS cited_resolution")
-    linked = lineage.join_on_lineage(citing, cited, "description", "cited_id")
+    linked = lineage.join_on_lineage(citing, "job_id", cited, "description", "cited_id")
     return linked.selectExpr("job_id", *cited.columns, "full_marker")

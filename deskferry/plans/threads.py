@@ -19,7 +19,7 @@ from deskferry.workspace import Where, Workspace
 def _citations(jobs: DataFrame) -> DataFrame:
     """``id`` and ``cited_id`` of each job whose description ends in the id of another."""
     citing, existing = jobs.select("id", "description"), jobs.selectExpr("id AS cited_id")
-    return join_on_lineage(citing, existing, "description", "cited_id").where("id != cited_id")
+    return join_on_lineage(citing, "id", existing, "description", "cited_id").where("id != cited_id")
 
 
 def find_threads(jobs: DataFrame) -> DataFrame:

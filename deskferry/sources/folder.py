@@ -19,7 +19,7 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = ".") -> bool:
         return self._files.exists(self._at(name))
 
     def children(self, name: str) -> list[str]:
@@ -28,13 +28,13 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._at(name))]
 
-    def size(self) -> int:
-        """The bytes of everything at this location."""
-        return self._files.getContentSummary(self._hadoop_path(self.location)).getLength()
+    def size(self, name: str = ".") -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
 
-    def create(self, name: str) -> None:
-        """Make a subfolder, with any parents that it lacks."""
-        self._files.mkdirs(self._at(name))
+    def touch(self, name: str) -> None:
+        """Make an empty file, unless one of that name exists."""
+        self._files.createNewFile(self._at(name))
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that is not yet taken."""

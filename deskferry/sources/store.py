@@ -1,4 +1,4 @@
-"""An output location in which a table is either complete or absent."""
+"""An output location in which an unfinished write is never taken for a table."""
 
 from __future__ import annotations
 
@@ -17,39 +17,48 @@ from deskferry.sources.tables import empty_table
 class TableStore:
     """Parquet tables ``NAME.parquet`` that are written once and never replaced or removed.
 
-    A table is written under ``_unfinished`` and gets its name by one rename, so its presence is
-    the durable record that it is complete. Whatever a stopped run leaves behind is ignored. Like
-    Spark's streaming checkpoints, this needs a file system on which a rename is atomic.
+    A table is written under ``_unfinished``, sealed with an empty file that names its size, and
+    then renamed. Whatever a stopped run leaves under ``_unfinished`` is ignored. Where renaming is
+    not atomic, a stop can leave half a table under its name; the seal exposes that as an error.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
 
-    def path(self, name: str) -> str:
-        return self.folder.path(f"{name}.parquet")
-
     def has(self, name: str) -> bool:
-        return self.folder.exists(f"{name}.parquet/_SUCCESS")
+        return self.holds(f"{name}.parquet")
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.folder.path(f"{name}.parquet"))
 
     def write(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Store a new table and return it as read back."""
-        if self.folder.exists(f"{name}.parquet"):
-            raise FileExistsError(f"{self.path(name)} exists already; choose another output location")
-        self.folder.rename(self.stage(name, rows, options), f"{name}.parquet")
+        subfolder = f"{name}.parquet"
+        if self.folder.exists(subfolder):
+            raise FileExistsError(f"{self.folder.path(subfolder)} exists already; choose another output")
+        self.folder.rename(self.stage(name, rows, options), subfolder)
         return self.read(name, rows.schema)
 
     def stage(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> str:
-        """Write rows where no reader looks, and return the name of that subfolder."""
+        """Write and seal rows where no reader looks, and return the name of that subfolder."""
         staged = f"_unfinished/{name}-{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**options or {}).parquet(self.folder.path(staged))
+        rows.write.options(**options or {}).parquet(self.folder.path(staged))
+        self.folder.touch(self._seal(staged))
         return staged
 
+    def holds(self, subfolder: str) -> bool:
+        """Whether a subfolder exists. One that isn't as it was sealed is an error."""
+        if not self.folder.exists(subfolder):
+            return False
+        if not self.folder.exists(self._seal(subfolder)):
+            raise FileExistsError(f"{self.folder.path(subfolder)} is incomplete; take it away and start again")
+        return True
+
+    def _seal(self, subfolder: str) -> str:
+        return f"{subfolder}/_COMPLETE-{self.folder.size(subfolder)}-BYTES"
+
 
 def write_tables(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store several new tables side by side and return them as read back."""
@@ -70,13 +79,17 @@ class NumberedParts:
         return f"{self._name}/{self._prefix}{number}"
 
     def numbers(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete parts, in ascending order."""
+        """The numbers of the stored parts, in ascending order."""
         names = self._store.folder.children(self._name)
         found = (int(name.removeprefix(self._prefix)) for name in names if name.startswith(self._prefix))
         return sorted(number for number in found if before is None or number < before)
 
     def has(self, number: int) -> bool:
-        return self._store.folder.exists(self._part(number))
+        return self._store.holds(self._part(number))
+
+    def newest(self) -> int | None:
+        """The highest number, if there is any. Its part is the only one that a stop could have cut short."""
+        return next(filter(self.has, reversed(self.numbers())), None)
 
     def put(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a part unless it is there already, and return what it holds."""

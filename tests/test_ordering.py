@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -36,6 +37,21 @@ def test_numbers_are_stored_and_never_computed_again(spark, as_if_large):
     assert_rows(numbered.select("n", "id"), tuples(numbered.select("n", "id")))
 
 
+def test_numbers_survive_the_loss_of_all_shuffle_files(spark, as_if_large):
+    status, environment = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
+    rows, slices, half_done = 100_000, 300, []
+    with settings(spark, {"spark.sql.shuffle.partitions": str(slices)}), ThreadPoolExecutor(1) as pool:
+        numbering = pool.submit(number_rows, spark.range(rows).selectExpr("-id AS n"), ["n"], "id")
+        while not half_done and not numbering.done():
+            stages = map(status.getStageInfo, status.getActiveStageIds())
+            half_done = [stage for stage in stages if stage and stage.numTasks == slices and stage.numCompletedTasks]
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    numbered = numbering.result()
+    assert numbered.total == numbered.rows.where(f"id = n + {rows}").count() == rows
+    if not half_done or not status.getStageInfo(half_done[0].stageId).currentAttemptId:
+        pytest.skip("the sort was over before its files could be taken away")
+
+
 def test_keys_follow_the_highest_existing_one(spark):
     new = frame(spark, "name string", [("b",), ("a",)])
     assert_rows(assign_keys(new, frame(spark, "id long", [(-9,), (-5,)]), ["name"]), [("a", -4), ("b", -3)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -49,6 +50,15 @@ def test_a_table_is_complete_or_absent_and_never_replaced(spark, store):
     assert_rows(store.read("numbers"), [(0,), (1,)])
 
 
+def test_a_table_that_lacks_a_file_is_not_taken_for_complete(spark, store):
+    store.write("whole", spark.range(0, 10, 1, 2))
+    location = Path(store.folder.location)
+    shutil.copytree(location / "whole.parquet", location / "half.parquet", ignore=shutil.ignore_patterns("*-00001-*"))
+    assert store.has("whole")
+    with pytest.raises(FileExistsError, match="incomplete"):
+        store.has("half")
+
+
 def test_parts_are_stored_once(spark, store):
     parts = NumberedParts(store, "log", "batch", table(id=LONG))
     assert_rows(parts.read(), [])
