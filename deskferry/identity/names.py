@@ -34,15 +34,23 @@ def _capitalized(text: Column) -> Column:
 
 
 def _spelling_rules() -> list[Rewrite]:
-    """Repairs that need nothing but the name itself, in order."""
+    """Repairs that need nothing but the name itself, in order, each with a name that it mends."""
     return [
+        # Dr. Ann Lee
         _replacing("title", rf"\A(?:(?:{TITLES})\.? ){{1,4}}", ""),
+        # Ann2 Lee
         _replacing("digits", r"(?<=\p{L})[0-9]+(?= |\z)", ""),
+        # Lee, Ann
         _replacing("comma_order", r"\A([^,]+?) ?, ?([^,]+)\z", "$2 $1"),
+        # MarthaLee, but not MacLeod
         _replacing("glued_words", r"\A([^ ]*\p{Ll}{3})(\p{Lu}\p{Ll}+)\z", "$1 $2"),
+        # ANN LEE and ann lee
         Rewrite("case", lambda text: text.rlike(r"\p{Lu}") != text.rlike(r"\p{Ll}"), _capitalized),
+        # Lee A.B.
         _replacing("initials_last", r"\A([^.]{2,}?) ((?:\p{Lu}\.[ -]?){1,4})\z", "$2 $1"),
+        # A B Lee
         _replacing("initials", r"(?<![^ ])(\p{Lu})(?= )", "$1."),
+        # A.Lee
         _replacing("glued_initials", r"(?<!\p{L})(\p{Lu}\.)(?=\p{Lu}\p{Ll})", "$1 "),
     ]
 

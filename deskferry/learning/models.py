@@ -15,6 +15,7 @@ from deskferry.scratch import materialize, measured
 
 # A fitted model is sent to every task, so its size is bounded.
 MAX_LABELS = 256
+CLASSIFIER_WORDS = 100_000
 CLASSIFIER_WEIGHTS = 1_000_000
 REGRESSION_TERMS = 2_048
 
@@ -33,15 +34,29 @@ def _words(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.selectExpr(*kept, "explode(concat(array(''), array_remove(words, ''))) AS word")
 
 
-@dataclass(frozen=True)
-class WordClassifier:
-    """Naive Bayes over a column of ``words``: one aggregation to fit, one join and sum to predict.
+def _word_weights(counts: DataFrame, labels: list[int]) -> DataFrame:
+    """Per hashed ``word`` among the commonest, its smoothed log-probability under each label, as ``weightN``.
 
-    ``weights`` has a ``word`` column and one column per label. Its empty word holds the priors.
+    The empty word occurs once in every row, so its counts serve as the labels' priors.
     """
+    places = range(len(labels))
+    per_label = [F.expr(f"sum(IF(label = {labels[n]}L, count, 0)) AS count{n}") for n in places]
+    words = counts.where("word NOT RLIKE '[0-9]'").groupBy("word").agg(F.expr("sum(count) AS uses"), *per_label)
+    size = min(CLASSIFIER_WORDS, CLASSIFIER_WEIGHTS // len(labels))
+    commonest = words.orderBy(F.expr("word != ''"), F.desc("uses"), "word").limit(size)
+    smoothed_totals = {f"total{n}": f"greatest(sum(IF(word = '', 0, count{n} + 1)), 1)" for n in places}
+    vocabulary, seen = measured(materialize, commonest, **smoothed_totals)
+    chances = [f"IF(word = '', count{n}, (count{n} + 1) / {seen[f'total{n}']})" for n in places]
+    weights = [f"bigint(ln({chance}) / {_UNIT}) AS weight{n}" for n, chance in enumerate(chances)]
+    return vocabulary.selectExpr("xxhash64(word) AS word", *weights)
+
+
+@dataclass(frozen=True)
+class WordClassifier:
+    """Naive Bayes over a column of ``words``: one aggregation to fit, one join and sum to predict."""
 
     labels: list[int]
-    weights: DataFrame
+    weights: DataFrame | None
 
     @classmethod
     def fit(cls, train: DataFrame) -> WordClassifier:
@@ -50,17 +65,7 @@ class WordClassifier:
         labels = [row.label for row in counts.where("word = ''").orderBy("label").take(MAX_LABELS + 1)]
         if len(labels) > MAX_LABELS:
             raise ValueError(f"A word classifier takes a code list of at most {MAX_LABELS} labels.")
-        places = range(len(labels))
-        per_label = [F.expr(f"sum(IF(label = {labels[n]}L, count, 0)) AS count{n}") for n in places]
-        words = counts.where("word NOT RLIKE '[0-9]'").groupBy("word").agg(F.expr("sum(count) AS uses"), *per_label)
-        commonest = words.orderBy(F.expr("word != ''"), F.desc("uses"), "word")
-        sizes = {f"size{n}": f"sum(IF(word = '', 0, count{n} + 1))" for n in places}
-        vocabulary, seen = measured(
-            materialize, commonest.limit(CLASSIFIER_WEIGHTS // (len(labels) + 8)), words="count(1)", **sizes
-        )
-        chances = [f"IF(word = '', count{n}, (count{n} + 1) / {seen[f'size{n}'] or 1})" for n in places]
-        weights = [f"bigint(ln({chance}) / {_UNIT}) AS weight{n}" for n, chance in enumerate(chances)]
-        return cls(labels, vocabulary.selectExpr("word", *weights))
+        return cls(labels, _word_weights(counts, labels) if labels else None)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``words`` by ``predicted_id`` and its ``sureness``; both are null if nothing was learned.
@@ -72,7 +77,8 @@ class WordClassifier:
             return rows.selectExpr(*kept, "bigint(NULL) AS predicted_id", "int(NULL) AS sureness")
         scores = [f"score{n}" for n in range(len(self.labels))]
         sums = [F.expr(f"sum(weight{n}) AS {score}") for n, score in enumerate(scores)]
-        scored = _words(rows, *kept).join(F.broadcast(self.weights), "word").groupBy(*kept).agg(*sums)
+        hashed = _words(rows, *kept).withColumn("word", F.xxhash64("word"))
+        scored = hashed.join(F.broadcast(self.weights), "word").groupBy(*kept).agg(*sums)
         winner = " ".join(f"WHEN {score} THEN {label}L" for score, label in zip(scores, self.labels))
         doubt = f"1 - 1 / ({' + '.join(f'exp(({score} - best) * {_UNIT})' for score in scores)})"
         return scored.selectExpr("*", f"array_max(array({', '.join(scores)})) AS best").selectExpr(

@@ -5,8 +5,8 @@ on, so its reach grows fourfold (pointer jumping). Two passes cover 15 levels an
 The landing places of each pass are kept as the rungs of a ladder. Any distance is a sum of at
 most one jump per rung, so values can then travel up or down the tree with one join per rung.
 
-No step gathers the children of a node. Sums are combined on the map side, and where many nodes
-look up the same ancestor, both sides of the join are shuffled so that adaptive execution splits it.
+No step gathers the children of a node. Sums are combined on the map side, and the joins along the
+ladder salt any ancestor of very many nodes. Within a pass, adaptive execution splits such a node.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.operators.joins import join_summary
+from deskferry.operators.joins import salted_join
 from deskferry.scratch import materialize, measured
 
 GROWTH = 4
@@ -61,7 +61,7 @@ class Ancestry:
         a path at a time, and can order them by ``_links``, their distance from the node.
         """
         for jumps in self._jumps():
-            pieces = join_summary(jumps.select("id", "_above", "_links"), values.toDF("_above", "value"), "_above")
+            pieces = _look_above(jumps, values.toDF("_above", "value"))
             values = pieces.groupBy("id").agg(F.expr(f"{aggregate} AS value"))
         return values
 
@@ -73,9 +73,7 @@ class Ancestry:
         payload = [name for name in items.columns if name != "id"]
         items = items.selectExpr("*", "0L AS distance")
         for jumps in reversed(self._jumps()):
-            allowed = jumps.where(f"_links <= {within}").select("id", "parent_id", "_above", "_links")
-            moved = allowed.join(items.selectExpr("id AS _above", *payload, "distance"), "_above")
-            items = moved.selectExpr("id", "parent_id", *payload, "distance + _links AS distance")
+            items = _move_down(items, payload, jumps.where(f"_links <= {within}"))
         return items
 
     def closure(self) -> DataFrame:
@@ -83,17 +81,16 @@ class Ancestry:
 
         Cycles are covered only if the ancestry was traced with ``around_cycles``.
         """
-        start = ["id AS ancestor_id", "id AS descendant_id", "0L AS distance"]
+        start = ["id", "id AS ancestor_id", "0L AS distance"]
         cyclic_walks = self.walks.where("ends = 'open'")
         # A walk is long enough to reach its cycle, and a second one to go all the way around it.
-        second_start = cyclic_walks.selectExpr("top", "id", "depth")
-        cyclic = cyclic_walks.selectExpr(*start).union(second_start)
+        cyclic = cyclic_walks.selectExpr(*start).union(cyclic_walks.selectExpr("id", "top", "depth"))
         acyclic = self.walks.where("ends != 'open'").selectExpr(*start)
-        for k, rung in reversed(list(enumerate(self.rungs))):
-            acyclic = _climb(acyclic, rung, GROWTH**k)
-            cyclic = _climb(cyclic, rung, GROWTH**k)
-            cyclic = cyclic.groupBy("ancestor_id", "descendant_id").agg(F.expr("min(distance) AS distance"))
-        return acyclic.union(cyclic)
+        for jumps in reversed(self._jumps()):
+            acyclic = _move_down(acyclic, ["ancestor_id"], jumps)
+            cyclic = _move_down(cyclic, ["ancestor_id"], jumps.where("ends = 'open'"))
+            cyclic = cyclic.groupBy("id", "ancestor_id").agg(F.expr("min(distance) AS distance"))
+        return acyclic.drop("parent_id").union(cyclic).selectExpr("ancestor_id", "id AS descendant_id", "distance")
 
     def cycles(self) -> DataFrame:
         """Per ``id`` whose links run into a cycle: that cycle's lowest id, and whether it is on it.
@@ -102,15 +99,20 @@ class Ancestry:
         """
         cyclic = self.walks.where("ends = 'open'")
         on_cycles = _landing_places(cyclic)
-        placed = join_summary(cyclic.select("id", "top"), on_cycles.selectExpr("id AS top", "lowest"), "top")
+        placed = salted_join(cyclic.select("id", "top"), "id", on_cycles.selectExpr("id AS top", "lowest"), "top")
         marked = placed.join(on_cycles.selectExpr("id", "true AS on_cycle"), "id", "left")
         return marked.selectExpr("id", "lowest AS cycle_id", "on_cycle IS TRUE AS on_cycle")
 
 
-def _climb(pairs: DataFrame, rung: DataFrame, stride: int) -> DataFrame:
-    """Move the upper end of each pair to every stop of a rung."""
-    stops = pairs.join(rung, F.expr("ancestor_id = id")).selectExpr("*", "posexplode(stops) AS (place, stop)")
-    return stops.selectExpr("stop AS ancestor_id", "descendant_id", f"distance + place * {stride}L AS distance")
+def _look_above(jumps: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each jump with the rows whose ``_above`` is the node that it lands on."""
+    return salted_join(jumps.selectExpr("id", "parent_id", "_above", "_links"), "id", rows, "_above")
+
+
+def _move_down(items: DataFrame, payload: Sequence[str], jumps: DataFrame) -> DataFrame:
+    """Copy each item to the nodes that jump to its node ``id``, adding their links to its ``distance``."""
+    moved = _look_above(jumps, items.selectExpr("id AS _above", *payload, "distance"))
+    return moved.selectExpr("id", "parent_id", *payload, "distance + _links AS distance")
 
 
 def _landing_places(cyclic: DataFrame) -> DataFrame:

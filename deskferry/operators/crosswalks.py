@@ -38,6 +38,13 @@ class Crosswalk:
             texts.append(f"concat('{place}', {values})")
         return f"array({', '.join(texts)})"
 
+    def _once_per_rule(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Each row once per rule that it has a key for: that rule's ``probe``, and those of the earlier rules."""
+        probes = self._probes([[key] for key in self.keys])
+        probing = rows.selectExpr(row_id, f"{probes} AS probes").selectExpr("*", "posexplode(probes) AS (rule, probe)")
+        earlier = f"slice(probes, 1, rule) AS earlier_of_{row_id}"
+        return probing.where("probe IS NOT NULL").selectExpr(row_id, "probe", earlier)
+
     def pairs(self) -> DataFrame:
         """``old_id`` and ``new_id`` of every pair that meets a rule, once each.
 
@@ -45,14 +52,7 @@ class Crosswalk:
         row. Instead each row enters one equi-join once per rule, and a pair is kept under the
         first rule that it meets.
         """
-        probes = self._probes([[key] for key in self.keys])
-        source, target = (
-            rows.selectExpr(row_id, f"{probes} AS probes")
-            .selectExpr("*", "posexplode(probes) AS (rule, probe)")
-            .where("probe IS NOT NULL")
-            .selectExpr(row_id, "probe", f"slice(probes, 1, rule) AS earlier_of_{row_id}")
-            for rows, row_id in ((self.source, "old_id"), (self.target, "new_id"))
-        )
+        source, target = self._once_per_rule(self.source, "old_id"), self._once_per_rule(self.target, "new_id")
         matched = fan_out_join(source, target, "probe", "new_id") if self.salted else source.join(target, "probe")
         first_met = matched.where("arrays_overlap(earlier_of_old_id, earlier_of_new_id) IS NOT TRUE")
         return first_met.selectExpr("old_id", "new_id")

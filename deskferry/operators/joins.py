@@ -55,32 +55,48 @@ def _tiled(dealt: DataFrame, row_id: str, copied: DataFrame, key: str, tiles: di
     ]
 
 
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[str, dict[int, int]]:
+    """Per column, the tiles that bring each value down to a quarter of a task's share, judged by a sample."""
+    spark = rows.sparkSession
+    fraction = min(SAMPLE_ROWS_PER_TASK * task_count(spark) / max(rows.count(), 1), 1.0)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    searches = [partial(_heavy_keys, sample, key, SAMPLE_ROWS_PER_TASK // 4) for key in keys]
+    return dict(zip(keys, in_parallel(spark, *searches)))
+
+
+def _join_tiles(rows: DataFrame, row_id: str, other: DataFrame, key: str, tiles: dict[int, int], how: str) -> DataFrame:
+    if not tiles:
+        return rows.join(other, key, how)
+    rows, other = _tiled(rows, row_id, other, key, tiles)
+    return rows.join(other, [key, "_tile"], how).drop("_tile")
+
+
+def salted_join(rows: DataFrame, row_id: str, other: DataFrame, key: str) -> DataFrame:
+    """An inner join of stored rows, very many of which may share a key, to rows of any origin.
+
+    Unless the rows are few, a sample shows which keys would fill much of a task, and their rows
+    are salted by ``row_id``.
+    """
+    tiles = {} if fits_broadcast(rows) else _hot_keys(rows, [key])[key]
+    return _join_tiles(rows, row_id, other, key, tiles, "inner")
+
+
 def lookup_join(rows: DataFrame, row_id: str, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """Join rows to stored lookup tables, each on the column under which it is listed.
 
-    A lookup that is small enough is broadcast. For a larger one, a sample of the rows shows which
-    keys (null included) would fill much of a task, and their rows are salted by ``row_id``.
+    A lookup that is small enough is broadcast. A larger one is joined as in ``salted_join``, with
+    null treated as one more key.
     """
     large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
     hot = _hot_keys(rows, large) if large else {}
     for key, lookup in lookups.items():
-        if hot.get(key):
-            rows, lookup = _tiled(rows, row_id, lookup, key, hot[key])
-            rows = rows.join(lookup, [key, "_tile"], how).drop("_tile")
+        if key in large:
+            rows = _join_tiles(rows, row_id, lookup, key, hot[key], how)
         else:
-            rows = rows.join(lookup if key in large else F.broadcast(lookup), key, how)
+            rows = rows.join(F.broadcast(lookup), key, how)
     return rows
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[str, dict[int, int]]:
-    """Per column, the tiles that bring each value down to a quarter of a task's share, judged by a sample."""
-    spark = rows.sparkSession
-    fraction = min(SAMPLE_ROWS_PER_TASK * task_count(spark) / max(rows.count(), 1), 1.0)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    searches = [partial(_heavy_keys, sample, key, SAMPLE_ROWS_PER_TASK // 4) for key in keys]
-    return dict(zip(keys, in_parallel(spark, *searches)))
-
-
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> DataFrame:
     """An inner join for keys that may repeat on both sides. ``right_id`` tells the right rows apart.
 

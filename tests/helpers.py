@@ -26,6 +26,16 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "5",
 }
 
+# Makes adaptive execution treat kilobytes of skew as it would gigabytes, with no help beyond Spark's defaults.
+EAGER_TO_SPLIT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 def sample_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -11,7 +11,8 @@ from deskferry.operators.ancestry import trace
 from deskferry.operators.components import connected_components
 from deskferry.operators.hierarchy import build_hierarchy, link_parents, nested_set
 from deskferry.operators.similarity import PIECE, one_edit_pairs
-from tests.helpers import assert_rows, frame
+from deskferry.scratch import materialize
+from tests.helpers import EAGER_TO_SPLIT, assert_rows, executed_plan, frame, largest_partition_share, settings
 
 
 def nodes(spark, parents: dict):
@@ -45,6 +46,23 @@ def test_a_chain_of_thousands_takes_a_few_passes(spark):
     assert_rows(bounds, [(node, depth, depth + 1, 2 * length - depth) for depth, node in enumerate(chain)])
 
 
+def test_the_children_of_a_huge_parent_are_split_between_tasks(spark, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("deskferry.operators.ancestry.materialize", noted)
+    # Chains of ten nodes, and a third of all nodes below the end of the first chain. That takes two passes.
+    tree = spark.range(30_000).selectExpr("id", "IF(id >= 20000, 9, IF(id % 10 = 0, NULL, id - 1)) AS parent_id")
+    with settings(spark, EAGER_TO_SPLIT):
+        ancestry = trace(tree)
+        assert ["skew=true" in plan for plan in plans] == [True, True]
+        assert "_tile" in executed_plan(nested_set(ancestry))
+        assert largest_partition_share(ancestry.closure()) < 0.08
+
+
 def test_bounds_equal_a_depth_first_walk(spark, as_if_large):
     chance = random.Random(1)
     ids = chance.sample(range(1000), 300)

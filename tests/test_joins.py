@@ -12,7 +12,7 @@ from deskferry.operators import expansion, joins
 from deskferry.operators.aggregates import group_concat_having, pick_per_key, with_group_totals
 from deskferry.operators.crosswalks import crosswalk_by_rules
 from deskferry.scratch import materialize
-from tests.helpers import assert_rows, executed_plan, frame, largest_partition_share, settings, tuples
+from tests.helpers import EAGER_TO_SPLIT, assert_rows, executed_plan, frame, largest_partition_share, settings, tuples
 
 
 @pytest.fixture
@@ -59,14 +59,7 @@ def test_group_totals_are_joined_back_in_pieces(facts, many_tasks):
 
 
 def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, facts):
-    eager_to_split = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with settings(spark, eager_to_split):
+    with settings(spark, EAGER_TO_SPLIT):
         assert "skew=true" in executed_plan(joins.join_summary(facts, facts.groupBy("key").count(), "key"))
 
 

@@ -7,7 +7,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from deskferry.audits.profiles import review_sample
 from deskferry.changes.jobs import job_status_history
+from deskferry.learning.jobs import suggest_assignee
 from deskferry.plans.run import migrate_all
 from deskferry.plans.threads import migration_waves
 from deskferry.trees.jobs import nested_set
@@ -60,6 +62,12 @@ def test_neither_have_the_jobs_that_need_an_order(spark, awkward, job):
     assert_scales(operators_of(spark, job, awkward))
 
 
+@pytest.mark.parametrize("job", [review_sample, suggest_assignee])
+def test_a_top_list_per_group_is_cut_before_the_shuffle(spark, awkward, job):
+    limits = [operator for operator in operators_of(spark, job, awkward) if operator.startswith("WindowGroupLimit")]
+    assert any("Partial" in operator for operator in limits)
+
+
 def test_the_migration_broadcasts_nothing_beyond_the_threshold(migration):
     assert not [operator for operator in migration if operator.startswith("Broadcast")]
 
