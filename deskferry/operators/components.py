@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.ancestry import trace
-from deskferry.operators.joins import lookup_join
+from deskferry.operators.joins import lookup_join, salted_join
 from deskferry.scratch import checkpoint, materialize, measured
 
 
@@ -34,11 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         forest = materialize(ends.groupBy("id").agg(F.expr("min(lower) AS parent_id")))
         roots = trace(forest).walks.selectExpr("id", "top AS component")
         contractions.append(roots)
-        moved = lookup_join(edges, "high", {"low": roots.toDF("low", "b")}).join(roots.toDF("high", "a"), "high")
+        named = edges.selectExpr("*", "xxhash64(high, low) AS edge")
+        moved = lookup_join(named, "edge", {"high": roots.toDF("high", "a"), "low": roots.toDF("low", "b")})
         edges, remaining = _store_edges(moved.selectExpr("a", "b"))
     components = contractions.pop() if contractions else edges.toDF("id", "component")
     for roots in reversed(contractions):
-        merged = roots.join(components.toDF("component", "merged_into"), "component", "left")
+        merged = salted_join(roots, "id", components.toDF("component", "merged_into"), "component", "left")
         components = merged.selectExpr("id", "coalesce(merged_into, component) AS component")
     return components
 

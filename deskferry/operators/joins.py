@@ -1,20 +1,21 @@
-"""Joins that stay parallel when one key holds much of the data."""
+"""Joins that stay parallel when one key holds much of the data.
+
+The rows of a heavy key are dealt out to several *tiles*, and their partners are copied to each.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
-from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskferry.concurrency import in_parallel
+from deskferry.scratch import materialize, measured, stored_size
 
-# Only the heaviest keys are salted. Each of the others holds under a thousandth of the rows and is joined as it is.
-SALTED_KEYS = 1000
-# Hot keys are looked for in a sample of this many rows per task.
-SAMPLE_ROWS_PER_TASK = 200
+# Hot keys are looked for in this share of the rows. A key that it shows less often than MIN_SIGHTINGS is never hot.
+SAMPLED_SHARE = 1 / 16
+MIN_SIGHTINGS = 8
 # A key that fans out is cut into tiles of about this many rows.
 TILE_ROWS = 256
 
@@ -31,67 +32,91 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within ``spark.sql.autoBroadcastJoinThreshold``, by the size of its files."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether the files of a scratch table are within ``spark.sql.autoBroadcastJoinThreshold``.
 
+    The table may have been narrowed or filtered since it was stored. Rows of any other origin
+    never fit, since well-compressed files say nothing about their size in memory.
+    """
+    size = stored_size(table)
+    return size is not None and size <= _broadcast_threshold(table.sparkSession)
 
-def _heavy_keys(rows: DataFrame, key: str, rows_per_tile: int) -> dict[int, int]:
-    """For the hash of each key that has more rows than a tile holds, the number of tiles that it needs."""
-    counts = rows.groupBy(F.xxhash64(key)).count().where(f"count > {rows_per_tile}")
-    most_tiles = 8 * task_count(rows.sparkSession)
-    heaviest = counts.orderBy(F.desc("count")).take(SALTED_KEYS)
-    return {hashed: min(ceil(size / rows_per_tile), most_tiles) for hashed, size in heaviest}
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a scratch table for broadcast if it fits; otherwise a join shuffles it."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
-def _tiled(dealt: DataFrame, row_id: str, copied: DataFrame, key: str, tiles: dict[int, int]) -> list[DataFrame]:
-    """Both sides with a ``_tile``: a heavy key's rows are dealt out to its tiles, their partners copied to all."""
-    entries = ", ".join(f"{hashed}L, {count}" for hashed, count in tiles.items())
-    tile_count = f"coalesce(try_element_at(map({entries}), xxhash64(`{key}`)), 1)"
-    return [
-        dealt.selectExpr("*", f"int(pmod(xxhash64(`{row_id}`), {tile_count})) AS _tile"),
-        copied.selectExpr("*", f"explode(sequence(0, {tile_count} - 1)) AS _tile"),
-    ]
 
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
+    """For each column with hot keys, the ``_tiles`` that bring each ``_hash`` down to a quarter of a task's share.
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[str, dict[int, int]]:
-    """Per column, the tiles that bring each value down to a quarter of a task's share, judged by a sample."""
-    spark = rows.sparkSession
-    fraction = min(SAMPLE_ROWS_PER_TASK * task_count(spark) / max(rows.count(), 1), 1.0)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    searches = [partial(_heavy_keys, sample, key, SAMPLE_ROWS_PER_TASK // 4) for key in keys]
-    return dict(zip(keys, in_parallel(spark, *searches)))
+    One pass over a sample serves all columns. At most four keys per task can exceed a quarter of
+    a task's share, which bounds these tables and lets them be broadcast.
+    """
+    hashes = F.posexplode(F.array(*map(F.xxhash64, keys))).alias("place", "_hash")
+    counts = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).select(hashes).groupBy("place", "_hash").count()
+    highest = {f"highest_{place}": f"max(IF(place = {place}, count, 0))" for place in range(len(keys))}
+    counts, seen = measured(
+        lambda counted: materialize(counted.where(f"count > {MIN_SIGHTINGS}")), counts, total="sum(count)", **highest
+    )
+    per_tile = max((seen["total"] or 0) // (len(keys) * 4 * task_count(rows.sparkSession)), MIN_SIGHTINGS)
+    hot = counts.where(f"count > {per_tile}").selectExpr("place", "_hash", f"int(ceil(count / {per_tile})) AS _tiles")
+    return {
+        key: F.broadcast(hot.where(f"place = {place}").drop("place"))
+        for place, key in enumerate(keys)
+        if (seen[f"highest_{place}"] or 0) > per_tile
+    }
+
+
+def _tiled(dealt: DataFrame, row_id: str, copied: DataFrame, key: str, tiles: DataFrame) -> list[DataFrame]:
+    """Both sides with a ``_tile``. ``tiles`` lists the ``_hash`` and ``_tiles`` of the keys that need several."""
+    count = "coalesce(_tiles, 1)"
+    sides = [(dealt, f"int(pmod(xxhash64(`{row_id}`), {count}))"), (copied, f"explode(sequence(0, {count} - 1))")]
+    return [
+        side.withColumn("_hash", F.xxhash64(key))
+        .join(tiles, "_hash", "left")
+        .withColumn("_tile", F.expr(tile))
+        .drop("_hash", "_tiles")
+        for side, tile in sides
+    ]
 
 
-def _join_tiles(rows: DataFrame, row_id: str, other: DataFrame, key: str, tiles: dict[int, int], how: str) -> DataFrame:
-    if not tiles:
+def _join_tiles(
+    rows: DataFrame, row_id: str, other: DataFrame, key: str, tiles: DataFrame | None, how: str
+) -> DataFrame:
+    if tiles is None:
         return rows.join(other, key, how)
     rows, other = _tiled(rows, row_id, other, key, tiles)
     return rows.join(other, [key, "_tile"], how).drop("_tile")
 
 
-def salted_join(rows: DataFrame, row_id: str, other: DataFrame, key: str) -> DataFrame:
-    """An inner join of stored rows, very many of which may share a key, to rows of any origin.
+def salted_join(rows: DataFrame, row_id: str, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of stored rows, very many of which may share a key, to rows of any origin.
 
     Unless the rows are few, a sample shows which keys would fill much of a task, and their rows
     are salted by ``row_id``.
     """
-    tiles = {} if fits_broadcast(rows) else _hot_keys(rows, [key])[key]
-    return _join_tiles(rows, row_id, other, key, tiles, "inner")
+    hot = {} if fits_broadcast(rows) else _hot_keys(rows, [key])
+    return _join_tiles(rows, row_id, other, key, hot.get(key), how)
 
 
 def lookup_join(rows: DataFrame, row_id: str, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
-    """Join rows to stored lookup tables, each on the column under which it is listed.
+    """Join rows to lookup tables, each on the column under which it is listed.
 
-    A lookup that is small enough is broadcast. A larger one is joined as in ``salted_join``, with
-    null treated as one more key.
+    A scratch table that is small enough is broadcast. Any other is joined as in ``salted_join``,
+    with null treated as one more key.
     """
     large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
     hot = _hot_keys(rows, large) if large else {}
     for key, lookup in lookups.items():
         if key in large:
-            rows = _join_tiles(rows, row_id, lookup, key, hot[key], how)
+            rows = _join_tiles(rows, row_id, lookup, key, hot.get(key), how)
         else:
             rows = rows.join(F.broadcast(lookup), key, how)
     return rows
@@ -103,12 +128,15 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_id: str) ->
     Such a join can be small going in and huge coming out, which adaptive execution doesn't see.
     So the right rows of each heavy key are salted into tiles, and its left rows go to every tile.
     """
-    tiles = _heavy_keys(right.where(F.isnotnull(key)), key, TILE_ROWS)
-    if not tiles:
+    tasks = task_count(left.sparkSession)
+    counts = right.where(F.isnotnull(key)).groupBy(F.xxhash64(key).alias("_hash")).count()
+    needed = f"int(least(ceil(count / {TILE_ROWS}), {8 * tasks})) AS _tiles"
+    tiles, seen = measured(materialize, counts.where(f"count > {TILE_ROWS}").selectExpr("_hash", needed), n="count(1)")
+    if not seen["n"]:
         return right.join(left, key)
     # A fixed number of partitions and a merge join keep the tiles apart, however small they look.
-    tasks = task_count(left.sparkSession)
-    right, left = (side.repartition(tasks, key, "_tile") for side in _tiled(right, right_id, left, key, tiles))
+    sides = _tiled(right, right_id, left, key, broadcast_if_small(tiles))
+    right, left = (side.repartition(tasks, key, "_tile") for side in sides)
     return right.join(left.hint("merge"), [key, "_tile"]).drop("_tile")
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +21,13 @@ TRUE_TO_SIZE = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
 _THIS_RUN = f"scratch-{uuid.uuid4().hex}"
 _CHOOSING_FOLDER = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@cache
+def _folder_for_local_runs() -> tempfile.TemporaryDirectory:
+    """Stands in for shared storage where all of Spark runs in one process. It goes when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="deskferry-", ignore_cleanup_errors=True)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -30,7 +39,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="deskferry-"))
+        context.setCheckpointDir(configured or _folder_for_local_runs().name)
         return context.getCheckpointDir()
 
 
@@ -56,10 +65,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table shows the planner its true size. A join then broadcasts it if it
     is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.options(**TRUE_TO_SIZE).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession), TRUE_TO_SIZE)
+
+
+def _write_and_read(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_size(table: DataFrame) -> int | None:
+    """The bytes of the ``materialize``d tables that a DataFrame reads; None if it reads no or other files."""
+    folders = {file.rpartition("/")[0] for file in table.inputFiles()}
+    if not folders or any(folder.split("/")[-2] != _THIS_RUN for folder in folders):
+        return None
+    return sum(Folder(table.sparkSession, folder).size() for folder in folders)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A stand-in for ``materialize`` whose tables are packed tightly and removed when the block ends.
+
+    Within the block the session also frees a query's shuffle files as soon as that query ends. A
+    long chain of large steps thus needs the disk of its largest step and not that of all.
+    """
+    run, name = Folder(spark, f"{_checkpoint_folder(spark)}/{_THIS_RUN}"), uuid.uuid4().hex
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda rows: _write_and_read(rows, run.path(f"{name}/{uuid.uuid4().hex}"), {"compression": "zstd"})
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        run.delete(name)
 
 
 def measured(
