@@ -6,10 +6,14 @@ off the result. The other labelled jobs are 'train', and only they shape the mod
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskferry.audits.profiles import with_seconds_to_close
-from deskferry.learning.models import Shortlists, WordClassifier, regress_on_codes, with_confidence
+from deskferry.concurrency import in_parallel
+from deskferry.learning.models import Shortlists, WordClassifier, smoothed_means, with_confidence
 from deskferry.operators.joins import lookup_join, spread
 from deskferry.operators.rows import filter_any_of
 from deskferry.scratch import materialize
@@ -22,27 +26,28 @@ BETWEEN_WORDS = r"[^a-z0-9\p{L}\p{M}]+"
 
 def _labelled(jobs: DataFrame, column: str, valid_ids: DataFrame) -> DataFrame:
     """Add ``label``: the column's value if it is one of the valid ids, else null."""
-    return lookup_join(jobs, "id", {column: valid_ids.toDF(column).selectExpr(column, f"{column} AS label")}, "left")
+    labels = materialize(valid_ids.toDF(column)).selectExpr(column, f"{column} AS label")
+    return lookup_join(jobs, "id", {column: labels}, "left")
 
 
 def _train(examples: DataFrame) -> DataFrame:
     return examples.where(IS_TRAIN)
 
 
-def _classify_by_wording(jobs: DataFrame, column: str, valid_ids: DataFrame) -> DataFrame:
-    """Predict a column from the distinct words of the whole topic and of the whole description."""
+def _worded_examples(jobs: DataFrame, column: str, valid_ids: DataFrame) -> DataFrame:
+    """Each job with its label and the distinct ``words`` of its whole topic and of its whole description."""
     topic, description = (
         f"array_distinct(split(lower(coalesce({text}, '')), r'{BETWEEN_WORDS}'))" for text in ("topic", "description")
     )
     labelled = _labelled(spread(jobs), column, valid_ids)
-    examples = labelled.selectExpr("id AS job_id", SUBSET, "label", f"concat({topic}, {description}) AS words")
-    return WordClassifier.fit(_train(examples)).predict(examples)
+    return labelled.selectExpr("id AS job_id", SUBSET, "label", f"concat({topic}, {description}) AS words")
 
 
 def predict_query_type(spark: SparkSession, where: Where) -> DataFrame:
     """Propose a query type from each job's wording, for jobs that would be dropped without a tracker."""
     jobs, query_types = Workspace(spark, where).source.open("job", "query_type")
-    predicted = _classify_by_wording(jobs, "query_type_id", query_types.select("id"))
+    examples = _worded_examples(jobs, "query_type_id", query_types.select("id"))
+    predicted = WordClassifier.fit(_train(examples)).predict(examples, "job_id")
     return predicted.selectExpr("job_id", "subset", "predicted_id")
 
 
@@ -51,8 +56,13 @@ def predict_severity(spark: SparkSession, where: Where) -> DataFrame:
     workspace = Workspace(spark, where)
     jobs, severities = workspace.source.open("job", "severity")
     mapped = filter_any_of(severities, "name", workspace.rules.priority_labels).select("id")
-    predicted = materialize(_classify_by_wording(jobs, "severity_id", mapped))
-    return with_confidence(predicted, _train(predicted)).drop("label")
+    examples = _worded_examples(jobs, "severity_id", mapped)
+    # A second model leaves a quarter of the training jobs out, to show how often such a model is right.
+    train, aside = _train(examples), F.expr("pmod(xxhash64(job_id), 4) = 0")
+    fits = [partial(WordClassifier.fit, rows) for rows in (train, train.where(~aside))]
+    model, trial_model = in_parallel(spark, *fits)
+    trial = trial_model.predict(train.where(aside), "job_id")
+    return with_confidence(model.predict(examples, "job_id"), trial).drop("label")
 
 
 def suggest_assignee(spark: SparkSession, where: Where) -> DataFrame:
@@ -70,10 +80,9 @@ def estimate_close_time(spark: SparkSession, where: Where) -> DataFrame:
     """Estimate the hours to close from query type and severity, for closed jobs without a usable date."""
     workspace = Workspace(spark, where)
     timed = with_seconds_to_close(workspace.source["job"], workspace.rules)
-    kind, urgency = (f"'{code}=' || coalesce(string({code}), '')" for code in ("query_type_id", "severity_id"))
+    codes = ["query_type_id", "severity_id"]
     # Durations span orders of magnitude, so their logarithm is what adds up.
     labelled = timed.selectExpr("*", "log1p(seconds_to_close / 3600) AS label")
-    examples = materialize(labelled.selectExpr("id AS job_id", SUBSET, "label", "query_type_id", "severity_id"))
-    coded = examples.selectExpr("*", f"array({kind}, {urgency}, {kind} || {urgency}) AS codes")
-    estimated = regress_on_codes(coded, "job_id", IS_TRAIN)
+    examples = materialize(labelled.selectExpr("id AS job_id", SUBSET, "label", *codes))
+    estimated = smoothed_means(examples, "job_id", codes, IS_TRAIN)
     return estimated.selectExpr("job_id", "subset", "IF(prediction < 0, 0, expm1(prediction)) AS predicted_hours")

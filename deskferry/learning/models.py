@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.operators.joins import join_summary, lookup_join
+from deskferry.operators.aggregates import with_group_totals
+from deskferry.operators.joins import lookup_join, salted_join
 from deskferry.scratch import materialize, measured
 
-# A fitted model is sent to every task, so its size is bounded.
-MAX_LABELS = 256
-CLASSIFIER_WORDS = 100_000
-CLASSIFIER_WEIGHTS = 1_000_000
-REGRESSION_TERMS = 2_048
-
 # Log-probabilities are added up as whole multiples of this unit, so the order of adding doesn't matter.
 _UNIT = 2.0**-20
 # Certainty is told apart in this many steps, each of which leaves about a third less doubt.
@@ -29,99 +22,100 @@ def _longs(values: list[int]) -> Column:
     return F.lit(values).cast("array<long>")
 
 
-def _words(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per entry of ``words``, and one with the empty word, which stands for the row as such."""
-    return rows.selectExpr(*kept, "explode(concat(array(''), array_remove(words, ''))) AS word")
-
+def _log(value: str) -> str:
+    return f"bigint(ln({value}) / {_UNIT})"
 
-def _word_weights(counts: DataFrame, labels: list[int]) -> DataFrame:
-    """Per hashed ``word`` among the commonest, its smoothed log-probability under each label, as ``weightN``.
 
-    The empty word occurs once in every row, so its counts serve as the labels' priors.
-    """
-    places = range(len(labels))
-    per_label = [F.expr(f"sum(IF(label = {labels[n]}L, count, 0)) AS count{n}") for n in places]
-    words = counts.where("word NOT RLIKE '[0-9]'").groupBy("word").agg(F.expr("sum(count) AS uses"), *per_label)
-    size = min(CLASSIFIER_WORDS, CLASSIFIER_WEIGHTS // len(labels))
-    commonest = words.orderBy(F.expr("word != ''"), F.desc("uses"), "word").limit(size)
-    smoothed_totals = {f"total{n}": f"greatest(sum(IF(word = '', 0, count{n} + 1)), 1)" for n in places}
-    vocabulary, seen = measured(materialize, commonest, **smoothed_totals)
-    chances = [f"IF(word = '', count{n}, (count{n} + 1) / {seen[f'total{n}']})" for n in places]
-    weights = [f"bigint(ln({chance}) / {_UNIT}) AS weight{n}" for n, chance in enumerate(chances)]
-    return vocabulary.selectExpr("xxhash64(word) AS word", *weights)
+def _words(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per hashed entry of ``words``, and one with the empty word, which stands for the row as such."""
+    words = rows.selectExpr(*kept, "explode(concat(array(''), array_remove(words, ''))) AS word")
+    return words.withColumn("word", F.xxhash64("word"))
 
 
 @dataclass(frozen=True)
 class WordClassifier:
-    """Naive Bayes over a column of ``words``: one aggregation to fit, one join and sum to predict."""
+    """Naive Bayes over a column of ``words``, with any number of words and labels.
 
-    labels: list[int]
-    weights: DataFrame | None
+    With add-one smoothing, a word's chance under a label is ``(count + 1) / size``, where ``size`` is
+    the label's words plus the vocabulary. So only pairs that were seen need a ``weight``. The
+    empty word carries each label's prior and the ``cost`` that any known word has under it. One
+    more row per word, without a ``candidate`` label, counts a text's known words.
+    """
+
+    weights: DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame) -> WordClassifier:
-        """Learn the integer ``label``. Words with digits are codes that say nothing in general, and are ignored."""
+        """Learn the integer ``label``."""
         counts = materialize(_words(train, "label").groupBy("word", "label").count())
-        labels = [row.label for row in counts.where("word = ''").orderBy("label").take(MAX_LABELS + 1)]
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"A word classifier takes a code list of at most {MAX_LABELS} labels.")
-        return cls(labels, _word_weights(counts, labels) if labels else None)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace ``words`` by ``predicted_id`` and its ``sureness``; both are null if nothing was learned.
+        is_prior = "word = xxhash64('')"
+        seen = counts.where(f"NOT {is_prior}")
+        vocabulary = seen.select("word").distinct()
+        sizes = counts.groupBy("label").agg(
+            F.expr(f"sum(IF({is_prior}, count, 0)) AS examples"), F.expr(f"sum(IF({is_prior}, 0, count)) AS uses")
+        )
+        priors = sizes.withColumn("known", vocabulary.selectExpr("count(1)").scalar()).selectExpr(
+            "xxhash64('')", "label", _log("examples"), _log("greatest(uses + known, 1)")
+        )
+        weights = priors.union(seen.selectExpr("word", "label", _log("count + 1"), "0L"))
+        weights = weights.union(vocabulary.selectExpr("word", "NULL", "1L", "0L"))
+        return cls(materialize(weights.toDF("word", "candidate", "weight", "cost")))
 
-        The other columns must tell the rows apart.
-        """
+    def predict(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Replace ``words`` by ``predicted_id`` and its ``sureness``; both are null if nothing was learned."""
         kept = [name for name in rows.columns if name != "words"]
-        if not self.labels:
-            return rows.selectExpr(*kept, "bigint(NULL) AS predicted_id", "int(NULL) AS sureness")
-        scores = [f"score{n}" for n in range(len(self.labels))]
-        sums = [F.expr(f"sum(weight{n}) AS {score}") for n, score in enumerate(scores)]
-        hashed = _words(rows, *kept).withColumn("word", F.xxhash64("word"))
-        scored = hashed.join(F.broadcast(self.weights), "word").groupBy(*kept).agg(*sums)
-        winner = " ".join(f"WHEN {score} THEN {label}L" for score, label in zip(scores, self.labels))
-        doubt = f"1 - 1 / ({' + '.join(f'exp(({score} - best) * {_UNIT})' for score in scores)})"
-        return scored.selectExpr("*", f"array_max(array({', '.join(scores)})) AS best").selectExpr(
-            *kept,
-            f"CASE best {winner} END AS predicted_id",
-            f"int(least(-2 * log2({doubt}), {_SURENESS_STEPS})) AS sureness",
+        weighed = lookup_join(_words(rows, *kept), row_id, {"word": self.weights}, "left")
+        summed = weighed.groupBy(*kept, "candidate").agg(F.expr("sum(weight) AS weight"), F.expr("sum(cost) AS cost"))
+        of_row = f"OVER (PARTITION BY `{row_id}`)"
+        known_words = f"coalesce(max(IF(candidate IS NULL, weight, NULL)) {of_row}, 0)"
+        scored = summed.selectExpr("*", f"IF(candidate IS NULL, NULL, weight - {known_words} * cost) AS score")
+        doubt = f"1 - 1 / sum(exp((score - best) * {_UNIT}))"
+        return scored.selectExpr("*", f"max(score) {of_row} AS best").groupBy(*kept).agg(
+            F.expr("min(IF(score = best, candidate, NULL)) AS predicted_id"),
+            F.expr(f"IF(count(score) = 0, NULL, int(least(-2 * log2({doubt}), {_SURENESS_STEPS}))) AS sureness"),
         )
 
 
-def with_confidence(predicted: DataFrame, train: DataFrame) -> DataFrame:
-    """Replace ``sureness`` by ``confidence``: the share of the training rows predicted as surely that were right.
+def with_confidence(predicted: DataFrame, trial: DataFrame) -> DataFrame:
+    """Replace ``sureness`` by ``confidence``: the share of the trial rows predicted as surely that were right.
 
-    Naive Bayes is far too sure of itself for its own probabilities to be of use. Where such
-    training rows are few, their share is drawn towards that of all.
+    Naive Bayes is far too sure of itself for its own probabilities to be of use. The trial rows
+    have a ``label`` that their model has not seen. Where few of them are as sure, their share is
+    drawn towards that of all, which is 1 as long as none was wrong.
     """
-    counted = train.groupBy("sureness").agg(F.expr("count_if(predicted_id = label)"), F.expr("count(1)")).collect()
+    tried = trial.where("sureness IS NOT NULL").groupBy("sureness")
     hits, rows = ([0] * (_SURENESS_STEPS + 1) for _ in range(2))
-    for step, right, count in counted:
+    for step, right, count in tried.agg(F.expr("count_if(predicted_id = label)"), F.expr("count(1)")).collect():
         hits[step], rows[step] = right, count
-    overall = sum(hits) / max(sum(rows), 1)
+    overall = (sum(hits) + 1) / (sum(rows) + 1)
     shares = ", ".join(f"{(right + 2 * overall) / (count + 2)}D" for right, count in zip(hits, rows))
     return predicted.selectExpr("* EXCEPT (sureness)", f"get(array({shares}), sureness) AS confidence")
 
 
-def regress_on_codes(rows: DataFrame, row_id: str, is_train: str) -> DataFrame:
-    """Add a ``prediction`` of ``label`` from the array ``codes``, by ridge regression on the training rows.
+def smoothed_means(rows: DataFrame, row_id: str, codes: Sequence[str], is_train: str, prior_rows: int = 5) -> DataFrame:
+    """Add a ``prediction`` of ``label``: its mean over the training rows that have the same codes.
 
-    Rows with equal codes are one weighted example, so the model only ever sees the distinct
-    combinations. The prediction is null if there is nothing to learn from.
+    ``prior_rows`` imaginary rows draw a thin cell towards what its codes say singly, and a rare
+    code towards the overall mean. There may be any number of codes, null among them. The
+    prediction is null if there is nothing to learn from.
     """
+    keys = [f"_{code}" for code in codes]
+    coded = rows.selectExpr("*", *(f"coalesce(string({code}), '') AS {key}" for code, key in zip(codes, keys)))
+    coded = coded.withColumn("_cell", F.concat_ws("/", *keys))
+    # Decimals add up to the same total in any order.
     known = f"IF({is_train}, CAST(label AS decimal(18, 9)), NULL)"
-    cells = rows.groupBy("codes").agg(F.expr(f"count({known}) AS weight"), F.expr(f"double(avg({known})) AS label"))
-    cells, seen = measured(materialize, cells, examples="sum(weight)")
-    if not seen["examples"]:
+    facts = F.expr(f"count({known}) AS n"), F.expr(f"coalesce(sum({known}), 0) AS total")
+    cells = coded.groupBy("_cell", *keys).agg(*facts)
+    cells, seen = measured(materialize, cells, mean="double(try_divide(sum(total), sum(n)))")
+    if seen["mean"] is None:
         return rows.selectExpr("*", "double(NULL) AS prediction")
-    stages = [
-        CountVectorizer(inputCol="codes", outputCol="features", vocabSize=REGRESSION_TERMS),
-        LinearRegression(solver="normal", regParam=0.05, weightCol="weight"),
-    ]
-    model = Pipeline(stages=stages).fit(cells.where("weight > 0"))
-    # The last digits depend on the order in which tasks finish.
-    predictions = materialize(model.transform(cells).selectExpr("codes", "bround(prediction, 6) AS prediction"))
-    return lookup_join(rows, row_id, {"codes": predictions})
+    mean = f"({seen['mean']}D)"
+    for key in keys:
+        effect = f"(sum(total) - sum(n) * {mean}) / (sum(n) + {prior_rows}) AS effect{key}"
+        cells = with_group_totals(cells, "_cell", [key], [effect])
+    expected = " + ".join([mean, *(f"effect{key}" for key in keys)])
+    predictions = cells.selectExpr("_cell", f"(total + {prior_rows} * ({expected})) / (n + {prior_rows}) AS prediction")
+    return lookup_join(coded, row_id, {"_cell": materialize(predictions)}).drop("_cell", *keys)
 
 
 @dataclass(frozen=True)
@@ -146,7 +140,7 @@ class Shortlists:
         candidates = known.union(unseen).groupBy("context", "label").agg(F.expr("sum(count) AS count"))
         score = f"count + {prior_rows} * total / {seen['rows'] or 1}"
         place = f"row_number() OVER (PARTITION BY context ORDER BY {score} DESC, label) AS place"
-        ranked = join_summary(candidates, totals, "label").selectExpr("context", "label", place)
+        ranked = salted_join(materialize(candidates), "context", totals, "label").selectExpr("context", "label", place)
         shortlist = F.expr("sort_array(collect_list(struct(place, label))).label AS shortlist")
         return cls(materialize(ranked.where(f"place <= {length:d}").groupBy("context").agg(shortlist)), overall)
 

@@ -123,6 +123,7 @@ TARGET_FOREIGN_KEYS = {
     },
     "journals": {"journalized_id": "issues", "user_id": "users"},
 }
+OPTIONAL_REFERENCES = ("projects.parent_id", "member_roles.inherited_from", "issues.assigned_to_id")
 
 # The target tables that hold rows before the migration, and the one table in which they arrive.
 PRESET = {
@@ -149,6 +150,21 @@ TARGET_BASE = {
     )
 }
 
+# What a target that is in use holds besides. Members and their grants arrive in one table.
+LIVE_TARGET = {
+    "live_projects": TARGET["projects"],
+    "live_access": table(
+        target_table=TEXT, id=LONG, user_id=LONG, project_id=LONG, member_id=LONG, role_id=LONG, inherited_from=LONG
+    ),
+    "live_issues": TARGET["issues"],
+    "live_journals": TARGET["journals"],
+}
+# It needs these only if it has such rows.
+OPTIONAL_LIVE_TARGET = {
+    f"live_{name}": TARGET[name]
+    for name in ("settings", "workflows", "enabled_modules", "projects_trackers", "groups_users")
+}
+
 
 def key_of(source_table: str) -> str:
     """The key column of a source table."""

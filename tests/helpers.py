@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deskferry.sources.schemas import SIDE_INPUTS, SOURCE, TARGET_BASE
+from deskferry.sources.schemas import LIVE_TARGET, SIDE_INPUTS, SOURCE, TARGET_BASE
 
-INPUTS = SOURCE | SIDE_INPUTS | TARGET_BASE
+INPUTS = SOURCE | SIDE_INPUTS | TARGET_BASE | LIVE_TARGET
 
 # Makes a few rows take the paths of a large table: many slices per sort, and no automatic broadcast.
 AS_IF_LARGE = {
@@ -97,6 +98,11 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def broadcast_keys(rows: DataFrame) -> set[str]:
+    """Run the query and return the columns on which it joins anything that it broadcasts."""
+    return set(re.findall(r"Broadcast\w+Join \[?(\w+)", executed_plan(rows)))
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of a result's rows that its busiest task produces."""
     sizes = Counter(rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist())

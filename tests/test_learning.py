@@ -9,7 +9,16 @@ import pytest
 from deskferry.learning.jobs import estimate_close_time, predict_query_type, predict_severity, suggest_assignee
 from deskferry.specs import spec_sql
 from tests.desks import small_desk
-from tests.helpers import assert_rows, run_sql, sample_folder, tuples, write_inputs
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_rows,
+    broadcast_keys,
+    run_sql,
+    sample_folder,
+    settings,
+    tuples,
+    write_inputs,
+)
 
 
 def train_and_test(spark, job) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -79,3 +88,30 @@ def test_awkward_jobs_all_get_a_proposal_and_the_same_one_again(spark, awkward,
     assert sorted(row[:1] for row in first) == tuples(run_sql(awkward, "SELECT id FROM job ORDER BY id"))
     assert all(None not in row for row in first)
     assert_rows(job(spark, awkward), first)
+
+
+def test_hundreds_of_labels_and_a_huge_vocabulary_of_codes_are_all_learned(spark, tmp_path):
+    # Each of 120,000 words with digits tells one of 300 query types. A test job has just one of them.
+    def words(job: int) -> list[str]:
+        return [f"e{job}x{n}" for n in range(200)]
+
+    train = [{"id": 5 * n + 1, "query_type_id": n % 300, "description": " ".join(words(n))} for n in range(600)]
+    test = [{"id": 5 * n, "query_type_id": n % 300, "topic": f"error {words(n)[n % 200]}"} for n in range(600)]
+    source = write_inputs(tmp_path, job=train + test, query_type=[(n, None) for n in range(300)])
+    predicted = predict_query_type(spark, source).where("subset = 'test'").select("job_id", "predicted_id")
+    assert_rows(predicted, [(job["id"], job["query_type_id"]) for job in test])
+
+
+def test_a_model_too_large_to_broadcast_predicts_the_same(spark, awkward):
+    broadcast = tuples(predict_query_type(spark, awkward))
+    with settings(spark, AS_IF_LARGE):
+        shuffled = predict_query_type(spark, awkward)
+        assert broadcast_keys(shuffled) <= {"_hash"}
+        assert_rows(shuffled, broadcast)
+
+
+def test_thousands_of_codes_each_get_their_own_close_time(spark, tmp_path):
+    jobs = [labelled_job(n, 1 + n // 10 % 2 * 7, None) | {"query_type_id": n // 10} for n in range(30_000)]
+    source = write_inputs(tmp_path, job=[job | {"severity_id": None} for job in jobs])
+    estimates = tuples(estimate_close_time(spark, source).select("job_id", "predicted_hours"))
+    assert all(hours > 120 if job_id // 10 % 2 else hours < 40 for job_id, hours in estimates)
