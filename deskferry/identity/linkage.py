@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel
 from deskferry.functions.text import match_key
-from deskferry.identity.duplicates import SHORTEST_COMPARED_NAME
 from deskferry.identity.names import tidy_names
 from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.components import connected_components, star_edges
-from deskferry.operators.joins import lookup_join
+from deskferry.operators.joins import fan_out_join, lookup_join, salted_join
 from deskferry.operators.ordering import Numbered, number_rows
+from deskferry.operators.rows import union_all
 from deskferry.operators.similarity import one_edit_pairs
 from deskferry.rules import Rules
-from deskferry.scratch import checkpoint, materialize
+from deskferry.scratch import checkpoint, materialize, measured
 from deskferry.workspace import Where, Workspace
 
 # Per field, the starting guess of how often two accounts of one person compare in each way.
@@ -54,14 +54,7 @@ class LinkModel:
         return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
-def _usual_sweeps(jobs: DataFrame) -> DataFrame:
-    """Per ``user_id``, the ``sweep`` in which the account entered or took on the most jobs."""
-    work = jobs.selectExpr("explode(array(logger_id, assignee_id)) AS user_id", "sweep_id").dropna()
-    usual = F.expr("string(max_by(sweep_id, struct(count, sweep_id))) AS sweep")
-    return work.groupBy("user_id", "sweep_id").count().groupBy("user_id").agg(usual)
-
-
-def describe_accounts(accounts: DataFrame, preset_users: DataFrame, jobs: DataFrame, rules: Rules) -> Numbered:
+def describe_accounts(accounts: DataFrame, preset_users: DataFrame, rules: Rules) -> Numbered:
     """The accounts of both sides under one ``id``, with the values in which they are compared."""
     existing = preset_users.where("type = 'User'").selectExpr(
         "id AS target_user_id",
@@ -79,7 +72,7 @@ def describe_accounts(accounts: DataFrame, preset_users: DataFrame, jobs: DataFr
         *identifiers,
         "lower(array_join(words, ' ')) AS name",
     )
-    described = described.join(_usual_sweeps(jobs), "user_id", "left").selectExpr(
+    described = described.selectExpr(
         "*",
         "substring_index(name, ' ', 1) AS given",
         "IF(NOT contains(name, ' '), '', substring_index(name, ' ', -1)) AS family",
@@ -87,43 +80,69 @@ def describe_accounts(accounts: DataFrame, preset_users: DataFrame, jobs: DataFr
     return numbered._replace(rows=materialize(described))
 
 
-def candidate_pairs(accounts: DataFrame) -> DataFrame:
+def work_of(accounts: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Each ``sweep`` in which an account (``id``) entered or took on a job, with that sweep's ``share`` of all such."""
+    work = jobs.selectExpr("explode(array(logger_id, assignee_id)) AS user_id", "sweep_id AS sweep").dropna().distinct()
+    work = lookup_join(materialize(work), "sweep", {"user_id": accounts.select("user_id", "id", "name")})
+    work, seen = measured(materialize, work.drop("user_id"), total="count(1)")
+    return materialize(with_group_totals(work, "id", ["sweep"], [f"count(1) / {max(seen['total'], 1)} AS share"]))
+
+
+def candidate_pairs(accounts: DataFrame, work: DataFrame) -> DataFrame:
     """``id`` and ``other_id`` of the pairs worth comparing.
 
-    Accounts that share a value are each paired with the lowest of them. That is enough to connect
-    them, and keeps the pairs linear in the accounts however common the value is. Combinations of
-    values form blocks of their own, so that a stranger at the head of a block doesn't hide a person.
+    A block is all accounts with one mail address, one login or one sweep, and lastly everybody.
+    Within each block, equal names and names one edit apart are paired, whatever their length.
+    So are all accounts with one address or login. Where many accounts are alike, each is paired
+    with the lowest of them, which connects them all and keeps the pairs linear in the accounts.
     """
-    combined = [f"name || ' ' || {other}" for other in ("mail", "login", "sweep")]
-    blocks = ", ".join(["mail", "login", "name", *combined])
-    keyed = accounts.selectExpr("id", f"posexplode(array({blocks})) AS (block, key)").where("key IS NOT NULL")
-    long_names = accounts.where(f"length(name) >= {SHORTEST_COMPARED_NAME}")
-    near = one_edit_pairs(long_names.groupBy("name").agg(F.min("id")).toDF("text", "id"))
-    near = near.selectExpr("greatest(id, other_id)", "least(id, other_id)")
-    return star_edges(keyed, ["block", "key"]).toDF("id", "other_id").union(near).distinct()
+    identified = accounts.unpivot(["id", "name"], ["mail", "login"], "kind", "value").where("value IS NOT NULL")
+    blocks = [
+        identified.selectExpr("id", "name", "xxhash64(kind, value) AS block"),
+        work.selectExpr("id", "name", "xxhash64(sweep) AS block"),
+        accounts.selectExpr("id", "name", "0L AS block"),
+    ]
+    named = union_all(blocks).where("name IS NOT NULL")
+    spellings = materialize(named.groupBy("block", "name").agg(F.min("id")).toDF("block", "text", "id"))
+    near = one_edit_pairs(spellings, within="block").selectExpr("greatest(id, other_id)", "least(id, other_id)")
+    equal = star_edges(named, ["block", "name"]).union(star_edges(identified, ["kind", "value"]))
+    return equal.toDF("id", "other_id").union(near).distinct()
+
+
+def _with_shared_work(pairs: DataFrame, work: DataFrame) -> DataFrame:
+    """Add ``rarest``: the lowest share of a sweep in which both accounts worked, or null."""
+    tried = fan_out_join(pairs, work.select("id", "sweep"), "id", "sweep")
+    theirs = work.selectExpr("xxhash64(id, sweep) AS place", "share")
+    met = tried.selectExpr("*", "xxhash64(other_id, sweep) AS place")
+    shared = salted_join(materialize(met), "id", theirs, "place").groupBy("id", "other_id")
+    return pairs.join(shared.agg(F.expr("min(share) AS rarest")), ["id", "other_id"], "left")
 
 
 def _holders(accounts: DataFrame) -> DataFrame:
     """Per ``id`` that shares any value, how many accounts have each of its values (null for just itself)."""
-    fields = ["mail", "login", "sweep", "given", "family"]
+    fields = ["mail", "login", "given", "family"]
     values = accounts.unpivot("id", fields, "field", "value").where("value IS NOT NULL")
     shared = with_group_totals(values, "id", ["field", "value"], ["count(1) AS holders"], having="holders > 1")
     counts = ", ".join(f"max(IF(field = '{field}', holders, NULL)) AS {field}" for field in fields)
     return shared.groupBy("id").agg(F.expr(f"struct({counts}) AS holders"))
 
 
-def compare(pairs: DataFrame, accounts: Numbered) -> DataFrame:
+def compare(pairs: DataFrame, accounts: Numbered, work: DataFrame) -> DataFrame:
     """Per pair, how each field compares (null if a value is missing) and the ``log_coincidence``.
 
     That is the logarithm of the chance that two strangers would share the values that they share.
+    Sweeps are the same if they overlap. That proves more the rarer the common sweep is, and the
+    fewer sweeps the two have worked in.
     """
-    described = materialize(accounts.rows.join(_holders(accounts.rows), "id", "left")).selectExpr("id", "struct(*)")
-    sides = lookup_join(pairs, "id", {"other_id": described.toDF("other_id", "other")})
-    sides = sides.join(described.toDF("id", "one"), "id")
-    outcomes = {
-        field: f"CASE one.{field} = other.{field} WHEN true THEN 'same' WHEN false THEN 'different' END"
-        for field in STARTING_SHARES
-    }
+    sweeps = work.groupBy("id").agg(F.expr("count(1) AS sweeps"))
+    described = accounts.rows.join(_holders(accounts.rows), "id", "left").join(sweeps, "id", "left")
+    described = materialize(described).selectExpr("id", "struct(*)")
+    pairs = materialize(_with_shared_work(pairs, work)).selectExpr("*", "xxhash64(id, other_id) AS pair")
+    lookups = {"id": described.toDF("id", "one"), "other_id": described.toDF("other_id", "other")}
+    sides = lookup_join(pairs, "pair", lookups)
+    agree = {field: f"one.{field} = other.{field}" for field in STARTING_SHARES}
+    agree["sweep"] = "IF(one.sweeps * other.sweeps IS NULL, NULL, rarest IS NOT NULL)"
+    outcomes = {field: f"IF({sql}, 'same', IF(NOT {sql}, 'different', NULL))" for field, sql in agree.items()}
     outcomes["name"] = f"IF(levenshtein(one.name, other.name, 2) > 0, 'near', {outcomes['name']})"
     compared = sides.withColumns({field: F.expr(outcome) for field, outcome in outcomes.items()})
 
@@ -134,7 +153,7 @@ def compare(pairs: DataFrame, accounts: Numbered) -> DataFrame:
     chances = [
         f"IF(mail = 'same', {share('mail', less=2 - STRANGERS_PER_IDENTIFIER)}, 1)",
         f"IF(login = 'same', {share('login', less=2 - STRANGERS_PER_IDENTIFIER)}, 1)",
-        f"IF(sweep = 'same', {share('sweep')}, 1)",
+        "IF(sweep = 'same', least(one.sweeps * other.sweeps * rarest, 1), 1)",
         f"IF(name IN ('same', 'near'), {namesake}, 1)",
     ]
     return compared.selectExpr("id", "other_id", *STARTING_SHARES, f"ln({' * '.join(chances)}) AS log_coincidence")
@@ -164,7 +183,7 @@ def fit_link_model(compared: DataFrame, account_count: int) -> LinkModel:
 
 
 def link_people_learned(spark: SparkSession, where: Where, threshold: float = 0.5) -> DataFrame:
-    """Group the source accounts into people by their names, logins, mail addresses and usual sweep.
+    """Group the source accounts into people by their names, logins, mail addresses and shared work.
 
     Per ``user_id``: the person's lowest account (``person_id``) and ``account_count``, the existing
     ``target_user_id`` that is the same person, if any, and the ``probability`` of the account's
@@ -172,8 +191,9 @@ def link_people_learned(spark: SparkSession, where: Where, threshold: float = 0.
     """
     workspace = Workspace(spark, where)
     source_accounts, jobs = workspace.source.open("tg_user", "job")
-    accounts = describe_accounts(source_accounts, workspace.preset("users"), jobs, workspace.rules)
-    compared = materialize(compare(materialize(candidate_pairs(accounts.rows)), accounts))
+    accounts = describe_accounts(source_accounts, workspace.preset("users"), workspace.rules)
+    work = work_of(accounts.rows, jobs)
+    compared = materialize(compare(materialize(candidate_pairs(accounts.rows, work)), accounts, work))
     model = fit_link_model(compared, accounts.total)
     links = compared.withColumn("probability", model.probability()).where(F.col("probability") >= threshold)
     ids = accounts.rows.selectExpr("id", "user_id", "target_user_id")

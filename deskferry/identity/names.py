@@ -16,8 +16,16 @@ PARTICLES = "al|bin|da|de|del|della|den|der|di|dos|du|el|ibn|la|le|ten|ter|van|v
 # Forms of address before a name, and distinctions after it.
 TITLES = "Dr|Miss|Mr|Mrs|Ms|Mx|Prof"
 SUFFIXES = "Jr|Sr|II|III|IV|PhD|MD"
-# A remark runs to the end, from a bracket, a lone dash, one of these phrases or a suffix.
-REMARK = rf"(?: ?[(\[]| [-–—] | (?i:on behalf of|c/o|formerly|aka) |,? (?:{SUFFIXES})\.?\z).*"
+# A remark stands in brackets, or runs to the end from a lone dash, one of these phrases or a suffix.
+REMARK = (
+    r" ?[(\[][^)\]]*+[)\]]*"
+    r"|(?: [-–—] | (?i:on behalf of|c/o|formerly|aka) ).*"
+    rf"|,? (?:{SUFFIXES})\.?(?=\z|,| ?[(\[])"
+)
+# Titles stand at the start, or after the comma of an inverted name.
+LEADING_TITLES = rf"(?:\A|(?<=,) ?)(?:(?:{TITLES})\.? ){{1,4}}"
+# A first word is a particle only in lower case or before another, as Al and Di are given names too.
+FROM_PARTICLE = rf"(?: |\A(?=(?:{PARTICLES}) |(?i:(?:(?:{PARTICLES}) ){{2}})))((?i:{PARTICLES}) .+)"
 
 # A word counts as a given (or family) name if it is used so more than this many times as often.
 CLEAR_MAJORITY = 2
@@ -36,8 +44,8 @@ def _capitalized(text: Column) -> Column:
 def _spelling_rules() -> list[Rewrite]:
     """Repairs that need nothing but the name itself, in order, each with a name that it mends."""
     return [
-        # Dr. Ann Lee
-        _replacing("title", rf"\A(?:(?:{TITLES})\.? ){{1,4}}", ""),
+        # Dr. Ann Lee and Lee, Dr. Ann
+        _replacing("title", LEADING_TITLES, ""),
         # Ann2 Lee
         _replacing("digits", r"(?<=\p{L})[0-9]+(?= |\z)", ""),
         # Lee, Ann
@@ -46,8 +54,8 @@ def _spelling_rules() -> list[Rewrite]:
         _replacing("glued_words", r"\A([^ ]*\p{Ll}{3})(\p{Lu}\p{Ll}+)\z", "$1 $2"),
         # ANN LEE and ann lee
         Rewrite("case", lambda text: text.rlike(r"\p{Lu}") != text.rlike(r"\p{Ll}"), _capitalized),
-        # Lee A.B.
-        _replacing("initials_last", r"\A([^.]{2,}?) ((?:\p{Lu}\.[ -]?){1,4})\z", "$2 $1"),
+        # Lee A.B. and Lee A B
+        _replacing("initials_last", r"\A([^.]{2,}?) ((?:\p{Lu}\.[ -]?){1,4}|\p{Lu}(?: \p{Lu}){1,3})\z", "$2 $1"),
         # A B Lee
         _replacing("initials", r"(?<![^ ])(\p{Lu})(?= )", "$1."),
         # A.Lee
@@ -62,8 +70,9 @@ def tidy_names(accounts: DataFrame, rules: Rules) -> DataFrame:
     has spaces. Dummies and names without a letter have no words.
     """
     spaced = accounts.withColumn("_spaced", F.trim(F.regexp_replace("display_name", r"\p{IsWhite_Space}+", " ")))
+    remarks = F.transform(F.regexp_extract_all("_spaced", F.lit(REMARK), 0), lambda r: F.btrim(r, F.lit(" ,()[]-–—")))
     parted = spaced.withColumns(
-        {"_name": F.regexp_replace("_spaced", REMARK, ""), "_remark": F.regexp_extract("_spaced", REMARK, 0)}
+        {"_name": F.trim(F.regexp_replace("_spaced", REMARK, "")), "_remark": F.array_join(remarks, "; ")}
     )
     lowered = F.lower("_name")
     is_placeholder = (
@@ -72,7 +81,7 @@ def tidy_names(accounts: DataFrame, rules: Rules) -> DataFrame:
         | ~lowered.rlike(r"\p{L}")
     )
     # Before a single comma stands the whole family name, however many words it has.
-    before_comma = "size(split(trim(substring_index(_name, ',', 1)), ' '))"
+    before_comma = f"size(split(trim(substring_index(regexp_replace(_name, r'{LEADING_TITLES}', ''), ',', 1)), ' '))"
     flagged = parted.withColumns(
         {
             "_is_name": ~F.coalesce(is_placeholder, F.lit(True)),
@@ -80,14 +89,14 @@ def tidy_names(accounts: DataFrame, rules: Rules) -> DataFrame:
         }
     )
     spelled = rewrite_labels(flagged, "_name", _spelling_rules(), fired="_fired")
-    from_particle = f"size(split(regexp_extract(_name, r' ((?i:{PARTICLES}) .+)', 1), ' '))"
+    from_particle = f"size(split(regexp_extract(_name, r'{FROM_PARTICLE}', 1), ' '))"
     counted = spelled.selectExpr("*", f"coalesce(_family_words, {from_particle}) AS _family")
     given_words = "slice(split(_name, ' '), 1, greatest(size(split(_name, ' ')) - _family, 0))"
     repairs = "IF(_spaced != display_name, 'white_space', NULL), IF(_remark != '', 'remark', NULL), _fired"
     return counted.selectExpr(
         *accounts.columns,
         f"IF(_is_name, concat({given_words}, array(substring_index(_name, ' ', -_family))), NULL) AS words",
-        "nullif(btrim(_remark, ' ,()[]-–—'), '') AS remark",
+        "nullif(_remark, '') AS remark",
         f"IF(_is_name, concat_ws(',', {repairs}), 'placeholder') AS repairs",
     )
 
@@ -118,7 +127,7 @@ def repair_names(spark: SparkSession, where: Where) -> DataFrame:
         "*",
         """CASE
             WHEN contains(repairs, 'comma_order') THEN NULL
-            WHEN size(words) = 1 AND first_use = 'family' THEN 'family_name_only'
+            WHEN size(words) = 1 AND (first_use = 'family' OR contains(first_word, ' ')) THEN 'family_name_only'
             WHEN size(words) = 2 AND first_use = 'family' AND next_use = 'given' THEN 'word_order'
             WHEN size(words) > 2 AND next_use = 'family' THEN 'double_family_name'
             WHEN size(words) > 2 THEN 'several_given_names'

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 PIECE = 64
 
 
-def _variants(texts: DataFrame) -> DataFrame:
+def _variants(texts: DataFrame, within: str) -> DataFrame:
     """Per ``id`` and piece, a hash of the whole text (``gap`` 0) and of the text without each place in the piece."""
-    starts = texts.selectExpr("id", "text", f"explode(sequence(0, length(text), {PIECE})) AS start")
+    starts = texts.selectExpr("*", f"explode(sequence(0, length(text), {PIECE})) AS start")
     # A piece has one code point to spare, which moves up when another is left out.
     pieces = starts.selectExpr(
         "id",
-        "xxhash64(left(text, start)) AS before",
+        f"xxhash64({within}, left(text, start)) AS before",
         f"substr(text, start + 1, {PIECE + 1}) AS piece",
         f"xxhash64(substr(text, start + {PIECE + 1})) AS after_whole",
         f"xxhash64(substr(text, start + {PIECE + 2})) AS after_gap",
@@ -26,21 +26,22 @@ def _variants(texts: DataFrame) -> DataFrame:
     return gaps.selectExpr(f"IF(gap = 0, {whole}, {shortened}) AS variant", "id", "gap")
 
 
-def one_edit_pairs(texts: DataFrame) -> DataFrame:
+def one_edit_pairs(texts: DataFrame, within: str = "0") -> DataFrame:
     """Every pair of texts that differ by inserting, deleting or replacing one code point, once.
 
     The input has distinct values of ``id`` and of ``text``. The result has ``id`` and ``text`` of
-    the one, and ``other_id`` and ``other_text`` of the other.
+    the one, and ``other_id`` and ``other_text`` of the other. With ``within``, only rows that agree
+    in that column are paired, and an id and its text may occur under several of its values.
 
     Each text is hashed whole and with each code point left out. Two texts are one edit apart
     just if they agree with the same place left out, or one agrees whole with a shortened other.
     So the join misses nothing and, but for hash collisions, proposes only true pairs.
     """
-    variants = _variants(texts)
+    variants = _variants(texts, within)
     # The planner doesn't see how much the explode adds, and might otherwise broadcast it.
     met = variants.alias("one").join(variants.alias("other").hint("merge"), "variant")
     proposed = met.where("(one.gap = other.gap AND one.id < other.id) OR (one.gap = 0 AND other.gap > 0)")
     proposed = proposed.selectExpr("one.id", "other.id AS other_id")
-    named = proposed.distinct().join(texts.select("id", "text"), "id")
-    named = named.join(texts.selectExpr("id AS other_id", "text AS other_text"), "other_id")
+    spellings = texts.select("id", "text").distinct()
+    named = proposed.distinct().join(spellings, "id").join(spellings.toDF("other_id", "other_text"), "other_id")
     return named.where(F.levenshtein("text", "other_text", 1) == 1)
