@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskferry.functions.digests import row_checksum
@@ -15,24 +15,28 @@ from deskferry.workspace import Where, Workspace
 
 # HyperLogLog sketches have 2 ** SKETCH_BITS registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
-
-
-def _jobs_to_sketch(workspace: Workspace) -> DataFrame:
-    """The jobs in a few partitions per core, as each partition's sketch goes to the one task that merges them."""
-    return workspace.source["job"].coalesce(4 * workspace.spark.sparkContext.defaultParallelism)
+# Every scan task makes a sketch. These are merged in lots first, so that no task has to merge them all.
+LOT = "pmod(spark_partition_id(), 512) AS lot"
+# A lot's distribution is passed on as the values at this many evenly spaced ranks.
+QUANTILE_POINTS = 2000
 
 
 def key_cardinalities(spark: SparkSession, where: Where) -> DataFrame:
     """Estimate the distinct values of every job column in one pass, to size crosswalks and find keys."""
-    jobs = _jobs_to_sketch(Workspace(spark, where))
+    jobs = Workspace(spark, where).source["job"]
 
-    def facts(column: str) -> str:
+    def per_lot(column: str) -> Column:
         # The sketch would skip '', so it is given hashes.
         sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
-        estimate = f"least(hll_sketch_estimate({sketch}), count({column}))"
-        return f"struct('{column}' AS column_name, count({column}) AS filled, {estimate} AS distinct_estimate)"
+        return F.expr(f"struct(count({column}) AS filled, {sketch} AS sketch) AS {column}")
+
+    def overall(column: str) -> str:
+        filled = f"coalesce(sum({column}.filled), 0)"
+        estimate = f"least(hll_sketch_estimate(hll_union_agg({column}.sketch)), {filled})"
+        return f"struct('{column}' AS column_name, {filled} AS filled, {estimate} AS distinct_estimate)"
 
-    return jobs.selectExpr(f"array({', '.join(map(facts, jobs.columns))}) AS facts").selectExpr("inline(facts)")
+    lots = jobs.selectExpr("*", LOT).groupBy("lot").agg(*map(per_lot, jobs.columns))
+    return lots.selectExpr(f"array({', '.join(map(overall, jobs.columns))}) AS facts").selectExpr("inline(facts)")
 
 
 def people_per_survey(spark: SparkSession, where: Where) -> DataFrame:
@@ -59,12 +63,19 @@ def with_seconds_to_close(jobs: DataFrame, rules: Rules) -> DataFrame:
 def close_time_quantiles(spark: SparkSession, where: Where) -> DataFrame:
     """Estimate the median and the tail of the time to close per severity, to 0.05% of rank."""
     workspace = Workspace(spark, where)
-    closed = _jobs_to_sketch(workspace).where(is_closed(workspace.rules))
-    quantiles = F.expr("percentile_approx(seconds_to_close, array(0.5, 0.9, 0.99), 2000) AS quantiles")
-    timed = with_seconds_to_close(closed, workspace.rules).groupBy("severity_id")
-    summary = timed.agg(F.expr("count(seconds_to_close) AS job_count"), quantiles).where("job_count > 0")
-    named = [f"quantiles[{place}] AS p{percent}_seconds" for place, percent in enumerate((50, 90, 99))]
-    return summary.selectExpr("severity_id", "job_count", *named)
+    closed = workspace.source["job"].where(is_closed(workspace.rules))
+    timed = with_seconds_to_close(closed, workspace.rules).selectExpr("severity_id", "seconds_to_close", LOT)
+    ranks = ", ".join(f"{(point + 0.5) / QUANTILE_POINTS}D" for point in range(QUANTILE_POINTS))
+    points = F.expr(f"percentile_approx(seconds_to_close, array({ranks}), {2 * QUANTILE_POINTS}) AS points")
+    lots = timed.groupBy("severity_id", "lot").agg(F.expr("count(seconds_to_close) AS jobs"), points)
+    # Each point weighs as much as its lot has jobs.
+    weighed = lots.selectExpr("severity_id", "jobs", "explode(points) AS seconds").selectExpr(
+        "*",
+        "sum(jobs) OVER (PARTITION BY severity_id ORDER BY seconds) AS reached",
+        "sum(jobs) OVER (PARTITION BY severity_id) AS total",
+    )
+    named = [F.expr(f"min(IF(100 * reached >= {n} * total, seconds, NULL)) AS p{n}_seconds") for n in (50, 90, 99)]
+    return weighed.groupBy("severity_id").agg(F.expr(f"sum(jobs) DIV {QUANTILE_POINTS} AS job_count"), *named)
 
 
 def hot_foreign_keys(spark: SparkSession, where: Where, percent: int = 1) -> DataFrame:
