@@ -1,8 +1,7 @@
 """Batch jobs over the snapshot and all the changes made since.
 
-A merged table is kept as numbered versions, ``NAME/version=N``. Version 0 is its starting state,
-and every run merges into the newest version and adds the next, so no reader sees half a merge.
-The changes that won are kept beside it, so ``job_change`` may hold all changes or only new ones.
+A merge remembers which change of each job has won, so ``job_change`` may hold all changes or only
+new ones. It publishes its result in one step, so no reader sees half a merge.
 """
 
 from __future__ import annotations
@@ -11,23 +10,27 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructType
 
 from deskferry.changes.feed import CHANGE_ORDER, IS_DELETE, surviving_jobs, winning_changes
 from deskferry.concurrency import in_parallel
 from deskferry.operators.expansion import transition_pairs
 from deskferry.operators.merge import differing_columns, replace_rows
 from deskferry.operators.ordering import OrderedGroups, assign_keys, following, previous, sum_before
+from deskferry.operators.rows import union_all
 from deskferry.plans import issues
 from deskferry.plans.migration import Migration
 from deskferry.rules import Rules
 from deskferry.scratch import materialize
-from deskferry.sources.schemas import ISSUE_FIELDS, JOB_FIELDS, LONG, TEXT, table
+from deskferry.sources.keyed import KeyedTable, id_range
+from deskferry.sources.schemas import ISSUE_FIELDS, JOB_FIELDS, LONG, TEXT, TIME, table
 from deskferry.sources.store import NumberedParts
 from deskferry.workspace import Where, Workspace
 
 CURRENT_JOBS = table(id=LONG, **JOB_FIELDS, last_change_id=LONG)
 CURRENT_ISSUES = table(id=LONG, job_id=LONG, **ISSUE_FIELDS, needs_review=BooleanType(), outcome=TEXT)
+# The row of a deleted job stays as a ledger entry, with nothing but its id, in case the job is revived.
+STORED_ISSUES = StructType([*CURRENT_ISSUES, *table(changed_at=TIME, change_id=LONG)])
 
 
 def _newest(versions: NumberedParts, start: Callable[[], DataFrame]) -> tuple[int, DataFrame]:
@@ -36,17 +39,20 @@ def _newest(versions: NumberedParts, start: Callable[[], DataFrame]) -> tuple[in
     return (0, versions.put(0, start())) if number is None else (number, versions.read([number]))
 
 
-def _stored_winners(workspace: Workspace, merged_table: str) -> DataFrame:
+def _stored_winners(workspace: Workspace) -> DataFrame:
     """The last change of each job, among those at hand and those that earlier runs have merged."""
     changes = workspace.source["job_change"]
-    versions = NumberedParts(workspace.output, f"{merged_table}_changes", "version", changes.schema)
+    versions = NumberedParts(workspace.output, "current_jobs_changes", "version", changes.schema)
     if (number := versions.newest()) is None:
         return versions.put(1, winning_changes(changes))
     return versions.put(number + 1, winning_changes(changes.union(versions.read([number]))))
 
 
 def apply_job_changes(spark: SparkSession, where: Where) -> DataFrame:
-    """Merge the changes into a stored copy of the jobs, so that the cut-over starts from current data."""
+    """Merge the changes into a stored copy of the jobs, so that the cut-over starts from current data.
+
+    Each run adds a whole table ``current_jobs/version=N``, which a migration can read as its jobs.
+    """
     workspace = Workspace(spark, where)
     versions = NumberedParts(workspace.output, "current_jobs", "version", CURRENT_JOBS)
 
@@ -54,7 +60,7 @@ def apply_job_changes(spark: SparkSession, where: Where) -> DataFrame:
         return workspace.source["job"].selectExpr("*", "bigint(NULL) AS last_change_id")
 
     (number, stored), winners = in_parallel(
-        spark, lambda: _newest(versions, snapshot), lambda: _stored_winners(workspace, "current_jobs")
+        spark, lambda: _newest(versions, snapshot), lambda: _stored_winners(workspace)
     )
     merged = replace_rows(stored, winners.selectExpr("job_id AS id"), surviving_jobs(winners), ["id"])
     return versions.put(number + 1, merged)
@@ -73,43 +79,44 @@ def job_snapshot_diff(spark: SparkSession, where: Where) -> DataFrame:
     return differing.select("job_id", F.expr(difference), columns).toDF("job_id", "difference", "changed_columns")
 
 
-def _with_ids(inserted: DataFrame, ever_stored: DataFrame) -> DataFrame:
-    """Give a revived job the id that it once had, and a new job one that no issue has ever had."""
-    once_had = ever_stored.select("job_id", "id").join(inserted, "job_id", "left_semi").distinct()
-    new = assign_keys(inserted.join(once_had, "job_id", "left_anti"), ever_stored, ["job_id"])
-    return inserted.join(once_had, "job_id").unionByName(new)
-
-
-def merge_issues(
-    stored: DataFrame, ever_stored: DataFrame, winners: DataFrame, summaries: Mapping[str, DataFrame], rules: Rules
+def changed_issues(
+    earlier: DataFrame, winners: DataFrame, summaries: Mapping[str, DataFrame], rules: Rules
 ) -> DataFrame:
-    """The stored issues after the winning changes, each with its ``outcome``. Only changed jobs are mapped again."""
+    """Per winning change, the issue as it leaves it, with its ``outcome`` and the ``id`` that the job had, if any."""
     jobs = surviving_jobs(winners)
     mapped = issues.lossless_keys(jobs, summaries).join(issues.lossless_content(jobs, rules), "job_id")
     values = f"struct({', '.join(ISSUE_FIELDS)}, needs_review)"
-    earlier = stored.selectExpr("job_id", "id", f"{values} AS before").join(winners, "job_id", "left_semi")
-    outcome = f"CASE WHEN id IS NULL THEN 'inserted' WHEN before <=> {values} THEN 'unchanged' ELSE 'updated' END"
-    paired = mapped.join(earlier, "job_id", "left")
-    compared = materialize(paired.selectExpr("* EXCEPT (before)", f"{outcome} AS outcome"))
-    inserted = _with_ids(compared.where("id IS NULL").drop("id"), ever_stored)
-    changed = compared.where("id IS NOT NULL").unionByName(inserted)
-    return replace_rows(stored.withColumn("outcome", F.lit("unchanged")), winners, changed, ["job_id"])
+    before = earlier.selectExpr("job_id", "id", f"IF(outcome = 'deleted', NULL, {values}) AS before")
+    outcome = f"""CASE
+        WHEN {IS_DELETE} THEN 'deleted'
+        WHEN before IS NULL THEN 'inserted'
+        WHEN before <=> {values} THEN 'unchanged'
+        ELSE 'updated'
+    END AS outcome"""
+    paired = winners.select("job_id", *CHANGE_ORDER, "op").join(mapped, "job_id", "left").join(before, "job_id", "left")
+    return paired.selectExpr("* EXCEPT (before, op)", outcome)
 
 
 def upsert_issues(spark: SparkSession, where: Where) -> DataFrame:
-    """Bring stored issues, one per job, up to date with the changes without renumbering any."""
-    migration = Migration(spark, where)
-    versions = NumberedParts(migration.output, "current_issues", "version", CURRENT_ISSUES)
+    """Bring stored issues, one per job, up to date with the changes without renumbering any.
 
-    def first_migration() -> DataFrame:
+    A run maps and stores only the jobs whose winning change is new, and compares them only with
+    their own ranges of the table. Of the other ranges it reads just the ids, for the highest.
+    """
+    migration = Migration(spark, where)
+    stored = KeyedTable(migration.output, "current_issues", STORED_ISSUES, ["job_id"], id_range("job_id"))
+    if not stored.next_batch():
         migrated = issues.build_lossless_issues(*migration.together("jobs", "key_summaries"), migration.rules)
-        return migrated.selectExpr("*", "'inserted' AS outcome")
-
-    (number, stored), winners = in_parallel(
-        spark, lambda: _newest(versions, first_migration), lambda: _stored_winners(migration, "current_issues")
-    )
-    merged = merge_issues(stored, versions.read(), winners, migration.key_summaries, migration.rules)
-    return versions.put(number + 1, merged)
+        unchanged = ["CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id"]
+        stored.upsert(0, migrated.selectExpr("*", "'inserted' AS outcome", *unchanged))
+    run = stored.next_batch()
+    winners = materialize(stored.winners(run, migration.source["job_change"], CHANGE_ORDER))
+    changed = changed_issues(stored.look_up(run, winners), winners, migration.key_summaries, migration.rules)
+    changed, is_new = materialize(changed), F.expr("id IS NULL AND outcome = 'inserted'")
+    numbered = assign_keys(changed.where(is_new).drop("id"), stored.versions(), ["job_id"])
+    stored.upsert(run, union_all([changed.where(~is_new), numbered]))
+    current = stored.read(batch_column="run").where("outcome != 'deleted'")
+    return current.withColumn("outcome", F.expr(f"IF(run = {run}, outcome, 'unchanged')")).select(*CURRENT_ISSUES.names)
 
 
 def status_periods(jobs: DataFrame, changes: DataFrame) -> DataFrame:

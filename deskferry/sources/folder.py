@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,15 @@ class Folder:
         """Make an empty file, unless one of that name exists."""
         self._files.createNewFile(self._at(name))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Make a small file that doesn't exist yet."""
+        with closing(self._files.create(self._at(name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._at(name))) as stream:
+            return stream.readAllBytes().decode()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that is not yet taken."""
         destination = self._at(new_name)

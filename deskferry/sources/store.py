@@ -33,29 +33,51 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.folder.path(f"{name}.parquet"))
 
-    def write(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a new table and return it as read back."""
         subfolder = f"{name}.parquet"
         if self.folder.exists(subfolder):
             raise FileExistsError(f"{self.folder.path(subfolder)} exists already; choose another output")
-        self.folder.rename(self.stage(name, rows, options), subfolder)
+        self.publish(self.stage(name, rows), subfolder)
         return self.read(name, rows.schema)
 
-    def stage(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> str:
-        """Write and seal rows where no reader looks, and return the name of that subfolder."""
-        staged = f"_unfinished/{name}-{uuid.uuid4().hex}"
-        rows.write.options(**options or {}).parquet(self.folder.path(staged))
-        self.folder.touch(self._seal(staged))
+    def appendable(self, name: str, schema: StructType) -> NumberedParts:
+        """A table to which several runs each add a part."""
+        return NumberedParts(self, f"{name}.parquet", "run", schema)
+
+    def find(self, name: str, schema: StructType) -> DataFrame | None:
+        """A table, written at once or in parts; None if it is missing or incomplete."""
+        parts = self.appendable(name, schema)
+        if numbers := parts.numbers():
+            return parts.read(numbers) if all(self._is_sealed(parts.part(number)) for number in numbers) else None
+        return self.read(name, schema) if self._is_sealed(f"{name}.parquet") else None
+
+    def unfinished(self, name: str) -> str:
+        """A new subfolder where no reader looks."""
+        return f"_unfinished/{name}-{uuid.uuid4().hex}"
+
+    def stage(self, name: str, rows: DataFrame) -> str:
+        """Write rows to a new unfinished subfolder, and return its name."""
+        staged = self.unfinished(name)
+        rows.write.parquet(self.folder.path(staged))
         return staged
 
+    def publish(self, staged: str, subfolder: str) -> None:
+        """Seal what was written to an unfinished subfolder, and give it its final name."""
+        self.folder.touch(self._seal(staged))
+        self.folder.rename(staged, subfolder)
+
     def holds(self, subfolder: str) -> bool:
         """Whether a subfolder exists. One that isn't as it was sealed is an error."""
         if not self.folder.exists(subfolder):
             return False
-        if not self.folder.exists(self._seal(subfolder)):
+        if not self._is_sealed(subfolder):
             raise FileExistsError(f"{self.folder.path(subfolder)} is incomplete; take it away and start again")
         return True
 
+    def _is_sealed(self, subfolder: str) -> bool:
+        return self.folder.exists(subfolder) and self.folder.exists(self._seal(subfolder))
+
     def _seal(self, subfolder: str) -> str:
         return f"{subfolder}/_COMPLETE-{self.folder.size(subfolder)}-BYTES"
 
@@ -75,7 +97,8 @@ class NumberedParts:
         self._name = name
         self._prefix = f"{label}="
 
-    def _part(self, number: int) -> str:
+    def part(self, number: int) -> str:
+        """The subfolder of a part."""
         return f"{self._name}/{self._prefix}{number}"
 
     def numbers(self, before: int | None = None) -> list[int]:
@@ -85,7 +108,7 @@ class NumberedParts:
         return sorted(number for number in found if before is None or number < before)
 
     def has(self, number: int) -> bool:
-        return self._store.holds(self._part(number))
+        return self._store.holds(self.part(number))
 
     def newest(self) -> int | None:
         """The highest number, if there is any. Its part is the only one that a stop could have cut short."""
@@ -95,13 +118,13 @@ class NumberedParts:
         """Store a part unless it is there already, and return what it holds."""
         if not self.has(number):
             staged = self._store.stage(self._name, rows.selectExpr(*self.schema.names))
-            self._store.folder.rename(staged, self._part(number))
+            self._store.publish(staged, self.part(number))
         return self.read([number])
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """The rows of the given parts, or of all."""
         numbers = self.numbers() if numbers is None else numbers
-        paths = [self._store.folder.path(self._part(number)) for number in numbers]
+        paths = [self._store.folder.path(self.part(number)) for number in numbers]
         spark = self._store.spark
         return spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(spark, self.schema)
 

@@ -1,7 +1,7 @@
 """Jobs that follow export files as they arrive, until the cut-over.
 
 A row may arrive any time after it happened and must still count, so no watermark could ever clear
-Spark's state store. These jobs keep their state in tables instead, one part per batch. A batch
-reads only the parts of earlier batches and stores its own only if they are absent, so a batch that
-is repeated after a failure changes nothing.
+Spark's state store. These jobs keep their state in keyed tables instead, of which a batch reads only
+the ranges that it touches. It sees only what earlier batches stored and stores its own rows only if
+they are absent, so a batch that is repeated after a failure changes nothing.
 """

@@ -7,12 +7,13 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
+from deskferry.functions.digests import row_identity
 from deskferry.plans.migration import Migration
-from deskferry.sources.schemas import SIDE_INPUTS, SOURCE
+from deskferry.sources.keyed import KeyedTable, id_range
+from deskferry.sources.schemas import LONG, SIDE_INPUTS, SOURCE, table
 from deskferry.sources.store import NumberedParts
-from deskferry.streaming.tables import KeyedTable
 from deskferry.workspace import Where
 
 
@@ -57,6 +58,18 @@ class StreamJob(ABC):
         self._table_names.append(name)
         return NumberedParts(self.workspace.output, name, "batch", schema)
 
-    def _keyed(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
+    def _keyed(self, name: str, schema: StructType, *keys: str, range_of: str = "0") -> KeyedTable:
         self._table_names.append(name)
-        return KeyedTable(self.workspace.output, name, schema, keys)
+        return KeyedTable(self.workspace.output, name, schema, keys, range_of)
+
+    def _in_snapshot(self, changes: DataFrame) -> DataFrame:
+        """``job_id``, ``status_id`` and the ``digest`` of the resolution that the changed jobs had in the snapshot.
+
+        The first call files these by range, so that no batch has to scan the jobs table again.
+        """
+        schema = table(job_id=LONG, status_id=LONG, digest=BinaryType())
+        snapshot = KeyedTable(self.workspace.output, f"{self.name}/snapshot", schema, ["job_id"], id_range("job_id"))
+        if not snapshot.next_batch():
+            facts = self.workspace.jobs.select("id", "status_id", row_identity(["resolution"]))
+            snapshot.upsert(0, facts.toDF(*schema.names))
+        return snapshot.look_up(1, changes)

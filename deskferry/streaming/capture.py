@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
@@ -10,10 +12,10 @@ from deskferry.concurrency import in_parallel
 from deskferry.functions.digests import row_identity
 from deskferry.operators.joins import lookup_join
 from deskferry.plans.issues import answered_jobs
-from deskferry.scratch import checkpoint
+from deskferry.scratch import checkpoint, materialize
+from deskferry.sources.keyed import id_range
 from deskferry.sources.schemas import FOREIGN_KEYS, JOB_FIELDS, LONG, SIDE_INPUTS, TEXT, TIME, key_of, table
 from deskferry.streaming.base import StreamJob
-from deskferry.streaming.tables import matching, unseen
 from deskferry.workspace import Where
 
 
@@ -28,12 +30,12 @@ class JobMirror(StreamJob):
     def __init__(self, spark: SparkSession, where: Where) -> None:
         super().__init__(spark, where)
         schema = table(job_id=LONG, change_id=LONG, changed_at=TIME, deleted=BooleanType(), **JOB_FIELDS)
-        self.mirror = self._keyed("job_mirror", schema, "job_id")
+        self.mirror = self._keyed("job_mirror", schema, "job_id", range_of=id_range("job_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fields = [f"IF({IS_DELETE}, NULL, {name}) AS {name}" for name in JOB_FIELDS]
         states = batch.selectExpr("job_id", *CHANGE_ORDER, f"{IS_DELETE} AS deleted", *fields)
-        self.mirror.keep_winners(batch_id, states, CHANGE_ORDER)
+        self.mirror.upsert(batch_id, self.mirror.winners(batch_id, states, CHANGE_ORDER))
 
     def result(self) -> DataFrame:
         return self.mirror.read()
@@ -48,15 +50,14 @@ class NewNotes(StreamJob):
         super().__init__(spark, where)
         schema = table(change_id=LONG, job_id=LONG, logger_id=LONG, notes=TEXT, noted_at=TIME, digest=BinaryType())
         # Notes are looked up by their digest, so that a batch never reads the stored texts.
-        self.notes = self._keyed("new_notes", schema, "job_id", "digest")
+        self.notes = self._keyed("new_notes", schema, "job_id", "digest", range_of=id_range("job_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        answered = answered_jobs(batch.where(f"NOT {IS_DELETE}"))
-        snapshot = self.workspace.jobs.selectExpr("id AS job_id", "resolution")
-        new = answered.join(matching(snapshot, answered, ["job_id"]), snapshot.columns, "left_anti")
-        notes = new.selectExpr("change_id", "job_id", "logger_id", "resolution AS notes", "changed_at AS noted_at")
-        notes = checkpoint(notes.withColumn("digest", row_identity(["notes"])))
-        self.notes.keep_winners(batch_id, notes, ["noted_at", "change_id"], last=False)
+        answered = answered_jobs(batch.where(f"NOT {IS_DELETE}")).withColumn("digest", row_identity(["resolution"]))
+        new = answered.join(self._in_snapshot(answered), ["job_id", "digest"], "left_anti")
+        notes = new.withColumnsRenamed({"resolution": "notes", "changed_at": "noted_at"})
+        notes = checkpoint(notes.select(*self.notes.schema.names))
+        self.notes.upsert(batch_id, self.notes.winners(batch_id, notes, ["noted_at", "change_id"], last=False))
 
     def result(self) -> DataFrame:
         return self.notes.read().drop("digest")
@@ -72,25 +73,32 @@ class ChangeValidation(StreamJob):
         changes = SIDE_INPUTS["job_change"]
         self.passed = self._log("passed_changes", changes)
         self.quarantine = self._log("quarantined_changes", StructType([*changes, StructField("reasons", TEXT)]))
+        self._seen = self._keyed("judged_changes", table(change_id=LONG), "change_id", range_of=id_range("change_id"))
+
+    @cached_property
+    def _known_keys(self) -> dict[str, DataFrame]:
+        """Per foreign key of a job, the stored ids that it may have."""
+
+        def stored(column: str, parent: str) -> DataFrame:
+            ids = materialize(self.workspace.source[parent].selectExpr(f"{key_of(parent)} AS {column}"))
+            return ids.selectExpr(column, f"true AS {column}_known")
+
+        keys = FOREIGN_KEYS["job"]
+        return dict(zip(keys, in_parallel(self.spark, *(partial(stored, *key) for key in keys.items()))))
 
     def _failures(self, changes: DataFrame) -> DataFrame:
         """``change_id`` and ``reasons`` of the changes that fail. Only their keys go through the joins."""
         keys = FOREIGN_KEYS["job"]
-        lookups = {
-            column: known.selectExpr(f"{key_of(parent)} AS {column}", f"true AS {column}_known")
-            for (column, parent), known in zip(keys.items(), self.workspace.source.open(*keys.values()))
-        }
         held = changes.where(f"NOT {IS_DELETE}").selectExpr("change_id", *keys).distinct()
         failures = ", ".join(
             f"'{column}:' || CASE WHEN {column} IS NULL THEN 'null' WHEN {column}_known IS NULL THEN 'unknown' END"
             for column in keys
         )
-        checked = lookup_join(held, "change_id", lookups, "left")
+        checked = lookup_join(held, "change_id", self._known_keys, "left")
         return checked.selectExpr("change_id", f"concat_ws(',', {failures}) AS reasons").where("reasons != ''")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        passed, failed = (log.read_before(batch_id).select("change_id") for log in (self.passed, self.quarantine))
-        new = unseen(batch, passed.union(failed), ["change_id"])
+        new = batch.distinct().join(self._seen.insert_new(batch_id, batch), "change_id", "left_semi")
         judged = checkpoint(new.join(self._failures(batch), "change_id", "left"))
         in_parallel(
             self.spark,

@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 from deskferry.changes.feed import CHANGE_ORDER, IS_DELETE
 from deskferry.concurrency import in_parallel
 from deskferry.operators.ordering import OrderedGroups, previous
+from deskferry.sources.keyed import day_range, id_range
 from deskferry.sources.schemas import LONG, TEXT, TIME, table
-from deskferry.sources.store import NumberedParts
 from deskferry.streaming.base import StreamJob
-from deskferry.streaming.tables import matching, unseen
 from deskferry.workspace import Where
 
 
-def _note_unseen(log: NumberedParts, batch: DataFrame, batch_id: int, *keys: str) -> DataFrame:
-    """Log the rows of the batch whose keys no earlier batch had, and return them."""
-    return log.put(batch_id, unseen(batch.selectExpr(*log.schema.names), log.read_before(batch_id), keys))
-
-
 class ChangeRates(StreamJob):
     """Count the changes and the changed jobs of every hour, to find a quiet moment for the cut-over."""
 
@@ -28,9 +22,10 @@ class ChangeRates(StreamJob):
 
     def __init__(self, spark: SparkSession, where: Where) -> None:
         super().__init__(spark, where)
-        self._changes = self._log("change_rates/seen_changes", table(change_id=LONG, hour_start=TIME, op=TEXT))
-        self._jobs = self._log("change_rates/seen_jobs", table(hour_start=TIME, job_id=LONG))
-        counts = dict.fromkeys(["change_count", *self._OPS, "job_count"], LONG)
+        changes, jobs = table(change_id=LONG, hour_start=TIME, op=TEXT), table(hour_start=TIME, job_id=LONG)
+        counts, by_day = dict.fromkeys(["change_count", *self._OPS, "job_count"], LONG), day_range("hour_start")
+        self._changes = self._keyed("change_rates/seen_changes", changes, "change_id", range_of=id_range("change_id"))
+        self._jobs = self._keyed("change_rates/seen_jobs", jobs, "hour_start", "job_id", range_of=by_day)
         self.rates = self._keyed("change_rates", table(hour_start=TIME, **counts), "hour_start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -39,8 +34,8 @@ class ChangeRates(StreamJob):
         batch = batch.selectExpr("*", hour_start)
         changes, jobs = in_parallel(
             self.spark,
-            lambda: _note_unseen(self._changes, batch, batch_id, "change_id"),
-            lambda: _note_unseen(self._jobs, batch, batch_id, "hour_start", "job_id"),
+            lambda: self._changes.insert_new(batch_id, batch),
+            lambda: self._jobs.insert_new(batch_id, batch),
         )
         by_op = [f"bigint(op = '{op}') AS {name}" for name, op in self._OPS.items()]
         new_changes = changes.selectExpr("hour_start", "1L AS change_count", *by_op, "0L AS job_count")
@@ -63,15 +58,19 @@ class StatusTransitions(StreamJob):
     def __init__(self, spark: SparkSession, where: Where) -> None:
         super().__init__(spark, where)
         statuses = table(job_id=LONG, changed_at=TIME, change_id=LONG, status_id=LONG)
-        self._statuses = self._log("status_transitions/statuses", statuses)
+        self._statuses = self._keyed(
+            "status_transitions/statuses", statuses, "job_id", "change_id", range_of=id_range("job_id")
+        )
         counts = table(old_status_id=LONG, new_status_id=LONG, transitions=LONG, job_count=LONG)
         self.counts = self._keyed("status_transitions", counts, "old_status_id", "new_status_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with_status = batch.where(f"NOT {IS_DELETE} AND status_id IS NOT NULL")
-        new = _note_unseen(self._statuses, with_status, batch_id, "change_id")
-        first = self.workspace.jobs.where("status_id IS NOT NULL").selectExpr("id", "NULL", "NULL", "status_id")
-        known = matching(self._statuses.read_before(batch_id).union(first), new, ["job_id"])
+        new = self._statuses.insert_new(batch_id, with_status)
+        earlier, snapshot = in_parallel(
+            self.spark, lambda: self._statuses.look_up(batch_id, new, ["job_id"]), lambda: self._in_snapshot(new)
+        )
+        known = earlier.union(snapshot.where("status_id IS NOT NULL").selectExpr("job_id", "NULL", "NULL", "status_id"))
         history = known.selectExpr("*", "status_id AS known_status_id").union(new.selectExpr("*", "NULL"))
         steps = OrderedGroups.of(history, ["job_id"], CHANGE_ORDER).with_columns(
             status_before=previous("status_id"), known_status_before=previous("known_status_id")

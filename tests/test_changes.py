@@ -42,3 +42,11 @@ def test_issues_keep_their_ids_and_removed_ids_are_not_reused(spark, tmp_path):
     assert_rows(upsert(2, changes), [(7, 7, "unchanged")])
     changes += [change(6, 20, "insert"), change(7, 8, "update")]
     assert_rows(upsert(3, changes), [(7, 7, "unchanged"), (8, 8, "inserted"), (10, 20, "inserted")])
+
+
+def test_a_later_merge_stores_only_the_issues_that_it_changes(spark, tmp_path):
+    setup = Setup(str(tmp_path / "source"), output=str(tmp_path / "target"))
+    for changes in ([change(1, 2, "update"), change(2, 3, "delete")], [change(1, 2, "update"), change(3, 4, "update")]):
+        write_inputs(tmp_path / "source", **small_desk(), job_change=changes)
+        assert upsert_issues(spark, setup).count() == 7
+    assert_rows(spark.read.parquet(f"{setup.output}/current_issues/batch=2").select("job_id"), [(4,)])

@@ -8,14 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deskferry import Setup
-from deskferry.sources.schemas import LONG, table
-from deskferry.sources.store import TableStore
 from deskferry.streaming.capture import ChangeValidation, JobMirror, NewNotes
 from deskferry.streaming.issues import IssueMigration
 from deskferry.streaming.monitors import ChangeRates, StatusTransitions
-from deskferry.streaming.tables import KeyedTable
 from tests.desks import small_desk
-from tests.helpers import assert_rows, frame, write_rows
+from tests.helpers import assert_rows, write_rows
 
 VALID_KEYS = dict.fromkeys(["query_type_id", "sweep_id", "status_id", "severity_id", "logger_id", "assignee_id"], 1)
 
@@ -124,12 +121,11 @@ def test_tables_without_their_progress_are_refused(spark, small, tmp_path):
         job.start(job.read_feed(small))
 
 
-def test_folding_changes_into_a_copy_keeps_the_table(spark, tmp_path):
-    counts = KeyedTable(TableStore(spark, str(tmp_path)), "counts", table(key=LONG, n=LONG), ["key"], fold_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 4):
-        counts.add(batch_id, frame(spark, "key long, n long", [(-1, 1), (batch_id, 10)]))
-    assert_rows(counts.read(), [(-1, 5), *((key, 10) for key in range(5))])
-    assert {file.split("/counts/")[1].rsplit("/", 1)[0] for file in counts.read().inputFiles()} == {
-        "copies/batch=3",
-        "changes/batch=4",
-    }
+def test_later_batches_never_open_the_jobs_table(spark, small, tmp_path):
+    for job_type in (NewNotes, StatusTransitions):
+        for batch_id, source in enumerate([small, str(tmp_path / "nowhere")]):
+            path = tmp_path / f"{batch_id}.parquet"
+            write_rows(path, "job_change", [change(batch_id, 1, at(batch_id), resolution=["New", "Fixed"][batch_id])])
+            job = job_type(spark, Setup(source, output=str(tmp_path / "output")))
+            job.process(spark.read.parquet(str(path)), batch_id)
+        assert job.result().count() == 1
