@@ -17,12 +17,17 @@ from deskferry.workspace import Where, Workspace
 SHORTEST_COMPARED_NAME = 8
 
 
+def linked_accounts(accounts: DataFrame) -> DataFrame:
+    """Per ``id`` that shares a mail address or a login, the lowest id that such links lead to (``component``)."""
+    keys = accounts.select("user_id", match_key("email_address"), match_key("user_name")).toDF("id", "mail", "login")
+    keyed = keys.unpivot("id", ["mail", "login"], "kind", "key").where("key IS NOT NULL")
+    return connected_components(star_edges(keyed, ["kind", "key"]))
+
+
 def identity_clusters(spark: SparkSession, where: Where) -> DataFrame:
     """Give one ``person_id`` to all accounts that a chain of shared mail addresses and logins connects."""
     accounts = Workspace(spark, where).source["tg_user"]
-    keys = accounts.select("user_id", match_key("email_address"), match_key("user_name")).toDF("id", "mail", "login")
-    keyed = keys.unpivot("id", ["mail", "login"], "kind", "key").where("key IS NOT NULL")
-    linked = with_component_totals(connected_components(star_edges(keyed, ["kind", "key"])))
+    linked = with_component_totals(linked_accounts(accounts))
     return accounts.join(linked, F.expr("user_id = id"), "left").selectExpr(
         "user_id", "coalesce(lowest, user_id) AS person_id", "coalesce(size, 1) AS account_count"
     )

@@ -9,6 +9,7 @@ from collections import defaultdict
 from deskferry import Setup
 from deskferry.identity.duplicates import similar_people
 from deskferry.identity.linkage import link_people_learned
+from deskferry.identity.merging import merge_accounts
 from deskferry.identity.names import repair_names
 from tests.desks import preset
 from tests.helpers import assert_rows, run_sql, tuples, write_inputs
@@ -32,6 +33,14 @@ REPAIRS = {
     "J.-P. van der Dam": ("J.-P.", "van der Dam", None),
     "Holt J.P.": ("J.P.", "Holt", None),
     "J P Holt": ("J. P.", "Holt", None),
+    "Dr. Lee, Ann": ("Ann", "Lee", None),
+    "Lee, Dr. Ann": ("Ann", "Lee", None),
+    "Ann (Annie) Lee": ("Ann", "Lee", "Annie"),
+    "(old) Ann Lee": ("Ann", "Lee", "old"),
+    "[old] Oak Jr., Tom (left": ("Tom", "Oak", "old; Jr.; left"),
+    "Lee A B": ("A. B.", "Lee", None),
+    "van der Dam": ("", "van der Dam", None),
+    "Al Holt": ("Al", "Holt", None),
     "J.Holt": ("J.", "Holt", None),
     "anne-marie o'neil": ("Anne-Marie", "O'Neil", None),
     "MarthaHolt": ("Martha", "Holt", None),
@@ -98,6 +107,37 @@ def test_second_accounts_are_linked_and_strangers_are_not(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "output/account_links.parquet")).count() == len(found) + 1
 
 
+def test_short_near_names_are_linked_behind_a_stranger_and_by_any_shared_sweep(spark, tmp_path):
+    crowd = [(100 + n, *account[1:]) for n, account in enumerate(population(random.Random(1)))]
+    names = ["Bo Stranger", "Ann Lee", "Anne Lee"]
+    accounts = [(n, f"login{n}", name, "office@college.example") for n, name in enumerate(names, 1)]
+    # Each of the two works mostly in a sweep of their own, and once in sweep 900.
+    work = [(2, 901), (2, 901), (2, 900), (3, 902), (3, 902), (3, 900), *((n, n % 50) for n, *_ in crowd)]
+    jobs = [{"id": n, "logger_id": user_id, "sweep_id": sweep} for n, (user_id, sweep) in enumerate(work)]
+    source = write_inputs(tmp_path / "source", tg_user=accounts + crowd, job=jobs)
+    setup = Setup(source, output=str(tmp_path / "output"))
+    people = link_people_learned(spark, setup).where("user_id < 100").select("user_id", "person_id")
+    assert_rows(people, [(1, 1), (2, 2), (3, 2)])
+    links = spark.read.parquet(f"{setup.output}/account_links.parquet").where("user_id = 3")
+    assert_rows(links.select("other_user_id", "name", "sweep"), [(2, "near", "same")])
+
+
+def test_merged_accounts_take_the_first_usable_values_and_all_the_work(spark, tmp_path):
+    accounts = [(5, "", "demo", "ann@x.example"), (7, "ann", None, " ANN@x.example"), (9, "Ann", "Ann Lee", None)]
+    source = write_inputs(
+        tmp_path / "source",
+        tg_user=[*accounts, (8, None, "demo", "")],
+        user_group=[(5, 1), (9, 1), (7, None), (9, None), (99, 1), (99, 1), (None, 2)],
+        job=[{"id": 1, "logger_id": 9, "assignee_id": 7}, {"id": 2, "logger_id": 5}, {"id": 3, "assignee_id": 99}],
+    )
+    merged, output = [(5, "ann", "Ann Lee", "ann@x.example", 2, 2, 1), (8, None, "demo", "", 0, 0, 0)], tmp_path / "out"
+    assert_rows(merge_accounts(spark, Setup(source, output=str(output))), merged)
+    assert_rows(spark.read.parquet(f"{output}/user_group.parquet"), [(5, 1), (5, None), (99, 1), (None, 2)])
+    jobs = spark.read.parquet(f"{output}/job.parquet").select("id", "logger_id", "assignee_id")
+    assert_rows(jobs, [(1, 5, 5), (2, 5, None), (3, None, 99)])
+    assert_rows(merge_accounts(spark, output), merged)
+
+
 def test_every_account_gets_one_row_whatever_it_holds(spark, awkward, empty):
     for folder, job in itertools.product((awkward, empty), (link_people_learned, repair_names)):
         assert_rows(job(spark, folder).select("user_id"), tuples(run_sql(folder, "SELECT user_id FROM tg_user")))
