@@ -33,7 +33,7 @@ def input_profile(spark: SparkSession, where: Where) -> DataFrame:
     """Check every input against its declared schema, and report what arrived in each column."""
     workspace = Workspace(spark, where)
     workspace.check_inputs()
-    tables = {name: workspace.source[name] for name in SOURCE} | dict(workspace.target)
+    tables = workspace.inputs()
     return union_all(_profile(name, rows) for name, rows in tables.items())
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from deskferry.functions.text import has_text
 from deskferry.functions.times import parse_time
 from deskferry.operators.hierarchy import roll_up
-from deskferry.operators.joins import join_summary, lookup_join
+from deskferry.operators.joins import lookup_join, salted_join
 from deskferry.plans.issues import NEW_KEYS, answered_jobs, job_matches, with_updated_text
 from deskferry.plans.migration import Migration
+from deskferry.scratch import materialize
 from deskferry.workspace import Where
 
 
@@ -124,8 +125,8 @@ def project_issue_rollup(spark: SparkSession, where: Where) -> DataFrame:
     )
     sweeps = migration.source["sweep"].selectExpr("id AS sweep_id", "name AS source_name")
     per_name = shares.groupBy("sweep_id").agg(*totals).join(sweeps, "sweep_id").groupBy("source_name").agg(*totals)
-    projects = migration.arranged_projects.selectExpr("*", "id AS own_id")
-    projects = join_summary(projects, per_name, "source_name", "left")
+    projects = materialize(migration.arranged_projects).selectExpr("*", "id AS own_id")
+    projects = salted_join(projects, "id", per_name, "source_name", "left")
     rolled_up = [
         "max(IF(id = own_id, name, NULL)) AS name",
         "coalesce(sum(IF(id = own_id, issue_count, 0)), 0) AS own_issues",
@@ -158,7 +159,8 @@ def assignees_without_access(spark: SparkSession, where: Where) -> DataFrame:
     outsiders = assigned_users.join(principals.rows, "user_id", "left_anti")
     # Two sweeps match either the same projects or none in common, so the lowest one names the set.
     project_set = ["sweep_id_lowest", "sweep_id_matches"]
-    stranded = shares.groupBy("assignee_id", *project_set).agg(*totals).join(outsiders, "assignee_id")
+    per_assignee = materialize(shares.groupBy("assignee_id", *project_set).agg(*totals))
+    stranded = salted_join(per_assignee, "sweep_id_lowest", outsiders, "assignee_id")
     per_set = stranded.groupBy("user_id", *project_set).agg(*totals)
     per_user = per_set.groupBy("user_id").agg(*totals, F.expr("sum(sweep_id_matches) AS project_count"))
     mailed = per_user.join(migration.users.selectExpr("id AS user_id", "mail"), "user_id")

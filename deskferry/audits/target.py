@@ -7,14 +7,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskferry.concurrency import in_parallel
+from deskferry.operators.aggregates import with_total_count
+from deskferry.operators.ancestry import trace
 from deskferry.operators.integrity import unmatched_keys
 from deskferry.operators.joins import lookup_join
+from deskferry.operators.ordering import OrderedGroups, previous
 from deskferry.operators.rows import literal_rows, union_all
 from deskferry.plans.migration import Migration
 from deskferry.plans.run import complete_target
-from deskferry.sources.schemas import TARGET_FOREIGN_KEYS
+from deskferry.sources.schemas import OPTIONAL_REFERENCES, TARGET, TARGET_FOREIGN_KEYS
+from deskferry.sources.tables import empty_table
 from deskferry.workspace import Where
 
+# The rows that break each named rule.
+Offenders = dict[str, DataFrame]
+
 
 def _with_parent(rows: DataFrame, link: str) -> DataFrame:
     """The rows that point at another row of their table, with that row as the struct ``parent``."""
@@ -25,31 +33,76 @@ def _repeats(values: DataFrame) -> DataFrame:
     return values.groupBy(*values.columns).count().where("count > 1")
 
 
-def check_target(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``check_name``, ``violations`` and ``passed`` for every rule that the tracker relies on."""
+def _key_faults(tables: Mapping[str, DataFrame]) -> Offenders:
+    ids = {name: rows.select("id") for name, rows in tables.items() if "id" in rows.columns}
+    return {
+        **{f"{name}.id is set": rows.where("id IS NULL") for name, rows in ids.items()},
+        **{f"{name}.id is unique": _repeats(rows) for name, rows in ids.items()},
+        "members are unique": _repeats(tables["members"].select("user_id", "project_id")),
+    }
+
+
+def _bound_faults(tables: Mapping[str, DataFrame]) -> Offenders:
+    """Together, the project rules hold just if the bounds are the nested set of the parent links."""
     projects = tables["projects"].select("id", "parent_id", "lft", "rgt")
+    bounds = projects.selectExpr("explode(array(lft, rgt)) AS bound")
+    siblings = OrderedGroups.of(projects, ["parent_id"], ["lft", "id"]).with_columns(rgt_before=previous("rgt"))
+    nested = "parent.lft < lft AND lft < rgt AND rgt < parent.rgt"
+    return {
+        "project bounds are unique": _repeats(bounds),
+        "project bounds run from 1 to 2n": with_total_count(bounds, "n").where("(bound BETWEEN 1 AND n) IS NOT TRUE"),
+        "project bounds are in order": projects.where("(lft < rgt) IS NOT TRUE"),
+        "projects lie within their parents": _with_parent(projects, "parent_id").where(f"({nested}) IS NOT TRUE"),
+        "sibling projects are disjoint": siblings.rows().where("rgt_before >= lft"),
+        "issue bounds follow their ids": tables["issues"].where("(lft = 2 * id - 1 AND rgt = 2 * id) IS NOT TRUE"),
+    }
+
+
+def _grant_faults(tables: Mapping[str, DataFrame]) -> Offenders:
     grants = tables["member_roles"].select("id", "inherited_from", "role_id")
-    keyed = [name for name, rows in tables.items() if "id" in rows.columns]
-    offenders = {f"{name}.id is unique": _repeats(tables[name].select("id")) for name in keyed} | {
-        "members are unique": _repeats(tables["members"].select("user_id", "project_id")),
-        "project bounds are unique": _repeats(projects.selectExpr("explode(array(lft, rgt))")),
-        "projects lie within their parents": _with_parent(projects, "parent_id").where(
-            "(parent.lft < lft AND lft < rgt AND rgt < parent.rgt) IS NOT TRUE"
-        ),
+    # Repeated ids are reported elsewhere, and would multiply the walks.
+    links = grants.where("id IS NOT NULL").groupBy("id").agg(F.expr("max(inherited_from) AS parent_id"))
+    return {
         "inherited grants keep their role": _with_parent(grants, "inherited_from").where("role_id != parent.role_id"),
+        "grants stem from a direct grant": trace(links).walks.where("ends != 'root'"),
     }
+
+
+def check_target(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``check_name``, ``violations`` and ``passed`` for every rule that the tracker relies on.
+
+    ``tables`` holds ``enumerations`` and the target tables. One that is missing fails a check of
+    its own, and counts as empty in the others.
+    """
+    spark = tables["enumerations"].sparkSession
+    known = {f"{name} is written": int(name not in tables) for name in TARGET}
+    tables = {name: empty_table(spark, schema) for name, schema in TARGET.items() if name not in tables} | dict(tables)
+    bounds, grants = in_parallel(spark, lambda: _bound_faults(tables), lambda: _grant_faults(tables))
+    offenders = _key_faults(tables) | bounds | grants
     found = [rows.selectExpr(f"'{check}' AS check_name", "1L AS count") for check, rows in offenders.items()]
-    dangling = unmatched_keys(tables, TARGET_FOREIGN_KEYS).where("missing_id IS NOT NULL")
-    found.append(dangling.selectExpr("reference || ' exists' AS check_name", "row_count AS count"))
-    existence = [f"{table}.{column} exists" for table, keys in TARGET_FOREIGN_KEYS.items() for column in keys]
+
+    may_be_null = F.col("reference").isin(*OPTIONAL_REFERENCES)
+    unmatched = unmatched_keys(tables, TARGET_FOREIGN_KEYS).where(F.isnotnull("missing_id") | ~may_be_null)
+    broken_rule = "reference || IF(missing_id IS NULL, ' is set', ' exists') AS check_name"
+    found.append(unmatched.selectExpr(broken_rule, "row_count AS count"))
+
     # A check that finds nothing still gets its row.
-    checks = [{"check_name": name, "count": 0} for name in [*offenders, *existence]]
-    found.append(literal_rows(projects.sparkSession, checks))
+    references = [f"{table}.{column}" for table, keys in TARGET_FOREIGN_KEYS.items() for column in keys]
+    required = [f"{reference} is set" for reference in references if reference not in OPTIONAL_REFERENCES]
+    known |= dict.fromkeys([*offenders, *required, *(f"{reference} exists" for reference in references)], 0)
+    found.append(literal_rows(spark, [{"check_name": name, "count": count} for name, count in known.items()]))
     counted = union_all(found).groupBy("check_name").agg(F.expr("sum(count) AS violations"))
     return counted.selectExpr("*", "violations = 0 AS passed")
 
 
 def verify_target(spark: SparkSession, where: Where) -> DataFrame:
-    """Check keys, bounds and grants of the tables at the output; any that are missing are written first."""
+    """Check that the target tables at the output are all there, with sound keys, bounds and grants.
+
+    The output is only read. If none is named, a trial migration to scratch storage is checked.
+    """
     migration = Migration(spark, where)
-    return check_target(complete_target(migration) | {"enumerations": migration.preset("enumerations")})
+    if migration.setup.output is None:
+        complete_target(migration)
+    stored = {name: migration.output.find(name, schema) for name, schema in TARGET.items()}
+    written = {name: rows for name, rows in stored.items() if rows is not None}
+    return check_target(written | {"enumerations": migration.preset("enumerations")})

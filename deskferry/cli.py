@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskferry.audits import inputs, outcomes, people, profiles, target
 from deskferry.changes import jobs as change_jobs
-from deskferry.identity import duplicates, linkage, names
+from deskferry.identity import duplicates, linkage, merging, names
 from deskferry.learning import jobs as learning_jobs
 from deskferry.plans import jobs as stage_jobs
-from deskferry.plans import steps, threads
-from deskferry.plans.run import ChangedInputsError, run_migration
+from deskferry.plans import live, removal, steps, threads
+from deskferry.plans.run import ChangedInputsError, count_rows, run_migration
 from deskferry.rules import Rules
 from deskferry.scratch import discard_scratch, materialize
 from deskferry.session import get_session
@@ -33,9 +33,9 @@ from deskferry.trees import jobs as tree_jobs
 from deskferry.workspace import Setup
 
 JOB_MODULES = (
-    *(stage_jobs, steps, threads),
+    *(stage_jobs, steps, threads, live, removal),
     *(inputs, outcomes, people, profiles, target),
-    *(change_jobs, tree_jobs, duplicates, linkage, names, learning_jobs),
+    *(change_jobs, tree_jobs, duplicates, linkage, merging, names, learning_jobs),
 )
 STREAMS = {
     job.name: job for job in (IssueMigration, JobMirror, NewNotes, ChangeValidation, ChangeRates, StatusTransitions)
@@ -70,6 +70,11 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _migrate_waves(spark: SparkSession, options: argparse.Namespace) -> int:
+    count_rows(live.migrate_waves(spark, _setup(options), options.waves)).show(truncate=False)
+    return 0
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.report and Folder(spark, options.report).exists():
         raise FileExistsError(f"{options.report} exists already; choose another folder for the report")
@@ -105,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, summary: str, needs_output: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--source", required=True, help="folder with the help desk's tables")
-        added.add_argument("--target", help="folder with target_base (default: the source folder)")
+        added.add_argument("--target", help="folder with the target's tables (default: the source folder)")
         added.add_argument("--output", required=needs_output, help="folder for the written tables")
         added.add_argument("--rules", type=_read_rules, default=Rules(), help="JSON file with rules to override")
         added.add_argument(
@@ -117,6 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name all jobs and streams")
     command("migrate", _migrate, "write the 14 target tables, or those that a stopped run left out")
 
+    waves = command("migrate-waves", _migrate_waves, "add some waves of the jobs to a target that is in use")
+    waves.add_argument("waves", nargs="+", type=int, choices=range(1, threads.WAVES + 1), metavar="WAVE")
+
     run = command("run", _run, "run one job and print the start of its result", needs_output=False)
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
     run.add_argument("--report", help="new folder in which to store the whole result")

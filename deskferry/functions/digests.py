@@ -25,3 +25,8 @@ def row_checksum(columns: Iterable[str]) -> Column:
 def row_identity(columns: Iterable[str]) -> Column:
     """The row's SHA-256: 32 bytes that stand for its whole content in a shuffle."""
     return F.unhex(F.sha2(row_text(columns), 256))
+
+
+def row_hash(columns: Iterable[str]) -> Column:
+    """A quick 64-bit hash of the row. Spark's hash skips nulls, so where they stand is hashed too."""
+    return F.expr(f"xxhash64({', '.join(f'`{name}`, `{name}` IS NULL' for name in columns)})")

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.operators.aggregates import with_group_totals
-from deskferry.operators.joins import fan_out_join, lookup_join
+from deskferry.operators.joins import fan_out_join, fits_broadcast, lookup_join
 from deskferry.operators.rows import union_all
+from deskferry.scratch import materialize
 
 # A source expression and a target expression. Two rows match if these are equal and not null.
 MatchRule = tuple[Column | str, Column | str]
@@ -112,6 +113,9 @@ def remap_foreign_keys(facts: DataFrame, fact_id: str, pairs: Mapping[str, DataF
     repeated for each. Use ``resolve_foreign_keys`` to keep every fact exactly once.
     """
     lookups = {key: found.selectExpr(f"old_id AS `{key}`", f"new_id AS `_new_{key}`") for key, found in pairs.items()}
+    if not all(map(fits_broadcast, pairs.values())):
+        # The search for hot keys and the joins then share one scan of wherever the facts come from.
+        facts = materialize(facts)
     remapped = lookup_join(facts, fact_id, lookups).drop(*pairs)
     return remapped.withColumnsRenamed({f"_new_{key}": key for key in pairs})
 

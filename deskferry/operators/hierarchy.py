@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.operators.ancestry import Ancestry
-from deskferry.operators.joins import fan_out_join
+from deskferry.operators.joins import fan_out_join, salted_join
 from deskferry.operators.ordering import Numbered, OrderedGroups, number_rows, sum_before
 from deskferry.operators.rows import literal_rows
 
@@ -38,7 +38,7 @@ def link_parents(nodes: DataFrame) -> DataFrame:
     """Replace the ``lineage`` of a built hierarchy by ``parent_id`` and ``depth``."""
     parents = nodes.selectExpr("lineage AS _parent", "id AS parent_id")
     children = nodes.selectExpr("*", "size(lineage) DIV 2 - 1 AS depth", "slice(lineage, 3, size(lineage)) AS _parent")
-    return children.join(parents, "_parent", "left").drop("_parent", "lineage")
+    return salted_join(children, "id", parents, "_parent", "left").drop("_parent", "lineage")
 
 
 def sum_over_earlier_siblings(nodes: DataFrame, **sums: str) -> DataFrame:

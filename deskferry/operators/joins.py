@@ -140,16 +140,6 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_id: str) ->
     return right.join(left.hint("merge"), [key, "_tile"]).drop("_tile")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate that has one row per key, so that a hot key can be split.
-
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
-    An aggregate is already partitioned by its key and would get none. A ``coalesce`` that merges
-    nothing makes the planner forget that partitioning.
-    """
-    return rows.join(summary.coalesce(2**31 - 1), on, how)
-
-
 def join_bridge(left: DataFrame, bridge: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Walk a many-to-many link table: one row per linked pair, with its number of ``links``.
 

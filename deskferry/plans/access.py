@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deskferry.operators.expansion import assign_all
 from deskferry.operators.hierarchy import ROOT_ID
+from deskferry.operators.joins import salted_join
 from deskferry.operators.ordering import Numbered, number_rows
 from deskferry.operators.rows import filter_any_of, literal_rows
 from deskferry.rules import Rules
@@ -95,7 +96,8 @@ def place_in_levels(projects: DataFrame) -> DataFrame:
     )
     own = f"struct({above} AS above, {width} AS width, rank - {above} - 1 AS before) AS own"
     placed = ranked.selectExpr("id AS project_id", "parent_id", "depth", own)
-    return placed.join(placed.selectExpr("project_id AS parent_id", "own AS parent"), "parent_id", "left")
+    parents = placed.selectExpr("project_id AS parent_id", "own AS parent")
+    return salted_join(placed, "project_id", parents, "parent_id", "left")
 
 
 def inherit_down_projects(root_grants: DataFrame, placed: DataFrame) -> DataFrame:

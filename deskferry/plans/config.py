@@ -36,16 +36,20 @@ def added_trackers(trackers: DataFrame, rules: Rules) -> DataFrame:
     return trackers.where(f"id > {rules.last_default_tracker:d}").selectExpr("id AS tracker_id")
 
 
-def build_roles(roles: DataFrame, rules: Rules) -> DataFrame:
-    """Add roles for fixers and clients that permit no more than the template role does."""
+def clone_roles(roles: DataFrame, rules: Rules) -> DataFrame:
+    """Roles for fixers and clients that permit no more than the template role does, with its ``template_id``."""
     new_roles = [
         {"name": name, "position": position, "assignable": "t"}
         for position, name in enumerate([rules.fixer_role, rules.client_role], rules.new_roles_after + 1)
     ]
     is_template = F.col("name") == rules.template_role
     clones = clone_template(roles, is_template, [F.expr("id AS template_id"), "permissions"], new_roles)
-    added = assign_keys(clones, roles, ["position", "template_id"])
-    return insert_at_position(roles, added, after=rules.new_roles_after, gap=len(new_roles))
+    return assign_keys(clones, roles, ["position", "template_id"])
+
+
+def build_roles(roles: DataFrame, rules: Rules) -> DataFrame:
+    """The target's roles with the fixer and client roles in their places."""
+    return insert_at_position(roles, clone_roles(roles, rules), after=rules.new_roles_after, gap=2)
 
 
 def build_statuses(statuses: DataFrame, rules: Rules) -> DataFrame:

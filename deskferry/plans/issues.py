@@ -15,10 +15,12 @@ from deskferry.functions.times import parse_time
 from deskferry.operators.cleaning import fill_defaults
 from deskferry.operators.crosswalks import remap_foreign_keys, resolve_foreign_keys
 from deskferry.operators.hierarchy import flat_nested_set
+from deskferry.operators.joins import fits_broadcast
 from deskferry.operators.lineage import embed_lineage, extract_lineage
 from deskferry.operators.ordering import number_rows
 from deskferry.operators.rows import filter_missing, first_branch, project_rows
 from deskferry.rules import Rules
+from deskferry.scratch import materialize
 from deskferry.sources.schemas import ISSUE_FIELDS
 
 # Each foreign key of a job and the one that it becomes, in the order that breaks ties between ids.
@@ -95,6 +97,9 @@ def number_issues(jobs: DataFrame, pairs: Mapping[str, DataFrame], rules: Rules,
     A job with an unmatched key gets no issue, and one with an ambiguous key gets several.
     """
     keys = issue_keys(with_branch(jobs, rules), pairs, "branch")
+    if not all(map(fits_broadcast, pairs.values())):
+        # The sort samples its input first, which would run the last of the shuffled joins twice.
+        keys = materialize(keys)
     return number_rows(keys, ["branch", "job_id", *NEW_KEYS.values()], "id", after).rows
 
 

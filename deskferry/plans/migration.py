@@ -13,7 +13,7 @@ from deskferry.operators.crosswalks import Crosswalk, crosswalk_by_key, crosswal
 from deskferry.operators.expansion import assign_all, repeat_rows
 from deskferry.operators.ordering import Numbered, highest_key
 from deskferry.plans import access, config, issues, people, projects
-from deskferry.scratch import TRUE_TO_SIZE, materialize
+from deskferry.scratch import materialize
 from deskferry.sources.schemas import LONG, TARGET, table
 from deskferry.sources.store import TableStore
 from deskferry.workspace import Where, Workspace
@@ -232,8 +232,8 @@ class Migration(Workspace):
 
         def kept(name: str) -> DataFrame:
             if not store.has(name):
-                store.write(name, getattr(self, name).pairs(), TRUE_TO_SIZE)
-            return store.read(name, _PAIRS)
+                store.write(name, getattr(self, name).pairs())
+            return materialize(store.read(name, _PAIRS))
 
         return self._per_foreign_key(kept)
 

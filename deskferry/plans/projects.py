@@ -12,6 +12,7 @@ from deskferry.operators.joins import lookup_join
 from deskferry.operators.ordering import Numbered
 from deskferry.operators.rows import filter_exclude
 from deskferry.rules import Rules
+from deskferry.scratch import materialize
 
 
 def name_rewrites(rules: Rules) -> list[Rewrite]:
@@ -35,7 +36,7 @@ def number_projects(surveys: DataFrame, sweeps: DataFrame, rules: Rules) -> Numb
     A sweep finds its parent by its survey's name. Catch-all sweeps get no project of their own.
     """
     named = filter_exclude(sweeps, "name", [rules.catch_all_name])
-    placed = lookup_join(named, "id", {"survey_id": surveys.toDF("survey_id", "parent_name")})
+    placed = lookup_join(named, "id", {"survey_id": materialize(surveys.toDF("survey_id", "parent_name"))})
     return build_hierarchy(
         rules.root_project,
         surveys.selectExpr("id AS source_id", "name"),

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskferry.concurrency import Memo, in_parallel
+from deskferry.functions.digests import row_hash
 from deskferry.operators.rows import union_all
 from deskferry.plans.issues import build_journals, read_markers
 from deskferry.plans.migration import Migration
-from deskferry.sources.schemas import SOURCE, TARGET, TARGET_BASE
+from deskferry.sources.schemas import TARGET
 from deskferry.workspace import Where
 
 
@@ -29,13 +30,21 @@ class ChangedInputsError(RuntimeError):
     """The output holds tables that were made from other inputs or under other rules."""
 
 
-def _claim_output(migration: Migration) -> None:
-    """Mark the output with the rules and the sizes of the inputs, or check the mark that it has.
+def fingerprint(tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Per table that has rows, their number and the sum of their hashes, which no order or file layout changes."""
+    hashes = (rows.select(F.lit(name), row_hash(rows.columns)).toDF("name", "hashed") for name, rows in tables.items())
+    total = F.expr("concat_ws(':', count(1), sum(CAST(hashed AS decimal(28, 0))))")
+    return dict(union_all(hashes).groupBy("name").agg(total).collect())
+
+
+def claim_output(migration: Migration, more_inputs: Mapping[str, DataFrame] | None = None) -> None:
+    """Mark the output with the rules and the content of the inputs, or check the mark that it has.
 
     Ids from different inputs don't fit together, so such tables must not be mixed.
     """
-    sizes = migration.source.sizes(SOURCE) | migration.target.sizes(TARGET_BASE)
-    mark = hashlib.sha256(json.dumps([sizes, asdict(migration.rules)], sort_keys=True).encode()).hexdigest()
+    inputs = migration.inputs() | dict(more_inputs or {})
+    facts = [sorted(inputs), fingerprint(inputs), asdict(migration.rules)]
+    mark = hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
     folder = migration.output.folder
     if folder.children("_inputs") not in ([], [mark]):
         raise ChangedInputsError(f"{folder.location} was begun with other inputs or rules; choose another output")
@@ -45,24 +54,27 @@ def _claim_output(migration: Migration) -> None:
 def complete_target(migration: Migration, tables: Iterable[str] = TARGET) -> dict[str, DataFrame]:
     """Write those of the tables that the output still lacks, side by side, and return all as read back."""
     migration.check_inputs()
-    _claim_output(migration)
     migration.finished = [name for name in TARGET if migration.output.has(name)]
-    stored = Memo()
+    done = Memo()
+    # The inputs are fingerprinted while the ids are worked out, and every write waits for that.
+    claim = partial(done.get, claim_output, partial(claim_output, migration))
 
     def store(name: str) -> DataFrame:
         if name in migration.finished:
             return getattr(migration, name)
         if name == "journals":
             # Reading the markers from the written issues saves deriving the issues a second time.
-            marked = read_markers(table("issues"), migration.rules)
-            return migration.output.write(name, build_journals(marked, migration.jobs))
-        return migration.output.write(name, getattr(migration, name))
+            rows = build_journals(read_markers(table("issues"), migration.rules), migration.jobs)
+        else:
+            rows = getattr(migration, name)
+        claim()
+        return migration.output.write(name, rows)
 
     def table(name: str) -> DataFrame:
-        return stored.get(name, partial(store, name))
+        return done.get(name, partial(store, name))
 
     names = list(tables)
-    return dict(zip(names, in_parallel(migration.spark, *(partial(table, name) for name in names))))
+    return dict(zip(names, in_parallel(migration.spark, *(partial(table, name) for name in names), claim)))
 
 
 def run_migration(spark: SparkSession, where: Where, tables: Iterable[str] = TARGET) -> DataFrame:

@@ -12,10 +12,9 @@ from deskferry.operators.aggregates import group_concat_having
 from deskferry.operators.expansion import assign_all, attach_lookup
 from deskferry.operators.hierarchy import flat_nested_set
 from deskferry.operators.ordering import assign_keys
-from deskferry.plans import access, issues, people, projects
+from deskferry.plans import access, config, issues, people, projects
 from deskferry.plans.migration import Migration
 from deskferry.plans.run import count_rows
-from deskferry.sources.schemas import SOURCE
 from deskferry.sources.store import write_tables
 from deskferry.workspace import Where, Workspace
 
@@ -26,8 +25,35 @@ def freeze_inputs(spark: SparkSession, where: Where) -> DataFrame:
     """Copy the checked inputs to the output, so that trial runs all start from the same data."""
     workspace = Workspace(spark, where)
     workspace.check_inputs()
-    tables = {name: workspace.source[name] for name in SOURCE} | dict(workspace.target)
-    return count_rows(write_tables(workspace.output, tables))
+    return count_rows(write_tables(workspace.output, workspace.inputs()))
+
+
+# Configuration
+
+
+def cloned_roles(spark: SparkSession, where: Where) -> DataFrame:
+    """List the roles that are made from the template role, each with the template that it copies."""
+    workspace = Workspace(spark, where)
+    clones = config.clone_roles(workspace.preset("roles"), workspace.rules)
+    return clones.selectExpr("id", "template_id", "name", "bigint(position) AS position", "permissions", "assignable")
+
+
+def list_insertions(spark: SparkSession, where: Where) -> DataFrame:
+    """Show where every role and status moves when the new ones are inserted into their ordered lists."""
+    workspace = Workspace(spark, where)
+    rules = workspace.rules
+    in_gap = [name for name, _, position in rules.new_statuses if position == rules.status_gap_after + 1]
+    insertions = {
+        "roles": (rules.new_roles_after, [rules.fixer_role, rules.client_role]),
+        "issue_statuses": (rules.status_gap_after, in_gap),
+    }
+    lists = []
+    for table, (after, names) in insertions.items():
+        listed = workspace.preset(table).selectExpr("id", "name", "position AS old_position", "position")
+        entries = [{"name": name, "position": position} for position, name in enumerate(names, after + 1)]
+        extended = rows.insert_at_position(listed, rows.append_literals(listed.limit(0), entries), after, len(names))
+        lists.append(extended.selectExpr(f"'{table}' AS target_table", "*"))
+    return rows.union_all(lists)
 
 
 # Projects

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from deskferry.operators.aggregates import with_total_count
 from deskferry.operators.ancestry import trace
 from deskferry.operators.components import with_component_totals
-from deskferry.operators.joins import join_summary, lookup_join
+from deskferry.operators.joins import lookup_join, salted_join
 from deskferry.operators.lineage import join_on_lineage
 from deskferry.operators.ordering import OrderedGroups, sum_before
 from deskferry.plans.migration import Migration
 from deskferry.scratch import materialize
 from deskferry.workspace import Where, Workspace
 
+WAVES = 10
+
 
 def _citations(jobs: DataFrame) -> DataFrame:
     """``id`` and ``cited_id`` of each job whose description ends in the id of another."""
@@ -39,9 +41,8 @@ def lineage_threads(spark: SparkSession, where: Where) -> DataFrame:
     return find_threads(Workspace(spark, where).source["job"])
 
 
-def migration_waves(spark: SparkSession, where: Where, waves: int = 10) -> DataFrame:
-    """Divide the jobs into waves of about equal size, oldest ids first, without parting any thread."""
-    jobs = Workspace(spark, where).source["job"]
+def divide_into_waves(jobs: DataFrame, waves: int = WAVES) -> DataFrame:
+    """``job_id``, ``thread_id`` and ``wave``, from 1, of every job."""
     threads = materialize(find_threads(jobs))
     # A thread takes its place in the queue through its first job, with the weight of all its jobs.
     firsts = jobs.selectExpr("id AS job_id").join(threads, "job_id", "left").where("coalesce(thread_id = job_id, true)")
@@ -54,14 +55,26 @@ def migration_waves(spark: SparkSession, where: Where, waves: int = 10) -> DataF
     return alone.union(threaded.select(*alone.columns))
 
 
+def migration_waves(spark: SparkSession, where: Where, waves: int = WAVES) -> DataFrame:
+    """Divide the jobs into waves of about equal size, oldest ids first, without parting any thread."""
+    return divide_into_waves(Workspace(spark, where).source["job"], waves)
+
+
 def issue_relations(spark: SparkSession, where: Where) -> DataFrame:
     """Write citations as links between issues, since the old job numbers in the texts lead nowhere.
 
-    Every issue of a citing job is linked to the first issue of the job that it cites.
+    Every issue of a citing job is linked to the first issue of the job that it cites. A citation
+    whose citing or cited job gets no issue is listed too, with a null on that side and its ``problem``.
     """
     migration = Migration(spark, where)
     issues = migration.numbered_issues.selectExpr("job_id", "id AS issue_id")
-    citing = issues.join(_citations(migration.jobs).withColumnRenamed("id", "job_id"), "job_id")
+    citing = materialize(_citations(migration.jobs).withColumnRenamed("id", "job_id").join(issues, "job_id", "left"))
     first_issues = issues.groupBy("job_id").agg(F.min("issue_id")).toDF("cited_id", "cited_issue_id")
-    related = join_summary(citing, first_issues, "cited_id")
-    return migration.output.write("issue_relations", related.select("issue_id", "cited_issue_id", "job_id", "cited_id"))
+    problem = """CASE
+        WHEN issue_id IS NULL AND cited_issue_id IS NULL THEN 'both_jobs_dropped'
+        WHEN issue_id IS NULL THEN 'citing_job_dropped'
+        WHEN cited_issue_id IS NULL THEN 'cited_job_dropped'
+    END AS problem"""
+    related = salted_join(citing, "job_id", first_issues, "cited_id", "left")
+    listed = related.selectExpr("issue_id", "cited_issue_id", "job_id", "cited_id", problem)
+    return migration.output.write("issue_relations", listed)

@@ -51,9 +51,8 @@ class TableSet(Mapping[str, DataFrame]):
         """Several tables, opened side by side."""
         return in_parallel(self.spark, *(partial(self.__getitem__, name) for name in names))
 
-    def sizes(self, names: Iterable[str]) -> dict[str, int]:
-        """The bytes that each table takes up."""
-        return {name: Folder(self.spark, self._paths[name]).size() for name in names}
+    def exists(self, name: str) -> bool:
+        return Folder(self.spark, self._paths[name]).exists()
 
     def _open(self, name: str) -> DataFrame:
         declared, path = self._schemas[name], self._paths[name]

@@ -13,16 +13,17 @@ from deskferry.rules import Rules
 from deskferry.scratch import scratch_path
 from deskferry.sources import schemas
 from deskferry.sources.store import TableStore
-from deskferry.sources.tables import TableSet, require_tables
+from deskferry.sources.tables import TableSet, empty_table, require_tables
 
 
 @dataclass(frozen=True)
 class Setup:
     """The locations and rules of a run.
 
-    ``target`` holds ``target_base`` and defaults to ``source``. Without ``output``, tables are
-    written to a new folder on the shared scratch storage. ``paths`` names source tables that lie
-    elsewhere, such as the jobs after the changes have been merged into them.
+    ``target`` holds ``target_base``, and the ``live_`` tables if the tracker is in use. It defaults
+    to ``source``. Without ``output``, tables are written to a new folder on the shared scratch
+    storage. ``paths`` names source tables that lie elsewhere, such as the jobs after the changes
+    have been merged into them.
     """
 
     source: str
@@ -44,7 +45,8 @@ class Workspace:
         self.setup = where if isinstance(where, Setup) else Setup(fspath(where))
         self.rules = self.setup.rules
         self.source = TableSet(spark, self.setup.source, schemas.SOURCE | schemas.SIDE_INPUTS, self.setup.paths)
-        self.target = TableSet(spark, self.setup.target or self.setup.source, schemas.TARGET_BASE)
+        target_tables = schemas.TARGET_BASE | schemas.LIVE_TARGET | schemas.OPTIONAL_LIVE_TARGET
+        self.target = TableSet(spark, self.setup.target or self.setup.source, target_tables)
 
     @shared
     def output(self) -> TableStore:
@@ -54,6 +56,25 @@ class Workspace:
         """The rows that a target table holds before the migration."""
         return self.target["target_base"].where(f"target_table = '{table}'").selectExpr(*schemas.PRESET[table].names)
 
+    @staticmethod
+    def is_preset(table: str) -> bool:
+        return table in schemas.PRESET
+
+    def existing(self, table: str) -> DataFrame:
+        """The rows that any table of a target in use holds before the migration."""
+        if self.is_preset(table):
+            return self.preset(table)
+        schema, live = schemas.TARGET[table], f"live_{table}"
+        if table in ("members", "member_roles"):
+            return self.target["live_access"].where(f"target_table = '{table}'").select(*schema.names)
+        if live in schemas.OPTIONAL_LIVE_TARGET and not self.target.exists(live):
+            return empty_table(self.spark, schema)
+        return self.target[live]
+
+    def inputs(self) -> dict[str, DataFrame]:
+        """The tables that a migration reads."""
+        return {name: self.source[name] for name in schemas.SOURCE} | {"target_base": self.target["target_base"]}
+
     def check_inputs(self) -> None:
         """Fail with one error that names everything wrong with the migration's input tables."""
         require_tables((self.source, schemas.SOURCE), (self.target, schemas.TARGET_BASE))

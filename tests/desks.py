@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 from deskferry.sources.schemas import PRESET
@@ -166,6 +167,34 @@ def awkward_tree(chance: random.Random) -> list[tuple]:
     ]
 
 
+def _awkward_live_target(chance: random.Random) -> dict[str, list]:
+    """A target in use with a trial migration in it, and with references and bounds that follow no rule."""
+
+    def some(*values):
+        return chance.choice([*values, None, 9999])
+
+    tree = awkward_tree(chance)
+    largest_family = Counter(parent for _, _, parent, *_ in tree).most_common(1)[0][0]
+    projects = [(-50, "Tickets", None, None, None, 3, 90), (-51, "tickets", None, None, "t", None, 7)]
+    for node, _, parent, *_ in tree:
+        name, parent = some("Tickets") if parent else "Own", -50 if node == largest_family else parent
+        projects.append((node, str(name), None, parent, "t", some(*range(300)), some(*range(300))))
+    project_ids = [project[0] for project in projects]
+    members = [("members", n, 1, some(*project_ids)) for n in range(60)]
+    grants = [("member_roles", n, None, None, some(*range(200)), 3, some(*range(90))) for n in range(80)]
+    endings = ["(Tickets id : {})", "(see {})", "({})", "{} "]
+    issues = [
+        (n, 1, some(*project_ids), "old", chance.choice(endings).format(some(*range(-25, 400))), 1, None, 1, 1)
+        for n in range(-5, 300, 3)
+    ]
+    return {
+        "live_projects": projects,
+        "live_access": members + grants,
+        "live_issues": [*issues, (500,)],
+        "live_journals": [(some(*range(-5, 40), 501), "Issue", 1, "Seen") for _ in range(150)],
+    }
+
+
 def awkward_desk(seed: int = 1) -> dict[str, list]:
     """A desk that breaks every assumption: ambiguous names, shared addresses, junk dates and odd ids."""
     chance = random.Random(seed)
@@ -187,7 +216,7 @@ def awkward_desk(seed: int = 1) -> dict[str, list]:
     chance.shuffle(jobs)
     label_ids = [1, 1, 2, 2, *range(1, 12), None]
     links = [(chance.choice([*user_ids, None, 999]), chance.choice(label_ids)) for _ in range(95)]
-    desk = small_desk()
+    desk = small_desk() | _awkward_live_target(random.Random(seed))
     return desk | {
         "query_type": _numbered("Data", "Bug", "Advice", "Access", "Data", None, "Unused"),
         "job_status": [*desk["job_status"], (8, "resolved"), (9, "Logged"), (-1, None)],

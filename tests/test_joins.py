@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from deskferry.operators import expansion, joins
 from deskferry.operators.aggregates import group_concat_having, pick_per_key, with_group_totals
+from deskferry.operators.components import connected_components
 from deskferry.operators.crosswalks import crosswalk_by_rules
+from deskferry.operators.hierarchy import build_hierarchy, link_parents
+from deskferry.plans.access import place_in_levels
 from deskferry.scratch import materialize
-from tests.helpers import EAGER_TO_SPLIT, assert_rows, executed_plan, frame, largest_partition_share, settings, tuples
+from tests.helpers import assert_rows, broadcast_keys, executed_plan, frame, largest_partition_share, settings, tuples
 
 
 @pytest.fixture
@@ -45,7 +48,8 @@ def test_a_repetitive_lookup_does_not_pass_for_small(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_salted(facts, lookup, many_tasks, how):
     joined = joins.lookup_join(facts, "id", {"key": lookup}, how)
-    assert "Broadcast" not in executed_plan(joined)
+    # Only the short list of hot keys is broadcast.
+    assert broadcast_keys(joined) == {"_hash"}
     assert_rows(joined, tuples(facts.join(lookup, "key", how)))
     assert largest_partition_share(joined) < 0.15
 
@@ -58,9 +62,38 @@ def test_group_totals_are_joined_back_in_pieces(facts, many_tasks):
     assert with_group_totals(facts, "id", ["key"], totals, how="left").where("size IS NULL").count() == 10_000
 
 
-def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, facts):
-    with settings(spark, EAGER_TO_SPLIT):
-        assert "skew=true" in executed_plan(joins.join_summary(facts, facts.groupBy("key").count(), "key"))
+def test_a_join_with_an_aggregate_is_shared_between_tasks(facts, many_tasks):
+    joined = joins.salted_join(facts, "id", facts.groupBy("key").count(), "key")
+    assert joined.where("count = 10001").count() == 10_001
+    assert largest_partition_share(joined) < 0.2
+
+
+def test_any_number_of_heavy_keys_is_tiled_without_a_literal_map(spark):
+    right = spark.range(1_200 * 300).selectExpr("id % 1200 AS key", "id AS right_id")
+    joined = joins.fan_out_join(spark.range(1_200).toDF("key"), right, "key", "right_id")
+    placed = joined.selectExpr("key", "spark_partition_id() AS task").distinct()
+    assert "map(keys" not in executed_plan(placed)
+    # The two tiles of a key meet in one of the eight tasks by chance, an eighth of the time.
+    assert placed.count() > 1_200 * 1.8
+
+
+def test_source_files_are_not_trusted_with_their_size(spark, small):
+    assert not joins.fits_broadcast(spark.read.parquet(f"{small}/survey.parquet"))
+
+
+def test_the_children_of_one_parent_find_it_in_many_tasks(spark, many_tasks):
+    surveys = spark.range(30_000).selectExpr("id AS source_id", "string(id) AS name")
+    linked = link_parents(build_hierarchy("root", surveys).rows)
+    assert largest_partition_share(linked) < 0.15
+    assert largest_partition_share(place_in_levels(linked).select("parent.before")) < 0.15
+
+
+def test_a_giant_component_is_labelled_in_many_tasks(spark, many_tasks):
+    # Two stars, whose centres 0 and 1 meet only in the second pass.
+    edges = spark.range(2, 30_000).selectExpr("id", "IF(id < 10, 0, 1)").union(spark.sql("SELECT 2, 1"))
+    components = connected_components(edges)
+    assert_rows(components.groupBy("component").count(), [(0, 30_000)])
+    assert largest_partition_share(components) < 0.15
 
 
 def test_a_key_that_fans_out_is_tiled(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from datetime import datetime
 
@@ -160,8 +161,30 @@ def test_another_site_has_its_own_target_and_rules(spark, small, tmp_path):
     assert written["issues"].where("subject = 't8'").first().description == "By demo (it's : 8)"
 
 
+def test_an_edit_that_keeps_the_size_is_noticed_and_a_reordering_is_not(spark, small, tmp_path):
+    path = tmp_path / "survey.parquet"
+    setup = Setup(small, output=str(tmp_path / "target"), paths={"survey": str(path)})
+    write_rows(path, "survey", [(1, "Alpha"), (2, "Beta"), (3, "n/a")])
+    run_migration(spark, setup, ["settings"])
+    size = path.stat().st_size
+    write_rows(path, "survey", [(1, "Alpha"), (2, "Zeta"), (3, "n/a")])
+    assert path.stat().st_size == size
+    with pytest.raises(ChangedInputsError):
+        run_migration(spark, setup, ["settings", "roles"])
+    assert not (tmp_path / "target/roles.parquet").exists()
+    write_rows(path, "survey", [(3, "n/a"), (2, "Beta"), (1, "Alpha")])
+    assert run_migration(spark, setup, ["settings"]).first().reused
+
+
 def test_the_written_target_passes_its_checks(spark, finished):
-    assert_rows(verify_target(spark, finished).groupBy("passed").count(), [(True, 36)])
+    assert_rows(verify_target(spark, finished).groupBy("passed").count(), [(True, 84)])
+
+
+def test_a_missing_table_is_reported_and_not_written(spark, finished, tmp_path):
+    output = shutil.copytree(finished.output, tmp_path / "copy", ignore=shutil.ignore_patterns("journals.parquet"))
+    failed = verify_target(spark, replace(finished, output=str(output))).where("NOT passed")
+    assert_rows(failed, [("journals is written", 1, False)])
+    assert not (output / "journals.parquet").exists()
 
 
 def test_checks_find_damage(spark, finished, target):
@@ -176,3 +199,27 @@ def test_checks_find_damage(spark, finished, target):
         *("projects lie within their parents", "inherited grants keep their role"),
     ]
     assert_rows(check_target(damaged).where("NOT passed"), [(name, 1, False) for name in failed])
+
+
+# A check, the rows that it should find, and damage that breaks no other rule.
+SUBTLE_DAMAGE = {
+    "sibling projects are disjoint": (1, "projects", {"rgt": "IF(id = 5, 5, rgt)", "lft": "IF(id = 6, 4, lft)"}),
+    "project bounds run from 1 to 2n": (1, "projects", {"rgt": "IF(id = 1, 15, rgt)"}),
+    "issue bounds follow their ids": (6, "issues", {"lft": "7L", "rgt": "0L"}),
+    "issues.project_id is set": (6, "issues", {"project_id": "bigint(NULL)"}),
+    "grants stem from a direct grant": (1, "member_roles", {"inherited_from": "IF(id = 42, id, inherited_from)"}),
+}
+
+
+@pytest.fixture(scope="module")
+def subtle_findings(spark, finished, target) -> dict[str, int]:
+    damaged = dict(target) | {"enumerations": Workspace(spark, finished).preset("enumerations")}
+    for _, table, changes in SUBTLE_DAMAGE.values():
+        damaged[table] = damaged[table].withColumns({column: F.expr(value) for column, value in changes.items()})
+    return dict(tuples(check_target(damaged).where("NOT passed").drop("passed")))
+
+
+@pytest.mark.parametrize("check", SUBTLE_DAMAGE)
+def test_each_subtle_damage_fails_its_own_check(subtle_findings, check):
+    assert subtle_findings[check] == SUBTLE_DAMAGE[check][0]
+    assert set(subtle_findings) <= set(SUBTLE_DAMAGE)

@@ -7,9 +7,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from deskferry.audits.profiles import review_sample
+from deskferry.audits.profiles import close_time_quantiles, key_cardinalities, review_sample
 from deskferry.changes.jobs import job_status_history
 from deskferry.learning.jobs import suggest_assignee
+from deskferry.plans.jobs import migrate_issues
 from deskferry.plans.run import migrate_all
 from deskferry.plans.threads import migration_waves
 from deskferry.trees.jobs import nested_set
@@ -80,3 +81,16 @@ def test_descriptions_are_read_once_and_shuffled_once(migration):
 
 def test_jobs_without_a_resolution_are_skipped_by_the_scan(migration):
     assert any("Not(EqualTo(resolution,))" in operator for operator in migration if operator.startswith("Scan"))
+
+
+def test_issues_take_two_scans_of_the_jobs_even_without_broadcasts(spark, awkward):
+    operators = operators_of(spark, migrate_issues, awkward)
+    assert sum(operator.startswith("Scan") and "/job.parquet" in operator for operator in operators) == 2
+
+
+@pytest.mark.parametrize("job", [key_cardinalities, close_time_quantiles])
+def test_sketches_are_made_at_full_width_and_merged_in_two_levels(spark, awkward, job):
+    operators = operators_of(spark, job, awkward)
+    exchanges = [operator for operator in operators if operator.startswith("Exchange")]
+    assert not [operator for operator in operators if operator.startswith("Coalesce")]
+    assert len(exchanges) == 2 and "hashpartitioning(lot" in exchanges[0]
