@@ -4,39 +4,57 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from deskferry.llm.arrays import Texts, offsets_of, ranges
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# Steps of a tokenizer that never look across white space. The split, by a common pattern, also discards it.
-_WORDWISE_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
-_WORDWISE_SPLITS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
-
-# The ids of some texts end to end, and where those of each text begin.
-Encoded = tuple[np.ndarray, np.ndarray]
+# How a common kind of tokenizer prepares a text: as lower-case runs of letters, digits and punctuation.
+_LOWER_CASE_RUNS = {
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+    "pretokenizers": [
+        {
+            "type": "Split",
+            "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+            "behavior": "Removed",
+            "invert": True,
+        },
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+# That preparation does no more to a run of these letters than lower its case and part it from these marks.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_CLOSING_MARKS = '.,;:!?")*#$%&'
+
+
+class Encoded(NamedTuple):
+    """The ids of several texts end to end. Those of text ``i`` are ``ids[offsets[i]:offsets[i + 1]]``."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
+
+    def take(self, texts: np.ndarray) -> Encoded:
+        starts = self.offsets[texts]
+        lengths = self.offsets[texts + 1] - starts
+        return Encoded(self.ids[ranges(starts, lengths)], offsets_of(lengths))
+
+    def followed_by(self, other: Encoded) -> Encoded:
+        """For each text, its ids and then those of the other's text in the same place."""
+        ids = np.insert(self.ids, np.repeat(self.offsets[1:], np.diff(other.offsets)), other.ids)
+        return Encoded(ids, self.offsets + other.offsets)
 
 
 @dataclass(frozen=True)
@@ -53,20 +71,30 @@ class Vocabulary:
     def works_word_by_word(self) -> bool:
         """Whether the ids of a text are sure to be those of its words, one word after the other."""
         settings = json.loads(self.definition)
-        normalizer, splitter = settings["normalizer"] or {"normalizers": []}, settings["pre_tokenizer"] or {}
+        preparation = (settings["normalizer"] or {}) | (settings["pre_tokenizer"] or {})
+        added = [token["content"] for token in settings["added_tokens"]]
         return (
-            all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-            and (splits := splitter.get("pretokenizers") or [splitter])[0] in _WORDWISE_SPLITS
-            and all(step["type"] == "ByteLevel" for step in splits[1:])
-            and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+            preparation == {"type": "Sequence", **_LOWER_CASE_RUNS}
+            and bool(settings["model"].get("end_of_word_suffix"))
+            and all(token.startswith("<") and token.split() == [token] for token in added)
         )
 
 
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
+    ids = [np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4") for text in texts]
+    return Encoded(np.concatenate([np.zeros(0, "<u4"), *ids]), offsets_of(np.array([len(own) for own in ids])))
+
+
+def _once_per_value(encode: Callable[[pa.Array], Encoded], values: pa.Array) -> Encoded:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices.to_numpy())
+
+
 class Encoder:
     """Encodes whole texts, without truncation, padding or added special tokens.
 
-    Where the tokenizer works word by word, each distinct word of a batch is encoded once. That
-    gives the same ids several times faster.
+    Where the tokenizer works word by word, it is given each distinct word of a batch only once,
+    and plain words in the form that it would bring them into. The ids are the same, in a tenth of the time.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -74,6 +102,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if self._by_word:
+            model, tokens = self._tokenizer.model, self._tokenizer.get_vocab()
+            self._for_runs = Tokenizer(model)
+            to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self._for_runs.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+            self._closing_ids = [tokens[token] for token in tokens if token.endswith(model.end_of_word_suffix)]
 
     def encode(self, column: pa.Array) -> Iterator[tuple[slice, Encoded]]:
         """The ids of a string column without nulls, for one run of its rows after the other."""
@@ -81,26 +115,27 @@ class Encoder:
         if not self._by_word:
             yield from ((rows, self._encode_texts(column[rows])) for rows in slices)
             return
-        split = pc.ascii_split_whitespace(column)
-        word_offsets, words = offsets_of(split.value_lengths().to_numpy()), split.flatten().dictionary_encode()
-        del split
-        ids, starts = self._encode_words(words.dictionary)
-        sizes, entries = np.diff(starts), words.indices.to_numpy()
+        words = pc.ascii_split_whitespace(column)
+        word_offsets, words = offsets_of(words.value_lengths().to_numpy()), words.flatten().dictionary_encode()
+        known, entries = self._encode_words(words.dictionary), words.indices.to_numpy()
         for rows in slices:
             bounds = word_offsets[rows.start : rows.stop + 1]
-            used = entries[bounds[0] : bounds[-1]]
-            lengths = sizes[used]
-            yield rows, (ids[ranges(starts[used], lengths)], offsets_of(lengths)[bounds - bounds[0]])
+            ids, offsets = known.take(entries[bounds[0] : bounds[-1]])
+            yield rows, Encoded(ids, offsets[bounds - bounds[0]])
 
     def _encode_texts(self, texts: pa.Array) -> Encoded:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.array([len(own) for own in ids]))
+        return _encode_each(self._tokenizer, texts.to_pylist())
+
+    def _encode_runs(self, runs: pa.Array) -> Encoded:
+        """Runs of lower-case letters, or empty ones, many to a call. Their last tokens show where they end."""
+        lines = [" ".join(runs[at : at + 256].to_numpy(zero_copy_only=False)) for at in range(0, len(runs), 256)]
+        ids = _encode_each(self._for_runs, lines).ids
+        ends = np.append(0, np.flatnonzero(np.isin(ids, self._closing_ids)) + 1)
+        return Encoded(ids, ends[offsets_of(pc.binary_length(runs).to_numpy() > 0)])
 
     def _encode_words(self, words: pa.Array) -> Encoded:
-        ids, lengths = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
-        for start in range(0, len(words), 512):
-            some = words[start : start + 512].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        is_plain = pc.equal(pc.utf8_ltrim(stems, _PLAIN_LETTERS), "")
+        runs = pc.if_else(is_plain, pc.utf8_lower(stems), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _PLAIN_LETTERS), words)
+        return _once_per_value(self._encode_runs, runs).followed_by(_once_per_value(self._encode_texts, rests))
