@@ -54,4 +54,4 @@ def fit_forest(examples: DataFrame, trees: int, depth: int, seed: int) -> Random
     flat = examples.selectExpr("features.*", "double(truth) AS label")
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(flat)
     learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed)
-    return learner.setFeatureSubsetStrategy("0.5").fit(vectors)
+    return learner.setFeatureSubsetStrategy("0.5").setMaxBins(64).fit(vectors)

@@ -24,6 +24,7 @@ _ISSUED = [
 ]
 _PASSWORDS = [
     "left(alphanumeric, 8 + n % 7)",
+    "lower(left(alphanumeric, 8 + n % 11))",
     "initcap(left(syllables, 6)) || left(digits, 3) || '!' || left(base64, 3)",
 ]
 _PLACEHOLDERS = [

@@ -89,7 +89,7 @@ def _features(candidate: Column, path: Column) -> Column:
     measures = {
         "length": F.length(value),
         "transitions": (runs - 1) / F.length(value),
-        "stutter": share(r"(.)(?=\1)"),
+        "filler": share(r"(.)(?=\1{4})"),
         "digits": share("[0-9]"),
         "capitals": share("[A-Z]"),
         "hexadecimal": share("[0-9a-fA-F-]"),

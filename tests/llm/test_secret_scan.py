@@ -47,7 +47,7 @@ def planted(chance: random.Random) -> list[tuple[str, str, bool]]:
 
 def test_unseen_secrets_are_found_and_their_look_alikes_are_not(spark, forest):
     chance = random.Random(0)
-    cases = [case for _ in range(40) for case in planted(chance)]
+    cases = [case for _ in range(1000) for case in planted(chance)]
     texts = [f"{prose(chance, 9)} {setting % value} {prose(chance, 9)}" for setting, value, _ in cases]
     found = scan_secrets(documents(spark, list(enumerate(texts))), forest)
     expected = [(n, texts[n].index(value), value, secret) for n, (_, value, secret) in enumerate(cases)]
