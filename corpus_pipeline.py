@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskferry.llm.jobs import packing_plan, read_table, standard_mixture
+from deskferry.llm.jobs import read_table, standard_mixture, token_pieces
+from deskferry.llm.packing import pack_pieces
 from deskferry.llm.secret_examples import starter_findings
 from deskferry.llm.secret_scan import redact_secrets, train_secret_filter
 from deskferry.llm.simhash import drop_near_duplicates
@@ -42,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and return where each of its pieces lies."""
-    return packing_plan(docs)
+    """Pack every row into sequences of 2,048 tokens, and return its pieces with their token ids and places."""
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskferry.llm.chat import format_conversations
+from deskferry.llm.fingerprints import fingerprint_documents
 from deskferry.llm.language import identify_languages, train_language_model
 from deskferry.llm.mixing import Mixture, cyclic_weights, plan_mixture
 from deskferry.llm.packing import cut_documents, pack_pieces
@@ -30,6 +32,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document a sketch by which it can be compared with any other."""
+    return fingerprint_documents(spread(read_table(spark, folder, "documents")))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels of four fifths of them."""
     documents, held_out = read_table(spark, folder, "documents"), _fold(5) == 0
@@ -47,15 +54,15 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a checksum in place of its ids."""
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces of token ids, each with a checksum of its ids."""
     pieces = cut_documents(spread(documents), Vocabulary.load(), END_OF_DOCUMENT)
-    return pack_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    """Pack all documents into sequences of 2,048 tokens, and list where each of their pieces lies."""
+    return pack_pieces(token_pieces(read_table(spark, folder, "documents")).drop("ids"))
 
 
 def closest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +71,11 @@ def closest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn every conversation into one training text with a loss mask."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash and the lowest id of its group of near duplicates."""
     groups = near_duplicate_groups(spread(read_table(spark, folder, "documents")))

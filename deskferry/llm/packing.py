@@ -118,7 +118,7 @@ def _pack_group(capacity: int, group: pa.Table) -> pa.Table:
     for window in fill_windows(sizes[rests].tolist(), capacity):
         members = rests[window]
         sequences[members], offsets[members] = numbers[members[0]], offsets_of(sizes[members])[:-1]
-    return pa.table({"piece": group["piece"], "sequence_id": sequences, "offset": offsets})
+    return pa.table({"row": group["row"], "sequence_id": sequences, "offset": offsets})
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 1024) -> DataFrame:
@@ -126,17 +126,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 1
 
     Columns that already have those two names are replaced. Sequence ids are unique but have gaps.
     ``group_size`` pieces are packed together: larger groups leave less padding and take longer.
+    Only the lengths are sorted and packed, and the other columns are shuffled once.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.select(F.struct("*").alias("piece"), F.col("length").cast("long").alias("size")))
+    piece, size = F.struct("*").alias("piece"), F.col("length").cast("long").alias("size")
+    rows = pieces.drop("sequence_id", "offset").select(piece, size)
+    stored = materialize(rows.selectExpr("*", "xxhash64(piece) AS draw", "monotonically_increasing_id() AS row"))
     # Consecutive numbers in a random order make groups that are alike, and bounded however often a piece repeats.
-    drawn = stored.selectExpr("*", "xxhash64(piece) AS draw")
-    numbered = number_rows(drawn, ["draw", "piece"], "number", after=-1).rows
-    grouped = numbered.selectExpr("piece", "size", "number", f"number DIV {group_size} AS lot")
-    schema = stored.select("piece").schema.add("sequence_id", "long").add("offset", "long")
+    numbered = number_rows(stored.drop("piece"), ["draw", "row"], "number", after=-1).rows
+    grouped = numbered.selectExpr("row", "size", "number", f"number DIV {group_size} AS lot")
     lots = grouped.repartition(task_count(pieces.sparkSession), "lot").groupBy("lot")
-    packed = lots.applyInArrow(lambda group: _pack_group(capacity, group), schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    places = lots.applyInArrow(lambda group: _pack_group(capacity, group), "row long, sequence_id long, offset long")
+    return stored.join(places.hint("merge"), "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:

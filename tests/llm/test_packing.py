@@ -94,7 +94,7 @@ def test_every_token_of_every_row_can_be_read_back_from_the_sequences(spark):
     assert filled.total() > 0.98 * 256 * len(sequences)
 
 
-def test_a_much_repeated_piece_is_shared_between_tasks_and_any_partitioning_packs_alike(spark):
+def test_a_much_repeated_piece_is_shared_between_tasks_and_any_partitioning_packs_alike(spark, as_if_large):
     pieces = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "doc_id % 97 + 1 AS length", "0 AS offset")
     pieces = with_clashing_columns(pieces)
     packed = pack_pieces(pieces, capacity=128, group_size=100)

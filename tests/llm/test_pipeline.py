@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from deskferry.llm import jobs
+from deskferry.llm.__main__ import main
 from deskferry.scratch import materialize
 from tests.helpers import frame, sample_folder, tuples
 from tests.llm.frames import documents
@@ -63,3 +64,9 @@ def test_languages_are_recognised_in_held_out_documents(spark):
     folder = sample_folder("sf0.01")
     found = jobs.document_languages(spark, folder).join(jobs.read_table(spark, folder, "documents"), "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
+
+
+@pytest.mark.parametrize(("job", "rows"), [("document_fingerprints", 200), ("formatted_conversations", 20)])
+def test_a_job_runs_from_the_command_line(spark, tmp_path, job, rows):
+    main([job, "--source", sample_folder("sf0.001"), "--output", str(tmp_path / "result")], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == rows
