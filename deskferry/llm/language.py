@@ -172,7 +172,7 @@ def _training_windows(per_text: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def train_language_model(
     documents: DataFrame,
-    max_documents_per_language: int = 1000,
+    max_documents: int = 4000,
     windows_per_document: int = 8,
     widths: Sequence[int] = (2, 3, 5),
     filters_per_width: int = 16,
@@ -181,12 +181,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a sample of the documents, chosen by a hash of ``doc_id``.
 
-    The sample is at most ``max_documents_per_language`` times ``windows_per_document`` windows per
-    language: a megabyte by default. Dozens of languages call for more filters and steps.
+    The languages share ``max_documents`` equally, each of which gives ``windows_per_document``
+    windows: four megabytes by default. Dozens of languages call for more documents, filters and steps.
     """
     usable = documents.where(_has_letter("text")).where("lang IS NOT NULL AND doc_id IS NOT NULL")
     usable = usable.select("doc_id", F.col("lang").alias("label"), utf8("text").alias("text"))
-    chosen = sample_per_label(usable.selectExpr("doc_id", "label", "1 AS cost"), max_documents_per_language)
+    chosen = sample_per_label(usable.selectExpr("doc_id", "label", "1 AS cost"), max_documents)
     # The chosen ids are bounded like the sample, and so are their texts once repeated ids are folded.
     texts = usable.join(F.broadcast(chosen), ["doc_id", "label"], "left_semi")
     texts = texts.groupBy("doc_id", "label").agg(F.expr("min(text) AS text"))

@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.operators.joins import lookup_join
-from deskferry.scratch import materialize
+from deskferry.operators.ordering import OrderedGroups, sum_before
+from deskferry.scratch import materialize, measured
 
 
 def sample_per_label(rows: DataFrame, budget: int) -> DataFrame:
-    """Per ``label``, the ``doc_id``s with the lowest hashes, until their ``cost`` reaches the budget.
+    """Per ``label``, the ``doc_id``s with the lowest hashes, until their ``cost`` reaches an equal share of the budget.
 
-    The last one chosen may exceed the budget, and a label within it keeps all of its rows. A
+    The last one chosen may exceed that share, and a label within it keeps all of its rows. A
     repeated id counts once, with its highest label. ``weight`` is the number of rows that each
-    chosen one stands for. A label's rows are thinned to about twice the budget before they meet
-    in one task. The result is stored.
+    chosen one stands for. Rows are thinned to about twice the budget before they are sorted.
     """
     rows = materialize(rows.groupBy("doc_id").agg(F.expr("max(label) AS label"), F.expr("max(cost) AS cost")))
-    totals = materialize(rows.groupBy("label").agg(F.expr("sum(cost) AS total"), F.expr("count(1) AS members")))
+    totals = rows.groupBy("label").agg(F.expr("sum(cost) AS total"), F.expr("count(1) AS members"))
+    totals, seen = measured(materialize, totals, labels="count(1)")
+    share = budget / max(seen["labels"], 1)
     draw = F.expr("xxhash64(doc_id) / pow(2, 64) + 0.5")
     drawn = lookup_join(rows, "doc_id", {"label": totals}).withColumn("draw", draw)
-    # Where single rows are as large as the budget, a few dozen are kept so that the label isn't lost by chance.
-    thinned = drawn.where(f"draw * total <= {2 * budget} OR draw * members <= 32")
-    spent = thinned.selectExpr("*", "sum(cost) OVER (PARTITION BY label ORDER BY draw, doc_id) - cost AS spent")
-    chosen = spent.where(f"spent < {budget}")
-    return materialize(chosen.selectExpr("doc_id", "label", "members / count(1) OVER (PARTITION BY label) AS weight"))
+    # Where single rows are as large as the share, a few dozen are kept so that the label isn't lost by chance.
+    thinned = drawn.where(f"draw * total <= {2 * share} OR draw * members <= 32")
+    queued = OrderedGroups.of(thinned, ["label"], ["draw", "doc_id"]).with_columns(spent=sum_before("cost"))
+    chosen = materialize(queued.rows().where(f"spent < {share}"))
+    counted = lookup_join(chosen, "doc_id", {"label": materialize(chosen.groupBy("label").count())})
+    return counted.selectExpr("doc_id", "label", "members / count AS weight")

@@ -197,13 +197,13 @@ def _fit_curve(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return max(float(curve[0]), 1.0), float(curve[1])
 
 
-def _training_texts(documents: DataFrame, labels: DataFrame, max_bytes_per_class: int) -> DataFrame:
+def _training_texts(documents: DataFrame, labels: DataFrame, max_training_bytes: int) -> DataFrame:
     """``text``, ``label`` and ``weight`` of the sampled documents, a quarter of them marked ``aside``."""
     known = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
     cost = f"greatest(octet_length(text), {MIN_DOCUMENT_BYTES}) AS cost"
     costs = documents.where("text != ''").selectExpr("doc_id", cost)
-    chosen = sample_per_label(costs.join(known, "doc_id"), max_bytes_per_class)
-    # The budget bounds the chosen ids: there are at most max_bytes_per_class / MIN_DOCUMENT_BYTES per class.
+    chosen = sample_per_label(costs.join(known, "doc_id"), max_training_bytes)
+    # The budget bounds the chosen ids: there are at most max_training_bytes / MIN_DOCUMENT_BYTES.
     texts = documents.select("doc_id", _readable("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     # Copies and most near copies have the same lowest shingle hash, and one text stands for them all.
     sketched = texts.withColumn("family", BottomK(size=1).sketch("text"))
@@ -214,17 +214,17 @@ def _training_texts(documents: DataFrame, labels: DataFrame, max_bytes_per_class
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
-    max_bytes_per_class: int = 12 << 20,
+    max_training_bytes: int = 24 << 20,
     discount: float = 5.0,
     tolerance: float = 4.0,
 ) -> ToxicityModel:
     """Learn from the documents (``doc_id``, ``text``) that have labels (``doc_id``, ``toxic``).
 
-    Each class contributes whole documents, chosen by a hash of their id, up to
-    ``max_bytes_per_class``. That bounds the model, which every task gets a copy of. The curve is
+    Each class contributes whole documents, chosen by a hash of their id, up to half of
+    ``max_training_bytes``. That bounds the model, which every task gets a copy of. The curve is
     fitted on a quarter of them, scored by models of the rest; the final models use them all.
     """
-    texts = materialize(_training_texts(documents, labels, max_bytes_per_class))
+    texts = materialize(_training_texts(documents, labels, max_training_bytes))
     schema = "word long, history long, bigram long, label int, aside boolean"
     seen = spread(texts).mapInArrow(_distinct_bigrams, schema).groupBy("word", "history", "bigram")
     classes = {"ordinary": "label = 0", "toxic": "label = 1"}

@@ -31,7 +31,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return train_language_model(training, max_documents_per_language=40, steps=120)
+    return train_language_model(training, max_documents=120, steps=120)
 
 
 def test_gradients_equal_finite_differences():
@@ -72,7 +72,7 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_training_does_not_depend_on_the_partitioning(training, model):
-    again = train_language_model(training.repartition(7), max_documents_per_language=40, steps=120)
+    again = train_language_model(training.repartition(7), max_documents=120, steps=120)
     assert np.allclose(again.network.filters, model.network.filters)
 
 

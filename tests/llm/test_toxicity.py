@@ -84,5 +84,5 @@ def test_without_both_classes_nothing_is_toxic(spark, verdicts):
 
 def test_the_training_sample_keeps_its_bound_and_all_of_a_small_class(spark, either_plan):
     rows = spark.range(20_000).selectExpr("id AS doc_id", "int(id < 30) AS label", "10 AS cost")
-    sample = sample_per_label(rows, budget=1000).groupBy("label", "weight").count()
+    sample = sample_per_label(rows, budget=2000).groupBy("label", "weight").count()
     assert_rows(sample, [(0, 199.7, 100), (1, 1.0, 30)])
