@@ -8,6 +8,8 @@ that such texts are duplicates of one another.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from deskferry.llm.secret_scan import redact_secrets, train_secret_filter
 from deskferry.llm.simhash import drop_near_duplicates
 from deskferry.llm.toxicity import drop_toxic, train_toxicity_model
 from deskferry.operators.joins import spread
-from deskferry.scratch import materialize
+from deskferry.scratch import discard_scratch, materialize
+from deskferry.session import get_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options, spark = parser.parse_args(), get_session()
+    try:
+        run(spark, options.source).write.parquet(options.output)
+    finally:
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
