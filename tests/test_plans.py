@@ -69,8 +69,9 @@ def test_a_top_list_per_group_is_cut_before_the_shuffle(spark, awkward, job):
     assert any("Partial" in operator for operator in limits)
 
 
-def test_the_migration_broadcasts_nothing_beyond_the_threshold(migration):
-    assert not [operator for operator in migration if operator.startswith("Broadcast")]
+def test_beyond_the_threshold_the_migration_broadcasts_only_its_bounded_lists_of_hot_keys(migration):
+    sent = [operator.splitlines()[1] for operator in migration if operator.startswith("BroadcastExchange")]
+    assert all(re.findall(r"(\w+)#", columns) == ["_hash", "_tiles"] for columns in sent)
 
 
 def test_descriptions_are_read_once_and_shuffled_once(migration):
@@ -93,4 +94,4 @@ def test_sketches_are_made_at_full_width_and_merged_in_two_levels(spark, awkward
     operators = operators_of(spark, job, awkward)
     exchanges = [operator for operator in operators if operator.startswith("Exchange")]
     assert not [operator for operator in operators if operator.startswith("Coalesce")]
-    assert len(exchanges) == 2 and "hashpartitioning(lot" in exchanges[0]
+    assert len(exchanges) == 2 and re.search(r"hashpartitioning\(.*lot#", exchanges[0])
