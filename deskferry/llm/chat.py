@@ -21,6 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskferry.llm.expressions import let
+from deskferry.operators.joins import lookup_join
+from deskferry.operators.ordering import OrderedGroups, sum_before
+from deskferry.scratch import materialize, measured
 
 # What stands for the first character of a marker, and lastly for that of an escape.
 ESCAPES = {"<": "&lt;", "[": "&lsqb;", "&": "&amp;"}
@@ -118,34 +121,46 @@ class ChatTemplate:
         )
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part`` and the number of ``parts``. Only overlong conversations are sorted for that."""
+    keyed = turns.withColumn("key", F.expr("coalesce(string(conv_id), '')"))
+    counted = keyed.groupBy("key").agg(F.expr(f"ceil(count(1) / {turns_per_part}) AS parts"))
+    overlong, seen = measured(materialize, counted.where("parts > 1"), conversations="count(1)")
+    whole = ["0L AS part", "1L AS parts"]
+    if not seen["conversations"]:
+        return turns.selectExpr("*", *whole)
+    marked = lookup_join(keyed, "text", {"key": overlong}, "left").withColumn("unnumbered", F.isnull("turn"))
+    in_order = OrderedGroups.of(marked.where("parts > 1"), ["key"], ["unnumbered", "turn", "role", "text"])
+    divided = in_order.with_columns(before=sum_before("1")).rows()
+    divided = divided.selectExpr(*turns.columns, f"before DIV {turns_per_part} AS part", "parts")
+    return marked.where("parts IS NULL").selectExpr(*turns.columns, *whole).union(divided)
+
+
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 10_000
 ) -> DataFrame:
-    """Format turns (``conv_id``, ``turn``, ``role``, ``text``) as ``conv_id``, ``part``, ``formatted``, ``loss_mask``.
+    """Format turns (``conv_id``, ``turn``, ``role``, ``text``) as ``conv_id``, ``formatted`` and ``loss_mask``.
 
     The mask lists the content of each trained turn by its ``start`` and ``length`` in code points
     and its ``byte_start`` and ``byte_length``, from 0. Turns are rendered and proved where they
-    lie, and shuffled once. A conversation is one value, ``part`` 0. Where one might outgrow a task,
-    set ``turns_per_part``: each range of that many turn numbers is then formatted on its own.
+    lie, and shuffled once. So that no conversation can outgrow a task, one with more than
+    ``turns_per_part`` turns gets several rows, each a valid text: ``part`` 0, 1, ... of ``parts``.
     """
-    part = F.expr(f"turn DIV {turns_per_part}" if turns_per_part else "0L")
-    plain = turns.select("conv_id", part.alias("part"), "turn", "role", "text").fillna("", ["role", "text"])
-    rendered = plain.withColumn("text", template.render(F.col("role"), F.col("text")))
-    rendered = rendered.selectExpr("conv_id", "part", "turn", "role", "text.*")
+    plain = _in_parts(turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"]), turns_per_part)
+    rendered, keys = plain.withColumn("text", template.render(plain.role, plain.text)), ["conv_id", "part", "parts"]
+    rendered = rendered.select(*keys, "turn", "role", "text.*")
     order = [F.asc_nulls_last("turn"), "role", unescape(F.col("content"))]
-    so_far = Window.partitionBy("conv_id", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     whole, span = F.concat("opener", "content", "closer"), []
     for prefix, measure in (("", F.length), ("byte_", F.octet_length)):
         turn_end = measure(F.lit(template.start)) + F.sum(measure(whole)).over(so_far)
         start = turn_end - measure("closer") - measure("content")
         span += [start.alias(f"{prefix}start"), measure("content").cast("long").alias(f"{prefix}length")]
     trained = (F.col("role") == template.trained_role).alias("trained")
-    placed = rendered.select("conv_id", "part", F.struct(*span).alias("span"), trained, whole.alias("whole"))
+    placed = rendered.select(*keys, F.struct(*span).alias("span"), trained, whole.alias("whole"))
     in_order = F.expr("sort_array(collect_list(struct(span, trained, whole))) AS turns")
-    gathered = placed.groupBy("conv_id", "part").agg(in_order)
-    return gathered.select(
-        "conv_id",
-        "part",
+    return placed.groupBy(*keys).agg(in_order).select(
+        *keys,
         F.concat(F.lit(template.start), F.array_join("turns.whole", "")).alias("formatted"),
         F.expr("filter(turns, turn -> turn.trained).span AS loss_mask"),
     )

@@ -69,9 +69,12 @@ def test_another_template_has_its_own_markers_escaped(spark):
         ChatTemplate(start="### ")
 
 
-def test_a_huge_conversation_can_be_formatted_in_parts(spark, as_if_large):
-    huge = spark.range(3000).selectExpr("7L AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
-    parts = format_conversations(huge, turns_per_part=50)
+def test_a_huge_conversation_is_formatted_in_parts_by_many_tasks(spark, as_if_large):
+    owner, turn = "IF(id < 3000, NULL, id) AS conv_id", "nullif(id, 2999) * 1000 AS turn"
+    given = spark.range(3100).selectExpr(owner, turn, "'user' AS role", "string(id) AS text")
+    formatted = format_conversations(given, turns_per_part=50)
+    assert_rows(formatted.groupBy("parts").count(), [(60, 60), (1, 100)])
+    parts = formatted.where("conv_id IS NULL")
     assert largest_partition_share(parts) < 0.4
     joined = "".join(text for _, text in sorted(tuples(parts.select("part", "formatted"))))
     assert re.findall(r"\d+", joined) == [str(n) for n in range(3000)]
