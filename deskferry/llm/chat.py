@@ -5,9 +5,10 @@ content holds no marker. Each turn is rendered, parsed and compared with its sou
 the two differ, more of the content is escaped: first nothing, then the markers in it, then also
 whatever looks like an escape. Ordinary text thus stays as it is, and no text can pose as a turn.
 
-Odd input: a null text or role is empty. Any role is allowed. Rows go by ``turn``, nulls last, then
-by role and text; a repeated row is a turn each time. Rows with a null ``conv_id`` form one
-conversation. Texts are kept whole, other columns are ignored, and no rows give no conversations.
+Odd input: a null text or role is empty, and bytes that aren't UTF-8 become U+FFFD. Any role is
+allowed. Rows go by ``turn``, nulls last, then by role and text; a repeated row is a turn each time.
+Rows with a null ``conv_id`` form one conversation. Texts are kept whole, other columns are ignored,
+and no rows give no conversations.
 """
 
 from __future__ import annotations
@@ -146,7 +147,8 @@ def format_conversations(
     lie, and shuffled once. So that no conversation can outgrow a task, one with more than
     ``turns_per_part`` turns gets several rows, each a valid text: ``part`` 0, 1, ... of ``parts``.
     """
-    plain = _in_parts(turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"]), turns_per_part)
+    readable = (f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text"))
+    plain = _in_parts(turns.selectExpr("conv_id", "turn", *readable), turns_per_part)
     rendered, keys = plain.withColumn("text", template.render(plain.role, plain.text)), ["conv_id", "part", "parts"]
     rendered = rendered.select(*keys, "turn", "role", "text.*")
     order = [F.asc_nulls_last("turn"), "role", unescape(F.col("content"))]

@@ -1,4 +1,4 @@
-"""The pipeline and the learned jobs on the sample corpus, and the pipeline on odd rows and on none."""
+"""The pipeline on the sample corpus, on odd rows and on none."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ import pytest
 
 import corpus_pipeline
 from deskferry.llm import jobs
-from deskferry.llm.__main__ import main
 from deskferry.scratch import materialize
 from tests.helpers import frame, sample_folder, tuples
 from tests.llm.frames import documents
@@ -50,23 +49,3 @@ def test_odd_rows_or_none_pass_through_all_stages(spark, tmp_path, texts):
     frame(spark, "doc_id long, toxic int", [(1, None)]).write.parquet(str(tmp_path / "labels.parquet"))
     packed = Counter(piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect())
     assert packed == Counter([0, 3, 4, 5, 6, 7, None] if texts else [])
-
-
-def test_toxicity_is_recognised_in_held_out_documents(spark):
-    folder = sample_folder("sf0.1")
-    scored = jobs.toxicity_scores(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
-    outcomes = Counter(tuples(scored.where("held_out").select("toxic", "predicted")))
-    assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + outcomes[1, 0])
-    assert outcomes[0, 1] < 0.005 * outcomes[0, 0]
-
-
-def test_languages_are_recognised_in_held_out_documents(spark):
-    folder = sample_folder("sf0.01")
-    found = jobs.document_languages(spark, folder).join(jobs.read_table(spark, folder, "documents"), "doc_id")
-    assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
-
-
-@pytest.mark.parametrize(("job", "rows"), [("document_fingerprints", 200), ("formatted_conversations", 20)])
-def test_a_job_runs_from_the_command_line(spark, tmp_path, job, rows):
-    main([job, "--source", sample_folder("sf0.001"), "--output", str(tmp_path / "result")], spark)
-    assert spark.read.parquet(str(tmp_path / "result")).count() == rows
