@@ -34,11 +34,12 @@ def build_hierarchy(root_name: str, top: DataFrame, *lower: DataFrame) -> Number
     return number_rows(nodes, ["lineage"], "id")
 
 
-def link_parents(nodes: DataFrame) -> DataFrame:
-    """Replace the ``lineage`` of a built hierarchy by ``parent_id`` and ``depth``."""
+def link_parents(hierarchy: Numbered) -> DataFrame:
+    """The nodes of a built hierarchy, with ``parent_id`` and ``depth`` in place of their ``lineage``."""
+    nodes, count = hierarchy
     parents = nodes.selectExpr("lineage AS _parent", "id AS parent_id")
     children = nodes.selectExpr("*", "size(lineage) DIV 2 - 1 AS depth", "slice(lineage, 3, size(lineage)) AS _parent")
-    return salted_join(children, "id", parents, "_parent", "left").drop("_parent", "lineage")
+    return salted_join(children, "id", parents, "_parent", "left", count).drop("_parent", "lineage")
 
 
 def sum_over_earlier_siblings(nodes: DataFrame, **sums: str) -> DataFrame:

@@ -18,6 +18,8 @@ SAMPLED_SHARE = 1 / 16
 MIN_SIGHTINGS = 8
 # A key that fans out is cut into tiles of about this many rows.
 TILE_ROWS = 256
+# The size of a row where only the number of rows is known.
+ROW_BYTES = 200
 
 
 def task_count(spark: SparkSession) -> int:
@@ -96,13 +98,17 @@ def _join_tiles(
     return rows.join(other, [key, "_tile"], how).drop("_tile")
 
 
-def salted_join(rows: DataFrame, row_id: str, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, row_id: str, other: DataFrame, key: str, how: str = "inner", row_count: int | None = None
+) -> DataFrame:
     """An inner or left join of stored rows, very many of which may share a key, to rows of any origin.
 
-    Unless the rows are few, a sample shows which keys would fill much of a task, and their rows
-    are salted by ``row_id``.
+    Unless the rows are few, by their files or by a known ``row_count``, a sample shows which keys
+    would fill much of a task, and their rows are salted by ``row_id``.
     """
-    hot = {} if fits_broadcast(rows) else _hot_keys(rows, [key])
+    size = stored_size(rows) if row_count is None else row_count * ROW_BYTES
+    few = size is not None and size <= _broadcast_threshold(rows.sparkSession)
+    hot = {} if few else _hot_keys(rows, [key])
     return _join_tiles(rows, row_id, other, key, hot.get(key), how)
 
 

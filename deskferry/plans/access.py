@@ -97,7 +97,7 @@ def place_in_levels(projects: DataFrame) -> DataFrame:
     own = f"struct({above} AS above, {width} AS width, rank - {above} - 1 AS before) AS own"
     placed = ranked.selectExpr("id AS project_id", "parent_id", "depth", own)
     parents = placed.selectExpr("project_id AS parent_id", "own AS parent")
-    return salted_join(placed, "project_id", parents, "parent_id", "left")
+    return salted_join(placed, "project_id", parents, "parent_id", "left", sum(widths))
 
 
 def inherit_down_projects(root_grants: DataFrame, placed: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ class Migration(Workspace):
 
     @shared
     def arranged_projects(self) -> DataFrame:
-        return projects.arrange_projects(self.numbered_projects.rows, self.rules)
+        return projects.arrange_projects(self.numbered_projects, self.rules)
 
     @_target_table
     def projects(self) -> DataFrame:

@@ -44,7 +44,7 @@ def number_projects(surveys: DataFrame, sweeps: DataFrame, rules: Rules) -> Numb
     )
 
 
-def arrange_projects(numbered: DataFrame, rules: Rules) -> DataFrame:
+def arrange_projects(numbered: Numbered, rules: Rules) -> DataFrame:
     """``id``, ``parent_id``, ``depth``, the ``path`` of ids, ``source_name`` and the final ``name``."""
     path = f"array_distinct(array({ROOT_ID}L, coalesce(parent_id, id), id)) AS path"
     linked = link_parents(numbered).selectExpr("id", "parent_id", "depth", path, "name AS source_name", "name")

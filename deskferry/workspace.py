@@ -22,7 +22,7 @@ class Setup:
 
     ``target`` holds ``target_base``, and the ``live_`` tables if the tracker is in use. It defaults
     to ``source``. Without ``output``, tables are written to a new folder on the shared scratch
-    storage. ``paths`` names source tables that lie elsewhere, such as the jobs after the changes
+    storage. ``paths`` names input tables that lie elsewhere, such as the jobs after the changes
     have been merged into them.
     """
 
@@ -44,9 +44,11 @@ class Workspace:
         self.spark = spark
         self.setup = where if isinstance(where, Setup) else Setup(fspath(where))
         self.rules = self.setup.rules
-        self.source = TableSet(spark, self.setup.source, schemas.SOURCE | schemas.SIDE_INPUTS, self.setup.paths)
         target_tables = schemas.TARGET_BASE | schemas.LIVE_TARGET | schemas.OPTIONAL_LIVE_TARGET
-        self.target = TableSet(spark, self.setup.target or self.setup.source, target_tables)
+        target_paths = {name: path for name, path in self.setup.paths.items() if name in target_tables}
+        source_paths = {name: path for name, path in self.setup.paths.items() if name not in target_tables}
+        self.source = TableSet(spark, self.setup.source, schemas.SOURCE | schemas.SIDE_INPUTS, source_paths)
+        self.target = TableSet(spark, self.setup.target or self.setup.source, target_tables, target_paths)
 
     @shared
     def output(self) -> TableStore:

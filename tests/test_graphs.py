@@ -101,7 +101,7 @@ def test_a_hierarchy_can_have_more_than_three_levels(spark):
         frame(spark, "source_id long, name string, parent_name string", rows)
         for rows in ([(1, "x", "b"), (2, "x", "a"), (3, "lost", None)], [(1, "leaf", "x")])
     )
-    linked = link_parents(build_hierarchy("root", top, middle, bottom).rows).select("id", "name", "parent_id", "depth")
+    linked = link_parents(build_hierarchy("root", top, middle, bottom)).select("id", "name", "parent_id", "depth")
     upper = [(1, "root", None, 0), (2, "a", 1, 1), (3, "b", 1, 1)]
     assert_rows(linked, [*upper, (4, "x", 3, 2), (5, "x", 2, 2), (6, "leaf", 4, 3), (7, "leaf", 5, 3)])
 

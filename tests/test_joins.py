@@ -83,7 +83,7 @@ def test_source_files_are_not_trusted_with_their_size(spark, small):
 
 def test_the_children_of_one_parent_find_it_in_many_tasks(spark, many_tasks):
     surveys = spark.range(30_000).selectExpr("id AS source_id", "string(id) AS name")
-    linked = link_parents(build_hierarchy("root", surveys).rows)
+    linked = link_parents(build_hierarchy("root", surveys))
     assert largest_partition_share(linked) < 0.15
     assert largest_partition_share(place_in_levels(linked).select("parent.before")) < 0.15
 
