@@ -58,7 +58,8 @@ _PLAIN_SETTINGS = ["%s", "(%s)", "| %s |", 'name = "%s"', "see: %s"]
 _SAMPLE_SETTINGS = ['dummy token = "%s"', 'api_key = "%s"  # fake', "for example password: %s"]
 
 _SAMPLE_PATHS = ["tests/fixtures/login.json", "docs/quickstart.md", "examples/client.py"]
-_ANY_PATHS = ["", "crawl", "forum/thread", "app/main.py", ".env", "deploy/config.yaml", "package.lock", *_SAMPLE_PATHS]
+_OTHER_PATHS = ["", "crawl", "forum/thread", "app/main.py", ".env", "deploy/config.yaml", "package.lock"]
+_ANY_PATHS = _OTHER_PATHS + _SAMPLE_PATHS
 
 # Whether it is a secret, the shapes of the value, its settings and its paths.
 _KINDS = [
@@ -68,7 +69,9 @@ _KINDS = [
     (False, _RANDOM, _HARMLESS_SETTINGS, _ANY_PATHS),
     (False, [*_PROSE, "left(hex, n)", "upper(left(hex, n))", "uuid"], _PLAIN_SETTINGS, _ANY_PATHS),
     (False, _PLACEHOLDERS, _CREDENTIAL_SETTINGS + _PLAIN_SETTINGS, _ANY_PATHS),
+    # It takes both the words and the path to clear a value that looks real.
     (False, _RANDOM, _SAMPLE_SETTINGS, _SAMPLE_PATHS),
+    (True, _RANDOM, _SAMPLE_SETTINGS, _OTHER_PATHS),
 ]
 
 

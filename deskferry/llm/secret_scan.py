@@ -40,6 +40,9 @@ _ASSIGNED = rf"""{_ASSIGNMENT}(?!-----BEGIN)[^\s"'`,;:=<>(){{}}\[\]]{{8,}}+{_PAD
 _TOKEN = rf"(?<![\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{{20,}}+{_PADDING})"
 _CANDIDATE = f"{_PRIVATE_KEY}|{_ASSIGNED}|{_TOKEN}"
 
+# The domain of a mail address, as in example.com, says nothing about its neighbours.
+_SAMPLE_WORDS = r"(example|dummy|fake|sample|placeholder)(?!\.\w)"
+
 # Features that say whether a pattern occurs in the lower-cased path or neighbourhood.
 _CUES = {
     "sample_path": ("path", r"test|fixture|example|sample|mock|docs?\b|readme"),
@@ -47,8 +50,8 @@ _CUES = {
     "assigned": ("before", _ASSIGNMENT + "$"),
     "after_credential": ("before", r"(token|secret|pass(word|wd|phrase)?|pwd|key|auth|bearer)( is)?\W{0,6}$|://\w+:$"),
     "after_identifier": ("before", r"(commit|revision|sha\d*|md5|hash|sum|digest|etag|(\b|_|uu)id|public.key)\W{0,6}$"),
-    "sample_before": ("before", r"example|dummy|fake|sample|placeholder"),
-    "sample_after": ("after", r"example|dummy|fake|sample|placeholder"),
+    "sample_before": ("before", _SAMPLE_WORDS),
+    "sample_after": ("after", _SAMPLE_WORDS),
 }
 
 
