@@ -15,12 +15,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskferry.operators.aggregates import with_group_totals
 
 # Adds named SQL aggregates, over the rows with the same keys, to each row.
 Grouping = Callable[[DataFrame, Sequence[str], dict[str, str]], DataFrame]
 
+_PIECE = ["piece_id", "owner", "windows"]
+
 
 def by_sorting(rows: DataFrame, keys: Sequence[str], totals: dict[str, str]) -> DataFrame:
     """One sort, for groups that are known to fit in a task."""
@@ -51,6 +54,15 @@ def _needed(later_offsets: Sequence[int]) -> str:
     return " OR ".join(f"place >= {reach} AND place < {reach} + windows" for reach in sorted(reaches))
 
 
+def _paired(ranked: DataFrame, offset: int, needed: str) -> DataFrame:
+    """Give each needed position its ``next_rank``, that at the offset. One that lacks either rank is unique."""
+    both = f"stack(2, place, rank, NULL, place - {offset}, NULL, rank) AS (place, rank, next_rank)"
+    halves = ranked.selectExpr(*_PIECE, both).where(needed)
+    # The halves of a pair come from different tasks, so there is nothing to combine before the shuffle.
+    met = halves.repartition("piece_id").groupBy(*_PIECE, "place")
+    return met.agg(F.expr("max(rank) AS rank"), F.expr("max(next_rank) AS next_rank")).dropna()
+
+
 def later_windows(pieces: DataFrame, length: int, seed: int, grouping: Grouping) -> DataFrame:
     """``piece_id`` and ``place`` of each window whose bytes are also a window of a piece with a lower ``owner``.
 
@@ -60,10 +72,11 @@ def later_windows(pieces: DataFrame, length: int, seed: int, grouping: Grouping)
     ``seed`` bytes themselves.
     """
     seed = min(seed, -(-length // 2))
-    offsets, carried = doubling_offsets(seed, length), ["piece_id", "owner", "windows", "place"]
+    offsets = doubling_offsets(seed, length)
     places = pieces.selectExpr("*", f"explode(sequence(0, length(data) - {seed + offsets[0]})) AS place")
     pairs = places.where(_needed(offsets[1:])).selectExpr(
-        *carried,
+        *_PIECE,
+        "place",
         "hash(anchor, place - lead) AS alignment",
         f"substr(data, place + 1, {seed}) AS rank",
         f"substr(data, place + {offsets[0] + 1}, {seed}) AS next_rank",
@@ -71,8 +84,6 @@ def later_windows(pieces: DataFrame, length: int, seed: int, grouping: Grouping)
     keys = ["alignment", "rank", "next_rank"]
     for done, offset in enumerate(offsets[1:], 1):
         totals = {"new_rank": f"min(piece_id * {2 * length} + place)", "first": "min(owner)", "last": "max(owner)"}
-        ranked = grouping(pairs, keys, totals).where("first < last").selectExpr(*carried, "new_rank AS rank")
-        ahead = f"PARTITION BY piece_id ORDER BY place RANGE BETWEEN {offset} FOLLOWING AND {offset} FOLLOWING"
-        paired = ranked.selectExpr("*", f"max(rank) OVER ({ahead}) AS next_rank")
-        pairs, keys = paired.where("next_rank IS NOT NULL").where(_needed(offsets[done + 1 :])), ["rank", "next_rank"]
+        ranked = grouping(pairs, keys, totals).where("first < last").withColumn("rank", F.col("new_rank"))
+        pairs, keys = _paired(ranked, offset, _needed(offsets[done + 1 :])), ["rank", "next_rank"]
     return grouping(pairs, keys, {"first": "min(owner)"}).where("first < owner").select("piece_id", "place")

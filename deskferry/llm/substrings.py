@@ -17,7 +17,6 @@ and take nothing from one another; a null id counts as the highest. An empty tab
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from deskferry.llm.arrays import Texts, binary_array, offsets_of, utf8
 from deskferry.llm.doubling import by_salting, by_sorting, later_windows
 from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.joins import salted_join, spread
+from deskferry.operators.rows import union_all
 from deskferry.scratch import materialize, measured, passing_tables
 
 # An anchor with more distinct pieces is too crowded to have its groups of suffixes sorted in one task each.
@@ -63,17 +63,15 @@ def _competing(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
 
 
 def _lost_windows(competing: DataFrame, length: int, seed: int, crowded: int, text_bytes: int, keep: Keep) -> DataFrame:
-    """Per ``piece_id``, the ``places`` of its windows that an earlier piece has."""
+    """Per ``piece_id``, the extent of its windows that an earlier piece has. They overlap, so it has no gaps."""
     competing, seen = measured(keep, competing, windows="coalesce(sum(windows), 0)", rivals="coalesce(max(rivals), 0)")
     count = 1 + seen["windows"] * BYTES_PER_WINDOW // max(text_bytes, MIN_WAVE_BYTES)
     waves = [(f"rivals <= {crowded} AND pmod(anchor, {count}) = {wave}", by_sorting) for wave in range(count)]
     if seen["rivals"] > crowded:
         waves.append((f"rivals > {crowded}", by_salting(keep)))
     found = (later_windows(competing.where(wave), length, seed, grouping) for wave, grouping in waves)
-    return reduce(
-        lambda earlier, wave: earlier.union(wave),
-        [keep(lost.groupBy("piece_id").agg(F.expr("collect_list(place) AS places"))) for lost in found],
-    )
+    extent = F.expr("min(place) AS lost_start"), F.expr(f"max(place) + {length} AS lost_end")
+    return union_all([keep(lost.groupBy("piece_id").agg(*extent)) for lost in found])
 
 
 def _removed_ranges(texts: DataFrame, length: int, seed: int, crowded: int) -> DataFrame:
@@ -87,14 +85,18 @@ def _removed_ranges(texts: DataFrame, length: int, seed: int, crowded: int) -> D
         distinct = occurrences.groupBy("anchor", "content").agg(*first)
         pieces = keep(distinct.withColumn("piece_id", F.monotonically_increasing_id()))
         lost = _lost_windows(_competing(pieces, texts, length), length, seed, crowded, total_bytes, keep)
-        judged = pieces.join(lost, "piece_id", "left")
-        judged = judged.selectExpr("content", "anchor AS own_anchor", "owner AS first", "places")
+        firsts = pieces.selectExpr("piece_id", "content", "anchor AS own_anchor", "owner AS first")
+        judged = firsts.join(lost, "piece_id", "left").drop("piece_id")
         placed = salted_join(occurrences, "owner", judged, "content").where("anchor = own_anchor")
-        whole = f"array(struct(start, start + windows + {length - 1} AS end))"
-        partly = f"transform(places, place -> struct(start + place AS start, start + place + {length} AS end))"
-        removed = placed.selectExpr(*_TEXT, f"inline(IF(first < owner, {whole}, {partly}))")
-        removed = removed.union(copies.selectExpr(*_TEXT, "0L", "size")).repartition(*_TEXT)
-        return materialize(removed.groupBy(*_TEXT).agg(F.expr("collect_list(struct(start, end)) AS ranges")))
+        # A later occurrence of a piece goes entirely.
+        removed = placed.where("first < owner OR lost_end IS NOT NULL").selectExpr(
+            *_TEXT,
+            "start + IF(first < owner, 0, lost_start)",
+            f"start + IF(first < owner, windows + {length - 1}, lost_end)",
+        )
+        removed = removed.union(copies.selectExpr(*_TEXT, "0L", "size")).toDF(*_TEXT, "start", "end")
+        ranges = F.expr("collect_list(struct(start, end)) AS ranges")
+        return materialize(removed.repartition(*_TEXT).groupBy(*_TEXT).agg(ranges))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +123,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_strings(
-    documents: DataFrame, length: int = 50, seed_bytes: int = 8, crowded: int = CROWDED
+    documents: DataFrame, length: int = 50, seed_bytes: int = 13, crowded: int = CROWDED
 ) -> DataFrame:
     """Per row of the documents (``doc_id``, ``text``): ``doc_id``, ``n_bytes``, removed ``spans`` and ``kept`` bytes.
 
