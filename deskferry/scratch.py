@@ -17,7 +17,9 @@ from deskferry.sources.folder import Folder
 
 # Parquet options for tables that may be broadcast on the strength of their file size. Snappy alone shrinks
 # data at most about twentyfold, whereas with dictionaries a billion repetitive rows can look like megabytes.
-TRUE_TO_SIZE = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+_TRUE_TO_SIZE = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+# A scratch table is read only by the process that has just written it.
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _THIS_RUN = f"scratch-{uuid.uuid4().hex}"
 _CHOOSING_FOLDER = threading.Lock()
@@ -65,11 +67,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table shows the planner its true size. A join then broadcasts it if it
     is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession), TRUE_TO_SIZE)
+    return _write_and_read(rows, scratch_path(rows.sparkSession))
 
 
-def _write_and_read(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
-    rows.write.options(**options).parquet(path)
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_TRUE_TO_SIZE, **_WITHOUT_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -83,7 +85,7 @@ def stored_size(table: DataFrame) -> int | None:
 
 @contextmanager
 def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A stand-in for ``materialize`` whose tables are packed tightly and removed when the block ends.
+    """A stand-in for ``materialize`` whose tables are removed when the block ends.
 
     Within the block the session also frees a query's shuffle files as soon as that query ends. A
     long chain of large steps thus needs the disk of its largest step and not that of all.
@@ -92,7 +94,7 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield lambda rows: _write_and_read(rows, run.path(f"{name}/{uuid.uuid4().hex}"), {"compression": "zstd"})
+        yield lambda rows: _write_and_read(rows, run.path(f"{name}/{uuid.uuid4().hex}"))
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
         run.delete(name)
