@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """List every candidate credential with its place and verdict, and with a digest instead of its value."""
+    """List every candidate credential with its place and score, and with a digest instead of its value."""
     findings = scan_secrets(read_table(spark, folder, "documents"), train_secret_filter(starter_findings(spark)))
     return findings.selectExpr(
         "doc_id", "start", "bigint(length(value)) AS length", "sha2(value, 256) AS value_sha256", "score", "is_secret"

@@ -108,7 +108,7 @@ def train_secret_filter(
 ) -> Forest:
     """Learn from reviewed findings: ``value``, ``before``, ``after`` and ``path`` as found, and ``is_secret``.
 
-    At most ``max_findings`` are used, chosen by a hash. Those without a value or a verdict are
+    At most ``max_findings`` are used, chosen by a hash. Those without a value or a label are
     ignored. If none is left, nothing is known to be harmless and every candidate is a secret.
     """
     reviewed = findings.select("value", "before", "after", "path", "is_secret")

@@ -87,8 +87,8 @@ def test_reviewed_findings_teach_the_filter_a_path(spark):
     given = documents(spark, [(n, f"key={chance.getrandbits(120):030x}", None, paths[n % 2]) for n in range(200)])
     findings = scan_secrets(given.where("doc_id < 120"), EVERYTHING)
     reviewed = findings.drop("is_secret").selectExpr("*", "IF(doc_id < 100, doc_id % 2 = 1, NULL) AS is_secret")
-    verdicts = scan_secrets(given.where("doc_id >= 120"), train_secret_filter(reviewed)).groupBy("path", "is_secret")
-    assert_rows(verdicts.count(), [(paths[0], False, 40), (paths[1], True, 40)])
+    judged = scan_secrets(given.where("doc_id >= 120"), train_secret_filter(reviewed)).groupBy("path", "is_secret")
+    assert_rows(judged.count(), [(paths[0], False, 40), (paths[1], True, 40)])
 
 
 def test_without_findings_every_candidate_is_a_secret(spark):

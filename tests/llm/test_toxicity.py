@@ -36,8 +36,8 @@ def model(spark):
     rows = [(n, text(chance, n % 5 == 0, chance.random() < (0.5 if n % 5 == 0 else 0.25))) for n in range(600)]
     copies = [(1000 + 5 * n, rows[0][1]) for n in range(100)]
     odd = [*enumerate(ODD_TEXTS, 2001), (None, "no id"), rows[1]]
-    verdicts = [(n, int(n % 5 == 0)) for n in range(2020)] + [(1, None), (2, 7), (3, 0), (None, 1)]
-    return train_toxicity_model(documents(spark, rows + copies + odd), labels(spark, verdicts))
+    judged = [(n, int(n % 5 == 0)) for n in range(2020)] + [(1, None), (2, 7), (3, 0), (None, 1)]
+    return train_toxicity_model(documents(spark, rows + copies + odd), labels(spark, judged))
 
 
 def test_unseen_texts_are_told_apart_in_either_dialect(spark, model):
@@ -76,9 +76,9 @@ def test_odd_rows_each_get_a_score(spark, model):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
-@pytest.mark.parametrize("verdicts", [[], [(1, 1)]])
-def test_without_both_classes_nothing_is_toxic(spark, verdicts):
-    untrained = train_toxicity_model(documents(spark, [(1, "grzk")] * len(verdicts)), labels(spark, verdicts))
+@pytest.mark.parametrize("judged", [[], [(1, 1)]])
+def test_without_both_classes_nothing_is_toxic(spark, judged):
+    untrained = train_toxicity_model(documents(spark, [(1, "grzk")] * len(judged)), labels(spark, judged))
     assert_rows(score_toxicity(documents(spark, [(1, "grzk")]), untrained).select("score"), [(0.0,)])
 
 
