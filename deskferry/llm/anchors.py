@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.llm.arrays import Texts, run_starts, span_hashes
+from deskferry.llm.arrays import Texts, run_starts, scramble, span_hashes
 from deskferry.operators.joins import task_count
 
 # The anchors of about this much text meet in one bucket.
@@ -43,6 +43,12 @@ class Pieces(NamedTuple):
     anchor_end: np.ndarray
 
 
+def _words_at(data: np.ndarray, beyond: int) -> np.ndarray:
+    """The eight bytes from each position on as a number, also for some positions beyond the end, where all is 0."""
+    padded = np.concatenate([data, np.zeros(beyond + 8, np.uint8)])
+    return np.ndarray(len(data) + beyond, "<u8", padded, strides=(1,))
+
+
 def cut_pieces(texts: Texts, length: int) -> Pieces:
     """Divide all windows of the texts into pieces.
 
@@ -53,8 +59,7 @@ def cut_pieces(texts: Texts, length: int) -> Pieces:
     seed = min(_SEED_BYTES, length)
     seeds_per_window = length - seed + 1
     stride = -(-seeds_per_window // 3)
-    padded = np.concatenate([texts.data, np.zeros(length + 8, np.uint8)])
-    lowest = np.ndarray(len(padded) - 8, "<u8", padded, strides=(1,)) << np.uint64(64 - 8 * seed)
+    lowest = _words_at(texts.data, length) << np.uint64(64 - 8 * seed)
     lowest *= np.uint64(0xD6E8FEB86659FD93)
     lowest &= ~_POSITION
     lowest |= np.arange(len(lowest), dtype=np.uint64)
@@ -74,12 +79,20 @@ def cut_pieces(texts: Texts, length: int) -> Pieces:
     return Pieces(*(column.take(found) for column in columns))
 
 
-def _anchored(batch: pa.RecordBatch, length: int) -> Iterator[tuple[slice, Texts, Pieces, np.ndarray]]:
+def _sliced(batch: pa.RecordBatch, length: int) -> Iterator[tuple[slice, Texts, Pieces]]:
     whole = Texts.of(batch["data"])
     for rows in whole.slices():
         texts = whole.rows(rows)
-        pieces = cut_pieces(texts, length)
-        yield rows, texts, pieces, span_hashes(texts.data, pieces.anchor_start, pieces.anchor_end)
+        yield rows, texts, cut_pieces(texts, length)
+
+
+def _anchor_hashes(texts: Texts, pieces: Pieces) -> np.ndarray:
+    """Anchors are few and of one size, so reading them eight bytes at a time beats a running hash of the text."""
+    size = int((pieces.anchor_end - pieces.anchor_start).max(initial=0))
+    words, hashes = _words_at(texts.data, 0), np.zeros(len(pieces.start), np.uint64)
+    for skip in range(0, size, 8):
+        hashes = scramble(hashes + (words[pieces.anchor_start + skip] << np.uint64(8 * max(skip + 8 - size, 0))))
+    return hashes
 
 
 def _parcels(buckets: np.ndarray, anchors: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
@@ -97,7 +110,7 @@ def _send_anchors(length: int, buckets: int, batches: Iterator[pa.RecordBatch])
     """
     for batch in (large[rows] for large in batches for rows in Texts.of(large["data"]).slices(2 * BUCKET_TEXT_BYTES)):
         ids = batch["owner"].to_numpy()
-        found = [(hashes, ids[rows][pieces.text]) for rows, _, pieces, hashes in _anchored(batch, length)]
+        found = [(_anchor_hashes(texts, cut), ids[rows][cut.text]) for rows, texts, cut in _sliced(batch, length)]
         anchors, owners = map(np.concatenate, zip(*found))
         order = np.argsort(anchors)
         anchors, owners = anchors[order], owners[order]
@@ -130,7 +143,8 @@ def shared_anchors(texts: DataFrame, length: int, total_bytes: int) -> DataFrame
 
 def _marked_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts, pieces, anchors in _anchored(batch, length):
+        for rows, texts, pieces in _sliced(batch, length):
+            anchors = _anchor_hashes(texts, pieces)
             marked = np.flatnonzero(pc.is_in(anchors.astype(np.int32), batch["marks"][rows].flatten()))
             text, start, windows, anchor_start, _ = (column[marked] for column in pieces)
             yield pa.record_batch(

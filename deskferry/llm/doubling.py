@@ -19,23 +19,27 @@ from pyspark.sql import functions as F
 
 from deskferry.operators.aggregates import with_group_totals
 
-# Adds named SQL aggregates, over the rows with the same keys, to each row.
+# Adds named SQL aggregates over the rows with the same keys, and keeps the groups that span several owners.
 Grouping = Callable[[DataFrame, Sequence[str], dict[str, str]], DataFrame]
 
 _PIECE = ["piece_id", "owner", "windows"]
+_OWNERS = {"first": "min(owner)", "last": "max(owner)"}
 
 
 def by_sorting(rows: DataFrame, keys: Sequence[str], totals: dict[str, str]) -> DataFrame:
     """One sort, for groups that are known to fit in a task."""
-    group = f"PARTITION BY {', '.join(keys)}"
-    return rows.selectExpr("*", *(f"{sql} OVER ({group}) AS {name}" for name, sql in totals.items()))
+    named = [f"{sql} OVER (PARTITION BY {', '.join(keys)}) AS {name}" for name, sql in (totals | _OWNERS).items()]
+    return rows.selectExpr("*", *named).where("first < last")
 
 
 def by_salting(keep: Callable[[DataFrame], DataFrame]) -> Grouping:
     """For groups of any size. ``keep`` stores the rows, which are read twice."""
-    return lambda rows, keys, totals: with_group_totals(
-        keep(rows), "piece_id", keys, [f"{sql} AS {name}" for name, sql in totals.items()]
-    )
+
+    def grouping(rows: DataFrame, keys: Sequence[str], totals: dict[str, str]) -> DataFrame:
+        named = [f"{sql} AS {name}" for name, sql in (totals | _OWNERS).items()]
+        return with_group_totals(keep(rows), "piece_id", keys, named, having="first < last")
+
+    return grouping
 
 
 def doubling_offsets(seed: int, length: int) -> list[int]:
@@ -69,21 +73,17 @@ def later_windows(pieces: DataFrame, length: int, seed: int, grouping: Grouping)
     A piece has ``data``, in which its ``windows`` start at the first places. Equal windows are
     known to have the same ``anchor`` at the same distance, so positions that differ in that start
     out with different ranks. ``lead`` is the place of a piece's anchor. The first ranks are the
-    ``seed`` bytes themselves.
+    ``seed`` bytes themselves, so the first pairs are read straight from the data.
     """
     seed = min(seed, -(-length // 2))
     offsets = doubling_offsets(seed, length)
-    places = pieces.selectExpr("*", f"explode(sequence(0, length(data) - {seed + offsets[0]})) AS place")
+    span, keys = seed + offsets[0], ["alignment", "pair"]
+    places = pieces.selectExpr("*", f"explode(sequence(0, length(data) - {span})) AS place")
     pairs = places.where(_needed(offsets[1:])).selectExpr(
-        *_PIECE,
-        "place",
-        "hash(anchor, place - lead) AS alignment",
-        f"substr(data, place + 1, {seed}) AS rank",
-        f"substr(data, place + {offsets[0] + 1}, {seed}) AS next_rank",
+        *_PIECE, "place", f"substr(data, place + 1, {span}) AS pair", "hash(anchor, place - lead) AS alignment"
     )
-    keys = ["alignment", "rank", "next_rank"]
     for done, offset in enumerate(offsets[1:], 1):
-        totals = {"new_rank": f"min(piece_id * {2 * length} + place)", "first": "min(owner)", "last": "max(owner)"}
-        ranked = grouping(pairs, keys, totals).where("first < last").withColumn("rank", F.col("new_rank"))
-        pairs, keys = _paired(ranked, offset, _needed(offsets[done + 1 :])), ["rank", "next_rank"]
-    return grouping(pairs, keys, {"first": "min(owner)"}).where("first < owner").select("piece_id", "place")
+        ranked = grouping(pairs, keys, {"new_rank": f"min(piece_id * {2 * length} + place)"})
+        pairs = _paired(ranked.withColumn("rank", F.col("new_rank")), offset, _needed(offsets[done + 1 :]))
+        keys = ["rank", "next_rank"]
+    return grouping(pairs, keys, {}).where("first < owner").select("piece_id", "place")

@@ -32,10 +32,10 @@ from deskferry.operators.rows import union_all
 from deskferry.scratch import materialize, measured, passing_tables
 
 # An anchor with more distinct pieces is too crowded to have its groups of suffixes sorted in one task each.
-CROWDED = 100_000
+CROWDED = 2_000
 # The doubling shuffles about this many bytes per window. It runs in waves that each shuffle at
 # most the size of the corpus, or MIN_WAVE_BYTES.
-BYTES_PER_WINDOW = 200
+BYTES_PER_WINDOW = 160
 MIN_WAVE_BYTES = 128 << 20
 
 _TEXT = ["owner", "variant"]
