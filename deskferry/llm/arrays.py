@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Kernels work on about this much text at a time, which keeps their temporary arrays in the processor's cache.
@@ -18,6 +18,8 @@ SLICE_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; null counts as empty."""
@@ -52,6 +54,22 @@ class Texts(NamedTuple):
         return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def return_memory() -> None:
+    """Hand freed memory back. The allocators would keep it, and workers live on from one job to the next."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for kernels with large temporary arrays, whose memory is handed back when a task ends."""
+
+    def task(batches: Batches) -> Batches:
+        yield from kernel(batches)
+        return_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first or differs from the one before it in any of the columns."""
     starts = np.zeros(len(columns[0]), bool)

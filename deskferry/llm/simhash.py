@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.llm.arrays import offsets_of, utf8
+from deskferry.llm.arrays import offsets_of, return_memory, utf8
 from deskferry.operators.components import connected_components
 from deskferry.operators.joins import lookup_join
 from deskferry.scratch import materialize
@@ -55,6 +55,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
+        return_memory()
         return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     return fingerprints(utf8(text))

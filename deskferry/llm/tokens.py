@@ -14,9 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from deskferry.llm.arrays import Texts, offsets_of, ranges
+from deskferry.llm.arrays import Texts, offsets_of, ranges, return_memory
 
 DEFAULT_FILE = "word_bpe_49k.json"
+# Slices of half a megabyte whose distinct words are encoded together. More save time and cost memory.
+_SLICES_PER_LOT = 80
 
 # How a common kind of tokenizer prepares a text: as lower-case runs of letters, digits and punctuation.
 _LOWER_CASE_RUNS = {
@@ -90,11 +92,24 @@ def _once_per_value(encode: Callable[[pa.Array], Encoded], values: pa.Array) ->
     return encode(coded.dictionary).take(coded.indices.to_numpy())
 
 
+def _distinct_words(runs: list[pa.Array]) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """The distinct words of all texts, and per run of texts the numbers of its words and where each text's begin.
+
+    Each run is cut down to its own distinct words first, so that all the words are never in memory at once.
+    """
+    coded, offsets = [], []
+    for words in map(pc.ascii_split_whitespace, runs):
+        coded.append(words.flatten().dictionary_encode())
+        offsets.append(offsets_of(words.value_lengths().to_numpy()))
+    coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    return coded[0].dictionary, [(words.indices.to_numpy(), own) for words, own in zip(coded, offsets)]
+
+
 class Encoder:
     """Encodes whole texts, without truncation, padding or added special tokens.
 
-    Where the tokenizer works word by word, it is given each distinct word of a batch only once,
-    and plain words in the form that it would bring them into. The ids are the same, in a tenth of the time.
+    Where the tokenizer works word by word, it is given each distinct word of many texts only once,
+    and plain words in the form that it would bring them into. The ids are the same, but much faster.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -111,17 +126,20 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[slice, Encoded]]:
         """The ids of a string column without nulls, for one run of its rows after the other."""
-        slices = Texts.of(column).slices()
-        if not self._by_word:
-            yield from ((rows, self._encode_texts(column[rows])) for rows in slices)
-            return
-        words = pc.ascii_split_whitespace(column)
-        word_offsets, words = offsets_of(words.value_lengths().to_numpy()), words.flatten().dictionary_encode()
-        known, entries = self._encode_words(words.dictionary), words.indices.to_numpy()
-        for rows in slices:
-            bounds = word_offsets[rows.start : rows.stop + 1]
-            ids, offsets = known.take(entries[bounds[0] : bounds[-1]])
-            yield rows, Encoded(ids, offsets[bounds - bounds[0]])
+        slices = list(Texts.of(column).slices(1 << 19))
+        for start in range(0, len(slices), _SLICES_PER_LOT):
+            lot = slices[start : start + _SLICES_PER_LOT]
+            runs = [column[rows] for rows in lot]
+            yield from zip(lot, self._encode_by_word(runs) if self._by_word else map(self._encode_texts, runs))
+
+    def _encode_by_word(self, runs: list[pa.Array]) -> Iterator[Encoded]:
+        return_memory()
+        distinct, uses = _distinct_words(runs)
+        return_memory()
+        known = self._encode_words(distinct)
+        for entries, word_offsets in uses:
+            ids, offsets = known.take(entries)
+            yield Encoded(ids, offsets[word_offsets])
 
     def _encode_texts(self, texts: pa.Array) -> Encoded:
         return _encode_each(self._tokenizer, texts.to_pylist())

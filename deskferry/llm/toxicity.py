@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel
-from deskferry.llm.arrays import Texts, Words, scramble
+from deskferry.llm.arrays import Texts, Words, return_memory, scramble
 from deskferry.llm.fingerprints import BottomK
 from deskferry.llm.sampling import sample_per_label
 from deskferry.operators.joins import spread
@@ -72,6 +72,7 @@ def _bigrams(column: pa.Array) -> Iterator[tuple[slice, _Bigrams]]:
         history[words.offsets] = 0
         hashes = (words.hashes, history[:-1], scramble(history[:-1]) + words.hashes)
         yield rows, _Bigrams(*(hashed.view(np.int64) for hashed in hashes), words.owners())
+    return_memory()
 
 
 class _Table(NamedTuple):
