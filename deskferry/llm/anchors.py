@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.llm.arrays import Texts, run_starts, scramble, span_hashes
+from deskferry.llm.arrays import Texts, map_batches, run_starts, scramble, span_hashes
 from deskferry.operators.joins import task_count
 
 # The anchors of about this much text meet in one bucket.
@@ -133,9 +133,8 @@ def _shared(parcels: pa.Table) -> pa.Table:
 def shared_anchors(texts: DataFrame, length: int, total_bytes: int) -> DataFrame:
     """Per ``owner`` that has any, the ``marks`` (short hashes) of its anchors that may occur in another document."""
     buckets = max(total_bytes // BUCKET_TEXT_BYTES, 4 * task_count(texts.sparkSession))
-    sent = texts.select("owner", "data").mapInArrow(
-        partial(_send_anchors, length, buckets), "bucket long, marks array<int>, owners array<bigint>"
-    )
+    schema = "bucket long, marks array<int>, owners array<bigint>"
+    sent = map_batches(texts.select("owner", "data"), partial(_send_anchors, length, buckets), schema)
     shared = sent.groupBy("bucket").applyInArrow(lambda parcels: _shared(parcels), "owner long, mark int")
     # A bucket holds hardly two marks of a document, so there is nothing to combine before the shuffle.
     return shared.repartition("owner").groupBy("owner").agg(F.expr("collect_list(mark) AS marks"))
@@ -168,4 +167,4 @@ def marked_pieces(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
     """
     schema = "owner long, variant long, start long, windows long, lead long, anchor long, content long"
     marked = texts.select("owner", "variant", "data").join(marks, "owner")
-    return marked.mapInArrow(partial(_marked_pieces, length), schema)
+    return map_batches(marked, partial(_marked_pieces, length), schema)

@@ -24,15 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.llm.anchors import marked_pieces, shared_anchors
-from deskferry.llm.arrays import Texts, binary_array, offsets_of, utf8
+from deskferry.llm.arrays import Texts, binary_array, map_batches, offsets_of, utf8
 from deskferry.llm.doubling import by_salting, by_sorting, later_windows
 from deskferry.operators.aggregates import with_group_totals
-from deskferry.operators.joins import salted_join, spread
+from deskferry.operators.joins import salted_join, spread, task_count
 from deskferry.operators.rows import union_all
 from deskferry.scratch import materialize, measured, passing_tables
 
-# An anchor with more distinct pieces is too crowded to have its groups of suffixes sorted in one task each.
-CROWDED = 2_000
+# An anchor with more distinct pieces than this, and than a task's share of all, has its groups of suffixes salted.
+CROWDED = 1_000
 # The doubling shuffles about this many bytes per window. It runs in waves that each shuffle at
 # most the size of the corpus, or MIN_WAVE_BYTES.
 BYTES_PER_WINDOW = 160
@@ -64,7 +64,9 @@ def _competing(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
 
 def _lost_windows(competing: DataFrame, length: int, seed: int, crowded: int, text_bytes: int, keep: Keep) -> DataFrame:
     """Per ``piece_id``, the extent of its windows that an earlier piece has. They overlap, so it has no gaps."""
-    competing, seen = measured(keep, competing, windows="coalesce(sum(windows), 0)", rivals="coalesce(max(rivals), 0)")
+    facts = {"pieces": "count(1)", "windows": "coalesce(sum(windows), 0)", "rivals": "coalesce(max(rivals), 0)"}
+    competing, seen = measured(keep, competing, **facts)
+    crowded = max(crowded, seen["pieces"] // task_count(competing.sparkSession))
     count = 1 + seen["windows"] * BYTES_PER_WINDOW // max(text_bytes, MIN_WAVE_BYTES)
     waves = [(f"rivals <= {crowded} AND pmod(anchor, {count}) = {wave}", by_sorting) for wave in range(count)]
     if seen["rivals"] > crowded:
@@ -137,4 +139,4 @@ def remove_repeated_strings(
     texts = texts.selectExpr("*", f"coalesce(doc_id, {2**63 - 1}L) AS owner", "xxhash64(data) AS variant")
     marked = texts.join(_removed_ranges(texts, length, seed_bytes, crowded), _TEXT, "left")
     schema = "doc_id long, n_bytes long, spans array<struct<start bigint, end bigint>>, kept binary"
-    return marked.select("doc_id", "data", "ranges").mapInArrow(_cut_out, schema)
+    return map_batches(marked.select("doc_id", "data", "ranges"), _cut_out, schema)
