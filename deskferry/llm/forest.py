@@ -37,7 +37,8 @@ class Forest:
 
     def score(self) -> Column:
         """The score of the struct column ``features``."""
-        return F.expr(self.sql)
+        # Inside a lambda the trees are interpreted. As generated code they would exceed the JVM's limit for a method.
+        return F.expr(f"transform(array(features), features -> {self.sql})[0]")
 
     def score_each(self, column: str) -> Column:
         """The scores of an array of such structs."""
