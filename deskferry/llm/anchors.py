@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.llm.arrays import Texts, map_batches, run_starts, scramble, span_hashes
+from deskferry.llm.arrays import Texts, eight_bytes_at, map_batches, run_starts, scramble, span_hashes
 from deskferry.operators.joins import task_count
 
 # The anchors of about this much text meet in one bucket.
@@ -43,12 +43,6 @@ class Pieces(NamedTuple):
     anchor_end: np.ndarray
 
 
-def _words_at(data: np.ndarray, beyond: int) -> np.ndarray:
-    """The eight bytes from each position on as a number, also for some positions beyond the end, where all is 0."""
-    padded = np.concatenate([data, np.zeros(beyond + 8, np.uint8)])
-    return np.ndarray(len(data) + beyond, "<u8", padded, strides=(1,))
-
-
 def cut_pieces(texts: Texts, length: int) -> Pieces:
     """Divide all windows of the texts into pieces.
 
@@ -59,7 +53,7 @@ def cut_pieces(texts: Texts, length: int) -> Pieces:
     seed = min(_SEED_BYTES, length)
     seeds_per_window = length - seed + 1
     stride = -(-seeds_per_window // 3)
-    lowest = _words_at(texts.data, length) << np.uint64(64 - 8 * seed)
+    lowest = eight_bytes_at(texts.data, length) << np.uint64(64 - 8 * seed)
     lowest *= np.uint64(0xD6E8FEB86659FD93)
     lowest &= ~_POSITION
     lowest |= np.arange(len(lowest), dtype=np.uint64)
@@ -89,7 +83,7 @@ def _sliced(batch: pa.RecordBatch, length: int) -> Iterator[tuple[slice, Texts,
 def _anchor_hashes(texts: Texts, pieces: Pieces) -> np.ndarray:
     """Anchors are few and of one size, so reading them eight bytes at a time beats a running hash of the text."""
     size = int((pieces.anchor_end - pieces.anchor_start).max(initial=0))
-    words, hashes = _words_at(texts.data, 0), np.zeros(len(pieces.start), np.uint64)
+    words, hashes = eight_bytes_at(texts.data), np.zeros(len(pieces.start), np.uint64)
     for skip in range(0, size, 8):
         hashes = scramble(hashes + (words[pieces.anchor_start + skip] << np.uint64(8 * max(skip + 8 - size, 0))))
     return hashes

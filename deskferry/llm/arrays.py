@@ -96,6 +96,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def eight_bytes_at(data: np.ndarray, beyond: int = 0) -> np.ndarray:
+    """The eight bytes from each position on as a number, also for some positions beyond the end, where all is 0."""
+    padded = np.concatenate([data, np.zeros(beyond + 8, np.uint8)])
+    return np.ndarray(len(data) + beyond, "<u8", padded, strides=(1,))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values, after which every bit depends on all the bits before."""
     for _ in range(2):
@@ -119,10 +125,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 class Words(NamedTuple):
-    """The words of several texts. Those of text ``i`` are ``hashes[offsets[i]:offsets[i + 1]]``."""
+    """The words of several texts, and where they lie. Those of text ``i`` are ``hashes[offsets[i]:offsets[i + 1]]``."""
 
     hashes: np.ndarray
     offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts, inside: np.ndarray) -> Words:
@@ -131,7 +139,7 @@ class Words(NamedTuple):
         edges[1:-1] = inside[1:] != inside[:-1]
         edges[texts.offsets] = True
         starts, ends = np.flatnonzero(edges[:-1] & inside), np.flatnonzero(edges[1:] & inside) + 1
-        return cls(span_hashes(texts.data, starts, ends), np.searchsorted(starts, texts.offsets))
+        return cls(span_hashes(texts.data, starts, ends), np.searchsorted(starts, texts.offsets), starts, ends)
 
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""

@@ -8,6 +8,9 @@ distinct words that precede a word, is divided in three:
 * what one class has beyond the discount and ``tolerance`` times the other's rate is its own;
 * the rest is shared, and both models use it alike.
 
+Below the words come their stems, the first seven down to three bytes, whose counts are divided in
+the same way. An insult with dozens of rare endings is thus learned as one, and known in a new form.
+
 Both are proper distributions, and differ only where the classes clearly do. A text's ``margin`` is
 the difference of its two log-likelihoods per word, and a logistic curve turns that into a score.
 
@@ -30,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel
-from deskferry.llm.arrays import Texts, Words, return_memory, scramble
+from deskferry.llm.arrays import Texts, Words, eight_bytes_at, return_memory, scramble
 from deskferry.llm.fingerprints import BottomK
 from deskferry.llm.sampling import sample_per_label
 from deskferry.operators.joins import spread
@@ -40,8 +43,9 @@ from deskferry.scratch import materialize
 MIN_DOCUMENT_BYTES = 256
 # Every text counts as this many neutral words longer, so that one odd word doesn't decide a short one.
 NEUTRAL_WORDS = 50
-# The count that every word has at the lowest order before any is seen. All unknown words are one word.
+# The count that every word has before any is seen. Unknown words with the same longest known stem are one word.
 BASE_COUNT = 0.5
+STEM_BYTES = range(3, 8)
 
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _SCORES = "n_words long, ordinary_log_likelihood double, toxic_log_likelihood double, margin double, score double"
@@ -52,11 +56,12 @@ def _readable(text: Column | str) -> Column:
 
 
 class _Bigrams(NamedTuple):
-    """Per word of some texts, the hashes of it, of the word before (0 at the start) and of both, and its text."""
+    """Per word: hashes of it, of the word before (0 at the start) and of both, its first bytes, and its text."""
 
     word: np.ndarray
     history: np.ndarray
     bigram: np.ndarray
+    head: np.ndarray
     owner: np.ndarray
 
 
@@ -71,26 +76,45 @@ def _bigrams(column: pa.Array) -> Iterator[tuple[slice, _Bigrams]]:
         history = np.concatenate([np.zeros(1, np.uint64), words.hashes])
         history[words.offsets] = 0
         hashes = (words.hashes, history[:-1], scramble(history[:-1]) + words.hashes)
-        yield rows, _Bigrams(*(hashed.view(np.int64) for hashed in hashes), words.owners())
+        head_bits = 8 * np.minimum(words.ends - words.starts, STEM_BYTES[-1])
+        heads = eight_bytes_at(texts.data)[words.starts].view(np.int64) & ((1 << head_bits) - 1)
+        yield rows, _Bigrams(*(hashed.view(np.int64) for hashed in hashes), heads, words.owners())
     return_memory()
 
 
+def _stem(head: np.ndarray | Column, length: int) -> np.ndarray | Column:
+    """A key for the first bytes of a word, with their number in its highest byte."""
+    return head % 256**length + (length << 56)
+
+
 class _Table(NamedTuple):
     """Rows of numbers under ascending keys, followed by the row that stands for all other keys."""
 
     keys: np.ndarray
     values: np.ndarray
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key; -1 for one that isn't listed."""
         wanted, back = np.unique(keys, return_inverse=True)
         first, after = (np.searchsorted(self.keys, wanted, side) for side in ("left", "right"))
-        return self.values[np.where(after > first, first, -1)[back]]
+        return np.where(after > first, first, -1)[back]
 
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        return self.values[self.places(keys)]
 
-def _collect(rows: DataFrame, default: list[float]) -> _Table:
-    keys, *values = (column.to_numpy() for column in rows.toArrow().columns)
+
+def _table(keys: np.ndarray, values: np.ndarray, default: list[float]) -> _Table:
     order = np.argsort(keys)
-    return _Table(keys[order], np.vstack([np.column_stack(values)[order], default]).astype(np.float32))
+    return _Table(keys[order], np.vstack([values[order], default]).astype(np.float32))
+
+
+def _columns(rows: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.toArrow().columns]
+
+
+def _collect(rows: DataFrame, default: list[float]) -> _Table:
+    keys, *values = _columns(rows)
+    return _table(keys, np.column_stack(values), default)
 
 
 @dataclass(frozen=True)
@@ -109,12 +133,21 @@ class ToxicityModel:
         freed, kept = totals[:, :1], totals[:, 1:]
         return (self.bigrams.look_up(bigram) + freed * self.words.look_up(word)) / (kept + freed)
 
+    def _known_forms(self, word: np.ndarray, head: np.ndarray) -> np.ndarray:
+        """Each word or, if training never saw it, its longest known stem."""
+        forms, unknown = word.copy(), np.arange(len(word))
+        for length in reversed(STEM_BYTES):
+            unknown = unknown[self.words.places(forms[unknown]) < 0]
+            forms[unknown] = _stem(head[unknown], length)
+        return forms
+
     def _assess(self, column: pa.Array) -> pa.Array:
         counts, sums = np.zeros(len(column), np.int64), np.zeros((2, len(column)))
-        for rows, (*hashes, owner) in _bigrams(column):
+        for rows, (word, history, bigram, head, owner) in _bigrams(column):
             size = rows.stop - rows.start
             counts[rows] = np.bincount(owner, minlength=size)
-            sums[:, rows] = [np.bincount(owner, logs, size) for logs in np.log(self.probabilities(*hashes)).T]
+            probabilities = self.probabilities(self._known_forms(word, head), history, bigram)
+            sums[:, rows] = [np.bincount(owner, logs, size) for logs in np.log(probabilities).T]
         margins = (sums[1] - sums[0]) / (counts + NEUTRAL_WORDS)
         scores = np.where(counts > 0, _logistic(self.slope * margins + self.intercept), 0.0)
         names = [field.split()[0] for field in _SCORES.split(",")]
@@ -139,7 +172,7 @@ def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         for rows, found in _bigrams(batch["text"]):
             _, first = np.unique(found.bigram + found.owner, return_index=True)
-            hashes = {name: getattr(found, name)[first] for name in ("word", "history", "bigram")}
+            hashes = {name: getattr(found, name)[first] for name in ("word", "history", "bigram", "head")}
             yield pa.record_batch(hashes | {n: batch[n][rows].take(found.owner[first]) for n in ("label", "aside")})
 
 
@@ -161,16 +194,39 @@ def _divide_counts(counts: DataFrame, discount: float, tolerance: float) -> Data
     return counts.withColumns({"freed": freed, **kept})
 
 
+def _word_probabilities(continuations: DataFrame, discount: float, tolerance: float) -> _Table:
+    """The orders below the bigrams. What a word frees comes back to it, in each model, as its stems divide it."""
+    stems = F.explode(F.array(*(_stem(F.col("head"), length) for length in STEM_BYTES))).alias("stem")
+    given_up = (F.expr(f"sum({c} * least(1, {discount}D / (ordinary + toxic))) AS {c}") for c in ("ordinary", "toxic"))
+    pooled = materialize(continuations.select(stems, "ordinary", "toxic").groupBy("stem").agg(*given_up))
+    divided = _divide_counts(pooled.selectExpr("*", "ordinary + toxic AS total"), discount, tolerance)
+    # One word gives up at most the discount, so half a count more takes a second word, whatever the rounding.
+    common = divided.where("total > freed + 0.5")
+    shares = _collect(common.selectExpr("stem", "freed / total", "ordinary / total", "toxic / total"), [1, 0, 0])
+
+    def leaning(heads: np.ndarray, longest: np.ndarray | int = STEM_BYTES[-1]) -> np.ndarray:
+        factors = np.ones((len(heads), 2), np.float32)
+        for length in STEM_BYTES:
+            share = shares.look_up(np.where(length <= longest, _stem(heads, length), 0))
+            factors = share[:, 1:] + share[:, :1] * factors
+        return factors
+
+    words = _divide_counts(continuations, discount, tolerance)
+    keys, heads, freed, *kept = _columns(words.selectExpr("word", "head", "freed", "ordinary", "toxic"))
+    known = np.column_stack(kept) + (freed[:, None] + BASE_COUNT) * leaning(heads)
+    unknown = BASE_COUNT * leaning(shares.keys, shares.keys >> 56)
+    counts = _table(np.concatenate([keys, shares.keys]), np.vstack([known, unknown]), [BASE_COUNT] * 2)
+    return _Table(counts.keys, counts.values / counts.values.sum(axis=0, dtype=np.float64).astype(np.float32))
+
+
 def _estimate(counts: DataFrame, discount: float, tolerance: float) -> ToxicityModel:
     """Interpolated Kneser-Ney models from the ``ordinary`` and ``toxic`` count of each bigram."""
     counts = counts.where("ordinary + toxic > 0")
-    continuations = counts.groupBy("word").agg(*(F.expr(f"count_if({c} > 0) AS {c}") for c in ("ordinary", "toxic")))
-    words = _divide_counts(materialize(continuations), discount, tolerance)
-    words = _collect(words.selectExpr("word", "float(ordinary + freed)", "float(toxic + freed)"), [0, 0])
+    predecessors = (F.expr(f"count_if({c} > 0) AS {c}") for c in ("ordinary", "toxic"))
+    continuations = materialize(counts.groupBy("word", "head").agg(*predecessors))
     bigrams = _divide_counts(counts, discount, tolerance)
-    smoothed = words.values + BASE_COUNT
     return ToxicityModel(
-        _Table(words.keys, smoothed / smoothed.sum(axis=0, dtype=np.float64).astype(np.float32)),
+        _word_probabilities(continuations, discount, tolerance),
         _collect(bigrams.where("ordinary + toxic > 0").select("bigram", "ordinary", "toxic"), [0, 0]),
         _collect(bigrams.groupBy("history").sum("freed", "ordinary", "toxic"), [1, 0, 0]),
     )
@@ -226,8 +282,8 @@ def train_toxicity_model(
     fitted on a quarter of them, scored by models of the rest; the final models use them all.
     """
     texts = materialize(_training_texts(documents, labels, max_training_bytes))
-    schema = "word long, history long, bigram long, label int, aside boolean"
-    seen = spread(texts).mapInArrow(_distinct_bigrams, schema).groupBy("word", "history", "bigram")
+    schema = "word long, history long, bigram long, head long, label int, aside boolean"
+    seen = spread(texts).mapInArrow(_distinct_bigrams, schema).groupBy("word", "history", "bigram", "head")
     classes = {"ordinary": "label = 0", "toxic": "label = 1"}
     tallies = classes | {f"{name}_aside": f"{condition} AND aside" for name, condition in classes.items()}
     counts = materialize(seen.agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in tallies.items())))

@@ -80,7 +80,7 @@ def test_toxicity_is_recognised_in_held_out_documents(spark):
     folder = sample_folder("sf0.1")
     scored = jobs.toxicity_scores(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
     outcomes = Counter(tuples(scored.where("held_out").select("toxic", "predicted")))
-    assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] > 0.92 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] < 0.005 * outcomes[0, 0]
 
 
