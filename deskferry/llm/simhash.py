@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from deskferry.llm.arrays import offsets_of, return_memory, utf8
 from deskferry.operators.components import connected_components
-from deskferry.operators.joins import lookup_join
+from deskferry.operators.joins import lookup_join, salted_join
 from deskferry.scratch import materialize
 
 SEED = 42
@@ -145,6 +145,14 @@ def _tiles(distinct: DataFrame, ring: Ring, part_size: int) -> DataFrame:
     return tiles.agg(F.expr("collect_list(struct(id, fingerprint)) AS members")).where("size(members) > 1")
 
 
+def _links_within_ids(known: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Link each id whose rows differ in their fingerprints to the lowest id of every one of these."""
+    spans = known.groupBy("doc_id").agg(F.expr("min(fingerprint) < max(fingerprint) AS differ"))
+    several = salted_join(known, "fingerprint", spans.where("differ").select("doc_id"), "doc_id")
+    several = materialize(several.distinct())
+    return salted_join(several, "doc_id", distinct, "fingerprint").select("doc_id", "id")
+
+
 def group_fingerprints(fingerprints: DataFrame, max_distance: int = 3, part_size: int = PART_SIZE) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``: the lowest id reachable over links of ``max_distance`` bits."""
     ring = Ring(max_distance)
@@ -152,7 +160,8 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = 3, part_size
     known = fingerprints.where("doc_id IS NOT NULL")
     distinct = materialize(known.groupBy("fingerprint").agg(F.expr("min(doc_id) AS id")))
     tiles = _tiles(distinct, ring, part_size).select("start", "members")
-    components = connected_components(tiles.mapInArrow(partial(_link_tiles, ring), "id long, other_id long"))
+    links = tiles.mapInArrow(partial(_link_tiles, ring), "id long, other_id long")
+    components = connected_components(links.union(_links_within_ids(known, distinct)))
     linked = distinct.join(components, "id", "left")
     groups = materialize(linked.selectExpr("fingerprint", "coalesce(component, id) AS component_id"))
     grouped = lookup_join(fingerprints, "doc_id", {"fingerprint": groups}, "left")

@@ -59,6 +59,13 @@ def test_texts_get_their_plain_fingerprints_and_one_of_each_group_stays(spark):
     assert_columns_kept(kept, given)
 
 
+def test_rows_with_the_same_id_join_the_groups_of_all_their_fingerprints(spark):
+    one, other, third = 0, -1, 2**32 - 1
+    rows = [(1, one), (2, other), (9, one), (9, other), (9, other), (3, third), (None, third), (None, one)]
+    grouped = group_fingerprints(frame(spark, "doc_id long, fingerprint long", rows))
+    assert_rows(grouped, [(doc_id, bits, 3 if bits == third else 1) for doc_id, bits in rows])
+
+
 def test_a_third_of_all_rows_with_one_fingerprint_are_shared_between_tasks(spark, as_if_large):
     prints = spark.range(30_000).selectExpr("id AS doc_id", "xxhash64(IF(id % 3 = 0, 0, id % 3000)) AS fingerprint")
     copies = group_fingerprints(prints).where("component_id = 0")
