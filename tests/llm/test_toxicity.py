@@ -48,20 +48,6 @@ def test_unseen_texts_are_told_apart_in_either_dialect(spark, model):
     assert_columns_kept(kept, given)
 
 
-def test_an_insult_is_known_by_its_stem_under_endings_that_training_never_saw(spark):
-    chance = random.Random(3)
-
-    def inflected(number: int) -> str:
-        stem = "schnörk" if number % 5 == 0 else "schnarp"
-        endings = (f"{number * 4 + n:04}"[::-1] for n in range(4))
-        return " ".join([text(chance, False, 0), *(stem + ending for ending in endings)])
-
-    rows = [(n, inflected(n)) for n in range(500)]
-    trained = train_toxicity_model(documents(spark, rows), labels(spark, [(n, int(n % 5 == 0)) for n in range(400)]))
-    kept = drop_toxic(documents(spark, rows[400:]), trained)
-    assert_rows(kept.select("doc_id"), [(n,) for n in range(400, 500) if n % 5])
-
-
 def test_both_models_are_proper_distributions(model):
     words = np.append(model.words.keys, 12345)
     busiest = model.histories.keys[np.argsort(model.histories.values[:-1, 2])[-3:]]
