@@ -21,6 +21,11 @@ def match_key(text: Column | str) -> Column:
     return F.nullif(F.trim(ascii_lower(text)), F.lit(""))
 
 
+def words_of(text: Column | str) -> Column:
+    """The longest runs of letters and decimal digits of any script, with A to Z in lower case."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
 def like(text: Column | str, pattern: str) -> Column:
     """SQL ``LIKE`` in any ASCII case. Spark's ``ilike`` would also fold other alphabets."""
     return F.like(ascii_lower(text), ascii_lower(F.lit(pattern)))

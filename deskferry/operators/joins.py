@@ -146,6 +146,34 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_id: str) ->
     return right.join(left.hint("merge"), [key, "_tile"]).drop("_tile")
 
 
+def grid_join(left: DataFrame, left_id: str, right: DataFrame, right_id: str, key: str) -> DataFrame:
+    """An inner join of stored rows in which a key may be heavy on either side or on both.
+
+    The pairs of a heavy key form a rectangle, which is cut into a grid of near-square tiles, a few
+    per task. Each row is dealt by its id to one strip of the grid and copied to the tiles of that strip.
+    """
+    tasks = task_count(left.sparkSession)
+    uses = left.selectExpr(f"xxhash64(`{key}`) AS _hash", "true AS is_left").union(
+        right.selectExpr(f"xxhash64(`{key}`)", "false")
+    )
+    sizes = uses.groupBy("_hash").agg(F.expr("count_if(is_left) AS height"), F.expr("count_if(NOT is_left) AS width"))
+    heavy = sizes.where(f"least(height, width) > 0 AND greatest(height, width) > {TILE_ROWS}")
+    side = f"greatest({TILE_ROWS}, sqrt(height / {4 * tasks} * width), greatest(height, width) / {4 * tasks})"
+    grids = heavy.selectExpr("_hash", f"int(ceil(height / {side})) AS _down", f"int(ceil(width / {side})) AS _across")
+    grids, seen = measured(materialize, grids, keys="count(1)")
+    if not seen["keys"]:
+        return left.join(right, key)
+
+    def in_tiles(rows: DataFrame, row_id: str, dealt: str, copied: str) -> DataFrame:
+        sized = rows.withColumn("_hash", F.xxhash64(key)).join(broadcast_if_small(grids), "_hash", "left")
+        placed = sized.withColumn(dealt, F.expr(f"int(pmod(xxhash64(`{row_id}`), coalesce({dealt}, 1)))"))
+        copies = placed.withColumn(copied, F.expr(f"explode(sequence(0, coalesce({copied}, 1) - 1))"))
+        return copies.drop("_hash").repartition(tasks, key, "_down", "_across")
+
+    left, right = in_tiles(left, left_id, "_down", "_across"), in_tiles(right, right_id, "_across", "_down")
+    return left.join(right.hint("merge"), [key, "_down", "_across"]).drop("_down", "_across")
+
+
 def join_bridge(left: DataFrame, bridge: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Walk a many-to-many link table: one row per linked pair, with its number of ``links``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskferry.functions.text import contains, starts_with
 from deskferry.operators.cleaning import fill_defaults, split_names
-from deskferry.operators.crosswalks import Crosswalk, crosswalk_by_rules
+from deskferry.operators.crosswalks import Crosswalk, MatchRule, crosswalk_by_rules
 from deskferry.operators.joins import join_bridge, lookup_join
 from deskferry.operators.ordering import number_rows
 from deskferry.operators.rows import append_literals, append_rows, filter_exclude
@@ -63,10 +63,10 @@ def account_labels(accounts: DataFrame, links: DataFrame, labels: DataFrame) ->
     return join_bridge(accounts, links, labels.where("group_name IS NOT NULL"), "user_id", "group_id")
 
 
-def groups_by_mail(labelled: DataFrame, group_ids: Mapping[str, int], rules: Rules) -> DataFrame:
-    """Per in-house ``mail``, the number of links to each group that the labels of all its accounts earn."""
+def earned_groups(labelled: DataFrame, holder: str, group_ids: Mapping[str, int], rules: Rules) -> DataFrame:
+    """Per in-house holder of labels (``group_name``, ``links``), the ``links_by_group`` that these earn."""
     label = F.col("group_name")
-    flagged = labelled.where(contains("email_address", rules.in_house_mail)).withColumns(
+    flagged = labelled.withColumns(
         {
             "is_client": label == rules.client_label,
             "is_admin": label == rules.admin_label,
@@ -82,7 +82,13 @@ def groups_by_mail(labelled: DataFrame, group_ids: Mapping[str, int], rules: Rul
         rules.admin_group: "sum(IF(is_admin, links, 0))",
     }
     entries = ", ".join(f"{group_ids[group]}L, bigint({earned})" for group, earned in links.items())
-    return materialize(flagged.groupBy("email_address").agg(F.expr(f"map({entries})")).toDF("mail", "links_by_group"))
+    return flagged.groupBy(holder).agg(F.expr(f"map({entries}) AS links_by_group"))
+
+
+def groups_by_mail(labelled: DataFrame, group_ids: Mapping[str, int], rules: Rules) -> DataFrame:
+    """Per in-house ``mail``, the number of links to each group that the labels of all its accounts earn."""
+    in_house = labelled.where(contains("email_address", rules.in_house_mail))
+    return materialize(earned_groups(in_house, "email_address", group_ids, rules).toDF("mail", "links_by_group"))
 
 
 def classify_members(
@@ -105,8 +111,13 @@ def classify_members(
     return linked
 
 
-def match_people(users: DataFrame, accounts: DataFrame, rules: Rules) -> Crosswalk:
+def match_rules(rules: Rules) -> list[MatchRule]:
     """Accounts match users by mail address. The unnamed caller has none, and matches by its name."""
     unnamed_account = F.when(starts_with("user_name", rules.unnamed_login_prefix), True)
     unnamed_user = F.when(F.col("firstname") == rules.unnamed_firstname, True)
-    return crosswalk_by_rules(accounts, users, [("email_address", "mail"), (unnamed_account, unnamed_user)], "user_id")
+    return [("email_address", "mail"), (unnamed_account, unnamed_user)]
+
+
+def match_people(users: DataFrame, accounts: DataFrame, rules: Rules) -> Crosswalk:
+    """Every account with every user that it matches under any rule."""
+    return crosswalk_by_rules(accounts, users, match_rules(rules), "user_id")

@@ -16,6 +16,7 @@ from deskferry.functions.digests import row_hash
 from deskferry.operators.rows import union_all
 from deskferry.plans.issues import build_journals, read_markers
 from deskferry.plans.migration import Migration
+from deskferry.rules import Rules
 from deskferry.sources.schemas import TARGET
 from deskferry.workspace import Where
 
@@ -37,14 +38,18 @@ def fingerprint(tables: Mapping[str, DataFrame]) -> dict[str, str]:
     return dict(union_all(hashes).groupBy("name").agg(total).collect())
 
 
+def input_mark(inputs: Mapping[str, DataFrame], rules: Rules) -> str:
+    """A digest of the rules and of the content of the tables."""
+    facts = [sorted(inputs), fingerprint(inputs), asdict(rules)]
+    return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
+
+
 def claim_output(migration: Migration, more_inputs: Mapping[str, DataFrame] | None = None) -> None:
     """Mark the output with the rules and the content of the inputs, or check the mark that it has.
 
     Ids from different inputs don't fit together, so such tables must not be mixed.
     """
-    inputs = migration.inputs() | dict(more_inputs or {})
-    facts = [sorted(inputs), fingerprint(inputs), asdict(migration.rules)]
-    mark = hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
+    mark = input_mark(migration.inputs() | dict(more_inputs or {}), migration.rules)
     folder = migration.output.folder
     if folder.children("_inputs") not in ([], [mark]):
         raise ChangedInputsError(f"{folder.location} was begun with other inputs or rules; choose another output")

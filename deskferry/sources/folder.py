@@ -18,6 +18,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The path with its file system and from the root, for readers with another working folder."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
 

@@ -57,21 +57,26 @@ class TableSet(Mapping[str, DataFrame]):
     def _open(self, name: str) -> DataFrame:
         declared, path = self._schemas[name], self._paths[name]
         try:
-            found = dict(self.spark.read.parquet(path).dtypes)
+            found = self.spark.read.parquet(path)
         except AnalysisException as error:
             raise SchemaError(f"table {name} is missing or unreadable at {path}") from error
-        problems = []
-        for column in declared:
-            wanted = column.dataType.simpleString()
-            if column.name not in found:
-                problems.append(f"column {name}.{column.name} is missing")
-            elif found[column.name] != wanted:
-                problems.append(f"column {name}.{column.name} is {found[column.name]}, not {wanted}")
-        if problems:
-            raise SchemaError("; ".join(problems))
+        check_columns(name, found, declared)
         return self.spark.read.schema(declared).parquet(path)
 
 
+def check_columns(name: str, rows: DataFrame, declared: StructType) -> None:
+    """Raise one error for all declared columns that a table lacks or has in another type."""
+    found, problems = dict(rows.dtypes), []
+    for column in declared:
+        wanted = column.dataType.simpleString()
+        if column.name not in found:
+            problems.append(f"column {name}.{column.name} is missing")
+        elif found[column.name] != wanted:
+            problems.append(f"column {name}.{column.name} is {found[column.name]}, not {wanted}")
+    if problems:
+        raise SchemaError("; ".join(problems))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the planner knows to have no rows."""
     nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
@@ -90,7 +95,7 @@ def require_tables(*needed: tuple[TableSet, Iterable[str]]) -> None:
 
     checks = [partial(problem, tables, name) for tables, names in needed for name in names]
     if problems := [found for found in in_parallel(needed[0][0].spark, *checks) if found]:
-        raise SchemaError("; ".join(problems))
+        raise SchemaError("; ".join(dict.fromkeys(problems)))
 
 
 def load_tables(spark: SparkSession, location: str, schemas: Mapping[str, StructType]) -> TableSet:
