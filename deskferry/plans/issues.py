@@ -91,12 +91,17 @@ def issue_keys(jobs: DataFrame, pairs: Mapping[str, DataFrame], *carried: str) -
     return remapped.selectExpr("job_id", *(f"{old} AS {new}" for old, new in NEW_KEYS.items()), *carried)
 
 
-def number_issues(jobs: DataFrame, pairs: Mapping[str, DataFrame], rules: Rules, after: int = 0) -> DataFrame:
+def number_issues(
+    jobs: DataFrame, pairs: Mapping[str, DataFrame], rules: Rules, after: int = 0, without: DataFrame | None = None
+) -> DataFrame:
     """``id``, ``job_id`` and the six keys of every issue, numbered on from ``after``.
 
     A job with an unmatched key gets no issue, and one with an ambiguous key gets several.
+    ``without`` lists, by job and keys, issues that exist already.
     """
     keys = issue_keys(with_branch(jobs, rules), pairs, "branch")
+    if without is not None:
+        keys = keys.join(without, ["job_id", *NEW_KEYS.values()], "left_anti")
     if not all(map(fits_broadcast, pairs.values())):
         # The sort samples its input first, which would run the last of the shuffled joins twice.
         keys = materialize(keys)
@@ -155,7 +160,12 @@ def build_journals(marked_issues: DataFrame, jobs: DataFrame) -> DataFrame:
     notes = answered_jobs(jobs).selectExpr("id AS marked_job_id", "resolution")
     # Behind a generator, the join's null check doesn't make Spark read every marker a second time.
     marked = marked_issues.withColumn("marked_job_id", F.expr("explode(array(marked_job_id))"))
-    return marked.join(notes, "marked_job_id").selectExpr(
+    return as_journals(marked.join(notes, "marked_job_id"))
+
+
+def as_journals(resolved_issues: DataFrame) -> DataFrame:
+    """Each issue's ``resolution`` as a note by its author, dated at its last update."""
+    return resolved_issues.selectExpr(
         "id AS journalized_id",
         "'Issue' AS journalized_type",
         "author_id AS user_id",

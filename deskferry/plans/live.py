@@ -32,12 +32,8 @@ RENUMBERED = ("projects", "members", "member_roles", "issues")
 APPENDED = ("issues", "journals")
 
 
-class LiveMigration(Migration):
-    """One run. All that it knows of earlier runs is what they stored at the output."""
-
-    def __init__(self, spark: SparkSession, where: Where) -> None:
-        super().__init__(spark, where)
-        self.issue_parts, self.journal_parts = (self.output.appendable(name, TARGET[name]) for name in APPENDED)
+class RaisedMigration(Migration):
+    """A migration whose rows join those of a target in use."""
 
     @shared
     def offsets(self) -> dict[str, int]:
@@ -59,6 +55,20 @@ class LiveMigration(Migration):
             # The tables that begin with preset rows have those already.
             self.output.write(name, rows if self.is_preset(name) else self.existing(name).unionByName(rows))
 
+    def _claim(self) -> None:
+        """Check the source and the target in use, and tie the output to their content."""
+        self.check_inputs()
+        require_tables((self.target, LIVE_TARGET))
+        claim_output(self, {f"existing_{name}": self.existing(name) for name in TARGET if not self.is_preset(name)})
+
+
+class LiveMigration(RaisedMigration):
+    """One run of some waves. All that it knows of earlier runs is what they stored at the output."""
+
+    def __init__(self, spark: SparkSession, where: Where) -> None:
+        super().__init__(spark, where)
+        self.issue_parts, self.journal_parts = (self.output.appendable(name, TARGET[name]) for name in APPENDED)
+
     def _plan_runs(self, waves: Collection[int]) -> list[list[int]]:
         """The waves of each run so far, after noting those that none has taken as a new run."""
         folder = self.output.folder
@@ -97,9 +107,7 @@ class LiveMigration(Migration):
     def move(self, waves: Collection[int]) -> dict[str, DataFrame]:
         if unknown := set(waves).difference(range(1, WAVES + 1)):
             raise ValueError(f"There is no wave {min(unknown)}; they run from 1 to {WAVES}.")
-        self.check_inputs()
-        require_tables((self.target, LIVE_TARGET))
-        claim_output(self, {f"existing_{name}": self.existing(name) for name in TARGET if not self.is_preset(name)})
+        self._claim()
         fixed = [partial(self._write_fixed, name) for name in TARGET if name not in APPENDED]
         in_parallel(self.spark, *fixed, partial(self._write_appended, self._plan_runs(waves)))
         return {name: self.output.find(name, schema) for name, schema in TARGET.items()}
