@@ -48,10 +48,11 @@ class Ancestry:
         return [rung.selectExpr("*", f"place * {GROWTH**k}L AS _links") for k, rung in enumerate(stops)]
 
     def sum_up(self, values: DataFrame) -> DataFrame:
-        """Per ``id``, the sum of ``value`` over the node and everything below it."""
+        """Per ``id``, the sum of each other column over the node and everything below it."""
+        names = [name for name in values.columns if name != "id"]
         for rung in self.rungs:
-            handed_up = values.join(rung.select("id", "stops"), "id").selectExpr("explode(stops) AS id", "value")
-            values = handed_up.groupBy("id").agg(F.expr("sum(value) AS value"))
+            handed_up = values.join(rung.select("id", "stops"), "id").selectExpr("explode(stops) AS id", *names)
+            values = handed_up.groupBy("id").agg(*(F.sum(name).alias(name) for name in names))
         return values
 
     def fold_down(self, values: DataFrame, aggregate: str) -> DataFrame:
