@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskferry.llm.chat import format_conversations
+from deskferry.llm.clustering import cluster_vectors
 from deskferry.llm.fingerprints import fingerprint_documents
 from deskferry.llm.language import identify_languages, train_language_model
 from deskferry.llm.mixing import Mixture, cyclic_weights, plan_mixture
@@ -15,8 +16,10 @@ from deskferry.llm.secret_examples import starter_findings
 from deskferry.llm.secret_scan import scan_secrets, train_secret_filter
 from deskferry.llm.simhash import near_duplicate_groups
 from deskferry.llm.substrings import remove_repeated_strings
+from deskferry.llm.token_counts import TokenizerFile, count_tokens, frequent_lengths
 from deskferry.llm.tokens import Vocabulary
 from deskferry.llm.toxicity import score_toxicity, train_toxicity_model
+from deskferry.llm.trie import PrefixTrie, build_trie, number_turns
 from deskferry.operators.joins import spread
 
 END_OF_DOCUMENT = 1
@@ -108,3 +111,31 @@ def standard_mixture(documents: DataFrame) -> Mixture:
 def mixture_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Report how many words of every document the standard mix of sources takes."""
     return standard_mixture(read_table(spark, folder, "documents")).shares()
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the tokens of every document, and mark those with more than 4,096."""
+    documents = read_table(spark, folder, "documents")
+    return count_tokens(spread(documents), frequent_lengths(documents, TokenizerFile.load()), limit=4096)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Divide the embeddings of 64 dimensions into 16 clusters, by three rounds of k-means in fixed-point numbers."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize("embedding", 64).alias("embedding"))
+    clustering = cluster_vectors(vectors, k=16, dimensions=64, rounds=3)
+    digest = "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"
+    clusters = clustering.clusters().selectExpr("cluster", "cluster_inertia", "inertia", digest)
+    # The broadcast has a row per centroid.
+    described = clustering.members.join(F.broadcast(clusters), "cluster")
+    return described.select(*clustering.members.columns, *clusters.columns[1:])
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the conversations that end there."""
+    nodes = trie.nodes().join(trie.end_digests(), ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.expr("coalesce(ends_sha256, sha2('', 256))"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """List every distinct beginning of a conversation, with how many have it and what sharing it would save."""
+    return trie_report(build_trie(number_turns(read_table(spark, folder, "conversations"))))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Sequence
+from hashlib import sha256
 
 import numpy as np
 import xxhash
@@ -14,7 +16,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Names that the operators use for columns of their own.
 CLASHING = (
     "document found described features score path size draw stratum copies epochs threshold label cost weight piece "
-    "number lot place fingerprint component_id id sketch owner variant data ranges vector part span _tile _hash _row"
+    "number lot place fingerprint component_id id sketch owner variant data ranges vector part span _tile _hash _row "
+    "n_bytes n_tokens cluster distance outline depth symbol words branch"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\n", "one", "Two Words", "ÄÖÜ İ ǅ \xa0 e\u0301 😀 \x00 \x1c \x85", "a" * 300, "la " * 30_000]
@@ -63,3 +66,46 @@ def without_repeats(rows: Sequence[tuple[int | None, str | None]], length: int)
         spans = tuple(run.span() for run in re.finditer(b"x+", gone))
         results.append((doc_id, len(data), spans, bytes(byte for byte, lost in zip(data, gone) if not lost)))
     return results
+
+
+def lloyd(rows: Sequence[tuple], k: int, dimensions: int, rounds: int) -> tuple[list[list[int]], list[tuple]]:
+    """The final centroids, and each usable row's id, cluster and squared distance."""
+    rows = [(n, own) for n, own in rows if n is not None and own and len(own) == dimensions and None not in own]
+    centroids = [own for _, own in sorted((sha256(f"1:{n}".encode()).hexdigest(), own) for n, own in rows)[:k]]
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        distances = [sum((a - b) ** 2 for a, b in zip(vector, centroid)) for centroid in centroids]
+        return distances.index(min(distances)), min(distances)
+
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for _, vector in rows:
+            members[nearest(vector)[0]].append(vector)
+        for cluster, own in members.items():
+            centroids[cluster] = [sum(components) // len(own) for components in zip(*own)]
+    return centroids, [(n, *nearest(vector)) for n, vector in rows]
+
+
+def conversations_of(rows: Sequence[tuple]) -> dict[int, list[tuple[str, str]]]:
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            conversations[conv_id].append((turn is not None, turn, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in conversations.items()}
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Per prefix: lowest member, depth, that of its parent, members, children, leaves, saved words and digest."""
+    members, children, totals, nodes = defaultdict(list), defaultdict(list), {}, []
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    for prefix in sorted(members, key=len, reverse=True):
+        own, below = members[prefix], [totals[child] for child in children[prefix]]
+        saved = (len(own) - 1) * len(WORD.findall(prefix[-1][1])) if prefix else 0
+        totals[prefix] = sum(leaves for leaves, _ in below) or 1, saved + sum(words for _, words in below)
+        ends = ",".join(str(member) for member in own if len(conversations[member]) == len(prefix))
+        parent, digest = members[prefix[:-1]][0] if prefix else None, sha256(ends.encode()).hexdigest()
+        nodes.append((own[0], len(prefix), parent, len(own), len(below), *totals[prefix], digest))
+        children[prefix[:-1]].append(prefix)
+    return nodes

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -10,14 +11,16 @@ from hashlib import sha256
 import duckdb
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from deskferry.llm import jobs
 from deskferry.llm.__main__ import main
+from deskferry.llm.token_counts import TokenizerFile
 from deskferry.llm.tokens import Vocabulary
 from deskferry.specs import spec_sql
 from tests.helpers import assert_rows, sample_folder, tuples
-from tests.llm.plain import WORD, hamming_components, simhash, without_repeats
+from tests.llm.plain import WORD, conversations_of, hamming_components, lloyd, simhash, trie_nodes, without_repeats
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,26 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, folder,
     assert all(row.taken <= 3 * row.size for row in shares)
 
 
+def test_token_counts_are_those_of_the_library(spark, folder, texts):
+    library = SentencePieceProcessor(model_proto=TokenizerFile.load().content)
+    tokens = {n: len(library.encode(text)) for n, text in texts.items()}
+    assert_rows(jobs.token_counts(spark, folder), [(n, len(texts[n].encode()), t, t > 4096) for n, t in tokens.items()])
+
+
+def test_embedding_clusters_carry_their_inertia_and_centroid(spark, folder):
+    given = tuples(jobs.read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    centroids, members = lloyd([(n, [math.floor(64 * x) for x in own]) for n, own in given], 16, 64, rounds=3)
+    sums = [sum(distance for _, cluster, distance in members if cluster == n) for n in range(16)]
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    expected = [(n, cluster, distance, sums[cluster], sum(sums), digests[cluster]) for n, cluster, distance in members]
+    assert_rows(jobs.embedding_clusters(spark, folder), expected)
+
+
+def test_conversation_prefixes_are_all_listed(spark, folder):
+    rows = tuples(jobs.read_table(spark, folder, "conversations"))
+    assert_rows(jobs.conversation_prefixes(spark, folder), trie_nodes(conversations_of(rows)))
+
+
 def test_secret_findings_name_places_and_not_values(spark):
     folder = sample_folder("sf0.01")
     texts = tuples(jobs.read_table(spark, folder, "documents").select("doc_id", "text"))
