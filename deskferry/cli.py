@@ -13,29 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskferry.audits import inputs, outcomes, people, profiles, target
 from deskferry.changes import jobs as change_jobs
-from deskferry.identity import duplicates, linkage, merging, names
+from deskferry.identity import duplicates, linkage, merging, names, pairing
 from deskferry.learning import jobs as learning_jobs
+from deskferry.mining import lifecycles, structure
+from deskferry.plans import databases, live, removal, repair, steps, threads
 from deskferry.plans import jobs as stage_jobs
-from deskferry.plans import live, removal, steps, threads
+from deskferry.plans.rolling import migrate_jobs
 from deskferry.plans.run import ChangedInputsError, count_rows, run_migration
 from deskferry.rules import Rules
 from deskferry.scratch import discard_scratch, materialize
 from deskferry.session import get_session
 from deskferry.sources.dump import load_dump
 from deskferry.sources.folder import Folder
-from deskferry.sources.schemas import SOURCE
+from deskferry.sources.schemas import SOURCE, TARGET
 from deskferry.sources.store import TableStore
 from deskferry.sources.tables import SchemaError
 from deskferry.streaming.capture import ChangeValidation, JobMirror, NewNotes
 from deskferry.streaming.issues import IssueMigration
 from deskferry.streaming.monitors import ChangeRates, StatusTransitions
+from deskferry.trees import bounds
 from deskferry.trees import jobs as tree_jobs
-from deskferry.workspace import Setup
+from deskferry.workspace import Setup, Workspace
 
 JOB_MODULES = (
-    *(stage_jobs, steps, threads, live, removal),
+    *(stage_jobs, steps, threads, databases, live, removal, repair),
     *(inputs, outcomes, people, profiles, target),
-    *(change_jobs, tree_jobs, duplicates, linkage, merging, names, learning_jobs),
+    *(change_jobs, tree_jobs, bounds, duplicates, linkage, merging, names, pairing),
+    *(structure, lifecycles, learning_jobs),
 )
 STREAMS = {
     job.name: job for job in (IssueMigration, JobMirror, NewNotes, ChangeValidation, ChangeRates, StatusTransitions)
@@ -75,6 +79,22 @@ def _migrate_waves(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _migrate_jobs(spark: SparkSession, options: argparse.Namespace) -> int:
+    count_rows(migrate_jobs(spark, _setup(options), options.condition)).show(truncate=False)
+    return 0
+
+
+def _store_databases(spark: SparkSession, options: argparse.Namespace) -> int:
+    databases.store_databases(Workspace(spark, _setup(options)), options.desk, options.tracker, options.buckets)
+    return 0
+
+
+def _migrate_database(spark: SparkSession, options: argparse.Namespace) -> int:
+    tracker = databases.migrate_database(spark, options.desk, options.tracker, options.rules)
+    count_rows({name: tracker[name] for name in TARGET}).show(truncate=False)
+    return 0
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.report and Folder(spark, options.report).exists():
         raise FileExistsError(f"{options.report} exists already; choose another folder for the report")
@@ -109,8 +129,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, summary: str, needs_output: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
-        added.add_argument("--source", required=True, help="folder with the help desk's tables")
-        added.add_argument("--target", help="folder with the target's tables (default: the source folder)")
+        added.add_argument("--source", required=True, help="folder, or catalog:NAME, with the help desk's tables")
+        added.add_argument("--target", help="folder, or catalog:NAME, with the target's tables (default: the source)")
         added.add_argument("--output", required=needs_output, help="folder for the written tables")
         added.add_argument("--rules", type=_read_rules, default=Rules(), help="JSON file with rules to override")
         added.add_argument(
@@ -125,6 +145,18 @@ def _parser() -> argparse.ArgumentParser:
     waves = command("migrate-waves", _migrate_waves, "add some waves of the jobs to a target that is in use")
     waves.add_argument("waves", nargs="+", type=int, choices=range(1, threads.WAVES + 1), metavar="WAVE")
 
+    chosen = command("migrate-jobs", _migrate_jobs, "add some jobs to a target whose team works on between the runs")
+    chosen.add_argument("condition", nargs="?", default="true", help="SQL that chooses jobs (default: all that are left)")
+
+    stored = command("store-databases", _store_databases, "copy the source and the preset target into the catalog")
+    stored.add_argument("--buckets", type=int, help="buckets of the jobs (default: one per shuffle partition)")
+    named = commands.add_parser("migrate-database", help="migrate one database of the catalog into another")
+    named.add_argument("--rules", type=_read_rules, default=Rules(), help="JSON file with rules to override")
+    named.set_defaults(action=_migrate_database)
+    for between_databases in (stored, named):
+        between_databases.add_argument("desk", help="name of the source database")
+        between_databases.add_argument("tracker", help="name of the target database")
+
     run = command("run", _run, "run one job and print the start of its result", needs_output=False)
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
     run.add_argument("--report", help="new folder in which to store the whole result")

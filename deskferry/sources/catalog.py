@@ -5,14 +5,19 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskferry.concurrency import in_parallel
-from deskferry.sources.tables import SchemaError, TableSet, check_columns
+from deskferry.sources.schemas import LIVE_TARGET, OPTIONAL_LIVE_TARGET, PRESET, TARGET, TARGET_BASE
+from deskferry.sources.tables import SchemaError, TableSet, check_columns, empty_table, require_tables
+
+# A location that begins so names a database instead of a folder.
+IN_CATALOG = "catalog:"
 
 
 class Buckets(NamedTuple):
@@ -33,11 +38,15 @@ class Database(TableSet):
 
     Tables are added and renamed, but never overwritten or dropped. The catalog learns of a new
     table only when all its files are written, so a stopped write is never taken for a table.
+    Those listed in ``paths`` are read from there instead.
     """
 
-    def __init__(self, spark: SparkSession, name: str, schemas: Mapping[str, StructType]) -> None:
-        super().__init__(spark, name, schemas)
+    def __init__(
+        self, spark: SparkSession, name: str, schemas: Mapping[str, StructType], paths: Mapping[str, str] | None = None
+    ) -> None:
+        super().__init__(spark, name, schemas, paths)
         self.name = name
+        self._in_files = set(paths or {})
 
     def qualified(self, table: str) -> str:
         """The name by which SQL finds a table from any other database."""
@@ -52,6 +61,8 @@ class Database(TableSet):
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def _open(self, name: str) -> DataFrame:
+        if name in self._in_files:
+            return super()._open(name)
         if not self.spark.catalog.databaseExists(_quoted(self.name)):
             raise SchemaError(f"database {self.name} is missing")
         if not self.exists(name):
@@ -100,3 +111,29 @@ class Database(TableSet):
     def rename(self, name: str, new_name: str) -> None:
         """Give a table a name that is not yet taken. DataFrames that were opened on it stop working."""
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
+
+
+class TrackerDatabase(TableSet):
+    """A database with the tracker's own tables, seen as the ``target_base`` and ``live_`` tables that jobs ask for."""
+
+    _STACKED = {"target_base": tuple(PRESET), "live_access": ("members", "member_roles")}
+
+    def __init__(self, spark: SparkSession, name: str, paths: Mapping[str, str] | None = None) -> None:
+        super().__init__(spark, name, TARGET_BASE | LIVE_TARGET | OPTIONAL_LIVE_TARGET, paths)
+        self._database = Database(spark, name, PRESET | TARGET)
+        self._in_files = set(paths or {})
+
+    def _parts(self, name: str) -> tuple[str, ...]:
+        return self._STACKED.get(name, (name.removeprefix("live_"),))
+
+    def exists(self, name: str) -> bool:
+        return super().exists(name) if name in self._in_files else all(map(self._database.exists, self._parts(name)))
+
+    def _open(self, name: str) -> DataFrame:
+        if name in self._in_files:
+            return super()._open(name)
+        require_tables((self._database, self._parts(name)))
+        parts = (self._database[part].withColumn("target_table", F.lit(part)) for part in self._parts(name))
+        declared = self._schemas[name]
+        stacked = reduce(lambda whole, part: whole.unionByName(part, True), parts, empty_table(self.spark, declared))
+        return stacked.select(*declared.names)

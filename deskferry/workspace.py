@@ -12,6 +12,7 @@ from deskferry.concurrency import shared
 from deskferry.rules import Rules
 from deskferry.scratch import scratch_path
 from deskferry.sources import schemas
+from deskferry.sources.catalog import IN_CATALOG, Database, TrackerDatabase
 from deskferry.sources.store import TableStore
 from deskferry.sources.tables import TableSet, empty_table, require_tables
 
@@ -24,6 +25,9 @@ class Setup:
     to ``source``. Without ``output``, tables are written to a new folder on the shared scratch
     storage. ``paths`` names input tables that lie elsewhere, such as the jobs after the changes
     have been merged into them.
+
+    A source or target of the form ``catalog:NAME`` is a database of the session's catalog. Such a
+    target has the tracker's tables under their own names.
     """
 
     source: str
@@ -47,8 +51,13 @@ class Workspace:
         target_tables = schemas.TARGET_BASE | schemas.LIVE_TARGET | schemas.OPTIONAL_LIVE_TARGET
         target_paths = {name: path for name, path in self.setup.paths.items() if name in target_tables}
         source_paths = {name: path for name, path in self.setup.paths.items() if name not in target_tables}
-        self.source = TableSet(spark, self.setup.source, schemas.SOURCE | schemas.SIDE_INPUTS, source_paths)
-        self.target = TableSet(spark, self.setup.target or self.setup.source, target_tables, target_paths)
+        source, target = self.setup.source, self.setup.target or self.setup.source
+        kind = Database if source.startswith(IN_CATALOG) else TableSet
+        self.source = kind(spark, source.removeprefix(IN_CATALOG), schemas.SOURCE | schemas.SIDE_INPUTS, source_paths)
+        if target.startswith(IN_CATALOG):
+            self.target = TrackerDatabase(spark, target.removeprefix(IN_CATALOG), target_paths)
+        else:
+            self.target = TableSet(spark, target, target_tables, target_paths)
 
     @shared
     def output(self) -> TableStore:
