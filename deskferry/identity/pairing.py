@@ -7,16 +7,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskferry.concurrency import in_parallel
+from deskferry.concurrency import in_parallel, shared
 from deskferry.functions.digests import row_text
 from deskferry.functions.text import words_of
 from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.cleaning import split_names
+from deskferry.operators.crosswalks import Crosswalk, crosswalk_by_key
 from deskferry.operators.matching import match_by_keys
 from deskferry.operators.overlap import similar_sets
 from deskferry.operators.rows import project_rows, union_all
+from deskferry.plans.issues import trace_issues
 from deskferry.plans.migration import Migration
-from deskferry.plans.people import match_rules
+from deskferry.plans.people import match_people, match_rules
+from deskferry.plans.run import complete_target
 from deskferry.rules import Rules
 from deskferry.scratch import materialize
 from deskferry.workspace import Where
@@ -59,6 +62,43 @@ def match_accounts_one_to_one(spark: SparkSession, where: Where) -> DataFrame:
     return weighed.select(*accounts.columns, "group_weight")
 
 
+class PairedMigration(Migration):
+    """A migration in which an account stands for just one user, so that no shared address multiplies a job.
+
+    Where accounts outnumber their users, one that is left over shares the lowest user that it matches.
+    """
+
+    @shared
+    def account_users(self) -> DataFrame:
+        """Each account (``old_id``) with its user (``new_id``), if it matches any, and whether they ``are_paired``."""
+        accounts = self.source["tg_user"]
+        paired = pair_accounts(accounts, self.users, self.rules).selectExpr("old_id", "new_id AS paired_id")
+        matched = match_people(self.users, accounts, self.rules).summary().join(paired, "old_id", "left")
+        chosen = ["coalesce(paired_id, new_id) AS new_id", "paired_id IS NOT NULL AS are_paired"]
+        return materialize(matched.selectExpr("old_id", *chosen))
+
+    @shared
+    def people_crosswalk(self) -> Crosswalk:
+        accounts = self.account_users.selectExpr("old_id AS id", "new_id AS user")
+        return crosswalk_by_key(accounts, self.users.selectExpr("id", "id AS user"), "user", "user")
+
+    def inputs(self) -> dict[str, DataFrame]:
+        """The pairs count as an input, so that this migration never carries on with an ordinary one's output."""
+        return super().inputs() | {"account_users": self.account_users}
+
+
+def migrate_paired_accounts(spark: SparkSession, where: Where) -> DataFrame:
+    """Run the whole migration with one user per account, and list the issues with the job that each comes from.
+
+    No job is lost that the ordinary migration keeps. The output also gets the table ``account_users``.
+    """
+    migration = PairedMigration(spark, where)
+    issues = complete_target(migration)["issues"]
+    if not migration.output.has("account_users"):
+        migration.output.write("account_users", migration.account_users)
+    return trace_issues(issues, migration.numbered_issues, migration.rules)
+
+
 def match_similar_projects(spark: SparkSession, where: Where, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
     """Find for every sweep the live and migrated projects whose names have nearly the same words, in any order.
 
