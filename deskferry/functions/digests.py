@@ -27,6 +27,12 @@ def row_identity(columns: Iterable[str]) -> Column:
     return F.unhex(F.sha2(row_text(columns), 256))
 
 
+def value_identity(column: str) -> Column:
+    """At most 32 bytes that stand for a value: its text, or the SHA-256 of a long one. Null stays null."""
+    text = F.col(f"`{column}`").cast("string").cast("binary")
+    return F.when(F.length(text) >= 32, F.unhex(F.sha2(text, 256))).otherwise(text)
+
+
 def row_hash(columns: Iterable[str]) -> Column:
     """A quick 64-bit hash of the row. Spark's hash skips nulls, so where they stand is hashed too."""
     return F.expr(f"xxhash64({', '.join(f'`{name}`, `{name}` IS NULL' for name in columns)})")

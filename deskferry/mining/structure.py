@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import partial
 
 import pandas as pd
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel
 from deskferry.operators.dependencies import discover
+from deskferry.operators.inclusions import value_overlaps
 from deskferry.operators.joins import lookup_join
-from deskferry.operators.patterns import frequent_sets
+from deskferry.operators.patterns import association_rules, frequent_sets
 from deskferry.plans.people import account_labels, earned_groups
 from deskferry.scratch import materialize
 from deskferry.sources.schemas import LONG, SOURCE, TEXT, table
@@ -35,6 +37,34 @@ def discover_dependencies(spark: SparkSession, where: Where) -> DataFrame:
     return spark.createDataFrame(pd.DataFrame(rows, columns=_FINDINGS.names), _FINDINGS)
 
 
+def discover_references(spark: SparkSession, where: Where, max_dangling: Fraction = Fraction(1, 10)) -> DataFrame:
+    """List the foreign keys that the source's values suggest, with the rows that would break each.
+
+    A column may refer to any other without a repeated value, if that lacks the values of at most
+    ``max_dangling`` of its ``filled_rows``. Small numbers fit many keys, so the ``best`` of a column's
+    candidates is the one with the most covered rows, weighed by its share of ``used_keys`` among ``all_keys``.
+    """
+    part, whole = max_dangling.as_integer_ratio()
+    overlaps = value_overlaps(dict(zip(SOURCE, Workspace(spark, where).source.open(*SOURCE))))
+    candidates = overlaps.where(f"other.values = other.rows AND (own.rows - covered_rows) * {whole} <= {part} * own.rows")
+    return candidates.selectExpr(
+        "own.table_name",
+        "own.column_name",
+        "other.table_name AS referenced_table",
+        "other.column_name AS referenced_column",
+        "own.rows AS filled_rows",
+        "own.rows - covered_rows AS dangling_rows",
+        "shared_values AS used_keys",
+        "other.values AS all_keys",
+        "rank() OVER (PARTITION BY own ORDER BY covered_rows * (shared_values / other.values) DESC) = 1 AS best",
+    )
+
+
+def _label_holdings(workspace: Workspace) -> DataFrame:
+    held = account_labels(*workspace.source.open("tg_user", "user_group", "tg_group"))
+    return held.selectExpr("user_id AS holder", "group_id AS item")
+
+
 def frequent_label_sets(spark: SparkSession, where: Where, min_accounts: int = 2) -> DataFrame:
     """Count the combinations of labels that accounts hold, and show which of them earn no access group.
 
@@ -42,11 +72,9 @@ def frequent_label_sets(spark: SparkSession, where: Where, min_accounts: int = 2
     A set is ``covered`` if an in-house user with just these labels would be put in some group.
     """
     workspace = Workspace(spark, where)
-    accounts, links, labels = workspace.source.open("tg_user", "user_group", "tg_group")
-    holdings = account_labels(accounts, links, labels).selectExpr("user_id AS holder", "group_id AS item")
-    sets = frequent_sets(holdings, min_accounts)
+    sets = frequent_sets(_label_holdings(workspace), min_accounts)
     members = sets.selectExpr("items", "explode(items) AS group_id", "1 AS links")
-    named = lookup_join(members, "items", {"group_id": materialize(labels)})
+    named = lookup_join(members, "items", {"group_id": materialize(workspace.source["tg_group"])})
     names = "array_join(sort_array(collect_list(struct(group_id, group_name))).group_name, ',') AS labels"
     numbers = {group: number for number, group in enumerate(workspace.rules.groups)}
     earned = earned_groups(named, "items", numbers, workspace.rules)
@@ -58,3 +86,28 @@ def frequent_label_sets(spark: SparkSession, where: Where, min_accounts: int = 2
         "exact_support",
         "array_max(map_values(links_by_group)) > 0 AS covered",
     )
+
+
+def label_implications(
+    spark: SparkSession, where: Where, min_accounts: int = 2, min_confidence: Fraction = Fraction(1, 2)
+) -> DataFrame:
+    """Find the labels that mostly come with others, which a group rule can take together, and count the exceptions.
+
+    Of the accounts with all the ``group_ids``, the share ``confidence`` also has the implied label. That
+    is ``lift`` times its share of all accounts that have any label.
+    """
+    workspace = Workspace(spark, where)
+    holdings = materialize(_label_holdings(workspace))
+    sets, accounts = in_parallel(
+        spark, lambda: frequent_sets(holdings, min_accounts), holdings.select("holder").distinct().count
+    )
+    names = {"implied": materialize(workspace.source["tg_group"]).toDF("implied", "implied_label")}
+    return lookup_join(association_rules(sets, accounts, min_confidence), "given", names).selectExpr(
+        "array_join(CAST(given AS array<string>), ',') AS group_ids",
+        "implied AS implied_id",
+        "implied_label",
+        "support",
+        "exceptions",
+        "confidence",
+        "lift",
+    )

@@ -21,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskferry.functions.digests import value_identity
 from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.joins import spread
 from deskferry.scratch import materialize
@@ -62,9 +63,7 @@ class Claims:
 
 def _number_values(rows: DataFrame) -> DataFrame:
     """Per row, a number for each value (``c0``, ``c1``, ...) and the mask of the columns whose value is ``shared``."""
-    texts = [F.col(f"`{name}`").cast("string").cast("binary") for name in rows.columns]
-    # A long value is replaced by its SHA-256, whose length no short one has.
-    values = [F.when(F.length(text) >= 32, F.unhex(F.sha2(text, 256))).otherwise(text) for text in texts]
+    values = [value_identity(name) for name in rows.columns]
     numbered = materialize(rows.select(F.monotonically_increasing_id().alias("row"), F.array(*values).alias("values")))
     cells = spread(numbered).selectExpr("row", "posexplode(values) AS (place, value)")
     cells = cells.selectExpr("row", "place", "struct(value) AS value")

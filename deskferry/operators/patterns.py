@@ -126,3 +126,24 @@ def frequent_sets(holdings: DataFrame, min_count: int) -> DataFrame:
     """
     events = holdings.selectExpr("holder AS sequence", "0 AS group", "item").distinct()
     return frequent_sequences(events, ["item"], min_count).selectExpr("pattern AS items", "support", "exact_support")
+
+
+def association_rules(sets: DataFrame, holders: int, min_confidence: Fraction) -> DataFrame:
+    """The rules 'whoever has the ``given`` items has the ``implied`` one' that the frequent sets of the holders bear out.
+
+    ``support`` counts the holders that follow a rule and ``exceptions`` those that break it. Its
+    ``confidence`` is the share that follow, and ``lift`` that share over the implied item's share of all holders.
+    """
+    part, whole = min_confidence.as_integer_ratio()
+    supports = materialize(sets.select("items", "support"))
+    rules = supports.where("size(items) > 1").selectExpr("*", "explode(items) AS implied")
+    rules = rules.selectExpr("*", "array_remove(items, implied) AS given", "array(implied) AS alone")
+    lookups = {side: supports.toDF(side, f"{side}_support") for side in ("given", "alone")}
+    return lookup_join(rules, "items", lookups).where(f"support * {whole} >= {part} * given_support").selectExpr(
+        "given",
+        "implied",
+        "support",
+        "given_support - support AS exceptions",
+        "support / given_support AS confidence",
+        f"support / given_support / (alone_support / {holders:d}) AS lift",
+    )

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrameWriter
 
 from deskferry.audits.profiles import close_time_quantiles, key_cardinalities, review_sample
 from deskferry.changes.jobs import job_status_history
+from deskferry.identity.pairing import match_similar_projects
 from deskferry.learning.jobs import suggest_assignee
+from deskferry.mining.lifecycles import closing_curves
 from deskferry.plans.jobs import migrate_issues
 from deskferry.plans.run import migrate_all
 from deskferry.plans.threads import migration_waves
+from deskferry.trees.bounds import parents_from_bounds
 from deskferry.trees.jobs import nested_set
 from tests.helpers import AS_IF_LARGE, settings
 
@@ -58,7 +61,9 @@ def test_the_migration_has_no_operator_that_fails_at_scale(migration):
     assert_scales(migration)
 
 
-@pytest.mark.parametrize("job", [nested_set, job_status_history, migration_waves])
+@pytest.mark.parametrize(
+    "job", [nested_set, job_status_history, migration_waves, parents_from_bounds, closing_curves, match_similar_projects]
+)
 def test_neither_have_the_jobs_that_need_an_order(spark, awkward, job):
     assert_scales(operators_of(spark, job, awkward))
 
