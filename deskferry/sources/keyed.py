@@ -1,17 +1,24 @@
 """Keyed tables in which a batch costs what it touches, however large and old the table is.
 
 Rows are filed by *range*, such as a block of consecutive ids. A batch reads only the ranges that its
-keys fall into and stores only the rows that it changes, as ``NAME/batch=N/_range=R``. A range that
-has gathered a few such parts is folded into one by the next batch that touches it. With its rows,
+keys fall into and stores only the rows that it changes, as ``NAME/batch=N/_range=R``. With its rows,
 each batch stores the list of the parts that are current, so no batch has to look at the others.
+
+When a range has gathered a few parts, the next batch that touches it folds the small ones into its
+own. A part is folded only once the newer ones together have as many rows. So ``n`` like batches write
+each changed row about ``log2(n)`` times at most, and a large old part stays until that many rows have changed.
+
+A process removes the parts that it wrote itself one batch after they were folded. Those that an
+earlier process wrote stay; ``replaced_parts`` lists them.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +37,14 @@ MAX_RANGES = 2**16
 
 _PARTS_FILE = "_parts.json"
 
-# Per range, the batches that hold its current parts, oldest first.
-Parts = dict[int, list[int]]
+
+class Part(NamedTuple):
+    batch: int
+    rows: int
+
+
+# Per range, its current parts, oldest first.
+Parts = dict[int, list[Part]]
 
 
 def id_range(column: str) -> str:
@@ -55,7 +68,8 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     range_of: str = "0"
-    max_parts: int = 4
+    parts_before_folding: int = 4
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     @cached_property
     def _batches(self) -> NumberedParts:
@@ -73,11 +87,14 @@ class KeyedTable:
     def _parts_before(self, batch_id: int) -> Parts:
         if batch_id == 0:
             return {}
-        return dict(json.loads(self.store.folder.read_text(f"{self._batches.part(batch_id - 1)}/{_PARTS_FILE}")))
+        listed = json.loads(self.store.folder.read_text(f"{self._batches.part(batch_id - 1)}/{_PARTS_FILE}"))
+        return {at: [Part(*part) for part in own] for at, own in listed}
+
+    def _folders(self, parts: Parts, ranges: Iterable[int], ages: slice = slice(None)) -> list[str]:
+        return [f"{self._batches.part(part.batch)}/_range={at}" for at in ranges for part in parts.get(at, [])[ages]]
 
     def _read_parts(self, parts: Parts, ranges: Iterable[int], ages: slice = slice(None)) -> DataFrame:
-        names = [f"{self._batches.part(batch)}/_range={at}" for at in ranges for batch in parts.get(at, [])[ages]]
-        spark, schema = self.store.spark, self._batches.schema
+        names, spark, schema = self._folders(parts, ranges, ages), self.store.spark, self._batches.schema
         if not names:
             return empty_table(spark, schema)
         return spark.read.schema(schema).parquet(*map(self.store.folder.path, names))
@@ -107,31 +124,59 @@ class KeyedTable:
         versions = self._matching(batch_id, rows, keys or self.keys)
         return pick_per_key(versions, self.keys, ["_batch"]).select(*self.schema.names)
 
+    def _due(self, parts: list[Part]) -> list[Part]:
+        """Those of a range's parts that the next batch to touch it folds."""
+        due, newer_rows = [], 0
+        if len(parts) >= self.parts_before_folding:
+            for age in reversed(range(len(parts))):
+                due = parts[age:] if parts[age].rows <= newer_rows else due
+                newer_rows += parts[age].rows
+        return due
+
+    def _write(self, rows: DataFrame, staged: str) -> dict[int, int]:
+        """File the rows under a subfolder, and return their number in each range."""
+        path = self.store.folder.path(staged)
+        filed = rows.selectExpr("*", f"{self._range} AS _range").hint("rebalance", "_range")
+        filed.write.partitionBy("_range").parquet(path)
+        return dict(self.store.spark.read.schema(filed.schema).parquet(path).groupBy("_range").count().collect())
+
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert the rows, one per key, or replace those that have their keys."""
         if self._batches.has(batch_id):
             return
-        folder, parts = self.store.folder, self._parts_before(batch_id)
-        rows, folded = rows.selectExpr(*self.schema.names, f"{batch_id}L AS _batch"), set()
-        if full := {at for at, batches in parts.items() if len(batches) >= self.max_parts}:
-            rows, seen = measured(checkpoint, rows, ranges=f"collect_set({self._range})")
-            folded = full.intersection(seen["ranges"])
-            rows = pick_per_key(rows.union(self._read_parts(parts, folded)), self.keys, ["_batch"])
+        folder, before = self.store.folder, self._parts_before(batch_id)
+        rows, folded = rows.selectExpr(*self.schema.names, f"{batch_id}L AS _batch"), {}
+        if any(map(self._due, before.values())):
+            rows, seen = measured(materialize, rows, ranges=f"collect_set({self._range})")
+            folded = {at: self._due(before.get(at, [])) for at in seen["ranges"]}
+            rows = pick_per_key(rows.union(self._read_parts(folded, folded)), self.keys, ["_batch"])
         staged = self.store.unfinished(self.name)
-        filed = rows.selectExpr("*", f"{self._range} AS _range").hint("rebalance", "_range")
-        filed.write.partitionBy("_range").parquet(folder.path(staged))
-        for at in (int(name.removeprefix("_range=")) for name in folder.children(staged) if name.startswith("_range=")):
-            parts[at] = [batch_id] if at in folded else [*parts.get(at, []), batch_id]
-        folder.write_text(f"{staged}/{_PARTS_FILE}", json.dumps(sorted(parts.items())))
+        changed = {
+            at: [*(part for part in before.get(at, []) if part not in folded.get(at, [])), Part(batch_id, count)]
+            for at, count in self._write(rows, staged).items()
+        }
+        folder.write_text(f"{staged}/{_PARTS_FILE}", json.dumps(sorted((before | changed).items())))
         self.store.publish(staged, self._batches.part(batch_id))
+        # This batch may yet be repeated, and would then read the parts that it found.
+        for name in self._written.difference(self._folders(before, before)):
+            folder.delete(name)
+            self._written.remove(name)
+        self._written.update(self._folders(changed, changed, slice(-1, None)))
+
+    def replaced_parts(self) -> list[str]:
+        """The paths of the parts that no batch will read again, which are safe to take away."""
+        last, folder = max(self.next_batch() - 1, 0), self.store.folder
+        needed, batches = self._parts_before(last), map(self._batches.part, self._batches.numbers(before=last))
+        stored = {f"{batch}/{name}" for batch in batches for name in folder.children(batch) if name.startswith("_range=")}
+        return sorted(map(folder.path, stored.difference(self._folders(needed, needed))))
 
     def insert_new(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the distinct rows whose keys no earlier batch had, and return them."""
         rows = rows.select(*self.schema.names)
         known = self._matching(batch_id, rows, self.keys)
         self.upsert(batch_id, rows.distinct().join(known, list(self.keys), "left_anti"))
-        written = [at for at, batches in self._parts_before(batch_id + 1).items() if batch_id in batches]
-        stored = self._read_parts(dict.fromkeys(written, [batch_id]), written)
+        parts = self._parts_before(batch_id + 1)
+        stored = self._read_parts(parts, [at for at, own in parts.items() if own[-1].batch == batch_id], slice(-1, None))
         return stored.where(f"_batch = {batch_id}").drop("_batch")
 
     def winners(self, batch_id: int, rows: DataFrame, order_by: Sequence[str], last: bool = True) -> DataFrame:

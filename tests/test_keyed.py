@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from deskferry.sources.keyed import RANGE_BITS, KeyedTable, id_range
@@ -48,3 +51,29 @@ def test_only_rows_with_new_keys_are_inserted_and_returned(spark, counts):
         assert_rows(counts.insert_new(batch_id, batch), [(batch_id, batch_id)])
     assert_rows(counts.insert_new(5, frame(spark, COLUMNS, [])), [])
     assert_rows(counts.read(), [(n, n) for n in range(5)])
+
+
+def rows_below(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_small_batches_that_touch_every_range_do_not_copy_the_table(spark, counts, tmp_path):
+    keys = f"shiftleft(id % 4, {RANGE_BITS}) + id DIV 4 AS key"
+    counts.upsert(0, spark.range(4000).selectExpr(keys, "0L AS n"))
+    written = 0
+    for batch_id in range(1, 51):
+        counts.upsert(batch_id, spark.range(4 * batch_id, 4 * batch_id + 4, 1, 1).selectExpr(keys, "1L AS n"))
+        written += rows_below(tmp_path / f"counts/batch={batch_id}")
+        assert rows_below(tmp_path) <= 4000 + 2 * 4 * batch_id
+    assert written <= 4 * 200
+    assert_rows(counts.read().groupBy("n").count(), [(0, 3800), (1, 200)])
+
+
+def test_a_restarted_table_loses_nothing_and_removes_no_part_of_the_earlier_process(spark, counts, tmp_path):
+    for batch_id in range(4):
+        counts.add(batch_id, frame(spark, COLUMNS, [(1, 1)]))
+    restarted = replace(counts)
+    for batch_id in (3, 4, 5, 5):
+        restarted.add(batch_id, frame(spark, COLUMNS, [(1, 1)]))
+    assert_rows(restarted.read(), [(1, 6)])
+    assert restarted.replaced_parts() == [f"{tmp_path}/counts/batch={n}/_range=0" for n in range(4)]
