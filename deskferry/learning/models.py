@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.operators.aggregates import with_group_totals
-from deskferry.operators.joins import lookup_join, salted_join
+from deskferry.operators.joins import broadcast_threshold, fits_broadcast, lookup_join, salted_join
 from deskferry.scratch import materialize, measured
 
 # Log-probabilities are added up as whole multiples of this unit, so the order of adding doesn't matter.
 _UNIT = 2.0**-20
 # Certainty is told apart in this many steps, each of which leaves about a third less doubt.
 _SURENESS_STEPS = 40
+# A row of weights takes at most this much room.
+_WEIGHT_BYTES = 48
 
 
 def _longs(values: list[int]) -> Column:
@@ -32,6 +35,20 @@ def _words(rows: DataFrame, *kept: str) -> DataFrame:
     return words.withColumn("word", F.xxhash64("word"))
 
 
+def _split_by_use(weights: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The weights of the rarer words, and those of as many of the most used ones as a broadcast holds, if any."""
+    room = broadcast_threshold(weights.sparkSession) // _WEIGHT_BYTES
+    if room <= 0 or fits_broadcast(weights):
+        return weights.drop("uses"), None
+    # Eight grades for each doubling of the uses make a few hundred at most.
+    graded = with_group_totals(weights, "candidate", ["word"], ["int(8 * log2(sum(uses))) AS grade"]).drop("uses")
+    graded = materialize(graded)
+    sizes = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+    fitting = [grade for (grade, _), rows in zip(sizes, accumulate(rows for _, rows in sizes)) if rows <= room]
+    is_common = F.col("grade").isin(fitting)
+    return graded.where(~is_common).drop("grade"), materialize(graded.where(is_common).drop("grade").repartition(1))
+
+
 @dataclass(frozen=True)
 class WordClassifier:
     """Naive Bayes over a column of ``words``, with any number of words and labels.
@@ -40,9 +57,13 @@ class WordClassifier:
     the label's words plus the vocabulary. So only pairs that were seen need a ``weight``. The
     empty word carries each label's prior and the ``cost`` that any known word has under it. One
     more row per word, without a ``candidate`` label, counts a text's known words.
+
+    If the weights are too many to broadcast, those of the most used words are kept apart as ``common``.
+    These are broadcast and summed where a text lies, so that only its rare words are shuffled.
     """
 
     weights: DataFrame
+    common: DataFrame | None = None
 
     @classmethod
     def fit(cls, train: DataFrame) -> WordClassifier:
@@ -55,16 +76,23 @@ class WordClassifier:
             F.expr(f"sum(IF({is_prior}, count, 0)) AS examples"), F.expr(f"sum(IF({is_prior}, 0, count)) AS uses")
         )
         priors = sizes.withColumn("known", vocabulary.selectExpr("count(1)").scalar()).selectExpr(
-            "xxhash64('')", "label", _log("examples"), _log("greatest(uses + known, 1)")
+            "xxhash64('')", "label", _log("examples"), _log("greatest(uses + known, 1)"), "examples"
         )
-        weights = priors.union(seen.selectExpr("word", "label", _log("count + 1"), "0L"))
-        weights = weights.union(vocabulary.selectExpr("word", "NULL", "1L", "0L"))
-        return cls(materialize(weights.toDF("word", "candidate", "weight", "cost")))
+        weights = priors.union(seen.selectExpr("word", "label", _log("count + 1"), "0L", "count"))
+        weights = weights.union(vocabulary.selectExpr("word", "NULL", "1L", "0L", "0L"))
+        return cls(*_split_by_use(materialize(weights.toDF("word", "candidate", "weight", "cost", "uses"))))
+
+    def _weigh(self, words: DataFrame, row_id: str) -> DataFrame:
+        if self.common is None:
+            return lookup_join(words, row_id, {"word": self.weights}, "left")
+        common = F.broadcast(self.common)
+        rare = materialize(words.join(common, "word", "left_anti"))
+        return words.join(common, "word").unionByName(lookup_join(rare, row_id, {"word": self.weights}, "left"))
 
     def predict(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Replace ``words`` by ``predicted_id`` and its ``sureness``; both are null if nothing was learned."""
         kept = [name for name in rows.columns if name != "words"]
-        weighed = lookup_join(_words(rows, *kept), row_id, {"word": self.weights}, "left")
+        weighed = self._weigh(_words(rows, *kept), row_id)
         summed = weighed.groupBy(*kept, "candidate").agg(F.expr("sum(weight) AS weight"), F.expr("sum(cost) AS cost"))
         of_row = f"OVER (PARTITION BY `{row_id}`)"
         known_words = f"coalesce(max(IF(candidate IS NULL, weight, NULL)) {of_row}, 0)"

@@ -34,7 +34,8 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The bytes that the session allows a broadcast table; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
@@ -47,7 +48,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     never fit, since well-compressed files say nothing about their size in memory.
     """
     size = stored_size(table)
-    return size is not None and size <= _broadcast_threshold(table.sparkSession)
+    return size is not None and size <= broadcast_threshold(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def salted_join(
     would fill much of a task, and their rows are salted by ``row_id``.
     """
     size = stored_size(rows) if row_count is None else row_count * ROW_BYTES
-    few = size is not None and size <= _broadcast_threshold(rows.sparkSession)
+    few = size is not None and size <= broadcast_threshold(rows.sparkSession)
     hot = {} if few else _hot_keys(rows, [key])
     return _join_tiles(rows, row_id, other, key, hot.get(key), how)
 

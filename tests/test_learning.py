@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from deskferry.learning.jobs import estimate_close_time, predict_query_type, predict_severity, suggest_assignee
+from deskferry.learning.models import WordClassifier
 from deskferry.specs import spec_sql
 from tests.desks import small_desk
 from tests.helpers import (
@@ -110,6 +111,16 @@ def test_a_model_too_large_to_broadcast_predicts_the_same(spark, awkward):
         assert_rows(shuffled, broadcast)
 
 
+def test_of_a_large_model_the_common_words_are_still_broadcast(spark):
+    words = "array('please', 'kind' || id % 3, 'rare' || id DIV 2) AS words"
+    rows = spark.range(20_000).selectExpr("id", "id % 9 AS label", words)
+    whole = WordClassifier.fit(rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        split = WordClassifier.fit(rows)
+        assert whole.common is None and split.common.select("word").distinct().count() == 5
+        assert_rows(split.predict(rows, "id"), tuples(whole.predict(rows, "id")))
+
+
 def test_thousands_of_codes_each_get_their_own_close_time(spark, tmp_path):
     jobs = [labelled_job(n, 1 + n // 10 % 2 * 7, None) | {"query_type_id": n // 10} for n in range(30_000)]
     source = write_inputs(tmp_path, job=[job | {"severity_id": None} for job in jobs])
