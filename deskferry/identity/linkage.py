@@ -20,10 +20,10 @@ from deskferry.functions.text import match_key
 from deskferry.identity.names import tidy_names
 from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.components import connected_components, star_edges
-from deskferry.operators.joins import fan_out_join, lookup_join, salted_join
+from deskferry.operators.joins import fan_out_join, lookup_join, salted_join, spread
 from deskferry.operators.ordering import Numbered, number_rows
 from deskferry.operators.rows import union_all
-from deskferry.operators.similarity import one_edit_pairs
+from deskferry.operators.similarity import two_edit_pairs
 from deskferry.rules import Rules
 from deskferry.scratch import checkpoint, materialize, measured
 from deskferry.workspace import Where, Workspace
@@ -92,9 +92,9 @@ def candidate_pairs(accounts: DataFrame, work: DataFrame) -> DataFrame:
     """``id`` and ``other_id`` of the pairs worth comparing.
 
     A block is all accounts with one mail address, one login or one sweep, and lastly everybody.
-    Within each block, equal names and names one edit apart are paired, whatever their length.
-    So are all accounts with one address or login. Where many accounts are alike, each is paired
-    with the lowest of them, which connects them all and keeps the pairs linear in the accounts.
+    Within each block, equal names and names up to two edits apart are paired, whatever their length;
+    among everybody, up to one edit. So are all accounts with one address or login. Where many accounts
+    are alike, each is paired with the lowest of them, which connects them all and keeps the pairs linear.
     """
     identified = accounts.unpivot(["id", "name"], ["mail", "login"], "kind", "value").where("value IS NOT NULL")
     blocks = [
@@ -104,7 +104,11 @@ def candidate_pairs(accounts: DataFrame, work: DataFrame) -> DataFrame:
     ]
     named = union_all(blocks).where("name IS NOT NULL")
     spellings = materialize(named.groupBy("block", "name").agg(F.min("id")).toDF("block", "text", "id"))
-    near = one_edit_pairs(spellings, within="block").selectExpr("greatest(id, other_id)", "least(id, other_id)")
+    # Each name is searched for once, however many blocks it is in.
+    similar = materialize(two_edit_pairs(spread(materialize(spellings.select("text").distinct()))))
+    tried = fan_out_join(similar, spellings, "text", "block").where("edits = 1 OR block != 0")
+    met = tried.join(spellings.toDF("block", "other_text", "other_id"), ["block", "other_text"])
+    near = met.selectExpr("greatest(id, other_id)", "least(id, other_id)")
     equal = star_edges(named, ["block", "name"]).union(star_edges(identified, ["kind", "value"]))
     return equal.toDF("id", "other_id").union(near).distinct()
 

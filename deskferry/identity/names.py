@@ -13,9 +13,9 @@ from deskferry.workspace import Where, Workspace
 
 # Words with which a family name can begin.
 PARTICLES = "al|bin|da|de|del|della|den|der|di|dos|du|el|ibn|la|le|ten|ter|van|von|zu"
-# Forms of address before a name, and distinctions after it.
-TITLES = "Dr|Miss|Mr|Mrs|Ms|Mx|Prof"
-SUFFIXES = "Jr|Sr|II|III|IV|PhD|MD"
+# Forms of address before a name, and distinctions after it, in any case. But Ii and Md are names.
+TITLES = "(?i:Dr|Miss|Mr|Mrs|Ms|Mx|Prof)"
+SUFFIXES = r"(?!(?:Ii|Md)\b)(?i:Jr|Sr|II|III|IV|PhD|MD)"
 # A remark stands in brackets, or runs to the end from a lone dash, one of these phrases or a suffix.
 REMARK = (
     r" ?[(\[][^)\]]*+[)\]]*"
@@ -54,8 +54,8 @@ def _spelling_rules() -> list[Rewrite]:
         _replacing("glued_words", r"\A([^ ]*\p{Ll}{3})(\p{Lu}\p{Ll}+)\z", "$1 $2"),
         # ANN LEE and ann lee
         Rewrite("case", lambda text: text.rlike(r"\p{Lu}") != text.rlike(r"\p{Ll}"), _capitalized),
-        # Lee A.B. and Lee A B
-        _replacing("initials_last", r"\A([^.]{2,}?) ((?:\p{Lu}\.[ -]?){1,4}|\p{Lu}(?: \p{Lu}){1,3})\z", "$2 $1"),
+        # Lee A.B., Lee A B and Lee A
+        _replacing("initials_last", r"\A([^.]{2,}?) ((?:\p{Lu}\.[ -]?){1,4}|\p{Lu}(?: \p{Lu}){0,3})\z", "$2 $1"),
         # A B Lee
         _replacing("initials", r"(?<![^ ])(\p{Lu})(?= )", "$1."),
         # A.Lee

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 # Texts are worked on in pieces of this many code points, so a long one isn't copied once per code point.
 PIECE = 64
+# The search for two edits varies this many leading code points. Texts of any length are found and compared whole.
+VARIED = 24
 
 
-def _variants(texts: DataFrame, within: str) -> DataFrame:
+def _variants(texts: DataFrame) -> DataFrame:
     """Per ``id`` and piece, a hash of the whole text (``gap`` 0) and of the text without each place in the piece."""
     starts = texts.selectExpr("*", f"explode(sequence(0, length(text), {PIECE})) AS start")
     # A piece has one code point to spare, which moves up when another is left out.
     pieces = starts.selectExpr(
         "id",
-        f"xxhash64({within}, left(text, start)) AS before",
+        "xxhash64(left(text, start)) AS before",
         f"substr(text, start + 1, {PIECE + 1}) AS piece",
         f"xxhash64(substr(text, start + {PIECE + 1})) AS after_whole",
         f"xxhash64(substr(text, start + {PIECE + 2})) AS after_gap",
@@ -26,18 +28,17 @@ def _variants(texts: DataFrame, within: str) -> DataFrame:
     return gaps.selectExpr(f"IF(gap = 0, {whole}, {shortened}) AS variant", "id", "gap")
 
 
-def one_edit_pairs(texts: DataFrame, within: str = "0") -> DataFrame:
+def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """Every pair of texts that differ by inserting, deleting or replacing one code point, once.
 
     The input has distinct values of ``id`` and of ``text``. The result has ``id`` and ``text`` of
-    the one, and ``other_id`` and ``other_text`` of the other. With ``within``, only rows that agree
-    in that column are paired, and an id and its text may occur under several of its values.
+    the one, and ``other_id`` and ``other_text`` of the other.
 
     Each text is hashed whole and with each code point left out. Two texts are one edit apart
     just if they agree with the same place left out, or one agrees whole with a shortened other.
     So the join misses nothing and, but for hash collisions, proposes only true pairs.
     """
-    variants = _variants(texts, within)
+    variants = _variants(texts)
     # The planner doesn't see how much the explode adds, and might otherwise broadcast it.
     met = variants.alias("one").join(variants.alias("other").hint("merge"), "variant")
     proposed = met.where("(one.gap = other.gap AND one.id < other.id) OR (one.gap = 0 AND other.gap > 0)")
@@ -45,3 +46,21 @@ def one_edit_pairs(texts: DataFrame, within: str = "0") -> DataFrame:
     spellings = texts.select("id", "text").distinct()
     named = proposed.distinct().join(spellings, "id").join(spellings.toDF("other_id", "other_text"), "other_id")
     return named.where(F.levenshtein("text", "other_text", 1) == 1)
+
+
+def two_edit_pairs(texts: DataFrame) -> DataFrame:
+    """Every pair of distinct values of ``text`` that are at most two edits apart, once: with ``other_text`` and ``edits``.
+
+    Such texts become equal when each loses at most two code points. They then still agree if two of
+    the first ``VARIED`` places are left out of each and all later ones too, so those variants are joined.
+    """
+    named = texts.selectExpr("text", "xxhash64(text) AS id")
+    heads = named.selectExpr("id", f"left(text, {VARIED}) AS head", f"least(length(text) + 2, {VARIED}) AS places")
+    firsts = heads.selectExpr("*", "explode(sequence(1, places - 1)) AS first")
+    shortened = firsts.selectExpr("id", "overlay(head, '', first, 1) AS head", "first", "places")
+    seconds = shortened.selectExpr("id", "head", "explode(sequence(first, places - 1)) AS second")
+    variants = seconds.selectExpr("xxhash64(overlay(head, '', second, 1)) AS variant", "id")
+    met = variants.join(variants.toDF("variant", "other_id").hint("merge"), "variant").where("id < other_id")
+    proposed = met.select("id", "other_id").distinct().join(named, "id")
+    compared = proposed.join(named.toDF("other_text", "other_id"), "other_id")
+    return compared.selectExpr("text", "other_text", "levenshtein(text, other_text, 2) AS edits").where("edits > 0")

@@ -10,7 +10,7 @@ import pytest
 from deskferry.operators.ancestry import trace
 from deskferry.operators.components import connected_components
 from deskferry.operators.hierarchy import build_hierarchy, link_parents, nested_set
-from deskferry.operators.similarity import PIECE, one_edit_pairs
+from deskferry.operators.similarity import PIECE, VARIED, one_edit_pairs, two_edit_pairs
 from deskferry.scratch import materialize
 from tests.helpers import EAGER_TO_SPLIT, assert_rows, executed_plan, frame, largest_partition_share, settings
 
@@ -136,3 +136,19 @@ def test_near_matches_equal_comparing_every_pair(spark, before, after):
     found = one_edit_pairs(frame(spark, "id long, text string", list(enumerate(texts))))
     expected = [pair for pair in itertools.combinations(texts, 2) if one_edit_apart(*pair)]
     assert_rows(found.selectExpr("least(text, other_text)", "greatest(text, other_text)"), expected)
+
+
+def test_two_edits_are_found_anywhere_in_short_and_long_texts(spark):
+    chance, texts = random.Random(0), {""}
+    for size in (1, 3, 9, VARIED - 2, VARIED, VARIED + 1, 3 * VARIED):
+        family = ["".join(chance.choices("abc😀", k=size))]
+        for _ in range(40):
+            text = chance.choice(family)
+            at = chance.randrange(len(text) + 1)
+            family.append(text[:at] + chance.choice(["", "a", "😀"]) + text[at + chance.randrange(2) :])
+        texts.update(family)
+    given = frame(spark, "text string", [(text,) for text in texts])
+    every_pair = given.crossJoin(given.toDF("other_text")).where("text < other_text")
+    expected = every_pair.selectExpr("*", "levenshtein(text, other_text) AS edits").where("edits <= 2")
+    found = two_edit_pairs(given).selectExpr("least(text, other_text)", "greatest(text, other_text)", "edits")
+    assert_rows(found, [tuple(row) for row in expected.collect()])

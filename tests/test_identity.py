@@ -6,6 +6,8 @@ import itertools
 import random
 from collections import defaultdict
 
+import pytest
+
 from deskferry import Setup
 from deskferry.identity.duplicates import similar_people
 from deskferry.identity.linkage import link_people_learned
@@ -39,6 +41,11 @@ REPAIRS = {
     "(old) Ann Lee": ("Ann", "Lee", "old"),
     "[old] Oak Jr., Tom (left": ("Tom", "Oak", "old; Jr.; left"),
     "Lee A B": ("A. B.", "Lee", None),
+    "Lee A": ("A.", "Lee", None),
+    "DR. ANN LEE": ("Ann", "Lee", None),
+    "dr ann lee": ("Ann", "Lee", None),
+    "ANN LEE JR": ("Ann", "Lee", "JR"),
+    "Nao Ii": ("Nao", "Ii", None),
     "van der Dam": ("", "van der Dam", None),
     "Al Holt": ("Al", "Holt", None),
     "J.Holt": ("J.", "Holt", None),
@@ -107,9 +114,10 @@ def test_second_accounts_are_linked_and_strangers_are_not(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "output/account_links.parquet")).count() == len(found) + 1
 
 
-def test_short_near_names_are_linked_behind_a_stranger_and_by_any_shared_sweep(spark, tmp_path):
+@pytest.mark.parametrize("spellings", [("Ann Lee", "Anne Lee"), ("john smith", "jon smyth")])
+def test_short_near_names_are_linked_behind_a_stranger_and_by_any_shared_sweep(spark, tmp_path, spellings):
     crowd = [(100 + n, *account[1:]) for n, account in enumerate(population(random.Random(1)))]
-    names = ["Bo Stranger", "Ann Lee", "Anne Lee"]
+    names = ["Bo Stranger", *spellings]
     accounts = [(n, f"login{n}", name, "office@college.example") for n, name in enumerate(names, 1)]
     # Each of the two works mostly in a sweep of their own, and once in sweep 900.
     work = [(2, 901), (2, 901), (2, 900), (3, 902), (3, 902), (3, 900), *((n, n % 50) for n, *_ in crowd)]
