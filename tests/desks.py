@@ -142,7 +142,13 @@ def _awkward_changes(chance: random.Random, jobs: list[tuple], fields) -> list[t
         changed_at = datetime(2025, 3, 9) + timedelta(minutes=25 * chance.randint(0, 20), microseconds=change_id % 2)
         op = chance.choice(["insert", "update", "update", "update", "delete", "DELETE"])
         changes.append((change_id, job_id, changed_at, op, *(job[1:] if change_id % 5 == 0 else fields())))
-    return changes + chance.choices(changes, k=40)
+    # Six more jobs take one path through the statuses, and lose their query type on the way.
+    routine = [
+        (1000 + 3 * n + step, job[0], datetime(2025, 3, 10), "update", *job[1:3], None, job[4], status, *job[6:])
+        for n, job in enumerate(jobs[70:76])
+        for step, status in enumerate([2, 6, 2])
+    ]
+    return changes + chance.choices(changes, k=40) + routine
 
 
 def awkward_tree(chance: random.Random) -> list[tuple]:

@@ -61,13 +61,16 @@ def test_the_migration_has_no_operator_that_fails_at_scale(migration):
     assert_scales(migration)
 
 
-@pytest.mark.parametrize(
-    "job", [nested_set, job_status_history, migration_waves, parents_from_bounds, closing_curves, match_similar_projects]
-)
+@pytest.mark.parametrize("job", [nested_set, job_status_history, migration_waves, parents_from_bounds, closing_curves])
 def test_neither_have_the_jobs_that_need_an_order(spark, awkward, job):
     assert_scales(operators_of(spark, job, awkward))
 
 
+def test_similar_names_are_found_by_equi_joins_alone(spark, awkward):
+    names = {operator.split()[0] for operator in operators_of(spark, match_similar_projects, awkward)}
+    assert not names & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "Window"}
+
+
 @pytest.mark.parametrize("job", [review_sample, suggest_assignee])
 def test_a_top_list_per_group_is_cut_before_the_shuffle(spark, awkward, job):
     limits = [operator for operator in operators_of(spark, job, awkward) if operator.startswith("WindowGroupLimit")]
