@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,6 +19,8 @@ SLICE_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -53,6 +56,35 @@ class Texts(NamedTuple):
         cuts = [*np.flatnonzero(run_starts(self.offsets[:-1] // limit)).tolist(), self.size]
         return (slice(start, stop) for start, stop in pairwise(cuts))
 
+    def chunks(self, limit: int = SLICE_BYTES, overlap: int | None = None) -> Iterator[tuple[slice, Texts, int]]:
+        """Rows, their texts and 0; but a text beyond the limit comes alone and in parts, each with its place in it.
+
+        Parts end between words. With an ``overlap``, one starts every ``limit`` bytes and reaches so far into the next.
+        """
+        for rows in self.slices(limit):
+            last = slice(rows.stop - 1, rows.stop)
+            data = self.rows(last).data
+            if len(data) <= limit:
+                yield rows, self.rows(rows), 0
+                continue
+            if rows.start < last.start:
+                yield slice(rows.start, last.start), self.rows(slice(rows.start, last.start)), 0
+            if overlap is None:
+                spans = between_words(data.data, limit)
+            else:
+                spans = ((start, start + limit + overlap) for start in range(0, len(data), limit))
+            for start, end in spans:
+                yield last, Texts(data[start:end], np.array([0, len(data[start:end])])), start
+
+
+def between_words(text: bytes | memoryview, limit: int) -> Iterator[tuple[int, int]]:
+    """The starts and ends of parts that each run to the first ASCII white space after ``limit`` bytes."""
+    start = 0
+    while gap := _WHITE_SPACE.search(text, start + limit):
+        yield start, gap.start()
+        start = gap.start()
+    yield start, len(text)
+
 
 def return_memory() -> None:
     """Hand freed memory back. The allocators would keep it, and workers live on from one job to the next."""

@@ -7,7 +7,8 @@ exact; beyond that its relative error is about ``1 / sqrt(k)``.
 
 Words lie between ASCII white space, and A to Z are lower-cased. Odd input: a text with fewer words
 than a shingle is one shingle, and a null text, or one without words, has the empty sketch. Texts
-are used whole. Each row stands alone, so repeated rows give repeated results and no rows give none.
+are used whole, long ones a part at a time. Each row stands alone, so repeated rows give repeated
+results and no rows give none. Other columns are never read, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,16 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.llm.arrays import Texts, Words, offsets_of, ranges, run_starts, span_hashes, utf8
+from deskferry.llm.arrays import SLICE_BYTES, Texts, Words, offsets_of, ranges, run_starts, span_hashes, utf8
 from deskferry.llm.expressions import let
+from deskferry.operators.joins import task_count
 
 # Hashes are uniform between 0 and this value.
 HIGHEST_HASH = 2**63 - 1
 
 
-def _lowest_hashes(texts: Texts, size: int, shingle_words: int) -> list[np.ndarray]:
-    data = np.frombuffer(texts.data.tobytes().lower(), np.uint8)
-    words = Words.of(Texts(data, texts.offsets), (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+def _lowest_hashes(words: Words, size: int, shingle_words: int) -> list[np.ndarray]:
     counts = np.diff(words.offsets)
     widths = np.clip(counts, 1, shingle_words)
     shingles = counts - widths + 1
@@ -40,6 +40,24 @@ def _lowest_hashes(texts: Texts, size: int, shingle_words: int) -> list[np.ndarr
     return [own[run_starts(own)][:size].copy() for own in ascending]
 
 
+def sketch_texts(texts: Texts, size: int, shingle_words: int, chunk_bytes: int = SLICE_BYTES) -> list[np.ndarray]:
+    """The sketch of each text. That of a long one is merged from its parts, each led by the last words before it."""
+    sketches, last_words = [], None
+    for _, part, start in texts.chunks(chunk_bytes):
+        data = np.frombuffer(part.data.tobytes().lower(), np.uint8)
+        words = Words.of(Texts(data, part.offsets), (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+        if start:
+            words = Words(np.append(last_words, words.hashes), words.offsets + [0, len(last_words)])
+        found = _lowest_hashes(words, size, shingle_words)
+        if start:
+            # Fewer words than a shingle were a shingle only as long as no more followed.
+            so_far = sketches.pop()[: size if len(last_words) == shingle_words else 0]
+            found = [np.union1d(so_far, found[0])[:size]]
+        sketches += found
+        last_words = words.hashes[-shingle_words:]
+    return sketches
+
+
 @dataclass(frozen=True)
 class BottomK:
     """Column expressions for sketches of one size. Only sketches of the same settings can be compared."""
@@ -52,9 +70,7 @@ class BottomK:
 
         @F.arrow_udf("array<bigint>")
         def sketches(column: pa.Array) -> pa.Array:
-            texts = Texts.of(column)
-            lowest = [own for rows in texts.slices() for own in _lowest_hashes(texts.rows(rows), size, shingle_words)]
-            return pa.array(lowest, pa.list_(pa.int64()))
+            return pa.array(sketch_texts(Texts.of(column), size, shingle_words), pa.list_(pa.int64()))
 
         return sketches(utf8(text))
 
@@ -116,6 +132,27 @@ def compare_texts(rows: DataFrame, text: str, others: Sequence[str], sketcher: B
     return sketched.withColumns(columns)
 
 
+def with_next_text(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the ``next_text`` by ascending id, the first after the last. Text is shuffled once.
+
+    The ids alone are divided into ranges. Each document goes to its range, and the first of a
+    range also goes, as a guest, to the end of the range before. A null id comes first.
+    """
+    rows = documents.selectExpr("doc_id", f"coalesce(doc_id, {-(2**63)}L) AS place", "coalesce(text, '') AS text")
+    tasks = task_count(documents.sparkSession)
+    ranges = rows.select("place").repartitionByRange(8 * tasks, "place").groupBy(F.spark_partition_id())
+    firsts = sorted(first for _, first in ranges.min("place").collect()) or [0]
+    listed = f"array({', '.join(f'{first}L' for first in firsts)})"
+    steps = ", ".join(str(2**power) for power in reversed(range(len(firsts).bit_length())))
+    search = f"aggregate(array({steps}), 0, (low, step) -> IF(get({listed}, low + step) <= place, low + step, low))"
+    visits = rows.selectExpr("*", f"{search} AS own").selectExpr(
+        "*", f"explode(IF({listed}[own] = place, array(0, 1), array(0))) AS guest"
+    )
+    dealt = visits.selectExpr("*", f"pmod(own - guest, {len(firsts)}) AS visited").repartition(tasks, "visited")
+    led = dealt.selectExpr("*", "lead(text) OVER (PARTITION BY visited ORDER BY guest, place, text) AS next_text")
+    return led.where("guest = 0").select("doc_id", "text", "next_text")
+
+
 def merge_parts(parts: DataFrame, key: str, sketcher: BottomK = BottomK()) -> DataFrame:
     """Per ``key``, null included, the merged ``sketch`` of its parts and their ``distinct_shingles``.
 

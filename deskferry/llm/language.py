@@ -8,7 +8,8 @@ which are classified. Their probabilities are averaged, weighted by the letters
 Odd input: a null text, or one without a letter, is ``und`` with the score 0, as is every text if
 there was nothing to learn from. Training ignores such texts and rows with a null ``lang`` or
 ``doc_id``. Equally likely languages go to the first by code point. Each row stands alone, so
-repeated rows give repeated results and no rows give none.
+repeated rows give repeated results and no rows give none. A long text is worked through a part at
+a time. Other columns are never read, whatever their names.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.llm.arrays import Texts, offsets_of, ranges, utf8
+from deskferry.llm.arrays import SLICE_BYTES, Texts, offsets_of, ranges, utf8
 from deskferry.llm.sampling import sample_per_label
 
 UNDETERMINED = "und"
@@ -135,10 +136,10 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: ByteNetwork
 
-    def _identify(self, column: pa.Array) -> pa.Array:
-        texts, votes = Texts.of(column), np.zeros((len(column), len(self.languages)))
-        for rows in texts.slices():
-            windows, owners = _windows(texts.rows(rows))
+    def identify_batch(self, column: pa.Array, chunk_windows: int = SLICE_BYTES // WINDOW_BYTES) -> pa.Array:
+        votes = np.zeros((len(column), len(self.languages)))
+        for rows, texts, _ in Texts.of(column).chunks(chunk_windows * WINDOW_BYTES, overlap=0):
+            windows, owners = _windows(texts)
             letters = np.count_nonzero(_LETTER_BYTES.take(windows), axis=1)
             np.add.at(votes[rows], owners, self.network.probabilities(windows) * letters[:, None])
         scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-9)
@@ -150,7 +151,7 @@ class LanguageModel:
 
         @F.arrow_udf("lang string, score double")
         def language(column: pa.Array) -> pa.Array:
-            return self._identify(column)
+            return self.identify_batch(column)
 
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         return F.when(_has_letter(text), language(utf8(text))).otherwise(unknown) if self.languages else unknown
@@ -161,8 +162,8 @@ def _training_windows(per_text: int, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         texts, owners, chosen = Texts.of(batch["text"]), [], []
         for row in range(texts.size):
-            windows, _ = _windows(texts.rows(slice(row, row + 1)))
-            windows = windows[_LETTER_BYTES[windows].any(axis=1)]
+            parts = (_windows(part)[0] for _, part, _ in texts.rows(slice(row, row + 1)).chunks(overlap=0))
+            windows = np.concatenate([part[_LETTER_BYTES[part].any(axis=1)] for part in parts])
             places = np.linspace(0, len(windows) - 1, min(per_text, len(windows))).astype(int)
             chosen += map(bytes, windows[places])
             owners += [row] * len(places)

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.llm.arrays import offsets_of, return_memory, utf8
+from deskferry.llm.arrays import SLICE_BYTES, between_words, offsets_of, return_memory, utf8
 from deskferry.operators.components import connected_components
 from deskferry.operators.joins import lookup_join, salted_join
 from deskferry.scratch import materialize
@@ -38,12 +38,17 @@ SEED = 42
 PART_SIZE = 1024
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+def fingerprint_text(text: bytes, shingle_words: int, chunk_bytes: int = SLICE_BYTES) -> int:
+    """The votes of a long text are added up part by part, each led by the last words before it."""
+    words, votes, voters = [], 0, 0
+    for start, end in between_words(text, chunk_bytes):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + text[start:end].lower().split()
+        width = shingle_words if voters or end < len(text) else min(shingle_words, len(words))
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(width))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(votes > voters // 2).tobytes(), "little", signed=True)
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -56,7 +61,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return_memory()
-        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+        return pa.array([fingerprint_text(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     return fingerprints(utf8(text))
 

@@ -28,6 +28,11 @@ def prose(chance: random.Random, words: int, syllables: str = "ba ko mi ner sto
     return " ".join("".join(chance.choices(parts, k=chance.randint(1, 3))) for _ in range(words))
 
 
+def texts_of_all_sizes() -> list[str]:
+    chance = random.Random(0)
+    return [*ODD_TEXTS[1:-1], "a" + " " * 500 + "b — c", *(prose(chance, words) for words in (*range(8), 60, 0, 400, 2))]
+
+
 def shingles(text: str | None, width: int) -> list[str]:
     words = WORD.findall(re.sub("[A-Z]", lambda capital: capital[0].lower(), text or ""))
     return [" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))]

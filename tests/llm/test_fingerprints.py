@@ -5,13 +5,23 @@ from __future__ import annotations
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from deskferry.llm.fingerprints import BottomK, as_text, compare_texts, fingerprint_documents, merge_parts
+from deskferry.llm.arrays import Texts
+from deskferry.llm.fingerprints import (
+    BottomK,
+    as_text,
+    compare_texts,
+    fingerprint_documents,
+    merge_parts,
+    sketch_texts,
+    with_next_text,
+)
 from tests.helpers import assert_rows, frame, tuples
 from tests.llm.frames import documents, with_clashing_columns
-from tests.llm.plain import ODD_TEXTS, prose, shingles
+from tests.llm.plain import ODD_TEXTS, prose, shingles, texts_of_all_sizes
 
 
 def true_measures(one: str | None, other: str | None) -> tuple[float, float, int]:
@@ -57,3 +67,14 @@ def test_every_row_gets_a_sketch_and_equal_texts_the_same(spark):
     texts = fingerprint_documents(documents(spark, rows)).groupBy(as_text("sketch").alias("text")).count()
     assert_rows(texts.select(F.length("text"), "count"), [(16, 3), (0, 1)])
     assert fingerprint_documents(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 9, 200])
+def test_texts_in_parts_get_the_sketches_of_whole_ones(chunk_bytes):
+    texts = Texts.of(pa.array(texts_of_all_sizes()))
+    assert list(map(list, sketch_texts(texts, 16, 5, chunk_bytes))) == list(map(list, sketch_texts(texts, 16, 5)))
+
+
+def test_each_document_meets_the_next_and_the_last_the_first(spark):
+    rows = [(7 * n - 99, str(n)) for n in range(300)]
+    assert_rows(with_next_text(documents(spark, rows)), [(*row, str((n + 1) % 300)) for n, row in enumerate(rows)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskferry.llm.language import ByteNetwork, LanguageModel, identify_languages, train_language_model
@@ -81,3 +82,22 @@ def test_with_nothing_learned_all_is_undetermined_and_a_tie_goes_to_the_first(sp
     assert_rows(identify_languages(given, train_language_model(documents(spark, []))), [(1, "und", 0.0)])
     blank = ByteNetwork(*map(np.zeros_like, model.network.parameters()), model.network.reach)
     assert identify_languages(given, LanguageModel(model.languages, blank)).first().lang_pred == "aa"
+
+
+def plain_probabilities(network: ByteNetwork, window: bytes) -> np.ndarray:
+    """One filter and one position at a time."""
+    pooled, embedded = [], network.embedding[list(window.ljust(140))]
+    for weights, reach, bias in zip(network.filters.T, network.reach.T, network.filter_bias):
+        responses = (embedded[start:].ravel()[: reach.sum()] @ weights[reach] for start in range(128))
+        pooled.append(max(max(responses) + bias, 0))
+    odds = np.exp(np.array(pooled, float) @ network.output + network.output_bias)
+    return odds / odds.sum()
+
+
+@pytest.mark.parametrize("chunk_windows", [1, 1000])
+def test_batched_windows_vote_as_a_plain_forward_pass_does(model, chunk_windows):
+    texts = [" ".join(text[:150] for _, text, _ in corpus(seed, 3)) for seed in range(5)]
+    for text, found in zip(texts, model.identify_batch(pa.array(texts), chunk_windows).to_pylist()):
+        windows = [text.encode()[start : start + 128] for start in range(0, len(text.encode()), 128)]
+        votes = sum(plain_probabilities(model.network, own) * len(own.replace(b" ", b"")) for own in windows)
+        assert found == {"lang": model.languages[votes.argmax()], "score": pytest.approx(votes.max() / votes.sum(), 1e-4)}

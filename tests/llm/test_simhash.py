@@ -7,10 +7,16 @@ from itertools import combinations
 
 import pytest
 
-from deskferry.llm.simhash import Ring, drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from deskferry.llm.simhash import (
+    Ring,
+    drop_near_duplicates,
+    fingerprint_text,
+    group_fingerprints,
+    near_duplicate_groups,
+)
 from tests.helpers import assert_rows, frame, largest_partition_share
 from tests.llm.frames import assert_columns_kept, documents
-from tests.llm.plain import ODD_TEXTS, hamming_components, prose, simhash
+from tests.llm.plain import ODD_TEXTS, hamming_components, prose, simhash, texts_of_all_sizes
 
 
 def signed(bits: int) -> int:
@@ -75,3 +81,8 @@ def test_a_third_of_all_rows_with_one_fingerprint_are_shared_between_tasks(spark
 
 def test_no_documents_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 9, 200])
+def test_votes_added_up_in_parts_give_the_fingerprint_of_the_whole(chunk_bytes):
+    assert all(fingerprint_text(text.encode(), 3, chunk_bytes) == signed(simhash(text)) for text in texts_of_all_sizes())
