@@ -13,9 +13,9 @@ from deskferry.scratch import materialize, measured
 def sample_per_label(rows: DataFrame, budget: int) -> DataFrame:
     """Per ``label``, the ``doc_id``s with the lowest hashes, until their ``cost`` reaches an equal share of the budget.
 
-    The last one chosen may exceed that share, and a label within it keeps all of its rows. A
-    repeated id counts once, with its highest label. ``weight`` is the number of rows that each
-    chosen one stands for. Rows are thinned to about twice the budget before they are sorted.
+    The last one chosen may overstep that share, but one that exceeds it alone is never chosen. A label
+    within its share keeps all of its rows. A repeated id counts once, with its highest label. ``weight``
+    is the number of rows that each chosen one stands for. Rows are thinned before they are sorted.
     """
     rows = materialize(rows.groupBy("doc_id").agg(F.expr("max(label) AS label"), F.expr("max(cost) AS cost")))
     totals = rows.groupBy("label").agg(F.expr("sum(cost) AS total"), F.expr("count(1) AS members"))
@@ -24,7 +24,7 @@ def sample_per_label(rows: DataFrame, budget: int) -> DataFrame:
     draw = F.expr("xxhash64(doc_id) / pow(2, 64) + 0.5")
     drawn = lookup_join(rows, "doc_id", {"label": totals}).withColumn("draw", draw)
     # Where single rows are as large as the share, a few dozen are kept so that the label isn't lost by chance.
-    thinned = drawn.where(f"draw * total <= {2 * share} OR draw * members <= 32")
+    thinned = drawn.where(f"draw * total <= {2 * share} OR draw * members <= 32").where(f"cost <= {max(share, 1)}")
     queued = OrderedGroups.of(thinned, ["label"], ["draw", "doc_id"]).with_columns(spent=sum_before("cost"))
     chosen = materialize(queued.rows().where(f"spent < {share}"))
     counted = lookup_join(chosen, "doc_id", {"label": materialize(chosen.groupBy("label").count())})

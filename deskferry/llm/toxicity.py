@@ -13,8 +13,9 @@ the difference of its two log-likelihoods per word, and a logistic curve turns t
 
 Words are runs of letters and digits in lower case. Odd input: a null text is empty, and a text
 without words has the margin 0 and the score 0. Texts are scored whole, and each row alone.
-Labels other than 0 and 1 are ignored, and copies count once in training. Unless both classes have
-an example with words, every text scores 0. An empty table gives no rows.
+Labels other than 0 and 1 are ignored, and equal texts count once in training. Unless both classes have
+an example with words, every text scores 0. A score equal to the threshold is toxic. Other columns
+are never read, whatever their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel
-from deskferry.llm.arrays import Texts, Words, return_memory, scramble
+from deskferry.llm.arrays import Texts, Words, binary_array, return_memory, scramble
 from deskferry.llm.fingerprints import BottomK
 from deskferry.llm.sampling import sample_per_label
 from deskferry.operators.joins import spread
@@ -42,6 +43,7 @@ MIN_DOCUMENT_BYTES = 256
 NEUTRAL_WORDS = 50
 # The count that every word has at the lowest order before any is seen. All unknown words are one word.
 BASE_COUNT = 0.5
+CHUNK_BYTES = 1 << 20
 
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _SCORES = "n_words long, ordinary_log_likelihood double, toxic_log_likelihood double, margin double, score double"
@@ -60,16 +62,20 @@ class _Bigrams(NamedTuple):
     owner: np.ndarray
 
 
-def _bigrams(column: pa.Array) -> Iterator[tuple[slice, _Bigrams]]:
-    for rows in Texts.of(column).slices(1 << 20):
-        texts = Texts.of(pc.utf8_lower(column[rows]))
+def _bigrams(column: pa.Array, chunk_bytes: int | None) -> Iterator[tuple[slice, _Bigrams]]:
+    """The bigrams of one run of rows after the other. With ``chunk_bytes``, a long text comes in several parts."""
+    whole, last_word = Texts.of(column), 0
+    uncut = ((rows, whole.rows(rows), 0) for rows in whole.slices(CHUNK_BYTES))
+    for rows, part, start in whole.chunks(chunk_bytes) if chunk_bytes else uncut:
+        texts = Texts.of(pc.utf8_lower(binary_array(*part).view(pa.string())))
         inside = _WORD_BYTES[texts.data]
         # In UTF-8, these lead bytes begin the punctuation and symbols of Latin-1 and of U+2000 to U+2FFF.
         for lead, length in ((0xC2, 2), (0xE2, 3)):
             inside[np.flatnonzero(texts.data == lead)[:, None] + np.arange(length)] = False
         words = Words.of(texts, inside)
         history = np.concatenate([np.zeros(1, np.uint64), words.hashes])
-        history[words.offsets] = 0
+        history[words.offsets[:-1]] = last_word if start else 0
+        last_word = history[-1]
         hashes = (words.hashes, history[:-1], scramble(history[:-1]) + words.hashes)
         yield rows, _Bigrams(*(hashed.view(np.int64) for hashed in hashes), words.owners())
     return_memory()
@@ -109,12 +115,12 @@ class ToxicityModel:
         freed, kept = totals[:, :1], totals[:, 1:]
         return (self.bigrams.look_up(bigram) + freed * self.words.look_up(word)) / (kept + freed)
 
-    def _assess(self, column: pa.Array) -> pa.Array:
+    def assess_batch(self, column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> pa.Array:
         counts, sums = np.zeros(len(column), np.int64), np.zeros((2, len(column)))
-        for rows, (*hashes, owner) in _bigrams(column):
+        for rows, (*hashes, owner) in _bigrams(column, chunk_bytes):
             size = rows.stop - rows.start
-            counts[rows] = np.bincount(owner, minlength=size)
-            sums[:, rows] = [np.bincount(owner, logs, size) for logs in np.log(self.probabilities(*hashes)).T]
+            counts[rows] += np.bincount(owner, minlength=size)
+            sums[:, rows] += [np.bincount(owner, logs, size) for logs in np.log(self.probabilities(*hashes)).T]
         margins = (sums[1] - sums[0]) / (counts + NEUTRAL_WORDS)
         scores = np.where(counts > 0, _logistic(self.slope * margins + self.intercept), 0.0)
         names = [field.split()[0] for field in _SCORES.split(",")]
@@ -125,7 +131,7 @@ class ToxicityModel:
 
         @F.arrow_udf(_SCORES)
         def toxicity(column: pa.Array) -> pa.Array:
-            return self._assess(column)
+            return self.assess_batch(column)
 
         return toxicity(_readable(text))
 
@@ -137,7 +143,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each bigram once per text that has it, so that a repeated line is no stronger evidence than one."""
     for batch in batches:
-        for rows, found in _bigrams(batch["text"]):
+        for rows, found in _bigrams(batch["text"], None):
             _, first = np.unique(found.bigram + found.owner, return_index=True)
             hashes = {name: getattr(found, name)[first] for name in ("word", "history", "bigram")}
             yield pa.record_batch(hashes | {n: batch[n][rows].take(found.owner[first]) for n in ("label", "aside")})
@@ -206,10 +212,9 @@ def _training_texts(documents: DataFrame, labels: DataFrame, max_training_bytes:
     chosen = sample_per_label(costs.join(known, "doc_id"), max_training_bytes)
     # The budget bounds the chosen ids: there are at most max_training_bytes / MIN_DOCUMENT_BYTES.
     texts = documents.select("doc_id", _readable("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    # Copies and most near copies have the same lowest shingle hash, and one text stands for them all.
-    sketched = texts.withColumn("family", BottomK(size=1).sketch("text"))
-    ranked = sketched.selectExpr("*", "row_number() OVER (PARTITION BY family, label ORDER BY doc_id, text) AS place")
-    return ranked.where("place = 1").selectExpr("text", "label", "weight", "pmod(hash(family), 4) = 0 AS aside")
+    # Most near copies have the same lowest shingle hash, so none is set aside while another is learned from.
+    aside = F.pmod(F.hash(BottomK(size=1).sketch("text")), 4) == 0
+    return texts.select("text", "label", "weight").distinct().withColumn("aside", aside)
 
 
 def train_toxicity_model(
@@ -222,8 +227,9 @@ def train_toxicity_model(
     """Learn from the documents (``doc_id``, ``text``) that have labels (``doc_id``, ``toxic``).
 
     Each class contributes whole documents, chosen by a hash of their id, up to half of
-    ``max_training_bytes``. That bounds the model, which every task gets a copy of. The curve is
-    fitted on a quarter of them, scored by models of the rest; the final models use them all.
+    ``max_training_bytes``, and none that is larger than that by itself. This bounds the model, which
+    every task gets a copy of. The curve is fitted on a quarter of them, scored by models of the
+    rest; the final models use them all.
     """
     texts = materialize(_training_texts(documents, labels, max_training_bytes))
     schema = "word long, history long, bigram long, label int, aside boolean"

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskferry.llm.arrays import scramble
@@ -86,3 +91,49 @@ def test_the_training_sample_keeps_its_bound_and_all_of_a_small_class(spark, eit
     rows = spark.range(20_000).selectExpr("id AS doc_id", "int(id < 30) AS label", "10 AS cost")
     sample = sample_per_label(rows, budget=2000).groupBy("label", "weight").count()
     assert_rows(sample, [(0, 199.7, 100), (1, 1.0, 30)])
+
+
+def bigrams(said: str) -> list[tuple]:
+    return list(pairwise([None, *re.findall(r"\w+", said.lower())]))
+
+
+def divided(counts: list[Counter], label: int) -> dict:
+    """Per n-gram, the count that it frees for the lower order and the count that the label's model keeps."""
+    sizes, parts = [own.total() for own in counts], {}
+    for key, pooled in (counts[0] + counts[1]).items():
+        ratios = [sizes[n] / sizes[1 - n] for n in (0, 1)]
+        own = [max(counts[n][key] - 5 * max(ratios[n], 1) - 4 * ratios[n] * counts[1 - n][key], 0) for n in (0, 1)]
+        parts[key] = min(pooled, 5), pooled - min(pooled, 5) - sum(own) + own[label] * sum(sizes) / sizes[label]
+    return parts
+
+
+def plain_log_likelihood(counts: list[Counter], label: int, said: str) -> float:
+    pairs, words = divided(counts, label), divided([Counter(word for _, word in own) for own in counts], label)
+    all_words, logs = sum(sum(parts) + 0.5 for parts in words.values()) + 0.5, []
+    for history, word in bigrams(said):
+        following = [parts for (before, _), parts in pairs.items() if before == history] or [(1, 0)]
+        backed_off = sum(freed for freed, _ in following) * (sum(words.get(word, ())) + 0.5) / all_words
+        logs.append(math.log((pairs.get((history, word), (0, 0))[1] + backed_off) / sum(map(sum, following))))
+    return sum(logs) / len(logs)
+
+
+def test_likelihoods_are_those_of_a_plain_model_of_every_distinct_text_despite_a_shared_footer(spark):
+    chance = random.Random(3)
+    footer = prose(chance, 100)
+    texts = [f"{text(chance, n % 3 == 0, 0, 20)} {footer}" for n in range(90)]
+    judged = labels(spark, [(n, int(n % 3 == 0)) for n in range(180)])
+    trained = train_toxicity_model(documents(spark, list(enumerate(texts * 2))), judged)
+    counts = [Counter(), Counter()]
+    for n, said in enumerate(texts):
+        counts[n % 3 == 0].update(set(bigrams(said)))
+    unseen = [text(chance, n % 2, n // 4, 30) for n in range(6)]
+    expected = [pytest.approx([plain_log_likelihood(counts, label, said) for label in (0, 1)], 1e-5) for said in unseen]
+    for chunk_bytes in (1, 40, 10_000):
+        found = trained.assess_batch(pa.array(unseen), chunk_bytes).to_pylist()
+        assert [[row["ordinary_log_likelihood"], row["toxic_log_likelihood"]] for row in found] == expected
+
+
+def test_a_score_at_the_threshold_is_toxic(spark, model):
+    given = documents(spark, [(1, "ba ko mi")])
+    score = score_toxicity(given, model).first().score
+    assert [drop_toxic(given, model, threshold).count() for threshold in (score, math.nextafter(score, 1))] == [0, 1]
