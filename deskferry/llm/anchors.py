@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.llm.arrays import Texts, map_batches, run_starts, scramble, span_hashes
+from deskferry.llm.arrays import Texts, map_batches, run_starts, scramble
 from deskferry.operators.joins import task_count
 
 # The anchors of about this much text meet in one bucket.
@@ -79,11 +80,10 @@ def cut_pieces(texts: Texts, length: int) -> Pieces:
     return Pieces(*(column.take(found) for column in columns))
 
 
-def _sliced(batch: pa.RecordBatch, length: int) -> Iterator[tuple[slice, Texts, Pieces]]:
-    whole = Texts.of(batch["data"])
-    for rows in whole.slices():
-        texts = whole.rows(rows)
-        yield rows, texts, cut_pieces(texts, length)
+def _sliced(batch: pa.RecordBatch, length: int) -> Iterator[tuple[slice, Texts, int, Pieces]]:
+    """A long text comes in parts that overlap so that each window lies in just one."""
+    for rows, texts, skipped in Texts.of(batch["data"]).chunks(overlap=length - 1):
+        yield rows, texts, skipped, cut_pieces(texts, length)
 
 
 def _anchor_hashes(texts: Texts, pieces: Pieces) -> np.ndarray:
@@ -103,15 +103,25 @@ def _parcels(buckets: np.ndarray, anchors: np.ndarray, owners: np.ndarray) -> pa
     return pa.record_batch([buckets[starts], *lists], ["bucket", "marks", "owners"])
 
 
+def _anchor_lots(length: int, batch: pa.RecordBatch) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """The anchors of a batch with their owners, for a bounded amount of text at a time."""
+    ids, lot, size = batch["owner"].to_numpy(), [], 0
+    for rows, texts, _, pieces in _sliced(batch, length):
+        lot.append((_anchor_hashes(texts, pieces), ids[rows][pieces.text]))
+        if (size := size + len(texts.data)) >= 2 * BUCKET_TEXT_BYTES:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
 def _send_anchors(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each distinct anchor of a batch to its bucket once, so that a common one floods no bucket.
 
     Anchors that several documents of the batch have also go, with all of these, to a bucket of the batch's own.
     """
-    for batch in (large[rows] for large in batches for rows in Texts.of(large["data"]).slices(2 * BUCKET_TEXT_BYTES)):
-        ids = batch["owner"].to_numpy()
-        found = [(_anchor_hashes(texts, cut), ids[rows][cut.text]) for rows, texts, cut in _sliced(batch, length)]
-        anchors, owners = map(np.concatenate, zip(*found))
+    for lot in (lot for batch in batches for lot in _anchor_lots(length, batch)):
+        anchors, owners = map(np.concatenate, zip(*lot))
         order = np.argsort(anchors)
         anchors, owners = anchors[order], owners[order]
         distinct = run_starts(anchors, owners)
@@ -119,7 +129,7 @@ def _send_anchors(length: int, buckets: int, batches: Iterator[pa.RecordBatch])
         first = run_starts(anchors)
         yield _parcels(((anchors[first] >> 32) * buckets >> 32).astype(np.int64), anchors[first], owners[first])
         repeated = ~(first & np.roll(first, -1))
-        yield _parcels(np.full(repeated.sum(), -1 - ids[0] % 2**62), anchors[repeated], owners[repeated])
+        yield _parcels(np.full(repeated.sum(), -1 - owners[:1].sum() % 2**62), anchors[repeated], owners[repeated])
 
 
 def _shared(parcels: pa.Table) -> pa.Table:
@@ -140,21 +150,33 @@ def shared_anchors(texts: DataFrame, length: int, total_bytes: int) -> DataFrame
     return shared.repartition("owner").groupBy("owner").agg(F.expr("collect_list(mark) AS marks"))
 
 
+def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first 128 bits of the SHA-256 of each span, as two rows of longs."""
+    text = data.tobytes()
+    digests = b"".join([sha256(text[start:end]).digest() for start, end in zip(starts.tolist(), ends.tolist())])
+    return np.frombuffer(digests, np.int64).reshape(-1, 4).T[:2]
+
+
 def _marked_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts, pieces in _sliced(batch, length):
+        for rows, texts, skipped, pieces in _sliced(batch, length):
             anchors = _anchor_hashes(texts, pieces)
-            marked = np.flatnonzero(pc.is_in(anchors.astype(np.int32), batch["marks"][rows].flatten()))
+            if not skipped:
+                marks = np.sort(batch["marks"][rows].flatten().to_numpy())
+            short = anchors.astype(np.int32)
+            marked = np.flatnonzero(marks.take(np.searchsorted(marks, short), mode="clip") == short)
             text, start, windows, anchor_start, _ = (column[marked] for column in pieces)
+            content, proof = _digests(texts.data, start, start + windows + length - 1)
             yield pa.record_batch(
                 {
                     "owner": batch["owner"][rows].take(text),
                     "variant": batch["variant"][rows].take(text),
-                    "start": start - texts.offsets[text],
+                    "start": skipped + start - texts.offsets[text],
                     "windows": windows,
                     "lead": anchor_start - start,
                     "anchor": anchors[marked].view(np.int64),
-                    "content": span_hashes(texts.data, start, start + windows + length - 1).view(np.int64),
+                    "content": content,
+                    "proof": proof,
                 }
             )
 
@@ -162,9 +184,9 @@ def _marked_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def marked_pieces(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
     """Every occurrence of a piece with a marked anchor.
 
-    It has ``owner``, ``variant``, ``start``, ``windows``, the bytes that ``lead`` up to its anchor, and
-    the hashes of that ``anchor`` and of its whole ``content``.
+    It has ``owner``, ``variant``, ``start``, ``windows``, the bytes that ``lead`` up to its anchor, the
+    hash of that ``anchor``, and a digest of all its bytes in the halves ``content`` and ``proof``.
     """
-    schema = "owner long, variant long, start long, windows long, lead long, anchor long, content long"
+    schema = "owner long, variant long, start long, windows long, lead long, anchor long, content long, proof long"
     marked = texts.select("owner", "variant", "data").join(marks, "owner")
     return map_batches(marked, partial(_marked_pieces, length), schema)

@@ -4,14 +4,15 @@ A byte goes if it lies in a string of ``length`` bytes that also starts in a doc
 ``doc_id``. Strings are judged on the input and never cross documents (Lee et al., "Deduplicating
 training data makes language models better", 2022).
 
-Sorting every suffix would shuffle dozens of times the corpus, so two steps without loss come first.
-Text that cannot repeat is sorted out (see ``anchors``), and equal texts and equal pieces, known by
-hashes of 256 and of twice 64 bits, are folded into their first occurrence. That also disarms a
-passage that millions of documents share. The suffixes of the distinct pieces that compete for an
-anchor are then ranked by prefix doubling (see ``doubling``).
-
-Odd input: a null text is empty. Texts are used whole. Rows with the same ``doc_id`` each get a result
-and take nothing from one another; a null id counts as the highest. An empty table gives no rows.
+Sorting every suffix would shuffle dozens of times the corpus, so two steps come first. Text that cannot
+repeat is sorted out (see ``anchors``). Equal texts and equal pieces, known by their SHA-256 and by 128
+bits of it, are folded into their first occurrence. That settles the inside of long repeats, and disarms
+a passage that millions of documents share. The suffixes of the distinct pieces that compete for an
+anchor are then ranked by prefix doubling (see ``doubling``), which finds the rest and where each repeat ends.
+
+Odd input: a null text is empty. Texts are used whole, long ones a part at a time. Rows with the same
+``doc_id`` each get a result and take nothing from one another; a null id counts as the highest. Other
+columns are never read, whatever their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -84,12 +85,12 @@ def _removed_ranges(texts: DataFrame, length: int, seed: int, crowded: int) -> D
         marks = keep(shared_anchors(spread(texts).join(copies, _TEXT, "left_anti"), length, total_bytes))
         occurrences = keep(marked_pieces(spread(texts), marks, length))
         first = [F.expr(f"min_by({name}, owner) AS {name}") for name in (*_TEXT, "start", "windows", "lead")]
-        distinct = occurrences.groupBy("anchor", "content").agg(*first)
+        distinct = occurrences.groupBy("anchor", "content", "proof").agg(*first)
         pieces = keep(distinct.withColumn("piece_id", F.monotonically_increasing_id()))
         lost = _lost_windows(_competing(pieces, texts, length), length, seed, crowded, total_bytes, keep)
-        firsts = pieces.selectExpr("piece_id", "content", "anchor AS own_anchor", "owner AS first")
+        firsts = pieces.selectExpr("piece_id", "content", "proof AS own_proof", "owner AS first")
         judged = firsts.join(lost, "piece_id", "left").drop("piece_id")
-        placed = salted_join(occurrences, "owner", judged, "content").where("anchor = own_anchor")
+        placed = salted_join(occurrences, "owner", judged, "content").where("proof = own_proof")
         # A later occurrence of a piece goes entirely.
         removed = placed.where("first < owner OR lost_end IS NOT NULL").selectExpr(
             *_TEXT,

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deskferry.llm.anchors import cut_pieces
-from deskferry.llm.arrays import Texts
+from deskferry.llm.arrays import SLICE_BYTES, Texts
 from deskferry.llm.doubling import doubling_offsets
 from deskferry.llm.substrings import remove_repeated_strings
 from tests.llm.frames import documents
@@ -53,6 +53,15 @@ def test_the_threshold_is_exact_and_strings_neither_cross_nor_repeat_within_a_do
     assert spans == [(), (), ((1, 51), (52, 102)), (), (), (), (), ((0, 100),)]
 
 
+def test_texts_that_a_polynomial_hash_confuses_stay_and_repeats_are_found_across_the_parts_of_a_long_text(spark):
+    # The two openings are made up to have the same 64-bit polynomial hash.
+    twins = [f"{opening}rgqhevoipadkznbtuuosftvtjpqxcvnjlafqr" for opening in ("ELGLAAAAAAEAA", "AAAAJAEQMFAGE")]
+    long = random.Random(4).randbytes(SLICE_BYTES + 10).hex()
+    quotes = [long[SLICE_BYTES - 49 :][:50], long[SLICE_BYTES:][:50], long[-60:]]
+    rows = list(enumerate([*twins, *quotes, long, "+" + long[SLICE_BYTES - 1 :][:50]]))
+    assert [len(spans) for _, _, spans, _ in assert_equals_brute_force(spark, rows, 50)] == [0, 0, 0, 0, 0, 2, 1]
+
+
 def test_no_documents_give_no_rows(spark):
     assert_equals_brute_force(spark, [], 50)
 
