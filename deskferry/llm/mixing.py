@@ -8,7 +8,8 @@ target takes everything that a smaller one takes.
 
 Odd input: a null text has size 0, a null source is a source of its own, and a source of size 0 is
 left out of the mix. Rows with the same ``doc_id``, null included, each count towards the size and
-are taken or left together. An empty table gives an empty mix. Other columns are never touched.
+are taken or left together. A text of any length is taken whole or not at all, and is left if taking it
+would miss the target by just as much. An empty table gives an empty mix. Other columns are never touched.
 """
 
 from __future__ import annotations

@@ -4,19 +4,21 @@ A document is cut into pieces that fill a sequence, and a rest. The rests are sh
 of a few hundred. Within a group, each piece starts as a partition of its own: one window holds it
 and the others are empty. The two partitions with the greatest imbalance are merged, the fullest
 window of one with the emptiest of the other, until a single partition of near-equal windows is
-left (Karmarkar and Karp, "The differencing method of set partitioning", 1982). The first try has as
-few windows as the tokens need, and the count rises as long as a window exceeds the capacity.
+left (Karmarkar and Karp, "The differencing method of set partitioning", 1982). It has as few windows
+as the tokens need. One that exceeds the capacity is differenced again with one of the emptiest, and
+where that doesn't help, the count rises by a new window for it. No document that fits a sequence is cut.
 
 Odd input: a null text is empty, and an empty one is just the closing id. Long texts are packed
-whole. Every row is a document of its own, also if its ``doc_id`` is null or repeats. The result
-doesn't depend on how the input is partitioned. An empty table gives no rows.
+whole. Every row is a document of its own, also if its ``doc_id`` is null or repeats; equal pieces are
+numbered and scattered. Pieces that tie in length go by a hash of their content, so the result doesn't
+depend on how the input is partitioned. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import heapq
-import zlib
-from collections.abc import Iterator, Sequence
+from bisect import insort
+from collections.abc import Sequence
 from functools import partial
 from operator import itemgetter
 
@@ -25,13 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.llm.arrays import binary_array, offsets_of
+from deskferry.llm.arrays import Batches, binary_array, offsets_of
 from deskferry.llm.tokens import Encoder, Vocabulary
 from deskferry.operators.joins import task_count
-from deskferry.operators.ordering import number_rows
-from deskferry.scratch import materialize
+from deskferry.operators.ordering import OrderedGroups, sum_before
+from deskferry.scratch import materialize, measured
 
 CAPACITY = 2048
+# An overfull window tries this many of the emptiest ones before it gets a new one.
+PARTNERS = 64
 
 
 def partition_by_differencing(sizes: Sequence[int], windows: int) -> list[list[int]]:
@@ -50,37 +54,40 @@ def partition_by_differencing(sizes: Sequence[int], windows: int) -> list[list[i
 
 
 def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """The differencing partition with the fewest windows in which none exceeds the capacity."""
+    """Windows by differencing, none of which exceeds the capacity. They are few, but not always the fewest."""
     if not all(0 < size <= capacity for size in sizes):
         raise ValueError(f"Every piece must have between 1 and {capacity} tokens.")
-    count = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
-    while True:
-        windows = partition_by_differencing(sizes, count)
-        excess = sum(max(sum(sizes[index] for index in window) - capacity, 0) for window in windows)
-        if not excess:
-            return windows
-        count += -(-excess // capacity)
-
-
-def _piece_lengths(ids: np.ndarray, capacity: int, filler_share: float) -> list[int]:
-    full, rest = divmod(len(ids), capacity)
-    lengths = [capacity] * full
-    if rest <= capacity // 8 and zlib.crc32(ids) < filler_share * 2**32:
-        while rest > max(capacity // 256, 1):
-            lengths.append(rest - rest // 2)
-            rest //= 2
-    return lengths + [rest] * (rest > 0)
-
-
-def _cut(
-    vocabulary: Vocabulary, end_id: int, capacity: int, filler_share: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+
+    def divided(indices: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
+        own = [sizes[index] for index in indices]
+        partition = partition_by_differencing(own, count)
+        return sorted((sum(own[at] for at in window), [indices[at] for at in window]) for window in partition)
+
+    windows = divided(range(len(sizes)), max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes)))
+    while windows and windows[-1][0] > capacity:
+        load, overfull = windows.pop()
+        for place, (_, partner) in enumerate(windows[:PARTNERS]):
+            if (halves := divided(overfull + partner, 2))[-1][0] < load:
+                del windows[place]
+                break
+        else:
+            halves = divided(overfull, 2)
+        for half in halves:
+            insort(windows, half)
+    return [indices for _, indices in windows]
+
+
+def _piece_lengths(tokens: int, capacity: int) -> list[int]:
+    return [min(capacity, tokens - start) for start in range(0, tokens, capacity)]
+
+
+def _cut(vocabulary: Vocabulary, end_id: int, capacity: int, batches: Batches) -> Batches:
     encoder = None
     for batch in batches:
         encoder = encoder or Encoder(vocabulary)
         for rows, (ids, offsets) in encoder.encode(batch["text"]):
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            cuts = [_piece_lengths(own, capacity, filler_share) for own in np.split(ids, offsets[1:-1])]
+            cuts = [_piece_lengths(tokens, capacity) for tokens in np.diff(offsets).tolist()]
             owners, lengths = np.repeat(np.arange(len(cuts)), [len(own) for own in cuts]), np.concatenate(cuts)
             bounds = offsets_of(lengths)
             yield pa.record_batch(
@@ -94,49 +101,47 @@ def _cut(
             )
 
 
-def cut_documents(
-    documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = CAPACITY, filler_share: float = 0.5
-) -> DataFrame:
-    """Tokenize documents (``doc_id``, ``text``), close each with ``end_id``, and cut them into pieces.
+def cut_documents(documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+    """Tokenize documents (``doc_id``, ``text``), close each with ``end_id``, and cut those that exceed a sequence.
 
     A piece has ``doc_id``, ``start``, ``length``, its ``ids`` as little-endian unsigned 32-bit
-    integers, and the ``doc_tokens`` of its document. Differencing needs some small pieces to even
-    out the last imbalances. So ``filler_share`` of the rests that are at most an eighth of a
-    sequence are halved again and again. At 0, no document that fits is cut, and padding is higher.
+    integers, and the ``doc_tokens`` of its document.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
-    return texts.mapInArrow(partial(_cut, vocabulary, end_id, capacity, filler_share), schema)
+    return texts.mapInArrow(partial(_cut, vocabulary, end_id, capacity), schema)
 
 
-def _pack_group(capacity: int, group: pa.Table) -> pa.Table:
-    """Give each piece its place. A sequence takes its id from the number of its first piece."""
-    group = group.sort_by("number")
-    sizes, numbers = group["size"].to_numpy(), group["number"].to_numpy()
+def _pack_group(capacity: int, lots: int, group: pa.Table) -> pa.Table:
+    """Give each piece its place. A sequence takes its id from its lot and from the rank of its first piece there."""
+    group = group.sort_by([("draw", "ascending"), ("copy", "ascending")])
+    sizes, numbers = group["size"].to_numpy(), np.arange(len(group)) * lots + group["lot"].to_numpy()
     sequences, offsets = numbers.copy(), np.zeros_like(numbers)
     rests = np.flatnonzero(sizes != capacity)
     for window in fill_windows(sizes[rests].tolist(), capacity):
         members = rests[window]
         sequences[members], offsets[members] = numbers[members[0]], offsets_of(sizes[members])[:-1]
-    return pa.table({"row": group["row"], "sequence_id": sequences, "offset": offsets})
+    return pa.table({"row": group["row"], "sequence_id": sequences, "offset": offsets, "copy": group["copy"]})
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 1024) -> DataFrame:
     """Give each piece, by its ``length``, a ``sequence_id`` and its ``offset`` there; other columns stay.
 
-    Columns that already have those two names are replaced. Sequence ids are unique but have gaps.
-    ``group_size`` pieces are packed together: larger groups leave less padding and take longer.
-    Only the lengths are sorted and packed, and the other columns are shuffled once.
+    ``copy`` tells equal pieces apart, from 0. Columns that already have those three names are replaced.
+    Sequence ids are unique but have gaps. About ``group_size`` pieces are packed together: larger groups
+    leave less padding and take longer. Only the lengths are packed, and the other columns are shuffled once.
     """
-    piece, size = F.struct("*").alias("piece"), F.col("length").cast("long").alias("size")
-    rows = pieces.drop("sequence_id", "offset").select(piece, size)
-    stored = materialize(rows.selectExpr("*", "xxhash64(piece) AS draw", "monotonically_increasing_id() AS row"))
-    # Consecutive numbers in a random order make groups that are alike, and bounded however often a piece repeats.
-    numbered = number_rows(stored.drop("piece"), ["draw", "row"], "number", after=-1).rows
-    grouped = numbered.selectExpr("row", "size", "number", f"number DIV {group_size} AS lot")
-    lots = grouped.repartition(task_count(pieces.sparkSession), "lot").groupBy("lot")
-    places = lots.applyInArrow(lambda group: _pack_group(capacity, group), "row long, sequence_id long, offset long")
-    return stored.join(places.hint("merge"), "row").select("piece.*", "sequence_id", "offset")
+    added = ["sequence_id", "offset", "copy"]
+    rows = pieces.drop(*added).select(F.struct("*").alias("piece"), F.col("length").cast("long").alias("size"))
+    rows = rows.selectExpr("*", "xxhash64(piece) AS draw", "monotonically_increasing_id() AS row")
+    stored, seen = measured(materialize, rows, lots=f"count(1) DIV {group_size} + 1")
+    copies = OrderedGroups.of(stored.drop("piece"), ["draw"], ["row"]).with_columns(copy=sum_before("1")).rows()
+    # With a draw of its own for each copy, the groups are alike and bounded however often a piece repeats.
+    drawn = copies.withColumn("draw", F.xxhash64("draw", "copy")).withColumn("lot", F.pmod("draw", seen["lots"]))
+    places = drawn.repartition(task_count(pieces.sparkSession), "lot").groupBy("lot").applyInArrow(
+        lambda group: _pack_group(capacity, seen["lots"], group), "row long, sequence_id long, offset long, copy long"
+    )
+    return stored.join(places.hint("merge"), "row").select("piece.*", *added)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:

@@ -64,3 +64,9 @@ def test_odd_rows_all_get_their_size_and_repeated_ones_go_together(spark):
 
 def test_no_documents_give_an_empty_mix(spark):
     assert plan_mixture(documents(spark, []), cyclic_weights([1])).shares().count() == 0
+
+
+def test_a_document_that_the_target_wants_exactly_half_of_is_left(spark):
+    given = documents(spark, [(1, "two words", None, "a")])
+    taken = [plan_mixture(given, cyclic_weights([1]), share).shares().first().taken for share in (0.5, 0.51)]
+    assert taken == [0, 2]

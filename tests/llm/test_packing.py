@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,7 @@ def test_every_token_of_every_row_can_be_read_back_from_the_sequences(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected.update((doc_id, len(ids), *placed) for placed in enumerate(ids))
     assert found == expected
+    assert packed.where("length < least(doc_tokens - start, 256)").isEmpty()
     for sequence in sequences.values():
         assert np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :].tolist() == [7] * (256 - sequence.n_tokens)
     assert filled.total() > 0.98 * 256 * len(sequences)
@@ -98,11 +100,18 @@ def test_a_much_repeated_piece_is_shared_between_tasks_and_any_partitioning_pack
     pieces = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "doc_id % 97 + 1 AS length", "0 AS offset")
     pieces = with_clashing_columns(pieces)
     packed = pack_pieces(pieces, capacity=128, group_size=100)
-    assert packed.columns == [*pieces.drop("offset").columns, "sequence_id", "offset"]
+    assert packed.columns == [*pieces.drop("offset").columns, "sequence_id", "offset", "copy"]
+    assert_rows(packed.where("doc_id = 0").select("copy"), [(n,) for n in range(3000)])
     assert largest_partition_share(packed.where("doc_id = 0")) < 0.4
     assert_rows(pack_pieces(pieces.repartition(5), capacity=128, group_size=100), tuples(packed))
 
 
+def test_copies_of_a_full_piece_do_not_follow_one_another(spark):
+    packed = pack_pieces(spark.range(3000).selectExpr("id DIV 3 AS doc_id", "8 AS length"), capacity=8)
+    in_order = tuples(packed.orderBy("sequence_id").select("doc_id"))
+    assert sum(one == other for one, other in pairwise(in_order)) < 20
+
+
 def test_no_documents_give_no_sequences(spark):
     packed = pack_pieces(cut_documents(documents(spark, []), Vocabulary.load(), end_id=1))
     assert assemble_sequences(packed, pad_id=0).count() == 0
