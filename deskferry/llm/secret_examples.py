@@ -21,13 +21,26 @@ _ISSUED = [
     "'xoxb-' || left(digits, 12) || '-' || left(alphanumeric, 24)",
     "'eyJ' || left(alphanumeric, 30) || '.eyJ' || reverse(alphanumeric) || '.' || right(alphanumeric, 43)",
     "'-----BEGIN PRIVATE KEY-----' || repeat(chr(10) || base64, n) || '-----END PRIVATE KEY-----'",
+    "concat_ws(chr(10), '-----BEGIN PGP PRIVATE KEY BLOCK-----', 'Version: 2', repeat(base64, n DIV 16),"
+    " '-----END PGP PRIVATE KEY BLOCK-----')",
 ]
 _PASSWORDS = [
     "left(alphanumeric, 8 + n % 7)",
     "lower(left(alphanumeric, 8 + n % 11))",
     "initcap(left(syllables, 6)) || left(digits, 3) || '!' || left(base64, 3)",
 ]
+# These are known for passwords only by their quotes and their name.
+_QUOTED_PASSWORDS = [
+    "left(alphanumeric, 4 + id % 4)",
+    "left(alphanumeric, 3 + id % 9) || substr(';(,:=!#)[', 1 + id % 9, 1) || right(alphanumeric, 2 + id % 11)",
+    "concat_ws(' ', left(syllables, 3 + id % 4), right(syllables, 3 + id % 3), word)",
+    "left(syllables, 4 + id % 9) || left(digits, id % 4)",
+]
+_WORDS = ["left(syllables, 2 + id % 15)", "initcap(left(syllables, 2 + id % 13))", "word", "word || 'ing'"]
+_SMALL_VALUES = [*_WORDS, "left(digits, 1 + id % 6)", "left(hex, 2 + id % 10)", "upper(word)", "left(alphanumeric, 11)"]
 _PLACEHOLDERS = [
+    "elt(1 + id % 5, 'None', 'null', 'true', 'false', 'string')",
+    "'$' || upper(word || '_' || other_word)",
     "'your_' || word || '_here'",
     "repeat('x', n)",
     "repeat('0', n)",
@@ -43,6 +56,9 @@ _PROSE = [
     "'get' || initcap(word) || initcap(left(syllables, 9)) || initcap(other_word)",
     "concat_ws('/', '', word, left(digits, 4), left(syllables, 11), other_word)",
     "left(digits, n)",
+    "repeat(left(syllables, 1 + id % 9), n)",
+    "left(repeat(syllables, 2), 20 + id % 50)",
+    "concat(word, initcap(other_word), initcap(left(syllables, id % 7)), initcap(word), initcap(other_word))",
 ]
 
 # The words around a value.
@@ -54,6 +70,12 @@ _HARMLESS_SETTINGS = [
     "commit %s", "sha256: %s", 'checksum = "%s"', "request_id=%s", '"uuid": "%s",', "ETag: %s", "md5 = '%s'",
     'public_key = "%s"', "revision %s",
 ]
+_PASSWORD_SETTINGS = [
+    'password = "%s"', "DB_PASSWORD='%s'", '"passphrase": "%s",', "<password>%s</password>", "'pwd' => '%s'",
+    'the password is "%s"',
+]
+_SENTENCES = ["The key: %s", "a secret: %s", "one token: %s", "your password is %s", "Note: %s"]
+_SMALL_SETTINGS = ["count = %s", "?v=%s", '"colour": "%s",', "at 12:%s", "<a href='%s'>", "Name: %s"]
 _PLAIN_SETTINGS = ["%s", "(%s)", "| %s |", 'name = "%s"', "see: %s"]
 _SAMPLE_SETTINGS = ['dummy token = "%s"', 'api_key = "%s"  # fake', "for example password: %s"]
 
@@ -67,8 +89,14 @@ _KINDS = [
     (True, _RANDOM + _PASSWORDS * 2, _CREDENTIAL_SETTINGS, _ANY_PATHS),
     (True, _ISSUED, _CREDENTIAL_SETTINGS + _PLAIN_SETTINGS * 2, _ANY_PATHS),
     (False, _RANDOM, _HARMLESS_SETTINGS, _ANY_PATHS),
-    (False, [*_PROSE, "left(hex, n)", "upper(left(hex, n))", "uuid"], _PLAIN_SETTINGS, _ANY_PATHS),
+    (False, _PROSE + _RANDOM, _PLAIN_SETTINGS, _ANY_PATHS),
     (False, _PLACEHOLDERS, _CREDENTIAL_SETTINGS + _PLAIN_SETTINGS, _ANY_PATHS),
+    (True, _QUOTED_PASSWORDS, _PASSWORD_SETTINGS, _ANY_PATHS),
+    (False, _WORDS, _SENTENCES, _ANY_PATHS),
+    (False, _SMALL_VALUES, _SMALL_SETTINGS, _ANY_PATHS),
+    (False, ["concat_ws('/', 'org', left(word, n % 7), left(alphanumeric, n), word)"], ["https://docs.%s"], _ANY_PATHS),
+    (False, ["repeat(base64, 1 + id % 9) || '='", "left(base64, n)"], ["data:image/png;base64,%s"], _ANY_PATHS),
+    (False, ["'sha512-' || base64 || '=='", "'sha384-' || left(base64, 64)"], ['integrity="%s"'], _ANY_PATHS),
     # It takes both the words and the path to clear a value that looks real.
     (False, _RANDOM, _SAMPLE_SETTINGS, _SAMPLE_PATHS),
     (True, _RANDOM, _SAMPLE_SETTINGS, _OTHER_PATHS),
@@ -87,7 +115,7 @@ def _pick_text(options: Sequence[str], draw: str) -> str:
 def _ingredients(spark: SparkSession, count: int) -> DataFrame:
     consonant, vowel = _pick_text("b ch d g h l m n nd p r s st t th w".split(), "i"), _pick_text("aeiou", "-i")
     return spark.range(count, numPartitions=4).selectExpr(
-        "id",
+        "int(id) AS id",
         f"int({_pick_text(['20', '24', '32', '40', '48', '64'], '101')}) AS n",
         "sha2(string(id), 512) AS hex",
         "regexp_replace(hex, '[a-f]', '') AS digits",

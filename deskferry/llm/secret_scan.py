@@ -1,9 +1,11 @@
 """Finding and redacting credentials: a generous pattern proposes, a random forest decides. Built-in functions only.
 
-Candidates are private key blocks, assigned values, and long runs of token characters. Most are
-harmless: checksums, identifiers, placeholders, long words. The forest tells them apart by a
-candidate's length, its changes of character class, how much of it dictionary words cover, the path
-of its document and the words around it. A document is scanned within its row, without a shuffle.
+Candidates are whole private key blocks, assigned values of any length, and bare runs of at least
+``BARE_LENGTH`` token characters. A value that follows the name of a credential is taken up to its
+closing quote or tag, whatever it holds. Most candidates are harmless: words, checksums, identifiers,
+addresses, placeholders. The forest tells them apart by a candidate's length, its changes of character
+class, how much of it dictionary words cover, the path of its document and the words around it. A
+document is scanned within its row, without a shuffle.
 
 Odd input: a null or empty text has no candidates and stays as it is. A null path is empty. Texts
 are scanned whole, and each row alone, so repeated rows give repeated findings and no rows give
@@ -21,6 +23,8 @@ from deskferry.scratch import materialize
 
 # The characters on either side of a candidate in which neighbouring words are looked for.
 CONTEXT = 40
+# A shorter run that is assigned to nothing is no candidate, since every word would be one.
+BARE_LENGTH = 20
 
 # Words of which identifiers and placeholders are commonly made.
 DICTIONARY = """
@@ -33,23 +37,41 @@ DICTIONARY = """
     system table template test text time token type update user value version view word write your
 """.split()
 
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,24}PRIVATE KEY-----"
-_ASSIGNMENT = r"""[=:](?!//)[ \t]{0,4}["']?"""
+_PASSWORD = "pass(?:word|wd|phrase)?|pwd"
+_CREDENTIAL = f"(?i:{_PASSWORD}|token|secret|key|auth)"
+_KEY_LABEL = r"[A-Z0-9 ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))++-----END {_KEY_LABEL}"
 _PADDING = r"""(?:={1,2}+(?![\w"']))?"""
-_ASSIGNED = rf"""{_ASSIGNMENT}(?!-----BEGIN)[^\s"'`,;:=<>(){{}}\[\]]{{8,}}+{_PADDING}"""
-_TOKEN = rf"(?<![\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{{20,}}+{_PADDING})"
-_CANDIDATE = f"{_PRIVATE_KEY}|{_ASSIGNED}|{_TOKEN}"
+# What leads up to a value is matched with it, and cut off afterwards.
+_LEAD = r"""(?:=>|[=:>]| is:?)[ \t]{0,4}+["']?"""
+_NO_KEY = "(?!-----BEGIN)"
+_NAMED = rf"""[=:](?<={_CREDENTIAL}["']?[ \t]{{0,4}}.)(?!//|=)(?:(?<==)>)?[ \t]{{0,4}}+| is(?<=(?i:{_PASSWORD}) is):? """
+_QUOTED = "|".join(rf"{quote}{_NO_KEY}(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'")
+# Without quotes a value ends at white space, before closing marks, or where the next setting begins.
+_UNQUOTED = rf"""{_NO_KEY}(?:(?![,;&][\w ]{{1,40}}+[=:]|[,;.)}}\]]{{1,4}}(?!\S))[^\s"'`<>])++"""
+_ELEMENT = rf">(?<=[^/]{_CREDENTIAL}>)[ \t]{{0,4}}+[^\s\"'<>][^<>\n]*+(?=</)"
+_ASSIGNED = rf"""[=:](?!//)[ \t]{{0,4}}+["']?{_NO_KEY}[^\s"'`,;:=<>(){{}}\[\]]++"""
+_TOKEN = rf"(?<![\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{{{BARE_LENGTH},}}+{_PADDING})"
+_CANDIDATE = f"{_PRIVATE_KEY}|(?:{_NAMED})(?:{_QUOTED}|{_UNQUOTED})|{_ELEMENT}|{_ASSIGNED}{_PADDING}|{_TOKEN}"
 
 # The domain of a mail address, as in example.com, says nothing about its neighbours.
 _SAMPLE_WORDS = r"(example|dummy|fake|sample|placeholder)(?!\.\w)"
 
+# How services commonly begin the credentials that they issue.
+_ISSUER_MARK = r"^(?:-----BEGIN|eyJ|A[KS]IA|AIza|[a-z]{2,6}[_-](?:\w{3,12}[_-])?(?=[a-z]*[A-Z0-9]))"
+_IDENTIFIER = r"commit|revision|sha\d*|md5|hash|sum|digest|etag|integrity|base64|(\b|_|uu)id|public.key"
+
 # Features that say whether a pattern occurs in the lower-cased path or neighbourhood.
 _CUES = {
     "sample_path": ("path", r"test|fixture|example|sample|mock|docs?\b|readme"),
     "settings_path": ("path", r"\.env|config|settings|secret|credential|\.(ya?ml|ini|toml|properties)$"),
-    "assigned": ("before", _ASSIGNMENT + "$"),
-    "after_credential": ("before", r"(token|secret|pass(word|wd|phrase)?|pwd|key|auth|bearer)( is)?\W{0,6}$|://\w+:$"),
-    "after_identifier": ("before", r"(commit|revision|sha\d*|md5|hash|sum|digest|etag|(\b|_|uu)id|public.key)\W{0,6}$"),
+    "assigned": ("before", _LEAD + "$"),
+    "quoted": ("before", "[\"'>]$"),
+    "after_credential": ("before", rf"({_CREDENTIAL}|bearer)( is)?\W{{0,6}}$|://\w+:$"),
+    "after_password": ("before", rf"({_PASSWORD})( is)?\W{{0,6}}$|://\w+:$"),
+    "after_identifier": ("before", rf"({_IDENTIFIER})\W{{0,6}}$"),
+    "in_address": ("before", r"(://|www\.)[^\s:\"']*[./]$"),
+    "in_sentence": ("before", r"\w \w+(:| is) $"),
     "sample_before": ("before", _SAMPLE_WORDS),
     "sample_after": ("after", _SAMPLE_WORDS),
 }
@@ -60,7 +82,7 @@ def candidates_in(text: Column) -> Column:
 
     def describe(matches: Column, gaps: Column, ends: Column) -> Column:
         def candidate(match: Column, place: Column) -> Column:
-            lead = F.regexp_extract(match, f"^{_ASSIGNMENT}", 0)
+            lead = F.regexp_extract(match, f"^{_LEAD}", 0)
             gap, value = F.concat(gaps[place], lead), F.substr(match, F.length(lead) + 1)
             return F.struct(
                 (ends[place] - F.length(value)).alias("start"),
@@ -95,6 +117,10 @@ def _features(candidate: Column, path: Column) -> Column:
         "filler": share(r"(.)(?=\1{4})"),
         "digits": share("[0-9]"),
         "capitals": share("[A-Z]"),
+        "lower_case": share(r"\p{Ll}"),
+        "issuer_mark": value.rlike(_ISSUER_MARK),
+        "spaces": share(" "),
+        "slashes": share("/"),
         "hexadecimal": share("[0-9a-fA-F-]"),
         "dictionary": share("(?i)" + "|".join(DICTIONARY)),
     }
@@ -104,7 +130,7 @@ def _features(candidate: Column, path: Column) -> Column:
 
 
 def train_secret_filter(
-    findings: DataFrame, max_findings: int = 200_000, trees: int = 24, depth: int = 8, seed: int = 0
+    findings: DataFrame, max_findings: int = 200_000, trees: int = 24, depth: int = 12, seed: int = 0
 ) -> Forest:
     """Learn from reviewed findings: ``value``, ``before``, ``after`` and ``path`` as found, and ``is_secret``.
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import string
+from itertools import groupby
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
 
 from deskferry.llm.forest import Forest, fit_forest
 from deskferry.llm.secret_examples import starter_findings
-from deskferry.llm.secret_scan import redact_secrets, scan_secrets, train_secret_filter
+from deskferry.llm.secret_scan import DICTIONARY, redact_secrets, scan_secrets, train_secret_filter
 from tests.helpers import assert_rows, executed_plan, frame, tuples
 from tests.llm.frames import assert_columns_kept, documents
 from tests.llm.plain import ODD_TEXTS, prose
@@ -70,6 +72,77 @@ def test_only_secrets_are_redacted_anywhere_in_a_long_text(spark, forest):
     assert not {"Python", "Arrow", "Pandas"} & set(executed_plan(redacted).replace("Eval", " ").split())
 
 
+def redacted_as_meant(spark, forest, cases: list[tuple[str, str, bool]]) -> list[bool]:
+    given = documents(spark, [(n, setting % value) for n, (setting, value, _) in enumerate(cases)])
+    clean = dict(tuples(redact_secrets(given, forest).select("doc_id", "text")))
+    return [clean[n] == setting % ("<SECRET>" if secret else value) for n, (setting, value, secret) in enumerate(cases)]
+
+
+def key_block(label: str, header: str, body: str) -> str:
+    return f"-----BEGIN {label}-----\n{header}\n\n{body}\n=Zq3x\n-----END {label}-----"
+
+
+def test_secrets_go_whole_and_prose_addresses_and_checksums_stay(spark, forest):
+    encoded = base64.b64encode(random.Random(3).randbytes(300)).decode()
+    cases = [
+        *(('password = "%s"', value, True) for value in ("LUhVsHusGC;wUKcpC43Ha", "ZaHq5(Wpqj9sLDN", "red fox den")),
+        ('password = "%s"', "x7Kq2mZ", True),
+        ("<password>%s</password>", "Tq83nVx02LmZpa", True),
+        ("%s", key_block("PGP PRIVATE KEY BLOCK", "Version: 1", encoded), True),
+        ("%s", key_block("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", encoded), True),
+        ("The key: %s the problem.", "understanding", False),
+        ("https://example.org/d/%s/view", "1Qm7vT0cZr4LwX9hB2nKd8YsE5uJa3PfG", False),
+        ('<img src="data:image/png;base64,%s">', encoded, False),
+        ('<script integrity="sha384-%s">', encoded[:64], False),
+    ]
+    assert [case for case, right in zip(cases, redacted_as_meant(spark, forest, cases)) if not right] == []
+
+
+def test_precision_and_recall_on_kinds_of_finding_that_training_never_saw(spark, forest, record_property):
+    chance = random.Random(4)
+    kinds = [
+        ("postgres://app:%s", ALPHANUMERIC, 14, True),
+        ("Server=db;Password=%s;Timeout=5", ALPHANUMERIC + "!#", 12, True),
+        ("curl -H 'X-Api-Key: %s'", HEX, 32, True),
+        ("run --token=%s now", ALPHANUMERIC + "-_", 26, True),
+        ("<apiKey>%s</apiKey>", ALPHANUMERIC, 24, True),
+        ("my wifi password is %s.", ALPHANUMERIC, 10, True),
+        ("color: #%s;", HEX, 6, False),
+        ("Message-ID: <%s@mail.invalid>", ALPHANUMERIC, 28, False),
+        ("image@sha256:%s", HEX, 64, False),
+        ("ISBN: 978%s", string.digits, 10, False),
+        ("see www.video.invalid/clip/%s", ALPHANUMERIC, 22, False),
+        ("order number: %s", string.ascii_uppercase + string.digits, 12, False),
+    ]
+    cases = [(form, "".join(chance.choices(signs, k=size)), secret) for form, signs, size, secret in kinds * 50]
+    outcomes = [(secret, right) for (*_, secret), right in zip(cases, redacted_as_meant(spark, forest, cases))]
+    hits, false_alarms = outcomes.count((True, True)), outcomes.count((False, False))
+    record_property("found and false", (hits, false_alarms))
+    assert hits >= 0.9 * 300 and hits >= 0.9 * (hits + false_alarms)
+
+
+def test_features_equal_counts_taken_character_by_character(spark):
+    def kind(sign: str) -> tuple:
+        return sign.islower(), sign.isupper(), sign.isdigit()
+
+    def covered(value: str) -> int:
+        word = next((word for word in DICTIONARY if value.lower().startswith(word)), "")
+        return len(word) + covered(value[len(word) or 1 :]) if value else 0
+
+    chance = random.Random(5)
+    values = ["".join(chance.choices([*"aZ7_-+", "Token", "user"], k=chance.randint(1, 30))) for _ in range(100)]
+    plain = {
+        "length": len,
+        "transitions": lambda value: (len(list(groupby(value, kind))) - 1) / len(value),
+        "capitals": lambda value: sum(map(str.isupper, value)) / len(value),
+        "dictionary": lambda value: covered(value) / len(value),
+    }
+    given = documents(spark, [(1, " ".join(f"x={value}" for value in values))])
+    for name, measure in plain.items():
+        found = scan_secrets(given, Forest(f"features.{name}")).orderBy("start").select("value", "score")
+        assert tuples(found) == [(value, pytest.approx(measure(value))) for value in values]
+
+
 def test_odd_rows_stay_as_they_are(spark, forest):
     rows = [(None, text) for text in ODD_TEXTS] * 2
     assert_rows(redact_secrets(documents(spark, rows), forest).select("doc_id", "text"), rows)
