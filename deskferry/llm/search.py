@@ -7,21 +7,25 @@ the lower bound on the distance is also an upper bound on the inner product. Sho
 tighter and dearer bounds. A candidate leaves at the first resolution at which it can't reach the
 k-th best score known, and only the survivors are scored exactly.
 
-Queries and candidates are dealt into blocks of bounded size. Each pair of blocks is one unit of
-work, whose best rows are merged at the end. Nothing is broadcast or collected.
+Candidates are sorted by direction and norm into blocks of bounded size, and a box around a block's
+coarsest statistics bounds all of it. Each query first searches its most promising block, which sets
+its bar, and then goes only to the blocks whose boxes can reach that. A task holds one block while
+its queries stream by, so candidates are never copied. Nothing is broadcast or collected.
 
 Odd input: a row takes no part if its id or vector is null or a component is null or not finite.
 A shorter vector counts as padded with zeros. Ties go to the lower id. Repeated candidates each
 take a rank; queries with the same id count once, with the lowest vector. A query with fewer than
 ``k`` candidates gets them all, and an empty side gives no rows. Integer vectors get exact scores,
-which stop at the ends of the range of a long.
+which stop at the ends of the range of a long. Other columns are ignored, whatever their names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from math import ceil
+from operator import itemgetter
 from typing import Literal
 
 import numpy as np
@@ -30,14 +34,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from deskferry.llm.arrays import ranges
+from deskferry.concurrency import in_parallel
+from deskferry.llm.arrays import Batches, ranges, run_starts
+from deskferry.operators.aggregates import pick_per_key
 from deskferry.operators.joins import task_count
+from deskferry.operators.ordering import number_rows
+from deskferry.operators.rows import union_all
 from deskferry.scratch import materialize, measured
 
 Metric = Literal["inner_product", "squared_distance"]
 
 # At each resolution, this many times k of the most promising candidates are scored, to raise the bar early.
 PROBES = 4
+# A task bounds about this many pairs at a time.
+PAIRS_AT_ONCE = 1 << 20
+# Bounds are given this share of the largest possible gain as slack, which is far more than rounding can take.
+_ROUNDING = 1e-12
 
 
 def _is_finite(vector: Column | str) -> Column:
@@ -63,63 +75,180 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
+def _products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", one, other)
+
+
+def _sides(batches: Batches) -> Iterator[tuple[bool, Iterator[pa.RecordBatch]]]:
+    """Divide sorted rows wherever their ``block`` or ``is_query`` changes."""
+
+    def runs() -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+        for batch in batches:
+            keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("block", "is_query")]
+            for start, end in pairwise([*np.flatnonzero(run_starts(*keys)), batch.num_rows]):
+                yield keys[0][start], keys[1][start], batch[start:end]
+
+    return ((is_query, map(itemgetter(2), own)) for (_, is_query), own in groupby(runs(), itemgetter(0, 1)))
+
+
 @dataclass(frozen=True)
 class BlockSearch:
-    """The search within one pair of blocks. Its *gain* is the inner product, or minus the squared distance."""
+    """The work on single blocks of vectors of one ``width``. A *gain* is an inner product, or minus a squared distance."""
 
     k: int
     metric: Metric
     segment_lengths: Sequence[int]
     exclude_self: bool
+    width: int
+
+    def _all_gains(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        products = queries @ vectors.T
+        if self.metric == "inner_product":
+            return products
+        return 2 * products - _products(queries, queries)[:, None] - _products(vectors, vectors)
 
-    def _gains(self, query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        gains = vectors @ query if self.metric == "inner_product" else -((vectors - query) ** 2).sum(axis=1)
-        return gains.clip(1 - 2**63, 2**63 - 1).astype(np.int64) if gains.dtype == object else gains
+    def _largest_gain(self, *matrices: np.ndarray) -> float:
+        return 4 * self.width * max(max(float(matrix.max()), -float(matrix.min())) for matrix in matrices) ** 2
+
+    def _gains(self, queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The exact gains of some pairs: in doubles where these lose nothing, in Python's integers beyond 64 bits."""
+        largest, are_whole = self._largest_gain(queries, vectors), queries.dtype.kind == "i"
+        if are_whole and largest < 2**53 and 32 * len(rows) > len(queries) * len(vectors):
+            return self._all_gains(queries.astype(float), vectors.astype(float))[rows, columns].astype(np.int64)
+        gains, overflows = np.zeros(len(rows), queries.dtype), are_whole and largest >= 2.0**63
+        for at in range(0, len(rows), step := max(PAIRS_AT_ONCE // self.width, 1)):
+            one, other = queries[rows[at : at + step]], vectors[columns[at : at + step]]
+            one = one.astype(object) if overflows else one
+            found = _products(one, other) if self.metric == "inner_product" else -_products(one - other, one - other)
+            gains[at : at + step] = found.clip(1 - 2**63, 2**63 - 1) if overflows else found
+        return gains
 
     def survivors(
-        self, query: list[np.ndarray], block: list[np.ndarray], alive: np.ndarray, slack: float
-    ) -> np.ndarray:
-        """The rows of ``alive`` that no bound excludes. Each side lists its statistics and lastly its vectors."""
-        bar = -np.inf
-        for own, others in zip(query[:-1], block[:-1]):
-            if len(alive) <= PROBES * self.k:
-                break
-            # While many rows are alive, bounding them all is cheaper than copying those out.
-            many = 3 * len(alive) > len(others)
-            bounds = self._gains(own, others)[alive] if many else self._gains(own, others[alive])
-            probes = alive[np.argpartition(bounds, -PROBES * self.k)[-PROBES * self.k :]]
-            bar = max(bar, float(np.sort(self._gains(query[-1], block[-1][probes]))[-self.k]))
-            alive = alive[np.maximum(bounds, -(2.0**63)) >= bar - slack]
-        return alive
-
-    def __call__(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        sides = [table["vector"].combine_chunks() for table in (queries, candidates)]
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "gain": sides[0].type.value_type})
-        if not (len(queries) and len(candidates)):
-            return schema.empty_table()
-        width = max(1, *(int(side.value_lengths().to_numpy().max()) for side in sides))
-        matrices = [_matrix(side, width) for side in sides]
-        largest_gain = 4 * width * max(np.abs(matrix.astype(np.float64)).max() for matrix in matrices) ** 2
-        # Python's integers take over where 64 bits might overflow.
-        exact = object if matrices[0].dtype.kind == "i" and largest_gain >= 2.0**63 else matrices[0].dtype
-        asked, block = ([*(segment_statistics(m, n) for n in self.segment_lengths), m.astype(exact)] for m in matrices)
-        ids, found = candidates["id"].to_numpy(), []
-        for row, query_id in enumerate(queries["id"].to_numpy()):
-            query = [level[row] for level in asked]
-            alive = np.flatnonzero(ids != query_id) if self.exclude_self else np.arange(len(ids))
-            # The slack is far more than the bounds can lose by rounding.
-            alive = self.survivors(query, block, alive, slack=largest_gain * 1e-12)
-            gains = self._gains(query[-1], block[-1][alive])
-            best = np.lexsort((ids[alive], -gains))[: self.k]
-            found.append((np.full(len(best), query_id), ids[alive[best]], gains[best]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
-
-
-def _dealt(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in one block of its own side, once for every block of the other."""
-    # Hashing the vector too spreads rows that share an id.
-    block = f"int(pmod(xxhash64(id, vector), {blocks})) AS {own}"
-    return rows.selectExpr("id", "vector", block, f"explode(sequence(0, {other_blocks - 1})) AS {other}")
+        self, queries: list[np.ndarray], block: list[np.ndarray], alive: np.ndarray, bars: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """After each resolution, the pairs that are still ``alive`` and the queries' bars.
+
+        Each side lists its statistics and lastly its vectors.
+        """
+        slack = _ROUNDING * self._largest_gain(queries[-1], block[-1])
+        for own, others in zip(queries[:-1], block[:-1]):
+            columns = np.flatnonzero(alive.any(axis=0))
+            if len(columns) > PROBES * self.k:
+                within, alive = alive[:, columns], np.zeros_like(alive)
+                bounds = np.where(within, np.maximum(self._all_gains(own, others[columns]), -(2.0**63)), -np.inf)
+                probes = np.argpartition(bounds, -PROBES * self.k)[:, -PROBES * self.k :].ravel()
+                rows = np.repeat(np.arange(len(own)), PROBES * self.k)
+                gains = self._gains(queries[-1], block[-1], rows, columns[probes])
+                gains = np.where(within[rows, probes], gains, -np.inf).reshape(len(own), -1)
+                bars = np.maximum(bars, np.sort(gains)[:, -self.k])
+                alive[:, columns] = within & (bounds >= bars[:, None] - slack)
+            yield alive, bars
+
+    def _levels(self, rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        vectors = _matrix(pa.chunked_array(rows["vector"]).combine_chunks(), self.width)
+        return [*(segment_statistics(vectors, length) for length in self.segment_lengths), vectors]
+
+    def _best(self, asked: pa.RecordBatch, ids: np.ndarray, block: list[np.ndarray]) -> pa.RecordBatch:
+        queries, query_ids = self._levels(asked), asked["id"].to_numpy()
+        alive = (query_ids[:, None] != ids) | (not self.exclude_self)
+        *_, (alive, bars) = self.survivors(queries, block, alive, asked["bar"].to_numpy())
+        rows, columns = np.nonzero(alive)
+        gains = self._gains(queries[-1], block[-1], rows, columns)
+        order = np.flatnonzero(gains >= bars[rows])
+        order = order[np.lexsort((ids[columns[order]], -gains[order], rows[order]))]
+        best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < self.k]
+        return pa.record_batch({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "gain": gains[best]})
+
+    def search(self, batches: Batches) -> Batches:
+        """Rows come by block: first its candidates, then the queries that it is to answer."""
+        for is_query, rows in _sides(batches):
+            if not is_query:
+                candidates = pa.Table.from_batches(rows)
+                continue
+            ids, block = candidates["id"].to_numpy(), self._levels(candidates)
+            step = max(PAIRS_AT_ONCE // len(ids), 1)
+            for asked in (batch[at : at + step] for batch in rows for at in range(0, batch.num_rows, step)):
+                yield self._best(asked, ids, block)
+
+    def with_places(self, batches: Batches) -> Batches:
+        """Add what like vectors are sorted together by: the signs of the first coarse means, and the norm."""
+        for batch in batches:
+            coarse = segment_statistics(_matrix(batch["vector"], self.width), self.segment_lengths[0])
+            signs = np.packbits(coarse[:, : coarse.shape[1] // 2] > 0, axis=1)[:, 0].astype(np.int32)
+            yield batch.append_column("signs", pa.array(signs)).append_column("norm", pa.array(_products(coarse, coarse)))
+
+    def box(self, rows: pa.Table) -> pa.Table:
+        """A block's number as ``id``, and as ``vector`` the lowest and highest of its coarse statistics and norms."""
+        coarse = segment_statistics(_matrix(rows["vector"].combine_chunks(), self.width), self.segment_lengths[0])
+        extent = np.column_stack([coarse, np.sqrt(_products(coarse, coarse))])
+        return pa.table({"id": rows["block"][:1], "vector": [np.append(extent.min(axis=0), extent.max(axis=0))]})
+
+    def routes(self, queries: pa.Table, boxes: pa.Table, nearest_only: bool) -> pa.Table:
+        """Each query with the ``blocks`` whose box can reach its bar, or with the one whose centre has most ``promise``."""
+        blocks, promises = [[]] * len(queries), np.full(len(queries), -np.inf)
+        if len(queries) and len(boxes):
+            extents = boxes["vector"].combine_chunks().flatten().to_numpy().reshape(len(boxes), 2, -1)
+            (low, high), (shortest, longest) = extents[:, :, :-1].swapaxes(0, 1), extents[:, :, -1].T
+            numbers = boxes["id"].to_numpy()
+            for row, (own, bar) in enumerate(zip(self._levels(queries)[0], queries["bar"].to_numpy())):
+                norm, centres = np.sqrt(own @ own), self._all_gains(own[None], (low + high) / 2)[0]
+                if self.metric == "inner_product":
+                    bounds = np.minimum(np.maximum(own * low, own * high).sum(axis=1), norm * longest)
+                else:
+                    gaps = own - own.clip(low, high)
+                    bounds = -np.maximum(_products(gaps, gaps), (norm - np.clip(norm, shortest, longest)) ** 2)
+                can_reach = np.maximum(bounds, -(2.0**63)) >= bar - _ROUNDING * (norm + longest) ** 2
+                blocks[row], promises[row] = numbers[[centres.argmax()] if nearest_only else can_reach], centres.max()
+        routed = queries.select(["id", "vector", "bar"]).append_column("promise", pa.array(promises))
+        return routed.append_column("blocks", pa.array(blocks, pa.list_(pa.int64())))
+
+
+def _dealt(rows: DataFrame, own: str, lots: int, other: str, other_lots: int) -> DataFrame:
+    """Each row in one lot of its own side, once for every lot of the other."""
+    lot = f"int(pmod(xxhash64(id), {lots})) AS {own}"
+    dealt = rows.selectExpr("*", lot, f"explode(sequence(0, {other_lots - 1})) AS {other}")
+    # These rows are small for the work they hold, so adaptive execution must not merge their partitions.
+    return dealt.repartition(task_count(rows.sparkSession), "across", "down")
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Stored ``candidates`` (``id``, ``vector``, ``block``), and the ``boxes`` of their ``count`` blocks."""
+
+    kernel: BlockSearch
+    candidates: DataFrame
+    boxes: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, candidates: DataFrame, kernel: BlockSearch, block_rows: int) -> Blocks:
+        placed = candidates.mapInArrow(kernel.with_places, f"{candidates.schema.toDDL()}, signs int, norm double")
+        in_order, total = number_rows(materialize(placed), ["signs", "norm", "id"], "number", after=-1)
+        block_rows = max(min(block_rows, ceil(total / candidates.sparkSession.sparkContext.defaultParallelism)), 1)
+        filed = in_order.selectExpr("id", "vector", f"number DIV {block_rows} AS block")
+        boxes = filed.groupBy("block").applyInArrow(lambda rows: kernel.box(rows), "id long, vector array<double>")
+        return cls(kernel, filed, materialize(boxes), ceil(total / block_rows))
+
+    def visits(self, queries: DataFrame, query_count: int, lot_rows: int, nearest_only: bool = False) -> DataFrame:
+        """Each query (``id``, ``vector``, ``bar``) with each ``block`` that it has to search. Both meet in lots."""
+        across, down = (max(ceil(count / lot_rows), 1) for count in (query_count, self.count))
+        asked = _dealt(queries, "across", across, "down", down).groupBy("across", "down")
+        boxes, kernel = _dealt(self.boxes, "down", down, "across", across).groupBy("across", "down"), self.kernel
+        routed = asked.cogroup(boxes).applyInArrow(
+            lambda left, right: kernel.routes(left, right, nearest_only),
+            f"{queries.schema.toNullable().toDDL()}, promise double, blocks array<bigint>",
+        )
+        visits = routed.selectExpr(*queries.columns, "promise", "explode(blocks) AS block")
+        return (pick_per_key(visits, ["id"], ["promise", "block"]) if nearest_only else visits).drop("promise")
+
+    def best(self, visits: DataFrame) -> DataFrame:
+        """``query_id``, ``rank``, ``vec_id`` and ``gain`` of the best candidates in the blocks that each query visits."""
+        rows = union_all([self.candidates, visits]).selectExpr("*", "bar IS NOT NULL AS is_query")
+        rows = rows.repartition(task_count(rows.sparkSession), "block").sortWithinPartitions("block", "is_query")
+        number = rows.schema["vector"].dataType.elementType.simpleString()
+        found = rows.mapInArrow(self.kernel.search, f"query_id long, vec_id long, gain {number}")
+        rank = "row_number() OVER (PARTITION BY query_id ORDER BY gain DESC, vec_id) AS rank"
+        return found.selectExpr("query_id", rank, "vec_id", "gain").where(f"rank <= {self.kernel.k}")
 
 
 def nearest_neighbours(
@@ -129,7 +258,7 @@ def nearest_neighbours(
     metric: Metric = "inner_product",
     exclude_self: bool = True,
     segment_lengths: Sequence[int] = (16, 4, 2),
-    query_block: int = 8192,
+    query_block: int = 2048,
     candidate_block: int = 16384,
 ) -> DataFrame:
     """For each query its ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -138,8 +267,8 @@ def nearest_neighbours(
     the lowest squared distance. With ``exclude_self``, no query finds its own id. The block sizes
     are in rows and bound a task's memory; larger blocks shuffle less.
     """
-    if metric not in ("inner_product", "squared_distance") or k < 1:
-        raise ValueError(f"Cannot search for {k} neighbours by {metric}.")
+    if metric not in ("inner_product", "squared_distance") or k < 1 or not segment_lengths:
+        raise ValueError(f"Cannot search for {k} neighbours by {metric} with segments of {segment_lengths}.")
     kinds = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, candidates = (
@@ -148,17 +277,17 @@ def nearest_neighbours(
         )
         for side in (queries, candidates)
     )
-    spark = queries.sparkSession
-    queries, seen = measured(materialize, queries.groupBy("id").agg(F.expr("min(vector) AS vector")), rows="count(1)")
-    across = max(ceil(seen["rows"] / query_block), 1)
-    down = max(ceil(candidates.count() / candidate_block), ceil(spark.sparkContext.defaultParallelism / across))
-    sides = _dealt(queries, "across", across, "down", down), _dealt(candidates, "down", down, "across", across)
-    # Pairs of blocks are small for the work they hold, so adaptive execution must not merge their partitions.
-    asked, offered = (side.repartition(task_count(spark), "across", "down").groupBy("across", "down") for side in sides)
-    search = BlockSearch(k, metric, segment_lengths, exclude_self)
-    found = asked.cogroup(offered).applyInArrow(
-        lambda left, right: search(left, right), f"query_id long, vec_id long, gain {number}"
+    distinct, longest = queries.groupBy("id").agg(F.expr("min(vector) AS vector")), "max(size(vector))"
+    (queries, asked), (candidates, offered) = in_parallel(
+        queries.sparkSession,
+        lambda: measured(materialize, distinct, rows="count(1)", width=longest),
+        lambda: measured(materialize, candidates, width=longest),
     )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY gain DESC, vec_id) AS rank"
+    kernel = BlockSearch(k, metric, segment_lengths, exclude_self, max(asked["width"] or 1, offered["width"] or 1))
+    blocks, no_bar = Blocks.of(candidates, kernel, candidate_block), F.lit(float("-inf"))
+    seeds = blocks.best(blocks.visits(queries.withColumn("bar", no_bar), asked["rows"], query_block, nearest_only=True))
+    bars = seeds.where(f"rank = {k}").selectExpr("query_id AS id", "double(gain) AS bar")
+    seeded = materialize(queries.join(bars, "id", "left").withColumn("bar", F.coalesce("bar", no_bar)))
     score = "gain" if metric == "inner_product" else "abs(gain)"
-    return found.selectExpr("query_id", rank, "vec_id", f"{score} AS score").where(f"rank <= {k}")
+    found = blocks.best(blocks.visits(seeded, asked["rows"], query_block))
+    return found.selectExpr("query_id", "rank", "vec_id", f"{score} AS score")

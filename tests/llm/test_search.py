@@ -8,7 +8,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from deskferry.llm.search import BlockSearch, nearest_neighbours, quantize, segment_statistics
+from deskferry.llm.search import Blocks, BlockSearch, nearest_neighbours, quantize, segment_statistics
 from tests.helpers import assert_rows, executed_plan, frame, tuples
 from tests.llm.frames import with_clashing_columns
 
@@ -50,9 +50,21 @@ def test_bounds_never_exceed_the_distance_and_tighten_with_the_resolution():
 
 def test_most_candidates_are_never_scored_exactly():
     walks = np.random.default_rng(2).normal(size=(5000, 64)).cumsum(axis=1)
-    search = BlockSearch(10, "squared_distance", (16, 4, 2), exclude_self=True)
+    search = BlockSearch(10, "squared_distance", (16, 4, 2), exclude_self=True, width=64)
     block = [*(segment_statistics(walks, length) for length in search.segment_lengths), walks]
-    assert 10 <= len(search.survivors([level[0] for level in block], block, np.arange(1, 5000), slack=0)) < 100
+    others = np.arange(5000)[None] > 0
+    *_, (alive, _) = search.survivors([level[:1] for level in block], block, others, np.array([-inf]))
+    assert 10 <= alive.sum() < 100
+
+
+@pytest.mark.parametrize("metric", ["inner_product", "squared_distance"])
+def test_queries_skip_most_blocks_of_vectors_with_structure(spark, monkeypatch, metric):
+    visits, best = [], Blocks.best
+    monkeypatch.setattr(Blocks, "best", lambda blocks, own: visits.append(own) or best(blocks, own))
+    rows = list(enumerate(np.random.default_rng(3).integers(-9, 10, (2000, 64)).cumsum(axis=1).tolist()))
+    found = nearest_neighbours(vectors(spark, rows[:20]), vectors(spark, rows), 3, metric, candidate_block=50)
+    assert_rows(found, brute_force(rows[:20], rows, 3, metric))
+    assert visits[-1].count() < 0.4 * 20 * 40
 
 
 def test_unusable_vectors_take_no_part(spark):
