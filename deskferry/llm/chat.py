@@ -34,6 +34,11 @@ MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assist
 # Any other role is named in its opener, in URL encoding.
 _NAMED_OPENER, _NAMED_CLOSER = r"\[ROLE=((?:[\w+.*-]|%[0-9A-F]{2})*+)\]", "[/ROLE]"
 
+# Places are counted twice: the prefix of each kind of column, and what measures it.
+_MEASURES = {"": "length", "byte_": "octet_length"}
+# About what markers add to a turn.
+_TURN_BYTES = 16
+
 
 def _escape_starts(text: Column, first: str, pattern: str) -> Column:
     """Escape the character ``first`` wherever the pattern begins with it."""
@@ -122,58 +127,102 @@ class ChatTemplate:
         )
 
 
-def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each turn's ``part`` and the number of ``parts``. Only overlong conversations are sorted for that."""
+def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each turn's ``opener``, ``content`` and ``closer``, and its size in code points and in bytes."""
+    rendered = turns.withColumn("text", template.render(F.col("role"), F.col("text")))
+    sizes = (f"{measure}(concat(opener, content, closer)) AS {unit}size" for unit, measure in _MEASURES.items())
+    return rendered.select("conv_id", "turn", "role", "text.*").selectExpr("*", *sizes)
+
+
+def _placed(turns: DataFrame, template: ChatTemplate, part_bytes: int) -> DataFrame:
+    """The rendered turns with the size of those ``before`` them. Only overlong conversations need a range sort."""
     keyed = turns.withColumn("key", F.expr("coalesce(string(conv_id), '')"))
-    counted = keyed.groupBy("key").agg(F.expr(f"ceil(count(1) / {turns_per_part}) AS parts"))
-    overlong, seen = measured(materialize, counted.where("parts > 1"), conversations="count(1)")
-    whole = ["0L AS part", "1L AS parts"]
+    sizes = keyed.groupBy("key").agg(F.expr(f"sum(octet_length(role) + octet_length(text) + {_TURN_BYTES}) AS bytes"))
+    overlong, seen = measured(materialize, sizes.where(f"bytes > {part_bytes}"), conversations="count(1)")
+    place = F.struct(F.isnull("turn"), "turn", "role", unescape(F.col("content")))
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        earlier = Window.partitionBy("conv_id").orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+        sums = {f"{unit}before": F.coalesce(F.sum(f"{unit}size").over(earlier), F.lit(0)) for unit in _MEASURES}
+        return _rendered(rows, template).withColumns({**sums, "is_whole": F.lit(True)})
+
     if not seen["conversations"]:
-        return turns.selectExpr("*", *whole)
-    marked = lookup_join(keyed, "text", {"key": overlong}, "left").withColumn("unnumbered", F.isnull("turn"))
-    in_order = OrderedGroups.of(marked.where("parts > 1"), ["key"], ["unnumbered", "turn", "role", "text"])
-    divided = in_order.with_columns(before=sum_before("1")).rows()
-    divided = divided.selectExpr(*turns.columns, f"before DIV {turns_per_part} AS part", "parts")
-    return marked.where("parts IS NULL").selectExpr(*turns.columns, *whole).union(divided)
+        return in_one_task(turns)
+    marked = lookup_join(keyed.withColumn("salt", F.xxhash64("turn", "text")), "salt", {"key": overlong}, "left")
+    large = materialize(_rendered(marked.where("bytes IS NOT NULL"), template)).withColumn("place", place)
+    sums = {f"{unit}before": sum_before(f"{unit}size") for unit in _MEASURES}
+    divided = OrderedGroups.of(large, ["conv_id"], ["place"]).with_columns(**sums).rows().drop("place")
+    return in_one_task(marked.where("bytes IS NULL")).unionByName(divided.withColumn("is_whole", F.lit(False)))
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 10_000
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = 8 << 20
 ) -> DataFrame:
     """Format turns (``conv_id``, ``turn``, ``role``, ``text``) as ``conv_id``, ``formatted`` and ``loss_mask``.
 
     The mask lists the content of each trained turn by its ``start`` and ``length`` in code points
     and its ``byte_start`` and ``byte_length``, from 0. Turns are rendered and proved where they
-    lie, and shuffled once. So that no conversation can outgrow a task, one with more than
-    ``turns_per_part`` turns gets several rows, each a valid text: ``part`` 0, 1, ... of ``parts``.
+    lie, and shuffled once.
+
+    So that no row can outgrow a task, a conversation of over ``part_bytes`` is not ``is_whole`` but
+    sliced between turns. Its rows, in the order of their own ``start`` or ``byte_start``, make up the
+    very text and mask that it would have as one row.
     """
     readable = (f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text"))
-    plain = _in_parts(turns.selectExpr("conv_id", "turn", *readable), turns_per_part)
-    rendered, keys = plain.withColumn("text", template.render(plain.role, plain.text)), ["conv_id", "part", "parts"]
-    rendered = rendered.select(*keys, "turn", "role", "text.*")
-    order = [F.asc_nulls_last("turn"), "role", unescape(F.col("content"))]
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    whole, span = F.concat("opener", "content", "closer"), []
-    for prefix, measure in (("", F.length), ("byte_", F.octet_length)):
-        turn_end = measure(F.lit(template.start)) + F.sum(measure(whole)).over(so_far)
-        start = turn_end - measure("closer") - measure("content")
-        span += [start.alias(f"{prefix}start"), measure("content").cast("long").alias(f"{prefix}length")]
-    trained = (F.col("role") == template.trained_role).alias("trained")
-    placed = rendered.select(*keys, F.struct(*span).alias("span"), trained, whole.alias("whole"))
-    in_order = F.expr("sort_array(collect_list(struct(span, trained, whole))) AS turns")
-    return placed.groupBy(*keys).agg(in_order).select(
-        *keys,
-        F.concat(F.lit(template.start), F.array_join("turns.whole", "")).alias("formatted"),
+    placed = _placed(turns.selectExpr("conv_id", "turn", *readable), template, part_bytes)
+    span, starts = [], []
+    for unit, measure in _MEASURES.items():
+        lead = F.call_function(measure, F.lit(template.start))
+        span.append((lead + F.expr(f"{unit}before + {measure}(opener)")).alias(f"{unit}start"))
+        span.append(F.expr(f"bigint({measure}(content))").alias(f"{unit}length"))
+        starts.append((F.min(f"{unit}before") + lead * (F.min("before") > 0).cast("int")).alias(f"{unit}start"))
+    trained, whole = F.col("role") == template.trained_role, F.concat("opener", "content", "closer")
+    turn = F.struct(F.struct(*span).alias("span"), trained.alias("trained"), whole.alias("whole"))
+    parts = placed.groupBy("conv_id", "is_whole", F.expr(f"IF(is_whole, 0, byte_before DIV {part_bytes})"))
+    return parts.agg(*starts, F.sort_array(F.collect_list(turn)).alias("turns")).select(
+        "conv_id",
+        "is_whole",
+        "start",
+        "byte_start",
+        F.concat_ws("", F.when(F.col("start") == 0, template.start), "turns.whole").alias("formatted"),
         F.expr("filter(turns, turn -> turn.trained).span AS loss_mask"),
     )
 
 
-def masked_texts(formatted: Column, loss_mask: Column) -> Column:
-    """The texts under a loss mask, in order and unescaped."""
+def masked_texts(formatted: Column, loss_mask: Column, byte_start: Column | int = 0) -> Column:
+    """The texts under a loss mask, in order and unescaped. A slice of a conversation needs its ``byte_start``."""
 
-    def cut(data: Column) -> Column:
-        return F.transform(
-            loss_mask, lambda span: unescape(F.substr(data, span["byte_start"] + 1, span["byte_length"]).cast("string"))
-        )
+    def cut(data: Column, span: Column) -> Column:
+        return unescape(F.substr(data, span["byte_start"] - byte_start + 1, span["byte_length"]).cast("string"))
 
-    return let(formatted.cast("binary"), cut)
+    return let(formatted.cast("binary"), lambda data: F.transform(loss_mask, lambda span: cut(data, span)))
+
+
+def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """What formatted conversations hold, as digests to compare with their source.
+
+    Per ``conv_id``: ``n_turns``, the ``turns_sha256`` of each role and text on lines of their own, the
+    ``loss_chars`` and ``loss_sha256`` of all text under the mask, and ``formatted_chars``. Spark cannot
+    compute SHA-256 in pieces, so each of the two texts of a sliced conversation must fit in a task.
+    """
+    begun = F.concat_ws("", F.when(F.col("start") > 0, template.start), "formatted")
+    loss = F.array_join(masked_texts(*map(F.col, ("formatted", "loss_mask", "byte_start"))), "")
+    read = formatted.withColumns({"turns": template.parse(begun), "loss": loss}).selectExpr(
+        "conv_id",
+        "is_whole",
+        "start",
+        "bigint(size(turns)) AS n_turns",
+        r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS said",
+        "bigint(length(loss)) AS loss_chars",
+        "loss",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+    counts, digests = ["n_turns", "loss_chars", "formatted_chars"], {"turns_sha256": "said", "loss_sha256": "loss"}
+    sliced = read.where("NOT is_whole").unpivot(["conv_id", "start", *counts], list(digests.values()), "kind", "text")
+    digest = F.expr("sha2(array_join(sort_array(collect_list(struct(start, text))).text, ''), 256) AS digest")
+    apart = sliced.groupBy("conv_id", "kind").agg(digest, *(F.sum(name).alias(name) for name in counts))
+    rejoined = apart.groupBy("conv_id", *counts).agg(
+        *(F.expr(f"max(IF(kind = '{kind}', digest, NULL)) AS {name}") for name, kind in digests.items())
+    )
+    whole = read.where("is_whole").select("conv_id", *counts, *(F.sha2(kind, 256) for kind in digests.values()))
+    return rejoined.union(whole).select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", counts[-1])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskferry.llm.chat import format_conversations
+from deskferry.llm.chat import format_conversations, read_back
 from deskferry.llm.clustering import cluster_vectors
 from deskferry.llm.fingerprints import fingerprint_documents
 from deskferry.llm.language import identify_languages, train_language_model
@@ -79,6 +79,11 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return format_conversations(read_table(spark, folder, "conversations"))
 
 
+def conversation_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Format every conversation and digest what can be read back from it, to compare with its source."""
+    return read_back(formatted_conversations(spark, folder))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash and the lowest id of its group of near duplicates."""
     groups = near_duplicate_groups(spread(read_table(spark, folder, "documents")))

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from deskferry.llm.chat import ChatTemplate, format_conversations, masked_texts
+from deskferry.llm.chat import ChatTemplate, format_conversations, masked_texts, read_back
 from tests.helpers import assert_rows, executed_plan, frame, largest_partition_share, tuples
 from tests.llm.frames import with_clashing_columns
 from tests.llm.plain import ODD_TEXTS
@@ -69,15 +69,19 @@ def test_another_template_has_its_own_markers_escaped(spark):
         ChatTemplate(start="### ")
 
 
-def test_a_huge_conversation_is_formatted_in_parts_by_many_tasks(spark, as_if_large):
+def test_a_huge_conversation_is_sliced_by_many_tasks_into_the_very_same_text_and_mask(spark, as_if_large):
     owner, turn = "IF(id < 3000, NULL, id) AS conv_id", "nullif(id, 2999) * 1000 AS turn"
-    given = spark.range(3100).selectExpr(owner, turn, "'user' AS role", "string(id) AS text")
-    formatted = format_conversations(given, turns_per_part=50)
-    assert_rows(formatted.groupBy("parts").count(), [(60, 60), (1, 100)])
-    parts = formatted.where("conv_id IS NULL")
+    given = spark.range(3100).selectExpr(owner, turn, "IF(id % 2 = 0, 'user', 'assistant') AS role", "'é' || id AS text")
+    whole, sliced = format_conversations(given), format_conversations(given, part_bytes=900)
+    parts = sliced.where("conv_id IS NULL")
     assert largest_partition_share(parts) < 0.4
-    joined = "".join(text for _, text in sorted(tuples(parts.select("part", "formatted"))))
-    assert re.findall(r"\d+", joined) == [str(n) for n in range(3000)]
+    [expected], rows = whole.where("conv_id IS NULL").collect(), parts.orderBy("start").collect()
+    assert re.findall(r"\d+", expected.formatted) == [str(n) for n in range(3000)]
+    assert max(len(row.formatted.encode()) for row in rows) < 1000
+    assert all(expected.formatted.startswith(row.formatted, row.start) for row in rows)
+    assert "".join(row.formatted for row in rows) == expected.formatted
+    assert [span for row in rows for span in row.loss_mask] == expected.loss_mask
+    assert_rows(read_back(sliced), tuples(read_back(whole)))
 
 
 def test_no_turns_give_no_conversations(spark):

@@ -40,6 +40,13 @@ def test_closest_embeddings_equal_their_sql(spark, folder):
     assert_rows(jobs.closest_embeddings(spark, folder), expected)
 
 
+def test_the_digests_read_back_are_those_of_the_source(spark, folder):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW conversations AS FROM read_parquet('{folder}/conversations.parquet')")
+        expected = connection.sql(spec_sql("conversation_digests")).fetchall()
+    assert_rows(jobs.conversation_digests(spark, folder).drop("formatted_chars"), expected)
+
+
 def test_near_duplicates_show_fingerprints_as_unsigned_digits(spark, folder, texts):
     prints = {doc_id: simhash(text) for doc_id, text in texts.items()}
     expected = [(doc_id, f"{prints[doc_id]:016x}", lowest) for doc_id, lowest in hamming_components(prints, 3).items()]
