@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return documents with the columns that they were given. Odd rows are
-treated as each operator's module says; no stage drops a row for a null or an empty text, except
-that such texts are duplicates of one another.
+treated as each operator's module says. Null and empty texts are duplicates of one another, and the
+mix leaves out a source that has no other texts; no stage drops them otherwise.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and return its pieces with their token ids and places."""
+    """Pack every row into sequences of 2,048 tokens, and return its pieces with their ids, places and ``copy``."""
     return pack_pieces(token_pieces(docs))
 
 
