@@ -8,8 +8,11 @@ distinct words that precede a word, is divided in three:
 * what one class has beyond the discount and ``tolerance`` times the other's rate is its own;
 * the rest is shared, and both models use it alike.
 
-Both are proper distributions, and differ only where the classes clearly do. A text's ``margin`` is
-the difference of its two log-likelihoods per word, and a logistic curve turns that into a score.
+A bigram counts once per text, and not at all within five words that another text of its class has
+already brought. So every text is learned from, but near copies and shared footers weigh only once.
+
+Both models are proper distributions, and differ only where the classes clearly do. A text's ``margin``
+is the difference of its two log-likelihoods per word, and a logistic curve turns that into a score.
 
 Words are runs of letters and digits in lower case. Odd input: a null text is empty, and a text
 without words has the margin 0 and the score 0. Texts are scored whole, and each row alone.
@@ -31,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel
-from deskferry.llm.arrays import Texts, Words, binary_array, return_memory, scramble
+from deskferry.llm.arrays import Texts, Words, binary_array, return_memory, scramble, span_hashes
 from deskferry.llm.fingerprints import BottomK
 from deskferry.llm.sampling import sample_per_label
 from deskferry.operators.joins import spread
@@ -43,6 +46,7 @@ MIN_DOCUMENT_BYTES = 256
 NEUTRAL_WORDS = 50
 # The count that every word has at the lowest order before any is seen. All unknown words are one word.
 BASE_COUNT = 0.5
+PASSAGE_WORDS = 5
 CHUNK_BYTES = 1 << 20
 
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -141,12 +145,29 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each bigram once per text that has it, so that a repeated line is no stronger evidence than one."""
+    """Each text's first use of each bigram, with the passages that it ``closes`` and ``opens``, if they fit in the text."""
     for batch in batches:
         for rows, found in _bigrams(batch["text"], None):
             _, first = np.unique(found.bigram + found.owner, return_index=True)
             hashes = {name: getattr(found, name)[first] for name in ("word", "history", "bigram")}
-            yield pa.record_batch(hashes | {n: batch[n][rows].take(found.owner[first]) for n in ("label", "aside")})
+            for name, starts in (("closes", first + 1 - PASSAGE_WORDS), ("opens", first - 1)):
+                low, high = (np.clip(at, 0, len(found.word) - 1) for at in (starts, starts + PASSAGE_WORDS - 1))
+                fits = (high - low == PASSAGE_WORDS - 1) & (found.owner[low] == found.owner[high])
+                hashes[name] = pa.array(span_hashes(found.word.view(np.uint64), low, high + 1).view(np.int64), mask=~fits)
+            yield pa.record_batch(hashes | {n: batch[n][rows].take(found.owner[first]) for n in ("label", "aside", "draw")})
+
+
+def _count_bigrams(texts: DataFrame, tallies: dict[str, str]) -> DataFrame:
+    """Per bigram, the texts that meet each condition and have the lowest ``draw`` of all with either of its passages."""
+    schema = "word long, history long, bigram long, closes long, opens long, label int, aside boolean, draw long"
+    uses = spread(texts).withColumn("draw", F.xxhash64("text")).mapInArrow(_distinct_bigrams, schema)
+    is_new = " AND ".join(
+        f"({passage} IS NULL OR rank() OVER (PARTITION BY bigram, label, {passage} ORDER BY draw) = 1)"
+        for passage in ("closes", "opens")
+    )
+    new = uses.repartition("bigram").selectExpr("*", f"{is_new} AS is_new").where("is_new")
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in tallies.items())
+    return new.groupBy("word", "history", "bigram").agg(*counts)
 
 
 def _divide_counts(counts: DataFrame, discount: float, tolerance: float) -> DataFrame:
@@ -212,9 +233,10 @@ def _training_texts(documents: DataFrame, labels: DataFrame, max_training_bytes:
     chosen = sample_per_label(costs.join(known, "doc_id"), max_training_bytes)
     # The budget bounds the chosen ids: there are at most max_training_bytes / MIN_DOCUMENT_BYTES.
     texts = documents.select("doc_id", _readable("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    # Most near copies have the same lowest shingle hash, so none is set aside while another is learned from.
-    aside = F.pmod(F.hash(BottomK(size=1).sketch("text")), 4) == 0
-    return texts.select("text", "label", "weight").distinct().withColumn("aside", aside)
+    # Most near copies have the same lowest shingle hash. They are set aside together, and share their say in the curve.
+    sketched = texts.select("text", "label", "weight").distinct().withColumn("family", BottomK(size=1).sketch("text"))
+    weight = "weight / count(1) OVER (PARTITION BY family, label) AS weight"
+    return sketched.selectExpr("text", "label", weight, "pmod(hash(family), 4) = 0 AS aside")
 
 
 def train_toxicity_model(
@@ -232,11 +254,9 @@ def train_toxicity_model(
     rest; the final models use them all.
     """
     texts = materialize(_training_texts(documents, labels, max_training_bytes))
-    schema = "word long, history long, bigram long, label int, aside boolean"
-    seen = spread(texts).mapInArrow(_distinct_bigrams, schema).groupBy("word", "history", "bigram")
     classes = {"ordinary": "label = 0", "toxic": "label = 1"}
     tallies = classes | {f"{name}_aside": f"{condition} AND aside" for name, condition in classes.items()}
-    counts = materialize(seen.agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in tallies.items())))
+    counts = materialize(_count_bigrams(texts, tallies))
 
     def fit_curve() -> dict[str, float]:
         if not all(counts.agg(*map(F.sum, classes)).first()):
@@ -245,7 +265,8 @@ def train_toxicity_model(
         margin = _estimate(rest, discount, tolerance).assess("text")["margin"].alias("margin")
         trial = texts.where("aside").select(margin, "label", "weight").toArrow().sort_by("margin")
         margins, truth, weights = (column.to_numpy() for column in trial.columns)
-        return dict(zip(("slope", "intercept"), _fit_curve(margins, truth, weights / weights.min(initial=np.inf))))
+        unit = min((weights[truth == label].max() for label in np.unique(truth)), default=1)
+        return dict(zip(("slope", "intercept"), _fit_curve(margins, truth, weights / unit)))
 
     model, curve = in_parallel(documents.sparkSession, lambda: _estimate(counts, discount, tolerance), fit_curve)
     return replace(model, **curve)

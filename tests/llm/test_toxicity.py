@@ -11,6 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from deskferry.llm.arrays import scramble
 from deskferry.llm.sampling import sample_per_label
@@ -97,6 +98,18 @@ def bigrams(said: str) -> list[tuple]:
     return list(pairwise([None, *re.findall(r"\w+", said.lower())]))
 
 
+def new_bigrams(texts: list[str]) -> Counter:
+    counts, brought = Counter(), set()
+    for said in sorted(texts, key=lambda said: xxhash.xxh64_intdigest(said.encode(), 42) ^ 2**63):
+        pairs = bigrams(said)
+        for at in map(pairs.index, set(pairs)):
+            starts = [start for start in (at - 4, at - 1) if 0 <= start <= len(pairs) - 5]
+            passages = {(at - start, *(word for _, word in pairs[start : start + 5])) for start in starts}
+            counts[pairs[at]] += not passages & brought
+            brought |= passages
+    return counts
+
+
 def divided(counts: list[Counter], label: int) -> dict:
     """Per n-gram, the count that it frees for the lower order and the count that the label's model keeps."""
     sizes, parts = [own.total() for own in counts], {}
@@ -123,9 +136,7 @@ def test_likelihoods_are_those_of_a_plain_model_of_every_distinct_text_despite_a
     texts = [f"{text(chance, n % 3 == 0, 0, 20)} {footer}" for n in range(90)]
     judged = labels(spark, [(n, int(n % 3 == 0)) for n in range(180)])
     trained = train_toxicity_model(documents(spark, list(enumerate(texts * 2))), judged)
-    counts = [Counter(), Counter()]
-    for n, said in enumerate(texts):
-        counts[n % 3 == 0].update(set(bigrams(said)))
+    counts = [new_bigrams(texts[1::3] + texts[2::3]), new_bigrams(texts[::3])]
     unseen = [text(chance, n % 2, n // 4, 30) for n in range(6)]
     expected = [pytest.approx([plain_log_likelihood(counts, label, said) for label in (0, 1)], 1e-5) for said in unseen]
     for chunk_bytes in (1, 40, 10_000):
