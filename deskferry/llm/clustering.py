@@ -133,7 +133,7 @@ class Centroids:
     def members(self, batches: Batches) -> Batches:
         for batch, _, (clusters, distances, _) in self._assigned(batches):
             distances = np.minimum(distances, _LONGEST).astype(np.int64)
-            yield pa.record_batch([batch["id"], clusters.astype(np.int32), distances], ["vec_id", "cluster", "distance"])
+            yield pa.record_batch({"vec_id": batch["id"], "cluster": clusters.astype(np.int32), "distance": distances})
 
     def totals(self, batches: Batches) -> Batches:
         """One task's sum of each component per centroid, followed by its count, in two halves that cannot overflow."""
@@ -162,7 +162,7 @@ class Centroids:
 
 @dataclass(frozen=True)
 class Clustering:
-    """The final centroids, and the stored ``members``: each ``vec_id`` with its ``cluster`` and squared ``distance``."""
+    """The final centroids, and the stored ``members``: ``vec_id``, ``cluster`` and squared ``distance``."""
 
     centroids: Centroids
     members: DataFrame

@@ -93,7 +93,7 @@ def _sides(batches: Batches) -> Iterator[tuple[bool, Iterator[pa.RecordBatch]]]:
 
 @dataclass(frozen=True)
 class BlockSearch:
-    """The work on single blocks of vectors of one ``width``. A *gain* is an inner product, or minus a squared distance."""
+    """The work on blocks of vectors of one ``width``. A *gain* is an inner product, or minus a squared distance."""
 
     k: int
     metric: Metric
@@ -175,7 +175,7 @@ class BlockSearch:
         for batch in batches:
             coarse = segment_statistics(_matrix(batch["vector"], self.width), self.segment_lengths[0])
             signs = np.packbits(coarse[:, : coarse.shape[1] // 2] > 0, axis=1)[:, 0].astype(np.int32)
-            yield batch.append_column("signs", pa.array(signs)).append_column("norm", pa.array(_products(coarse, coarse)))
+            yield pa.record_batch([*batch.columns, signs, _products(coarse, coarse)], ["id", "vector", "signs", "norm"])
 
     def box(self, rows: pa.Table) -> pa.Table:
         """A block's number as ``id``, and as ``vector`` the lowest and highest of its coarse statistics and norms."""
@@ -184,7 +184,7 @@ class BlockSearch:
         return pa.table({"id": rows["block"][:1], "vector": [np.append(extent.min(axis=0), extent.max(axis=0))]})
 
     def routes(self, queries: pa.Table, boxes: pa.Table, nearest_only: bool) -> pa.Table:
-        """Each query with the ``blocks`` whose box can reach its bar, or with the one whose centre has most ``promise``."""
+        """Each query with the ``blocks`` whose box can reach its bar, or the one whose centre has most ``promise``."""
         blocks, promises = [[]] * len(queries), np.full(len(queries), -np.inf)
         if len(queries) and len(boxes):
             extents = boxes["vector"].combine_chunks().flatten().to_numpy().reshape(len(boxes), 2, -1)
@@ -242,7 +242,7 @@ class Blocks:
         return (pick_per_key(visits, ["id"], ["promise", "block"]) if nearest_only else visits).drop("promise")
 
     def best(self, visits: DataFrame) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and ``gain`` of the best candidates in the blocks that each query visits."""
+        """``query_id``, ``rank``, ``vec_id`` and ``gain`` of the best candidates in each query's visited blocks."""
         rows = union_all([self.candidates, visits]).selectExpr("*", "bar IS NOT NULL AS is_query")
         rows = rows.repartition(task_count(rows.sparkSession), "block").sortWithinPartitions("block", "is_query")
         number = rows.schema["vector"].dataType.elementType.simpleString()

@@ -45,7 +45,10 @@ _PADDING = r"""(?:={1,2}+(?![\w"']))?"""
 # What leads up to a value is matched with it, and cut off afterwards.
 _LEAD = r"""(?:=>|[=:>]| is:?)[ \t]{0,4}+["']?"""
 _NO_KEY = "(?!-----BEGIN)"
-_NAMED = rf"""[=:](?<={_CREDENTIAL}["']?[ \t]{{0,4}}.)(?!//|=)(?:(?<==)>)?[ \t]{{0,4}}+| is(?<=(?i:{_PASSWORD}) is):? """
+_NAMED = (
+    rf"""[=:](?<={_CREDENTIAL}["']?[ \t]{{0,4}}.)(?!//|=)(?:(?<==)>)?[ \t]{{0,4}}+"""
+    rf"| is(?<=(?i:{_PASSWORD}) is):? "
+)
 _QUOTED = "|".join(rf"{quote}{_NO_KEY}(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'")
 # Without quotes a value ends at white space, before closing marks, or where the next setting begins.
 _UNQUOTED = rf"""{_NO_KEY}(?:(?![,;&][\w ]{{1,40}}+[=:]|[,;.)}}\]]{{1,4}}(?!\S))[^\s"'`<>])++"""

@@ -92,7 +92,7 @@ def _byte_level_gap(definition: bytes) -> int | None:
     settings = json.loads(definition)
     splitter = {"use_regex": True} | (settings["pre_tokenizer"] or {})
     is_usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
-    take_spaces = any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in settings["added_tokens"])
+    take_spaces = any(" " in own["content"] or own["lstrip"] or own["rstrip"] for own in settings["added_tokens"])
     return 0 if is_usual and not settings["normalizer"] and not take_spaces else None
 
 

@@ -145,7 +145,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's first use of each bigram, with the passages that it ``closes`` and ``opens``, if they fit in the text."""
+    """Each text's first use of each bigram, with the passages that it ``closes`` and ``opens``, where they fit."""
     for batch in batches:
         for rows, found in _bigrams(batch["text"], None):
             _, first = np.unique(found.bigram + found.owner, return_index=True)
@@ -153,12 +153,14 @@ def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             for name, starts in (("closes", first + 1 - PASSAGE_WORDS), ("opens", first - 1)):
                 low, high = (np.clip(at, 0, len(found.word) - 1) for at in (starts, starts + PASSAGE_WORDS - 1))
                 fits = (high - low == PASSAGE_WORDS - 1) & (found.owner[low] == found.owner[high])
-                hashes[name] = pa.array(span_hashes(found.word.view(np.uint64), low, high + 1).view(np.int64), mask=~fits)
-            yield pa.record_batch(hashes | {n: batch[n][rows].take(found.owner[first]) for n in ("label", "aside", "draw")})
+                passages = span_hashes(found.word.view(np.uint64), low, high + 1)
+                hashes[name] = pa.array(passages.view(np.int64), mask=~fits)
+            of_text = {name: batch[name][rows].take(found.owner[first]) for name in ("label", "aside", "draw")}
+            yield pa.record_batch(hashes | of_text)
 
 
 def _count_bigrams(texts: DataFrame, tallies: dict[str, str]) -> DataFrame:
-    """Per bigram, the texts that meet each condition and have the lowest ``draw`` of all with either of its passages."""
+    """Per bigram, the texts that meet each condition and come first, by a hash, with both its passages."""
     schema = "word long, history long, bigram long, closes long, opens long, label int, aside boolean, draw long"
     uses = spread(texts).withColumn("draw", F.xxhash64("text")).mapInArrow(_distinct_bigrams, schema)
     is_new = " AND ".join(

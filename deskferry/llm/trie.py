@@ -46,7 +46,7 @@ _EDGE_STRIDE = 4096
 
 
 def number_turns(turns: DataFrame) -> DataFrame:
-    """Reduce turns (``conv_id``, ``turn``, ``role``, ``text``) to ``conv_id``, ``depth`` from 1, ``symbol`` and ``words``."""
+    """Replace each ``turn``, ``role`` and ``text`` of a ``conv_id`` by a ``depth`` from 1, ``symbol`` and ``words``."""
     filled = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     reduced = filled.select(
         F.col("conv_id").cast("long"),

@@ -30,7 +30,7 @@ def prose(chance: random.Random, words: int, syllables: str = "ba ko mi ner sto
 
 def texts_of_all_sizes() -> list[str]:
     chance = random.Random(0)
-    return [*ODD_TEXTS[1:-1], "a" + " " * 500 + "b — c", *(prose(chance, words) for words in (*range(8), 60, 0, 400, 2))]
+    return [*ODD_TEXTS[1:-1], "a" + " " * 500 + "b — c", *(prose(chance, n) for n in (*range(8), 60, 0, 400, 2))]
 
 
 def shingles(text: str | None, width: int) -> list[str]:

@@ -71,7 +71,8 @@ def test_another_template_has_its_own_markers_escaped(spark):
 
 def test_a_huge_conversation_is_sliced_by_many_tasks_into_the_very_same_text_and_mask(spark, as_if_large):
     owner, turn = "IF(id < 3000, NULL, id) AS conv_id", "nullif(id, 2999) * 1000 AS turn"
-    given = spark.range(3100).selectExpr(owner, turn, "IF(id % 2 = 0, 'user', 'assistant') AS role", "'é' || id AS text")
+    role = "IF(id % 2 = 0, 'user', 'assistant') AS role"
+    given = spark.range(3100).selectExpr(owner, turn, role, "'é' || id AS text")
     whole, sliced = format_conversations(given), format_conversations(given, part_bytes=900)
     parts = sliced.where("conv_id IS NULL")
     assert largest_partition_share(parts) < 0.4

@@ -100,4 +100,5 @@ def test_batched_windows_vote_as_a_plain_forward_pass_does(model, chunk_windows)
     for text, found in zip(texts, model.identify_batch(pa.array(texts), chunk_windows).to_pylist()):
         windows = [text.encode()[start : start + 128] for start in range(0, len(text.encode()), 128)]
         votes = sum(plain_probabilities(model.network, own) * len(own.replace(b" ", b"")) for own in windows)
-        assert found == {"lang": model.languages[votes.argmax()], "score": pytest.approx(votes.max() / votes.sum(), 1e-4)}
+        assert found["lang"] == model.languages[votes.argmax()]
+        assert found["score"] == pytest.approx(votes.max() / votes.sum(), 1e-4)

@@ -85,4 +85,5 @@ def test_no_documents_give_no_groups(spark):
 
 @pytest.mark.parametrize("chunk_bytes", [1, 9, 200])
 def test_votes_added_up_in_parts_give_the_fingerprint_of_the_whole(chunk_bytes):
-    assert all(fingerprint_text(text.encode(), 3, chunk_bytes) == signed(simhash(text)) for text in texts_of_all_sizes())
+    for text in texts_of_all_sizes():
+        assert fingerprint_text(text.encode(), 3, chunk_bytes) == signed(simhash(text))
