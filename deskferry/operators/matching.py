@@ -122,23 +122,30 @@ def match_pairs(pairs: DataFrame) -> DataFrame:
     return auction(materialize(members)).toDF("old_id", "new_id", "weight")
 
 
-def _memberships(source: DataFrame, target: DataFrame, keys: Sequence[str], bonuses: Mapping[str, int]) -> DataFrame:
+def _memberships(rows: DataFrame, keys: Sequence[str], bonuses: Mapping[str, int], *carried: str) -> DataFrame:
     """A hub for each key and set of bonus columns in which rows of both sides agree, named by its lowest bidder."""
     extras = [agreed for size in range(len(bonuses) + 1) for agreed in combinations(bonuses, size)]
     offers = [
         F.struct(
             F.when(F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names)), row_text(names)).alias("values"),
             F.lit(1 + sum(bonuses[name] for name in names[1:])).cast("long").alias("weight"),
-            F.lit(len(names) == 1).alias("is_widest"),
         )
         for names in ([key, *agreed] for key in keys for agreed in extras)
     ]
-    both = union_all([source.withColumn("is_bidder", F.lit(True)), target.withColumn("is_bidder", F.lit(False))])
-    listed = both.select("is_bidder", "id", F.posexplode(F.array(*offers)).alias("kind", "offer"))
-    listed = listed.select("is_bidder", "id", "kind", "offer.*").where("values IS NOT NULL")
+    listed = rows.select("is_bidder", "id", *carried, F.posexplode(F.array(*offers)).alias("kind", "offer"))
+    listed = listed.select("is_bidder", "id", *carried, "kind", "offer.*").where("values IS NOT NULL")
     totals = ["min(IF(is_bidder, id, NULL)) AS lowest", "count_if(NOT is_bidder) AS lots"]
     shared = with_group_totals(listed, "id", ["kind", "values"], totals, having="lowest IS NOT NULL AND lots > 0")
-    return shared.selectExpr("struct(kind, lowest) AS hub", "weight", "is_bidder", "id", "is_widest")
+    return shared.selectExpr(*carried, "struct(kind, lowest) AS hub", "weight", "is_bidder", "id")
+
+
+def _markets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have candidates, each with the lowest bidder that it is connected to as its ``market``."""
+    hubs = _memberships(rows, keys, {}).groupBy("is_bidder", "id").agg(F.expr("collect_set(hub.lowest) AS hubs"))
+    placed = materialize(rows.join(hubs, ["is_bidder", "id"]).withColumn("market", F.array_min("hubs")))
+    merged = materialize(connected_components(placed.selectExpr("market", "explode(hubs)")).toDF("market", "component"))
+    named = lookup_join(placed, "id", {"market": merged}, "left")
+    return named.select(*rows.columns, F.coalesce("component", "market").alias("market"))
 
 
 def match_by_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], bonuses: Mapping[str, int]) -> DataFrame:
@@ -150,13 +157,14 @@ def match_by_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], bon
     There is a row for each ``old_id`` that has candidates, with the ``new_id`` and ``weight`` of its
     pair, or nulls. Its ``group_id`` is the lowest source id that shared candidates connect it to.
     """
-    members = materialize(_memberships(source, target, keys, bonuses))
-    # The other hubs lie within those of a bare key, so these alone decide what is connected.
-    rows = members.where("is_widest").groupBy("is_bidder", "id").agg(F.expr("collect_set(hub.lowest) AS hubs"))
-    rows = materialize(rows.withColumn("lowest", F.array_min("hubs")))
-    merged = materialize(connected_components(rows.selectExpr("lowest", "explode(hubs)")).toDF("lowest", "component"))
-    markets = lookup_join(rows, "id", {"lowest": merged}, "left")
-    markets = markets.selectExpr("is_bidder", "id", "coalesce(component, lowest) AS market")
-    chosen = auction(materialize(members.join(markets, ["is_bidder", "id"]).select(*_MEMBER)))
-    groups = markets.where("is_bidder").selectExpr("id AS old_id", "market AS group_id")
-    return groups.join(chosen.toDF("old_id", "new_id", "weight"), "old_id", "left")
+    both = union_all([source.withColumn("is_bidder", F.lit(True)), target.withColumn("is_bidder", F.lit(False))])
+    placed = _markets(materialize(both.select("is_bidder", "id", *keys, *bonuses)), keys)
+    earned = (f"IF(count(`{n}`) = 2 AND min(`{n}`) = max(`{n}`), {bonus:d}, 0)" for n, bonus in bonuses.items())
+    facts = ["count(1) AS size", "max(IF(is_bidder, NULL, id)) AS new_id", f"{' + '.join(['1L', *earned])} AS weight"]
+    markets = materialize(placed.groupBy("market").agg(*map(F.expr, facts)))
+    # Most markets are just one couple, which needs no auction.
+    couples = markets.where("size = 2").selectExpr("market AS old_id", "market AS group_id", "new_id", "weight")
+    rivals = materialize(lookup_join(placed, "id", {"market": materialize(markets.where("size > 2").select("market"))}))
+    chosen = auction(materialize(_memberships(rivals, keys, bonuses, "market"))).toDF("old_id", "new_id", "weight")
+    groups = rivals.where("is_bidder").selectExpr("id AS old_id", "market AS group_id")
+    return couples.unionByName(groups.join(chosen, "old_id", "left"))
