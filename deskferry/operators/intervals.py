@@ -168,7 +168,8 @@ def nest_intervals(intervals: DataFrame, fan_out: int = FAN_OUT) -> Nesting:
     spans, seen = measured(materialize, _sweep(folded), count="count(1)")
     tree = MaxTree.of(spans.selectExpr("place", "span.bounds.rgt AS value", "span AS item"), seen["count"], fan_out)
     within = spans.selectExpr("span AS search_id", "low", "high", "span.bounds.rgt AS bar")
-    before = within.selectExpr("search_id", "0L AS low", "low - 1 AS high", "bar")
+    # A literal 0 would be folded into the joins' keys, and turn them into nested loops.
+    before = within.selectExpr("search_id", "least(low, 0) AS low", "low - 1 AS high", "bar")
     parents, crossings = in_parallel(
         intervals.sparkSession,
         lambda: materialize(tree.last_above(before).toDF("span", "parent")),

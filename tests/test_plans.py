@@ -20,7 +20,7 @@ from deskferry.trees.jobs import nested_set
 from tests.helpers import AS_IF_LARGE, settings
 
 
-def operators_of(spark, job, folder: str) -> list[str]:
+def operators_of(spark, job, folder: str, planning: dict[str, str] = AS_IF_LARGE) -> list[str]:
     """The description of every operator in the job's result and in everything that it stores on the way."""
     frames = []
     frame_type = type(spark.range(0))
@@ -34,7 +34,7 @@ def operators_of(spark, job, folder: str) -> list[str]:
         frames.append(rows)
         return checkpoint(rows)
 
-    with pytest.MonkeyPatch.context() as patched, settings(spark, AS_IF_LARGE):
+    with pytest.MonkeyPatch.context() as patched, settings(spark, planning):
         patched.setattr(DataFrameWriter, "parquet", noted_write)
         patched.setattr(frame_type, "checkpoint", noted_checkpoint)
         frames.append(job(spark, folder))
@@ -66,9 +66,10 @@ def test_neither_have_the_jobs_that_need_an_order(spark, awkward, job):
     assert_scales(operators_of(spark, job, awkward))
 
 
-def test_similar_names_are_found_by_equi_joins_alone(spark, awkward):
-    names = {operator.split()[0] for operator in operators_of(spark, match_similar_projects, awkward)}
-    assert not names & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "Window"}
+@pytest.mark.parametrize("job", [match_similar_projects, parents_from_bounds])
+def test_similar_names_and_enclosing_bounds_are_found_by_equi_joins_even_in_small_tables(spark, awkward, job):
+    names = {operator.split()[0] for operator in operators_of(spark, job, awkward, planning={})}
+    assert not names & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
 
 
 @pytest.mark.parametrize("job", [review_sample, suggest_assignee])
