@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     waves.add_argument("waves", nargs="+", type=int, choices=range(1, threads.WAVES + 1), metavar="WAVE")
 
     chosen = command("migrate-jobs", _migrate_jobs, "add some jobs to a target whose team works on between the runs")
-    chosen.add_argument("condition", nargs="?", default="true", help="SQL that chooses jobs (default: all that are left)")
+    chosen.add_argument("condition", nargs="?", default="true", help="SQL that chooses jobs (default: all)")
 
     stored = command("store-databases", _store_databases, "copy the source and the preset target into the catalog")
     stored.add_argument("--buckets", type=int, help="buckets of the jobs (default: one per shuffle partition)")

@@ -46,8 +46,8 @@ def discover_references(spark: SparkSession, where: Where, max_dangling: Fractio
     """
     part, whole = max_dangling.as_integer_ratio()
     overlaps = value_overlaps(dict(zip(SOURCE, Workspace(spark, where).source.open(*SOURCE))))
-    candidates = overlaps.where(f"other.values = other.rows AND (own.rows - covered_rows) * {whole} <= {part} * own.rows")
-    return candidates.selectExpr(
+    few_dangle = f"(own.rows - covered_rows) * {whole} <= {part} * own.rows"
+    return overlaps.where(f"other.values = other.rows AND {few_dangle}").selectExpr(
         "own.table_name",
         "own.column_name",
         "other.table_name AS referenced_table",

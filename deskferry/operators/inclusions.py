@@ -37,7 +37,8 @@ def value_overlaps(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     counted = union_all(map(cells, tables)).groupBy("kind", "value", "place").count()
     holders = counted.groupBy("kind", "value").agg(F.expr("collect_list(struct(place, count)) AS holders"))
-    pairs = holders.selectExpr("holders.place AS places", "inline(holders)").selectExpr("*", "explode(places) AS other_place")
+    each = holders.selectExpr("inline(holders)", "holders.place AS places")
+    pairs = each.selectExpr("place", "count", "explode(places) AS other_place")
     figures = F.expr("count(1) AS shared_values"), F.expr("sum(count) AS covered_rows")
     overlaps = materialize(pairs.groupBy("place", "other_place").agg(*figures))
     described = F.struct(

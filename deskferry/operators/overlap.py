@@ -57,7 +57,7 @@ class SimilarSets:
 def _contents(rows: DataFrame) -> DataFrame:
     kind = "kind" if "kind" in rows.columns else "''"
     content = f"struct(sort_array(array_distinct(array_compact(words))) AS words, {kind} AS kind) AS content"
-    return materialize(rows.selectExpr("id", content).where("size(content.words) > 0"))
+    return materialize(rows.selectExpr("id", content)).where("size(content.words) > 0")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:

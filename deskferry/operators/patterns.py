@@ -129,7 +129,7 @@ def frequent_sets(holdings: DataFrame, min_count: int) -> DataFrame:
 
 
 def association_rules(sets: DataFrame, holders: int, min_confidence: Fraction) -> DataFrame:
-    """The rules 'whoever has the ``given`` items has the ``implied`` one' that the frequent sets of the holders bear out.
+    """The rules 'whoever has the ``given`` items has the ``implied`` one' that the frequent sets bear out.
 
     ``support`` counts the holders that follow a rule and ``exceptions`` those that break it. Its
     ``confidence`` is the share that follow, and ``lift`` that share over the implied item's share of all holders.

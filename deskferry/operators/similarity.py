@@ -49,7 +49,7 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
 
 
 def two_edit_pairs(texts: DataFrame) -> DataFrame:
-    """Every pair of distinct values of ``text`` that are at most two edits apart, once: with ``other_text`` and ``edits``.
+    """Every pair (``text``, ``other_text``) of distinct texts that are at most two ``edits`` apart, once.
 
     Such texts become equal when each loses at most two code points. They then still agree if two of
     the first ``VARIED`` places are left out of each and all later ones too, so those variants are joined.

@@ -167,7 +167,7 @@ class KeyedTable:
         """The paths of the parts that no batch will read again, which are safe to take away."""
         last, folder = max(self.next_batch() - 1, 0), self.store.folder
         needed, batches = self._parts_before(last), map(self._batches.part, self._batches.numbers(before=last))
-        stored = {f"{batch}/{name}" for batch in batches for name in folder.children(batch) if name.startswith("_range=")}
+        stored = {f"{own}/{name}" for own in batches for name in folder.children(own) if name.startswith("_range=")}
         return sorted(map(folder.path, stored.difference(self._folders(needed, needed))))
 
     def insert_new(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -176,7 +176,8 @@ class KeyedTable:
         known = self._matching(batch_id, rows, self.keys)
         self.upsert(batch_id, rows.distinct().join(known, list(self.keys), "left_anti"))
         parts = self._parts_before(batch_id + 1)
-        stored = self._read_parts(parts, [at for at, own in parts.items() if own[-1].batch == batch_id], slice(-1, None))
+        written = [at for at, own in parts.items() if own[-1].batch == batch_id]
+        stored = self._read_parts(parts, written, slice(-1, None))
         return stored.where(f"_batch = {batch_id}").drop("_batch")
 
     def winners(self, batch_id: int, rows: DataFrame, order_by: Sequence[str], last: bool = True) -> DataFrame:

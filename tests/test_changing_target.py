@@ -75,7 +75,8 @@ def test_a_repair_accounts_for_every_row_and_a_second_one_finds_nothing(spark, a
 
     once, twice, inputs = tmp_path / "once", tmp_path / "twice", files_below(awkward)
     repair_live_target(spark, Setup(awkward, output=str(once)))
-    repair_live_target(spark, Setup(str(once), output=str(twice), paths={"target_base": f"{awkward}/target_base.parquet"}))
+    preset = {"target_base": f"{awkward}/target_base.parquet"}
+    repair_live_target(spark, Setup(str(once), output=str(twice), paths=preset))
     gone = {"access": ["quarantined_access", "merged_members"], "projects": []}
     for name in (table.removeprefix("live_") for table in LIVE_TARGET):
         outcomes = [f"live_{name}", *gone.get(name, [f"quarantined_{name}"])]

@@ -30,7 +30,8 @@ def test_bounds_that_follow_no_rule(spark, as_if_large):
     for row in usable:
         around = [(-other[1], other[2], other[0]) for other in usable if encloses(other, row)]
         clashing = [other[0] for other in usable if clash(row, other)]
-        expected.append((row[0], min(around, default=[None])[-1], len(around), len(clashing), min(clashing, default=None)))
+        parent = min(around)[-1] if around else None
+        expected.append((row[0], parent, len(around), len(clashing), min(clashing, default=None)))
     nesting = nest_intervals(frame(spark, "id long, lft long, rgt long", rows), fan_out=4)
     assert_rows(nesting.summary(), expected)
     assert_rows(nesting.clashes(), [(*one, *other) for one, other in combinations(usable, 2) if clash(one, other)])

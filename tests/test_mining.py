@@ -66,7 +66,8 @@ def test_the_known_foreign_keys_are_among_those_discovered(spark):
 @pytest.mark.parametrize("piece_items", [256, 2])
 def test_frequent_sequences_are_those_among_all_subsequences(spark, piece_items):
     chance = random.Random(0)
-    sequences = [(chance.choice([None, 1, 1]), tuple(chance.choices("aabbc", k=chance.randint(1, 6)))) for _ in range(200)]
+    groups = chance.choices([None, 1, 1], k=200)
+    sequences = [(group, tuple(chance.choices("aabbc", k=chance.randint(1, 6)))) for group in groups]
     supports = Counter((group, part) for group, items in sequences for part in set(subsets(items)))
     exact = Counter(sequences)
     expected = [

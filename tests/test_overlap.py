@@ -34,8 +34,8 @@ def test_every_similar_pair_is_found_once(spark, threshold, common):
 
 
 def test_words_that_every_name_has_propose_no_pairs(spark):
-    words = "array('general', 'wave', 'a' || id DIV 2, 'b' || id DIV 2, 'c' || id)"
-    sets = spark.range(20_000).selectExpr("id AS set_id", "id % 2 = 0 AS is_left", f"struct({words} AS words) AS content")
+    content = "struct(array('general', 'wave', 'a' || id DIV 2, 'b' || id DIV 2, 'c' || id) AS words) AS content"
+    sets = spark.range(20_000).selectExpr("id AS set_id", "id % 2 = 0 AS is_left", content)
     assert candidate_sets(sets, Fraction(3, 5)).count() <= 2 * 20_000
 
 
