@@ -9,6 +9,10 @@ too goes to the tokenizer. No pre-token is shuffled.
 Both tiers compare a pre-token's own bytes, so what they happen to hold changes the speed and never a
 count. A tokenizer that isn't known to respect the cuts is given whole texts.
 
+A text without spaces is one long pre-token, and a tokenizer needs many times its size in memory. A
+SentencePiece model with byte fallback gets it in parts, cut between two characters that none of its
+pieces has side by side. Other tokenizers get it whole, as does any if it has no such place.
+
 Odd input: a null text is empty and has no tokens, and bytes that aren't UTF-8 count as U+FFFD. Texts
 of any length are counted whole, a slice at a time. Each row stands alone, also if its ``doc_id`` is
 null or repeats. A count equal to the limit is not over it. Other columns are ignored, whatever
@@ -20,7 +24,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -45,6 +49,8 @@ LONG_ENTRIES, LONG_ENTRY_BYTES = 1 << 16, 256
 # The tasks that count the sample. Each sends at most the table's number of entries to the driver.
 SAMPLE_TASKS = 4
 SLICE_BYTES = 1 << 19
+# A part of a long pre-token ends at the first safe place after this many characters.
+PART_CHARS = 1 << 12
 
 _SPACE_MARK = "▁"
 # A cut is a space between two other characters. Those before and after must not be white space or SentencePiece's
@@ -87,6 +93,17 @@ class TokenizerFile(NamedTuple):
         stays_in_words = _SPACE_MARK in pieces and not any(_SPACE_MARK in p.lstrip(_SPACE_MARK) for p in pieces)
         return 1 if only_marks_spaces and stays_in_words else None
 
+    def joined_pairs(self) -> frozenset[str] | None:
+        """The pairs of characters that a token can span, if a cut between any other two is known to be safe."""
+        if self.is_json or self.gap() is None:
+            return None
+        processor = SentencePieceProcessor(model_proto=self.content)
+        # Without pieces for bytes, any run of unknown characters is a single token.
+        if not any(map(processor.is_byte, range(len(processor)))):
+            return None
+        pieces = processor.id_to_piece(list(range(len(processor))))
+        return frozenset(piece[at : at + 2] for piece in pieces for at in range(len(piece) - 1))
+
 
 def _byte_level_gap(definition: bytes) -> int | None:
     settings = json.loads(definition)
@@ -196,16 +213,35 @@ class FrequentLengths(NamedTuple):
     table: LengthTable
 
 
+def _parts(text: str, joined: frozenset[str], part_chars: int) -> Iterator[tuple[str, str]]:
+    """Stretches that no token leaves, each with the character before it."""
+    start = 0
+    while start < len(text):
+        places = range(start + part_chars, len(text))
+        end = next((at for at in places if text[at - 1 : at + 1].replace(" ", _SPACE_MARK) not in joined), len(text))
+        yield text[max(start - 1, 0) : start], text[start:end]
+        start = end
+
+
 class TwoTierCounter:
     """What one worker counts with."""
 
-    def __init__(self, frequent: FrequentLengths, cache_bits: int = CACHE_BITS) -> None:
-        self._frequent, self._cache = frequent, LengthTable.empty(cache_bits)
+    def __init__(self, frequent: FrequentLengths, cache_bits: int = CACHE_BITS, part_chars: int = PART_CHARS) -> None:
+        self._frequent, self._cache, self._part_chars = frequent, LengthTable.empty(cache_bits), part_chars
         self._encode = frequent.tokenizer.counter()
         self._recall = lru_cache(LONG_ENTRIES)(self._encode_one)
 
+    @cached_property
+    def _joined(self) -> frozenset[str] | None:
+        return self._frequent.tokenizer.joined_pairs()
+
     def _encode_one(self, data: bytes) -> int:
-        return self._encode([data.decode()])[0]
+        text = data.decode()
+        if len(text) <= self._part_chars or self._joined is None:
+            return self._encode([text])[0]
+        # The character before a part takes the mark with which the tokenizer begins a text, and is then deducted.
+        counts = (self._encode([lead + part, lead]) for lead, part in _parts(text, self._joined, self._part_chars))
+        return sum(both - lead for both, lead in counts)
 
     def _through_cache(self, keys: np.ndarray) -> np.ndarray:
         lengths = self._cache.get(keys)

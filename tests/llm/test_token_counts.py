@@ -15,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from deskferry.llm.arrays import Texts
 from deskferry.llm.token_counts import (
+    PART_CHARS,
     FrequentLengths,
     LengthTable,
     TokenizerFile,
@@ -86,3 +87,28 @@ def test_a_worker_encodes_each_missed_pre_token_once(monkeypatch):
 def test_no_documents_give_no_counts(spark):
     none = documents(spark, [])
     assert count_tokens(none, frequent_lengths(none, TokenizerFile.load())).count() == 0
+
+
+@pytest.fixture(scope="module", params=[1, 5])
+def in_tiny_parts(request):
+    """A counter that takes each text for one pre-token, and the library's."""
+    tokenizer = TokenizerFile.load()
+    whole_texts = FrequentLengths(tokenizer, None, LengthTable.empty(1))
+    return TwoTierCounter(whole_texts, cache_bits=4, part_chars=request.param), tokenizer.counter()
+
+
+@settings(deadline=None, max_examples=500, database=None)
+@given(st.text(min_size=24) | st.lists(st.sampled_from(FRAGMENTS), min_size=24).map("".join))
+def test_counts_by_parts_are_those_of_whole_texts(in_tiny_parts, text):
+    counter, library = in_tiny_parts
+    assert counter.count(pa.array([text])).tolist() == library([text])
+
+
+@pytest.mark.parametrize("separator", ["\n", ",", "語"])
+def test_a_long_text_without_spaces_never_reaches_the_tokenizer_whole(monkeypatch, separator):
+    tokenizer, sizes = TokenizerFile.load(), []
+    text, library = separator.join(prose(random.Random(0), 30_000).split()), tokenizer.counter()
+    monkeypatch.setattr(TokenizerFile, "counter", lambda _: lambda lot: sizes.extend(map(len, lot)) or library(lot))
+    counter = TwoTierCounter(FrequentLengths(tokenizer, tokenizer.gap(), LengthTable.empty(1)))
+    assert counter.count(pa.array([text])).tolist() == library([text])
+    assert max(sizes) < 2 * PART_CHARS < len(text)
