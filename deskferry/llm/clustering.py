@@ -10,6 +10,9 @@ survivors are verified in integers. Rounding in the rotation can thus cost time
 A round is one pass that shuffles only each task's sums per centroid. The driver holds the
 centroids and the covariance matrix, whose sizes are set by ``k`` and ``dimensions``.
 
+Centroids that no longer move can give the axes themselves. Their residuals are then small, or
+nothing, so the bounds stay tight even for vectors without structure. ``assign_vectors`` does that.
+
 Odd input: a row takes no part if its id or vector is null, or if the vector has a null or another
 number of components. Repeated rows each count and each get a result. Ties go to the centroid with the
 lower number, and a centroid without vectors stays. With fewer than ``k`` vectors there are as many
@@ -25,6 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +41,7 @@ PAIRS_AT_ONCE = 1 << 20
 # Bounds are lowered by this share of the squared norms that they come from: far more than rounding can add.
 _ROUNDING = 1e-9
 _LONGEST = 2**63 - 1
+_MEMBERS = "vec_id long, cluster int, distance long"
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -65,10 +70,21 @@ class Rotation:
     axes: np.ndarray
     leading: int
 
+    @classmethod
+    def of(cls, vectors: np.ndarray, leading: int) -> Rotation:
+        """For a few vectors that are at hand, but at least one."""
+        mean = vectors.mean(axis=0)
+        axes = np.linalg.eigh((vectors - mean).T @ (vectors - mean)).eigenvectors
+        return cls(mean, axes[:, ::-1].copy(), min(leading, vectors.shape[1]))
+
     def outlines(self, vectors: np.ndarray) -> np.ndarray:
         rotated = (vectors - self.mean) @ self.axes
         return np.column_stack([rotated[:, : self.leading], np.sqrt(_squared_norms(rotated[:, self.leading :]))])
 
+    def outlined(self, batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.append_column("outline", _lists(self.outlines(_matrix(batch["vector"], len(self.mean)))))
+
 
 def fit_rotation(vectors: DataFrame, dimensions: int, leading: int) -> Rotation:
     """The principal axes of all rows' ``vector``, from sums of products that each task takes over its own rows."""
@@ -167,6 +183,11 @@ class Clustering:
     centroids: Centroids
     members: DataFrame
 
+    def resume(self, vectors: DataFrame, rounds: int) -> Clustering:
+        """Go on from these centroids, with the same vectors or with others."""
+        k, dimensions = self.centroids.vectors.shape
+        return cluster_vectors(vectors, k, dimensions, rounds, start=self.centroids.vectors)
+
     def clusters(self) -> DataFrame:
         """A row per ``cluster``: its ``centroid``, ``size`` and ``cluster_inertia``, and the ``inertia`` of all."""
         sums = self.members.groupBy("cluster").agg(F.expr("count(1)"), F.expr("sum(CAST(distance AS decimal(28, 0)))"))
@@ -188,35 +209,55 @@ def _first_centroids(vectors: DataFrame, k: int, dimensions: int, seed: int) ->
     return np.array([row.vector for row in drawn.collect()], np.int64).reshape(-1, dimensions)
 
 
-def cluster_vectors(
-    vectors: DataFrame, k: int, dimensions: int, rounds: int, seed: int = 1, leading: int | None = None
-) -> Clustering:
-    """Cluster rows of ``vec_id`` and an integer ``embedding`` by Lloyd's rounds, and assign them once more.
-
-    The first centroids are the ``k`` vectors with the lowest SHA-256 of 'SEED:ID'. Rounds end early
-    if they move nothing. ``leading``, by default a quarter of the dimensions, changes only the speed.
-    """
+def _whole_vectors(vectors: DataFrame, k: int, dimensions: int) -> DataFrame:
     if k < 1 or dimensions < 1:
         raise ValueError("Clustering needs at least one centroid and one dimension.")
     named = vectors.selectExpr("bigint(vec_id) AS id", "explode(array(CAST(embedding AS array<bigint>))) AS vector")
     # Behind a generator, the tests don't make Spark compute a derived embedding once for each of them.
     is_whole = f"size(vector) = {dimensions:d} AND get(sort_array(vector), 0) IS NOT NULL"
-    kept = materialize(named.where(f"id IS NOT NULL AND {is_whole}"))
+    return named.where(f"id IS NOT NULL AND {is_whole}")
+
+
+def _leading(dimensions: int, chosen: int | None) -> int:
+    return -(-dimensions // 4) if chosen is None else chosen
+
+
+def cluster_vectors(
+    vectors: DataFrame,
+    k: int,
+    dimensions: int,
+    rounds: int,
+    seed: int = 1,
+    leading: int | None = None,
+    start: ArrayLike | None = None,
+) -> Clustering:
+    """Cluster rows of ``vec_id`` and an integer ``embedding`` by Lloyd's rounds, and assign them once more.
+
+    The first centroids are ``start``, or else the ``k`` vectors with the lowest SHA-256 of 'SEED:ID'. Rounds end
+    early if they move nothing. ``leading``, by default a quarter of the dimensions, changes only the speed.
+    """
+    given = None if start is None else np.array(start, np.int64).reshape(k, dimensions)
+    kept = materialize(_whole_vectors(vectors, k, dimensions))
     rotation, first = in_parallel(
         vectors.sparkSession,
-        lambda: fit_rotation(kept, dimensions, -(-dimensions // 4) if leading is None else leading),
-        lambda: _first_centroids(kept, k, dimensions, seed),
+        lambda: fit_rotation(kept, dimensions, _leading(dimensions, leading)),
+        lambda: _first_centroids(kept, k, dimensions, seed) if given is None else given,
     )
-
-    def with_outlines(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.append_column("outline", _lists(rotation.outlines(_matrix(batch["vector"], dimensions))))
-
-    outlined = materialize(kept.mapInArrow(with_outlines, "id long, vector array<bigint>, outline array<double>"))
+    outlined = materialize(kept.mapInArrow(rotation.outlined, "id long, vector array<bigint>, outline array<double>"))
     centroids = Centroids(first, rotation)
     for _ in range(rounds):
         before, centroids = centroids, centroids.moved(outlined)
         if np.array_equal(before.vectors, centroids.vectors):
             break
-    members = outlined.mapInArrow(centroids.members, "vec_id long, cluster int, distance long")
-    return Clustering(centroids, materialize(members))
+    return Clustering(centroids, materialize(outlined.mapInArrow(centroids.members, _MEMBERS)))
+
+
+def assign_vectors(vectors: DataFrame, centroids: ArrayLike, leading: int | None = None) -> DataFrame:
+    """Per row of ``vec_id`` and ``embedding``: its ``cluster`` among fixed centroids, and the squared ``distance``.
+
+    ``centroids`` has a row of integers for each. This is one pass without a shuffle, so the rows may be a stream.
+    """
+    matrix = np.array(centroids, np.int64, ndmin=2)
+    kept = _whole_vectors(vectors, *matrix.shape)
+    fixed = Centroids(matrix, Rotation.of(matrix, _leading(matrix.shape[1], leading)))
+    return kept.mapInArrow(lambda batches: fixed.members(fixed.rotation.outlined(batches)), _MEMBERS)

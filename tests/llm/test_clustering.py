@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from deskferry.llm.clustering import Centroids, cluster_vectors, fit_rotation
-from tests.helpers import assert_rows, frame, tuples
+from deskferry.llm.clustering import Centroids, Rotation, assign_vectors, cluster_vectors, fit_rotation
+from tests.helpers import assert_rows, executed_plan, frame, tuples
 from tests.llm.frames import with_clashing_columns
 from tests.llm.plain import lloyd
 
@@ -67,3 +67,37 @@ def test_the_bounds_hold_and_rule_out_most_centroids(spark):
 def test_any_partitioning_gives_the_same_members(spark):
     given = vectors(spark, list(enumerate(blobs(300, 8)[1].tolist())))
     assert_rows(cluster_vectors(given.coalesce(1), 5, 8, 2).members, tuples(cluster_vectors(given, 5, 8, 2).members))
+
+
+def test_resumed_rounds_end_where_unbroken_ones_do(spark):
+    rows = list(enumerate(np.random.default_rng(2).integers(-50, 50, (300, 6)).tolist()))
+    resumed = cluster_vectors(vectors(spark, rows), 7, 6, rounds=1).resume(vectors(spark, rows), rounds=2)
+    assert_rows(resumed.members, lloyd(rows, 7, 6, rounds=3)[1])
+
+
+def test_new_vectors_are_assigned_without_a_shuffle_also_as_a_stream(spark, tmp_path):
+    points = np.random.default_rng(3).integers(-2, 3, (300, 5))
+    centres = points[[0, 1, 2, 1, 3, 4]]
+    distances = ((centres[:, None] - points) ** 2).sum(axis=2)
+    expected = list(zip(range(300), distances.argmin(axis=0).tolist(), distances.min(axis=0).tolist()))
+    odd = [(None, [0] * 5), (300, None), (301, [1]), (302, [1, None, 1, 1, 1])]
+    vectors(spark, [*enumerate(points.tolist()), *odd]).write.parquet(str(tmp_path / "vectors"))
+    stored = spark.read.parquet(str(tmp_path / "vectors"))
+    assigned = assign_vectors(stored, centres.tolist())
+    assert_rows(assigned, expected)
+    assert "Exchange" not in executed_plan(assigned) and assign_vectors(stored.limit(0), centres).isEmpty()
+    arriving = assign_vectors(spark.readStream.schema(stored.schema).parquet(str(tmp_path / "vectors")), centres)
+    sink = arriving.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
+    sink.start(str(tmp_path / "assigned")).awaitTermination()
+    assert_rows(spark.read.parquet(str(tmp_path / "assigned")), expected)
+    with pytest.raises(ValueError, match="at least one centroid"):
+        assign_vectors(stored, [])
+
+
+def test_the_axes_of_the_centroids_rule_out_nearly_all_others_even_in_noise():
+    points = np.random.default_rng(4).integers(-64, 64, (5000, 64))
+    centres = points[:16] // 4
+    rotation = Rotation.of(centres, leading=16)
+    assigned = Centroids(centres, rotation).assign(points, rotation.outlines(points))
+    assert (assigned.clusters == ((centres[:, None] - points) ** 2).sum(axis=2).argmin(axis=0)).all()
+    assert assigned.verified < 1.01 * len(points)
