@@ -96,10 +96,3 @@ def require_tables(*needed: tuple[TableSet, Iterable[str]]) -> None:
     checks = [partial(problem, tables, name) for tables, names in needed for name in names]
     if problems := [found for found in in_parallel(needed[0][0].spark, *checks) if found]:
         raise SchemaError("; ".join(dict.fromkeys(problems)))
-
-
-def load_tables(spark: SparkSession, location: str, schemas: Mapping[str, StructType]) -> TableSet:
-    """Open and check all the declared tables of a location."""
-    tables = TableSet(spark, location, schemas)
-    require_tables((tables, schemas))
-    return tables

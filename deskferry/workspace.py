@@ -12,7 +12,8 @@ from deskferry.concurrency import shared
 from deskferry.rules import Rules
 from deskferry.scratch import scratch_path
 from deskferry.sources import schemas
-from deskferry.sources.catalog import IN_CATALOG, Database, TrackerDatabase
+from deskferry.sources.catalog import IN_CATALOG, TrackerDatabase
+from deskferry.sources.locations import open_tables
 from deskferry.sources.store import TableStore
 from deskferry.sources.tables import TableSet, empty_table, require_tables
 
@@ -52,8 +53,7 @@ class Workspace:
         target_paths = {name: path for name, path in self.setup.paths.items() if name in target_tables}
         source_paths = {name: path for name, path in self.setup.paths.items() if name not in target_tables}
         source, target = self.setup.source, self.setup.target or self.setup.source
-        kind = Database if source.startswith(IN_CATALOG) else TableSet
-        self.source = kind(spark, source.removeprefix(IN_CATALOG), schemas.SOURCE | schemas.SIDE_INPUTS, source_paths)
+        self.source = open_tables(spark, source, schemas.SOURCE | schemas.SIDE_INPUTS, source_paths)
         if target.startswith(IN_CATALOG):
             self.target = TrackerDatabase(spark, target.removeprefix(IN_CATALOG), target_paths)
         else:

@@ -10,8 +10,8 @@ from deskferry import Setup
 from deskferry.audits import outcomes
 from deskferry.plans import steps, threads
 from deskferry.plans.run import migrate_all
+from deskferry.sources.locations import load_tables
 from deskferry.sources.schemas import TARGET
-from deskferry.sources.tables import load_tables
 from tests.desks import awkward_desk, preset, small_desk
 from tests.helpers import assert_rows, tuples, write_inputs
 

@@ -13,8 +13,9 @@ from deskferry import Rules, Setup
 from deskferry.audits.target import check_target, verify_target
 from deskferry.plans.run import ChangedInputsError, migrate_all, run_migration
 from deskferry.sources.folder import Folder
+from deskferry.sources.locations import load_tables
 from deskferry.sources.schemas import TARGET
-from deskferry.sources.tables import SchemaError, load_tables
+from deskferry.sources.tables import SchemaError
 from deskferry.workspace import Workspace
 from tests.desks import small_desk
 from tests.helpers import assert_rows, files_below, tuples, write_inputs, write_rows

@@ -10,9 +10,10 @@ import pytest
 
 from deskferry import scratch
 from deskferry.sources.dump import dump_records, load_dump, write_dump
+from deskferry.sources.locations import load_tables
 from deskferry.sources.schemas import LONG, SOURCE, TEXT, table
 from deskferry.sources.store import NumberedParts, TableStore
-from deskferry.sources.tables import SchemaError, load_tables
+from deskferry.sources.tables import SchemaError
 from deskferry.workspace import Workspace
 from tests.helpers import assert_rows, frame, tuples
 
