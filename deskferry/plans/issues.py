@@ -16,7 +16,7 @@ from deskferry.operators.cleaning import fill_defaults
 from deskferry.operators.crosswalks import remap_foreign_keys, resolve_foreign_keys
 from deskferry.operators.hierarchy import flat_nested_set
 from deskferry.operators.joins import fits_broadcast
-from deskferry.operators.lineage import embed_lineage, extract_lineage
+from deskferry.operators.lineage import embed_lineage, extract_lineage, join_on_lineage
 from deskferry.operators.ordering import number_rows
 from deskferry.operators.rows import filter_missing, first_branch, project_rows
 from deskferry.rules import Rules
@@ -163,6 +163,13 @@ def build_journals(marked_issues: DataFrame, jobs: DataFrame) -> DataFrame:
     return as_journals(marked.join(notes, "marked_job_id"))
 
 
+def build_citing_journals(issues: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The same note on each issue that merely ends in a job's number. Any share of them may cite one job."""
+    citing = issues.select("id", "author_id", "updated_on", "description")
+    notes = answered_jobs(jobs).selectExpr("id AS cited_job_id", "resolution")
+    return as_journals(join_on_lineage(citing, "id", notes, "description", "cited_job_id"))
+
+
 def as_journals(resolved_issues: DataFrame) -> DataFrame:
     """Each issue's ``resolution`` as a note by its author, dated at its last update."""
     return resolved_issues.selectExpr(

@@ -7,7 +7,7 @@ ids raised beyond them. The first run writes all 14 tables. Later runs only add
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel, shared
 from deskferry.operators.hierarchy import flat_nested_set
-from deskferry.operators.lineage import extract_lineage
 from deskferry.operators.ordering import highest_key
 from deskferry.operators.rows import union_all
-from deskferry.plans.issues import build_issues, build_journals, number_issues, read_markers
+from deskferry.plans.issues import build_citing_journals, build_issues, build_journals, number_issues, read_markers
 from deskferry.plans.migration import Migration
 from deskferry.plans.run import claim_output
 from deskferry.plans.threads import WAVES, divide_into_waves
@@ -93,10 +92,9 @@ class LiveMigration(RaisedMigration):
         if not self.issue_parts.has(run):
             numbered = number_issues(jobs, pairs, self.rules, after=highest_key(self.issue_parts.read_before(run)))
             self.issue_parts.put(run, self._raised("issues", build_issues(numbered, self.jobs, self.rules)))
+        notes = build_journals(read_markers(self.issue_parts.read([run]), self.rules), jobs)
         # An old issue that ends in a job's number gets that job's note too, in the run that moves the job.
-        old = extract_lineage(self.issue_parts.read([0]), "description", "marked_job_id").drop("description")
-        marked = read_markers(self.issue_parts.read([run]), self.rules).unionByName(old)
-        self.journal_parts.put(run, build_journals(marked, jobs))
+        self.journal_parts.put(run, notes.unionByName(build_citing_journals(self.issue_parts.read([0]), jobs)))
 
     def _write_appended(self, runs: list[list[int]]) -> None:
         self.issue_parts.put(0, flat_nested_set(self.existing("issues").drop("lft", "rgt")))
@@ -122,14 +120,19 @@ def migrate_waves(spark: SparkSession, setup: Where, waves: Collection[int]) ->
     return LiveMigration(spark, setup).move(waves)
 
 
+def list_renumbered(target: Mapping[str, DataFrame]) -> DataFrame:
+    """A target's projects, members, grants and issues in one list, the last with their ``journal_count``."""
+    tables = {name: target[name] for name in RENUMBERED}
+    notes = target["journals"].groupBy("journalized_id").count().toDF("id", "journal_count")
+    tables["issues"] = tables["issues"].join(notes, "id", "left").fillna({"journal_count": 0})
+    listed = union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items())
+    references = ["parent_id", "project_id", "user_id", "member_id", "role_id", "inherited_from"]
+    return listed.select("table_name", "id", *references, "subject", "lft", "rgt", "journal_count")
+
+
 def migrate_into_live_target(spark: SparkSession, where: Where) -> DataFrame:
     """Migrate a pilot wave and then the rest into a target in use; list its projects, members, grants and issues."""
     workspace = Workspace(spark, where)
     setup = replace(workspace.setup, output=workspace.output.folder.location)
     migrate_waves(spark, setup, [1])
-    tables = migrate_waves(spark, setup, range(2, WAVES + 1))
-    notes = tables["journals"].groupBy("journalized_id").count().toDF("id", "journal_count")
-    tables["issues"] = tables["issues"].join(notes, "id", "left").fillna({"journal_count": 0})
-    listed = union_all(tables[name].selectExpr(f"'{name}' AS table_name", "*") for name in RENUMBERED)
-    references = ["parent_id", "project_id", "user_id", "member_id", "role_id", "inherited_from"]
-    return listed.select("table_name", "id", *references, "subject", "lft", "rgt", "journal_count")
+    return list_renumbered(migrate_waves(spark, setup, range(2, WAVES + 1)))

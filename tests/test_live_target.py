@@ -10,11 +10,12 @@ import pytest
 
 from deskferry import Setup
 from deskferry.audits.target import verify_target
+from deskferry.plans.issues import build_citing_journals
 from deskferry.plans.live import migrate_waves
 from deskferry.plans.removal import remove_trial_migration
 from deskferry.sources.folder import Folder
 from tests.desks import small_desk
-from tests.helpers import assert_rows, files_below, tuples, write_inputs
+from tests.helpers import assert_rows, files_below, largest_partition_share, tuples, write_inputs
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -71,6 +72,13 @@ def test_journals_point_at_the_right_issues(migrated):
     assert_rows(migrated[1]["journals"].select("journalized_id", "notes"), notes)
 
 
+def test_the_notes_of_a_much_cited_job_are_made_by_many_tasks(spark, as_if_large):
+    description = "'Same as (job ' || IF(id % 10 = 0, id, 4) || ')' AS description"
+    issues = spark.range(20_000).selectExpr("id", "1L AS author_id", "localtimestamp() AS updated_on", description)
+    notes = build_citing_journals(issues, spark.range(100).selectExpr("id", "IF(id = 0, '', 'Fixed') AS resolution"))
+    assert notes.count() == 18_009 and largest_partition_share(notes) < 0.5
+
+
 def test_the_result_is_sound_and_a_repeated_run_leaves_it_alone(spark, migrated):
     setup, _ = migrated
     before = files_below(setup.output)
