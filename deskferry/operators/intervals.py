@@ -176,3 +176,16 @@ def nest_intervals(intervals: DataFrame, fan_out: int = FAN_OUT) -> Nesting:
         lambda: materialize(tree.all_reaching(within.where("low < high")).toDF("span", "other").where("span != other")),
     )
     return Nesting(rows.drop("lowest"), spans, parents, crossings)
+
+
+def sum_within(intervals: DataFrame, points: DataFrame) -> DataFrame:
+    """Per ``id`` whose ``lft`` is below its ``rgt``, the ``total`` of the ``value``s at a ``place`` between them.
+
+    Both ends are included. A total is the difference of one running sum at the two ends, so the work
+    is one sort, however many intervals hold a point. Points with a null count nowhere.
+    """
+    sums = points.where("place IS NOT NULL").groupBy("place").agg(F.expr("sum(value) AS value"), F.expr("0 AS side"))
+    ends = intervals.where("lft < rgt").selectExpr("id", "stack(2, lft, -1, rgt, 1) AS (place, side)")
+    events = OrderedGroups.of(union_all([ends, sums]).selectExpr("*", "1 AS axis"), ["axis"], ["place", "side", "id"])
+    passed = events.with_columns(before=sum_before("value")).rows().where("side != 0")
+    return passed.groupBy("id").agg(F.expr("sum(side * before) AS total"))

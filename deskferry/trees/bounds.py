@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskferry.operators.intervals import nest_intervals
+from deskferry.concurrency import in_parallel
+from deskferry.operators.ancestry import trace
+from deskferry.operators.intervals import nest_intervals, sum_within
+from deskferry.scratch import materialize
 from deskferry.workspace import Where, Workspace
 
 
@@ -29,3 +32,25 @@ def parents_from_bounds(spark: SparkSession, where: Where) -> DataFrame:
         "first_clash_id",
         "IF(depth IS NULL, NULL, bounds_parent_id <=> parent_id) AS agrees",
     )
+
+
+def overview_totals(spark: SparkSession, where: Where) -> DataFrame:
+    """Count the issues at and below each live project by its bounds and by its links, to see what wrong bounds cost.
+
+    ``by_bounds`` is what the tracker shows: the issues of all projects whose ``lft`` lies within the
+    bounds, null if these are unusable. ``by_links`` follows ``parent_id``, and is null on or below a cycle.
+    """
+    workspace = Workspace(spark, where)
+    projects, issues = workspace.target.open("live_projects", "live_issues")
+    counts = issues.groupBy("project_id").count().toDF("id", "own_issues")
+    counted = materialize(projects.select("id", "parent_id", "lft", "rgt").join(counts, "id", "left"))
+    counted = counted.fillna({"own_issues": 0})
+    by_bounds, ancestry = in_parallel(
+        spark,
+        lambda: sum_within(counted, counted.selectExpr("lft AS place", "own_issues AS value")),
+        lambda: trace(counted.select("id", "parent_id")),
+    )
+    acyclic = counted.join(ancestry.walks.where("ends != 'open'"), "id", "left_semi")
+    by_links = ancestry.sum_up(acyclic.selectExpr("id", "own_issues AS by_links"))
+    totals = counted.join(by_bounds.toDF("id", "by_bounds"), "id", "left").join(by_links, "id", "left")
+    return totals.selectExpr("id", "own_issues", "by_bounds", "by_links", "by_bounds - by_links AS difference")

@@ -6,7 +6,7 @@ import random
 from itertools import combinations
 
 from deskferry import Setup
-from deskferry.operators.intervals import nest_intervals
+from deskferry.operators.intervals import nest_intervals, sum_within
 from deskferry.specs import spec_sql
 from deskferry.trees.bounds import parents_from_bounds
 from tests.helpers import assert_equals_sql, assert_rows, frame
@@ -49,3 +49,13 @@ def test_every_clashing_pair_of_projects_is_written_once(spark, awkward, tmp_pat
     parents_from_bounds(spark, Setup(awkward, output=str(tmp_path)))
     written = spark.read.parquet(str(tmp_path / "clashing_bounds.parquet"))
     assert assert_equals_sql(written, awkward, spec_sql("clashing_bounds"))
+
+
+def test_points_are_summed_in_every_interval_that_holds_them(spark, as_if_large):
+    chance = random.Random(1)
+    usable = [(n, start := chance.randint(-30, 30), start + chance.randint(1, 40)) for n in range(120)]
+    usable += [(200, -(2**63), 2**63 - 1), (201, 500, 600)]
+    points = [(chance.choice([7, chance.randint(-40, 80)]), chance.randint(-5, 9)) for _ in range(400)]
+    intervals = frame(spark, "id long, lft long, rgt long", [*usable, (300, 7, 7), (301, 9, 3), (302, None, 9)])
+    found = sum_within(intervals, frame(spark, "place long, value long", [*points, (None, 1), (550, None)]))
+    assert_rows(found, [(n, sum(value for at, value in points if lft <= at <= rgt)) for n, lft, rgt in usable])
