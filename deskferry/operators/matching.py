@@ -122,6 +122,20 @@ def match_pairs(pairs: DataFrame) -> DataFrame:
     return auction(materialize(members)).toDF("old_id", "new_id", "weight")
 
 
+def match_in_hubs(members: DataFrame) -> DataFrame:
+    """As ``auction``, for distinct rows of ``hub``, ``weight``, ``is_bidder`` and ``id``; it finds the markets itself.
+
+    A member may be in any number of hubs. Hubs that lack bidders, lots or a positive weight are left out.
+    """
+    usable = materialize(members.select("hub", "weight", "is_bidder", "id").dropna().where("weight > 0"))
+    totals = ["min(IF(is_bidder, id, NULL)) AS lowest", "count_if(NOT is_bidder) AS lots"]
+    named = materialize(with_group_totals(usable, "id", ["hub"], totals, having="lowest IS NOT NULL AND lots > 0"))
+    placed = materialize(with_group_totals(named, "hub", ["is_bidder", "id"], ["min(lowest) AS market"]))
+    merged = materialize(connected_components(placed.select("market", "lowest")).toDF("market", "component"))
+    joined = lookup_join(placed, "id", {"market": merged}, "left")
+    return auction(materialize(joined.withColumn("market", F.coalesce("component", "market")).select(*_MEMBER)))
+
+
 def _memberships(rows: DataFrame, keys: Sequence[str], bonuses: Mapping[str, int], *carried: str) -> DataFrame:
     """A hub for each key and set of bonus columns in which rows of both sides agree, named by its lowest bidder."""
     extras = [agreed for size in range(len(bonuses) + 1) for agreed in combinations(bonuses, size)]

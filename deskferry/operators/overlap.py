@@ -13,6 +13,7 @@ only if they share two of them. The signatures that are still crowded are cut in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel
 from deskferry.operators.aggregates import with_group_totals
-from deskferry.operators.joins import grid_join, lookup_join
+from deskferry.operators.joins import grid_join, lookup_join, salted_join
+from deskferry.operators.rows import union_all
 from deskferry.scratch import materialize
 
 # A word is common if more sets than this have it on each side. Rarer words propose a linear number of pairs.
 COMMON = 16
 
+_IN_EITHER = "(size(left_content.words) + size(right_content.words) - shared_words)"
+
 
 @dataclass(frozen=True)
 class SimilarSets:
@@ -53,6 +57,33 @@ class SimilarSets:
         whole = grid_join(materialize(halves), "left_id", right, "right_id", "right_content")
         return whole.withColumn("kind", F.col("right_content.kind")).drop("right_content")
 
+    def nearest(self) -> DataFrame:
+        """Per ``left_id`` and ``kind`` with any link: the lowest ``right_id`` of the highest ``similarity``.
+
+        ``ties`` counts the right rows that are just as similar, and ``candidates`` all that are linked.
+        """
+        figures = F.expr("min(id) AS right_id"), F.expr("count(1) AS ties")
+        copies = self.right.groupBy(F.col("content").alias("right_content")).agg(*figures)
+        links = salted_join(self.links, "left_content", copies, "right_content")
+        by_similarity = links.groupBy("left_content", F.expr("right_content.kind AS kind"), "similarity")
+        levels = by_similarity.agg(F.expr("min(right_id) AS right_id"), F.expr("sum(ties) AS ties"))
+        top = F.expr("max_by(struct(right_id, similarity, ties), similarity) AS top")
+        best = levels.groupBy("left_content", "kind").agg(top, F.expr("sum(ties) AS candidates"))
+        found = salted_join(self.left.toDF("left_id", "left_content"), "left_id", best, "left_content")
+        return found.select("left_id", "kind", "top.*", "candidates")
+
+    def hubs(self, grades: Sequence[Fraction]) -> DataFrame:
+        """Each link with its rows, for ``match_in_hubs``. It weighs 1 for each of the grades that it reaches."""
+        ratios = map(Fraction.as_integer_ratio, grades)
+        weight = " + ".join(f"bigint(shared_words * {whole} >= {part} * {_IN_EITHER})" for part, whole in ratios)
+        links = materialize(self.links.selectExpr("*", "monotonically_increasing_id() AS hub", f"{weight} AS weight"))
+
+        def members(rows: DataFrame, side: str) -> DataFrame:
+            ends = links.selectExpr("hub", "weight", f"{side == 'left'} AS is_bidder", f"{side}_content AS content")
+            return grid_join(rows, "id", ends, "hub", "content").drop("content")
+
+        return union_all([members(self.left, "left"), members(self.right, "right")])
+
 
 def _contents(rows: DataFrame) -> DataFrame:
     kind = "kind" if "kind" in rows.columns else "''"
@@ -122,6 +153,5 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, common:
         "right_content",
         "bigint(size(array_intersect(left_content.words, right_content.words))) AS shared_words",
     )
-    in_either = "(size(left_content.words) + size(right_content.words) - shared_words)"
-    links = counted.where(f"shared_words * {whole} >= {part} * {in_either}")
-    return SimilarSets(left, right, materialize(links.selectExpr("*", f"shared_words / {in_either} AS similarity")))
+    links = counted.where(f"shared_words * {whole} >= {part} * {_IN_EITHER}")
+    return SimilarSets(left, right, materialize(links.selectExpr("*", f"shared_words / {_IN_EITHER} AS similarity")))

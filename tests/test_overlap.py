@@ -50,3 +50,13 @@ def test_the_threshold_must_be_a_share(spark):
     rows = frame(spark, "id long, words array<string>", [])
     with pytest.raises(ValueError, match="threshold"):
         similar_sets(rows, rows, Fraction(0))
+
+
+def test_the_nearest_of_very_many_copies_is_found_without_their_pairs(spark, as_if_large):
+    # 1.2 billion pairs.
+    left = spark.range(30_000).selectExpr("id", "array('wave', 'two', 'north') AS words")
+    right = spark.range(40_000).selectExpr("id", "array('two', 'wave', IF(id % 4 = 3, 'north', NULL)) AS words")
+    nearest = similar_sets(left, right, Fraction(3, 5)).nearest()
+    figures = nearest.groupBy("right_id", "similarity", "ties", "candidates").count()
+    assert_rows(figures, [(3, 1.0, 10_000, 40_000, 30_000)])
+    assert largest_partition_share(nearest) < 0.5
