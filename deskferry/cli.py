@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskferry.audits import inputs, outcomes, people, profiles, target
 from deskferry.changes import jobs as change_jobs
-from deskferry.identity import duplicates, linkage, merging, names, pairing
+from deskferry.identity import duplicates, linkage, merging, names, pairing, renamed
 from deskferry.learning import jobs as learning_jobs
 from deskferry.mining import lifecycles, structure
-from deskferry.plans import databases, live, removal, repair, steps, threads
+from deskferry.plans import databases, live, live_database, removal, repair, steps, threads
 from deskferry.plans import jobs as stage_jobs
 from deskferry.plans.rolling import migrate_jobs
 from deskferry.plans.run import ChangedInputsError, count_rows, run_migration
@@ -36,9 +36,9 @@ from deskferry.trees import jobs as tree_jobs
 from deskferry.workspace import Setup, Workspace
 
 JOB_MODULES = (
-    *(stage_jobs, steps, threads, databases, live, removal, repair),
+    *(stage_jobs, steps, threads, databases, live, live_database, removal, repair),
     *(inputs, outcomes, people, profiles, target),
-    *(change_jobs, tree_jobs, bounds, duplicates, linkage, merging, names, pairing),
+    *(change_jobs, tree_jobs, bounds, duplicates, linkage, merging, names, pairing, renamed),
     *(structure, lifecycles, learning_jobs),
 )
 STREAMS = {
@@ -85,16 +85,23 @@ def _migrate_jobs(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _store_databases(spark: SparkSession, options: argparse.Namespace) -> int:
-    databases.store_databases(Workspace(spark, _setup(options)), options.desk, options.tracker, options.buckets)
+    store = live_database.store_live_databases if options.in_use else databases.store_databases
+    store(Workspace(spark, _setup(options)), options.desk, options.tracker, options.buckets)
     return 0
 
 
 def _migrate_database(spark: SparkSession, options: argparse.Namespace) -> int:
-    tracker = databases.migrate_database(spark, options.desk, options.tracker, options.rules)
+    migrate = live_database.migrate_live_database if options.in_use else databases.migrate_database
+    tracker = migrate(spark, options.desk, options.tracker, options.rules)
     count_rows({name: tracker[name] for name in TARGET}).show(truncate=False)
     return 0
 
 
+def _undo_database(spark: SparkSession, options: argparse.Namespace) -> int:
+    print(f"Set aside: {', '.join(databases.undo_migration(spark, options.tracker)) or 'nothing'}")
+    return 0
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.report and Folder(spark, options.report).exists():
         raise FileExistsError(f"{options.report} exists already; choose another folder for the report")
@@ -156,6 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     for between_databases in (stored, named):
         between_databases.add_argument("desk", help="name of the source database")
         between_databases.add_argument("tracker", help="name of the target database")
+        between_databases.add_argument("--in-use", action="store_true", help="the target has projects and issues")
+    undo = commands.add_parser("undo-database", help="give a database back the tables that it had before a migration")
+    undo.add_argument("tracker", help="name of the target database")
+    undo.set_defaults(action=_undo_database)
 
     run = command("run", _run, "run one job and print the start of its result", needs_output=False)
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")

@@ -3,6 +3,7 @@
 All 14 tables are first written as ``NAME_migrated``, while the target stays as it is. Only then do
 they take their names, and a table that had such a name stays as ``NAME_before_migration``. Each new
 table is tagged with a digest of the inputs, so a run can be stopped at any point and started again.
+It can also be undone, by renaming alone.
 
 ``issues`` is bucketed by ``job_id`` just as the source's ``job`` is by ``id``. The text of a job
 thus goes from its bucket to that of its issues without a shuffle, and later joins need none either.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from functools import partial
+from itertools import count, filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -31,8 +33,8 @@ from deskferry.workspace import Setup, Where, Workspace
 # The tables of a target database after the migration.
 MIGRATED = PRESET | TARGET | {"issues": StructType([*TARGET["issues"], StructField("job_id", LONG)])}
 
-_STAGED, _REPLACED = "{}_migrated", "{}_before_migration"
-_INPUTS_TAG = "deskferry.inputs"
+_STAGED, _REPLACED, _UNDONE = "{}_migrated", "{}_before_migration", "{}_undone_{}"
+INPUTS_TAG = "deskferry.inputs"
 
 # For each reference of an issue: the table that it points to, the column that names a row there, and its heading.
 _NAMED_REFERENCES = {
@@ -51,7 +53,8 @@ class DatabaseMigration(Migration):
     def __init__(self, spark: SparkSession, source: str, target: str, rules: Rules = Rules()) -> None:
         super().__init__(spark, Setup(source, target, rules=rules))
         self.source = Database(spark, source, SOURCE)
-        self.target = Database(spark, target, PRESET | {_REPLACED.format(name): PRESET[name] for name in PRESET})
+        own = PRESET | TARGET
+        self.target = Database(spark, target, own | {_REPLACED.format(name): own[name] for name in own})
         self._staged = Memo()
 
     def _original(self, table: str) -> str:
@@ -74,23 +77,24 @@ class DatabaseMigration(Migration):
     def _written_as(self, table: str) -> str | None:
         """The name under which a run has left a new table, if one has."""
         for name in (table, _STAGED.format(table)):
-            if mark := self.target.tag(name, _INPUTS_TAG):
+            if mark := self.target.tag(name, INPUTS_TAG):
                 if mark != self.mark:
                     raise ChangedInputsError(f"{self.target.name}.{name} was made from other inputs or rules")
                 return name
         return None
 
-    def _check_unused(self, table: str) -> None:
+    def _check_target(self) -> None:
         """Ids start at 1 in all but the preset tables, so these may exist only if they are empty."""
-        if self._written_as(table) != table and not self.is_preset(table) and self.target.exists(table):
-            if not self.spark.table(self.target.qualified(table)).isEmpty():
-                raise FileExistsError(f"{self.target.name}.{table} has rows; migrate into it as a target in use")
+        for table in TARGET:
+            if not self.is_preset(table) and self._written_as(table) != table and self.target.exists(table):
+                if not self.spark.table(self.target.qualified(table)).isEmpty():
+                    raise FileExistsError(f"{self.target.name}.{table} has rows; migrate into it as a target in use")
 
     @shared
     def layout(self) -> dict[str, Buckets]:
         jobs = self.source.buckets("job")
-        count = jobs.count if jobs and jobs.column == "id" else task_count(self.spark)
-        return {"issues": Buckets("job_id", count), "journals": Buckets("journalized_id", count)}
+        buckets = jobs.count if jobs and jobs.column == "id" else task_count(self.spark)
+        return {"issues": Buckets("job_id", buckets), "journals": Buckets("journalized_id", buckets)}
 
     def _build(self, table: str) -> DataFrame:
         if table == "issues":
@@ -106,15 +110,15 @@ class DatabaseMigration(Migration):
             if name := self._written_as(table):
                 return self.spark.table(self.target.qualified(name))
             rows = self._build(table)
-            return self.target.write(_STAGED.format(table), rows, self.layout.get(table), {_INPUTS_TAG: self.mark})
+            return self.target.write(_STAGED.format(table), rows, self.layout.get(table), {INPUTS_TAG: self.mark})
 
         return self._staged.get(table, read_or_write)
 
     def stage(self) -> None:
         """Check both databases, and write the new tables that are still missing under their interim names."""
         self.check_inputs()
-        for table in TARGET:
-            self._check_unused(table)
+        in_parallel(self.spark, *(partial(self._written_as, table) for table in TARGET))
+        self._check_target()
         in_parallel(self.spark, lambda: self.mark, *(partial(self._stage, table) for table in TARGET))
 
     def publish(self, table: str) -> None:
@@ -124,6 +128,12 @@ class DatabaseMigration(Migration):
                 self.target.rename(table, _REPLACED.format(table))
             self.target.rename(_STAGED.format(table), table)
 
+    def run(self) -> Database:
+        self.stage()
+        for table in TARGET:
+            self.publish(table)
+        return Database(self.spark, self.target.name, MIGRATED)
+
 
 def store_databases(workspace: Workspace, source: str, target: str, buckets: int | None = None) -> None:
     """Copy the source tables into one database and the preset target tables into another.
@@ -149,11 +159,25 @@ def migrate_database(spark: SparkSession, source: str, target: str, rules: Rules
 
     Nothing is written if a database, table or column is missing, or if the target is in use.
     """
-    migration = DatabaseMigration(spark, source, target, rules)
-    migration.stage()
+    return DatabaseMigration(spark, source, target, rules).run()
+
+
+def undo_migration(spark: SparkSession, target: str) -> list[str]:
+    """Give a database back the tables that it had before a finished or stopped migration. No row is read or written.
+
+    The migration's tables, with any rows that were added to them since, stay as ``NAME_undone_N``.
+    These names are returned. If this is stopped, call it again.
+    """
+    tracker, set_aside = Database(spark, target, PRESET), []
     for table in TARGET:
-        migration.publish(table)
-    return Database(spark, target, MIGRATED)
+        for name in (table, _STAGED.format(table)):
+            if tracker.tag(name, INPUTS_TAG):
+                set_aside.append(next(filterfalse(tracker.exists, (_UNDONE.format(table, n) for n in count(1)))))
+                tracker.rename(name, set_aside[-1])
+        if tracker.exists(_REPLACED.format(table)):
+            tracker.rename(_REPLACED.format(table), table)
+    require_tables((tracker, PRESET))
+    return set_aside
 
 
 def trace_jobs(spark: SparkSession, source: str, target: str) -> DataFrame:

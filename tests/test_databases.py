@@ -12,10 +12,12 @@ import pytest
 from deskferry import Rules, Setup
 from deskferry.audits.outcomes import dropped_jobs
 from deskferry.cli import main
-from deskferry.plans.databases import migrate_database
+from deskferry.plans.databases import migrate_database, undo_migration
 from deskferry.plans.run import ChangedInputsError
 from deskferry.sources.catalog import Buckets, Database
+from deskferry.sources.locations import load_tables
 from deskferry.sources.schemas import PRESET, SOURCE, TARGET
+from deskferry.sources.store import write_tables
 from deskferry.sources.tables import SchemaError
 from deskferry.specs import spec_sql
 from deskferry.trees.bounds import parents_from_bounds
@@ -117,3 +119,19 @@ def test_nothing_is_written_if_anything_is_missing_or_the_target_is_in_use(spark
     with pytest.raises(SchemaError, match=r"severity is missing; column \w+\.sweep\.survey_id is missing"):
         migrate_database(spark, desk, tracker)
     assert files_below(tmp_path / f"{tracker}.db") == before
+
+
+def test_tables_are_loaded_from_and_written_to_a_database_as_with_a_folder(spark, awkward, tmp_path):
+    schemas = {name: SOURCE[name] for name in ("survey", "user_group")}
+    given, database = load_tables(spark, awkward, schemas), Database(spark, f"copy_{uuid.uuid4().hex}", schemas)
+    database.create(str(tmp_path / "copy.db"))
+    write_tables(database, given)
+    for name, rows in load_tables(spark, f"catalog:{database.name}", schemas).items():
+        assert_rows(rows, tuples(given[name]))
+    with pytest.raises(SchemaError, match="job is missing"):
+        load_tables(spark, f"catalog:{database.name}", SOURCE)
+
+
+def test_undoing_needs_a_database(spark):
+    with pytest.raises(SchemaError, match="database nowhere is missing"):
+        undo_migration(spark, "nowhere")
