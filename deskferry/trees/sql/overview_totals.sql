@@ -1,5 +1,6 @@
 WITH RECURSIVE descent AS (
-    SELECT id, [id] AS path FROM live_projects WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM live_projects)
+    SELECT id, [id] AS path FROM live_projects
+    WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM live_projects)
     UNION ALL
     SELECT child.id, path || [child.id] FROM descent JOIN live_projects child ON child.parent_id = descent.id
 ),
