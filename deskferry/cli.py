@@ -191,7 +191,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, job in (batch_jobs() | STREAMS).items():
-            print(f"{'stream' if name in STREAMS else 'run':7}{name:27}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{'stream' if name in STREAMS else 'run':7}{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return 0
     session = spark or get_session()
     try:
