@@ -28,7 +28,7 @@ from deskferry.workspace import Where
 BONUSES = {"login": 2, "name": 1}
 
 
-def pair_accounts(accounts: DataFrame, users: DataFrame, rules: Rules) -> DataFrame:
+def pair_accounts(accounts: DataFrame, users: DataFrame, rules: Rules, mark_ties: bool = False) -> DataFrame:
     """``old_id``, ``group_id``, ``new_id`` and ``weight`` of each account that the migration matches to any user."""
     account_keys, user_keys = (dict(zip(("mail", "unnamed"), side)) for side in zip(*match_rules(rules)))
     name = F.when(F.isnotnull("firstname") & F.isnotnull("lastname"), row_text(["firstname", "lastname"]))
@@ -38,6 +38,7 @@ def pair_accounts(accounts: DataFrame, users: DataFrame, rules: Rules) -> DataFr
         project_rows(users, {"id": "id", **user_keys, "login": "login", "name": name}),
         list(account_keys),
         BONUSES,
+        mark_ties,
     )
 
 
@@ -62,6 +63,19 @@ def match_accounts_one_to_one(spark: SparkSession, where: Where) -> DataFrame:
     return weighed.select(*accounts.columns, "group_weight")
 
 
+def tied_accounts(spark: SparkSession, where: Where) -> DataFrame:
+    """List the accounts whose user the evidence leaves open, as the worklist for checking the pairing by hand.
+
+    An equally good pairing gives such an account (``old_id``) another user than ``new_id``, or none.
+    All other accounts fare the same in every best pairing. Rivals have the same ``group_id``.
+    """
+    migration = Migration(spark, where)
+    accounts = migration.source["tg_user"]
+    tied = pair_accounts(accounts, migration.users, migration.rules, mark_ties=True).where("tied")
+    described = tied.join(accounts.withColumnRenamed("user_id", "old_id"), "old_id")
+    return described.select("old_id", "user_name", "display_name", "email_address", "group_id", "new_id", "weight")
+
+
 class PairedMigration(Migration):
     """A migration in which an account stands for just one user, so that no shared address multiplies a job.
 

@@ -19,6 +19,9 @@ throughout, and the auction goes on until the second does. In a round:
 
 Prices are whole numbers up to the highest weight, so the result is exact. The rounds grow with that
 weight and with the longest chain of holders that displace one another, not with the size of a hub.
+
+Every heaviest matching meets the three conditions at the same final prices. So these also tell which
+bidders are *tied*: those that another matching of equal weight would treat differently.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.components import connected_components
 from deskferry.operators.joins import lookup_join
 from deskferry.operators.ordering import OrderedGroups, sum_before
+from deskferry.operators.reachability import strong_components
 from deskferry.operators.rows import union_all
 from deskferry.scratch import materialize, measured
 
@@ -83,20 +87,14 @@ def _award(bids: DataFrame, choices: DataFrame) -> DataFrame:
     return held.withColumns({"price": F.expr(f"price + int({stuck})"), "level": F.expr(f"IF({stuck}, 1, level)")})
 
 
-def auction(members: DataFrame) -> DataFrame:
-    """``bidder``, ``lot`` and ``weight`` of each pair in a heaviest matching; always the same one.
-
-    ``members`` is a stored table with a row per ``hub`` and member (``is_bidder``, ``id``). Each hub
-    has members of both kinds and one small, whole ``weight``. Hubs that share a member must have the
-    same ``market``. A market leaves the auction as soon as none of its bidders waits.
-    """
+def _final_holdings(members: DataFrame) -> DataFrame:
     held = members.limit(0).selectExpr("id AS lot", "market", "id AS bidder", "weight", "0L AS price", "0 AS level")
     settled = []
     for rounds_done in count():
         quoted = materialize(_quote(members, held))
         choices, seen = measured(materialize, _choose(quoted, held), waiting=f"count_if({_WAITING})")
         if not seen["waiting"]:
-            return union_all([*settled, held]).select("bidder", "lot", "weight")
+            return union_all([*settled, held]).select("bidder", "lot", "weight", "price")
         # Narrowing costs a pass of its own, so it is done after 1, 2, 4, ... rounds.
         if rounds_done.bit_count() == 1:
             busy = {"market": materialize(choices.where(_WAITING).selectExpr("market", "true AS busy").distinct())}
@@ -106,6 +104,52 @@ def auction(members: DataFrame) -> DataFrame:
         held = _award(_bids(quoted, choices), choices)
 
 
+def auction(members: DataFrame) -> DataFrame:
+    """``bidder``, ``lot`` and ``weight`` of each pair in a heaviest matching; always the same one.
+
+    ``members`` is a stored table with a row per ``hub`` and member (``is_bidder``, ``id``). Each hub
+    has members of both kinds and one small, whole ``weight``. Hubs that share a member must have the
+    same ``market``. A market leaves the auction as soon as none of its bidders waits.
+    """
+    return _final_holdings(members).drop("price")
+
+
+def _node(bidder: str = "bigint(NULL)", is_hub: bool = False) -> str:
+    """SQL for a bidder together with its lot, for the row's hub, or else for the *outside*."""
+    return f"struct({bidder} AS bidder, IF({is_hub}, hub, NULL) AS hub)"
+
+
+def _even_moves(members: DataFrame, held: DataFrame) -> DataFrame:
+    """Edges for the moves that lose nothing: from a bidder to each of its best hubs, and on to their cheapest lots.
+
+    A chain of moves starts outside, with a bidder that has no lot or whose lot costs nothing. It ends
+    there with a free lot, or with a holder that gains nothing from its own.
+    """
+    sides = "stack(2, true, bidder, false, lot) AS (side, id)"
+    holdings = held.selectExpr(sides, "struct(bidder, weight, price) AS own")
+    keyed = members.selectExpr("*", "struct(is_bidder AS side, id) AS member")
+    placed = lookup_join(keyed, "hub", {"member": holdings.selectExpr("struct(side, id) AS member", "own")}, "left")
+    terms = ["own.bidder AS holder", "coalesce(own.price, 0) AS price", "coalesce(own.weight - own.price, 0) AS gain"]
+    priced = materialize(placed.selectExpr(*_MEMBER, *terms))
+    quoted = with_group_totals(priced, "id", ["hub"], ["min(IF(is_bidder, NULL, price)) AS best"])
+    bidder, hub, outside = _node("id"), _node(is_hub=True), _node()
+    moves = {
+        "is_bidder AND weight - best = gain": (bidder, hub),
+        "NOT is_bidder AND price = best": (hub, _node("holder")),
+        "is_bidder AND price = 0": (outside, bidder),
+        "is_bidder AND gain = 0 AND holder IS NOT NULL": (bidder, outside),
+    }
+    edges = ", ".join(f"IF({when}, struct({src} AS src, {dst} AS dst), NULL)" for when, (src, dst) in moves.items())
+    return quoted.selectExpr(f"inline(array({edges}))")
+
+
+def _tied_bidders(members: DataFrame, held: DataFrame) -> DataFrame:
+    """Each ``bidder`` on a cycle of even moves that leads through more than itself and hubs."""
+    nodes = materialize(strong_components(_even_moves(members, held)).where("node.hub IS NULL"))
+    cycles = with_group_totals(nodes, "node", ["component"], ["count(1) AS size"], having="size > 1")
+    return cycles.select("node.bidder").dropna()
+
+
 def match_pairs(pairs: DataFrame) -> DataFrame:
     """A heaviest choice among listed pairs (``old_id``, ``new_id``, ``weight``) that uses no id of a side twice.
 
@@ -162,7 +206,9 @@ def _markets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return named.select(*rows.columns, F.coalesce("component", "market").alias("market"))
 
 
-def match_by_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], bonuses: Mapping[str, int]) -> DataFrame:
+def match_by_keys(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], bonuses: Mapping[str, int], mark_ties: bool = False
+) -> DataFrame:
     """Pair the rows of two tables with unique ``id``s one to one, with the greatest total weight.
 
     Two rows are candidates if they agree in any of the ``keys``. They weigh 1, plus the positive
@@ -170,6 +216,7 @@ def match_by_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], bon
 
     There is a row for each ``old_id`` that has candidates, with the ``new_id`` and ``weight`` of its
     pair, or nulls. Its ``group_id`` is the lowest source id that shared candidates connect it to.
+    ``mark_ties`` adds whether it is ``tied``: another pairing of the same weight gives it another partner, or none.
     """
     both = union_all([source.withColumn("is_bidder", F.lit(True)), target.withColumn("is_bidder", F.lit(False))])
     placed = _markets(materialize(both.select("is_bidder", "id", *keys, *bonuses)), keys)
@@ -179,6 +226,11 @@ def match_by_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], bon
     # Most markets are just one couple, which needs no auction.
     couples = markets.where("size = 2").selectExpr("market AS old_id", "market AS group_id", "new_id", "weight")
     rivals = materialize(lookup_join(placed, "id", {"market": materialize(markets.where("size > 2").select("market"))}))
-    chosen = auction(materialize(_memberships(rivals, keys, bonuses, "market"))).toDF("old_id", "new_id", "weight")
+    members = materialize(_memberships(rivals, keys, bonuses, "market"))
+    held = _final_holdings(members)
     groups = rivals.where("is_bidder").selectExpr("id AS old_id", "market AS group_id")
-    return couples.unionByName(groups.join(chosen, "old_id", "left"))
+    matched = couples.unionByName(groups.join(held.drop("price").toDF("old_id", "new_id", "weight"), "old_id", "left"))
+    if not mark_ties:
+        return matched
+    tied = _tied_bidders(members, materialize(held)).selectExpr("bidder AS old_id", "true AS tied")
+    return matched.join(tied, "old_id", "left").fillna({"tied": False})

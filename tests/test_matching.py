@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 from deskferry import Setup
-from deskferry.identity.pairing import match_accounts_one_to_one, migrate_paired_accounts
+from deskferry.identity.pairing import match_accounts_one_to_one, migrate_paired_accounts, tied_accounts
 from deskferry.operators import matching
 from deskferry.operators.matching import match_by_keys, match_pairs
 from deskferry.specs import spec_sql
@@ -51,6 +51,19 @@ def groups_of(weights: Weights) -> dict[int, Weights]:
     return groups
 
 
+def tied(weights: Weights) -> set[int]:
+    """The old ids that can fare in several ways without costing their group any weight."""
+
+    def best_without(own: Weights, old: int, new: int | None) -> int:
+        return heaviest({pair: weight for pair, weight in own.items() if pair[0] != old and pair[1] != new})
+
+    outcomes = Counter()
+    for own in groups_of(weights).values():
+        best, choices = heaviest(own), own | {(old, None): 0 for old, _ in own}
+        outcomes.update(old for (old, new), weight in choices.items() if weight + best_without(own, old, new) == best)
+    return {old for old, count in outcomes.items() if count > 1}
+
+
 def assert_is_heaviest(chosen: list[tuple], weights: Weights) -> None:
     assert all(weights[old, new] == weight for old, new, weight in chosen)
     assert len({old for old, *_ in chosen}) == len({new for _, new, _ in chosen}) == len(chosen)
@@ -91,6 +104,7 @@ def test_each_group_of_accounts_gets_its_greatest_weight(spark, awkward):
 
 def test_without_accounts_nothing_is_matched(spark, empty):
     assert match_accounts_one_to_one(spark, empty).count() == 0
+    assert tied_accounts(spark, empty).count() == 0
 
 
 def test_with_paired_accounts_no_job_is_lost_or_multiplied_by_its_people(spark, awkward, tmp_path):
@@ -107,3 +121,29 @@ def test_with_paired_accounts_no_job_is_lost_or_multiplied_by_its_people(spark,
     found = tuples(issues.select("id", *columns))
     assert_rows(run_sql(awkward, narrowed), found)
     assert_rows(run_sql(awkward, f"SELECT DISTINCT {', '.join(columns[:5])} FROM {ordinary}"), [r[1:6] for r in found])
+
+
+def test_ties_are_the_rows_that_another_heaviest_matching_treats_differently(spark):
+    chance, columns = random.Random(1), "id long, mail long, phone long, login long"
+
+    def rows_near(base: int) -> list[tuple]:
+        keys = [None, base, base + 1, base + 2]
+        return [(base + n, *chance.choices(keys, k=3)) for n in range(chance.randint(1, 4))]
+
+    source, target = ([row for base in range(-500, 1500, 10) for row in rows_near(base)] for _ in range(2))
+    weights = {}
+    for old, *own in source:
+        for new, *other in target:
+            mail, phone, login = (mine is not None and mine == theirs for mine, theirs in zip(own, other))
+            if mail or phone:
+                weights[old, new] = 1 + login
+    sides = (frame(spark, columns, rows) for rows in (source, target))
+    paired, expected = match_by_keys(*sides, ["mail", "phone"], {"login": 1}, mark_ties=True), tied(weights)
+    assert_rows(paired.select("old_id", "tied"), [(old, old in expected) for old in {old for old, _ in weights}])
+    assert 50 < len(expected) < len({old for old, _ in weights}) - 50
+
+
+def test_the_tied_accounts_are_those_of_a_search_through_every_choice(spark, awkward):
+    weights = {(old, new): weight for old, new, weight in tuples(run_sql(awkward, spec_sql("weighted_candidates")))}
+    found = [row.old_id for row in tied_accounts(spark, awkward).collect()]
+    assert found and sorted(found) == sorted(tied(weights))
