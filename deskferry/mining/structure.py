@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskferry.concurrency import in_parallel
 from deskferry.operators.dependencies import discover
 from deskferry.operators.inclusions import value_overlaps
 from deskferry.operators.joins import lookup_join
+from deskferry.operators.near_keys import discover_nearly, key_conflicts
 from deskferry.operators.patterns import association_rules, frequent_sets
+from deskferry.operators.rows import union_all
 from deskferry.plans.people import account_labels, earned_groups
 from deskferry.scratch import materialize
 from deskferry.sources.schemas import LONG, SOURCE, TEXT, table
 from deskferry.workspace import Where, Workspace
 
 _FINDINGS = table(table_name=TEXT, kind=TEXT, determinant=TEXT, dependent=TEXT, column_count=LONG)
+_NEAR_FINDINGS = StructType([*_FINDINGS, *table(doubtful_rows=LONG, doubtful_values=LONG)])
+
+# The share of a table's rows that may break a rule which nearly holds.
+TOLERANCE = Fraction(1, 20)
+# The most columns that a crosswalk would match on.
+CROSSWALK_COLUMNS = 2
+
+
+def _source_tables(spark: SparkSession, where: Where) -> Sequence[DataFrame]:
+    return Workspace(spark, where).source.open(*SOURCE)
 
 
 def discover_dependencies(spark: SparkSession, where: Where) -> DataFrame:
@@ -28,7 +42,7 @@ def discover_dependencies(spark: SparkSession, where: Where) -> DataFrame:
     ``kind`` is 'key' or 'dependency', and ``determinant`` names the columns that are unique together
     or that fix the ``dependent`` one. Each finding holds on every row of its table.
     """
-    tables = Workspace(spark, where).source.open(*SOURCE)
+    tables = _source_tables(spark, where)
     rows = [
         (name, "key" if dependent is None else "dependency", ",".join(columns), dependent or "", len(columns))
         for name, findings in zip(SOURCE, in_parallel(spark, *(partial(discover, rows) for rows in tables)))
@@ -37,6 +51,41 @@ def discover_dependencies(spark: SparkSession, where: Where) -> DataFrame:
     return spark.createDataFrame(pd.DataFrame(rows, columns=_FINDINGS.names), _FINDINGS)
 
 
+def discover_near_dependencies(
+    spark: SparkSession, where: Where, tolerance: Fraction = TOLERANCE, max_columns: int | None = CROSSWALK_COLUMNS
+) -> DataFrame:
+    """List the keys and dependencies that only a few rows break, on which a crosswalk could rely after some cleaning.
+
+    The columns are those of ``discover_dependencies``, with the ``doubtful_rows`` for which a lookup by
+    the determinant is ambiguous and the number of ``doubtful_values`` that they have.
+    """
+    searches = (partial(discover_nearly, rows, tolerance, max_columns) for rows in _source_tables(spark, where))
+    rows = [
+        (name, "key" if dependent is None else "dependency", ",".join(columns), dependent or "", len(columns), *doubts)
+        for name, findings in zip(SOURCE, in_parallel(spark, *searches))
+        for columns, dependent, *doubts in findings
+    ]
+    return spark.createDataFrame(pd.DataFrame(rows, columns=_NEAR_FINDINGS.names), _NEAR_FINDINGS)
+
+
+def near_key_conflicts(
+    spark: SparkSession, where: Where, tolerance: Fraction = TOLERANCE, max_columns: int | None = CROSSWALK_COLUMNS
+) -> DataFrame:
+    """List the rows that keep each nearly unique set of columns from being a key, as the worklist for cleaning them.
+
+    ``row_id`` is a row's first column. The ``group_rows`` that share a value of the ``determinant`` have the
+    same ``first_row_id``, and disagree in the ``differing_columns``.
+    """
+
+    def conflicts(name: str, rows: DataFrame) -> DataFrame:
+        findings = discover_nearly(rows, tolerance, max_columns)
+        keys = [found.determinant for found in findings if found.dependent is None and found.doubtful_rows]
+        return key_conflicts(rows, rows.columns[0], keys).select(F.lit(name).alias("table_name"), "*")
+
+    tables = zip(SOURCE, _source_tables(spark, where))
+    return union_all(in_parallel(spark, *(partial(conflicts, name, rows) for name, rows in tables)))
+
+
 def discover_references(spark: SparkSession, where: Where, max_dangling: Fraction = Fraction(1, 10)) -> DataFrame:
     """List the foreign keys that the source's values suggest, with the rows that would break each.
 
@@ -45,7 +94,7 @@ def discover_references(spark: SparkSession, where: Where, max_dangling: Fractio
     candidates is the one with the most covered rows, weighed by its share of ``used_keys`` among ``all_keys``.
     """
     part, whole = max_dangling.as_integer_ratio()
-    overlaps = value_overlaps(dict(zip(SOURCE, Workspace(spark, where).source.open(*SOURCE))))
+    overlaps = value_overlaps(dict(zip(SOURCE, _source_tables(spark, where))))
     few_dangle = f"(own.rows - covered_rows) * {whole} <= {part} * own.rows"
     return overlaps.where(f"other.values = other.rows AND {few_dangle}").selectExpr(
         "own.table_name",

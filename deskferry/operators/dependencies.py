@@ -61,8 +61,10 @@ class Claims:
         return sorted(set().union(*self.sets).difference(tested), key=lambda claim: (claim.bit_count(), claim))
 
 
-def _number_values(rows: DataFrame) -> DataFrame:
+def number_values(rows: DataFrame) -> DataFrame:
     """Per row, a number for each value (``c0``, ``c1``, ...) and the mask of the columns whose value is ``shared``."""
+    if not 0 < len(rows.columns) <= MAX_COLUMNS:
+        raise ValueError(f"A table must have between 1 and {MAX_COLUMNS} columns to be searched.")
     values = [value_identity(name) for name in rows.columns]
     numbered = materialize(rows.select(F.monotonically_increasing_id().alias("row"), F.array(*values).alias("values")))
     cells = spread(numbered).selectExpr("row", "posexplode(values) AS (place, value)")
@@ -73,13 +75,19 @@ def _number_values(rows: DataFrame) -> DataFrame:
     return materialize(coded.groupBy("row").agg(shared, *codes).drop("row"))
 
 
-def _witnesses(coded: DataFrame, claims: Sequence[int], width: int) -> list[int]:
-    """For each tested set and each column that it fails to determine, the witness that agrees in most columns."""
+def shared_groups(coded: DataFrame, claims: Sequence[int], width: int) -> DataFrame:
+    """Per set (``claim``) and group of several rows that agree on it: its ``size``, and all columns ``agreed`` in."""
     tests = coded.withColumn("claim", F.explode(F.lit(list(claims)).cast("array<long>"))).where("claim & ~shared = 0")
     keys = [F.expr(f"IF(bit_get(claim, {n}) = 1, c{n}, 0)") for n in range(width)]
     agreed = " + ".join(f"IF(min(c{n}) = max(c{n}), {1 << n}L, 0L)" for n in range(width))
     groups = tests.groupBy("claim", *keys).agg(F.expr(f"{agreed} AS agreed"), F.expr("count(1) AS size"))
-    failures = groups.where("size > 1").selectExpr("claim", "agreed", f"explode(sequence(0, {width})) AS dependent")
+    return groups.where("size > 1").select("claim", "agreed", "size")
+
+
+def _witnesses(coded: DataFrame, claims: Sequence[int], width: int) -> list[int]:
+    """For each tested set and each column that it fails to determine, the witness that agrees in most columns."""
+    groups = shared_groups(coded, claims, width)
+    failures = groups.selectExpr("claim", "agreed", f"explode(sequence(0, {width})) AS dependent")
     widest = F.expr("max(struct(bit_count(agreed), agreed)).agreed AS agreed")
     distinct = failures.where("bit_get(agreed, dependent) = 0").distinct()
     return [row.agreed for row in distinct.groupBy("claim", "dependent").agg(widest).select("agreed").collect()]
@@ -92,9 +100,7 @@ def discover(rows: DataFrame, sets_per_pass: int = SETS_PER_PASS) -> list[Findin
     determines a constant column, and is the key of a table with under two rows.
     """
     names = rows.columns
-    if not 0 < len(names) <= MAX_COLUMNS:
-        raise ValueError(f"A table must have between 1 and {MAX_COLUMNS} columns to be searched.")
-    coded, claims, tested = spread(_number_values(rows)), Claims(len(names)), set()
+    coded, claims, tested = spread(number_values(rows)), Claims(len(names)), set()
     while batch := claims.untested(tested)[:sets_per_pass]:
         for agreed in sorted(set(_witnesses(coded, batch, len(names))), key=int.bit_count, reverse=True):
             claims.refute(agreed)
