@@ -15,7 +15,7 @@ from deskferry.operators.cleaning import normalize_timestamps
 from deskferry.operators.ordering import OrderedGroups, previous
 from deskferry.operators.patterns import frequent_sequences
 from deskferry.operators.rows import union_all
-from deskferry.operators.survival import expected_survivors, kaplan_meier
+from deskferry.operators.survival import expected_survivors, kaplan_meier, log_rank, survival_quantiles
 from deskferry.plans.issues import is_closed
 from deskferry.scratch import materialize
 from deskferry.workspace import Where, Workspace
@@ -27,7 +27,7 @@ FORECAST_DAYS = (7, 30, 365)
 
 
 def status_histories(jobs: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each status that a changed job entered, with the ``query_type_id`` that the job had last.
+    """Each status that a changed job entered, with the one ``before`` and the ``query_type_id`` that it had last.
 
     The state in the snapshot has no time, and so comes first. Deletes are skipped.
     """
@@ -40,7 +40,7 @@ def status_histories(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     in_order = OrderedGroups.of(typed.where("status_id IS NOT NULL"), ["job_id"], CHANGE_ORDER)
     # A repeated row follows its original, so it goes as any other unchanged status does.
     entered = in_order.with_columns(before=previous("status_id")).rows().where("NOT before <=> status_id")
-    return entered.selectExpr("job_id", *CHANGE_ORDER, "status_id", "last_type AS query_type_id")
+    return entered.selectExpr("job_id", *CHANGE_ORDER, "before", "status_id", "last_type AS query_type_id")
 
 
 def frequent_status_paths(
@@ -63,15 +63,15 @@ def frequent_status_paths(
     )
 
 
-def _curves(workspace: Workspace, snapshot: datetime) -> DataFrame:
-    """Per severity, the curve of the jobs that have a status and whose age can be told."""
+def _curves(workspace: Workspace, snapshot: datetime, by: str = "severity_id") -> DataFrame:
+    """Per value of a column, the curve of the jobs that have a status and whose age can be told."""
     jobs = normalize_timestamps(workspace.source["job"], {"created": "opened_at", "closed": "closed_at"})
     now, closed = F.expr(f"TIMESTAMP_NTZ '{snapshot.isoformat()}'"), F.expr(is_closed(workspace.rules))
     age = seconds_between("opened_at", F.when(closed, F.col("closed_at")).otherwise(now))
     known_age = F.when((F.col("opened_at") <= now) & (age >= 0), age)
     # Behind a generator, the later test for null doesn't make Spark read every date a second time.
-    cases = jobs.select("severity_id", F.explode(F.array(known_age)).alias("duration"), closed.alias("ended"))
-    return kaplan_meier(cases, ["severity_id"])
+    cases = jobs.select(by, F.explode(F.array(known_age)).alias("duration"), closed.alias("ended"))
+    return kaplan_meier(cases, [by])
 
 
 def closing_curves(spark: SparkSession, where: Where, snapshot: datetime = SNAPSHOT) -> DataFrame:
@@ -98,3 +98,18 @@ def backlog_forecast(spark: SparkSession, where: Where, snapshot: datetime = SNA
     horizons = {f"open_after_{days}_days": days * 86_400 for days in FORECAST_DAYS}
     curves = materialize(_curves(Workspace(spark, where), snapshot))
     return expected_survivors(curves, ["severity_id"], horizons).withColumnRenamed("censored", "open_jobs")
+
+
+def closing_speed_by_sweep(spark: SparkSession, where: Where, snapshot: datetime = SNAPSHOT) -> DataFrame:
+    """Test for each sweep whether its jobs close more slowly than the others, to see which projects bring a backlog.
+
+    Had they closed as all jobs of the same age did, ``expected_closed`` of its ``jobs`` would have. A ``z_score``
+    below -3 is hardly chance. By ``median_age_seconds`` half have closed; it is null if that is still to come.
+    """
+    curves = _curves(Workspace(spark, where), snapshot, "sweep_id")
+    # Inside a struct, the null sweep can be joined on like any other.
+    curves = materialize(curves.selectExpr("*", "struct(sweep_id) AS own"))
+    medians = survival_quantiles(curves, ["own"], {"median_age_seconds": 0.5})
+    counts = ["cases AS jobs", "ended AS closed_jobs", "expected AS expected_closed"]
+    tested = log_rank(curves, ["own"]).join(medians, "own")
+    return tested.selectExpr("own.sweep_id", *counts, "z_score", "median_age_seconds")

@@ -1,16 +1,9 @@
--- uses: job_times
-WITH ages AS (
-    SELECT severity_id, status_id >= 5 AS is_closed,
-           date_diff('second', created_on, if(is_closed, closed_on, TIMESTAMP '2025-01-01')) AS age_seconds
-    FROM job JOIN job_times ON job_id = id
-    WHERE status_id IS NOT NULL AND created_on <= TIMESTAMP '2025-01-01'
-),
-steps AS (
+-- uses: job_ages
+WITH steps AS (
     SELECT severity_id, age_seconds,
            sum(count(*)) OVER (PARTITION BY severity_id ORDER BY age_seconds DESC)::BIGINT AS at_risk,
            count(*) FILTER (is_closed) AS closed_jobs, count(*) FILTER (NOT is_closed) AS open_jobs
-    FROM ages
-    WHERE age_seconds >= 0
+    FROM job_ages
     GROUP BY severity_id, age_seconds
 )
 SELECT *, product(1 - closed_jobs / at_risk) OVER (PARTITION BY severity_id ORDER BY age_seconds) AS open_share

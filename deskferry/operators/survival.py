@@ -12,11 +12,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskferry.operators.joins import lookup_join
 from deskferry.operators.ordering import OrderedGroups, previous, sum_before
 from deskferry.operators.rows import union_all
-from deskferry.scratch import materialize
+from deskferry.scratch import materialize, measured
 
 _UNITS = "1e24D"
+# A curve that is this close to a share has reached it.
+_ROUNDING = 1e-12
 
 
 def _in_units(fraction: str) -> str:
@@ -65,3 +68,42 @@ def expected_survivors(curves: DataFrame, group_by: Sequence[str], horizons: Map
     read = merged.with_columns(reached=previous("survives")).rows()
     sums = (F.expr(f"sum(IF(horizon = {n}, scale * reached, 0)) AS `{name}`") for n, name in enumerate(horizons))
     return read.groupBy(*group_by).agg(F.expr("sum(censored) AS censored"), *sums)
+
+
+def survival_quantiles(curves: DataFrame, group_by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Per group, the first duration by which each named share of its cases has ended; null if the curve stays above."""
+    reached = {name: F.col("survives") <= 1 - share + _ROUNDING for name, share in shares.items()}
+    firsts = (F.min(F.when(is_reached, F.col("duration"))).alias(name) for name, is_reached in reached.items())
+    return curves.groupBy(*group_by).agg(*firsts)
+
+
+def log_rank(curves: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """The log-rank test of each group of stored curves against all the others.
+
+    Per group: its ``cases``, how many ``ended``, how many were ``expected`` to if all groups fared alike, and the
+    difference in standard deviations as ``z_score``. That is null if the group could not have fared otherwise.
+
+    The test sums over every group at every duration of any. But a group's cases at risk change only at its own
+    durations, so it reads running sums of the pooled curve there, and the work stays linear in the rows.
+    """
+    points = curves.selectExpr(*group_by, "duration", "at_risk", "ended", "ended + censored AS leaving")
+    counts = points.groupBy("duration").agg(F.expr("sum(ended) AS ended"), F.expr("sum(leaving) AS leaving"))
+    counts, seen = measured(materialize, counts, cases="coalesce(sum(leaving), 0)")
+    pool = f"({seen['cases']}L - gone)"
+    spread = f"ended / {pool} * ({pool} - ended) / greatest({pool} - 1, 1)"
+    terms = {"hazard": f"ended / {pool}", "linear": spread, "square": f"{spread} / {pool}"}
+    in_order = OrderedGroups.of(counts.selectExpr("*", "0 AS pooled"), ["pooled"], ["duration"])
+    earlier = {name: sum_before(term) for name, term in terms.items()}
+    summed = in_order.with_columns(gone=sum_before("leaving")).with_columns(**earlier)
+    sums = summed.rows().selectExpr("duration", *(f"{name} + {term} AS {name}" for name, term in terms.items()))
+    read = lookup_join(points.withColumn("salt", F.xxhash64(*group_by)), "salt", {"duration": materialize(sums)})
+    totals = {
+        "cases": "leaving",
+        "ended": "ended",
+        "expected": "leaving * hazard",
+        "linear": "leaving * linear",
+        "square": "square * leaving * (2 * at_risk - leaving)",
+    }
+    tested = read.groupBy(*group_by).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
+    z_score = f"IF(linear - square > {_ROUNDING} * linear, (ended - expected) / sqrt(linear - square), NULL) AS z_score"
+    return tested.selectExpr(*group_by, "cases", "ended", "expected", z_score)
