@@ -15,7 +15,7 @@ from deskferry.audits import inputs, outcomes, people, profiles, target
 from deskferry.changes import jobs as change_jobs
 from deskferry.identity import duplicates, linkage, merging, names, pairing, renamed
 from deskferry.learning import jobs as learning_jobs
-from deskferry.mining import lifecycles, structure
+from deskferry.mining import lifecycles, structure, workflows
 from deskferry.plans import databases, live, live_database, removal, repair, steps, threads
 from deskferry.plans import jobs as stage_jobs
 from deskferry.plans.rolling import migrate_jobs
@@ -39,7 +39,7 @@ JOB_MODULES = (
     *(stage_jobs, steps, threads, databases, live, live_database, removal, repair),
     *(inputs, outcomes, people, profiles, target),
     *(change_jobs, tree_jobs, bounds, duplicates, linkage, merging, names, pairing, renamed),
-    *(structure, lifecycles, learning_jobs),
+    *(structure, lifecycles, workflows, learning_jobs),
 )
 STREAMS = {
     job.name: job for job in (IssueMigration, JobMirror, NewNotes, ChangeValidation, ChangeRates, StatusTransitions)
