@@ -11,7 +11,8 @@ count. A tokenizer that isn't known to respect the cuts is given whole texts.
 
 A text without spaces is one long pre-token, and a tokenizer needs many times its size in memory. A
 SentencePiece model with byte fallback gets it in parts, cut between two characters that none of its
-pieces has side by side. Other tokenizers get it whole, as does any if it has no such place.
+pieces has side by side. A run without such a place, like 'aaaa…', goes to a BPE model in overlapping
+windows, whose seams are checked. Other tokenizers get the text or the run whole.
 
 Odd input: a null text is empty and has no tokens, and bytes that aren't UTF-8 count as U+FFFD. Texts
 of any length are counted whole, a slice at a time. Each row stands alone, also if its ``doc_id`` is
@@ -24,6 +25,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -53,6 +55,8 @@ SLICE_BYTES = 1 << 19
 PART_CHARS = 1 << 12
 
 _SPACE_MARK = "▁"
+# A code point that is in no piece. Put first, it takes the mark with which SentencePiece begins a text.
+_NO_CHARACTER = "\U0010ffff"
 # A cut is a space between two other characters. Those before and after must not be white space or SentencePiece's
 # mark for it, which is judged by one byte: the last of that mark, and the first of any white space in UTF-8.
 _MAY_PRECEDE = ~np.isin(np.arange(256), [0x20, _SPACE_MARK.encode()[-1]])
@@ -104,6 +108,18 @@ class TokenizerFile(NamedTuple):
         pieces = processor.id_to_piece(list(range(len(processor))))
         return frozenset(piece[at : at + 2] for piece in pieces for at in range(len(piece) - 1))
 
+    def merger(self) -> Callable[[str], list[str]] | None:
+        """For a SentencePiece model that works by merges alone: the pieces of a stretch from within a text."""
+        processor = SentencePieceProcessor(model_proto=self.content)
+        # Only a unigram model can rank several encodings.
+        with suppress(RuntimeError):
+            if processor.nbest_encode_as_ids("a", 2):
+                return None
+        if any(map(processor.is_unused, range(len(processor)))):
+            return None
+        lead = len(processor.encode(_NO_CHARACTER))
+        return lambda text: processor.encode(_NO_CHARACTER + text, out_type=str)[lead:]
+
 
 def _byte_level_gap(definition: bytes) -> int | None:
     settings = json.loads(definition)
@@ -223,6 +239,23 @@ def _parts(text: str, joined: frozenset[str], part_chars: int) -> Iterator[tuple
         start = end
 
 
+def _count_in_windows(run: str, merge: Callable[[str], list[str]], window: int) -> int | None:
+    """The pieces of a run, of which each window settles its first half; None if the windows are too short to tell.
+
+    Pieces are the BPE encoding of their text exactly if every two neighbours, merged alone, come out as
+    themselves. That holds within a window, so only the two at each seam are left to check.
+    """
+    start, count, last = 0, 0, None
+    while start < len(run):
+        text = run[start : start + window].replace(" ", _SPACE_MARK)
+        pieces = merge(text)
+        if "".join(pieces) != text or (last and merge(last + pieces[0]) != [last, pieces[0]]):
+            return None
+        settled = pieces if start + window >= len(run) else pieces[: (len(pieces) + 1) // 2]
+        start, count, last = start + sum(map(len, settled)), count + len(settled), settled[-1]
+    return count
+
+
 class TwoTierCounter:
     """What one worker counts with."""
 
@@ -235,13 +268,25 @@ class TwoTierCounter:
     def _joined(self) -> frozenset[str] | None:
         return self._frequent.tokenizer.joined_pairs()
 
+    @cached_property
+    def _merge(self) -> Callable[[str], list[str]] | None:
+        return self._frequent.tokenizer.merger()
+
+    def _encode_part(self, lead: str, part: str) -> int:
+        window = self._part_chars
+        while 2 * window < len(part) and self._merge:
+            if count := _count_in_windows(part if lead else f" {part}", self._merge, window):
+                return count
+            window *= 4
+        # The character before a part takes the mark with which the tokenizer begins a text, and is then deducted.
+        both, alone = self._encode([lead + part, lead])
+        return both - alone
+
     def _encode_one(self, data: bytes) -> int:
         text = data.decode()
         if len(text) <= self._part_chars or self._joined is None:
             return self._encode([text])[0]
-        # The character before a part takes the mark with which the tokenizer begins a text, and is then deducted.
-        counts = (self._encode([lead + part, lead]) for lead, part in _parts(text, self._joined, self._part_chars))
-        return sum(both - lead for both, lead in counts)
+        return sum(self._encode_part(lead, part) for lead, part in _parts(text, self._joined, self._part_chars))
 
     def _through_cache(self, keys: np.ndarray) -> np.ndarray:
         lengths = self._cache.get(keys)

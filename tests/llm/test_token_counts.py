@@ -112,3 +112,28 @@ def test_a_long_text_without_spaces_never_reaches_the_tokenizer_whole(monkeypatc
     counter = TwoTierCounter(FrequentLengths(tokenizer, tokenizer.gap(), LengthTable.empty(1)))
     assert counter.count(pa.array([text])).tolist() == library([text])
     assert max(sizes) < 2 * PART_CHARS < len(text)
+
+
+RUN = st.builds(str.__mul__, st.sampled_from([*"a -=.*▁e\n", "ab", "the", "- ", "ss", "я"]), st.integers(1, 70))
+
+
+@settings(deadline=None, max_examples=400, database=None)
+@given(st.lists(RUN, min_size=1, max_size=4).map("".join) | st.text("acegt", min_size=40))
+def test_counts_by_windows_are_those_of_whole_runs(in_tiny_parts, text):
+    counter, library = in_tiny_parts
+    assert counter.count(pa.array([text])).tolist() == library([text])
+
+
+@pytest.mark.parametrize("letters", ["a", " ", "-", "ab", "acgt"])
+def test_a_long_run_without_a_safe_cut_never_reaches_the_tokenizer_whole(monkeypatch, letters):
+    tokenizer, encode, sizes = TokenizerFile.load(), SentencePieceProcessor.encode, []
+    text = "".join(random.Random(0).choices(letters, k=100_001))
+    expected = tokenizer.counter()([text])
+
+    def watched(processor, given, **options):
+        sizes.extend(map(len, [given] if isinstance(given, str) else given))
+        return encode(processor, given, **options)
+
+    monkeypatch.setattr(SentencePieceProcessor, "encode", watched)
+    counter = TwoTierCounter(FrequentLengths(tokenizer, tokenizer.gap(), LengthTable.empty(1)))
+    assert counter.count(pa.array([text])).tolist() == expected and max(sizes) < 2 * PART_CHARS
