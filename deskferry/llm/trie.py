@@ -32,6 +32,7 @@ from deskferry.llm.arrays import Batches
 from deskferry.llm.mixing import word_count
 from deskferry.llm.zfast import find_exits
 from deskferry.operators.ancestry import trace
+from deskferry.operators.joins import lookup_join
 from deskferry.operators.ordering import OrderedGroups, following, sum_before
 from deskferry.operators.rows import union_all
 from deskferry.scratch import materialize, measured
@@ -204,3 +205,29 @@ def build_trie(
     placed = find_exits(materialize(_segments(prefixes, segment_turns)), batch_size, segment_turns * batch_size)
     exits = _exits(placed, conversations)
     return PrefixTrie(exits, materialize(_edges(exits)), prefixes)
+
+
+def _marked(prefixes: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefixes with whether their conversation is ``listed``. A long one is salted by depth."""
+    listed = materialize(conversations.selectExpr("conv_id", "true AS listed"))
+    return lookup_join(prefixes, "depth", {"conv_id": listed}, "left").fillna({"listed": False})
+
+
+def extend_trie(
+    trie: PrefixTrie, numbered: DataFrame, segment_turns: int = SEGMENT_TURNS, batch_size: int = BATCH_SIZE
+) -> PrefixTrie:
+    """The trie with further conversations of any ids. One whose ``conv_id`` it has already replaces the old one.
+
+    The result is that of building anew, but the old texts aren't needed. Exits are searched only among the
+    conversations that open with the same turn as a new or a replaced one; all others keep theirs.
+    """
+    added = materialize(_prefixes(numbered))
+    old = _marked(trie._prefixes, added.where("depth = 1"))
+    prefixes = materialize(old.where("NOT listed").drop("listed").unionByName(added))
+    openings = materialize(union_all([added, old.where("listed")]).where("depth = 1").select("signature").distinct())
+    touched = materialize(lookup_join(prefixes.where("depth = 1"), "conv_id", {"signature": openings}))
+    segments = materialize(_segments(_marked(prefixes, touched).where("listed"), segment_turns))
+    # Who owns the root may change, so exits there are left for ``_exits`` to name.
+    kept = trie.exits.join(touched, "conv_id", "left_anti").withColumn("host", F.expr("IF(depth > 0, host, NULL)"))
+    exits = _exits(union_all([find_exits(segments, batch_size, segment_turns * batch_size), kept]), None)
+    return PrefixTrie(exits, materialize(_edges(exits)), prefixes)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from deskferry.llm import zfast
 from deskferry.llm.jobs import trie_report
-from deskferry.llm.trie import build_trie, number_turns
+from deskferry.llm.trie import build_trie, extend_trie, number_turns
 from deskferry.llm.zfast import ZFastTrie, two_fattest
 from tests.helpers import assert_rows, frame
 from tests.llm.frames import with_clashing_columns
@@ -97,3 +97,15 @@ def test_a_common_opening_and_a_huge_conversation_never_meet_in_one_trie(spark,
 def test_without_turns_there_is_at_most_the_root(spark, turnless):
     trie = build_trie(number_turns(turns(spark, [])), frame(spark, "conv_id long", [(n,) for n in turnless]))
     assert_rows(trie_report(trie), trie_nodes(dict.fromkeys(turnless, [])))
+
+
+def test_an_extended_trie_is_that_of_all_its_conversations(spark):
+    rows = branching_rows(random.Random(1), 60)
+    # The first two open as no new conversation does. Of the next two, the host of the other is replaced.
+    apart = [(n, turn, "user", text) for n in (700, 701) for turn, text in enumerate(["left alone", str(n)])]
+    apart += [(n, turn, "user", text) for n in (800, 801) for turn, text in enumerate(["shared once", "too"])]
+    old = [*(row for row in rows if row[0] % 3), *apart]
+    new = [*(row for row in rows if row[0] % 3 == 0), (800, 0, "user", "a"), (-999, 0, "user", "owns the root")]
+    trie = build_trie(number_turns(turns(spark, old)), frame(spark, "conv_id long", [(-500,)]))
+    current = conversations_of([*(row for row in old if row[0] != 800), *new]) | {-500: []}
+    assert_rows(trie_report(extend_trie(trie, number_turns(turns(spark, new)))), trie_nodes(current))
