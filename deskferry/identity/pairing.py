@@ -63,17 +63,16 @@ def match_accounts_one_to_one(spark: SparkSession, where: Where) -> DataFrame:
     return weighed.select(*accounts.columns, "group_weight")
 
 
-def tied_accounts(spark: SparkSession, where: Where) -> DataFrame:
-    """List the accounts whose user the evidence leaves open, as the worklist for checking the pairing by hand.
+def pairing_ties(spark: SparkSession, where: Where) -> DataFrame:
+    """Show for each account that matches any user whether the evidence settles its pair, or a person should check it.
 
-    An equally good pairing gives such an account (``old_id``) another user than ``new_id``, or none.
+    An account (``old_id``) is ``tied`` if an equally good pairing gives it another user than ``new_id``, or none.
     All other accounts fare the same in every best pairing. Rivals have the same ``group_id``.
     """
     migration = Migration(spark, where)
     accounts = migration.source["tg_user"]
-    tied = pair_accounts(accounts, migration.users, migration.rules, mark_ties=True).where("tied")
-    described = tied.join(accounts.withColumnRenamed("user_id", "old_id"), "old_id")
-    return described.select("old_id", "user_name", "display_name", "email_address", "group_id", "new_id", "weight")
+    paired = pair_accounts(accounts, migration.users, migration.rules, mark_ties=True)
+    return paired.join(accounts.withColumnRenamed("user_id", "old_id"), "old_id")
 
 
 class PairedMigration(Migration):

@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 from deskferry import Setup
-from deskferry.identity.pairing import match_accounts_one_to_one, migrate_paired_accounts, tied_accounts
+from deskferry.identity.pairing import match_accounts_one_to_one, migrate_paired_accounts, pairing_ties
 from deskferry.operators import matching
 from deskferry.operators.matching import match_by_keys, match_pairs
 from deskferry.specs import spec_sql
@@ -104,7 +104,7 @@ def test_each_group_of_accounts_gets_its_greatest_weight(spark, awkward):
 
 def test_without_accounts_nothing_is_matched(spark, empty):
     assert match_accounts_one_to_one(spark, empty).count() == 0
-    assert tied_accounts(spark, empty).count() == 0
+    assert pairing_ties(spark, empty).count() == 0
 
 
 def test_with_paired_accounts_no_job_is_lost_or_multiplied_by_its_people(spark, awkward, tmp_path):
@@ -145,5 +145,6 @@ def test_ties_are_the_rows_that_another_heaviest_matching_treats_differently(spa
 
 def test_the_tied_accounts_are_those_of_a_search_through_every_choice(spark, awkward):
     weights = {(old, new): weight for old, new, weight in tuples(run_sql(awkward, spec_sql("weighted_candidates")))}
-    found = [row.old_id for row in tied_accounts(spark, awkward).collect()]
-    assert found and sorted(found) == sorted(tied(weights))
+    found, expected = pairing_ties(spark, awkward).select("old_id", "tied"), tied(weights)
+    assert_rows(found, [(old, old in expected) for old in {old for old, _ in weights}])
+    assert expected
