@@ -8,11 +8,12 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -125,3 +126,40 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def _exchanges(plan) -> Iterator[tuple[set[str], int]]:
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        yield from _exchanges(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+    if kind == "ShuffleExchangeExec":
+        yield set(plan.schema().fieldNames()), plan.metrics().apply("shuffleRecordsWritten").value()
+    for place in range(plan.children().size()):
+        yield from _exchanges(plan.children().apply(place))
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession, column: str | None = None) -> Iterator[list[int]]:
+    """The rows of each shuffle, or of each that carries ``column``, behind all that a block collects or writes."""
+    counts, frame_type = [], type(spark.range(0))
+    collect, write = frame_type.collect, DataFrameWriter.parquet
+
+    def noted_collect(rows):
+        found = collect(rows)
+        exchanges = _exchanges(rows._jdf.queryExecution().executedPlan())
+        counts.extend([count for names, count in exchanges if column is None or column in names])
+        return found
+
+    def noted_write(writer, path):
+        write(writer, path)
+        if column is None or column in writer._df._jdf.queryExecution().analyzed().toString():
+            noted_collect(writer._df.select("*"))
+
+    with patch.object(frame_type, "collect", noted_collect), patch.object(DataFrameWriter, "parquet", noted_write):
+        yield counts
+
+
+def chance_rows(spark: SparkSession) -> DataFrame:
+    """2,000 rows in which every value repeats but few combinations do. The first column is often null."""
+    columns = [f"pmod(xxhash64(id, '{name}'), 150) AS {name}" for name in "bcdefgh"]
+    return spark.range(2000).selectExpr("IF(id % 5 = 0, NULL, pmod(xxhash64(id), 150)) AS a", *columns)

@@ -19,7 +19,17 @@ from deskferry.operators.survival import expected_survivors, kaplan_meier
 from deskferry.scratch import materialize
 from deskferry.sources.schemas import FOREIGN_KEYS, SOURCE
 from deskferry.specs import spec_sql
-from tests.helpers import assert_rows, frame, largest_partition_share, run_sql, sample_folder, tuples, write_inputs
+from tests.helpers import (
+    assert_rows,
+    chance_rows,
+    frame,
+    largest_partition_share,
+    run_sql,
+    sample_folder,
+    shuffled_rows,
+    tuples,
+    write_inputs,
+)
 
 
 def subsets(items) -> list[tuple]:
@@ -115,3 +125,11 @@ def test_an_open_job_is_forecast_to_go_on_as_older_ones_did(spark, tmp_path):
     times = [("2024-01-01", "2024-01-06", 6), ("2024-01-01", "2024-03-01", 6), ("2024-12-31", None, 1)]
     jobs = [dict(zip(("id", "created", "closed", "status_id"), (n, *own))) for n, own in enumerate(times)]
     assert tuples(backlog_forecast(spark, write_inputs(tmp_path, job=jobs))) == [pytest.approx((None, 1, 0.5, 0.5, 0))]
+
+
+def test_a_search_through_many_sets_shuffles_each_cell_only_a_few_times(spark):
+    table = chance_rows(spark)
+    with shuffled_rows(spark) as counts:
+        found = discover(table)
+    assert set(found) == minimal_findings(table.columns, tuples(table))
+    assert sum(counts) < 4 * 8 * 2000
