@@ -15,7 +15,7 @@ from deskferry.mining.structure import CROSSWALK_COLUMNS, TOLERANCE, discover_ne
 from deskferry.operators.dependencies import discover
 from deskferry.operators.near_keys import discover_nearly, key_conflicts
 from deskferry.sources.schemas import SOURCE
-from tests.helpers import assert_rows, frame, largest_partition_share, sample_folder, tuples
+from tests.helpers import assert_rows, chance_rows, frame, largest_partition_share, sample_folder, shuffled_rows, tuples
 
 COLUMNS = "id long, low long, high long, day long, `blank.text` string, `values` string, row long"
 
@@ -101,3 +101,11 @@ def test_the_source_has_the_near_keys_and_conflicts_of_a_plain_count(spark, requ
     assert_rows(discover_near_dependencies(spark, folder), findings)
     assert_rows(near_key_conflicts(spark, folder), worklist)
     assert worklist or tables == "empty"
+
+
+def test_counting_the_doubts_of_all_pairs_shuffles_each_cell_only_a_few_times(spark):
+    table = chance_rows(spark)
+    with shuffled_rows(spark) as counts:
+        found = discover_nearly(table, Fraction(1, 10), 2)
+    assert found and set(found) == set(near_findings(table.columns, tuples(table), Fraction(1, 10), 2))
+    assert sum(counts) < 4 * 8 * 2000
