@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from deskferry.concurrency import Memo, in_parallel, shared
-from deskferry.operators.joins import lookup_join, task_count
-from deskferry.plans.issues import build_issues, build_journals
+from deskferry.operators.joins import fits_broadcast, lookup_join, task_count
+from deskferry.plans.issues import build_issues, journals_by_job
 from deskferry.plans.migration import Migration
 from deskferry.plans.run import ChangedInputsError, input_mark
 from deskferry.rules import Rules
@@ -102,7 +102,7 @@ class DatabaseMigration(Migration):
         if table == "journals":
             # Every description ends in the marker of its job, so the bucket column can stand in for it.
             marked = self._stage("issues").where("description IS NOT NULL")
-            return build_journals(marked.withColumnRenamed("job_id", "marked_job_id"), self.jobs)
+            return journals_by_job(marked, "job_id", self.jobs)
         return getattr(self, table)
 
     def _stage(self, table: str) -> DataFrame:
@@ -193,7 +193,13 @@ def trace_jobs(spark: SparkSession, source: str, target: str) -> DataFrame:
     names = dict(zip(lists, stored))
     lookups = {key: names[table, column].toDF(key, title) for key, (table, column, title) in _NAMED_REFERENCES.items()}
     notes = tracker["journals"].selectExpr("journalized_id AS issue_id", "notes")
-    traced = lookup_join(jobs.join(issues, "job_id"), "issue_id", lookups, "left").join(notes, "issue_id", "left")
+    traced = jobs.join(issues, "job_id").join(notes, "issue_id", "left")
+    # A long list meets the bare references, so that topics and names are each shuffled once, to their issue.
+    for key in [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]:
+        references = issues.select("job_id", "issue_id", key).distinct().drop("job_id")
+        named = lookup_join(references, "issue_id", {key: lookups.pop(key)}, "left")
+        traced = traced.drop(key).join(named.drop(key), "issue_id")
+    traced = lookup_join(traced, "issue_id", lookups, "left")
     titles = [title for *_, title in _NAMED_REFERENCES.values()]
     # Jobs without an issue stay out of these joins, where their null keys would all meet in one task.
     return traced.select("job_id", "issue_id", "topic", *titles, "updated_on", "notes").unionByName(

@@ -157,10 +157,14 @@ def read_markers(issues: DataFrame, rules: Rules) -> DataFrame:
 
 def build_journals(marked_issues: DataFrame, jobs: DataFrame) -> DataFrame:
     """A note by its author on every issue whose marker names a job with a resolution."""
-    notes = answered_jobs(jobs).selectExpr("id AS marked_job_id", "resolution")
     # Behind a generator, the join's null check doesn't make Spark read every marker a second time.
     marked = marked_issues.withColumn("marked_job_id", F.expr("explode(array(marked_job_id))"))
-    return as_journals(marked.join(notes, "marked_job_id"))
+    return journals_by_job(marked, "marked_job_id", jobs)
+
+
+def journals_by_job(issues: DataFrame, job_id: str, jobs: DataFrame) -> DataFrame:
+    """The same note on every issue whose column ``job_id`` names such a job. Buckets of that column are kept."""
+    return as_journals(issues.join(answered_jobs(jobs).selectExpr(f"id AS {job_id}", "resolution"), job_id))
 
 
 def build_citing_journals(issues: DataFrame, jobs: DataFrame) -> DataFrame:

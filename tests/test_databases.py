@@ -12,7 +12,7 @@ import pytest
 from deskferry import Rules, Setup
 from deskferry.audits.outcomes import dropped_jobs
 from deskferry.cli import main
-from deskferry.plans.databases import migrate_database, undo_migration
+from deskferry.plans.databases import migrate_database, trace_jobs, undo_migration
 from deskferry.plans.run import ChangedInputsError
 from deskferry.sources.catalog import Buckets, Database
 from deskferry.sources.locations import load_tables
@@ -21,7 +21,17 @@ from deskferry.sources.store import write_tables
 from deskferry.sources.tables import SchemaError
 from deskferry.specs import spec_sql
 from deskferry.trees.bounds import parents_from_bounds
-from tests.helpers import assert_equals_sql, assert_rows, executed_plan, files_below, run_sql, tuples
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_equals_sql,
+    assert_rows,
+    executed_plan,
+    files_below,
+    run_sql,
+    settings,
+    shuffled_rows,
+    tuples,
+)
 
 SPEC_OF_TABLE = {
     "workflows": "target_workflows",
@@ -135,3 +145,11 @@ def test_tables_are_loaded_from_and_written_to_a_database_as_with_a_folder(spark
 def test_undoing_needs_a_database(spark):
     with pytest.raises(SchemaError, match="database nowhere is missing"):
         undo_migration(spark, "nowhere")
+
+
+def test_tracing_shuffles_the_topics_once_even_without_broadcasts(spark, migrated):
+    expected = tuples(trace_jobs(spark, migrated.desk, migrated.tracker))
+    with settings(spark, AS_IF_LARGE), shuffled_rows(spark, "topic") as counts:
+        found = trace_jobs(spark, migrated.desk, migrated.tracker).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    assert len(counts) == 1
