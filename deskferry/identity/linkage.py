@@ -20,7 +20,7 @@ from deskferry.functions.text import match_key
 from deskferry.identity.names import tidy_names
 from deskferry.operators.aggregates import with_group_totals
 from deskferry.operators.components import connected_components, star_edges
-from deskferry.operators.joins import fan_out_join, lookup_join, salted_join, spread
+from deskferry.operators.joins import fan_out_join, id_filter, lookup_join, salted_join, spread
 from deskferry.operators.ordering import Numbered, number_rows
 from deskferry.operators.rows import union_all
 from deskferry.operators.similarity import two_edit_pairs
@@ -102,10 +102,13 @@ def candidate_pairs(accounts: DataFrame, work: DataFrame) -> DataFrame:
         work.selectExpr("id", "name", "xxhash64(sweep) AS block"),
         accounts.selectExpr("id", "name", "0L AS block"),
     ]
-    named = union_all(blocks).where("name IS NOT NULL")
-    spellings = materialize(named.groupBy("block", "name").agg(F.min("id")).toDF("block", "text", "id"))
     # Each name is searched for once, however many blocks it is in.
-    similar = materialize(two_edit_pairs(spread(materialize(spellings.select("text").distinct()))))
+    names = materialize(accounts.where("name IS NOT NULL").groupBy("name").count())
+    similar = materialize(two_edit_pairs(spread(names.selectExpr("name AS text"))))
+    # An account whose name is like no other pairs up by name in none of its blocks.
+    alike = similar.selectExpr("explode(array(text, other_text)) AS name").union(names.where("count > 1").drop("count"))
+    named = id_filter(accounts.join(alike, "name", "left_semi").select("id"))(union_all(blocks), "id")
+    spellings = materialize(named.groupBy("block", "name").agg(F.min("id")).toDF("block", "text", "id"))
     tried = fan_out_join(similar, spellings, "text", "block").where("edits = 1 OR block != 0")
     met = tried.join(spellings.toDF("block", "other_text", "other_id"), ["block", "other_text"])
     near = met.selectExpr("greatest(id, other_id)", "least(id, other_id)")

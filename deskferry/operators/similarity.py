@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskferry.scratch import materialize
+
 # Texts are worked on in pieces of this many code points, so a long one isn't copied once per code point.
 PIECE = 64
 # The search for two edits varies this many leading code points. Texts of any length are found and compared whole.
@@ -53,6 +55,7 @@ def two_edit_pairs(texts: DataFrame) -> DataFrame:
 
     Such texts become equal when each loses at most two code points. They then still agree if two of
     the first ``VARIED`` places are left out of each and all later ones too, so those variants are joined.
+    Nearly all belong to just one text, and are dropped after a single shuffle.
     """
     named = texts.selectExpr("text", "xxhash64(text) AS id")
     heads = named.selectExpr("id", f"left(text, {VARIED}) AS head", f"least(length(text) + 2, {VARIED}) AS places")
@@ -60,7 +63,10 @@ def two_edit_pairs(texts: DataFrame) -> DataFrame:
     shortened = firsts.selectExpr("id", "overlay(head, '', first, 1) AS head", "first", "places")
     seconds = shortened.selectExpr("id", "head", "explode(sequence(first, places - 1)) AS second")
     variants = seconds.selectExpr("xxhash64(overlay(head, '', second, 1)) AS variant", "id")
-    met = variants.join(variants.toDF("variant", "other_id").hint("merge"), "variant").where("id < other_id")
+    of_variant = "OVER (PARTITION BY variant)"
+    compared = variants.selectExpr("*", f"min(id) {of_variant} != max(id) {of_variant} AS shared")
+    shared = materialize(compared.where("shared").select("variant", "id").distinct())
+    met = shared.join(shared.toDF("variant", "other_id").hint("merge"), "variant").where("id < other_id")
     proposed = met.select("id", "other_id").distinct().join(named, "id")
     compared = proposed.join(named.toDF("other_text", "other_id"), "other_id")
     return compared.selectExpr("text", "other_text", "levenshtein(text, other_text, 2) AS edits").where("edits > 0")

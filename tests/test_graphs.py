@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import pytest
@@ -10,9 +11,18 @@ import pytest
 from deskferry.operators.ancestry import trace
 from deskferry.operators.components import connected_components
 from deskferry.operators.hierarchy import build_hierarchy, link_parents, nested_set
+from deskferry.operators.joins import spread
 from deskferry.operators.similarity import PIECE, VARIED, one_edit_pairs, two_edit_pairs
 from deskferry.scratch import materialize
-from tests.helpers import EAGER_TO_SPLIT, assert_rows, executed_plan, frame, largest_partition_share, settings
+from tests.helpers import (
+    EAGER_TO_SPLIT,
+    assert_rows,
+    executed_plan,
+    frame,
+    largest_partition_share,
+    settings,
+    shuffled_rows,
+)
 
 
 def nodes(spark, parents: dict):
@@ -152,3 +162,12 @@ def test_two_edits_are_found_anywhere_in_short_and_long_texts(spark):
     expected = every_pair.selectExpr("*", "levenshtein(text, other_text) AS edits").where("edits <= 2")
     found = two_edit_pairs(given).selectExpr("least(text, other_text)", "greatest(text, other_text)", "edits")
     assert_rows(found, [tuple(row) for row in expected.collect()])
+
+
+def test_variants_that_no_other_text_has_are_shuffled_once(spark):
+    texts = spark.range(100).selectExpr("left(md5(string(id DIV 2)), 18) || id % 2 AS text")
+    texts = texts.selectExpr("IF(text < '2', text, left(md5(text), 19)) AS text")
+    with shuffled_rows(spark, "variant") as counts:
+        pairs = two_edit_pairs(spread(materialize(texts))).collect()
+    assert pairs and all(pair.edits == 1 for pair in pairs)
+    assert sum(counts) < 1.2 * 100 * math.comb(21, 2)

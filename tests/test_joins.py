@@ -13,6 +13,7 @@ from deskferry.operators.aggregates import group_concat_having, pick_per_key, wi
 from deskferry.operators.components import connected_components
 from deskferry.operators.crosswalks import crosswalk_by_rules
 from deskferry.operators.hierarchy import build_hierarchy, link_parents
+from deskferry.operators.joins import BITMAP_WORDS, id_filter
 from deskferry.plans.access import place_in_levels
 from deskferry.scratch import materialize
 from tests.helpers import assert_rows, broadcast_keys, executed_plan, frame, largest_partition_share, settings, tuples
@@ -160,3 +161,13 @@ def test_crosswalks_of_overlapping_rules_equal_comparing_every_pair(spark, eithe
     assert_rows(crosswalk.pairs(), [(old, new) for old, found in matches.items() for new in found])
     assert_rows(crosswalk.summary(), [(old, len(found), min(found, default=None)) for old, found in matches.items()])
     assert "NestedLoop" not in executed_plan(crosswalk.pairs())
+
+
+@pytest.mark.parametrize("far", [[], [5 + 64 * BITMAP_WORDS]], ids=["within the bitmap", "sharing its bits"])
+def test_an_id_filter_is_an_exact_semi_or_anti_join(spark, far):
+    wanted = [-(2**63) + 64, -1, 0, 63, 63, 200, None, *far]
+    offered = [*wanted, 5, 5, 64, -65, 63 + 64 * BITMAP_WORDS, 2**63 - 1]
+    only = id_filter(frame(spark, "id long", [(value,) for value in wanted]))
+    rows = frame(spark, "key long", [(value,) for value in offered])
+    assert_rows(only(rows, "key"), [(value,) for value in offered if value is not None and value in wanted])
+    assert_rows(only(rows, "key", keep=False), [(value,) for value in offered if value is None or value not in wanted])
