@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from deskferry.concurrency import in_parallel
 from deskferry.operators.aggregates import with_total_count
 from deskferry.operators.ancestry import trace
-from deskferry.operators.integrity import unmatched_keys
+from deskferry.operators.integrity import repeated_keys, unmatched_keys
 from deskferry.operators.joins import lookup_join
 from deskferry.operators.ordering import OrderedGroups, previous
 from deskferry.operators.rows import literal_rows, union_all
@@ -29,17 +30,12 @@ def _with_parent(rows: DataFrame, link: str) -> DataFrame:
     return lookup_join(rows, "id", {link: rows.selectExpr(f"id AS {link}", "struct(*) AS parent")})
 
 
-def _repeats(values: DataFrame) -> DataFrame:
-    return values.groupBy(*values.columns).count().where("count > 1")
-
-
 def _key_faults(tables: Mapping[str, DataFrame]) -> Offenders:
     ids = {name: rows.select("id") for name, rows in tables.items() if "id" in rows.columns}
-    return {
-        **{f"{name}.id is set": rows.where("id IS NULL") for name, rows in ids.items()},
-        **{f"{name}.id is unique": _repeats(rows) for name, rows in ids.items()},
-        "members are unique": _repeats(tables["members"].select("user_id", "project_id")),
-    }
+    unique = {f"{name}.id is unique": rows for name, rows in ids.items()}
+    unique["members are unique"] = tables["members"].select("user_id", "project_id")
+    repeats = in_parallel(tables["members"].sparkSession, *(partial(repeated_keys, keys) for keys in unique.values()))
+    return {f"{name}.id is set": rows.where("id IS NULL") for name, rows in ids.items()} | dict(zip(unique, repeats))
 
 
 def _bound_faults(tables: Mapping[str, DataFrame]) -> Offenders:
@@ -49,7 +45,7 @@ def _bound_faults(tables: Mapping[str, DataFrame]) -> Offenders:
     siblings = OrderedGroups.of(projects, ["parent_id"], ["lft", "id"]).with_columns(rgt_before=previous("rgt"))
     nested = "parent.lft < lft AND lft < rgt AND rgt < parent.rgt"
     return {
-        "project bounds are unique": _repeats(bounds),
+        "project bounds are unique": repeated_keys(bounds),
         "project bounds run from 1 to 2n": with_total_count(bounds, "n").where("(bound BETWEEN 1 AND n) IS NOT TRUE"),
         "project bounds are in order": projects.where("(lft < rgt) IS NOT TRUE"),
         "projects lie within their parents": _with_parent(projects, "parent_id").where(f"({nested}) IS NOT TRUE"),
@@ -77,12 +73,13 @@ def check_target(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = tables["enumerations"].sparkSession
     known = {f"{name} is written": int(name not in tables) for name in TARGET}
     tables = {name: empty_table(spark, schema) for name, schema in TARGET.items() if name not in tables} | dict(tables)
-    bounds, grants = in_parallel(spark, lambda: _bound_faults(tables), lambda: _grant_faults(tables))
-    offenders = _key_faults(tables) | bounds | grants
+    searches = (partial(search, tables) for search in (_key_faults, _bound_faults, _grant_faults))
+    keys, bounds, grants, unmatched = in_parallel(spark, *searches, lambda: unmatched_keys(tables, TARGET_FOREIGN_KEYS))
+    offenders = keys | bounds | grants
     found = [rows.selectExpr(f"'{check}' AS check_name", "1L AS count") for check, rows in offenders.items()]
 
     may_be_null = F.col("reference").isin(*OPTIONAL_REFERENCES)
-    unmatched = unmatched_keys(tables, TARGET_FOREIGN_KEYS).where(F.isnotnull("missing_id") | ~may_be_null)
+    unmatched = unmatched.where(F.isnotnull("missing_id") | ~may_be_null)
     broken_rule = "reference || IF(missing_id IS NULL, ' is set', ' exists') AS check_name"
     found.append(unmatched.selectExpr(broken_rule, "row_count AS count"))
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskferry.operators.aggregates import count_values
 from deskferry.operators.rows import union_all
+from deskferry.scratch import materialize
 
 # Per table, its foreign key columns and the table that each one points to.
 ForeignKeys = Mapping[str, Mapping[str, str]]
@@ -19,16 +21,47 @@ def key_uses(rows: DataFrame, parents: Mapping[str, str]) -> DataFrame:
     return count_values(rows, list(parents)).selectExpr("*", f"CASE column_name {parent_of} END AS parent")
 
 
+def _bitmaps(values: DataFrame, *keys: str) -> DataFrame:
+    """Per keys and ``block`` of 64 integers: the ``bits`` that occur as ``value``, and the rows' ``count``."""
+    blocks = values.groupBy(*keys, F.expr("shiftright(value, 6) AS block"))
+    return blocks.agg(F.expr("bit_or(shiftleft(1L, int(value & 63))) AS bits"), F.expr("count(1) AS count"))
+
+
+def repeated_keys(keys: DataFrame) -> DataFrame:
+    """The rows that occur several times, with their ``count``. The last column is an integer.
+
+    A first pass compares rows and bits per block of 64 keys. Keys are counted singly only if these differ.
+    """
+    *others, last = keys.columns
+    blocks = _bitmaps(keys.withColumnRenamed(last, "value"), *others)
+    suspects = keys.limit(0) if blocks.where("count > coalesce(bit_count(bits), 1)").isEmpty() else keys
+    return suspects.groupBy(*keys.columns).count().where("count > 1")
+
+
 def unmatched_keys(tables: Mapping[str, DataFrame], foreign_keys: ForeignKeys) -> DataFrame:
-    """``reference``, ``missing_id`` and ``row_count`` of every foreign key value that is null or dangles."""
-    uses = union_all(
-        key_uses(tables[table], parents).selectExpr("*", f"'{table}.' || column_name AS reference")
-        for table, parents in foreign_keys.items()
-    )
-    parents = sorted({parent for keys in foreign_keys.values() for parent in keys.values()})
-    known = union_all(
-        tables[parent].selectExpr(f"'{parent}' AS parent", f"{tables[parent].columns[0]} AS value")
-        for parent in parents
+    """``reference``, ``missing_id`` and ``row_count`` of every foreign key value that is null or dangles.
+
+    Used and known keys are first compared as bitmaps, 64 to a row. Only columns in which some value
+    dangles are then counted value by value.
+    """
+    references = [(table, column, parent) for table, keys in foreign_keys.items() for column, parent in keys.items()]
+    titles = F.lit([f"{table}.{column}" for table, column, _ in references])
+    known = {parent: tables[parent].selectExpr(f"{tables[parent].columns[0]} AS value") for *_, parent in references}
+    places = {reference[:2]: place for place, reference in enumerate(references)}
+    pairs = {table: ", ".join(f"{places[table, key]}, {key}" for key in keys) for table, keys in foreign_keys.items()}
+    used = union_all(
+        tables[table].selectExpr(f"stack({len(keys)}, {pairs[table]}) AS (place, value)")
+        for table, keys in foreign_keys.items()
     )
-    unmatched = uses.join(known, ["parent", "value"], "left_anti")
-    return unmatched.selectExpr("reference", "value AS missing_id", "count AS row_count")
+    parents = [list(known).index(parent) for *_, parent in references]
+    used = _bitmaps(used, "place").withColumn("parent", F.get(F.lit(parents), "place"))
+    offered = union_all(keys.selectExpr(f"{place} AS parent", "value") for place, keys in enumerate(known.values()))
+    offered = _bitmaps(offered, "parent").selectExpr("parent", "block", "bits AS known")
+    lacking = used.join(offered, ["parent", "block"], "left").where("block IS NULL OR bits & ~coalesce(known, 0) != 0")
+    lacking = materialize(lacking.select("place", "block", "count"))
+    found = [lacking.where("block IS NULL").select(F.get(titles, "place"), "block", "count")]
+    for (place,) in lacking.where("block IS NOT NULL").select("place").distinct().collect():
+        table, column, parent = references[place]
+        uses = key_uses(tables[table], {column: parent}).where("value IS NOT NULL")
+        found.append(uses.join(known[parent], "value", "left_anti").select(F.get(titles, place), "value", "count"))
+    return union_all(part.toDF("reference", "missing_id", "row_count") for part in found)
