@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from deskferry.concurrency import in_parallel, shared
 from deskferry.functions.lineage import trailing_id
 from deskferry.operators.hierarchy import flat_nested_set
-from deskferry.operators.joins import salted_join
+from deskferry.operators.joins import id_filter, salted_join
 from deskferry.operators.ordering import highest_key
 from deskferry.operators.rows import union_all
 from deskferry.plans.issues import NEW_KEYS, answered_jobs, as_journals, build_issues, number_issues
@@ -77,25 +77,33 @@ class RollingMigration(RaisedMigration):
         reads = (partial(materialize, self.records.read(column, _PAIRS)) for column in NEW_KEYS)
         return dict(zip(NEW_KEYS, in_parallel(self.spark, *reads)))
 
-    def _add_issues(self, jobs: DataFrame) -> None:
+    def _add_issues(self, jobs: DataFrame, ids: DataFrame) -> None:
         highest = highest_key(self.stored_issues.read())
 
         def check_ids_are_free() -> None:
             if highest_key(self.stored_issues.read()) > highest:
                 raise ChangedInputsError("an issue was filed during the run, which has added none; start it again")
 
-        numbered = number_issues(jobs, self.stored_pairs, self.rules, highest, without=self.stored_issues.receipts())
+        of_run = id_filter(ids)
+        # Only a run that was stopped leaves issues of jobs that are still waiting.
+        delivered = of_run(self.stored_issues.receipts(), "job_id")
+        without = None if delivered.isEmpty() else delivered
+        numbered = number_issues(jobs, self.stored_pairs, self.rules, highest, without)
         if not numbered.isEmpty():
-            self.stored_issues.append(build_issues(numbered, self.jobs, self.rules), numbered, check_ids_are_free)
+            issues = build_issues(numbered, of_run(self.jobs, "id"), self.rules)
+            self.stored_issues.append(issues, numbered, check_ids_are_free)
 
     def _add_notes(self) -> None:
         """Give each issue that names a moved job that job's resolution, unless it has had one."""
         described = self.stored_issues.read().where("description IS NOT NULL")
         ends = described.select("id", "author_id", "updated_on", trailing_id("description").alias("named"))
-        origins = ends.join(self.stored_issues.receipts().select("id", "job_id"), "id", "left")
-        due = origins.join(self.stored_journals.receipts().toDF("id"), "id", "left_anti")
-        due = materialize(due.withColumn("marked_job_id", F.coalesce("job_id", "named")).dropna(subset="marked_job_id"))
-        moved = answered_jobs(self.jobs).join(self.moved_jobs.read(), "id", "left_semi")
+        with_note = id_filter(self.stored_journals.receipts())
+        receipts = with_note(self.stored_issues.receipts().select("id", "job_id"), "id", keep=False)
+        due = with_note(ends, "id", keep=False).join(receipts, "id", "left")
+        due = due.select("id", "author_id", "updated_on", F.coalesce("job_id", "named").alias("marked_job_id"))
+        due = materialize(due.dropna(subset="marked_job_id"))
+        named = id_filter(due.select("marked_job_id"))(answered_jobs(self.jobs), "id")
+        moved = id_filter(self.moved_jobs.read())(named, "id")
         noted = salted_join(due, "id", moved.selectExpr("id AS marked_job_id", "resolution"), "marked_job_id")
         notes, seen = measured(materialize, as_journals(noted), rows="count(1)")
         if seen["rows"]:
@@ -104,10 +112,10 @@ class RollingMigration(RaisedMigration):
     def move(self, chosen: Column | str) -> dict[str, DataFrame]:
         self.prepare()
         self.stored_issues.correct(F.expr("NOT (lft <=> 2 * id - 1 AND rgt <=> 2 * id)"), _with_bounds)
-        waiting = self.jobs.where(chosen).join(self.moved_jobs.read(), "id", "left_anti")
+        waiting = id_filter(self.moved_jobs.read())(self.jobs.where(chosen), "id", keep=False)
         ids, seen = measured(materialize, waiting.select("id"), jobs="count(1)")
         if seen["jobs"]:
-            self._add_issues(waiting)
+            self._add_issues(waiting, ids)
             self.moved_jobs.put(len(self.moved_jobs.numbers()) + 1, ids)
         self._add_notes()
         return {name: self.output.read(name, schema) for name, schema in TARGET.items()}

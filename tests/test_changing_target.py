@@ -9,13 +9,13 @@ import pytest
 from deskferry import Setup
 from deskferry.cli import main
 from deskferry.plans.repair import repair_live_target
-from deskferry.plans.rolling import migrate_jobs
+from deskferry.plans.rolling import RollingMigration, migrate_jobs
 from deskferry.plans.run import ChangedInputsError
 from deskferry.sources.folder import Folder
 from deskferry.sources.schemas import LIVE_TARGET
 from deskferry.sources.shared import SharedTable
 from tests.desks import small_desk
-from tests.helpers import assert_rows, files_below, tuples, write_inputs, write_rows
+from tests.helpers import assert_rows, files_below, shuffled_rows, tuples, write_inputs, write_rows
 
 
 def file_issue(setup: Setup, issue_id: int, description: str | None = None) -> None:
@@ -84,3 +84,12 @@ def test_a_repair_accounts_for_every_row_and_a_second_one_finds_nothing(spark, a
         assert_rows(rows(twice, f"live_{name}"), tuples(rows(once, f"live_{name}")))
     assert set(tuples(rows(once, "new_roots").select("reason"))) == {("cycle",), ("missing_parent",)}
     assert rows(twice, "new_roots").isEmpty() and files_below(awkward) == inputs
+
+
+def test_a_run_shuffles_only_the_descriptions_of_its_own_jobs(spark, awkward, tmp_path, as_if_large):
+    chosen = spark.read.parquet(f"{awkward}/job.parquet").where("id % 2 = 0").count()
+    run = RollingMigration(spark, Setup(awkward, output=str(tmp_path)))
+    run.prepare()
+    with shuffled_rows(spark, "description") as counts:
+        run.move("id % 2 = 0")
+    assert 0 < sum(counts) <= chosen
