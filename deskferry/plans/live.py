@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deskferry.concurrency import in_parallel, shared
 from deskferry.operators.hierarchy import flat_nested_set
+from deskferry.operators.joins import id_filter
 from deskferry.operators.ordering import highest_key
 from deskferry.operators.rows import union_all
 from deskferry.plans.issues import build_citing_journals, build_issues, build_journals, number_issues, read_markers
@@ -88,10 +89,10 @@ class LiveMigration(RaisedMigration):
         if self.journal_parts.has(run):
             return
         division, pairs = self.together("waves", "key_pairs")
-        jobs = self.jobs.join(division.where(F.col("wave").isin(waves)).selectExpr("job_id AS id"), "id", "left_semi")
+        jobs = id_filter(division.where(F.col("wave").isin(waves)).select("job_id"))(self.jobs, "id")
         if not self.issue_parts.has(run):
             numbered = number_issues(jobs, pairs, self.rules, after=highest_key(self.issue_parts.read_before(run)))
-            self.issue_parts.put(run, self._raised("issues", build_issues(numbered, self.jobs, self.rules)))
+            self.issue_parts.put(run, self._raised("issues", build_issues(numbered, jobs, self.rules)))
         notes = build_journals(read_markers(self.issue_parts.read([run]), self.rules), jobs)
         # An old issue that ends in a job's number gets that job's note too, in the run that moves the job.
         self.journal_parts.put(run, notes.unionByName(build_citing_journals(self.issue_parts.read([0]), jobs)))

@@ -15,7 +15,7 @@ from deskferry.plans.live import migrate_waves
 from deskferry.plans.removal import remove_trial_migration
 from deskferry.sources.folder import Folder
 from tests.desks import small_desk
-from tests.helpers import assert_rows, files_below, largest_partition_share, tuples, write_inputs
+from tests.helpers import assert_rows, files_below, largest_partition_share, shuffled_rows, tuples, write_inputs
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -113,3 +113,9 @@ def test_a_trial_goes_with_all_that_depends_on_it(spark, tmp_path):
     remaining += [(table, row_id, None, None) for table, ids in others.items() for row_id in ids]
     assert_rows(remove_trial_migration(spark, Setup(source, output=str(tmp_path / "once"))), remaining)
     assert_rows(remove_trial_migration(spark, str(tmp_path / "once")), remaining)
+
+
+def test_a_run_shuffles_only_the_descriptions_of_its_own_waves(spark, awkward, tmp_path, as_if_large):
+    with shuffled_rows(spark, "description") as counts:
+        migrate_waves(spark, Setup(awkward, output=str(tmp_path)), [1, 2, 3])
+    assert 0 < sum(counts) <= spark.read.parquet(f"{tmp_path}/migration_waves.parquet").where("wave <= 3").count()
