@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskferry.operators.aggregates import with_group_totals
-from deskferry.operators.joins import broadcast_threshold, fits_broadcast, lookup_join, salted_join
+from deskferry.operators.joins import broadcast_threshold, fits_broadcast, lookup_join, salted_join, task_count
 from deskferry.scratch import materialize, measured
 
 # Log-probabilities are added up as whole multiples of this unit, so the order of adding doesn't matter.
@@ -19,6 +19,8 @@ _UNIT = 2.0**-20
 _SURENESS_STEPS = 40
 # A row of weights takes at most this much room.
 _WEIGHT_BYTES = 48
+# A task adds up about this many scores at most, one per row and label.
+SCORES_PER_TASK = 500_000
 
 
 def _longs(values: list[int]) -> Column:
@@ -64,6 +66,7 @@ class WordClassifier:
 
     weights: DataFrame
     common: DataFrame | None = None
+    label_count: int = 1
 
     @classmethod
     def fit(cls, train: DataFrame) -> WordClassifier:
@@ -80,19 +83,26 @@ class WordClassifier:
         )
         weights = priors.union(seen.selectExpr("word", "label", _log("count + 1"), "0L", "count"))
         weights = weights.union(vocabulary.selectExpr("word", "NULL", "1L", "0L", "0L"))
-        return cls(*_split_by_use(materialize(weights.toDF("word", "candidate", "weight", "cost", "uses"))))
-
-    def _weigh(self, words: DataFrame, row_id: str) -> DataFrame:
+        weights = weights.toDF("word", "candidate", "weight", "cost", "uses")
+        weights, found = measured(materialize, weights, labels=f"count_if({is_prior})")
+        return cls(*_split_by_use(weights), found["labels"])
+
+    def _weigh(self, rows: DataFrame, row_id: str, kept: Sequence[str]) -> DataFrame:
+        """Every word of the rows with its weights, dealt by ``row_id`` to as many tasks as their scores need."""
+        tasks = max(task_count(rows.sparkSession), rows.count() * (self.label_count + 1) // SCORES_PER_TASK + 1)
+        words, dealt = _words(rows, *kept), _words(rows.repartition(tasks, row_id), *kept)
+        if self.common is None and fits_broadcast(self.weights):
+            return lookup_join(dealt, row_id, {"word": self.weights}, "left")
         if self.common is None:
-            return lookup_join(words, row_id, {"word": self.weights}, "left")
+            return lookup_join(words, row_id, {"word": self.weights}, "left").repartition(tasks, row_id)
         common = F.broadcast(self.common)
-        rare = materialize(words.join(common, "word", "left_anti"))
-        return words.join(common, "word").unionByName(lookup_join(rare, row_id, {"word": self.weights}, "left"))
+        rare = lookup_join(materialize(words.join(common, "word", "left_anti")), row_id, {"word": self.weights}, "left")
+        return dealt.join(common, "word").unionByName(rare.repartition(tasks, row_id))
 
     def predict(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Replace ``words`` by ``predicted_id`` and its ``sureness``; both are null if nothing was learned."""
         kept = [name for name in rows.columns if name != "words"]
-        weighed = self._weigh(_words(rows, *kept), row_id)
+        weighed = self._weigh(rows, row_id, kept)
         summed = weighed.groupBy(*kept, "candidate").agg(F.expr("sum(weight) AS weight"), F.expr("sum(cost) AS cost"))
         of_row = f"OVER (PARTITION BY `{row_id}`)"
         known_words = f"coalesce(max(IF(candidate IS NULL, weight, NULL)) {of_row}, 0)"

@@ -126,3 +126,10 @@ def test_thousands_of_codes_each_get_their_own_close_time(spark, tmp_path):
     source = write_inputs(tmp_path, job=[job | {"severity_id": None} for job in jobs])
     estimates = tuples(estimate_close_time(spark, source).select("job_id", "predicted_hours"))
     assert all(hours > 120 if job_id // 10 % 2 else hours < 40 for job_id, hours in estimates)
+
+
+def test_scores_are_added_up_in_more_tasks_as_rows_and_labels_grow(spark):
+    rows = spark.range(0, 12_000, 1, 1).selectExpr("id", "id % 500 AS label", "array('w' || id % 500) AS words")
+    predicted = WordClassifier.fit(rows).predict(rows, "id").selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert (predicted.predicted_id == predicted.label).all()
+    assert predicted.task.value_counts().max() * 500 < 550_000
