suffix_array_dedup: compare pieces where their anchor lies

Symptom: Removing repeated strings shuffled 13.48 times its input, 6,865 MB for 0.51 GB of documents.
Evidence: Pieces are only ever compared within one anchor, yet every step shuffled by another key: 2,779 MB for the passes of prefix doubling, 519 MB to fold equal pieces, 845 MB to count rivals and fetch their text, and 794 MB to join the outcome back.
Fix: Partition the pieces by anchor, so that folding, counting rivals and the doubling passes are sorts within a task, with task counts that follow the data. Crowded anchors still shuffle each pass, and hot ones are dealt out and salted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1302 -> 1003 s, shuffle 15.52 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 4.58 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 11785 -> 8100 s, shuffle 201.89 -> 60.63 GB, spill 0.00 -> 0.00 GB, read 107.80 -> 54.43 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 0.6 GB of input CPU 548 -> 524 s, shuffle 2.82 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.43 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 338 -> 235 MB.

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskferry.llm.arrays import Texts, map_batches, run_starts, scramble
+from deskferry.llm.arrays import Texts, binary_array, map_batches, offsets_of, ranges, run_starts, scramble
 from deskferry.operators.joins import task_count
 
 # The anchors of about this much text meet in one bucket.
@@ -150,13 +149,6 @@ def shared_anchors(texts: DataFrame, length: int, total_bytes: int) -> DataFrame
     return shared.repartition("owner").groupBy("owner").agg(F.expr("collect_list(mark) AS marks"))
 
 
-def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The first 128 bits of the SHA-256 of each span, as two rows of longs."""
-    text = data.tobytes()
-    digests = b"".join([sha256(text[start:end]).digest() for start, end in zip(starts.tolist(), ends.tolist())])
-    return np.frombuffer(digests, np.int64).reshape(-1, 4).T[:2]
-
-
 def _marked_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts, skipped, pieces in _sliced(batch, length):
@@ -165,18 +157,18 @@ def _marked_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 marks = np.sort(batch["marks"][rows].flatten().to_numpy())
             short = anchors.astype(np.int32)
             marked = np.flatnonzero(marks.take(np.searchsorted(marks, short), mode="clip") == short)
+            # Neighbouring pieces overlap, so in the order of the text they take little room when stored.
+            marked = marked[np.argsort(pieces.start[marked])]
             text, start, windows, anchor_start, _ = (column[marked] for column in pieces)
-            content, proof = _digests(texts.data, start, start + windows + length - 1)
+            sizes = windows + length - 1
             yield pa.record_batch(
                 {
                     "owner": batch["owner"][rows].take(text),
                     "variant": batch["variant"][rows].take(text),
                     "start": skipped + start - texts.offsets[text],
-                    "windows": windows,
                     "lead": anchor_start - start,
                     "anchor": anchors[marked].view(np.int64),
-                    "content": content,
-                    "proof": proof,
+                    "data": binary_array(texts.data[ranges(start, sizes)], offsets_of(sizes)),
                 }
             )
 
@@ -184,9 +176,9 @@ def _marked_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def marked_pieces(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
     """Every occurrence of a piece with a marked anchor.
 
-    It has ``owner``, ``variant``, ``start``, ``windows``, the bytes that ``lead`` up to its anchor, the
-    hash of that ``anchor``, and a digest of all its bytes in the halves ``content`` and ``proof``.
+    It has ``owner``, ``variant``, ``start``, the number of bytes that ``lead`` up to its anchor, the
+    hash of that ``anchor``, and the ``data`` that its windows cover.
     """
-    schema = "owner long, variant long, start long, windows long, lead long, anchor long, content long, proof long"
+    schema = "owner long, variant long, start long, lead long, anchor long, data binary"
     marked = texts.select("owner", "variant", "data").join(marks, "owner")
     return map_batches(marked, partial(_marked_pieces, length), schema)

@@ -7,7 +7,8 @@ until the prefix has the threshold's length. A position leaves as soon as its pr
 one document (Dementiev et al., "Better external memory suffix array construction", 2008).
 
 Finding repeats needs the groups of the suffix array but not their order, so a group's rank is
-simply its lowest position, and no pass needs a global numbering.
+simply its lowest position, and no pass needs a global numbering. Every pass groups within one
+anchor, so pieces that are partitioned by their anchor go through all passes without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from deskferry.operators.aggregates import with_group_totals
 # Adds named SQL aggregates over the rows with the same keys, and keeps the groups that span several owners.
 Grouping = Callable[[DataFrame, Sequence[str], dict[str, str]], DataFrame]
 
-_PIECE = ["piece_id", "owner", "windows"]
+_PIECE = ["anchor", "piece_id", "owner", "windows"]
 _OWNERS = {"first": "min(owner)", "last": "max(owner)"}
 
 
@@ -60,11 +61,9 @@ def _needed(later_offsets: Sequence[int]) -> str:
 
 def _paired(ranked: DataFrame, offset: int, needed: str) -> DataFrame:
     """Give each needed position its ``next_rank``, that at the offset. One that lacks either rank is unique."""
-    both = f"stack(2, place, rank, NULL, place - {offset}, NULL, rank) AS (place, rank, next_rank)"
-    halves = ranked.selectExpr(*_PIECE, both).where(needed)
-    # The halves of a pair come from different tasks, so there is nothing to combine before the shuffle.
-    met = halves.repartition("piece_id").groupBy(*_PIECE, "place")
-    return met.agg(F.expr("max(rank) AS rank"), F.expr("max(next_rank) AS next_rank")).dropna()
+    at_offset = f"ORDER BY place RANGE BETWEEN {offset} FOLLOWING AND {offset} FOLLOWING"
+    next_rank = f"max(rank) OVER (PARTITION BY anchor, piece_id {at_offset}) AS next_rank"
+    return ranked.selectExpr(*_PIECE, "place", "rank", next_rank).where(needed).where("next_rank IS NOT NULL")
 
 
 def later_windows(pieces: DataFrame, length: int, seed: int, grouping: Grouping) -> DataFrame:
@@ -77,13 +76,13 @@ def later_windows(pieces: DataFrame, length: int, seed: int, grouping: Grouping)
     """
     seed = min(seed, -(-length // 2))
     offsets = doubling_offsets(seed, length)
-    span, keys = seed + offsets[0], ["alignment", "pair"]
+    span, keys = seed + offsets[0], ["anchor", "alignment", "pair"]
     places = pieces.selectExpr("*", f"explode(sequence(0, length(data) - {span})) AS place")
     pairs = places.where(_needed(offsets[1:])).selectExpr(
-        *_PIECE, "place", f"substr(data, place + 1, {span}) AS pair", "hash(anchor, place - lead) AS alignment"
+        *_PIECE, "place", f"substr(data, place + 1, {span}) AS pair", "place - lead AS alignment"
     )
     for done, offset in enumerate(offsets[1:], 1):
         ranked = grouping(pairs, keys, {"new_rank": f"min(piece_id * {2 * length} + place)"})
         pairs = _paired(ranked.withColumn("rank", F.col("new_rank")), offset, _needed(offsets[done + 1 :]))
-        keys = ["rank", "next_rank"]
+        keys = ["anchor", "rank", "next_rank"]
     return grouping(pairs, keys, {}).where("first < owner").select("piece_id", "place")

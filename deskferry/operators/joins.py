@@ -6,7 +6,7 @@ The rows of a heavy key are dealt out to several *tiles*, and their partners are
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +92,16 @@ def _tiled(dealt: DataFrame, row_id: str, copied: DataFrame, key: str, tiles: Da
     ]
 
 
+def partition_in_tiles(rows: DataFrame, row_id: Sequence[str], key: str, tasks: int) -> DataFrame:
+    """Partition stored rows by a key and a new ``tile``: null, unless the key is hot and dealt out by ``row_id``."""
+    tiles = _hot_keys(rows, [key]).get(key)
+    if tiles is None:
+        return rows.repartition(tasks, key).withColumn("tile", F.lit(None).cast("long"))
+    sized = rows.withColumn("_hash", F.xxhash64(key)).join(tiles, "_hash", "left")
+    tiled = sized.select(*rows.columns, F.pmod(F.xxhash64(*row_id), "_tiles").alias("tile"))
+    return tiled.repartition(tasks, key, "tile")
+
+
 def _join_tiles(
     rows: DataFrame, row_id: str, other: DataFrame, key: str, tiles: DataFrame | None, how: str
 ) -> DataFrame:

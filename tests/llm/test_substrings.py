@@ -12,6 +12,7 @@ from deskferry.llm.anchors import cut_pieces
 from deskferry.llm.arrays import SLICE_BYTES, Texts
 from deskferry.llm.doubling import doubling_offsets
 from deskferry.llm.substrings import remove_repeated_strings
+from tests.helpers import shuffled_rows
 from tests.llm.frames import documents
 from tests.llm.plain import ODD_TEXTS, prose, without_repeats
 
@@ -62,6 +63,24 @@ def test_texts_that_a_polynomial_hash_confuses_stay_and_repeats_are_found_across
     assert [len(spans) for _, _, spans, _ in assert_equals_brute_force(spark, rows, 50)] == [0, 0, 0, 0, 0, 2, 1]
 
 
+def test_ranks_are_not_shuffled_unless_their_anchor_is_crowded(spark, as_if_large):
+    chance = random.Random(2)
+    passage = chance.randbytes(3000).hex()
+    rows = [(n, passage[chance.randrange(6000) :][:120] + chance.randbytes(20).hex()) for n in range(100)]
+    with shuffled_rows(spark, "rank") as counts:
+        expected = assert_equals_brute_force(spark, [*rows, *rows[:5], (None, rows[0][1]), (None, None)], 50)
+    assert any(spans for _, _, spans, _ in expected) and sum(counts) == 0
+
+
+def test_ordinary_crowded_and_hot_anchors_in_one_corpus_with_null_and_repeated_ids(spark, as_if_large):
+    chance = random.Random(3)
+    phrases = [chance.randbytes(22).hex() for _ in range(40)]
+    uses = [phrases[0]] * 900 + phrases[1:8] * 30 + phrases[8:] * 8
+    texts = ["".join([*chance.choices("ab", k=12), phrase, *chance.choices("ab", k=12)]) for phrase in uses]
+    rows = [(chance.choice([None, *range(500)]), text * chance.choice([1, 1, 2])) for text in texts]
+    assert_equals_brute_force(spark, rows, 50, crowded=10)
+
+
 def test_no_documents_give_no_rows(spark):
     assert_equals_brute_force(spark, [], 50)
 

@@ -171,3 +171,10 @@ def test_an_id_filter_is_an_exact_semi_or_anti_join(spark, far):
     rows = frame(spark, "key long", [(value,) for value in offered])
     assert_rows(only(rows, "key"), [(value,) for value in offered if value is not None and value in wanted])
     assert_rows(only(rows, "key", keep=False), [(value,) for value in offered if value is None or value not in wanted])
+
+
+def test_only_the_rows_of_a_hot_key_are_parted_into_tiles(spark, many_tasks):
+    rows = materialize(spark.range(30_000).selectExpr("id", "IF(id % 2 = 0, NULL, id DIV 10) AS key"))
+    tiled = joins.partition_in_tiles(rows, ["id"], "key", 32)
+    assert_rows(tiled.selectExpr("id", "key", "tile IS NULL"), [(n, key, key is not None) for n, key in tuples(rows)])
+    assert largest_partition_share(tiled) < 0.15
