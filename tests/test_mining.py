@@ -15,6 +15,7 @@ from deskferry.mining.lifecycles import backlog_forecast, closing_curves
 from deskferry.mining.structure import discover_dependencies, discover_references
 from deskferry.operators.dependencies import discover
 from deskferry.operators.patterns import frequent_sequences
+from deskferry.operators.row_groups import RowGroups
 from deskferry.operators.survival import expected_survivors, kaplan_meier
 from deskferry.scratch import materialize
 from deskferry.sources.schemas import FOREIGN_KEYS, SOURCE
@@ -68,6 +69,37 @@ def test_one_counterexample_refutes_a_dependency_and_nulls_differ_from_empty_tex
     assert set(discover(table, sets_per_pass=3)) == minimal_findings(table.columns, rows)
 
 
+def test_sets_of_up_to_two_columns_take_one_pass_that_reads_frequent_values_merged(spark, monkeypatch):
+    rows = [(n, n % 2, n % 3) for n in range(3000)]
+    table, kinds, rows_read = frame(spark, "id long, half long, third long", rows), RowGroups.kinds, []
+
+    def counted(groups, claims):
+        found = kinds(groups, claims)
+        rows_read.append(sum(pq.read_table(file).num_rows for file in found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(RowGroups, "kinds", counted)
+    assert set(discover(table)) == minimal_findings(table.columns, rows)
+    assert rows_read == [2 * 3]
+
+
+def test_merged_rows_keep_the_groups_of_nulls_repeats_and_rare_values(spark):
+    rows = [(n or None, [None, "", "x"][n % 3], n % 2 if n > 20 else 7 + n // 2, n // 2) for n in range(3000)]
+    rows += rows[:5]
+    arranged = RowGroups.of(frame(spark, "id long, text string, mixed long, pair long", rows))
+    expected, found = Counter(), Counter()
+    for claim in range(16):
+        groups = {}
+        for row in rows:
+            groups.setdefault(tuple(value for n, value in enumerate(row) if claim >> n & 1), []).append(row)
+        for group in (group for group in groups.values() if len(group) > 1):
+            agreed = sum(1 << n for n, values in enumerate(zip(*group)) if len(set(values)) == 1)
+            expected.update({(claim, agreed, "size"): len(group), (claim, agreed, "groups"): 1})
+    for claim, agreed, size, count in tuples(arranged.kinds(range(16))):
+        found.update({(claim, agreed, "size"): size, (claim, agreed, "groups"): count})
+    assert found == expected
+
+
 def test_the_known_foreign_keys_are_among_those_discovered(spark):
     found = discover_references(spark, sample_folder("sf0.01")).select("table_name", "column_name", "referenced_table")
     assert {(name, *key) for name, keys in FOREIGN_KEYS.items() for key in keys.items()} <= set(tuples(found))
