@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from deskferry.concurrency import in_parallel, shared
 from deskferry.functions.lineage import trailing_id
 from deskferry.operators.hierarchy import flat_nested_set
-from deskferry.operators.joins import id_filter, salted_join
+from deskferry.operators.joins import IdFilter, id_filter, salted_join
 from deskferry.operators.ordering import highest_key
 from deskferry.operators.rows import union_all
 from deskferry.plans.issues import NEW_KEYS, answered_jobs, as_journals, build_issues, number_issues
@@ -48,11 +48,14 @@ class RollingMigration(RaisedMigration):
         self.stored_journals = SharedTable(
             self.output, "journals", TARGET["journals"], "journalized_id", table(journalized_id=LONG)
         )
+        self._written_pairs: dict[str, DataFrame] = {}
 
     def _keep_pairs(self, column: str) -> None:
         if not self.records.has(column):
             offset = self.offsets["projects"] if NEW_KEYS[column] == "project_id" else 0
-            self.records.write(column, self.key_pairs[column].withColumn("new_id", F.col("new_id") + offset))
+            pairs = self.key_pairs[column].withColumn("new_id", F.col("new_id") + offset)
+            self.records.write(column, pairs)
+            self._written_pairs[column] = pairs
 
     def _copy_existing(self, name: str) -> None:
         if not self.output.has(name):
@@ -74,17 +77,22 @@ class RollingMigration(RaisedMigration):
 
     @shared
     def stored_pairs(self) -> dict[str, DataFrame]:
-        reads = (partial(materialize, self.records.read(column, _PAIRS)) for column in NEW_KEYS)
-        return dict(zip(NEW_KEYS, in_parallel(self.spark, *reads)))
-
-    def _add_issues(self, jobs: DataFrame, ids: DataFrame) -> None:
+        """The recorded crosswalks as scratch tables. Those that this run has written need not be read back."""
+        unread = [column for column in NEW_KEYS if column not in (*self._written_pairs, "assignee_id")]
+        reads = (partial(materialize, self.records.read(column, _PAIRS)) for column in unread)
+        pairs = self._written_pairs | dict(zip(unread, in_parallel(self.spark, *reads)))
+        # Loggers and assignees share the crosswalk of people.
+        pairs["assignee_id"] = pairs["logger_id"]
+        return {column: pairs[column] for column in NEW_KEYS}
+
+    def _add_issues(self, jobs: DataFrame, of_run: IdFilter) -> None:
+        stamps = self.stored_issues.stamps()
         highest = highest_key(self.stored_issues.read())
 
         def check_ids_are_free() -> None:
-            if highest_key(self.stored_issues.read()) > highest:
+            if self.stored_issues.stamps() != stamps and highest_key(self.stored_issues.read()) > highest:
                 raise ChangedInputsError("an issue was filed during the run, which has added none; start it again")
 
-        of_run = id_filter(ids)
         # Only a run that was stopped leaves issues of jobs that are still waiting.
         delivered = of_run(self.stored_issues.receipts(), "job_id")
         without = None if delivered.isEmpty() else delivered
@@ -93,7 +101,7 @@ class RollingMigration(RaisedMigration):
             issues = build_issues(numbered, of_run(self.jobs, "id"), self.rules)
             self.stored_issues.append(issues, numbered, check_ids_are_free)
 
-    def _add_notes(self) -> None:
+    def _add_notes(self, of_moved: IdFilter) -> None:
         """Give each issue that names a moved job that job's resolution, unless it has had one."""
         described = self.stored_issues.read().where("description IS NOT NULL")
         ends = described.select("id", "author_id", "updated_on", trailing_id("description").alias("named"))
@@ -103,7 +111,7 @@ class RollingMigration(RaisedMigration):
         due = due.select("id", "author_id", "updated_on", F.coalesce("job_id", "named").alias("marked_job_id"))
         due = materialize(due.dropna(subset="marked_job_id"))
         named = id_filter(due.select("marked_job_id"))(answered_jobs(self.jobs), "id")
-        moved = id_filter(self.moved_jobs.read())(named, "id")
+        moved = of_moved(named, "id")
         noted = salted_join(due, "id", moved.selectExpr("id AS marked_job_id", "resolution"), "marked_job_id")
         notes, seen = measured(materialize, as_journals(noted), rows="count(1)")
         if seen["rows"]:
@@ -112,12 +120,15 @@ class RollingMigration(RaisedMigration):
     def move(self, chosen: Column | str) -> dict[str, DataFrame]:
         self.prepare()
         self.stored_issues.correct(F.expr("NOT (lft <=> 2 * id - 1 AND rgt <=> 2 * id)"), _with_bounds)
-        waiting = id_filter(self.moved_jobs.read())(self.jobs.where(chosen), "id", keep=False)
+        of_moved = id_filter(self.moved_jobs.read())
+        waiting = of_moved(self.jobs.where(chosen), "id", keep=False)
         ids, seen = measured(materialize, waiting.select("id"), jobs="count(1)")
         if seen["jobs"]:
-            self._add_issues(waiting, ids)
+            of_run = id_filter(ids)
+            self._add_issues(waiting, of_run)
             self.moved_jobs.put(len(self.moved_jobs.numbers()) + 1, ids)
-        self._add_notes()
+            of_moved = of_moved.union(of_run)
+        self._add_notes(of_moved)
         return {name: self.output.read(name, schema) for name, schema in TARGET.items()}
 
     def origins(self) -> DataFrame:

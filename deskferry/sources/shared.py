@@ -56,6 +56,10 @@ class SharedTable:
     def read(self) -> DataFrame:
         return self._read(self._home, self.schema)
 
+    def stamps(self) -> dict[str, tuple[int, int]]:
+        """The size and time of each file. While these stay the same, so do the rows."""
+        return self.store.folder.stamps(self._home)
+
     def receipts(self) -> DataFrame:
         """The receipts of all rows that ``append`` has put into the table, whatever became of them there."""
         delivered = [empty_table(self.store.spark, self.receipt_schema)]

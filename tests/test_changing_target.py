@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from deskferry import Setup
 from deskferry.cli import main
+from deskferry.plans import rolling
 from deskferry.plans.repair import repair_live_target
 from deskferry.plans.rolling import RollingMigration, migrate_jobs
 from deskferry.plans.run import ChangedInputsError
@@ -93,3 +95,27 @@ def test_a_run_shuffles_only_the_descriptions_of_its_own_jobs(spark, awkward, tm
     with shuffled_rows(spark, "description") as counts:
         run.move("id % 2 = 0")
     assert 0 < sum(counts) <= chosen
+
+
+def test_an_undisturbed_run_does_not_read_again_what_it_knows(spark, small, tmp_path, monkeypatch):
+    for name in ("highest_key", "id_filter", "materialize"):
+        monkeypatch.setattr(rolling, name, Mock(wraps=getattr(rolling, name)))
+    assert migrate_jobs(spark, Setup(small, output=str(tmp_path)))["issues"].count() == 6
+    calls = [*rolling.id_filter.call_args_list, *rolling.materialize.call_args_list]
+    assert [file for call in calls for file in call.args[0].inputFiles() if "/_migration/" in file] == []
+    assert rolling.highest_key.call_count == 1
+
+
+def test_a_run_notices_an_issue_filed_by_rewriting_a_file_under_its_name(spark, small, tmp_path, monkeypatch):
+    run, append = RollingMigration(spark, Setup(small, output=str(tmp_path))), SharedTable.append
+    run.prepare()
+    file = tmp_path / "issues.parquet/team.parquet"
+    write_rows(file, "live_issues", [{"id": 1, "lft": 1, "rgt": 2}])
+
+    def rewrite_meanwhile(table, *arguments):
+        write_rows(file, "live_issues", [{"id": 2, "lft": 3, "rgt": 4}])
+        append(table, *arguments)
+
+    monkeypatch.setattr(SharedTable, "append", rewrite_meanwhile)
+    with pytest.raises(ChangedInputsError, match="filed during the run"):
+        run.move("true")

@@ -178,3 +178,15 @@ def test_only_the_rows_of_a_hot_key_are_parted_into_tiles(spark, many_tasks):
     tiled = joins.partition_in_tiles(rows, ["id"], "key", 32)
     assert_rows(tiled.selectExpr("id", "key", "tile IS NULL"), [(n, key, key is not None) for n, key in tuples(rows)])
     assert largest_partition_share(tiled) < 0.15
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [([], []), ([], [3, None]), ([1, 1, -70], [1, 2, 200]), ([1], [2**26 + 2]), ([1, 2**26 + 2], [3])],
+)
+def test_united_id_filters_match_the_ids_of_both_despite_nulls_repeats_and_shared_words(spark, first, second):
+    keys = [None, -70, 1, 1, 2, 3, 200, 2**26 + 1, 2**26 + 2]
+    rows, *sides = (frame(spark, "id long", [(n,) for n in ids]) for ids in (keys, first, second))
+    united, known = id_filter(sides[0]).union(id_filter(sides[1])), {*first, *second} - {None}
+    assert_rows(united(rows, "id"), [(n,) for n in keys if n in known])
+    assert_rows(united(rows, "id", keep=False), [(n,) for n in keys if n not in known])
